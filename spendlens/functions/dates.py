@@ -59,6 +59,16 @@ def month_start(moment: ColumnOrName) -> Column:
     return F.trunc(as_column(moment).cast("date"), "month")
 
 
+def month_number(moment: ColumnOrName) -> Column:
+    """The month of a date or zoneless timestamp as a number, such as 201710."""
+    return F.year(moment) * 100 + F.month(moment)
+
+
+def hour_number(moment: ColumnOrName) -> Column:
+    """The whole hours from 1970 to a zoneless timestamp."""
+    return F.unix_date(as_column(moment).cast("date")) * 24 + F.hour(moment)
+
+
 def days_spanned(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The number of days from ``first`` to ``last``, both counted."""
     return F.datediff(last, first) + 1

@@ -45,16 +45,24 @@ def magnitude_block(value: ColumnOrName) -> Column:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: ColumnOrName, block: Column, **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: ColumnOrName,
+    block: Column,
+    inclusive: bool = True,
+    **columns: Running,
 ) -> DataFrame:
     """Add ``columns``, each aggregated over the rows of the same ``keys`` up to this row's ``order``.
 
-    Rows with equal ``order`` count together. ``block`` must never fall as ``order`` rises, and
-    neither it nor the keys may be null.
+    Rows with equal ``order`` count together; if not ``inclusive``, a row leaves itself out and
+    ``order`` must be unique. ``block`` must never fall as ``order`` rises, and neither it nor the
+    keys may be null.
     """
     rows = rows.withColumn("block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     this_block = Window.partitionBy(*keys, "block").orderBy(order)
+    if not inclusive:
+        this_block = this_block.rowsBetween(Window.unboundedPreceding, -1)
 
     carried = (
         rows.groupBy(*keys, "block")

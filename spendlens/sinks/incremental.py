@@ -7,20 +7,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendlens import storage
+from spendlens.operators.batches import LANDED_MONTH, Batch, monthly_batches
 from spendlens.sinks.tables import write_table
+from spendlens.workspace import cached
 
 PART = "part"
 
 
-def month_part(day: str) -> Column:
-    """A partition per calendar month, such as 201710, for rows whose key holds a date."""
-    return F.year(day) * 100 + F.month(day)
-
-
 def hash_part(keys: Sequence[str], parts: int) -> Column:
-    """A fixed number of partitions, for rows whose key holds no date."""
+    """A fixed number of partitions, for rows whose key holds no date to partition by."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
 
 
@@ -31,9 +29,21 @@ def parts_of(rows: DataFrame, part: Column) -> list[int]:
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table, which is empty if nothing has been written to it yet."""
+    fields = StructType.fromDDL(schema)
     if storage.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(fields).parquet(path).select(*fields.names)
+    return spark.range(0).to(fields).limit(0)
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add a stream's batch to the table at ``path``. A replayed batch replaces its own rows."""
+    return write_table(rows, path, f"batch_id={batch_id}", partition_by)
+
+
+def read_appended(spark: SparkSession, path: str, schema: str, before_batch: int | None = None) -> DataFrame:
+    """What :func:`append_batch` has stored: all of it, or the batches before a given one."""
+    rows = read_if_present(spark, path, f"{schema}, batch_id bigint")
+    return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).drop("batch_id")
 
 
 class BatchLog:
@@ -43,13 +53,18 @@ class BatchLog:
         self._spark = spark
         self._folder = folder
 
-    def batches(self) -> set[str]:
+    def names(self) -> set[str]:
         """The names of the recorded batches."""
         return set(storage.names_in(self._spark, self._folder))
 
-    def record(self, batch: str) -> None:
-        """Note that ``batch`` has reached this stage."""
-        storage.touch(self._spark, f"{self._folder}/{batch}")
+    def missing(self, batches: Sequence[Batch]) -> list[Batch]:
+        """Those of ``batches`` that are not recorded."""
+        recorded = self.names()
+        return [batch for batch in batches if batch.name not in recorded]
+
+    def record(self, name: str) -> None:
+        """Note that a batch has reached this stage."""
+        storage.touch(self._spark, f"{self._folder}/{name}")
 
 
 class MergedTable:
@@ -69,60 +84,68 @@ class MergedTable:
         part: Column,
         combine: Callable[[DataFrame], DataFrame],
     ):
+        self.folder = folder
         self._spark = spark
-        self._folder = folder
-        self._schema = f"{schema}, {PART} int"
+        self._columns = StructType.fromDDL(schema).names
+        self._stored_schema = f"{schema}, {PART} int"
+        self._part = part
         self._combine = combine
         self._staged = BatchLog(spark, f"{folder}/staged_batches")
-        self.applied = BatchLog(spark, f"{folder}/applied_batches")
-        self.part = part
+        self._applied = BatchLog(spark, f"{folder}/applied_batches")
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self._read("table").drop(PART)
 
-    def merge(self, batch: str, changes: DataFrame, parts: Sequence[int] | None = None) -> None:
-        """Apply a batch unless that has been done. Pass its ``parts`` if they are known already."""
+    def merge(self, name: str, changes: DataFrame, parts: Sequence[int] | None = None) -> None:
+        """Apply the batch ``name`` unless that has been done. Pass its ``parts`` if they are known."""
         applied = self._finish_interrupted()
-        if batch in applied:
+        if name in applied:
             return
+        changes = changes.select(*self._columns)
         if not applied:
             # The first load, usually the largest, has nothing to protect and skips the staging.
-            write_table(self._combined(changes), self._folder, "table", [PART])
-            self.applied.record(batch)
+            write_table(self._combined(changes), self.folder, "table", [PART])
+            self._applied.record(name)
         elif parts is None:
-            changes.persist()
-            try:
-                self._stage_and_publish(batch, changes, parts_of(changes, self.part))
-            finally:
-                changes.unpersist()
+            with cached(changes):
+                self._stage_and_publish(name, changes, parts_of(changes, self._part))
         else:
-            self._stage_and_publish(batch, changes, parts)
+            self._stage_and_publish(name, changes, parts)
+
+    def merge_by_month(self, arrivals: DataFrame) -> None:
+        """Apply each month of ``arrivals`` that is new or has grown, oldest first.
 
-    def _read(self, name: str) -> DataFrame:
-        return read_if_present(self._spark, f"{self._folder}/{name}", self._schema)
+        A grown month is applied whole, so ``combine`` must ignore rows that it has seen before.
+        The months are first split into ``folder/incoming``, to spare each one a scan of them all.
+        """
+        pending = self._applied.missing(monthly_batches(arrivals, self._part))
+        if not pending:
+            return
+        wanted = arrivals.where(F.col(LANDED_MONTH).isin([batch.month for batch in pending]))
+        incoming = write_table(wanted, self.folder, "incoming", [LANDED_MONTH])
+        for batch in pending:
+            self.merge(batch.name, batch.rows(incoming), batch.parts)
+
+    def _read(self, dataset: str) -> DataFrame:
+        return read_if_present(self._spark, f"{self.folder}/{dataset}", self._stored_schema)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows).withColumn(PART, self.part)
+        return self._combine(rows).select(*self._columns, self._part.alias(PART))
 
     def _finish_interrupted(self) -> set[str]:
-        """Publish a batch that was staged but not applied, and return all applied batches."""
-        staged, applied = self._staged.batches(), self.applied.batches()
-        for batch in staged - applied:
-            self._publish(batch, self._read("staging"))
+        """Publish a batch that was staged but not applied, and return the names of all applied ones."""
+        staged, applied = self._staged.names(), self._applied.names()
+        for name in staged - applied:
+            self._publish(name, self._read("staging"))
         return staged | applied
 
-    def _stage_and_publish(self, batch: str, changes: DataFrame, parts: Sequence[int]) -> None:
+    def _stage_and_publish(self, name: str, changes: DataFrame, parts: Sequence[int]) -> None:
         touched = self._read("table").where(F.col(PART).isin(list(parts))).drop(PART)
-        staged = write_table(self._combined(touched.unionByName(changes)), self._folder, "staging")
-        self._staged.record(batch)
-        self._publish(batch, staged)
-
-    def _publish(self, batch: str, staged: DataFrame) -> None:
-        write_table(staged, self._folder, "table", [PART], keep_other_partitions=True)
-        self.applied.record(batch)
+        staged = write_table(self._combined(touched.unionByName(changes)), self.folder, "staging")
+        self._staged.record(name)
+        self._publish(name, staged)
 
-
-def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add a stream's batch to the table at ``path``. A replayed batch replaces its own rows."""
-    return write_table(rows, path, f"batch_id={batch_id}", partition_by)
+    def _publish(self, name: str, staged: DataFrame) -> None:
+        write_table(staged, self.folder, "table", [PART], keep_other_partitions=True)
+        self._applied.record(name)
