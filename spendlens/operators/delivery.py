@@ -35,14 +35,15 @@ type WeekScheme = Callable[[str], dict[str, Column]]
 
 def served_rows(ad_server: DataFrame, code_from: str | None = "placement") -> DataFrame:
     """Ad-server rows with the ``code`` of the name in ``code_from``; None leaves the names unread."""
-    return ad_server.withColumn("code", code_of(code_from) if code_from else F.lit(None).cast("string"))
+    code = code_of(code_from) if code_from else F.lit(None).cast("string")
+    return ad_server.withColumns({"code": code, "feed": F.lit(AD_SERVER)})
 
 
 def verified_rows(verification: DataFrame, read_date: DateReader = parse_month_first) -> DataFrame:
     """Verification rows with their ``code`` and, unless they have one already, a ``report_date``."""
     if "report_date" not in verification.columns:
         verification = verification.withColumn("report_date", evaluated_once(read_date("date_text")))
-    return verification.withColumn("code", code_of("placement"))
+    return verification.withColumns({"code": code_of("placement"), "feed": F.lit(VERIFICATION)})
 
 
 def feed_rows(
@@ -52,8 +53,8 @@ def feed_rows(
     read_date: DateReader = parse_month_first,
 ) -> DataFrame:
     """Both feeds in one table. ``feed`` tells them apart, and the other feed's measures are null."""
-    served = served_rows(ad_server, ad_server_code_from).withColumn("feed", F.lit(AD_SERVER))
-    verified = verified_rows(verification, read_date).withColumn("feed", F.lit(VERIFICATION))
+    served = served_rows(ad_server, ad_server_code_from)
+    verified = verified_rows(verification, read_date)
     return stack([served, conform(verified, {"media_property": "site"})], pad=True)
 
 

@@ -45,12 +45,6 @@ def weekly_performance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return performance(rows.withColumns(week_of("report_date")), [*by, *WEEK])
 
 
-def with_mapped_tactics(rows: DataFrame, campaign_map: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Give rows the tactic of each map row of their campaign, or a null tactic if there is none."""
-    campaign = [*scope, "campaign"]
-    return join_matching_nulls(rows, campaign_map.select(*campaign, "tactic"), campaign, "left")
-
-
 def tactic_report(
     rows: DataFrame, campaign_map: DataFrame, scope: Sequence[str] = ("advertiser_id",)
 ) -> DataFrame:

@@ -59,7 +59,9 @@ def heavy_sites(ad_server: DataFrame, least_percent: float) -> DataFrame:
     passing every row through a Python sketch would.
     """
     sites = shared(
-        _ran_on_sites(ad_server).groupBy(month_start("report_date").alias("month_start"), "site").agg(*totals("impressions"))
+        _ran_on_sites(ad_server)
+        .groupBy(month_start("report_date").alias("month_start"), "site")
+        .agg(*totals("impressions"))
     )
     months = sites.groupBy("month_start").agg(F.sum("impressions").alias("month_impressions"))
     return (

@@ -68,7 +68,8 @@ def uncovered_ranges(downloads: DataFrame) -> DataFrame:
             F.date_sub(F.max("next_day"), 1).alias("gap_end"),
             (F.max("failed_opened") - F.min("failed_closed")).alias("failed_files"),
         )
-        .select(*_CAMPAIGN, "gap_start", "gap_end", days_spanned("gap_start", "gap_end").alias("gap_days"), "failed_files")
+        .withColumn("gap_days", days_spanned("gap_start", "gap_end"))
+        .select(*_CAMPAIGN, "gap_start", "gap_end", "gap_days", "failed_files")
     )
 
 

@@ -45,7 +45,8 @@ def with_estimated_billable(days: DataFrame, cutoff: datetime.date) -> DataFrame
     """The served :func:`code_days` after ``cutoff``, with an estimate learnt from those up to it."""
     weight = F.least(F.col("impressions") / _FULL_DAY, F.lit(1.0))
     share = clamp(F.try_divide("billable_impressions", "impressions"), 0.0, _GREATEST_SHARE)
-    evidence = _training_days(days, cutoff).where("impressions > 0").withColumns({"weight": weight, "shares": weight * share})
+    served = _training_days(days, cutoff).where("impressions > 0")
+    evidence = served.withColumns({"weight": weight, "shares": weight * share})
     overall = evidence.agg(F.coalesce(F.try_divide(F.sum("shares"), F.sum("weight")), F.lit(1.0))).scalar()
 
     later = days.where((F.col("report_date") > F.lit(cutoff)) & (F.col("impressions") > 0)).withColumn("share", overall)
@@ -68,7 +69,8 @@ def estimate_billable_impressions(
     """
     folder = job_folder(spark, output_dir, "estimate_billable_impressions")
     days = write_table(code_days(feed_rows(*read_tables(spark, data_dir, *DELIVERY_FEEDS))), folder, "code_days")
-    (one_share,) = _training_days(days, cutoff).agg(F.expr("try_divide(sum(billable_impressions), sum(impressions))")).first()
+    share_of_sums = F.try_divide(F.sum("billable_impressions"), F.sum("impressions"))
+    (one_share,) = _training_days(days, cutoff).agg(share_of_sums).first()
     billable = F.col("billable_impressions")
     return evaluated(
         with_estimated_billable(days, cutoff),

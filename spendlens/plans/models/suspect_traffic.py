@@ -89,7 +89,8 @@ def with_suspicion(placements: DataFrame, withhold_from: float) -> DataFrame:
         .withColumns({signal.name: signal.z_score() for signal in SIGNALS})
         .select(*CODE, "site", "channel", *MEASURES, *names)
         .withColumn("score", F.greatest(*names, F.lit(0.0)))
-        .withColumns({"reason": F.when(F.col("score") > 0, strongest["name"]), "withhold": F.col("score") >= withhold_from})
+        .withColumn("reason", F.when(F.col("score") > 0, strongest["name"]))
+        .withColumn("withhold", F.col("score") >= withhold_from)
     )
 
 

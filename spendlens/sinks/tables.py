@@ -53,11 +53,6 @@ def write_with_quarantine(rows: DataFrame, is_clean: Column, folder: str, name:
     return write_table(rows.withColumn("outcome", outcome), folder, name, ["outcome"])
 
 
-def clean_rows(stored: DataFrame) -> DataFrame:
-    """The clean half of what :func:`write_with_quarantine` stored."""
-    return stored.where(F.col("outcome") == CLEAN).drop("outcome")
-
-
 def writer_count(rows: DataFrame) -> int:
     """How many tasks should write per-advertiser files.
 

@@ -69,7 +69,7 @@ def report_lines(files: DataFrame) -> DataFrame:
 
 
 def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE) -> DataFrame:
-    """Judge each file of :func:`report_lines` by its own header and total.
+    """Check each file of :func:`report_lines` against its own header and total.
 
     ``carry`` names the per-file columns to keep, among them ``file_id``.
     """

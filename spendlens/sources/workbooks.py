@@ -6,6 +6,7 @@ everything after it are Spark expressions.
 
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,38 +19,46 @@ from spendlens.functions.measures import parse_decimal
 from spendlens.sources import xlsx
 from spendlens.sources.landed import FILE, FILE_NAME, newest_files, typed_rows
 
-# For each sheet layout: our column, its header in row 1 and its type.
+
+class SheetColumn(NamedTuple):
+    """A column's header in row 1, and the Spark type that its cells are read as."""
+
+    header: str
+    kind: str
+
+
+# The sheets and columns of the two kinds of workbook.
 PLAN_COLUMNS = {
-    "line_name": ("Name", "string"),
-    "placement_number": ("Placement number", "string"),
-    "supplier": ("Supplier", "string"),
-    "cost_method": ("Cost method", "string"),
-    "rate": ("Rate", "double"),
-    "planned_cost": ("Total Planned Cost", "double"),
-    "flight_start": ("Flight start date", "date"),
-    "flight_end": ("Flight end date", "date"),
-    "campaign_start": ("Campaign flight start date", "date"),
-    "campaign_end": ("Campaign flight end date", "date"),
-    "month_cost": ("2017-10 - Planned Cost", "double"),
+    "line_name": SheetColumn("Name", "string"),
+    "placement_number": SheetColumn("Placement number", "string"),
+    "supplier": SheetColumn("Supplier", "string"),
+    "cost_method": SheetColumn("Cost method", "string"),
+    "rate": SheetColumn("Rate", "double"),
+    "planned_cost": SheetColumn("Total Planned Cost", "double"),
+    "flight_start": SheetColumn("Flight start date", "date"),
+    "flight_end": SheetColumn("Flight end date", "date"),
+    "campaign_start": SheetColumn("Campaign flight start date", "date"),
+    "campaign_end": SheetColumn("Campaign flight end date", "date"),
+    "month_cost": SheetColumn("2017-10 - Planned Cost", "double"),
 }
 PLAN_SHEETS = {"2h": PLAN_COLUMNS, "q4": PLAN_COLUMNS}
 SEARCH_SHEETS = {
     "Engine A": {
-        "report_date": ("Day", "date"),
-        "account": ("Account", "string"),
-        "campaign": ("Campaign", "string"),
-        "impressions": ("Impressions", "bigint"),
-        "clicks": ("Clicks", "bigint"),
-        "cost": ("Cost", "double"),
+        "report_date": SheetColumn("Day", "date"),
+        "account": SheetColumn("Account", "string"),
+        "campaign": SheetColumn("Campaign", "string"),
+        "impressions": SheetColumn("Impressions", "bigint"),
+        "clicks": SheetColumn("Clicks", "bigint"),
+        "cost": SheetColumn("Cost", "double"),
     },
     "Engine B": {
-        "report_date": ("Day", "date"),
-        "campaign": ("Campaign", "string"),
-        "impressions": ("Impr.", "bigint"),
-        "clicks": ("Clicks", "bigint"),
-        "cost": ("Spend", "double"),
+        "report_date": SheetColumn("Day", "date"),
+        "campaign": SheetColumn("Campaign", "string"),
+        "impressions": SheetColumn("Impr.", "bigint"),
+        "clicks": SheetColumn("Clicks", "bigint"),
+        "cost": SheetColumn("Spend", "double"),
     },
-    "all": {"campaign": ("Campaign", "string"), "tactic": ("Tactic", "string")},
+    "all": {"campaign": SheetColumn("Campaign", "string"), "tactic": SheetColumn("Tactic", "string")},
 }
 PLAN_ROW_COLUMNS = ("file_id", "sheet", "row_ord", "advertiser_id", "sheet_no", *PLAN_COLUMNS)
 SEARCH_ROW_COLUMNS = ("file_id", "engine", "row_ord", "advertiser_id", *SEARCH_SHEETS["Engine A"])
@@ -61,7 +70,7 @@ _RECORD = """
 _RECORDS_PER_BATCH = 4096
 _LAST_DATE_SERIAL = 2_957_003
 
-type Layout = Mapping[str, tuple[str, str]]
+type Layout = Mapping[str, SheetColumn]
 
 
 def _records(body: bytes | None, wanted: Sequence[str], key_header: str | None) -> Iterator[dict]:
@@ -110,8 +119,8 @@ def workbook_records(files: DataFrame, wanted: Sequence[str] = (), key_header: s
     return files.select(*FILE, "body").mapInArrow(decode, schema)
 
 
-def _typed_cell(place: int, kind: str) -> Column:
-    """A row record's cell as ``kind``. Numbers and dates may also have been typed as text."""
+def typed_cell(place: int, kind: str) -> Column:
+    """A row record's cell under the wanted header at ``place``. Numbers and dates may be typed as text."""
     text, is_numeric = F.get("texts", place), F.get("numeric", place)
     if kind == "string":
         return text
@@ -127,7 +136,7 @@ def _typed_cell(place: int, kind: str) -> Column:
 
 
 def _typed_columns(layout: Layout, wanted: Sequence[str]) -> dict[str, Column]:
-    return {name: _typed_cell(wanted.index(header), kind) for name, (header, kind) in layout.items()}
+    return {name: typed_cell(wanted.index(header), kind) for name, (header, kind) in layout.items()}
 
 
 def headers_of(*layouts: Layout) -> list[str]:
@@ -139,7 +148,7 @@ def plan_records(files: DataFrame, layout: Layout = PLAN_COLUMNS) -> DataFrame:
     """:func:`workbook_records` of media plans, with typed rows from each sheet that names its lines."""
     wanted = headers_of(layout)
     return (
-        workbook_records(files, wanted, key_header=layout["line_name"][0])
+        workbook_records(files, wanted, key_header=layout["line_name"].header)
         .withColumns(_typed_columns(layout, wanted))
         .drop("texts", "numeric", "from_1904")
     )

@@ -18,7 +18,9 @@ from spendlens.streaming.runner import merge_stream
 from spendlens.workspace import job_folder
 
 _BY_RATE = PriceList.standard(*RATE_METHODS)
-_SPEND = "advertiser_id bigint, supplier string, cost_method string, week_year int, week int, units bigint, spend double"
+_SPEND = """
+    advertiser_id bigint, supplier string, cost_method string, week_year int, week int, units bigint,
+    spend double"""
 _WINDOWS = "advertiser_id bigint, tactic string, window_end date, impressions bigint, clicks bigint, cost double"
 
 
@@ -70,8 +72,8 @@ def stream_search_rolling_cpc(
 
     def in_windows(batch: DataFrame) -> DataFrame:
         campaigns = with_single_tactic(_search_totals(batch, *CAMPAIGN, "report_date"), campaign_map)
-        daily = _search_totals(campaigns, *tactic, "report_date").withColumn("ahead", F.explode(F.lit(list(range(window_days)))))
-        return daily.withColumn("window_end", F.date_add("report_date", "ahead"))
+        window_ends = F.array(*(F.date_add("report_date", ahead) for ahead in range(window_days)))
+        return _search_totals(campaigns, *tactic, "report_date").withColumn("window_end", F.explode(window_ends))
 
     rows = search_rows(*(stream_table(spark, data_dir, feed, files_per_batch) for feed in SEARCH_FEEDS))
     stream = rows.where("report_date IS NOT NULL").select(*CAMPAIGN, "report_date", "impressions", "clicks", "cost")

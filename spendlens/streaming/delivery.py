@@ -42,7 +42,8 @@ def stream_reconcile_delivery(
         F.when(~served, F.col("landed_at")).alias("verified_at"),
     )
     folder = job_folder(spark, output_dir, "stream_reconcile_delivery")
-    matches = merge_stream(stream, MergedTable(spark, folder, _MATCHES, month_number("report_date"), _both_feeds_so_far))
+    table = MergedTable(spark, folder, _MATCHES, month_number("report_date"), _both_feeds_so_far)
+    matches = merge_stream(stream, table)
     status = (
         F.when(F.col("verified_at").isNull(), "awaiting_verification")
         .when(F.col("served_at").isNull(), "awaiting_ad_server")

@@ -64,7 +64,7 @@ def stream_verification_dedup(
     part = month_number("report_date")
 
     def keep_first_copies(batch: DataFrame, batch_id: int) -> None:
-        with cached(verified_rows(batch).drop("code")) as rows:
+        with cached(verified_rows(batch).drop("code", "feed")) as rows:
             append_batch(rows.where("report_date IS NULL").drop("report_date"), f"{folder}/quarantine", batch_id)
             arrived = rows.where("report_date IS NOT NULL").select(*_CONTENT).distinct()
             seen = read_appended(spark, table, _FIRST_COPIES, batch_id).where(F.col(PART).isin(parts_of(rows, part)))
