@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.columns import ColumnOrName, as_column
 
 _BILLION = 1e9
+_EXACT_UNITS = 2**53 / _BILLION
 _WHOLE_NUMBER = r"^-?\d+\z"
 _PLAIN_DECIMAL = r"^-?(?:\d+\.?\d*|\.\d+)\z"
 
@@ -21,7 +22,10 @@ def money_sum(amount: ColumnOrName) -> Column:
     """
     amount = as_column(amount)
     whole = F.rint(amount)
-    return (F.sum(whole) * _BILLION + F.sum(F.rint((amount - whole) * _BILLION))) / _BILLION
+    units, billionths = F.sum(whole), F.sum(F.rint((amount - whole) * _BILLION))
+    # A single division gives the double nearest to the decimal total, as long as its numerator is exact.
+    in_one_step = F.when(F.abs(units) < _EXACT_UNITS, (units * _BILLION + billionths) / _BILLION)
+    return in_one_step.otherwise(units + billionths / _BILLION)
 
 
 def money_total(amount: ColumnOrName) -> Column:

@@ -44,8 +44,8 @@ def with_weekly_budget(plan: DataFrame, weeks: int = WEEKS_PER_BUDGET) -> DataFr
     """Add ``weekly_budget`` and ``budget_source``, the line that the budget comes from.
 
     Buyers type a month's cost once and leave the cells below it blank. So a blank line inherits
-    the whole of the nearest cost above it on its sheet, even another supplier's; filter by
-    anything but whole sheets only afterwards.
+    the whole of the nearest cost above it on its sheet, even another supplier's. Filter the plan
+    only afterwards.
     """
     own = F.when(F.col("month_cost").isNotNull(), F.struct("row_ord", "line_id", "supplier", "month_cost"))
     block = F.floor(F.col("row_ord") / _ROWS_PER_BLOCK)

@@ -23,7 +23,7 @@ class SpendVariant:
     Attributes:
         prices: The cost methods that the report can price.
         extra_columns: What the report shows after advertiser, supplier, week and spend.
-        sheets: A SQL condition that picks whole plan sheets.
+        sheets: A SQL condition that picks the plan's sheets.
         plan_code: The column of a booked line that is matched with the feeds' codes.
         ad_server_code_from: The ad-server name that carries the code. None suits a strict report
             in which that feed only adds weeks; its widest column is then never read.
@@ -46,7 +46,7 @@ class SpendVariant:
 
     def lines(self, plan: DataFrame) -> DataFrame:
         """The plan lines that this report prices, with everything their rules may use."""
-        budgeted = with_weekly_budget(plan.where(self.sheets))
+        budgeted = with_weekly_budget(plan).where(self.sheets)
         return booked_lines(budgeted).withColumn("code", F.col(self.plan_code))
 
     def delivery(self, ad_server: DataFrame, verification: DataFrame, also: Sequence[str] = ()) -> DataFrame:

@@ -51,11 +51,11 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     def names(self) -> set[str]:
         """The names of the recorded batches."""
-        return set(storage.names_in(self._spark, self._folder))
+        return set(storage.names_in(self._spark, self.folder))
 
     def missing(self, batches: Sequence[Batch]) -> list[Batch]:
         """Those of ``batches`` that are not recorded."""
@@ -64,7 +64,7 @@ class BatchLog:
 
     def record(self, name: str) -> None:
         """Note that a batch has reached this stage."""
-        storage.touch(self._spark, f"{self._folder}/{name}")
+        storage.touch(self._spark, f"{self.folder}/{name}")
 
 
 class MergedTable:

@@ -61,10 +61,17 @@ def assert_rows(result: DataFrame, expected) -> None:
     _assert_same_rows(_tuples(table), typed)
 
 
+def assert_records(result: DataFrame, expected: list[dict]) -> None:
+    """Check a result against one or more dictionaries that hold at least its columns."""
+    assert expected
+    columns = result.columns
+    assert_rows(result, [tuple(row[name] for name in columns) for row in expected])
+
+
 def assert_matches_sql(result: DataFrame, query: str, data_dir) -> None:
     """Check a result's column names, types and rows against a DuckDB query."""
     actual, expected = result.toArrow(), run_sql(query, data_dir)
-    columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
+    columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
     _assert_same_rows(_tuples(actual), _tuples(expected))
 
