@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import evaluated_once
 from spendlens.functions.dates import parse_clock_time, parse_either_order, parse_month_first
-from spendlens.functions.measures import parse_count, totals
+from spendlens.functions.measures import or_zero, parse_count
 from spendlens.sources import csv_text
 from spendlens.sources.landed import FILE, typed_rows
 
@@ -25,45 +25,32 @@ REQUIRED = ("placement", "impressions", "clicks")
 COUNTS = ("impressions", "clicks", "video_completions")
 ROW_COLUMNS = ("file_id", "line_no", "advertiser_id", *HEADERS)
 
-_FIELDS_LINE = r'(?dm)^(?:Report Fields|"Report Fields")(?:,.*|\r)?(?:\n|\z)'
-_TOTAL_LABEL = r"(?dm)^Grand Total:"
+_FIELDS_LINE = r'(?dm)^(?:Report Fields|"Report Fields")(?:,.*)?(?:\n|\z)'
+_TOTAL_LABEL = "Grand Total:"
+_TOTALLED = ("impressions", "clicks")
 
 
 def _around_fields_line() -> Column:
     """A body as its preamble and the rest; a single element if there is no ``Report Fields`` line."""
-    return F.split(csv_text.without_byte_order_mark("body"), _FIELDS_LINE, 2)
+    return F.split(csv_text.plain_text("body"), _FIELDS_LINE, 2)
 
 
 def report_lines(files: DataFrame) -> DataFrame:
-    """The data lines of each download, typed, each with the totals that its file states.
-
-    Damaged lines and files without lines are kept; see :func:`csv_text.data_lines`.
-    """
-    sections = (
+    """The lines of each download from its header to its total, typed; see :func:`csv_text.bound_lines`."""
+    rest = F.get("at_fields", 1)
+    total_line = csv_text.first_line(F.substr(rest, F.length("text") + 2))
+    tables = (
         files.withColumn("at_fields", evaluated_once(_around_fields_line()))
-        .withColumn("at_header", evaluated_once(F.split(F.get("at_fields", 1), csv_text.LINE_BREAK, 2)))
-        .withColumn("at_total", evaluated_once(F.split(F.get("at_header", 1), _TOTAL_LABEL, 2)))
+        .withColumn("text", F.substring_index(rest, f"\n{_TOTAL_LABEL}", 1))
         .withColumns(
             {
-                "first_line_no": F.regexp_count(F.get("at_fields", 0), F.lit("\n")) + 3,
-                "header_line": F.get("at_header", 0),
-                "data": F.get("at_total", 0),
-                "total": csv_text.raw_fields(F.split(F.get("at_total", 1), csv_text.LINE_BREAK, 2)[0]),
+                "text": F.concat_ws("\n", "text", total_line),
+                "line_no": F.regexp_count(F.get("at_fields", 0), F.lit("\n")) + 2,
             }
         )
-        .drop("body", "at_fields", "at_header", "at_total")
-    )
-    has_header = csv_text.has_columns(REQUIRED)
-    stated_totals = {
-        f"total_{name}": F.when(has_header, parse_count(csv_text.bound_field("total", name)))
-        for name in ("impressions", "clicks")
-    }
-    bound = (
-        csv_text.with_layout(sections, F.col("header_line"), HEADERS)
-        .withColumns({"has_header": has_header, **stated_totals})
-        .drop("header_line", "total")
+        .drop("body", "at_fields")
     )
-    return csv_text.data_lines(bound, HEADERS).withColumns(
+    return csv_text.bound_lines(tables, HEADERS, REQUIRED, _TOTAL_LABEL).withColumns(
         {"report_date": parse_either_order("report_date"), **{name: parse_count(name) for name in COUNTS}}
     )
 
@@ -73,23 +60,28 @@ def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE) -> DataFrame:
 
     ``carry`` names the per-file columns to keep, among them ``file_id``.
     """
-    sums_agree = F.expr("impressions = total_impressions AND clicks = total_clicks")
+
+    def sum_over(record: str, count: str) -> Column:
+        return F.sum(F.when(F.col("record") == record, F.col(count)))
+
+    tallies = {
+        "good_rows": F.count_if(F.col("record") == "row"),
+        "damaged_rows": F.count_if(F.col("reason") == "wrong_field_count"),
+        **{count: or_zero(sum_over("row", count)) for count in _TOTALLED},
+        **{f"total_{count}": sum_over("total", count) for count in _TOTALLED},
+    }
     status = (
         F.when(~F.col("has_header"), "no_header")
         .when(F.expr("total_impressions IS NULL OR total_clicks IS NULL"), "no_total")
         .when(F.col("damaged_rows") > 0, "damaged")
-        .when(~sums_agree, "mismatch")
+        .when(F.expr("impressions <> total_impressions OR clicks <> total_clicks"), "mismatch")
         .otherwise("ok")
     )
-    tallies = ["good_rows", "damaged_rows", "impressions", "clicks"]
+    has_header = F.bool_or(F.col("record") == "file").alias("has_header")
     return (
-        lines.groupBy(*carry, "has_header", "total_impressions", "total_clicks")
-        .agg(
-            F.count_if(F.col("record") == "row").alias("good_rows"),
-            F.count_if(F.col("reason") == "wrong_field_count").alias("damaged_rows"),
-            *totals("impressions", "clicks"),
-        )
-        .select(*carry, status.alias("status"), *tallies, "total_impressions", "total_clicks")
+        lines.groupBy(*carry)
+        .agg(has_header, *(tally.alias(name) for name, tally in tallies.items()))
+        .select(*carry, status.alias("status"), *tallies)
     )
 
 
@@ -102,7 +94,7 @@ def sound_rows(lines: DataFrame, checks: DataFrame) -> DataFrame:
 def _setting(key: str) -> Column:
     """The second field of the first preamble line whose first field is ``key``."""
     key = re.escape(key)
-    after_key = F.regexp_extract("preamble", rf'(?dm)^(?:{key}|"{key}")(?:,(.*?))?\r?$', 1)
+    after_key = F.regexp_extract("preamble", rf'(?dm)^(?:{key}|"{key}")(?:,(.*))?$', 1)
     return csv_text.field_value(F.get(csv_text.raw_fields(after_key), 0))
 
 

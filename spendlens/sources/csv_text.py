@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ColumnOrName, as_column, evaluated_once
 
-LINE_BREAK = r"\r?\n"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
@@ -22,9 +21,14 @@ _QUOTED = r'^"((?:[^"]++|"")*+)"?'
 type Headers = Mapping[str, Sequence[str]]
 
 
-def without_byte_order_mark(body: ColumnOrName) -> Column:
-    """A file's text from its first real character."""
-    return F.ltrim(body, F.lit(BYTE_ORDER_MARK))
+def plain_text(body: ColumnOrName) -> Column:
+    """A file's text without a byte-order mark, and with a bare line feed at the end of each line."""
+    return F.replace(F.ltrim(body, F.lit(BYTE_ORDER_MARK)), F.lit("\r\n"), F.lit("\n"))
+
+
+def first_line(text: ColumnOrName) -> Column:
+    """:func:`plain_text` up to its first line feed."""
+    return F.substring_index(text, "\n", 1)
 
 
 def raw_fields(line: ColumnOrName) -> Column:
@@ -37,66 +41,54 @@ def raw_fields(line: ColumnOrName) -> Column:
 def field_value(raw: Column) -> Column:
     """What a raw field says; null if it is empty."""
     unquoted = F.replace(F.regexp_replace(raw, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin("", '"', '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)
-
-
-def with_layout(files: DataFrame, header_line: Column, headers: Headers) -> DataFrame:
-    """Add ``layout``: the header's ``field_count`` and the place of each wanted column, from 0.
-
-    ``headers`` lists the spellings of each column. The first match in the header line counts, and
-    the place of an absent column is null.
-    """
-
-    def place(spellings: Sequence[str]) -> Column:
-        found = [F.nullif(F.array_position("header", spelling), F.lit(0)) for spelling in spellings]
-        return (F.array_min(F.array(*found)) - 1).cast("int")
+    return F.when(F.lit('""').startswith(raw), None).when(raw.startswith('"'), unquoted).otherwise(raw)
 
-    layout = F.struct(
-        F.size("header").alias("field_count"),
-        *(place(spellings).alias(name) for name, spellings in headers.items()),
-    )
-    return (
-        files.withColumn("header", F.transform(raw_fields(header_line), field_value))
-        .withColumn("layout", evaluated_once(layout))
-        .drop("header")
-    )
 
+def _layout(header_line: Column, headers: Headers) -> Column:
+    """A header's ``field_count`` and the first place of each wanted column, from 0; null if it is absent."""
 
-def has_columns(names: Sequence[str]) -> Column:
-    """Whether a file's ``layout`` has all the named columns."""
-    return F.expr(" AND ".join(f"layout.{name} IS NOT NULL" for name in names))
+    def place(found: Column, spellings: Sequence[str]) -> Column:
+        places = F.array(*(F.array_position(found, spelling) for spelling in spellings))
+        return (F.array_min(F.array_remove(places, 0)) - 1).cast("int")
 
+    def layout(found: Column) -> Column:
+        places = (place(found, spellings).alias(name) for name, spellings in headers.items())
+        return F.struct(F.size(found).alias("field_count"), *places)
 
-def bound_field(fields: ColumnOrName, name: str) -> Column:
-    """The value that a line's raw ``fields`` hold for a column of the file's ``layout``."""
-    return field_value(F.get(fields, F.col(f"layout.{name}")))
+    # Spark generates no code for a lambda. That keeps the work per file out of the loop over
+    # lines, which would otherwise be too long for the JVM to compile.
+    return F.transform(F.array(F.transform(raw_fields(header_line), field_value)), layout)[0]
 
 
-def data_lines(files: DataFrame, headers: Headers) -> DataFrame:
-    """One row per non-empty line of each file's ``data``, with a text column for each of ``headers``.
+def bound_lines(files: DataFrame, headers: Headers, required: Sequence[str], total_label: str = "") -> DataFrame:
+    """One record per non-empty line of each file, with a text column for each of ``headers``.
 
-    Files need a ``layout``, ``has_header`` and the ``first_line_no`` of their data. Added are
-    ``line_no``, ``record``, the ``reason`` for a rejection and the ``damaged_line`` itself. A file
-    without a usable header or without lines keeps one record, with a null ``line_no``.
+    Files need a ``text`` that begins with the header, and that header's ``line_no``. The header is
+    a ``file`` record, a line that starts with ``total_label`` a ``total``, and any other a ``row``.
+    ``rejected``, with a ``reason``, is each ``damaged_line`` and, as a whole, each file that lacks
+    one of the ``required`` columns.
     """
-    has_lines = F.col("has_header") & F.col("data").rlike(r"[^\r\n]|\r(?!\n)")
-    is_damaged = F.size("fields") != F.col("layout.field_count")
-    record = F.expr("CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN line_no IS NULL THEN 'file' ELSE 'row' END")
-    kept = [name for name in files.columns if name not in ("body", "data")]
+    has_header = F.expr(" AND ".join(f"layout.{name} IS NOT NULL" for name in required))
+    record = F.when(F.col("pos").isNull(), "rejected").when(F.col("pos") == 0, "file")
+    if total_label:
+        record = record.when(F.col("line").startswith(total_label), "total")
+    record = record.when(F.size("fields") == F.col("layout.field_count"), "row").otherwise("rejected")
+    rejection = {
+        "reason": F.when(F.col("pos").isNull(), "no_header").otherwise("wrong_field_count"),
+        "damaged_line": F.col("line"),
+    }
+    kept = [name for name in files.columns if name != "text"]
     return (
-        files.select(*kept, F.posexplode_outer(F.when(has_lines, F.split("data", LINE_BREAK))))
-        .where("col IS DISTINCT FROM ''")
-        .withColumn("fields", evaluated_once(raw_fields("col")))
-        .withColumns(
-            {
-                "line_no": F.col("first_line_no") + F.col("pos"),
-                "reason": F.when(~F.col("has_header"), "no_header").when(
-                    F.col("col").isNotNull() & is_damaged, "wrong_field_count"
-                ),
-                "damaged_line": F.when(is_damaged, F.col("col")),
-                **{name: F.when(~is_damaged, bound_field("fields", name)) for name in headers},
-            }
+        files.withColumn("layout", _layout(first_line("text"), headers))
+        .select(*kept, "layout", F.posexplode_outer(F.when(has_header, F.split("text", "\n"))).alias("pos", "line"))
+        .where("line IS DISTINCT FROM ''")
+        .withColumn("fields", evaluated_once(raw_fields("line")))
+        .withColumns({"line_no": F.col("line_no") + F.col("pos"), "record": record})
+        .withColumn("fields", F.when(F.col("record").isin("row", "total"), F.col("fields")))
+        .select(
+            *kept,
+            "record",
+            *(F.when(F.col("record") == "rejected", value).alias(name) for name, value in rejection.items()),
+            *(field_value(F.get("fields", F.col(f"layout.{name}"))).alias(name) for name in headers),
         )
-        .withColumn("record", record)
-        .drop("pos", "col", "fields", "layout", "first_line_no")
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import evaluated_once
 from spendlens.functions.dates import parse_month_first
 from spendlens.functions.measures import parse_count
 from spendlens.sources import csv_text
@@ -22,27 +21,11 @@ ROW_COLUMNS = ("file_id", "line_no", "advertiser_id", *HEADERS)
 
 
 def verification_lines(files: DataFrame) -> DataFrame:
-    """The lines of each file, typed. Damaged ones are kept; see :func:`csv_text.data_lines`."""
-    at_header = F.split(csv_text.without_byte_order_mark("body"), csv_text.LINE_BREAK, 2)
-    sections = files.withColumn("at_header", evaluated_once(at_header)).drop("body")
-    bound = (
-        csv_text.with_layout(sections, F.get("at_header", 0), HEADERS)
-        .withColumns(
-            {
-                "has_header": csv_text.has_columns(REQUIRED),
-                "first_line_no": F.lit(2),
-                "data": F.get("at_header", 1),
-            }
-        )
-        .drop("at_header")
-    )
-    return (
-        csv_text.data_lines(bound, HEADERS)
-        .replace(MISSING, None, subset=list(HEADERS))
-        .withColumns(
-            {
-                "report_date": parse_month_first("report_date"),
-                "billable_impressions": parse_count("billable_impressions"),
-            }
-        )
-    )
+    """The lines of each file, typed; see :func:`csv_text.bound_lines`."""
+    tables = files.withColumns({"text": csv_text.plain_text("body"), "line_no": F.lit(1)}).drop("body")
+    typed = {
+        "report_date": parse_month_first("report_date"),
+        "billable_impressions": parse_count("billable_impressions"),
+    }
+    texts = [name for name in HEADERS if name not in typed]
+    return csv_text.bound_lines(tables, HEADERS, REQUIRED).replace(MISSING, None, subset=texts).withColumns(typed)
