@@ -1,19 +1,19 @@
 """Publish reports as one workbook per advertiser, or per any other key.
 
-Spark groups and sorts the rows, and executors stream them into the files. A workbook has to come
-from one task, so the format's row limit is checked first: that bounds what any task receives.
+Spark groups, sorts and spells out the rows, and executors stream them into the files. A workbook has
+to come from one task, so the format's row limit is checked first: that bounds what any task receives.
 """
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,7 @@ from spendlens.sinks.tables import writer_count
 
 MAX_SHEET_ROWS = 1_048_576
 _MANIFEST = "{key} bigint, sheet string, data_rows bigint, blank_amounts bigint, total_amount double, path string"
+_ENTRIES_PER_BATCH = 256
 
 
 class SheetTooLongError(ValueError):
@@ -53,58 +54,73 @@ def write_workbooks(
     path = storage.qualified(spark, f"{folder}/workbooks")
     manifest = StructType.fromDDL(_MANIFEST.format(key=key))
     arrow_manifest = to_arrow_schema(manifest)
-    layouts = [(sheet.name, [name for name in sheet.rows.columns if name != key], sheet.amount) for sheet in sheets]
+    headers = [(sheet.name, sheet.rows.drop(key).columns) for sheet in sheets]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        for value, group in groupby(records, itemgetter(key)):
-            entries = _write_one(f"{path}/{key}={value}.xlsx", group, layouts)
-            yield pa.RecordBatch.from_pylist([{key: value} | entry for entry in entries], arrow_manifest)
-
-    tabs = (
-        sheet.rows.select(key, F.lit(tab).alias("tab"), F.struct(*header).alias(f"cells_{tab}"))
-        for tab, (sheet, (_, header, _)) in enumerate(zip(sheets, layouts))
-    )
-    rows = stack(tabs, pad=True)
-    _check_lengths(rows, key, sheets)
-    order = [F.asc_nulls_last(f"cells_{tab}.{name}") for tab, sheet in enumerate(sheets) for name in sheet.order]
-    (
-        rows.repartition(writer_count(rows), key)
-        .sortWithinPartitions(key, "tab", *order)
-        .mapInArrow(write, manifest)
-        .write.parquet(path, "append" if keep_others else "overwrite")
-    )
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        entries = (
+            {key: value} | entry
+            for value, own_rows in groupby(rows, itemgetter(0))
+            for entry in _write_one(f"{path}/{key}={value}.xlsx", own_rows, headers)
+        )
+        for chunk in batched(entries, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_manifest)
+
+    _check_lengths(sheets, key)
+    _spelt_rows(sheets, key).mapInArrow(write, manifest).write.parquet(path, "append" if keep_others else "overwrite")
     return spark.read.schema(manifest).parquet(path, pathGlobFilter="*.parquet")
 
 
-def _check_lengths(rows: DataFrame, key: str, sheets: Sequence[Sheet]) -> None:
-    too_long = rows.groupBy(key, "tab").count().where(F.col("count") >= MAX_SHEET_ROWS).first()
-    if too_long:
+def _check_lengths(sheets: Sequence[Sheet], key: str) -> None:
+    rows = stack(sheet.rows.select(key, F.lit(sheet.name).alias("sheet")) for sheet in sheets)
+    if too_long := rows.groupBy(key, "sheet").count().where(F.col("count") >= MAX_SHEET_ROWS).first():
         raise SheetTooLongError(
-            f"Sheet '{sheets[too_long['tab']].name}' of {key} {too_long[key]} needs {too_long['count'] + 1:,} "
+            f"Sheet '{too_long['sheet']}' of {key} {too_long[key]} needs {too_long['count'] + 1:,} "
             f"rows with its header, but a sheet holds {MAX_SHEET_ROWS:,}."
         )
 
 
-def _write_one(path: str, records: Iterable[dict], layouts: Sequence[tuple]) -> list[dict]:
-    """Write one workbook from its sorted records and describe the sheets that it got."""
+def _spelt_rows(sheets: Sequence[Sheet], key: str) -> DataFrame:
+    """Each row's key, tab, XML and amount, with every workbook's rows together and in order."""
+    tasks = max(writer_count(sheet.rows) for sheet in sheets)
+
+    def spelt(tab: int, sheet: Sheet) -> DataFrame:
+        in_order = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, sheet.order))
+        return (
+            sheet.rows.repartition(tasks, key)
+            .withColumn("sheet_row", F.row_number().over(in_order) + 1)
+            .select(
+                key,
+                F.lit(tab).alias("tab"),
+                "sheet_row",
+                xlsx.row_element(sheet.rows.drop(key).schema, F.col("sheet_row")).alias("element"),
+                F.col(sheet.amount).cast("double").alias("amount"),
+            )
+        )
+
+    rows = stack(spelt(*numbered) for numbered in enumerate(sheets))
+    together = rows.repartition(tasks, key) if len(sheets) > 1 else rows
+    return together.sortWithinPartitions(key, "tab", "sheet_row").drop("sheet_row")
+
+
+def _write_one(path: str, rows: Iterable[tuple], headers: Sequence[tuple[str, list[str]]]) -> list[dict]:
+    """Write one workbook from its :func:`_spelt_rows` and describe the sheets that it got."""
     entries = []
 
-    def tallied(tab: int, sheet_records: Iterable[dict]) -> Iterator[Iterable]:
-        name, _, amount = layouts[tab]
+    def tallied(name: str, sheet_rows: Iterable[tuple]) -> Iterator[str]:
         entry = {"sheet": name, "data_rows": 0, "blank_amounts": 0, "total_amount": None, "path": path}
         entries.append(entry)
-        for cells in map(itemgetter(f"cells_{tab}"), sheet_records):
+        for _, _, element, amount in sheet_rows:
             entry["data_rows"] += 1
-            if cells[amount] is None:
+            if amount is None:
                 entry["blank_amounts"] += 1
             else:
-                entry["total_amount"] = (entry["total_amount"] or 0.0) + cells[amount]
-            yield cells.values()
+                entry["total_amount"] = (entry["total_amount"] or 0.0) + amount
+            yield element
 
-    by_tab = groupby(records, itemgetter("tab"))
+    by_tab = ((*headers[tab], sheet_rows) for tab, sheet_rows in groupby(rows, itemgetter(1)))
     with _appearing_whole(path) as target:
-        xlsx.write_workbook(target, ((*layouts[tab][:2], tallied(tab, group)) for tab, group in by_tab))
+        xlsx.write_workbook(target, ((name, header, tallied(name, own)) for name, header, own in by_tab))
     return entries
 
 

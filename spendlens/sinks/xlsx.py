@@ -1,7 +1,5 @@
-"""Stream rows into one XLSX file: text, numbers and dates, with no styling."""
+"""The XLSX format for text, numbers and dates. Spark spells out the rows; Python only packs them."""
 
-import datetime
-import math
 import re
 import zipfile
 from collections.abc import Iterable, Sequence
@@ -9,6 +7,10 @@ from itertools import batched, chain
 from typing import BinaryIO
 from xml.sax.saxutils import escape, quoteattr
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, FloatType, NumericType, StructType
+
 # The namespaces and content types that the Office Open XML standard prescribes.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -24,35 +26,46 @@ _STYLES = (
     '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
     '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
-_DAY_ZERO = datetime.date(1899, 12, 30)
+_DAY_ZERO = "1899-12-30"
 
-# Characters that XML cannot hold, and underscores that a reader would take for such an escape.
-_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+# What stands between a cell's address and its value, and after the value, for each kind of cell.
+_NUMBER = ('"><v>', "</v></c>")
+_BOOLEAN = ('" t="b"><v>', "</v></c>")
+_DATE = ('" s="1"><v>', "</v></c>")
+_TEXT = ('" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
+# Characters that XML cannot hold, and underscores that a reader would take for such an escape.
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
 
-def write_workbook(target: BinaryIO, sheets: Iterable[tuple[str, Sequence[str], Iterable[Iterable]]]) -> None:
-    """Write sheets, each given as its name, its header and its rows, holding few rows at a time."""
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
-        names = []
-        for name, header, rows in sheets:
-            names.append(name)
-            with archive.open(f"xl/worksheets/sheet{len(names)}.xml", "w") as part:
-                _write_sheet(part, header, rows)
-        for path, content in _index_parts(names).items():
-            archive.writestr(path, _DECLARATION + content)
 
+def row_element(columns: StructType, number: Column) -> Column:
+    """The XML of the sheet row ``number``, with a cell for each of ``columns`` that is not null."""
+    number = number.cast("string")
+    cells = (
+        _cell(_column_letters(place), number, F.col(f"`{column.name}`"), column.dataType)
+        for place, column in enumerate(columns, start=1)
+    )
+    return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *cells, F.lit("</row>"))
 
-def _write_sheet(part: BinaryIO, header: Sequence[str], rows: Iterable[Iterable]) -> None:
-    letters = [_column_letters(number) for number in range(1, len(header) + 1)]
 
-    def row_element(number: int, values: Iterable) -> str:
-        cells = "".join(_cell(f"{letter}{number}", value) for letter, value in zip(letters, values))
-        return f'<row r="{number}">{cells}</row>'
+def _cell(letters: str, row: Column, value: Column, kind: DataType) -> Column:
+    def element(markup: tuple[str, str], content: Column) -> Column:
+        return F.concat(F.lit(f'<c r="{letters}'), row, F.lit(markup[0]), content.cast("string"), F.lit(markup[1]))
 
-    part.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-    for chunk in batched(enumerate(chain([header], rows), start=1), 1024):
-        part.write("".join(row_element(*row) for row in chunk).encode())
-    part.write(b"</sheetData></worksheet>")
+    match kind:
+        case BooleanType():
+            return element(_BOOLEAN, value.cast("int"))
+        case DateType():
+            return element(_DATE, F.datediff(value, F.lit(_DAY_ZERO)))
+        case DoubleType() | FloatType():
+            return F.when(F.abs(value) < float("inf"), element(_NUMBER, value)).otherwise(element(_TEXT, value))
+        case NumericType():
+            return element(_NUMBER, value)
+    text = value.cast("string")
+    for character, entity in _ENTITIES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return element(_TEXT, text)
 
 
 def _column_letters(number: int) -> str:
@@ -60,17 +73,26 @@ def _column_letters(number: int) -> str:
     return (_column_letters(higher) if higher else "") + chr(ord("A") + last)
 
 
-def _cell(address: str, value: object) -> str:
-    if value is None:
-        return ""
-    if isinstance(value, bool):
-        return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
-    if isinstance(value, int | float) and math.isfinite(value):
-        return f'<c r="{address}"><v>{value!r}</v></c>'
-    if type(value) is datetime.date:
-        return f'<c r="{address}" s="1"><v>{(value - _DAY_ZERO).days}</v></c>'
-    text = escape(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", str(value)), {"\r": "&#13;"})
-    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+def write_workbook(target: BinaryIO, sheets: Iterable[tuple[str, Sequence[str], Iterable[str]]]) -> None:
+    """Pack sheets, each given as its name, its header and its :func:`row_element` texts from row 2."""
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
+        names = []
+        for name, header, rows in sheets:
+            names.append(name)
+            with archive.open(f"xl/worksheets/sheet{len(names)}.xml", "w") as part:
+                _write_sheet(part, header, rows)
+        for path, content in _index_parts(names).items():
+            # A bare entry has no time of writing, so the same report always gives the same bytes.
+            archive.writestr(zipfile.ZipInfo(path), _DECLARATION + content)
+
+
+def _write_sheet(part: BinaryIO, header: Sequence[str], rows: Iterable[str]) -> None:
+    titles = "".join(
+        f'<c r="{_column_letters(place)}1{escape(title).join(_TEXT)}' for place, title in enumerate(header, start=1)
+    )
+    opening = f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData><row r="1">{titles}</row>'
+    for chunk in batched(chain([opening], rows, ["</sheetData></worksheet>"]), 1024):
+        part.write(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", "".join(chunk)).encode())
 
 
 def _links(targets: dict[str, str]) -> str:
