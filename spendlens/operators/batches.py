@@ -1,5 +1,6 @@
 """Cut a feed into batches by the month in which its rows landed."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,29 +12,32 @@ LANDED_MONTH = "landed_month"
 
 
 class Batch(NamedTuple):
-    """One month's arrivals: how many there are and which partitions of a stored table they touch."""
+    """One month's arrivals, and how many there are."""
 
     month: int
     row_count: int
-    parts: list[int]
 
     @property
     def name(self) -> str:
         """What the batch is recorded as. A month that has grown since then counts as a new batch."""
         return f"{self.month}-{self.row_count}"
 
-    def rows(self, arrivals: DataFrame) -> DataFrame:
-        """This batch's share of ``arrivals``."""
-        return arrivals.where(F.col(LANDED_MONTH) == self.month).drop(LANDED_MONTH)
-
 
 def with_landed_month(rows: DataFrame) -> DataFrame:
     """Add the month of ``landed_at`` as a number, such as 201710."""
     return rows.withColumn(LANDED_MONTH, month_number("landed_at"))
 
 
-def monthly_batches(arrivals: DataFrame, part: Column, row_count: Column | None = None) -> list[Batch]:
-    """The batches in ``arrivals``, oldest first. Only one summary row per month leaves the cluster."""
-    size = F.count("*") if row_count is None else row_count
-    summaries = arrivals.groupBy(LANDED_MONTH).agg(size, F.collect_set(part))
-    return sorted(Batch(*summary) for summary in summaries.collect())
+def monthly_batches(arrivals: DataFrame) -> list[Batch]:
+    """The batches in ``arrivals``, oldest first. This reads one column and returns a row per month."""
+    return sorted(Batch(*summary) for summary in arrivals.groupBy(LANDED_MONTH).count().collect())
+
+
+def landed_in(batches: Iterable[Batch]) -> Column:
+    """Whether a row belongs to one of ``batches``."""
+    return F.col(LANDED_MONTH).isin([batch.month for batch in batches])
+
+
+def parts_by_month(arrivals: DataFrame, part: Column) -> dict[int, list[int]]:
+    """The partitions of a stored table that each month's arrivals touch."""
+    return dict(arrivals.groupBy(LANDED_MONTH).agg(F.collect_set(part)).collect())

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32
+# As many as a long has bits, so that any set of salts is one number.
+SALTS = 64
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -21,18 +22,39 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def salted_join(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    salts: int = SALTS,
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Attach a per-key ``summary`` to the many ``rows`` of each key, as an inner or left join.
 
-    A key's rows are dealt over ``salts`` tasks by the columns ``spread_by`` and its summary is
-    copied to each, so that the largest advertiser or supplier does not end up in one task.
+    A key's rows are dealt over many tasks by the columns ``spread_by`` and its summary is copied to
+    each, so that the largest advertiser or supplier does not end up in one task. Where most keys
+    have few rows, give the summary :func:`salts_in_use` to spare them the copies they do not need.
     """
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
-    copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+    return rows.withColumn("salt", _salt(spread_by)).join(_copy_per_salt(summary), [*keys, "salt"], how).drop("salt")
+
+
+def with_group_summary(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Add ``aggregates`` over all rows with the same ``keys``, as a window over the whole group would.
+
+    A window gathers each group in one task. Here groups are aggregated in parts and the result is
+    handed back under salts. ``rows`` are read twice, so they should be stored or shared.
+    """
+    summary = rows.groupBy(*keys).agg(salts_in_use(spread_by), *(v.alias(name) for name, v in aggregates.items()))
+    dealt = rows.withColumn("salt", _salt(spread_by))
+    return join_matching_nulls(dealt, _copy_per_salt(summary), [*keys, "salt"], "inner").drop("salt")
+
+
+def salts_in_use(spread_by: Sequence[str]) -> Column:
+    """Aggregate: ``salts``, with a bit set for each salt that one of the group's rows is dealt to."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _salt(spread_by))).alias("salts")
+
+
+def _salt(spread_by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int")
+
+
+def _copy_per_salt(summary: DataFrame) -> DataFrame:
+    copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return copies.where("getbit(salts, salt) = 1").drop("salts") if "salts" in summary.columns else copies

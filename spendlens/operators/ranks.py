@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.frames import shared
-from spendlens.operators.joins import salted_join
+from spendlens.operators.joins import salted_join, salts_in_use
 from spendlens.operators.running import magnitude_block, running_sum, with_running
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct non-negative ``value`` of a group, with ``rows_at``, ``rows_below`` and ``group_rows``."""
     histogram = shared(rows.groupBy(*keys, value).agg(F.count("*").alias("rows_at")))
-    sizes = histogram.groupBy(*keys).agg(F.sum("rows_at").alias("group_rows"))
+    sizes = histogram.groupBy(*keys).agg(F.sum("rows_at").alias("group_rows"), salts_in_use([value]))
     ranked = with_running(histogram, keys, value, magnitude_block(value), rows_so_far=running_sum("rows_at"))
     return salted_join(ranked, sizes, keys, spread_by=[value]).select(
         *histogram.columns, F.expr("rows_so_far - rows_at AS rows_below"), "group_rows"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import money_sum, money_total, or_zero, totals
-from spendlens.functions.weeks import WEEK, week_dates, week_index
+from spendlens.functions.weeks import WEEK, WEEKS_PER_YEAR, week_dates, week_index
 from spendlens.operators.delivery import CODE, MEASURES
 from spendlens.operators.frames import shared, stack
 from spendlens.operators.joins import join_matching_nulls, salted_join
@@ -38,7 +38,11 @@ def supplier_report(lines: DataFrame, delivery: DataFrame, variant: SpendVariant
 
 
 def grouped_spend(
-    lines: DataFrame, delivery: DataFrame, variant: SpendVariant = COMBINED, by: Sequence[str] = ("supplier",)
+    lines: DataFrame,
+    delivery: DataFrame,
+    variant: SpendVariant = COMBINED,
+    by: Sequence[str] = ("supplier",),
+    versions: Sequence[str] = (),
 ) -> DataFrame:
     """Sum the ledger per advertiser, ``by`` columns and week, without building the ledger.
 
@@ -47,7 +51,8 @@ def grouped_spend(
     add the difference. The work follows delivery and the size of the result, not lines × weeks.
 
     Returns ``spend``, ``line_count``, ``unpriced_lines``, ``unknown_lines``, ``delivered_lines``
-    and the sums of the measures in ``delivery``.
+    and the sums of the measures in ``delivery``. If that holds several accounts of the same weeks,
+    ``versions`` names the columns that tell them apart, and each is priced on its own.
     """
     group = ["advertiser_id", *by]
     measures = _measures_in(delivery)
@@ -65,15 +70,15 @@ def grouped_spend(
         )
     )
     charges = [
-        in_observed_weeks(idle_groups, delivery, spread_by=group),
+        in_observed_weeks(idle_groups, delivery, group, versions),
         _changes_by_delivery(idle_lines, delivery, variant).select(
-            *group, *WEEK, "spend", "priced_lines", "delivered_lines", *measures
+            *group, *versions, *WEEK, "spend", "priced_lines", "delivered_lines", *measures
         ),
     ]
     has_spend = F.col("unpriced_lines") == 0 if variant.strict else F.col("priced_lines") > 0
     return (
         stack(charges, pad=True)
-        .groupBy(*group, *WEEK)
+        .groupBy(*group, *versions, *WEEK)
         .agg(
             money_total("spend").alias("spend"),
             *totals("line_count", "priced_lines", "unknown_lines", "delivered_lines", *measures),
@@ -111,10 +116,22 @@ def delivered_ledger(lines: DataFrame, delivery: DataFrame, variant: SpendVarian
     return _priced(_with_delivery(lines, delivery, variant), variant)
 
 
-def in_observed_weeks(rows: DataFrame, delivery: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Repeat each row for every week in which its advertiser has any ``delivery``, planned or not."""
-    calendars = delivery.groupBy("advertiser_id").agg(F.collect_set(F.struct(*WEEK)).alias("weeks"))
-    return salted_join(rows, calendars, ["advertiser_id"], spread_by).select(*rows.columns, F.inline("weeks"))
+def in_observed_weeks(
+    rows: DataFrame, delivery: DataFrame, spread_by: Sequence[str], versions: Sequence[str] = ()
+) -> DataFrame:
+    """Repeat each row for every week in which its advertiser has any ``delivery``, planned or not.
+
+    A year's weeks travel as the bits of one number, with bit 0 for the null week. So a calendar is
+    small enough to copy to all the tasks that share a large advertiser's rows.
+    """
+    weeks = F.expr("bit_or(shiftleft(1L, coalesce(week, 0))) AS weeks")
+    calendars = delivery.groupBy("advertiser_id", *versions, "week_year").agg(weeks)
+    return (
+        salted_join(rows, calendars, ["advertiser_id"], spread_by)
+        .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_PER_YEAR))))
+        .where("getbit(weeks, week) = 1")
+        .select(*rows.columns, *versions, "week_year", F.expr("nullif(week, 0) AS week"))
+    )
 
 
 def total_spend_by_level(report: DataFrame) -> DataFrame:

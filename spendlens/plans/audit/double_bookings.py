@@ -7,7 +7,7 @@ from spendlens.functions.dates import days_shared
 from spendlens.functions.measures import money_total
 from spendlens.functions.weeks import WEEK
 from spendlens.operators.delivery import CODE
-from spendlens.operators.joins import join_matching_nulls
+from spendlens.operators.joins import with_group_summary
 from spendlens.operators.media_plan import booked_lines, has_valid_flight
 from spendlens.operators.spend import delivered_ledger
 from spendlens.operators.variants import COMBINED, SpendVariant
@@ -18,8 +18,8 @@ LINES_PER_TILE = 500
 
 def _on_shared_codes(lines: DataFrame) -> DataFrame:
     """The lines whose code is on other lines too, with the code's ``line_count``."""
-    counts = lines.where("code IS NOT NULL").groupBy(*CODE).agg(F.count("*").alias("line_count"))
-    return join_matching_nulls(lines, counts.where("line_count > 1"), CODE, "inner")
+    counted = with_group_summary(lines.where("code IS NOT NULL"), CODE, ["line_id"], line_count=F.count("*"))
+    return counted.where("line_count > 1")
 
 
 def overbilling_by_code(plan: DataFrame, ad_server: DataFrame, verification: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.names import plain_form
 from spendlens.operators.components import with_component
-from spendlens.operators.joins import join_matching_nulls, salted_join
+from spendlens.operators.joins import join_matching_nulls, salted_join, with_group_summary
 from spendlens.operators.pricing import RATE_METHODS
 from spendlens.operators.ranks import medians, ranked_values
 from spendlens.operators.similarity import one_edit_links
@@ -28,12 +28,14 @@ def spelling_groups(plan: DataFrame) -> DataFrame:
     # A name without letters or digits stands for itself, and so cannot equal any plain form.
     nodes = spellings.withColumn("plain", F.coalesce("plain", "supplier"))
     members = checkpointed(with_component(nodes, "plain", links))
-    groups = members.groupBy("component").agg(
-        F.min(F.struct(-F.col("line_count"), "supplier"))["supplier"].alias("canonical_supplier"),
-        F.count("*").alias("group_size"),
-        F.sum("line_count").alias("group_lines"),
-    )
-    return join_matching_nulls(members, groups, ["component"], "inner").drop("plain", "component")
+    return with_group_summary(
+        members,
+        ["component"],
+        spread_by=["supplier"],
+        canonical_supplier=F.min(F.struct(-F.col("line_count"), "supplier"))["supplier"],
+        group_size=F.count("*"),
+        group_lines=F.sum("line_count"),
+    ).drop("plain", "component")
 
 
 def supplier_name_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ _COUNTS = ("impressions", "clicks", "billable_impressions")
 
 
 def _not_on_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    return rows.join(booked_lines(plan).select(*CODE).distinct(), list(CODE), "left_anti")
+    return join_matching_nulls(rows, booked_lines(plan).select(*CODE).dropna().distinct(), CODE, "left_anti")
 
 
 def unplanned_codes(plan: DataFrame, ad_server: DataFrame, verification: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.measures import or_zero, totals
+from spendlens.functions.measures import totals
 from spendlens.functions.names import code_of
 from spendlens.functions.weeks import WEEK, week_of
 from spendlens.operators.components import with_component
 from spendlens.operators.delivery import CODE, attributable, feed_rows, served_rows, total_if_reported
 from spendlens.operators.frames import stack
-from spendlens.operators.joins import join_matching_nulls
+from spendlens.operators.joins import with_group_summary
 from spendlens.sources.tables import DELIVERY_FEEDS, read_table, read_tables
 from spendlens.workspace import checkpointed
 
@@ -55,14 +55,14 @@ def families(ad_server: DataFrame) -> DataFrame:
     ]
     codes = stack(mentions, pad=True).where("code IS NOT NULL").groupBy(*CODE).agg(*totals("impressions"))
     members = checkpointed(with_component(codes, "code", memberships, scope=["advertiser_id"]))
-
-    family = ["advertiser_id", "component"]
-    summaries = members.groupBy(*family).agg(
-        F.min("code").alias("family_code"),
-        F.count("*").alias("family_size"),
-        or_zero(F.sum("impressions")).alias("family_impressions"),
-    )
-    return join_matching_nulls(members, summaries, family, "inner").drop("component", "impressions")
+    return with_group_summary(
+        members,
+        ["advertiser_id", "component"],
+        spread_by=["code"],
+        family_code=F.min("code"),
+        family_size=F.count("*"),
+        family_impressions=F.sum("impressions"),
+    ).drop("component", "impressions")
 
 
 def package_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from spendlens.functions.measures import totals
 from spendlens.functions.weeks import WEEK, week_of
 from spendlens.operators.delivery import CODE, attributable, served_rows
 from spendlens.operators.frames import shared, stack
-from spendlens.operators.joins import salted_join
+from spendlens.operators.joins import with_group_summary
 from spendlens.sinks.tables import write_table
 from spendlens.sources.tables import read_table
 from spendlens.workspace import job_folder
@@ -63,9 +63,8 @@ def heavy_sites(ad_server: DataFrame, least_percent: float) -> DataFrame:
         .groupBy(month_start("report_date").alias("month_start"), "site")
         .agg(*totals("impressions"))
     )
-    months = sites.groupBy("month_start").agg(F.sum("impressions").alias("month_impressions"))
     return (
-        salted_join(sites, months, ["month_start"], spread_by=["site"])
+        with_group_summary(sites, ["month_start"], ["site"], month_impressions=F.sum("impressions"))
         .where(F.col("impressions") * 100.0 >= F.col("month_impressions") * float(least_percent))
         .select("month_start", "site", "month_impressions", "impressions")
     )

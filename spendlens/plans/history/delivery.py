@@ -34,13 +34,10 @@ def upsert_restated_delivery(spark: SparkSession, data_dir: str, output_dir: str
     or placement. Calling again with the same ``output_dir`` applies only what is new.
     """
     folder = job_folder(spark, output_dir, "upsert_restated_delivery")
-    feed = read_table(spark, data_dir, "ad_server_daily")
-    has_key = F.expr("report_date IS NOT NULL AND placement IS NOT NULL")
-    reason = F.when(F.col("report_date").isNull(), "no_date").otherwise("no_placement")
-    write_table(feed.where(~has_key).withColumn("reason", reason), folder, "quarantine")
-
+    feed = read_table(spark, data_dir, "ad_server_daily").withColumn("first_landed_at", F.col("landed_at"))
+    fault = F.when(F.col("report_date").isNull(), "no_date").when(F.col("placement").isNull(), "no_placement")
     table = MergedTable(spark, folder, _STORED, month_number("report_date"), newest_delivery)
-    table.merge_by_month(with_landed_month(feed.where(has_key)).withColumn("first_landed_at", F.col("landed_at")))
+    table.merge_by_month(with_landed_month(feed), fault)
     return table.read()
 
 

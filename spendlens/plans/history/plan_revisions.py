@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import hour_number
 from spendlens.operators.batches import with_landed_month
 from spendlens.operators.frames import stack
-from spendlens.operators.joins import join_matching_nulls
+from spendlens.operators.joins import salted_join, salts_in_use
 from spendlens.operators.running import running_max, with_running
 from spendlens.operators.versions import greatest_version
 from spendlens.plans.ingest.loads import load_plans
@@ -34,9 +34,9 @@ def _merged_plan(rows: DataFrame) -> DataFrame:
     lines = greatest_version(
         rows, [*FILE_NAME, *LINE], ["landed_at", "file_id", "row_ord"], first_landed_at=F.min("first_landed_at")
     )
-    newest = rows.where("sheet IS NULL").groupBy(*FILE_NAME).agg(F.max(arrival()).alias("newest"))
+    newest = rows.groupBy(*FILE_NAME).agg(F.max(arrival()).alias("newest"), salts_in_use(LINE))
     return (
-        join_matching_nulls(lines, newest, FILE_NAME, "inner")
+        salted_join(lines, newest, FILE_NAME, spread_by=LINE)
         .withColumn("is_deleted", F.col("file_id") != F.col("newest.file_id"))
         .drop("newest")
     )

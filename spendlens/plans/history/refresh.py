@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.measures import sums
 from spendlens.functions.weeks import WEEK, week_index, week_of
-from spendlens.operators.batches import LANDED_MONTH, monthly_batches, with_landed_month
+from spendlens.operators.batches import LANDED_MONTH, landed_in, monthly_batches, parts_by_month, with_landed_month
 from spendlens.operators.delivery import CODE, attributable, feed_rows
+from spendlens.operators.frames import stack
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.spend import SUPPLIER, grouped_spend
 from spendlens.operators.variants import COMBINED
 from spendlens.sinks.incremental import BatchLog, read_if_present
 from spendlens.sinks.tables import clustered, write_table, write_weekly_table
 from spendlens.sources.tables import SPEND_INPUTS, read_tables
-from spendlens.workspace import job_folder
+from spendlens.workspace import concurrently, job_folder
 
 _REPORT = """
     advertiser_id bigint, supplier string, week_year int, week int, spend double, unpriced_lines bigint,
@@ -29,7 +30,9 @@ _REPORT = """
 def _batch_sums(arrivals: DataFrame) -> DataFrame:
     """Weekly delivery per code and month of landing."""
     return (
-        arrivals.groupBy(LANDED_MONTH, *CODE, *WEEK)
+        attributable(arrivals)
+        .withColumns(week_of("report_date"))
+        .groupBy(LANDED_MONTH, *CODE, *WEEK)
         .agg(*sums(*COMBINED.prices.measures), F.max("landed_at").alias("last_landed_at"))
         .withColumn("week_index", week_index())
     )
@@ -52,20 +55,23 @@ def refresh_spend_incrementally(spark: SparkSession, data_dir: str, output_dir:
     """
     folder = job_folder(spark, output_dir, "refresh_spend_incrementally")
     plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
-    arrivals = with_landed_month(attributable(feed_rows(ad_server, verification))).withColumns(week_of("report_date"))
+    arrivals = with_landed_month(feed_rows(ad_server, verification))
     applied = BatchLog(spark, f"{folder}/applied_batches")
-    batches = monthly_batches(arrivals, week_index())
+    batches = monthly_batches(with_landed_month(stack(feed.select("landed_at") for feed in (ad_server, verification))))
     pending = applied.missing(batches)
 
     if pending:
-        new_sums = _batch_sums(arrivals.where(F.col(LANDED_MONTH).isin([batch.month for batch in pending])))
-        in_week_order = clustered(new_sums, [LANDED_MONTH], ["week_index"])
-        stored_sums = write_table(in_week_order, folder, "delivery", [LANDED_MONTH], keep_other_partitions=True)
-        lines = write_table(COMBINED.lines(plan), folder, "lines")
-        landed = [batch.month for batch in batches if batch not in pending]
+        new_sums = clustered(_batch_sums(arrivals.where(landed_in(pending))), [LANDED_MONTH], ["week_index"])
+        steps = [
+            lambda: write_table(new_sums, folder, "delivery", [LANDED_MONTH], keep_other_partitions=True),
+            lambda: write_table(COMBINED.lines(plan), folder, "lines"),
+        ]
+        stored_sums, lines = concurrently(spark, steps)
+        weeks = parts_by_month(stored_sums.where(landed_in(pending)), F.col("week_index"))
+        landed = [batch for batch in batches if batch not in pending]
         for batch in pending:
-            landed.append(batch.month)
-            touched = stored_sums.where(F.col(LANDED_MONTH).isin(landed) & F.col("week_index").isin(batch.parts))
+            landed.append(batch)
+            touched = stored_sums.where(landed_in(landed) & F.col("week_index").isin(weeks.get(batch.month, [])))
             write_weekly_table(_priced_weeks(lines, touched), folder, "report", keep_other_weeks=True)
             applied.record(batch.name)
     return read_if_present(spark, f"{folder}/report", _REPORT)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import days_spanned
 from spendlens.operators.frames import shared
-from spendlens.operators.joins import join_matching_nulls
+from spendlens.operators.joins import with_group_summary
 from spendlens.sources.ad_server_reports import check_totals, report_lines, with_settings
 from spendlens.sources.landed import FILE_NAME, newest_files, read_landed
 from spendlens.workspace import checkpointed
@@ -19,11 +19,11 @@ def catalogued(files: DataFrame) -> DataFrame:
 
     Bodies are read once and compared by their SHA-256 digest, so none is shuffled.
     """
-    content = ["advertiser_id", "digest"]
     entries = checkpointed(with_settings(files).withColumn("digest", F.sha2("body", 256)).drop("body"))
     newest = newest_files(entries, FILE_NAME).select("file_id", F.lit(True).alias("is_newest"))
-    originals = entries.where("digest IS NOT NULL").groupBy(*content).agg(F.min("file_id").alias("original"))
-    return join_matching_nulls(entries.join(newest, "file_id", "left"), originals, content, "left").select(
+    original = F.min(F.when(F.col("digest").isNotNull(), F.col("file_id")))
+    compared = with_group_summary(entries, ["advertiser_id", "digest"], ["file_id"], original=original)
+    return compared.join(newest, "file_id", "left").select(
         "file_id",
         "advertiser_id",
         *SETTINGS,

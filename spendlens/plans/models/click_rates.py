@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.measures import totals
 from spendlens.functions.names import name_field, name_parts
 from spendlens.operators.delivery import CODE, served_rows
+from spendlens.operators.joins import join_matching_nulls
 from spendlens.plans.models.evaluation import evaluated
 from spendlens.sources.tables import read_table
 from spendlens.workspace import checkpointed, job_folder
@@ -23,6 +24,7 @@ from spendlens.workspace import checkpointed, job_folder
 CUTOFF = datetime.date(2017, 10, 31)
 _NAME_FEATURES = ("channel", "supplier", "targeting", "audience", "size")
 _HASHED_FEATURES = 1 << 16
+_RIDGE = {"regParam": 0.002, "standardization": False, "solver": "l-bfgs", "maxIter": 30, "tol": 1e-4}
 
 # The variance of the log rate between like placements. It limits the weight of a very large one.
 _PLACEMENT_VARIANCE = 0.05
@@ -47,10 +49,7 @@ def fit_click_model(placements: DataFrame, overall_rate: float) -> PipelineModel
     features = ["advertiser_id", "site", *_NAME_FEATURES]
     stages = [
         FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LinearRegression(
-            weightCol="weight", predictionCol="log_rate", regParam=0.002, standardization=False, solver="l-bfgs",
-            maxIter=30, tol=1e-4,
-        ),
+        LinearRegression(weightCol="weight", predictionCol="log_rate", **_RIDGE),
     ]
     return Pipeline(stages=stages).fit(examples)
 
@@ -83,7 +82,7 @@ def predict_placement_click_rate(
     model = fit_click_model(past, overall_rate)
     model.write().overwrite().save(f"{folder}/model")
 
-    new = placements.join(past.select(*CODE).distinct(), list(CODE), "left_anti")
+    new = join_matching_nulls(placements, past.select(*CODE).distinct(), CODE, "left_anti")
     # Sites count equally: how much each will deliver is not known before the placement runs.
     predictions = (
         with_predicted_rate(model, new)

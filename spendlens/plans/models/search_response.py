@@ -11,6 +11,7 @@ from spendlens.functions.measures import money_total, sums, totals
 from spendlens.functions.names import fold_case
 from spendlens.functions.weeks import week_index, week_index_of
 from spendlens.operators.frames import stack
+from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.search import CAMPAIGN, search_rows
 from spendlens.operators.spend import spend_report
 from spendlens.operators.versions import greatest_version
@@ -54,9 +55,9 @@ def search_response_curves(spark: SparkSession, data_dir: str, least_days: int =
 def brand_weeks(report: DataFrame, search: DataFrame, campaign_map: DataFrame) -> DataFrame:
     """Per advertiser and week ``index``: media ``spend``, brand ``clicks`` and the ``days`` that have any."""
     brand_campaigns = campaign_map.where(fold_case("tactic") == "brand").select(*CAMPAIGN).distinct()
+    counted = search.dropna(subset=["campaign", "report_date", "clicks"])
     brand_days = (
-        search.dropna(subset=["report_date", "clicks"])
-        .join(brand_campaigns, list(CAMPAIGN), "left_semi")
+        join_matching_nulls(counted, brand_campaigns, CAMPAIGN, "left_semi")
         .groupBy("advertiser_id", "report_date")
         .agg(*sums("clicks"))
         .withColumns({"index": week_index_of("report_date"), "days": F.lit(1)})

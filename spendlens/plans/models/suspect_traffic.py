@@ -15,7 +15,7 @@ from spendlens.functions.names import name_field, name_parts
 from spendlens.functions.weeks import week_index_of
 from spendlens.operators.delivery import CODE, MEASURES, attributable, feed_rows
 from spendlens.operators.frames import shared
-from spendlens.operators.joins import salted_join
+from spendlens.operators.joins import with_group_summary
 from spendlens.sources.tables import DELIVERY_FEEDS, read_tables
 
 # Peers need this many impressions behind a rate, and a rate needs this many peers.
@@ -41,7 +41,7 @@ class Signal(NamedTuple):
     def peer_quartiles(self) -> Column:
         """Aggregate: the quartiles of the log rate among placements with enough volume."""
         rate = F.when(F.col(self.base) >= _LEAST_PEER_VOLUME, self.log_rate())
-        return F.when(F.count(rate) >= _LEAST_PEERS, F.percentile_approx(rate, [0.25, 0.5, 0.75])).alias(self.name)
+        return F.when(F.count(rate) >= _LEAST_PEERS, F.percentile_approx(rate, [0.25, 0.5, 0.75]))
 
     def z_score(self) -> Column:
         """How many standard deviations a row lies from its peers' median, in the suspect direction."""
@@ -80,12 +80,11 @@ def site_placements(rows: DataFrame) -> DataFrame:
 
 def with_suspicion(placements: DataFrame, withhold_from: float) -> DataFrame:
     """Add a z-score per signal, the greatest as ``score``, its ``reason`` and whether to ``withhold`` payment."""
-    placements = shared(placements)
-    peers = placements.groupBy("channel").agg(*(signal.peer_quartiles() for signal in SIGNALS))
+    quartiles = {signal.name: signal.peer_quartiles() for signal in SIGNALS}
     names = [signal.name for signal in SIGNALS]
     strongest = F.greatest(*(F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in names))
     return (
-        salted_join(placements, peers, ["channel"], spread_by=[*CODE, "site"])
+        with_group_summary(shared(placements), ["channel"], [*CODE, "site"], **quartiles)
         .withColumns({signal.name: signal.z_score() for signal in SIGNALS})
         .select(*CODE, "site", "channel", *MEASURES, *names)
         .withColumn("score", F.greatest(*names, F.lit(0.0)))
@@ -96,13 +95,14 @@ def with_suspicion(placements: DataFrame, withhold_from: float) -> DataFrame:
 
 def with_site_verdict(scored: DataFrame) -> DataFrame:
     """Add each site's mean ``site_score`` and ``site_withheld_share``, by impressions over all advertisers."""
-    scored = shared(scored.withColumn("site_key", F.struct("site")))
     impressions = F.col("impressions")
-    sites = scored.groupBy("site_key").agg(
-        (F.sum(F.col("score") * impressions) / F.sum(impressions)).alias("site_score"),
-        (F.sum(F.col("withhold").cast("int") * impressions) / F.sum(impressions)).alias("site_withheld_share"),
+    return with_group_summary(
+        shared(scored),
+        ["site"],
+        spread_by=CODE,
+        site_score=F.sum(F.col("score") * impressions) / F.sum(impressions),
+        site_withheld_share=F.sum(F.col("withhold").cast("int") * impressions) / F.sum(impressions),
     )
-    return salted_join(scored, sites, ["site_key"], spread_by=CODE).drop("site_key")
 
 
 def suspect_traffic_scores(spark: SparkSession, data_dir: str, withhold_from: float = 4.0) -> DataFrame:

@@ -1,12 +1,12 @@
 """Set two spend figures for the same supplier side by side."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import money_sum
 from spendlens.functions.weeks import WEEK, week_end, week_of
 from spendlens.operators.delivery import CODE, attributable, feed_rows
-from spendlens.operators.frames import shared, stack
+from spendlens.operators.frames import stack
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.spend import SUPPLIER, grouped_spend, spend_report
 from spendlens.operators.variants import COMBINED, DISPLAY, PACKAGE
@@ -49,26 +49,25 @@ def closed_against_final(
     plan: DataFrame, ad_server: DataFrame, verification: DataFrame, closing_days: int = CLOSING_DAYS
 ) -> DataFrame:
     """Weekly supplier spend from the rows that landed by their week's close, and from all rows."""
-    measures = COMBINED.prices.measures
     on_time = F.col("landed_at").cast("date") <= F.date_add(week_end(), closing_days)
-    delivery = shared(
+    counted = {"closed_spend": F.col("on_time"), "final_spend": F.lit(True)}
+
+    def delivery_for(figure: str) -> Column:
+        sums = (F.sum(F.when(counted[figure], F.col(name))).alias(name) for name in COMBINED.prices.measures)
+        return F.struct(F.lit(figure).alias("figure"), *sums)
+
+    delivery = (
         attributable(feed_rows(ad_server, verification))
         .withColumns(week_of("report_date"))
         .withColumn("on_time", on_time)
         .groupBy(*CODE, *WEEK)
-        .agg(
-            F.struct(*(F.sum(F.when(F.col("on_time"), F.col(name))).alias(name) for name in measures)).alias("closed"),
-            F.struct(*(F.sum(name).alias(name) for name in measures)).alias("final"),
-        )
+        .agg(F.inline(F.array(*map(delivery_for, counted))))
     )
-    lines = COMBINED.lines(plan)
-    closed, final = (
-        grouped_spend(lines, delivery.select(*CODE, *WEEK, f"{state}.*")).select(
-            *SUPPLIER, *WEEK, F.col("spend").alias(f"{state}_spend")
-        )
-        for state in ("closed", "final")
+    return (
+        grouped_spend(COMBINED.lines(plan), delivery, versions=["figure"])
+        .groupBy(*SUPPLIER, *WEEK)
+        .agg(*(F.max(F.when(F.col("figure") == figure, F.col("spend"))).alias(figure) for figure in counted))
     )
-    return join_matching_nulls(closed, final, [*SUPPLIER, *WEEK], "inner")
 
 
 def spend_restatements(spark: SparkSession, data_dir: str, closing_days: int = CLOSING_DAYS) -> DataFrame:

@@ -17,6 +17,9 @@ from spendlens.workspace import concurrently, job_folder
 _REQUEST = ["advertiser_id", "report_kind"]
 _FINISHED = "advertiser_id bigint, total_spend double, report_rows bigint, null_spend_rows bigint, report_kind string"
 
+# The kinds whose weekly delivery is worked out, each with all the kinds that can be priced from it.
+_ROLLUPS = {"video": ("display", "budgeted", "video"), "package": ("package",)}
+
 
 def run_configured_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each advertiser's own kind of spend report and return the run's record.
@@ -29,14 +32,21 @@ def run_configured_reports(spark: SparkSession, data_dir: str, output_dir: str |
     folder = job_folder(spark, output_dir, "run_configured_reports")
     requests = read_table(spark, data_dir, "advertisers").select(*_REQUEST)
     pending = requests.join(_finished(spark, folder), _REQUEST, "left_anti")
-    inputs = read_tables(spark, data_dir, *SPEND_INPUTS)
-    concurrently(spark, [partial(_complete_kind, kind, pending, *inputs, folder) for kind in REPORT_KINDS])
-
-    status = (
-        F.when(F.col("report_rows") > 0, "written")
-        .when(F.col("report_kind").isin(list(REPORT_KINDS)), "empty")
-        .otherwise("skipped")
-    )
+    is_known = F.col("report_kind").isin(list(REPORT_KINDS))
+    (pending_kinds,) = pending.where(is_known).agg(F.collect_set("report_kind")).first()
+    plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
+
+    def complete(rollup: str, kinds: list[str]) -> None:
+        # Advertisers are picked after the rollup, so that daily rows are never shuffled by advertiser.
+        # Spark moves the pick down to the scans when the list is small enough to send to every task.
+        weekly = REPORT_KINDS[rollup].variant.delivery(ad_server, verification)
+        delivery = write_table(_asking_for(kinds, weekly, pending), f"{folder}/staging", f"{rollup}_delivery")
+        concurrently(spark, [partial(_complete_kind, kind, pending, plan, delivery, folder) for kind in kinds])
+
+    due = {rollup: [kind for kind in kinds if kind in pending_kinds] for rollup, kinds in _ROLLUPS.items()}
+    concurrently(spark, [partial(complete, rollup, kinds) for rollup, kinds in due.items() if kinds])
+
+    status = F.when(F.col("report_rows") > 0, "written").when(is_known, "empty").otherwise("skipped")
     counts = [or_zero(name).alias(name) for name in ("report_rows", "null_spend_rows")]
     record = requests.join(_finished(spark, folder), _REQUEST, "left")
     return record.select(*_REQUEST, status.alias("status"), *counts, "total_spend")
@@ -46,20 +56,17 @@ def _finished(spark: SparkSession, folder: str) -> DataFrame:
     return read_if_present(spark, f"{folder}/finished", _FINISHED)
 
 
-def _complete_kind(
-    kind: str, pending: DataFrame, plan: DataFrame, ad_server: DataFrame, verification: DataFrame, folder: str
-) -> None:
+def _asking_for(kinds: list[str], rows: DataFrame, pending: DataFrame) -> DataFrame:
+    return rows.join(pending.where(F.col("report_kind").isin(kinds)), "advertiser_id", "left_semi")
+
+
+def _complete_kind(kind: str, pending: DataFrame, plan: DataFrame, delivery: DataFrame, folder: str) -> None:
     """Write and record the reports of all pending advertisers of one kind, as a single query."""
-    advertisers = pending.where(F.col("report_kind") == kind).select("advertiser_id")
-    if advertisers.isEmpty():
-        return
     variant, formats = REPORT_KINDS[kind]
-    lines = variant.lines(plan.join(advertisers, "advertiser_id", "left_semi"))
-    # Picked after the rollup, so that daily rows are never shuffled by advertiser. Spark moves
-    # the pick down to the scans when the list is small enough to send to every task.
-    delivery = variant.delivery(ad_server, verification).join(advertisers, "advertiser_id", "left_semi")
-
+    lines = variant.lines(_asking_for([kind], plan, pending))
     report = write_table(supplier_report(lines, delivery, variant), f"{folder}/staging", kind)
     write_files(report, f"{folder}/{kind}", SPEND_LAYOUT, formats, keep_others=True)
+
+    advertisers = pending.where(F.col("report_kind") == kind).select("advertiser_id")
     finished = advertisers.join(spend_tally(report, ["advertiser_id"]), "advertiser_id", "left")
     finished.write.parquet(f"{folder}/finished/report_kind={kind}", mode="append")

@@ -6,6 +6,7 @@ supplier. They differ in the sheets they read, the methods they know and how the
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +21,25 @@ from spendlens.workspace import concurrently, job_folder
 
 log = logging.getLogger(__name__)
 
-# The values of an advertiser's report_kind: how its spend is worked out and which files it gets.
+
+class ReportKind(NamedTuple):
+    """How a report's spend is worked out, and which files it is published as."""
+
+    variant: SpendVariant
+    formats: tuple[str, ...]
+
+
+# The values that an advertiser's report_kind may take.
 REPORT_KINDS = {
-    "display": (DISPLAY, (CSV, WORKBOOKS)),
-    "budgeted": (BUDGETED, (CSV, WORKBOOKS)),
-    "video": (VIDEO, (WORKBOOKS,)),
-    "package": (PACKAGE, (CSV,)),
+    "display": ReportKind(DISPLAY, (CSV, WORKBOOKS)),
+    "budgeted": ReportKind(BUDGETED, (CSV, WORKBOOKS)),
+    "video": ReportKind(VIDEO, (WORKBOOKS,)),
+    "package": ReportKind(PACKAGE, (CSV,)),
 }
 
 
 def _published(report: DataFrame, folder: str, kind: str) -> DataFrame:
-    return publish(report, folder, SPEND_LAYOUT, REPORT_KINDS[kind][1])
+    return publish(report, folder, SPEND_LAYOUT, REPORT_KINDS[kind].formats)
 
 
 def _report(spark: SparkSession, data_dir: str, variant: SpendVariant) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens import storage
-from spendlens.operators.batches import LANDED_MONTH, Batch, monthly_batches
+from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches, parts_by_month
 from spendlens.sinks.tables import write_table
 from spendlens.workspace import cached
 
@@ -113,19 +113,24 @@ class MergedTable:
         else:
             self._stage_and_publish(name, changes, parts)
 
-    def merge_by_month(self, arrivals: DataFrame) -> None:
+    def merge_by_month(self, arrivals: DataFrame, fault: Column | None = None) -> None:
         """Apply each month of ``arrivals`` that is new or has grown, oldest first.
 
         A grown month is applied whole, so ``combine`` must ignore rows that it has seen before.
         The months are first split into ``folder/incoming``, to spare each one a scan of them all.
+        Rows with a ``fault`` go to ``folder/quarantine`` instead, with that as their ``reason``.
         """
-        pending = self._applied.missing(monthly_batches(arrivals, self._part))
+        pending = self._applied.missing(monthly_batches(arrivals))
         if not pending:
             return
-        wanted = arrivals.where(F.col(LANDED_MONTH).isin([batch.month for batch in pending]))
-        incoming = write_table(wanted, self.folder, "incoming", [LANDED_MONTH])
+        incoming = write_table(arrivals.where(landed_in(pending)), self.folder, "incoming", [LANDED_MONTH])
+        if fault is not None:
+            faulty = incoming.where(fault.isNotNull()).withColumn("reason", fault)
+            write_table(faulty, self.folder, "quarantine", [LANDED_MONTH], keep_other_partitions=True)
+            incoming = incoming.where(fault.isNull())
+        parts = parts_by_month(incoming, self._part)
         for batch in pending:
-            self.merge(batch.name, batch.rows(incoming), batch.parts)
+            self.merge(batch.name, incoming.where(landed_in([batch])), parts.get(batch.month, []))
 
     def _read(self, dataset: str) -> DataFrame:
         return read_if_present(self._spark, f"{self.folder}/{dataset}", self._stored_schema)

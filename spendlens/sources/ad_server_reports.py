@@ -87,8 +87,7 @@ def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE) -> DataFrame:
 
 def sound_rows(lines: DataFrame, checks: DataFrame) -> DataFrame:
     """The rows of the files that passed :func:`check_totals`, the only ones that may be billed."""
-    sound_files = checks.where("status = 'ok'").select("file_id")
-    return typed_rows(lines).join(sound_files, "file_id", "left_semi")
+    return typed_rows(lines).join(checks.where("status <> 'ok'"), "file_id", "left_anti")
 
 
 def _setting(key: str) -> Column:

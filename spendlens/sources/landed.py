@@ -7,11 +7,10 @@ what is known apart from any row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens import storage
-from spendlens.operators.joins import join_matching_nulls
 from spendlens.sources.tables import SCHEMAS, read_table, table_path
 
 FILE = ("file_id", "advertiser_id", "file_name", "landed_at")
@@ -73,5 +72,10 @@ def newest_files(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def from_newest_file(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each value of ``keys``, all the rows of the newest file that has any."""
-    return join_matching_nulls(rows, newest_files(rows, keys), [*keys, "file_id"], "left_semi")
+    """For each value of ``keys``, all the rows of the newest file that has any.
+
+    Spark drops outranked rows in each task before it shuffles, so a file that was resent any
+    number of times crosses the shuffle at most once per task.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("landed_at"), F.desc("file_id"))
+    return rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")

@@ -1,9 +1,12 @@
 """The input tables and their declared schemas. Table ``name`` lies at ``<data_dir>/<name>.parquet``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlens.operators.frames import require_columns
+from spendlens.workspace import concurrently
 
 _LANDED_FILE = "file_id bigint, advertiser_id bigint, file_name string, landed_at timestamp_ntz"
 
@@ -56,8 +59,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables, in the order of their names."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Several tables, in the order of their names. Their files are listed and checked side by side."""
+    return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
 
 
 def stream_table(

@@ -83,7 +83,7 @@ def _new_alerts(watches: DataFrame, arrived: DataFrame, balances: DataFrame, ear
     )
     history = [arrived, touched.where("first_new > landed_at").select(*arrived.columns)]
     if not touched.where("reworked").isEmpty():
-        history.append(earlier.join(touched.where("reworked"), list(CODE), "left_semi"))
+        history.append(join_matching_nulls(earlier, touched.where("reworked").select(*CODE), CODE, "left_semi"))
     concerned = join_matching_nulls(watches, touched.select(*CODE, "reworked"), CODE, "inner")
     return first_crossings(concerned, stack(history)).where("reworked OR alert_at IS NOT NULL")
 

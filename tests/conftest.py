@@ -4,8 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from spendlens.session import session_builder
 from tests.awkward import awkward_tables
 from tests.inputs import write_tables
 
@@ -13,12 +13,13 @@ from tests.inputs import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("spendlens tests")
+        .master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.sql.ui.retainedExecutions", 10)
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
