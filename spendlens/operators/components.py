@@ -8,8 +8,9 @@ gathered in one place. See Bögeholz, Brand and Todor, "In-database connected co
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.joins import join_matching_nulls
@@ -20,22 +21,30 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, scope: Sequenc
     """Add ``component``: one member's name, shared by all nodes that chains of links connect.
 
     ``links`` has the ``scope`` columns and two non-null node names, ``one`` and ``other``. Links
-    hold in both directions, and only within their scope.
+    hold in both directions, and only within their scope. The first pass merges each ``one`` into
+    an ``other``, so stars whose hub is named there are finished at once.
     """
-    labelled = nodes.withColumn("component", F.col(node))
-    links = _distinct_links(links, scope)
-    seed = 0
-    while not links.isEmpty():
-        merges = _merges(links, scope, seed)
-        labelled = _renamed(labelled, "component", merges, scope)
-        links = _distinct_links(_renamed(_renamed(links, "one", merges, scope), "other", merges, scope), scope)
-        seed += 1
-    return labelled
+    links = _distinct_links(links, scope, F.col("one"), F.col("other"))
+    merges = links.groupBy(*scope, F.col("one").alias("node")).agg(F.min("other").alias("target"))
+    labelled = _renamed(nodes.withColumn("component", F.col(node)), "component", merges, scope)
+    passes = []
+    while not (links := _contracted(links, merges, scope)).isEmpty():
+        merges = _merges(links, scope, seed=len(passes))
+        passes.append(merges)
+    if not passes:
+        return labelled
+    # Each pass is smaller than the one before, so they are chained from the last and the nodes move once.
+    chained = reduce(lambda later, earlier: _renamed(earlier, "target", later, scope), reversed(passes))
+    return _renamed(labelled, "component", chained, scope)
 
 
-def _distinct_links(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    ends = [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
-    return checkpointed(links.where("one <> other").select(*scope, *ends).distinct())
+def _distinct_links(links: DataFrame, scope: Sequence[str], one: Column, other: Column) -> DataFrame:
+    return checkpointed(links.where("one <> other").select(*scope, one.alias("one"), other.alias("other")).distinct())
+
+
+def _contracted(links: DataFrame, merges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    merged = _renamed(_renamed(links, "one", merges, scope), "other", merges, scope)
+    return _distinct_links(merged, scope, F.least("one", "other"), F.greatest("one", "other"))
 
 
 def _merges(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
@@ -49,5 +58,6 @@ def _merges(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    merged = join_matching_nulls(rows, merges.withColumnRenamed("node", column), [*scope, column], "left")
-    return merged.withColumn(column, F.coalesce("target", column)).drop("target")
+    lookup = merges.select(*scope, F.col("node").alias(column), F.col("target").alias("new_name"))
+    merged = join_matching_nulls(rows, lookup, [*scope, column], "left")
+    return merged.withColumn(column, F.coalesce("new_name", column)).drop("new_name")

@@ -89,8 +89,3 @@ def weekly_delivery(
     if not measures:
         return dated.select(*CODE, *WEEK).distinct()
     return dated.groupBy(*CODE, *WEEK).agg(*map(weekly, measures))
-
-
-def days_by_code(rows: DataFrame) -> DataFrame:
-    """One row per advertiser and code with its distinct ``days`` in order. The calendar bounds them."""
-    return attributable(rows).groupBy(*CODE).agg(F.sort_array(F.collect_set("report_date")).alias("days"))

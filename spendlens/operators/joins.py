@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # As many as a long has bits, so that any set of salts is one number.
 SALTS = 64
 
+# How many rows of a crowded key share a task, and for how many of the most crowded keys that is seen to.
+_ROWS_PER_SALT = 200
+_CROWDED_KEYS = 500
+
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys equal each other.
@@ -21,6 +25,28 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, how: str) -> DataFrame:
+    """An inner or left :func:`join_matching_nulls` in which each of the ``rows`` meets much from ``partners``.
+
+    Adaptive execution judges a partition by its input, and so overlooks a key that only becomes
+    huge in the join. Here the most crowded keys are counted first. Each gets as many salts as its
+    rows need, and only its partners are copied. Any other key has at most a 500th of the rows.
+    """
+    key = F.xxhash64(*keys)
+    crowded = (
+        rows.groupBy(key.alias("key"))
+        .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"), "key")
+        .limit(_CROWDED_KEYS)
+        .agg(F.expr("map_from_entries(collect_list(struct(key, salts)))"))
+    )
+    salts = F.coalesce(F.try_element_at(crowded.scalar(), key), F.lit(1))
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), salts))
+    copies = partners.withColumn("salt", salts).withColumn("salt", F.expr("explode(sequence(0L, salt - 1))"))
+    return join_matching_nulls(dealt, copies, [*keys, "salt"], how).drop("salt")
+
+
 def salted_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import parse_year_first
 from spendlens.functions.names import code_of
 from spendlens.functions.weeks import week_number
+from spendlens.operators.delivery import CODE
+from spendlens.operators.joins import fan_out_join
 from spendlens.operators.running import running_max, with_running
 
 SHEET = ("advertiser_id", "source_file", "sheet")
@@ -40,6 +42,11 @@ def flown_lines(plan: DataFrame) -> DataFrame:
     return booked_lines(plan).where(has_valid_flight())
 
 
+def join_by_code(lines: DataFrame, per_code: DataFrame, how: str = "inner") -> DataFrame:
+    """Give booked lines the weeks or days of their code, even if a large part of the plan shares one."""
+    return fan_out_join(lines, per_code, CODE, "line_id", how)
+
+
 def with_weekly_budget(plan: DataFrame, weeks: int = WEEKS_PER_BUDGET) -> DataFrame:
     """Add ``weekly_budget`` and ``budget_source``, the line that the budget comes from.
 

@@ -9,7 +9,8 @@ from spendlens.functions.measures import money_sum, money_total, or_zero, totals
 from spendlens.functions.weeks import WEEK, WEEKS_PER_YEAR, week_dates, week_index
 from spendlens.operators.delivery import CODE, MEASURES
 from spendlens.operators.frames import shared, stack
-from spendlens.operators.joins import join_matching_nulls, salted_join
+from spendlens.operators.joins import salted_join
+from spendlens.operators.media_plan import join_by_code
 from spendlens.operators.variants import COMBINED, SpendVariant
 
 SUPPLIER = ("advertiser_id", "supplier")
@@ -103,7 +104,7 @@ def line_ledger(lines: DataFrame, delivery: DataFrame, variant: SpendVariant = C
         .agg(F.map_from_entries(F.collect_list(entry)).alias("by_week"))
     )
     line_weeks = (
-        in_observed_weeks(join_matching_nulls(lines, by_code, CODE, "left"), delivery, spread_by=["line_id"])
+        in_observed_weeks(join_by_code(lines, by_code, "left"), delivery, spread_by=["line_id"])
         .withColumn("this_week", F.try_element_at("by_week", week_index()))
         .select(*lines.columns, *WEEK, "this_week.*")
         .fillna({"delivered": False})
@@ -177,7 +178,7 @@ def _as_idle(lines: DataFrame, measures: Sequence[str], variant: SpendVariant) -
 
 
 def _with_delivery(lines: DataFrame, delivery: DataFrame, variant: SpendVariant) -> DataFrame:
-    matched = join_matching_nulls(lines, delivery.where("week IS NOT NULL"), CODE, "inner")
+    matched = join_by_code(lines, delivery.where("week IS NOT NULL"))
     return _zero_filled(matched.withColumn("delivered", F.lit(True)), _measures_in(delivery), variant)
 
 

@@ -46,8 +46,8 @@ class SpendVariant:
 
     def lines(self, plan: DataFrame) -> DataFrame:
         """The plan lines that this report prices, with everything their rules may use."""
-        budgeted = with_weekly_budget(plan).where(self.sheets)
-        return booked_lines(budgeted).withColumn("code", F.col(self.plan_code))
+        lines = with_weekly_budget(plan) if self.prices.uses_budget else plan
+        return booked_lines(lines.where(self.sheets)).withColumn("code", F.col(self.plan_code))
 
     def delivery(self, ad_server: DataFrame, verification: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         """Delivery per advertiser, code and week: the measures that the rules read, and those in ``also``."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.measures import or_zero, totals
 from spendlens.functions.weeks import WEEK, week_of
+from spendlens.operators.days import packed_days, unpacked_days
 from spendlens.operators.delivery import (
     CODE,
     attributable,
@@ -58,7 +59,7 @@ def outside_flights(plan: DataFrame, ad_server: DataFrame) -> DataFrame:
         .groupBy(*CODE)
         .agg(F.collect_list(F.struct("start_date", "end_date")).alias("flights"))
     )
-    days = attributable(served_rows(ad_server.where("impressions > 0"))).groupBy(*CODE, "report_date")
+    blocks = packed_days(attributable(served_rows(ad_server.where("impressions > 0"))), CODE, "impressions")
     day = F.col("report_date")
     timing = (
         F.when(day < F.array_min("flights.start_date"), "before")
@@ -66,7 +67,7 @@ def outside_flights(plan: DataFrame, ad_server: DataFrame) -> DataFrame:
         .otherwise("between")
     )
     return (
-        join_matching_nulls(days.agg(*totals("impressions")), flights, CODE, "inner")
+        unpacked_days(join_matching_nulls(blocks, flights, CODE, "inner"), "impressions")
         .where(~F.exists("flights", lambda flight: day.between(flight["start_date"], flight["end_date"])))
         .groupBy(*CODE, timing.alias("timing"))
         .agg(

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.measures import totals
 from spendlens.functions.names import code_of, fold_case
-from spendlens.operators.delivery import CODE, days_by_code, feed_rows, served_rows, verified_rows
+from spendlens.operators.days import days_by_code
+from spendlens.operators.delivery import CODE, feed_rows, served_rows, verified_rows
 from spendlens.operators.frames import shared, stack
 from spendlens.operators.joins import join_matching_nulls
-from spendlens.operators.media_plan import booked_lines, flown_lines
+from spendlens.operators.media_plan import booked_lines, flown_lines, join_by_code
 from spendlens.operators.similarity import near_names
 from spendlens.sources.tables import SPEND_INPUTS, read_tables
 from spendlens.workspace import checkpointed
@@ -77,7 +78,7 @@ def idle_lines(plan: DataFrame, ad_server: DataFrame, verification: DataFrame) -
     ]
     ran_in_flight = F.exists("days", lambda day: day.between(F.col("start_date"), F.col("end_date")))
     return (
-        join_matching_nulls(flown_lines(plan), days_by_code(stack(live_rows, pad=True)), CODE, "left")
+        join_by_code(flown_lines(plan), days_by_code(stack(live_rows, pad=True)), "left")
         .where(F.col("days").isNull() | ~ran_in_flight)
         .select("line_id", *CODE, "supplier", "cost_method", "planned_cost", "start_date", "end_date", "days")
         .withColumn("delivered_outside", F.col("days").isNotNull())

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import evaluated_once
 from spendlens.functions.dates import days_spanned
-from spendlens.functions.measures import totals
-from spendlens.operators.delivery import CODE, attributable, days_by_code, served_rows
-from spendlens.operators.joins import join_matching_nulls
-from spendlens.operators.media_plan import flown_lines
+from spendlens.operators.days import days_by_code, packed_days, unpacked_days
+from spendlens.operators.delivery import CODE, attributable, served_rows
+from spendlens.operators.media_plan import flown_lines, join_by_code
 from spendlens.sources.tables import read_table, read_tables
 
 
@@ -27,7 +27,7 @@ def outages(plan: DataFrame, ad_server: DataFrame, least_days: int) -> DataFrame
         .otherwise("interruption")
     )
     return (
-        join_matching_nulls(flown_lines(plan), live_days, CODE, "inner")
+        join_by_code(flown_lines(plan), live_days)
         .withColumn("days", F.filter("days", lambda day: day.between(F.col("start_date"), F.col("end_date"))))
         .where(F.size("days") > 0)
         .withColumn("end_date", F.least("end_date", last_reported))
@@ -44,19 +44,28 @@ def delivery_outages(spark: SparkSession, data_dir: str, least_days: int = 3) ->
 
 
 def spikes(ad_server: DataFrame, factor: float, lookback_days: int, least_history: int) -> DataFrame:
-    """The days whose impressions exceed ``factor`` times the median of the code's recent days."""
-    recent = Window.partitionBy(*CODE).orderBy(F.unix_date("report_date")).rangeBetween(-lookback_days, -1)
-    lower, upper = (F.get("history", F.shiftright(F.size("history") - back, 1)) for back in (1, 0))
+    """The days whose impressions exceed ``factor`` times the median of the code's recent days.
+
+    Days are packed into blocks as long as the lookback, so a day's history is a slice of its own
+    block and the one before.
+    """
+    in_order = Window.partitionBy(*CODE).orderBy("first_day")
+    adjoins = F.datediff("first_day", F.lag("first_day").over(in_order)) == lookback_days
+    before = F.when(adjoins, F.lag("by_day").over(in_order)).otherwise(F.array_repeat(F.lit(None), lookback_days))
+    # Sorted downwards, the days without rows come last, where they can be counted off.
+    history = F.sort_array(F.slice(F.concat("before", "by_day"), F.col("offset") + 1, lookback_days), asc=False)
+    history_days = F.expr(" + ".join(f"int(history[{day}] IS NOT NULL)" for day in range(lookback_days)))
+    upper, lower = (F.get("history", F.shiftright(F.col("history_days") - back, 1)) for back in (1, 0))
+
+    blocks = packed_days(attributable(served_rows(ad_server)), CODE, "impressions", lookback_days)
     return (
-        attributable(served_rows(ad_server))
-        .groupBy(*CODE, "report_date")
-        .agg(*totals("impressions"))
-        .withColumn("history", F.sort_array(F.collect_list("impressions").over(recent)))
-        .withColumns({"history_days": F.size("history"), "baseline": lower / 2 + upper / 2})
+        unpacked_days(blocks.withColumn("before", before), "impressions")
+        .withColumn("history", evaluated_once(history))
+        .withColumn("history_days", evaluated_once(history_days))
+        .select(*CODE, "report_date", "impressions", "history_days", (lower / 2 + upper / 2).alias("baseline"))
         .where(F.col("history_days") >= least_history)
         .where((F.col("baseline") > 0) & (F.col("impressions") > factor * F.col("baseline")))
         .withColumn("spike_factor", F.try_divide("impressions", "baseline"))
-        .drop("history")
     )
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import days_shared, days_spanned, month_start
 from spendlens.functions.measures import money_sum, totals
 from spendlens.functions.weeks import WEEK, week_of
-from spendlens.operators.delivery import CODE, attributable, days_by_code, verified_rows
+from spendlens.operators.days import days_by_code
+from spendlens.operators.delivery import CODE, attributable, verified_rows
 from spendlens.operators.frames import shared
 from spendlens.operators.joins import join_matching_nulls
-from spendlens.operators.media_plan import flown_lines
+from spendlens.operators.media_plan import flown_lines, join_by_code
 from spendlens.operators.pricing import STANDARD_RULES
 from spendlens.operators.spend import SUPPLIER, spend_ledger, spend_report
 from spendlens.sinks.tables import clustered, write_table
@@ -71,7 +72,7 @@ def billed_once(plan: DataFrame, verification: DataFrame) -> DataFrame:
     )
     candidates = flown_lines(plan).where("cost_method = 'CPMV' AND rate IS NOT NULL")
     in_effect = (
-        join_matching_nulls(candidates, days_by_code(daily), CODE, "inner")
+        join_by_code(candidates, days_by_code(daily))
         .withColumn("report_date", F.explode("days"))
         .where("report_date BETWEEN start_date AND end_date")
         .groupBy(*day)

@@ -1,12 +1,14 @@
 """The ad-server feed over time: restated counts, renamed placements and moves between packages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_number
-from spendlens.functions.measures import totals
 from spendlens.functions.names import code_of
 from spendlens.operators.batches import with_landed_month
+from spendlens.operators.days import packed_days, unpacked_days
 from spendlens.operators.delivery import CODE, attributable, served_rows
 from spendlens.operators.versions import greatest_version
 from spendlens.sinks.incremental import MergedTable
@@ -41,25 +43,29 @@ def upsert_restated_delivery(spark: SparkSession, data_dir: str, output_dir: str
     return table.read()
 
 
+def _state_changes(days: DataFrame, within: Sequence[str]) -> DataFrame:
+    previous = F.lag("state").over(Window.partitionBy(*within).orderBy("report_date"))
+    return days.withColumn("previous_state", previous).where("state IS DISTINCT FROM previous_state")
+
+
 def placement_versions(ad_server: DataFrame) -> DataFrame:
-    """One row per stretch in which a code ran mostly under one name and in one package."""
-    by_day = Window.partitionBy(*CODE).orderBy("report_date")
+    """One row per stretch in which a code ran mostly under one name and in one package.
+
+    Each block of days is settled on its own, and only its changes meet the code's other blocks.
+    """
+    block = [*CODE, "first_day"]
+    rows = served_rows(ad_server.where("package IS NOT NULL")).withColumn("package_code", code_of("package"))
+    blocks = packed_days(attributable(rows), [*CODE, "placement", "package_code"], "impressions").repartition(*block)
     busiest = F.min(F.struct(-F.col("impressions"), F.struct("placement", "package_code").alias("state")))
-    return (
-        attributable(served_rows(ad_server.where("package IS NOT NULL")))
-        .groupBy(*CODE, "report_date", "placement", code_of("package").alias("package_code"))
-        .agg(*totals("impressions"))
-        .groupBy(*CODE, "report_date")
-        .agg(busiest["state"].alias("state"))
-        .withColumn("previous_state", F.lag("state").over(by_day))
-        .where("state IS DISTINCT FROM previous_state")
-        .select(
-            *CODE,
-            F.row_number().over(by_day).alias("version_no"),
-            "state.*",
-            F.col("report_date").alias("valid_from"),
-            F.lead("report_date").over(by_day).alias("valid_to"),
-        )
+    states = unpacked_days(blocks, "impressions").groupBy(*block, "report_date").agg(busiest["state"].alias("state"))
+
+    by_day = Window.partitionBy(*CODE).orderBy("report_date")
+    return _state_changes(_state_changes(states, block), CODE).select(
+        *CODE,
+        F.row_number().over(by_day).alias("version_no"),
+        "state.*",
+        F.col("report_date").alias("valid_from"),
+        F.lead("report_date").over(by_day).alias("valid_to"),
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import days_spanned
-from spendlens.functions.measures import totals
+from spendlens.operators.days import packed_days, unpacked_days
 from spendlens.operators.delivery import CODE, attributable, served_rows
-from spendlens.operators.media_plan import flown_lines
+from spendlens.operators.media_plan import flown_lines, join_by_code
 from spendlens.sources.tables import read_tables
 from spendlens.workspace import checkpointed
 
@@ -19,12 +19,10 @@ LEAST_FLIGHT_DAYS = 20
 def delivery_shapes(plan: DataFrame, ad_server: DataFrame) -> DataFrame:
     """The ``shares`` of each long enough line's impressions in the five fifths of its flight."""
     flight_days = days_spanned("start_date", "end_date")
-    daily = attributable(served_rows(ad_server.where("impressions > 0"))).groupBy(*CODE, "report_date")
+    blocks = packed_days(attributable(served_rows(ad_server.where("impressions > 0"))), CODE, "impressions")
     in_phase = (F.when(F.col("phase") == phase, F.col("impressions")).otherwise(0) for phase in range(PHASES))
     return (
-        flown_lines(plan)
-        .where(flight_days >= LEAST_FLIGHT_DAYS)
-        .join(daily.agg(*totals("impressions")), list(CODE))
+        unpacked_days(join_by_code(flown_lines(plan).where(flight_days >= LEAST_FLIGHT_DAYS), blocks), "impressions")
         .where("report_date BETWEEN start_date AND end_date")
         .withColumn("phase", F.floor(PHASES * F.datediff("report_date", "start_date") / flight_days))
         .groupBy("line_id", "advertiser_id")

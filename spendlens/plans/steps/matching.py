@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.functions.measures import ratio_or_zero
 from spendlens.functions.weeks import WEEK
 from spendlens.operators.delivery import CODE, MEASURES, feed_rows, served_rows, verified_rows, weekly_delivery
-from spendlens.operators.joins import join_matching_nulls
-from spendlens.operators.media_plan import booked_lines
+from spendlens.operators.media_plan import booked_lines, join_by_code
 from spendlens.operators.spend import spend_ledger
 from spendlens.sources.tables import DELIVERY_FEEDS, SPEND_INPUTS, read_table, read_tables
 
@@ -44,7 +43,7 @@ def attach_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with its code's weeks. Lines that never ran stay, and unplanned delivery goes."""
     plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
     delivery = weekly_delivery(feed_rows(ad_server, verification), list(MEASURES))
-    return join_matching_nulls(booked_lines(plan).select("line_id", *CODE), delivery, CODE, "left")
+    return join_by_code(booked_lines(plan).select("line_id", *CODE), delivery, "left")
 
 
 def expand_plan_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

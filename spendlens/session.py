@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job runs dozens of stages, and an incremental one runs them again for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so it is faster to split such a stage than to fuse it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # With isolation, executors ask over the network for every class name that generated code might mean.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column expression doubles the time it takes to build a plan.

@@ -7,8 +7,7 @@ from spendlens.functions.dates import month_number
 from spendlens.functions.measures import money_total, totals
 from spendlens.functions.weeks import WEEK, week_of, week_start
 from spendlens.operators.delivery import CODE, attributable, feed_rows, total_if_reported
-from spendlens.operators.joins import join_matching_nulls
-from spendlens.operators.media_plan import booked_lines
+from spendlens.operators.media_plan import booked_lines, join_by_code
 from spendlens.operators.pricing import RATE_METHODS, PriceList
 from spendlens.operators.search import CAMPAIGN, cpc, search_rows, with_single_tactic
 from spendlens.operators.spend import SUPPLIER
@@ -30,7 +29,7 @@ def _charges(rows: DataFrame, plan: DataFrame) -> DataFrame:
     lines = booked_lines(plan).where(_BY_RATE.has_rule() & F.col("rate").isNotNull())
     units = (F.when(F.col("cost_method") == method, F.col(*rule.reads)) for method, rule in _BY_RATE.rules.items())
     return (
-        join_matching_nulls(lines, weekly.agg(*map(total_if_reported, _BY_RATE.measures)), CODE, "inner")
+        join_by_code(lines, weekly.agg(*map(total_if_reported, _BY_RATE.measures)))
         .withColumns({"units": F.coalesce(*units), "spend": _BY_RATE.spend()})
         .where("units IS NOT NULL")
     )

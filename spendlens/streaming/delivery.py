@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_number
 from spendlens.functions.measures import or_zero, sums
+from spendlens.operators.days import by_day_block
 from spendlens.operators.delivery import AD_SERVER, CODE, attributable, feed_rows, served_rows
 from spendlens.sinks.incremental import MergedTable, hash_part
 from spendlens.sources.tables import DELIVERY_FEEDS, stream_table
@@ -53,9 +54,12 @@ def stream_reconcile_delivery(
     return matches.withColumns({"status": status, "matched_at": matched_at}).drop("served_at", "verified_at")
 
 
-def _one_day_runs(rows: DataFrame) -> DataFrame:
-    daily = rows.groupBy(*CODE, F.col("report_date").alias("run_start")).agg(*sums("impressions"))
-    return daily.withColumns({"run_end": F.col("run_start"), "days": F.array("run_start")})
+def _short_runs(rows: DataFrame, max_step_days: int) -> DataFrame:
+    """Feed rows as runs, one for each block of days that is too short to hold a break."""
+    block_days = max_step_days + 1
+    days = F.array(*(F.max(F.when(F.col("offset") == day, F.col("report_date"))) for day in range(block_days)))
+    runs = by_day_block(rows, CODE, block_days).agg(F.array_compact(days).alias("days"), *sums("impressions"))
+    return runs.withColumns({"run_start": F.array_min("days"), "run_end": F.array_max("days")})
 
 
 def joined_runs(runs: DataFrame, max_step_days: int) -> DataFrame:
@@ -92,5 +96,6 @@ def stream_delivery_runs(
     stream = attributable(served_rows(feed.where("impressions > 0"))).select(*CODE, "report_date", "impressions")
     folder = job_folder(spark, output_dir, "stream_delivery_runs")
     combine = partial(joined_runs, max_step_days=max_step_days)
-    runs = merge_stream(stream, MergedTable(spark, folder, _RUNS, hash_part(CODE, partitions), combine), _one_day_runs)
+    table = MergedTable(spark, folder, _RUNS, hash_part(CODE, partitions), combine)
+    runs = merge_stream(stream, table, partial(_short_runs, max_step_days=max_step_days))
     return runs.select(*CODE, "run_start", "run_end", F.size("days").alias("active_days"), "impressions")

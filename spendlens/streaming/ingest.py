@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import month_number
+from spendlens.functions.dates import month_number, parse_month_first
 from spendlens.functions.measures import sums
 from spendlens.operators.delivery import verified_rows
 from spendlens.operators.joins import join_matching_nulls
@@ -13,7 +13,7 @@ from spendlens.sources.ad_server_reports import COUNTS, check_totals, report_lin
 from spendlens.sources.landed import spread
 from spendlens.sources.tables import stream_table
 from spendlens.streaming.runner import catch_up
-from spendlens.workspace import cached, job_folder
+from spendlens.workspace import cached, concurrently, job_folder
 
 _PLACEMENT_DAY = ("advertiser_id", "report_date", "placement")
 _DOWNLOADED = """
@@ -64,12 +64,19 @@ def stream_verification_dedup(
     part = month_number("report_date")
 
     def keep_first_copies(batch: DataFrame, batch_id: int) -> None:
-        with cached(verified_rows(batch).drop("code", "feed")) as rows:
-            append_batch(rows.where("report_date IS NULL").drop("report_date"), f"{folder}/quarantine", batch_id)
-            arrived = rows.where("report_date IS NOT NULL").select(*_CONTENT).distinct()
-            seen = read_appended(spark, table, _FIRST_COPIES, batch_id).where(F.col(PART).isin(parts_of(rows, part)))
-            unseen = join_matching_nulls(arrived, seen, _CONTENT, "left_anti")
-            append_batch(unseen.withColumn(PART, part), table, batch_id, [PART])
+        rows = verified_rows(batch)
+        undated = rows.where("report_date IS NULL").select(*batch.columns)
+        arrived = rows.where("report_date IS NOT NULL").select(*_CONTENT).distinct()
+        months = parts_of(batch.select("date_text").distinct(), month_number(parse_month_first("date_text")))
+        stored = read_appended(spark, table, _FIRST_COPIES, batch_id).where(F.col(PART).isin(months))
+        # In this direction a small batch is sent to the stored rows, which then need no shuffle.
+        resent = join_matching_nulls(stored, arrived, _CONTENT, "left_semi")
+        unseen = join_matching_nulls(arrived, resent, _CONTENT, "left_anti").withColumn(PART, part)
+        steps = [
+            lambda: append_batch(unseen, table, batch_id, [PART]),
+            lambda: append_batch(undated, f"{folder}/quarantine", batch_id),
+        ]
+        concurrently(spark, steps)
 
     catch_up(stream_table(spark, data_dir, "verification_daily", files_per_batch), folder, keep_first_copies)
     return read_appended(spark, table, _FIRST_COPIES).drop(PART)
