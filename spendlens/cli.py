@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs import all_jobs
+from spendlens.session import session_builder
 from spendlens.sinks.tables import write_table
 from spendlens.workspace import job_folder
 
@@ -23,6 +24,13 @@ _OPTIONS = {
 }
 
 
+def _spark_setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"'{text}' is not KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each job, with an option for each of its settings."""
     parser = argparse.ArgumentParser(prog="spendlens", description="Media spend reporting on Apache Spark.")
@@ -33,6 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("output_dir", help="the job writes below a folder of its own name in here")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_spark_setting, metavar="KEY=VALUE", help="a Spark setting"
+        )
         for setting in inspect.signature(job).parameters.values():
             if setting.annotation in _OPTIONS:
                 flag = "--" + setting.name.replace("_", "-")
@@ -51,8 +62,8 @@ def run(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, outpu
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names and show the first rows of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("spendlens").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"spendlens {arguments.job.__name__}").config("spark.ui.enabled", False)
-    run(builder.getOrCreate(), **vars(arguments)).show()
+    spark = session_builder(f"spendlens {arguments['job'].__name__}", dict(arguments.pop("conf"))).getOrCreate()
+    run(spark, **arguments).show()

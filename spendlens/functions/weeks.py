@@ -4,6 +4,9 @@ A week is a seven-day block counted from 1 January. Every year has 53, the last
 long. A week is always named together with its year, in the columns ``week_year`` and ``week``.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,3 +60,21 @@ def week_end(week_year: ColumnOrName = "week_year", week: ColumnOrName = "week")
 def week_dates() -> dict[str, Column]:
     """``start_date`` and ``end_date`` of each row's week, for ``withColumns``."""
     return {"start_date": week_start(), "end_date": week_end()}
+
+
+def iso_week_dates() -> dict[str, Column]:
+    """The Monday and Sunday of each row's ISO week. Week 1 is the one that holds 4 January."""
+    first_monday = F.trunc(F.make_date("week_year", F.lit(1), F.lit(4)), "week")
+    monday = F.date_add(first_monday, (F.col("week") - 1) * 7)
+    return {"start_date": monday, "end_date": F.date_add(monday, 6)}
+
+
+class WeekScheme(NamedTuple):
+    """A way of numbering weeks: the week ``of`` a day, and the ``dates`` of a week."""
+
+    of: Callable[[ColumnOrName], dict[str, Column]]
+    dates: Callable[[], dict[str, Column]]
+
+
+BLOCK_WEEKS = WeekScheme(week_of, week_dates)
+ISO_WEEKS = WeekScheme(iso_week_of, iso_week_dates)

@@ -14,7 +14,7 @@ from spendlens.functions.columns import evaluated_once
 from spendlens.functions.dates import parse_month_first
 from spendlens.functions.measures import or_zero
 from spendlens.functions.names import code_of
-from spendlens.functions.weeks import WEEK, week_of
+from spendlens.functions.weeks import BLOCK_WEEKS, WEEK, WeekScheme
 from spendlens.operators.frames import conform, stack
 
 AD_SERVER = "ad_server"
@@ -30,7 +30,6 @@ MEASURES = {
 }
 
 type DateReader = Callable[[str], Column]
-type WeekScheme = Callable[[str], dict[str, Column]]
 
 
 def served_rows(ad_server: DataFrame, code_from: str | None = "placement") -> DataFrame:
@@ -74,7 +73,7 @@ def total_if_reported(measure: str) -> Column:
 
 
 def weekly_delivery(
-    rows: DataFrame, measures: Sequence[str], weeks: WeekScheme = week_of, strict: bool = False
+    rows: DataFrame, measures: Sequence[str], weeks: WeekScheme = BLOCK_WEEKS, strict: bool = False
 ) -> DataFrame:
     """Sum the ``measures`` of :func:`feed_rows` per advertiser, code and week.
 
@@ -85,7 +84,7 @@ def weekly_delivery(
         complete = F.count(measure) == rows_from(MEASURES[measure]) if strict else F.lit(True)
         return F.when(complete, F.sum(measure)).alias(measure)
 
-    dated = rows.withColumns(weeks("report_date"))
+    dated = rows.withColumns(weeks.of("report_date"))
     if not measures:
         return dated.select(*CODE, *WEEK).distinct()
     return dated.groupBy(*CODE, *WEEK).agg(*map(weekly, measures))

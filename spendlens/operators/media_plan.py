@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import parse_year_first
 from spendlens.functions.names import code_of
-from spendlens.functions.weeks import week_number
+from spendlens.functions.weeks import week_index_of, week_number
 from spendlens.operators.delivery import CODE
 from spendlens.operators.joins import fan_out_join
 from spendlens.operators.running import running_max, with_running
@@ -18,18 +18,20 @@ _ROWS_PER_BLOCK = 4096
 def booked_lines(plan: DataFrame) -> DataFrame:
     """Add each line's ``code`` and its flight, given as text or dates, as ``start_date`` and ``end_date``.
 
-    ``flight_weeks`` is the difference of the two week numbers with the years ignored, which is not
-    the number of weeks flown. Flat fees are divided by it, or by 1 if it is 0: the ``fee_divisor``.
+    ``weeks_touched`` counts the weeks that hold a day of the flight. ``flight_weeks`` is only the
+    difference of the two week numbers, with the years ignored. Flat fees are divided by that, or by
+    1 if it is 0: the ``fee_divisor``.
     """
     flight_weeks = F.abs(week_number("end_date") - week_number("start_date"))
     fee_divisor = F.when(flight_weeks == 0, 1).otherwise(flight_weeks)
+    weeks_touched = F.abs(week_index_of("end_date") - week_index_of("start_date")) + 1
     return plan.withColumns(
         {
             "code": code_of("line_name"),
             "start_date": parse_year_first(F.col("flight_start").cast("string")),
             "end_date": parse_year_first(F.col("flight_end").cast("string")),
         }
-    ).withColumns({"flight_weeks": flight_weeks, "fee_divisor": fee_divisor})
+    ).withColumns({"flight_weeks": flight_weeks, "fee_divisor": fee_divisor, "weeks_touched": weeks_touched})
 
 
 def has_valid_flight() -> Column:

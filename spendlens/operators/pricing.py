@@ -39,6 +39,9 @@ STANDARD_RULES = {
 }
 RATE_METHODS = ("CPMV", "CPM", "CPCV")
 
+# A rule for flat fees whose weeks, unlike the standard one's, add up to the fee if the whole flight runs.
+EVEN_FLAT_FEE = Rule("IF(billable_impressions > 0, planned_cost / weeks_touched, 0)", ("billable_impressions",))
+
 
 @dataclass(frozen=True)
 class PriceList:

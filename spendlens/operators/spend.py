@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import money_sum, money_total, or_zero, totals
-from spendlens.functions.weeks import WEEK, WEEKS_PER_YEAR, week_dates, week_index
+from spendlens.functions.weeks import WEEK, WEEKS_PER_YEAR, week_index
 from spendlens.operators.delivery import CODE, MEASURES
 from spendlens.operators.frames import shared, stack
 from spendlens.operators.joins import salted_join
@@ -33,7 +33,7 @@ def supplier_report(lines: DataFrame, delivery: DataFrame, variant: SpendVariant
     matched_week = F.when(F.col("delivered_lines") > 0, F.col("week"))
     return (
         grouped_spend(lines, delivery, variant)
-        .withColumns({"matched_week": matched_week, **week_dates()})
+        .withColumns({"matched_week": matched_week, **variant.weeks.dates()})
         .select(*SUPPLIER, *WEEK, "spend", *variant.extra_columns)
     )
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import parse_either_order, parse_month_first
-from spendlens.functions.weeks import iso_week_of, week_of
-from spendlens.operators.delivery import DateReader, WeekScheme, attributable, feed_rows, weekly_delivery
+from spendlens.functions.weeks import BLOCK_WEEKS, ISO_WEEKS, WeekScheme
+from spendlens.operators.delivery import DateReader, attributable, feed_rows, weekly_delivery
 from spendlens.operators.media_plan import booked_lines, with_weekly_budget
 from spendlens.operators.pricing import STANDARD_RULES, PriceList, Rule
 
@@ -40,7 +40,7 @@ class SpendVariant:
     plan_code: str = "code"
     ad_server_code_from: str | None = "placement"
     read_date: DateReader = parse_month_first
-    weeks: WeekScheme = week_of
+    weeks: WeekScheme = BLOCK_WEEKS
     strict: bool = False
     nullable_measures: tuple[str, ...] = ()
 
@@ -90,7 +90,7 @@ PACKAGE = SpendVariant(
     plan_code="placement_number",
     ad_server_code_from="package",
     read_date=parse_either_order,
-    weeks=iso_week_of,
+    weeks=ISO_WEEKS,
 )
 
 COMBINED = SpendVariant(PriceList.standard(), extra_columns=("unpriced_lines", "start_date", "end_date"))

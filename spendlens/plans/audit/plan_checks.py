@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import parse_year_first
 from spendlens.functions.names import CODE_LENGTH, is_blank
-from spendlens.functions.weeks import week_index_of
 from spendlens.operators.media_plan import booked_lines, has_valid_flight, with_weekly_budget
 from spendlens.operators.pricing import RATE_METHODS, PriceList
 from spendlens.sinks.tables import write_table
@@ -43,7 +42,7 @@ def measured_flights(plan: DataFrame) -> DataFrame:
         "end_date",
         F.abs(F.datediff("end_date", "start_date")).alias("flight_days"),
         "flight_weeks",
-        (F.abs(week_index_of("end_date") - week_index_of("start_date")) + 1).alias("weeks_touched"),
+        "weeks_touched",
         F.when(all_readable, inside).alias("inside_campaign"),
     )
 

@@ -12,8 +12,9 @@ from spendlens.operators.versions import greatest_version
 from spendlens.plans.ingest.loads import load_plans
 from spendlens.sinks.incremental import MergedTable, hash_part
 from spendlens.sinks.tables import write_table
-from spendlens.sources.landed import FILE, FILE_NAME, arrival, read_landed, typed_rows
-from spendlens.sources.workbooks import plan_records, readable_files
+from spendlens.sources.inbox import Inbox
+from spendlens.sources.landed import FILE, FILE_NAME, arrival, typed_rows
+from spendlens.sources.workbooks import readable_files
 from spendlens.workspace import checkpointed, job_folder
 
 LINE = ("sheet", "placement_number")
@@ -52,7 +53,7 @@ def merge_plan_revisions(
     Calling again with the same ``output_dir`` and ``partitions`` applies only what is new.
     """
     folder = job_folder(spark, output_dir, "merge_plan_revisions")
-    records = load_plans(read_landed(spark, data_dir, "plan_workbooks"), folder)
+    records = load_plans(Inbox(spark, data_dir), folder)
     unnumbered = typed_rows(records).where("placement_number IS NULL")
     write_table(unnumbered.withColumn("reason", F.lit("no_placement_number")), folder, "unnumbered_lines")
 
@@ -102,4 +103,4 @@ def revision_changes(records: DataFrame) -> DataFrame:
 
 def plan_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of what each revision of a media plan added, removed or changed."""
-    return revision_changes(checkpointed(plan_records(read_landed(spark, data_dir, "plan_workbooks"))))
+    return revision_changes(checkpointed(Inbox(spark, data_dir).plan_records()))

@@ -7,6 +7,7 @@ from spendlens.functions.dates import days_spanned
 from spendlens.operators.frames import shared
 from spendlens.operators.joins import with_group_summary
 from spendlens.sources.ad_server_reports import check_totals, report_lines, with_settings
+from spendlens.sources.inbox import Inbox
 from spendlens.sources.landed import FILE_NAME, newest_files, read_landed
 from spendlens.workspace import checkpointed
 
@@ -75,6 +76,8 @@ def uncovered_ranges(downloads: DataFrame) -> DataFrame:
 
 def report_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the date ranges of each campaign that have to be downloaded again."""
-    described = shared(with_settings(read_landed(spark, data_dir, "report_files")).drop("generated_at", "time_zone"))
+    inbox = Inbox(spark, data_dir)
+    described = shared(with_settings(inbox.files("report_files")).drop("generated_at", "time_zone"))
     dated = described.where("campaign IS NOT NULL AND range_start <= range_end")
-    return uncovered_ranges(check_totals(report_lines(dated), ("file_id", *_CAMPAIGN, "range_start", "range_end")))
+    lines = report_lines(dated, inbox.aliases["report_files"])
+    return uncovered_ranges(check_totals(lines, ("file_id", *_CAMPAIGN, "range_start", "range_end")))

@@ -7,7 +7,7 @@ from spendlens.operators.search import account_report, search_rows, tactic_repor
 from spendlens.plans.ingest.loads import load_search_workbooks
 from spendlens.sinks.reports import ACCOUNT_LAYOUT, TACTIC_LAYOUT, WORKBOOKS, publish
 from spendlens.sinks.tables import write_table
-from spendlens.sources.landed import read_landed
+from spendlens.sources.inbox import Inbox
 from spendlens.sources.tables import SEARCH_FEEDS, read_tables
 from spendlens.sources.workbooks import SEARCH_SHEETS, current_rows, layout_problems
 from spendlens.workspace import concurrently, job_folder
@@ -50,7 +50,7 @@ def search_from_workbooks(spark: SparkSession, data_dir: str, output_dir: str |
     ``missing_sheets``, which count as empty.
     """
     folder = job_folder(spark, output_dir, "search_from_workbooks")
-    records = load_search_workbooks(read_landed(spark, data_dir, "search_workbooks"), folder)
+    records = load_search_workbooks(Inbox(spark, data_dir), folder)
     missing = layout_problems(records, SEARCH_SHEETS).where("problem = 'missing_sheet'").drop("header")
     steps = [
         lambda: publish(workbook_reports(records), folder, TACTIC_LAYOUT, [WORKBOOKS], workbook_per="file_id"),

@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators.spend import spend_report
-from spendlens.plans.ingest.loads import (
-    load_plans,
-    load_report_checks,
-    load_report_lines,
-    load_verification_lines,
-)
+from spendlens.plans.ingest.loads import load_plans, load_report_checks, load_report_lines, load_verification_lines
 from spendlens.sinks.reports import CSV, SPEND_LAYOUT, WORKBOOKS, publish
 from spendlens.sources.ad_server_reports import sound_rows
-from spendlens.sources.landed import from_newest_file, read_landed, typed_rows
+from spendlens.sources.inbox import Inbox
+from spendlens.sources.landed import from_newest_file, typed_rows
 from spendlens.sources.workbooks import current_rows
 from spendlens.workspace import concurrently, job_folder
 
@@ -33,16 +29,17 @@ def spend_from_landed_files(spark: SparkSession, data_dir: str, output_dir: str
     it is set aside with a reason, as the ingest jobs do. Writes CSV files and workbooks.
     """
     folder = job_folder(spark, output_dir, "spend_from_landed_files")
+    inbox = Inbox(spark, data_dir)
 
     def plan() -> DataFrame:
-        return current_plan(load_plans(read_landed(spark, data_dir, "plan_workbooks"), folder))
+        return current_plan(load_plans(inbox, folder))
 
     def ad_server() -> DataFrame:
-        lines = load_report_lines(read_landed(spark, data_dir, "report_files"), folder)
+        lines = load_report_lines(inbox, folder)
         return from_newest_file(sound_rows(lines, load_report_checks(lines, folder)), PLACEMENT_DAY)
 
     def verification() -> DataFrame:
-        lines = load_verification_lines(read_landed(spark, data_dir, "verification_files"), folder)
+        lines = load_verification_lines(inbox, folder)
         return from_newest_file(typed_rows(lines), PLACEMENT_DAY)
 
     report = spend_report(*concurrently(spark, [plan, ad_server, verification]))

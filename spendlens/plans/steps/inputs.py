@@ -6,7 +6,8 @@ from spendlens.functions.weeks import week_of
 from spendlens.operators.delivery import verified_rows
 from spendlens.operators.frames import conform, drop_leading, stack
 from spendlens.operators.search import ENGINE_B_NAMES, local_accounts, search_rows
-from spendlens.sources.landed import read_landed, typed_rows
+from spendlens.sources.inbox import Inbox
+from spendlens.sources.landed import typed_rows
 from spendlens.sources.tables import SEARCH_FEEDS, read_table, read_tables
 from spendlens.sources.workbooks import PLAN_COLUMNS, typed_cell, workbook_records
 
@@ -46,8 +47,9 @@ def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan row's monthly cost cell as stored, beside the number read from it; ``NA`` gives null."""
-    files = read_landed(spark, data_dir, "plan_workbooks")
-    cells = workbook_records(files, [PLAN_COLUMNS["month_cost"].header], PLAN_COLUMNS["line_name"].header)
+    inbox = Inbox(spark, data_dir)
+    cost, name = (PLAN_COLUMNS[column].header for column in ("month_cost", "line_name"))
+    cells = workbook_records(inbox.files("plan_workbooks"), [cost], name, inbox.aliases["plan_workbooks"])
     return typed_rows(cells).select(
         "file_id",
         "sheet",

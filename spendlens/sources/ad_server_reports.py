@@ -9,7 +9,7 @@ from spendlens.functions.columns import evaluated_once
 from spendlens.functions.dates import parse_clock_time, parse_either_order, parse_month_first
 from spendlens.functions.measures import or_zero, parse_count
 from spendlens.sources import csv_text
-from spendlens.sources.landed import FILE, typed_rows
+from spendlens.sources.landed import FILE, Aliases, typed_rows
 
 # The headers under which a download lists each column.
 HEADERS = {
@@ -35,7 +35,7 @@ def _around_fields_line() -> Column:
     return F.split(csv_text.plain_text("body"), _FIELDS_LINE, 2)
 
 
-def report_lines(files: DataFrame) -> DataFrame:
+def report_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
     """The lines of each download from its header to its total, typed; see :func:`csv_text.bound_lines`."""
     rest = F.get("at_fields", 1)
     total_line = csv_text.first_line(F.substr(rest, F.length("text") + 2))
@@ -50,7 +50,7 @@ def report_lines(files: DataFrame) -> DataFrame:
         )
         .drop("body", "at_fields")
     )
-    return csv_text.bound_lines(tables, HEADERS, REQUIRED, _TOTAL_LABEL).withColumns(
+    return csv_text.bound_lines(tables, HEADERS, REQUIRED, aliases, _TOTAL_LABEL).withColumns(
         {"report_date": parse_either_order("report_date"), **{name: parse_count(name) for name in COUNTS}}
     )
 

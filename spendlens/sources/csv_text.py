@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ColumnOrName, as_column, evaluated_once
+from spendlens.sources.landed import Aliases
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -44,13 +45,17 @@ def field_value(raw: Column) -> Column:
     return F.when(F.lit('""').startswith(raw), None).when(raw.startswith('"'), unquoted).otherwise(raw)
 
 
-def _layout(header_line: Column, headers: Headers) -> Column:
+def _layout(header_line: Column, headers: Headers, aliases: Mapping[str, str]) -> Column:
     """A header's ``field_count`` and the first place of each wanted column, from 0; null if it is absent."""
 
-    def place(found: Column, spellings: Sequence[str]) -> Column:
+    def first_of(found: Column, spellings: Sequence[str]) -> Column:
         places = F.array(*(F.array_position(found, spelling) for spelling in spellings))
         return (F.array_min(F.array_remove(places, 0)) - 1).cast("int")
 
+    def place(found: Column, spellings: Sequence[str]) -> Column:
+        own = [alias for alias, standard in aliases.items() if standard in spellings]
+        return F.coalesce(*(first_of(found, names) for names in (own, spellings) if names))
+
     def layout(found: Column) -> Column:
         places = (place(found, spellings).alias(name) for name, spellings in headers.items())
         return F.struct(F.size(found).alias("field_count"), *places)
@@ -60,13 +65,15 @@ def _layout(header_line: Column, headers: Headers) -> Column:
     return F.transform(F.array(F.transform(raw_fields(header_line), field_value)), layout)[0]
 
 
-def bound_lines(files: DataFrame, headers: Headers, required: Sequence[str], total_label: str = "") -> DataFrame:
+def bound_lines(
+    files: DataFrame, headers: Headers, required: Sequence[str], aliases: Aliases = None, total_label: str = ""
+) -> DataFrame:
     """One record per non-empty line of each file, with a text column for each of ``headers``.
 
     Files need a ``text`` that begins with the header, and that header's ``line_no``. The header is
     a ``file`` record, a line that starts with ``total_label`` a ``total``, and any other a ``row``.
     ``rejected``, with a ``reason``, is each ``damaged_line`` and, as a whole, each file that lacks
-    one of the ``required`` columns.
+    one of the ``required`` columns. A column under one of the ``aliases`` goes before a standard one.
     """
     has_header = F.expr(" AND ".join(f"layout.{name} IS NOT NULL" for name in required))
     record = F.when(F.col("pos").isNull(), "rejected").when(F.col("pos") == 0, "file")
@@ -79,7 +86,7 @@ def bound_lines(files: DataFrame, headers: Headers, required: Sequence[str], tot
     }
     kept = [name for name in files.columns if name != "text"]
     return (
-        files.withColumn("layout", _layout(first_line("text"), headers))
+        files.withColumn("layout", _layout(first_line("text"), headers, aliases or {}))
         .select(*kept, "layout", F.posexplode_outer(F.when(has_header, F.split("text", "\n"))).alias("pos", "line"))
         .where("line IS DISTINCT FROM ''")
         .withColumn("fields", evaluated_once(raw_fields("line")))

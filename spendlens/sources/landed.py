@@ -5,7 +5,7 @@ The decoders of all formats label what they find in a column ``record``: ``row``
 what is known apart from any row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ FILE = ("file_id", "advertiser_id", "file_name", "landed_at")
 FILE_NAME = ("advertiser_id", "file_name")
 UNASSIGNED_ADVERTISER = 0
 
+# A sender's own names for columns and sheets, each with the standard name that it stands for.
+type Aliases = Mapping[str, str] | None
+
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The landed files of one kind: the table ``name``, or else the folder ``<data_dir>/<name>``."""

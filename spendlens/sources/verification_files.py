@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import parse_month_first
 from spendlens.functions.measures import parse_count
 from spendlens.sources import csv_text
+from spendlens.sources.landed import Aliases
 
 # The headers under which a file lists each column, and what it writes for a missing value.
 HEADERS = {
@@ -20,7 +21,7 @@ REQUIRED = ("report_date", "placement", "billable_impressions")
 ROW_COLUMNS = ("file_id", "line_no", "advertiser_id", *HEADERS)
 
 
-def verification_lines(files: DataFrame) -> DataFrame:
+def verification_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
     """The lines of each file, typed; see :func:`csv_text.bound_lines`."""
     tables = files.withColumns({"text": csv_text.plain_text("body"), "line_no": F.lit(1)}).drop("body")
     typed = {
@@ -28,4 +29,5 @@ def verification_lines(files: DataFrame) -> DataFrame:
         "billable_impressions": parse_count("billable_impressions"),
     }
     texts = [name for name in HEADERS if name not in typed]
-    return csv_text.bound_lines(tables, HEADERS, REQUIRED).replace(MISSING, None, subset=texts).withColumns(typed)
+    lines = csv_text.bound_lines(tables, HEADERS, REQUIRED, aliases)
+    return lines.replace(MISSING, None, subset=texts).withColumns(typed)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from spendlens.functions.dates import parse_year_first
 from spendlens.functions.measures import parse_decimal
 from spendlens.sources import xlsx
-from spendlens.sources.landed import FILE, FILE_NAME, newest_files, typed_rows
+from spendlens.sources.landed import FILE, FILE_NAME, Aliases, newest_files, typed_rows
 
 
 class SheetColumn(NamedTuple):
@@ -73,16 +73,25 @@ _LAST_DATE_SERIAL = 2_957_003
 type Layout = Mapping[str, SheetColumn]
 
 
-def _records(body: bytes | None, wanted: Sequence[str], key_header: str | None) -> Iterator[dict]:
+def _under_standard_names(found: dict, aliases: Mapping[str, str]) -> dict:
+    """Sheets or columns by their standard names. One under an alias goes before a standard one."""
+    unchanged = {name: item for name, item in found.items() if name not in aliases}
+    return unchanged | {aliases[name]: item for name, item in found.items() if name in aliases}
+
+
+def _records(
+    body: bytes | None, wanted: Sequence[str], key_header: str | None, aliases: Mapping[str, str]
+) -> Iterator[dict]:
     if not body:
         raise ValueError("the file is empty")
     book = xlsx.Workbook(body)
     yield {"record": "file"}
-    for sheet_no, (name, rows) in enumerate(book.sheets(), start=1):
+    tabs = {name: (sheet_no, rows) for sheet_no, (name, rows) in enumerate(book.sheets(), start=1)}
+    for name, (sheet_no, rows) in _under_standard_names(tabs, aliases).items():
         sheet = {"sheet": name, "sheet_no": sheet_no, "from_1904": book.counts_from_1904}
         first_number, first_cells = next(rows, (1, {}))
         header = sorted(first_cells.items()) if first_number == 1 else []
-        places = {text: column for column, (text, _) in reversed(header)}
+        places = _under_standard_names({text: column for column, (text, _) in reversed(header)}, aliases)
         yield {"record": "sheet", "headers": list(places), **sheet}
 
         keep = bool(wanted) and (key_header is None or key_header in places)
@@ -93,7 +102,9 @@ def _records(body: bytes | None, wanted: Sequence[str], key_header: str | None)
                 yield {"record": "row", "row_ord": number, "texts": texts, "numeric": numeric, **sheet}
 
 
-def workbook_records(files: DataFrame, wanted: Sequence[str] = (), key_header: str | None = None) -> DataFrame:
+def workbook_records(
+    files: DataFrame, wanted: Sequence[str] = (), key_header: str | None = None, aliases: Aliases = None
+) -> DataFrame:
     """Decode workbooks into records.
 
     A workbook gives a ``file`` record or, if any part is unreadable, only a ``rejected`` one.
@@ -106,7 +117,7 @@ def workbook_records(files: DataFrame, wanted: Sequence[str] = (), key_header: s
 
     def decode_file(file: dict) -> Iterator[dict]:
         try:
-            records = list(_records(file.pop("body"), wanted, key_header))
+            records = list(_records(file.pop("body"), wanted, key_header, aliases or {}))
         except xlsx.UNREADABLE as error:
             records = [{"record": "rejected", "reason": f"unreadable: {error}"}]
         return (file | record for record in records)
@@ -144,17 +155,17 @@ def headers_of(*layouts: Layout) -> list[str]:
     return list(dict.fromkeys(header for layout in layouts for header, _ in layout.values()))
 
 
-def plan_records(files: DataFrame, layout: Layout = PLAN_COLUMNS) -> DataFrame:
+def plan_records(files: DataFrame, aliases: Aliases = None) -> DataFrame:
     """:func:`workbook_records` of media plans, with typed rows from each sheet that names its lines."""
-    wanted = headers_of(layout)
+    wanted = headers_of(PLAN_COLUMNS)
     return (
-        workbook_records(files, wanted, key_header=layout["line_name"].header)
-        .withColumns(_typed_columns(layout, wanted))
+        workbook_records(files, wanted, PLAN_COLUMNS["line_name"].header, aliases)
+        .withColumns(_typed_columns(PLAN_COLUMNS, wanted))
         .drop("texts", "numeric", "from_1904")
     )
 
 
-def search_records(files: DataFrame) -> DataFrame:
+def search_records(files: DataFrame, aliases: Aliases = None) -> DataFrame:
     """:func:`workbook_records` of search workbooks, with all sheets in one set of typed columns.
 
     ``engine`` is ``a`` or ``b`` on the engines' sheets, and the rows of sheet ``all`` are the map.
@@ -168,7 +179,7 @@ def search_records(files: DataFrame) -> DataFrame:
         columns[name] = F.when(on_b, value).otherwise(columns[name])
     engine = F.when(F.col("sheet") == "Engine A", "a").when(on_b, "b")
     return (
-        workbook_records(files, wanted)
+        workbook_records(files, wanted, aliases=aliases)
         .withColumns({"engine": engine, **columns})
         .drop("texts", "numeric", "from_1904")
     )

@@ -10,6 +10,7 @@ from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.versions import greatest_version
 from spendlens.sinks.incremental import PART, MergedTable, append_batch, parts_of, read_appended
 from spendlens.sources.ad_server_reports import COUNTS, check_totals, report_lines, sound_rows
+from spendlens.sources.inbox import Inbox
 from spendlens.sources.landed import spread
 from spendlens.sources.tables import stream_table
 from spendlens.streaming.runner import catch_up
@@ -39,9 +40,10 @@ def stream_report_ingest(
     """
     folder = job_folder(spark, output_dir, "stream_report_ingest")
     table = MergedTable(spark, folder, _DOWNLOADED, month_number("report_date"), _newest_download)
+    aliases = Inbox(spark, data_dir).aliases["report_files"]
 
     def ingest(files: DataFrame, batch_id: int) -> None:
-        with cached(report_lines(spread(files)).drop("site", "package", "damaged_line")) as lines:
+        with cached(report_lines(spread(files), aliases).drop("site", "package", "damaged_line")) as lines:
             checks = check_totals(lines)
             append_batch(checks.where("status <> 'ok'"), f"{folder}/quarantine", batch_id)
             rows = sound_rows(lines, checks).dropna(subset=list(_PLACEMENT_DAY))
