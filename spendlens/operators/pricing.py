@@ -37,7 +37,10 @@ STANDARD_RULES = {
     "Flat": Rule("IF(billable_impressions > 0, planned_cost / fee_divisor, 0)", ("billable_impressions",)),
     "Free": Rule("0"),
 }
-RATE_METHODS = ("CPMV", "CPM", "CPCV")
+
+# The methods that bill at a rate, and how many units of their measure the rate buys.
+UNITS_PER_RATE = {"CPMV": 1000, "CPM": 1000, "CPCV": 1}
+RATE_METHODS = tuple(UNITS_PER_RATE)
 
 # A rule for flat fees whose weeks, unlike the standard one's, add up to the fee if the whole flight runs.
 EVEN_FLAT_FEE = Rule("IF(billable_impressions > 0, planned_cost / weeks_touched, 0)", ("billable_impressions",))

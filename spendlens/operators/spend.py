@@ -1,12 +1,12 @@
 """Price every plan line in every week in which its advertiser had any delivery."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import money_sum, money_total, or_zero, totals
-from spendlens.functions.weeks import WEEK, WEEKS_PER_YEAR, week_index
+from spendlens.functions.weeks import WEEK, WEEKS_PER_YEAR, week_index, week_of
 from spendlens.operators.delivery import CODE, MEASURES
 from spendlens.operators.frames import shared, stack
 from spendlens.operators.joins import salted_join
@@ -28,6 +28,25 @@ def spend_ledger(plan: DataFrame, ad_server: DataFrame, verification: DataFrame)
     return line_ledger(COMBINED.lines(plan), COMBINED.delivery(ad_server, verification, also=list(MEASURES)))
 
 
+def spend_side_by_side(plan: DataFrame, rows: DataFrame, **counts: Callable[[str], Column]) -> DataFrame:
+    """The combined report's spend under several ways of counting the same feed ``rows``, in a column each.
+
+    Each of ``counts`` takes the name of a measure and gives what a row adds to it.
+    """
+
+    def delivery_for(figure: str) -> Column:
+        measures = (F.sum(counts[figure](name)).alias(name) for name in COMBINED.prices.measures)
+        return F.struct(F.lit(figure).alias("figure"), *measures)
+
+    weekly = rows.withColumns(week_of("report_date")).groupBy(*CODE, *WEEK)
+    delivery = weekly.agg(F.inline(F.array(*map(delivery_for, counts))))
+    return (
+        grouped_spend(COMBINED.lines(plan), delivery, versions=["figure"])
+        .groupBy(*SUPPLIER, *WEEK)
+        .agg(*(F.max(F.when(F.col("figure") == figure, F.col("spend"))).alias(figure) for figure in counts))
+    )
+
+
 def supplier_report(lines: DataFrame, delivery: DataFrame, variant: SpendVariant = COMBINED) -> DataFrame:
     """The report of a variant, in its own columns, from its prepared lines and weekly delivery."""
     matched_week = F.when(F.col("delivered_lines") > 0, F.col("week"))

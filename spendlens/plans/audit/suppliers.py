@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.measures import money_sum, totals
 from spendlens.functions.names import plain_form
+from spendlens.functions.weeks import WEEK
 from spendlens.operators.components import with_component
 from spendlens.operators.joins import join_matching_nulls, salted_join, with_group_summary
 from spendlens.operators.pricing import RATE_METHODS
 from spendlens.operators.ranks import medians, ranked_values
 from spendlens.operators.similarity import one_edit_links
+from spendlens.operators.spend import spend_report
 from spendlens.sinks.tables import write_table
-from spendlens.sources.tables import read_table
+from spendlens.sources.tables import SPEND_INPUTS, read_table, read_tables
 from spendlens.workspace import checkpointed, job_folder
 
 _PEERS = ("supplier", "cost_method")
@@ -44,6 +47,22 @@ def supplier_name_groups(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(groups, job_folder(spark, output_dir, "supplier_name_groups"), "spellings")
 
 
+def under_canonical_names(report: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The combined report with the rows of each group of :func:`spelling_groups` added together."""
+    names = spellings.select("supplier", "canonical_supplier")
+    return (
+        salted_join(report, names, ["supplier"], spread_by=["advertiser_id", *WEEK], how="left")
+        .groupBy("advertiser_id", "canonical_supplier", *WEEK)
+        .agg(money_sum("spend").alias("spend"), *totals("unpriced_lines"), F.count("*").alias("spellings"))
+    )
+
+
+def spend_by_supplier_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly spend with every spelling of a supplier under its most used name, as it will invoice."""
+    plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
+    return under_canonical_names(spend_report(plan, ad_server, verification), spelling_groups(plan))
+
+
 def rates_among_peers(plan: DataFrame) -> DataFrame:
     """Each rate beside the exact median of its supplier and method, and the share of cheaper peers."""
     lines = plan.where("supplier IS NOT NULL AND rate > 0").where(F.col("cost_method").isin(*RATE_METHODS))

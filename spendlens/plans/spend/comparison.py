@@ -1,15 +1,15 @@
 """Set two spend figures for the same supplier side by side."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import money_sum
-from spendlens.functions.weeks import WEEK, week_end, week_of
-from spendlens.operators.delivery import CODE, attributable, feed_rows
+from spendlens.functions.weeks import week_end, week_of
+from spendlens.operators.delivery import attributable, feed_rows
 from spendlens.operators.frames import stack
 from spendlens.operators.joins import join_matching_nulls
-from spendlens.operators.spend import SUPPLIER, grouped_spend, spend_report
-from spendlens.operators.variants import COMBINED, DISPLAY, PACKAGE
+from spendlens.operators.spend import SUPPLIER, spend_report, spend_side_by_side
+from spendlens.operators.variants import DISPLAY, PACKAGE
 from spendlens.sources.tables import SPEND_INPUTS, read_tables
 
 CLOSING_DAYS = 3
@@ -50,23 +50,12 @@ def closed_against_final(
 ) -> DataFrame:
     """Weekly supplier spend from the rows that landed by their week's close, and from all rows."""
     on_time = F.col("landed_at").cast("date") <= F.date_add(week_end(), closing_days)
-    counted = {"closed_spend": F.col("on_time"), "final_spend": F.lit(True)}
-
-    def delivery_for(figure: str) -> Column:
-        sums = (F.sum(F.when(counted[figure], F.col(name))).alias(name) for name in COMBINED.prices.measures)
-        return F.struct(F.lit(figure).alias("figure"), *sums)
-
-    delivery = (
-        attributable(feed_rows(ad_server, verification))
-        .withColumns(week_of("report_date"))
-        .withColumn("on_time", on_time)
-        .groupBy(*CODE, *WEEK)
-        .agg(F.inline(F.array(*map(delivery_for, counted))))
-    )
-    return (
-        grouped_spend(COMBINED.lines(plan), delivery, versions=["figure"])
-        .groupBy(*SUPPLIER, *WEEK)
-        .agg(*(F.max(F.when(F.col("figure") == figure, F.col("spend"))).alias(figure) for figure in counted))
+    rows = attributable(feed_rows(ad_server, verification)).withColumns(week_of("report_date"))
+    return spend_side_by_side(
+        plan,
+        rows.withColumn("on_time", on_time),
+        closed_spend=lambda measure: F.when(F.col("on_time"), F.col(measure)),
+        final_spend=F.col,
     )
 
 
