@@ -34,9 +34,8 @@ def with_clusters(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add each shape's k-means ``cluster_no`` and that cluster's mean shape, its ``centre``."""
     points = checkpointed(shapes).withColumn("features", array_to_vector("shares"))
     if points.isEmpty():
-        assigned = points.withColumn("cluster_no", F.lit(0))
-    else:
-        assigned = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_no").fit(points).transform(points)
+        return points.select(*shapes.columns, F.lit(0).alias("cluster_no"), F.col("shares").alias("centre"))
+    assigned = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_no").fit(points).transform(points)
     mean_shape = F.array(*(F.avg(F.col("shares")[phase]) for phase in range(PHASES)))
     centres = assigned.groupBy("cluster_no").agg(mean_shape.alias("centre"))
     # There is one centre per cluster, so they are few enough to send to every task.

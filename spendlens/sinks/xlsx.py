@@ -3,7 +3,9 @@
 import re
 import zipfile
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import batched, chain
+from operator import and_
 from typing import BinaryIO
 from xml.sax.saxutils import escape, quoteattr
 
@@ -42,11 +44,15 @@ _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff_](?:(?<!_)|
 def row_element(columns: StructType, number: Column) -> Column:
     """The XML of the sheet row ``number``, with a cell for each of ``columns`` that is not null."""
     number = number.cast("string")
+    values = [F.col(f"`{name}`") for name in columns.names]
     cells = (
-        _cell(_column_letters(place), number, F.col(f"`{column.name}`"), column.dataType)
-        for place, column in enumerate(columns, start=1)
+        _cell(_column_letters(place), number, value, column.dataType)
+        for place, (value, column) in enumerate(zip(values, columns), start=1)
     )
-    return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *cells, F.lit("</row>"))
+    # Readers pass over a row without cells, so one of nothing but nulls gets an empty cell.
+    all_null = reduce(and_, (value.isNull() for value in values))
+    placeholder = F.when(all_null, F.concat(F.lit('<c r="A'), number, F.lit('"/>')))
+    return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), placeholder, *cells, F.lit("</row>"))
 
 
 def _cell(letters: str, row: Column, value: Column, kind: DataType) -> Column:

@@ -80,6 +80,8 @@ def open_workbook(body: bytes | None, skip_empty: bool = False) -> dict[str, dic
         return re.sub("_x([0-9A-F]{4})_", lambda match: chr(int(match[1], 16)), text)
 
     def value_of(cell):
+        if not cell.hasChildNodes():
+            return None
         if cell.getAttribute("t") == "s":
             return shared[int(text_in(cell, "v"))]
         if cell.getAttribute("t") == "inlineStr":
@@ -91,7 +93,7 @@ def open_workbook(body: bytes | None, skip_empty: bool = False) -> dict[str, dic
         rows = {}
         for cell in elements(path, "c"):
             letter, number = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
-            if (value := value_of(cell)) != "" or not skip_empty:
+            if (value := value_of(cell)) not in ("", None) or not skip_empty:
                 rows.setdefault(int(number), {})[letter] = value
         return rows
 
