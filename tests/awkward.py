@@ -15,12 +15,15 @@ from tests.workbook_files import make_workbook
 
 ADVERTISERS = [1, 1, 1, 2, 3, 4, -5, 99]
 NAMES = [
-    *(f"AAAAA{n}_BR_001_{channel}_SUP_Broad_Sale_A18_300x250_Tag" for n, channel in enumerate(["Video", "", "Display"])),
+    *(f"AAAAA{n}_BR_001_{kind}_SUP_Broad_Sale_A18_300x250_Tag" for n, kind in enumerate(["Video", "", "Display"])),
     *["AAAAA1_renamed", "aaaaa1_renamed", " AAAAA1_renamed", "BBBBB1", 'BBBBB2_"big", one', "CC", "", "  "],
     *["(not set)", "冬の市😀😀1_a_b_c_d_e_f_g_h_i", "冬の市😀😀2_a", "冬の市ｚｚ2_a", "DDDDD1_a_b_c_d_e_f_g_h_i_j", None],
 ]
 UNPLANNED_NAMES = ["AAAA1_renamed", "XAAAAA1_renamed ", "AABAA1_renamex", "BBBB1", "冬の市😀2_a", "ZZZZZ9_other"]
-SUPPLIERS = ["ALPHA", "ALPHA", "Alpha ", "ALPHAS", "ALPAS", 'BETA, "INC"', " pad ", "MÉDIA", "MEDIA", "😀", "ｚ", "", None]
+SUPPLIERS = [
+    *["ALPHA", "ALPHA", "Alpha ", "ALPHAS", "ALPAS", 'BETA, "INC"', " pad "],
+    *["MÉDIA", "MEDIA", "😀", "ｚ", "", None],
+]
 METHODS = ["CPMV", "CPMV", "CPMV", "Flat", "Flat", "Free", "CPM", "CPCV", "CPA", "CPC", "cpmv", "Flat ", None]
 SITES = ["north", "North", "south, east", "", None]
 CAMPAIGNS = ["brand exact", "brand wide", "Brand exact", "stores near", " stores near", "sale 冬", "retired", "", None]
@@ -215,7 +218,8 @@ class _Maker(Random):
             }
             for ahead in self.choices(range(4), k=self.choice([0, 5, 12]))
         ]
-        totals = {name: sum(row[name] for row in rows if isinstance(row[name], int)) for name in ("Impressions", "Clicks")}
+        totalled = ("Impressions", "Clicks")
+        totals = {name: sum(row[name] for row in rows if isinstance(row[name], int)) for name in totalled}
         totals["Clicks"] = self.rarely([totals["Clicks"] + 1, "---"], totals["Clicks"])
         total = ["Grand Total:," + _csv_line([totals.get(header, "---") for header in headers[1:]])]
         ending = self.rarely([[], [*total, "after,the,total", "Grand Total:,1,1,1,1,1,1"]], total)
@@ -249,7 +253,8 @@ class _Maker(Random):
         columns = {column.header: name for name, column in layout.items()}
         headers = self.jumbled(list(columns))
         cells = ([self.cell(row.get(columns.get(header), "x")) for header in headers] for row in rows)
-        return [self.rarely([[]], headers, 0.04), *(self.rarely([[], [""], [None] * 14 + ["aside"]], row) for row in cells)]
+        odd_rows = [[], [""], [None] * 14 + ["aside"]]
+        return [self.rarely([[]], headers, 0.04), *(self.rarely(odd_rows, row) for row in cells)]
 
     def as_workbook(self, sheets: dict[str, list]) -> bytes:
         sheets |= self.rarely([{"notes": [["Remember"], ["to call"]]}, {"blank": []}], {}, 0.4)

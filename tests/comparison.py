@@ -68,14 +68,18 @@ def assert_records(result: DataFrame, expected: list[dict]) -> None:
     assert_rows(result, [tuple(row[name] for name in columns) for row in expected])
 
 
-def assert_matches_sql(result: DataFrame, query: str, data_dir) -> None:
-    """Check a result's column names, types and rows against a DuckDB query."""
-    actual, expected = result.toArrow(), run_sql(query, data_dir)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Check column names, types and rows, the rows in any order."""
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
     _assert_same_rows(_tuples(actual), _tuples(expected))
 
 
+def assert_matches_sql(result: DataFrame, query: str, data_dir) -> None:
+    """Check a result against a DuckDB query."""
+    assert_same_table(result.toArrow(), run_sql(query, data_dir))
+
+
 def assert_matches_definition(result: DataFrame, job: str, data_dir) -> None:
     """Check a result against the SQL definition of ``job``."""
     assert_matches_sql(result, statement(job), data_dir)

@@ -14,7 +14,8 @@ from tests.inputs import write_tables
 def spark(tmp_path_factory):
     session = (
         session_builder("spendlens tests")
-        .master("local[*]")
+        # A task gets a second attempt, as on a cluster.
+        .master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")

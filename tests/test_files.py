@@ -1,6 +1,7 @@
 """Files in and out: folders of raw files, CSV reports, workbooks and quarantines."""
 
 import csv
+import json
 import os
 from pathlib import Path
 
@@ -8,13 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.plans.ingest.feeds import validate_feed_rows, with_verdicts
-from spendlens.plans.ingest.loads import read_ad_server_reports, read_plan_workbooks, report_total_check
+from spendlens.plans.ingest.loads import (
+    read_ad_server_reports,
+    read_plan_workbooks,
+    read_search_workbooks,
+    report_total_check,
+)
 from spendlens.plans.spend.exports import export_report_workbooks
 from spendlens.plans.spend.landed import spend_from_landed_files
 from spendlens.plans.spend.reports import spend_budgeted, spend_combined
 from spendlens.plans.steps.outputs import sink_workbooks
 from spendlens.sinks.csv_reports import read_csv, with_row_numbers, write_csv
 from spendlens.sinks.workbooks import MAX_SHEET_ROWS, Sheet, SheetTooLongError, write_workbooks
+from spendlens.sources.inbox import ALIASES_FILE
 from spendlens.sources.landed import read_landed
 from tests.comparison import assert_records, assert_rows, defined_rows
 from tests.inputs import day, moment, stored_rows, write_tables
@@ -119,7 +126,8 @@ def test_the_manifest_describes_the_exported_workbooks(spark, data_dir, output_d
 def test_campaign_workbooks_hold_every_campaign_week(spark, awkward_dir):
     manifest = sink_workbooks(spark, awkward_dir)
     rows = defined_rows("campaign_weekly", awkward_dir)
-    assert_rows(manifest.agg(F.sum("data_rows"), F.sum("total_amount")), [(len(rows), sum(r["cost"] or 0 for r in rows))])
+    cost = sum(row["cost"] or 0 for row in rows)
+    assert_rows(manifest.agg(F.sum("data_rows"), F.sum("total_amount")), [(len(rows), cost)])
 
 
 def test_the_combined_report_can_be_read_a_week_at_a_time(spark, awkward_dir, output_dir):
@@ -131,7 +139,8 @@ def test_the_combined_report_can_be_read_a_week_at_a_time(spark, awkward_dir, ou
 
 def test_damaged_lines_and_failing_files_are_quarantined_with_a_reason(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, report_files=[{"body": DAMAGED_DOWNLOAD}, {"body": "Session expired"}])
-    assert_rows(read_ad_server_reports(spark, data_dir, output_dir).select("line_no", "placement"), [(4, "AAAAA1_a, b")])
+    typed = read_ad_server_reports(spark, data_dir, output_dir)
+    assert_rows(typed.select("line_no", "placement"), [(4, "AAAAA1_a, b")])
     rejected = spark.read.parquet(str(output_dir / "read_ad_server_reports/report_lines/record=rejected"))
     assert_rows(
         rejected.select("file_id", "line_no", "reason", "damaged_line"),
@@ -150,7 +159,8 @@ def test_a_workbook_that_breaks_halfway_gives_no_rows(spark, tmp_path, output_di
     from_old_mac = make_workbook({"2h": sheet}, properties='<workbookPr date1904="1"/>')
     data_dir = write_tables(tmp_path, plan_workbooks=[{"body": body} for body in (broken, zipped({}), from_old_mac)])
 
-    assert_rows(read_plan_workbooks(spark, data_dir, output_dir).select("file_id", "flight_end"), [(3, day("2017-10-01"))])
+    typed = read_plan_workbooks(spark, data_dir, output_dir)
+    assert_rows(typed.select("file_id", "flight_end"), [(3, day("2017-10-01"))])
     rejected = spark.read.parquet(str(output_dir / "read_plan_workbooks/plan_records/record=rejected"))
     assert_rows(rejected.select("file_id", F.col("reason").startswith("unreadable: ")), [(1, True), (2, True)])
 
@@ -176,6 +186,41 @@ def test_spend_runs_on_folders_of_files_and_a_resend_replaces_the_original(spark
     assert_rows(report, [(17, "É", 40, 7), (17, "B", 40, 2)])
 
 
+def test_files_are_read_under_the_names_that_their_senders_use(spark, tmp_path):
+    plan = [
+        ["Name", "Cost method", "Rate", "2017-10 - Planned Cost", "2017-11 - Planned Cost", "Vendor"],
+        ["AAAAA1", "CPMV", 10, 1, 400, "verified"],
+        ["AAAAA1", "CPM", 2, None, None, "served"],
+        ["AAAAA2", "CPA", None, None, None, "budgeted"],
+    ]
+    engine = [["Day", "Campaign", "Cost (USD)"], [day("2017-10-01"), "sale", 2.5]]
+    data_dir = write_tables(
+        tmp_path,
+        plan_workbooks=[{"body": make_workbook({"autumn": plan})}],
+        search_workbooks=[{"body": make_workbook({"Second engine": engine})}],
+        report_files=[{"body": DAMAGED_DOWNLOAD.replace("10/2/17,cut off\n", "").replace("Placement", "Slot")}],
+        verification_files=[{"body": "Date,Placement Name,Billable Impressions,Agreed\n10/1/17,AAAAA1,9,700"}],
+    )
+    aliases = {
+        "plan_workbooks": {"2017-11 - Planned Cost": "2017-10 - Planned Cost", "Vendor": "Supplier"},
+        "search_workbooks": {"Second engine": "Engine B", "Cost (USD)": "Spend"},
+        "report_files": {"Slot": "Placement"},
+        "verification_files": {"Agreed": "Billable Impressions"},
+    }
+    (tmp_path / ALIASES_FILE).write_text(json.dumps(aliases, indent=2))
+
+    report = spend_from_landed_files(spark, data_dir).select("supplier", "spend")
+    assert_rows(report, [("verified", 7), ("served", 2), ("budgeted", 100)])
+    assert_rows(read_search_workbooks(spark, data_dir).select("engine", "cost"), [("b", 2.5)])
+
+
+@pytest.mark.parametrize("aliases", [{"mistyped": {}}, {"report_files": {"Slot": "mistyped"}}])
+def test_a_mistyped_alias_is_refused(spark, tmp_path, aliases):
+    (tmp_path / ALIASES_FILE).write_text(json.dumps(aliases))
+    with pytest.raises(ValueError, match="mistyped"):
+        read_ad_server_reports(spark, write_tables(tmp_path))
+
+
 def test_validation_stores_every_row_unchanged(spark, awkward_dir, output_dir):
     validate_feed_rows(spark, awkward_dir, output_dir)
     stored = spark.read.parquet(str(output_dir / "validate_feed_rows/search_b"))

@@ -72,6 +72,14 @@ def test_every_day_lies_in_its_week_and_weeks_follow_each_other(spark, days):
         assert tuple(row.iso) == row.day.isocalendar()[:2]
 
 
+def test_an_iso_week_runs_from_its_monday_to_its_sunday(spark):
+    days = [day("2015-12-20") + datetime.timedelta(ahead) for ahead in range(0, 2200, 3)]
+    rows = spark.createDataFrame([(value,) for value in days], "day date").withColumns(weeks.ISO_WEEKS.of("day"))
+    for row in rows.withColumns(weeks.ISO_WEEKS.dates()).collect():
+        monday = row.day - datetime.timedelta(row.day.weekday())
+        assert (row.start_date, row.end_date) == (monday, monday + datetime.timedelta(6))
+
+
 def test_codes_are_six_code_points_as_they_stand(spark):
     cases = {"ABCDEFG": "ABCDEF", " abcdef": " abcde", "AB": "AB", "😀" * 7: "😀" * 6, "": "", None: None}
     assert_maps(spark, names.code_of, cases)
@@ -83,7 +91,8 @@ def test_name_folding_touches_only_ascii(spark):
 
 
 def test_numbers_are_read_only_from_plain_text(spark):
-    assert_maps(spark, measures.parse_count, {"-12": -12, "007": 7} | dict.fromkeys(["+1", " 1", "1.0", "9" * 20, "NA"]))
+    not_counts = dict.fromkeys(["+1", " 1", "1.0", "9" * 20, "NA"])
+    assert_maps(spark, measures.parse_count, {"-12": -12, "007": 7} | not_counts)
     assert_maps(spark, measures.parse_decimal, {"-1.50": -1.5} | dict.fromkeys(["1e3", "NaN", "1,200", "1d", "--", ""]))
 
 
@@ -100,5 +109,6 @@ def test_money_sums(spark, amounts, total):
 
 def test_money_sums_do_not_depend_on_partitioning(spark):
     random = Random(1)
-    amounts = spark.createDataFrame([(random.uniform(-1, 1) * 10 ** random.randrange(7),) for _ in range(5000)], "x double")
+    values = [(random.uniform(-1, 1) * 10 ** random.randrange(7),) for _ in range(5000)]
+    amounts = spark.createDataFrame(values, "x double")
     assert len({amounts.repartition(count).agg(measures.money_sum("x")).first()[0] for count in (1, 3, 16)}) == 1

@@ -53,12 +53,17 @@ def test_tactics_cover_every_campaign(spark, data_dir):
 
 
 def test_shapes_cover_every_long_flight(spark, data_dir):
-    assert_matches_definition(cluster_delivery_shapes(spark, data_dir).drop("cluster_no", "centre"), "delivery_shapes", data_dir)
+    result = cluster_delivery_shapes(spark, data_dir)
+    assert_matches_definition(result.drop("cluster_no", "centre"), "delivery_shapes", data_dir)
 
 
 @pytest.mark.parametrize(
     "job",
-    [spend_forecast.forecast_supplier_spend, billable.estimate_billable_impressions, click_rates.predict_placement_click_rate],
+    [
+        spend_forecast.forecast_supplier_spend,
+        billable.estimate_billable_impressions,
+        click_rates.predict_placement_click_rate,
+    ],
 )
 def test_model_clearly_beats_its_baseline_on_later_data(spark, large_sample_dir, output_dir, job):
     job(spark, large_sample_dir, output_dir)
@@ -92,9 +97,11 @@ def test_click_rates_ignore_later_counts_and_the_saved_model_scores_new_names(sp
         is_later = row["report_date"] and row["report_date"] > click_rates.CUTOFF
         return row | {"impressions": 10, "clicks": 9} if is_used and is_later else row
 
-    altered = write_tables(tmp_path, ad_server_daily=[*map(with_other_counts, stored_rows(sample_dir, "ad_server_daily"))])
+    feed = stored_rows(sample_dir, "ad_server_daily")
+    altered = write_tables(tmp_path, ad_server_daily=[with_other_counts(row) for row in feed])
     original = click_rates.predict_placement_click_rate(spark, sample_dir, output_dir).drop("impressions", "clicks")
-    assert_rows(click_rates.predict_placement_click_rate(spark, altered).drop("impressions", "clicks"), original.collect())
+    repeated = click_rates.predict_placement_click_rate(spark, altered).drop("impressions", "clicks")
+    assert_rows(repeated, original.collect())
 
     model = PipelineModel.load(str(output_dir / "predict_placement_click_rate/model"))
     unseen = spark.createDataFrame([(404, "malformed", None)], "advertiser_id bigint, placement string, site string")
@@ -138,12 +145,17 @@ def test_lift_recovers_a_planted_carry_over_and_saturation(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         plan_lines=[{"line_name": "AAAAA1", "cost_method": "CPM", "rate": 1000}],
-        ad_server_daily=[{"placement": "AAAAA1", "report_date": date, "impressions": n} for date, n in zip(days, spend)],
+        ad_server_daily=[
+            {"placement": "AAAAA1", "report_date": date, "impressions": count} for date, count in zip(days, spend)
+        ],
         campaign_tactics=[{"campaign": "own name", "tactic": tactic} for tactic in ("Brand", "brand ", None)],
         search_a_daily=[
             {"campaign": campaign, "report_date": date, "clicks": clicks}
             for date, level in zip([*days, None], [*pressure, 0])
-            for campaign, clicks in (("own name", round(2000 + 3000 * level / (level + half))), (None, random.randrange(9999)))
+            for campaign, clicks in [
+                ("own name", round(2000 + 3000 * level / (level + half))),
+                (None, random.randrange(9999)),
+            ]
         ],
     )
     (fit,) = media_search_lift(spark, data_dir).collect()
@@ -160,7 +172,7 @@ def test_lift_is_finite_on_dirty_data(spark, data_dir):
 def test_planted_invalid_traffic_is_withheld_and_small_numbers_are_not(spark, tmp_path):
     random = Random(8)
     sites = {
-        f"honest {n}": (100_000, random.randint(150, 300), random.randint(40_000, 50_000), random.randint(60_000, 75_000))
+        f"honest {n}": (100_000, *(random.randint(*ends) for ends in [(150, 300), (40_000, 50_000), (60_000, 75_000)]))
         for n in range(40)
     }
     sites |= {
@@ -171,10 +183,11 @@ def test_planted_invalid_traffic_is_withheld_and_small_numbers_are_not(spark, tm
         None: (100_000, None, None, None),
     }
     named = {"placement": "AAAAA1"}
+    dated = named | {"report_date": day("2017-10-01")}
     data_dir = write_tables(
         tmp_path,
         ad_server_daily=[
-            named | {"report_date": day("2017-10-01"), "site": site, "impressions": a, "clicks": b, "video_completions": c}
+            dated | {"site": site, "impressions": a, "clicks": b, "video_completions": c}
             for site, (a, b, c, _) in sites.items()
         ],
         verification_daily=[
@@ -186,9 +199,14 @@ def test_planted_invalid_traffic_is_withheld_and_small_numbers_are_not(spark, tm
     assert scores.count() == len(sites)
     assert_rows(
         scores.where("withhold").select("site", "reason", "site_withheld_share"),
-        [("click farm", "high_click_rate", 1), ("auto play", "high_completion_rate", 1), ("hidden frame", "low_billable_share", 1)],
+        [
+            ("click farm", "high_click_rate", 1),
+            ("auto play", "high_completion_rate", 1),
+            ("hidden frame", "low_billable_share", 1),
+        ],
     )
 
 
 def test_traffic_scores_are_finite_on_dirty_data(spark, data_dir):
-    assert_all(suspect_traffic_scores(spark, data_dir), "score BETWEEN 0 AND 1e6 AND site_withheld_share BETWEEN 0 AND 1")
+    scores = suspect_traffic_scores(spark, data_dir)
+    assert_all(scores, "score BETWEEN 0 AND 1e6 AND site_withheld_share BETWEEN 0 AND 1")

@@ -1,20 +1,24 @@
 """The general operators, each against a direct version of its work."""
 
+import datetime
 from itertools import combinations, pairwise, product
 from random import Random
 from statistics import median
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendlens.operators.components import with_component
+from spendlens.operators.days import days_by_code, packed_days, unpacked_days
 from spendlens.operators.frames import MissingColumnError, conform
-from spendlens.operators.joins import join_matching_nulls, salted_join
+from spendlens.operators.joins import fan_out_join, join_matching_nulls, salted_join, with_group_summary
 from spendlens.operators.ranks import medians, ranked_values
 from spendlens.operators.running import magnitude_block, running_max, running_min, running_sum, with_running
 from spendlens.operators.similarity import near_names, one_edit_links
 from tests.comparison import assert_rows
 from tests.edits import edit_distance, mistyped
+from tests.inputs import day
 
 
 def groups_of(labelled) -> set[frozenset]:
@@ -43,6 +47,35 @@ def test_joins_treat_null_keys_as_they_say(spark):
     assert_rows(salted_join(rows, summary, ["key"], ["n"], "left"), [*shared, (None, 4, None)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_fan_out_join_equals_a_plain_one_whichever_keys_are_crowded(spark, how):
+    keys = ["crowded"] * 900 + [None] * 450 + ["crowded and alone"] * 300 + ["rare", "rare and alone"]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
+    partners = spark.createDataFrame(list(product(["crowded", None, "rare", "unused"], [1, 2, 2])), "key string, n int")
+    expected = join_matching_nulls(rows, partners, ["key"], how).collect()
+    assert_rows(fan_out_join(rows, partners, ["key"], "id", how), expected)
+
+
+def test_a_group_summary_equals_a_window_over_the_whole_group(spark):
+    values = [*product(["large", None], [*range(200), None, 7]), ("single", None)]
+    rows = spark.createDataFrame(values, "key string, n int")
+    expected = rows.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).collect()
+    assert_rows(with_group_summary(rows, ["key"], ["n"], total=F.sum("n")), expected)
+
+
+@pytest.mark.parametrize("block_days", [1, 7, 30])
+def test_packed_days_unpack_to_the_daily_sums(spark, block_days):
+    random = Random(9)
+    days = [day("1969-11-01") + datetime.timedelta(random.randrange(150)) for _ in range(200)]
+    values = [(1, random.choice("ab"), date, random.choice([None, 0, -2, 5])) for date in days]
+    rows = spark.createDataFrame(values, "advertiser_id bigint, code string, report_date date, n bigint")
+
+    unpacked = unpacked_days(packed_days(rows, ["code"], "n", block_days), "n").select("code", "report_date", "n")
+    assert_rows(unpacked, rows.fillna(0).groupBy("code", "report_date").sum("n").collect())
+    seen = [(1, code, sorted({date for _, other, date, _ in values if other == code})) for code in "ab"]
+    assert_rows(days_by_code(rows), seen)
+
+
 def test_running_aggregates_carry_across_blocks_and_count_ties_together(spark):
     random = Random(2)
     rows = [(random.choice("aaab"), random.randrange(200), random.choice([None, -3, 1, 8, 20])) for _ in range(400)]
@@ -65,8 +98,9 @@ def test_running_aggregates_carry_across_blocks_and_count_ties_together(spark):
 
 def test_an_exclusive_running_maximum_is_the_previous_value_at_any_magnitude(spark):
     values = [0.0, 1e-300, 0.5, 1.0, 1.0001, 1.0002, 2.0, 1e300]
-    rows = spark.createDataFrame([("a", str(value), value) for value in values], "key string, label string, value double")
-    result = with_running(rows, ["key"], "value", magnitude_block("value"), inclusive=False, before=running_max("value"))
+    rows = spark.createDataFrame([("a", str(x), x) for x in values], "key string, label string, value double")
+    block = magnitude_block("value")
+    result = with_running(rows, ["key"], "value", block, inclusive=False, before=running_max("value"))
     assert [row.before for row in result.orderBy("value").collect()] == [None, *values[:-1]]
 
 

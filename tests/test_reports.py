@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.weeks import WEEK
 from spendlens.operators.frames import MissingColumnError
-from spendlens.operators.pricing import PriceList, Rule
+from spendlens.operators.pricing import EVEN_FLAT_FEE, PriceList, Rule
 from spendlens.operators.spend import SUPPLIER, grouped_spend, line_ledger, spend_report
 from spendlens.operators.variants import BUDGETED, COMBINED, DISPLAY, PACKAGE, VIDEO, SpendVariant
+from spendlens.plans.audit.resends import resend_overbilling
+from spendlens.plans.finance.makegoods import makegood_shortfalls
+from spendlens.plans.search.cost_changes import search_cost_bridge
 from spendlens.plans.search.reports import search_by_account, search_by_tactic
 from spendlens.plans.spend.ledger import price_custom_rules
 from spendlens.plans.spend.reports import spend_display, spend_package
 from spendlens.sources.tables import SPEND_INPUTS, read_tables
 from tests.comparison import assert_rows
-from tests.inputs import as_table, day, records, write_tables
+from tests.inputs import as_table, day, moment, records, write_tables
 
 OCTOBER = ("2017-10-01", "2017-10-28")
 PLAN = records(
@@ -84,7 +87,8 @@ def test_package_report_uses_iso_weeks_and_writes_totals_and_undated_rows(spark,
     delta = [("DELTA", week, 0, None) for week in range(39, 43)]
     assert_rows(report.select("supplier", "week", "spend", "matched_week"), alpha + delta)
     totals = spark.read.parquet(str(output_dir / "spend_package/totals")).select("level", "supplier", "total_spend")
-    assert_rows(totals, [("supplier", "ALPHA", 35), ("supplier", "DELTA", 0), ("advertiser", None, 35), ("all", None, 35)])
+    by_supplier = [("supplier", "ALPHA", 35), ("supplier", "DELTA", 0)]
+    assert_rows(totals, [*by_supplier, ("advertiser", None, 35), ("all", None, 35)])
     assert_rows(spark.read.parquet(str(output_dir / "spend_package/undated_rows")).select("date_text"), [("Total",)])
     assert "1 feed rows have no readable date" in caplog.text
 
@@ -106,11 +110,33 @@ def test_strict_reports_show_the_gaps_that_the_combined_report_skips(spark, tmp_
 
 def test_flat_fees_are_divided_by_a_difference_of_week_numbers(spark, tmp_path):
     flights = {"new year": ("2017-12-24", "2018-01-07"), "reversed": OCTOBER[::-1], "open": ("2017-10-01", "TBD")}
-    plan = [PLAN[2] | {"supplier": name, "flight_start": start, "flight_end": end} for name, (start, end) in flights.items()]
-    expected = [("new year", 40, 900 / 51), ("reversed", 40, 300), ("open", 40, None), *((name, 41, 0) for name in flights)]
+    plan = [PLAN[2] | {"supplier": name, "flight_start": a, "flight_end": b} for name, (a, b) in flights.items()]
+    idle = [(name, 41, 0) for name in flights]
+    expected = [("new year", 40, 900 / 51), ("reversed", 40, 300), ("open", 40, None), *idle]
     assert_rows(weekly_spend(spark, spend_inputs(tmp_path, plan, []), COMBINED), expected)
 
 
+def test_an_even_flat_fee_is_divided_by_the_weeks_flown(spark, tmp_path):
+    plan = [PLAN[2], PLAN[2] | {"supplier": "new year", "flight_start": "2017-12-24", "flight_end": "2018-01-07"}]
+    report = weekly_spend(spark, spend_inputs(tmp_path, plan, []), SpendVariant(PriceList({"Flat": EVEN_FLAT_FEE})))
+    assert_rows(report.where("week = 40"), [("BETA", 40, 225), ("new year", 40, 300)])
+
+
+def test_a_restated_row_overbills_by_its_earlier_versions(spark, tmp_path):
+    restated = VERIFIED[0] | {"billable_impressions": 1500, "landed_at": moment("2017-11-02")}
+    elsewhere = VERIFIED[0] | {"media_property": "another site"}
+    data_dir = spend_inputs(tmp_path, PLAN[:1], [], [*VERIFIED, restated, restated, elsewhere])
+    assert_rows(resend_overbilling(spark, data_dir), [(1, "ALPHA", 2017, 40, 75, 40, 35)])
+
+
+def test_a_makegood_is_owed_only_for_what_a_finished_flight_lacks(spark, tmp_path):
+    ended = {"flight_end": "2017-10-08"}
+    plan = [PLAN[4] | ended, PLAN[4] | ended | {"planned_cost": 32}, PLAN[5] | ended, PLAN[5]]
+    result = makegood_shortfalls(spark, spend_inputs(tmp_path, plan))
+    shortfalls = result.select("line_id", "booked_units", "delivered_units", "shortfall_value")
+    assert_rows(shortfalls, [(1, 14_000, 600, 670), (3, 75_000, 5000, 280)])
+
+
 def test_callers_supply_formulas_and_a_default(spark, tmp_path):
     result = price_custom_rules(
         spark,
@@ -178,3 +204,17 @@ def test_search_reports(spark, tmp_path):
     assert_rows(search_by_tactic(spark, data_dir), by_tactic)
     by_account = [(1, 2017, 40, "Local", 50, 5, 10, 2), (1, 2017, 41, "Local", 40, 0, 2, None)]
     assert_rows(search_by_account(spark, data_dir), by_account)
+
+
+def test_a_change_in_search_cost_is_split_into_price_volume_and_mix(spark, tmp_path):
+    rows = records(
+        "report_date campaign clicks cost",
+        (day("2017-12-31"), "cheap", 10, 10),
+        (day("2017-12-31"), "dear", 10, 30),
+        (day("2018-01-01"), "cheap", 10, 15),
+        (day("2018-01-07"), "dear", 20, 60),
+        (day("2018-01-15"), "dear", 1, 1),
+    )
+    result = search_cost_bridge(spark, write_tables(tmp_path, search_a_daily=rows))
+    effects = result.select("week", "previous_cost", "cost", "price_effect", "volume_effect", "mix_effect")
+    assert_rows(effects, [(1, 40, 75, 5, 20, 10)])

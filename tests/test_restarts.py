@@ -53,10 +53,16 @@ def files_below(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-@pytest.mark.parametrize(("stage", "batch"), [("applied_batches", "a"), ("staged_batches", "b"), ("applied_batches", "b")])
+@pytest.mark.parametrize(
+    ("stage", "batch"), [("applied_batches", "a"), ("staged_batches", "b"), ("applied_batches", "b")]
+)
 def test_an_additive_merge_neither_loses_nor_doubles_a_stopped_batch(spark, output_dir, stage, batch):
     table = MergedTable(
-        spark, str(output_dir), "key int, n bigint", F.col("key"), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+        spark,
+        str(output_dir),
+        "key int, n bigint",
+        part=F.col("key"),
+        combine=lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")),
     )
     batches = {"a": [(1, 1), (2, 1)], "b": [(2, 10), (3, 10)], "c": [(2, 100)], "empty": []}
 
@@ -71,7 +77,7 @@ def test_an_additive_merge_neither_loses_nor_doubles_a_stopped_batch(spark, outp
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_that_is_fed_in_pieces_and_stopped_midway_ends_up_the_same(spark, awkward_dir, tmp_path, output_dir, name):
+def test_a_stream_fed_in_pieces_and_stopped_midway_ends_up_the_same(spark, awkward_dir, tmp_path, output_dir, name):
     def arrive(third: int) -> None:
         for table in STREAMED_TABLES:
             add_file(tmp_path, table, stored_rows(awkward_dir, table)[third::3])
@@ -85,7 +91,7 @@ def test_a_stream_that_is_fed_in_pieces_and_stopped_midway_ends_up_the_same(spar
     arrive(1)
     # The second batch reaches the table, but the stream never learns of it.
     if name == "stream_verification_dedup":
-        stop = stopped_at(ingest, "append_batch", lambda _, path, batch, *__: path.endswith("table") and batch, after=True)
+        stop = stopped_at(ingest, "append_batch", lambda _, to, batch, *__: to.endswith("table") and batch, after=True)
     else:
         stop = stopped_before_recording("applied_batches", "1")
     with stop:
@@ -98,7 +104,8 @@ def test_a_late_day_joins_two_runs(spark, tmp_path, output_dir):
     def runs_after(*days: str):
         rows = [{"placement": "AAAAA1", "report_date": day(text), "impressions": 5} for text in days]
         add_file(tmp_path, "ad_server_daily", rows)
-        return stream_delivery_runs(spark, str(tmp_path), output_dir).select(F.day("run_start"), "active_days", "impressions")
+        runs = stream_delivery_runs(spark, str(tmp_path), output_dir)
+        return runs.select(F.day("run_start"), "active_days", "impressions")
 
     assert_rows(runs_after("2017-10-06", "2017-10-10"), [(6, 1, 5), (10, 1, 5)])
     assert_rows(runs_after("2017-10-09", "2017-10-10"), [(6, 3, 20)])
@@ -128,7 +135,8 @@ def test_upsert_resumes_and_picks_up_a_month_that_has_grown(spark, awkward_dir,
         upsert_restated_delivery(spark, str(tmp_path), output_dir)
     add_file(tmp_path, "ad_server_daily", rows[1::2])
 
-    assert_matches_definition(upsert_restated_delivery(spark, str(tmp_path), output_dir), "upsert_restated_delivery", awkward_dir)
+    table = upsert_restated_delivery(spark, str(tmp_path), output_dir)
+    assert_matches_definition(table, "upsert_restated_delivery", awkward_dir)
     quarantine = spark.read.parquet(str(output_dir / "upsert_restated_delivery/quarantine"))
     assert quarantine.count() == sum(row["report_date"] is None or row["placement"] is None for row in rows)
 
@@ -142,7 +150,8 @@ def test_refresh_resumes_and_rewrites_only_touched_weeks(spark, tmp_path, output
         flight = {"line_name": "AAAAA1", "flight_start": "20171001", "flight_end": "20171002", "planned_cost": 500}
         plan = [flight | {"cost_method": "Flat"}, flight | {"cost_method": "CPMV", "rate": 1}]
         data_dir = write_tables(tmp_path, plan_lines=plan, verification_daily=rows)
-        return refresh_spend_incrementally(spark, data_dir, output_dir).select("week", "spend", F.month("last_landed_at"))
+        report = refresh_spend_incrementally(spark, data_dir, output_dir)
+        return report.select("week", "spend", F.month("last_landed_at"))
 
     october = [("10/1/17", "2017-10-02"), ("10/8/17", "2017-10-09")]
     assert_rows(refreshed(*october), [(40, 501, 10), (41, 501, 10)])

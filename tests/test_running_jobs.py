@@ -6,6 +6,7 @@ import pytest
 
 from spendlens import cli
 from spendlens.jobs import all_jobs
+from spendlens.session import SETTINGS
 from spendlens.workspace import SHARED_FOLDER_SETTING, job_folder
 from tests.comparison import assert_matches_definition
 
@@ -27,6 +28,13 @@ def test_settings_reach_the_job_and_its_result_is_stored(spark, awkward_dir, out
     assert {row.rank_no for row in result.collect()} == {1, 2}
 
 
+def test_spark_settings_on_the_command_line_go_before_the_usual_ones(spark, configure, awkward_dir, output_dir):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    configure({limit: SETTINGS[limit]})
+    cli.main(["plan_flights", awkward_dir, str(output_dir), "--conf", f"{limit}=9000"])
+    assert spark.conf.get(limit) == "9000"
+
+
 def test_runs_without_an_output_folder_each_get_their_own_in_the_shared_folder(spark):
     folders = {job_folder(spark, None, "report") for _ in range(2)}
     assert len(folders) == 2 and all(folder.startswith(spark.conf.get(SHARED_FOLDER_SETTING)) for folder in folders)

@@ -40,7 +40,8 @@ def sheet_rows(sheet: dict, layout: dict) -> list[dict]:
     for letter, header in sheet.get(1, {}).items():
         letters.setdefault(header, letter)
     return [
-        {"row_ord": number} | {name: typed(cells.get(letters.get(header)), kind) for name, (header, kind) in layout.items()}
+        {"row_ord": number}
+        | {name: typed(cells.get(letters.get(header)), kind) for name, (header, kind) in layout.items()}
         for number, cells in sheet.items()
         if number > 1
     ]
@@ -148,7 +149,8 @@ def test_revision_changes_equal_comparing_neighbouring_revisions(spark, data_dir
             change = "changed" if old and new else "added" if new else "removed"
             costs = old.get("planned_cost"), new.get("planned_cost")
             if fields != "":
-                expected.append((after["file_id"], *key, after["advertiser_id"], before["file_id"], change, fields, *costs))
+                line = (after["file_id"], *key, after["advertiser_id"])
+                expected.append((*line, before["file_id"], change, fields, *costs))
     assert_rows(plan_revision_changes(spark, data_dir), expected)
 
 
@@ -172,7 +174,8 @@ def test_each_newest_search_workbook_gets_its_own_tactic_report(spark, data_dir,
 
     assert_records(search_from_workbooks(spark, data_dir, output_dir), expected)
     folder = output_dir / "search_from_workbooks"
-    assert {path.name for path in folder.glob("workbooks/*.xlsx")} == {f"file_id={row['file_id']}.xlsx" for row in expected}
+    written = {path.name for path in folder.glob("workbooks/*.xlsx")}
+    assert written == {f"file_id={row['file_id']}.xlsx" for row in expected}
     missing = [
         (file["file_id"], name)
         for file in opened(data_dir, "search_workbooks")
@@ -201,7 +204,9 @@ def test_spend_from_files_equals_the_combined_report_of_their_rows(spark, data_d
     verified = [row for row in defined_rows("read_verification_files", data_dir) if row["report_date"]]
     as_tables = write_tables(
         tmp_path,
-        plan_lines=[as_plan_line(row) for files in revisions(data_dir, "plan_workbooks") for row in plan_rows(files[-1])],
+        plan_lines=[
+            as_plan_line(row) for files in revisions(data_dir, "plan_workbooks") for row in plan_rows(files[-1])
+        ],
         ad_server_daily=[
             only(row, "advertiser_id", "report_date", "placement", "impressions", "video_completions")
             for row in newest_copies(served, stored_rows(data_dir, "report_files"))
