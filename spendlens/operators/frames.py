@@ -35,6 +35,13 @@ def stack(tables: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=pad), tables)
 
 
+def checksum(rows: DataFrame) -> str:
+    """A short text that changes with any change to the rows, but not with their order."""
+    # A hash of the columns themselves would pass over nulls, and so miss a value that moved along.
+    row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28)")
+    return str(rows.agg(F.sum(row_hash)).first()[0])
+
+
 def shared(rows: DataFrame) -> DataFrame:
     """Let several branches of one query read a shuffled result while its input is scanned once.
 

@@ -30,7 +30,8 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_
 
     Adaptive execution judges a partition by its input, and so overlooks a key that only becomes
     huge in the join. Here the most crowded keys are counted first. Each gets as many salts as its
-    rows need, and only its partners are copied. Any other key has at most a 500th of the rows.
+    rows need, and only its partners are copied. Any other key is small, or has at most a 500th of
+    the rows, and is joined whole under a single salt.
     """
     key = F.xxhash64(*keys)
     crowded = (

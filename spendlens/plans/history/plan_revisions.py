@@ -10,7 +10,7 @@ from spendlens.operators.joins import salted_join, salts_in_use
 from spendlens.operators.running import running_max, with_running
 from spendlens.operators.versions import greatest_version
 from spendlens.plans.ingest.loads import load_plans
-from spendlens.sinks.incremental import MergedTable, hash_part
+from spendlens.sinks.incremental import MergedTable, hash_part, pin_settings
 from spendlens.sinks.tables import write_table
 from spendlens.sources.inbox import Inbox
 from spendlens.sources.landed import FILE, FILE_NAME, arrival, typed_rows
@@ -53,6 +53,7 @@ def merge_plan_revisions(
     Calling again with the same ``output_dir`` and ``partitions`` applies only what is new.
     """
     folder = job_folder(spark, output_dir, "merge_plan_revisions")
+    pin_settings(spark, folder, partitions=partitions)
     records = load_plans(Inbox(spark, data_dir), folder)
     unnumbered = typed_rows(records).where("placement_number IS NULL")
     write_table(unnumbered.withColumn("reason", F.lit("no_placement_number")), folder, "unnumbered_lines")

@@ -13,11 +13,11 @@ from spendlens.functions.measures import sums
 from spendlens.functions.weeks import WEEK, week_index, week_of
 from spendlens.operators.batches import LANDED_MONTH, landed_in, monthly_batches, parts_by_month, with_landed_month
 from spendlens.operators.delivery import CODE, attributable, feed_rows
-from spendlens.operators.frames import stack
+from spendlens.operators.frames import checksum, stack
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.spend import SUPPLIER, grouped_spend
 from spendlens.operators.variants import COMBINED
-from spendlens.sinks.incremental import BatchLog, read_if_present
+from spendlens.sinks.incremental import BatchLog, pin_settings, read_if_present
 from spendlens.sinks.tables import clustered, write_table, write_weekly_table
 from spendlens.sources.tables import SPEND_INPUTS, read_tables
 from spendlens.workspace import concurrently, job_folder
@@ -51,10 +51,12 @@ def refresh_spend_incrementally(spark: SparkSession, data_dir: str, output_dir:
     """Apply each month's arrivals to the stored spend report, replacing only the weeks they touch.
 
     Writes ``report``, with a folder per week, and ``delivery``, the sums that it is priced from.
-    Calling again with the same ``output_dir`` applies only what is new. The plan must not change.
+    Calling again with the same ``output_dir`` applies only what is new. It fails if the plan has
+    changed, since the untouched weeks would keep their old prices.
     """
     folder = job_folder(spark, output_dir, "refresh_spend_incrementally")
     plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
+    pin_settings(spark, folder, plan=checksum(plan))
     arrivals = with_landed_month(feed_rows(ad_server, verification))
     applied = BatchLog(spark, f"{folder}/applied_batches")
     batches = monthly_batches(with_landed_month(stack(feed.select("landed_at") for feed in (ad_server, verification))))

@@ -17,6 +17,22 @@ from spendlens.workspace import cached
 PART = "part"
 
 
+class ChangedSettingError(ValueError):
+    """A job was asked to add to results that it had worked out in another way."""
+
+
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Record what the results in ``folder`` depend on, and fail if an earlier call recorded otherwise."""
+    recorded = dict(entry.split("=", 1) for entry in storage.names_in(spark, f"{folder}/settings"))
+    for name, value in settings.items():
+        if name not in recorded:
+            storage.touch(spark, f"{folder}/settings/{name}={value}")
+        elif recorded[name] != str(value):
+            raise ChangedSettingError(
+                f"{folder} was built with {name}={recorded[name]}, not {name}={value}. Use a new output folder."
+            )
+
+
 def hash_part(keys: Sequence[str], parts: int) -> Column:
     """A fixed number of partitions, for rows whose key holds no date to partition by."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")

@@ -7,41 +7,55 @@ what is known apart from any row.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spendlens import storage
-from spendlens.sources.tables import SCHEMAS, read_table, table_path
+from spendlens.sources.tables import SCHEMAS, read_table, stream_reader, stream_table, table_path
 
 FILE = ("file_id", "advertiser_id", "file_name", "landed_at")
 FILE_NAME = ("advertiser_id", "file_name")
 UNASSIGNED_ADVERTISER = 0
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A sender's own names for columns and sheets, each with the standard name that it stands for.
 type Aliases = Mapping[str, str] | None
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The landed files of one kind: the table ``name``, or else the folder ``<data_dir>/<name>``."""
-    folder = f"{data_dir}/{name}"
-    if storage.exists(spark, table_path(data_dir, name)) or not storage.exists(spark, folder):
+    """The landed files of one kind: the table ``name``, or else the folder ``<data_dir>/<name>``.
+
+    In a folder, the first subfolder names the advertiser, as ``17`` or ``advertiser_id=17``; deeper
+    ones may hold resent files of the same name. A file landed when it was last modified, in UTC,
+    and its id is a hash of its place in the folder. Empty files are not seen.
+    """
+    if _is_table(spark, data_dir, name):
         return spread(read_table(spark, data_dir, name))
-    return spread(read_folder(spark, folder, as_text=SCHEMAS[name].endswith("string")))
+    return spread(_files_in_folder(spark, spark.read, data_dir, name))
 
 
-def read_folder(spark: SparkSession, folder: str, as_text: bool) -> DataFrame:
-    """Every non-empty file below ``folder``, with its content as UTF-8 text or as bytes.
+def stream_landed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """:func:`read_landed` as a stream. In a folder, a file must appear whole and is read only once."""
+    if _is_table(spark, data_dir, name):
+        return stream_table(spark, data_dir, name, files_per_batch)
+    return _files_in_folder(spark, stream_reader(spark, _BINARY_FILE, files_per_batch), data_dir, name)
 
-    The first subfolder names the advertiser, as ``17`` or ``advertiser_id=17``; deeper ones may
-    hold resent files of the same name. A file landed when it was last modified, in UTC, and its
-    id is a hash of its place in the folder.
-    """
+
+def _is_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return storage.exists(spark, table_path(data_dir, name)) or not storage.is_folder(spark, f"{data_dir}/{name}")
+
+
+def _files_in_folder(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str
+) -> DataFrame:
+    folder, as_text = f"{data_dir}/{name}", SCHEMAS[name].endswith("body string")
     depth = storage.qualified(spark, folder).count("/") + 1
     place = F.split("path", "/", depth + 1)[depth]
     advertiser = F.regexp_extract(place, r"^(?:advertiser_id=)?(-?\d+)/", 1).try_cast("bigint")
     since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
     body = F.make_valid_utf8(F.col("content").cast("string")) if as_text else F.col("content")
-    return spark.read.load(str(folder), format="binaryFile", recursiveFileLookup=True).select(
+    return reader.load(folder, format="binaryFile", recursiveFileLookup=True).select(
         F.xxhash64(place).alias("file_id"),
         F.coalesce(advertiser, F.lit(UNASSIGNED_ADVERTISER)).alias("advertiser_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

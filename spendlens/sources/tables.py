@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from spendlens import storage
 from spendlens.operators.frames import require_columns
 from spendlens.workspace import concurrently
 
@@ -63,12 +65,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes all there are at once, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the Parquet files that arrive in it, in its declared schema."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder. As a pattern, it may also be a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    schema = read_table(spark, data_dir, name).schema
+    # A single file can be streamed only as a pattern, but a pattern would hide a folder's partitions.
+    source = name if storage.is_folder(spark, table_path(data_dir, name)) else f"{{{name}}}"
+    return stream_reader(spark, schema, files_per_batch).parquet(table_path(data_dir, source)).select(*schema.names)

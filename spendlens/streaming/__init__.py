@@ -6,5 +6,5 @@ partitions that it touches.
 
 A job handles all files that have arrived, at most ``files_per_batch`` of each feed at a time, and
 returns its table. Calling it again with the same ``output_dir`` carries on where it left off,
-also after a failure.
+also after a failure. Settings that shape the stored result cannot be changed on the way.
 """

@@ -17,7 +17,7 @@ from spendlens.operators.frames import stack
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.media_plan import booked_lines
 from spendlens.operators.running import magnitude_block, running_min, running_sum, with_running
-from spendlens.sinks.incremental import MergedTable, append_batch, hash_part, read_appended
+from spendlens.sinks.incremental import MergedTable, append_batch, hash_part, pin_settings, read_appended
 from spendlens.sources.tables import read_table, stream_table
 from spendlens.streaming.runner import catch_up
 from spendlens.workspace import job_folder
@@ -98,6 +98,7 @@ def stream_budget_alerts(
 ) -> DataFrame:
     """Raise one alert per line and percentage of its planned cost. Later credits withdraw none."""
     folder = job_folder(spark, output_dir, "stream_budget_alerts")
+    pin_settings(spark, folder, percentages="-".join(map(str, sorted(percentages))), partitions=partitions)
     watches = watched_thresholds(read_table(spark, data_dir, "plan_lines"), percentages)
     alerts = MergedTable(spark, folder, _ALERTS, hash_part(["line_id"], partitions), _standing_alerts)
     balances = MergedTable(spark, f"{folder}/balances", _UNITS, hash_part(CODE, partitions), _balances)

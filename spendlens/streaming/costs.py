@@ -11,7 +11,7 @@ from spendlens.operators.media_plan import booked_lines, join_by_code
 from spendlens.operators.pricing import RATE_METHODS, PriceList
 from spendlens.operators.search import CAMPAIGN, cpc, search_rows, with_single_tactic
 from spendlens.operators.spend import SUPPLIER
-from spendlens.sinks.incremental import MergedTable
+from spendlens.sinks.incremental import MergedTable, pin_settings
 from spendlens.sources.tables import DELIVERY_FEEDS, SEARCH_FEEDS, read_table, stream_table
 from spendlens.streaming.runner import merge_stream
 from spendlens.workspace import job_folder
@@ -77,6 +77,7 @@ def stream_search_rolling_cpc(
     rows = search_rows(*(stream_table(spark, data_dir, feed, files_per_batch) for feed in SEARCH_FEEDS))
     stream = rows.where("report_date IS NOT NULL").select(*CAMPAIGN, "report_date", "impressions", "clicks", "cost")
     folder = job_folder(spark, output_dir, "stream_search_rolling_cpc")
+    pin_settings(spark, folder, window_days=window_days)
     table = MergedTable(
         spark, folder, _WINDOWS, month_number("window_end"), lambda parts: _search_totals(parts, *tactic, "window_end")
     )

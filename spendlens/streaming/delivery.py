@@ -9,7 +9,7 @@ from spendlens.functions.dates import month_number
 from spendlens.functions.measures import or_zero, sums
 from spendlens.operators.days import by_day_block
 from spendlens.operators.delivery import AD_SERVER, CODE, attributable, feed_rows, served_rows
-from spendlens.sinks.incremental import MergedTable, hash_part
+from spendlens.sinks.incremental import MergedTable, hash_part, pin_settings
 from spendlens.sources.tables import DELIVERY_FEEDS, stream_table
 from spendlens.streaming.runner import merge_stream
 from spendlens.workspace import job_folder
@@ -95,6 +95,7 @@ def stream_delivery_runs(
     feed = stream_table(spark, data_dir, "ad_server_daily", files_per_batch)
     stream = attributable(served_rows(feed.where("impressions > 0"))).select(*CODE, "report_date", "impressions")
     folder = job_folder(spark, output_dir, "stream_delivery_runs")
+    pin_settings(spark, folder, max_step_days=max_step_days, partitions=partitions)
     combine = partial(joined_runs, max_step_days=max_step_days)
     table = MergedTable(spark, folder, _RUNS, hash_part(CODE, partitions), combine)
     runs = merge_stream(stream, table, partial(_short_runs, max_step_days=max_step_days))

@@ -11,7 +11,7 @@ from spendlens.operators.versions import greatest_version
 from spendlens.sinks.incremental import PART, MergedTable, append_batch, parts_of, read_appended
 from spendlens.sources.ad_server_reports import COUNTS, check_totals, report_lines, sound_rows
 from spendlens.sources.inbox import Inbox
-from spendlens.sources.landed import spread
+from spendlens.sources.landed import spread, stream_landed
 from spendlens.sources.tables import stream_table
 from spendlens.streaming.runner import catch_up
 from spendlens.workspace import cached, concurrently, job_folder
@@ -49,7 +49,7 @@ def stream_report_ingest(
             rows = sound_rows(lines, checks).dropna(subset=list(_PLACEMENT_DAY))
             table.merge(str(batch_id), rows.groupBy(*_PLACEMENT_DAY, "file_id", "landed_at").agg(*sums(*COUNTS)))
 
-    catch_up(stream_table(spark, data_dir, "report_files", files_per_batch), folder, ingest)
+    catch_up(stream_landed(spark, data_dir, "report_files", files_per_batch), folder, ingest)
     return table.read()
 
 

@@ -23,6 +23,7 @@ from spendlens.sinks.csv_reports import read_csv, with_row_numbers, write_csv
 from spendlens.sinks.workbooks import MAX_SHEET_ROWS, Sheet, SheetTooLongError, write_workbooks
 from spendlens.sources.inbox import ALIASES_FILE
 from spendlens.sources.landed import read_landed
+from spendlens.streaming.ingest import stream_report_ingest
 from tests.comparison import assert_records, assert_rows, defined_rows
 from tests.inputs import day, moment, stored_rows, write_tables
 from tests.workbook_files import make_workbook, open_workbook, unzipped, zipped
@@ -186,6 +187,20 @@ def test_spend_runs_on_folders_of_files_and_a_resend_replaces_the_original(spark
     assert_rows(report, [(17, "É", 40, 7), (17, "B", 40, 2)])
 
 
+def test_a_stream_takes_in_downloads_as_they_land_in_a_folder(spark, tmp_path, output_dir):
+    def delivery_after(name: str, body: str, seconds: int):
+        path = tmp_path / "in box/report_files/17" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+        os.utime(path, (seconds, seconds))
+        return stream_report_ingest(spark, str(tmp_path / "in box"), output_dir).select("advertiser_id", "impressions")
+
+    sound = DAMAGED_DOWNLOAD.replace("10/2/17,cut off\n", "")
+    assert_rows(delivery_after("first.csv", sound, 60), [(17, 1000)])
+    assert_rows(delivery_after("restated.csv", sound.replace("1000", "1200"), 120), [(17, 1200)])
+    assert_rows(delivery_after("damaged.csv", DAMAGED_DOWNLOAD, 180), [(17, 1200)])
+
+
 def test_files_are_read_under_the_names_that_their_senders_use(spark, tmp_path):
     plan = [
         ["Name", "Cost method", "Rate", "2017-10 - Planned Cost", "2017-11 - Planned Cost", "Vendor"],

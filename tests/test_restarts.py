@@ -11,8 +11,8 @@ from spendlens.jobs import all_jobs
 from spendlens.plans.history.delivery import upsert_restated_delivery
 from spendlens.plans.history.refresh import refresh_spend_incrementally
 from spendlens.plans.spend import configured
-from spendlens.sinks.incremental import BatchLog, MergedTable
-from spendlens.sources.tables import SCHEMAS
+from spendlens.sinks.incremental import BatchLog, ChangedSettingError, MergedTable
+from spendlens.sources.tables import SCHEMAS, read_table, table_path
 from spendlens.streaming import ingest
 from spendlens.streaming.budget_alerts import stream_budget_alerts
 from spendlens.streaming.delivery import stream_delivery_runs
@@ -100,6 +100,25 @@ def test_a_stream_fed_in_pieces_and_stopped_midway_ends_up_the_same(spark, awkwa
     assert_matches_definition(run(), name, awkward_dir)
 
 
+def test_a_stream_reads_a_table_that_is_partitioned_by_its_columns(spark, awkward_dir, tmp_path):
+    feed = read_table(spark, awkward_dir, "ad_server_daily")
+    feed.write.partitionBy("advertiser_id").parquet(table_path(tmp_path, "ad_server_daily"))
+    assert_matches_definition(stream_delivery_runs(spark, str(tmp_path)), "stream_delivery_runs", awkward_dir)
+
+
+def test_a_stream_refuses_to_carry_on_with_other_settings(spark, empty_dir, output_dir):
+    stream_delivery_runs(spark, empty_dir, output_dir)
+    with pytest.raises(ChangedSettingError, match="max_step_days=3, not max_step_days=5"):
+        stream_delivery_runs(spark, empty_dir, output_dir, max_step_days=5)
+    stream_delivery_runs(spark, empty_dir, output_dir, files_per_batch=2)
+
+
+def test_a_refresh_refuses_to_mix_weeks_priced_under_two_plans(spark, tmp_path, output_dir):
+    refresh_spend_incrementally(spark, write_tables(tmp_path, plan_lines=[{"rate": 1}]), output_dir)
+    with pytest.raises(ChangedSettingError, match="plan="):
+        refresh_spend_incrementally(spark, write_tables(tmp_path, plan_lines=[{"planned_cost": 1}]), output_dir)
+
+
 def test_a_late_day_joins_two_runs(spark, tmp_path, output_dir):
     def runs_after(*days: str):
         rows = [{"placement": "AAAAA1", "report_date": day(text), "impressions": 5} for text in days]
