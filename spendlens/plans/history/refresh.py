@@ -6,12 +6,14 @@ priced again from the sums so far. The report is never derived from itself, whic
 step safe to repeat after a stop.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import sums
-from spendlens.functions.weeks import WEEK, week_index, week_of
-from spendlens.operators.batches import LANDED_MONTH, landed_in, monthly_batches, parts_by_month, with_landed_month
+from spendlens.functions.weeks import WEEK, week_of
+from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches, with_landed_month
 from spendlens.operators.delivery import CODE, attributable, feed_rows
 from spendlens.operators.frames import checksum, stack
 from spendlens.operators.joins import join_matching_nulls
@@ -20,7 +22,7 @@ from spendlens.operators.variants import COMBINED
 from spendlens.sinks.incremental import BatchLog, pin_settings, read_if_present
 from spendlens.sinks.tables import clustered, write_table, write_weekly_table
 from spendlens.sources.tables import SPEND_INPUTS, read_tables
-from spendlens.workspace import concurrently, job_folder
+from spendlens.workspace import job_folder
 
 _REPORT = """
     advertiser_id bigint, supplier string, week_year int, week int, spend double, unpriced_lines bigint,
@@ -34,17 +36,29 @@ def _batch_sums(arrivals: DataFrame) -> DataFrame:
         .withColumns(week_of("report_date"))
         .groupBy(LANDED_MONTH, *CODE, *WEEK)
         .agg(*sums(*COMBINED.prices.measures), F.max("landed_at").alias("last_landed_at"))
-        .withColumn("week_index", week_index())
     )
 
 
-def _priced_weeks(lines: DataFrame, batch_sums: DataFrame) -> DataFrame:
-    """The report rows of the weeks in ``batch_sums``."""
-    week = ["advertiser_id", *WEEK]
-    delivery = batch_sums.groupBy(*CODE, *WEEK).agg(*sums(*COMBINED.prices.measures))
-    report = grouped_spend(lines, delivery).select(*SUPPLIER, *WEEK, "spend", "unpriced_lines")
-    last_arrivals = batch_sums.groupBy(*week).agg(F.max("last_landed_at").alias("last_landed_at"))
-    return join_matching_nulls(report, last_arrivals, week, "inner")
+def _known_at_each(pending: Sequence[Batch], batch_sums: DataFrame) -> DataFrame:
+    """Under the month of each pending batch: all the sums so far of the weeks that it touches."""
+    touched = batch_sums.where(landed_in(pending)).select(F.col(LANDED_MONTH).alias("batch"), *WEEK).distinct()
+    # There is at most one row per month and week, whatever the size of the feeds.
+    return (
+        batch_sums.join(F.broadcast(touched), list(WEEK))
+        .where(~landed_in(pending) | (F.col(LANDED_MONTH) <= F.col("batch")))
+        .withColumn(LANDED_MONTH, F.col("batch"))
+    )
+
+
+def _priced_weeks(plan: DataFrame, known: DataFrame) -> DataFrame:
+    """The report rows that each batch replaces. One query prices them all, however long the backlog."""
+    week = [LANDED_MONTH, "advertiser_id", *WEEK]
+    delivery = known.groupBy(LANDED_MONTH, *CODE, *WEEK).agg(*sums(*COMBINED.prices.measures))
+    report = grouped_spend(COMBINED.lines(plan), delivery, versions=[LANDED_MONTH])
+    last_arrivals = known.groupBy(*week).agg(F.max("last_landed_at").alias("last_landed_at"))
+    return join_matching_nulls(report, last_arrivals, week, "inner").select(
+        LANDED_MONTH, *SUPPLIER, *WEEK, "spend", "unpriced_lines", "last_landed_at"
+    )
 
 
 def refresh_spend_incrementally(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,25 +69,18 @@ def refresh_spend_incrementally(spark: SparkSession, data_dir: str, output_dir:
     changed, since the untouched weeks would keep their old prices.
     """
     folder = job_folder(spark, output_dir, "refresh_spend_incrementally")
-    plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
+    plan, *feeds = read_tables(spark, data_dir, *SPEND_INPUTS)
     pin_settings(spark, folder, plan=checksum(plan))
-    arrivals = with_landed_month(feed_rows(ad_server, verification))
     applied = BatchLog(spark, f"{folder}/applied_batches")
-    batches = monthly_batches(with_landed_month(stack(feed.select("landed_at") for feed in (ad_server, verification))))
-    pending = applied.missing(batches)
+    pending = applied.missing(monthly_batches(with_landed_month(stack(feed.select("landed_at") for feed in feeds))))
 
     if pending:
-        new_sums = clustered(_batch_sums(arrivals.where(landed_in(pending))), [LANDED_MONTH], ["week_index"])
-        steps = [
-            lambda: write_table(new_sums, folder, "delivery", [LANDED_MONTH], keep_other_partitions=True),
-            lambda: write_table(COMBINED.lines(plan), folder, "lines"),
-        ]
-        stored_sums, lines = concurrently(spark, steps)
-        weeks = parts_by_month(stored_sums.where(landed_in(pending)), F.col("week_index"))
-        landed = [batch for batch in batches if batch not in pending]
+        new_sums = _batch_sums(feed_rows(*(with_landed_month(feed).where(landed_in(pending)) for feed in feeds)))
+        in_week_order = clustered(new_sums, [LANDED_MONTH], WEEK)
+        all_sums = write_table(in_week_order, folder, "delivery", [LANDED_MONTH], keep_other_partitions=True)
+        staged = write_table(_priced_weeks(plan, _known_at_each(pending, all_sums)), folder, "staging", [LANDED_MONTH])
         for batch in pending:
-            landed.append(batch)
-            touched = stored_sums.where(landed_in(landed) & F.col("week_index").isin(weeks.get(batch.month, [])))
-            write_weekly_table(_priced_weeks(lines, touched), folder, "report", keep_other_weeks=True)
+            weeks = staged.where(landed_in([batch])).drop(LANDED_MONTH)
+            write_weekly_table(weeks, folder, "report", keep_other_weeks=True)
             applied.record(batch.name)
     return read_if_present(spark, f"{folder}/report", _REPORT)

@@ -45,9 +45,11 @@ def first_crossings(watches: DataFrame, arrivals: DataFrame) -> DataFrame:
     Running totals and watched levels are put on one scale and read from the top down. The earliest
     moment seen on the way to a level is the first to reach it, so no watch is paired with moments.
     """
+    totals_so_far = with_running(arrivals, CODE, "landed_at", hour_number("landed_at"), level=running_sum("units"))
+    lowest_watches = watches.groupBy(*CODE).agg(F.min("level").alias("lowest"))
     moments = (
-        with_running(arrivals, CODE, "landed_at", hour_number("landed_at"), level=running_sum("units"))
-        .where("level > 0")
+        join_matching_nulls(totals_so_far, lowest_watches, CODE, "inner")
+        .where("level > 0 AND level >= lowest")
         .select(*CODE, "level", F.struct("landed_at", "level").alias("moment"))
     )
     on_one_scale = stack([watches, moments], pad=True)

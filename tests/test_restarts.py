@@ -12,11 +12,11 @@ from spendlens.plans.history.delivery import upsert_restated_delivery
 from spendlens.plans.history.refresh import refresh_spend_incrementally
 from spendlens.plans.spend import configured
 from spendlens.sinks.incremental import BatchLog, ChangedSettingError, MergedTable
-from spendlens.sources.tables import SCHEMAS, read_table, table_path
+from spendlens.sources.tables import DELIVERY_FEEDS, SCHEMAS, read_table, table_path
 from spendlens.streaming import ingest
 from spendlens.streaming.budget_alerts import stream_budget_alerts
 from spendlens.streaming.delivery import stream_delivery_runs
-from tests.comparison import assert_matches_definition, assert_rows
+from tests.comparison import assert_matches_definition, assert_records, assert_rows, defined_rows
 from tests.inputs import add_file, day, moment, stored_rows, write_tables
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -183,6 +183,19 @@ def test_refresh_resumes_and_rewrites_only_touched_weeks(spark, tmp_path, output
     assert before and files_below(week_41) == before
 
 
+def test_a_refresh_that_is_stopped_within_a_backlog_reports_what_had_landed(spark, awkward_dir, tmp_path, output_dir):
+    with stopped_before_recording("applied_batches", "201711"):
+        refresh_spend_incrementally(spark, awkward_dir, output_dir)
+
+    landed = {
+        feed: [row for row in stored_rows(awkward_dir, feed) if row["landed_at"] < moment("2017-12-01")]
+        for feed in DELIVERY_FEEDS
+    }
+    by_november = write_tables(tmp_path, plan_lines=stored_rows(awkward_dir, "plan_lines"), **landed)
+    stored = spark.read.parquet(str(output_dir / "refresh_spend_incrementally/report"))
+    assert_records(stored, defined_rows("refresh_spend_incrementally", by_november))
+
+
 def test_a_restarted_run_keeps_finished_reports_and_completes_the_rest(spark, awkward_dir, output_dir):
     folder = output_dir / "run_configured_reports"
     with stopped_at(configured, "write_files", lambda _, path, *__: path.endswith("budgeted"), after=True):
