@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_CHUNK = 10_000
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job depends on."""
@@ -35,6 +37,18 @@ def stack(tables: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=pad), tables)
 
 
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says. A great many copies are made in chunks, by many tasks."""
+    last_in_chunk = F.least(F.col("first_copy") + _COPIES_PER_CHUNK - 1, times)
+    return (
+        rows.where(F.col(times) > 0)
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy", *rows.columns)
+        .withColumn("copy", F.explode(F.sequence("first_copy", last_in_chunk)))
+        .drop(times, "first_copy", "copy")
+    )
+
+
 def checksum(rows: DataFrame) -> str:
     """A short text that changes with any change to the rows, but not with their order."""
     # A hash of the columns themselves would pass over nulls, and so miss a value that moved along.

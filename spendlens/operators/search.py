@@ -45,19 +45,21 @@ def weekly_performance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return performance(rows.withColumns(week_of("report_date")), [*by, *WEEK])
 
 
-def tactic_report(
-    rows: DataFrame, campaign_map: DataFrame, scope: Sequence[str] = ("advertiser_id",)
-) -> DataFrame:
+def with_each_tactic(rows: DataFrame, campaign_map: DataFrame, campaign: Sequence[str] = CAMPAIGN) -> DataFrame:
+    """Each row once per ``tactic`` of its campaign, with the ``times`` that it counts there; 1 if unmapped."""
+    mappings = campaign_map.groupBy(*campaign, "tactic").agg(F.count("*").alias("times"))
+    return join_matching_nulls(rows, mappings, campaign, "left").fillna({"times": 1})
+
+
+def tactic_report(rows: DataFrame, campaign_map: DataFrame, scope: Sequence[str] = ("advertiser_id",)) -> DataFrame:
     """Weekly performance by tactic, within each group of the ``scope`` columns.
 
     A campaign counts once for every row that maps it. Both sides are summed before they meet, and
     repeated map rows become a factor, so repeats never multiply the rows in the join.
     """
     campaign = [*scope, "campaign"]
-    mappings = campaign_map.groupBy(*campaign, "tactic").agg(F.count("*").alias("map_rows"))
-    times = F.coalesce("map_rows", F.lit(1))
-    mapped = join_matching_nulls(weekly_performance(rows, campaign), mappings, campaign, "left").withColumns(
-        {name: F.col(name) * times for name in ("impressions", "clicks", "cost")}
+    mapped = with_each_tactic(weekly_performance(rows, campaign), campaign_map, campaign).withColumns(
+        {name: F.col(name) * F.col("times") for name in ("impressions", "clicks", "cost")}
     )
     return performance(mapped, [*scope, *WEEK, "tactic"]).withColumns(week_dates())
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.names import CODE_LENGTH
-from spendlens.operators.joins import join_matching_nulls
+from spendlens.operators.joins import fan_out_join, join_matching_nulls
 
 MAX_EDITS = 2
 
@@ -45,7 +45,7 @@ def near_names(sought: DataFrame, known: DataFrame, scope: Sequence[str]) -> Dat
     """
     sought_hashes = _hashes_with_holes(sought, scope, stretches=(-1, 0, 1)).withColumnRenamed("id", "sought_id")
     known_hashes = _hashes_with_holes(known, scope, stretches=(0,)).withColumnRenamed("id", "known_id")
-    pairs = sought_hashes.join(known_hashes, [*scope, "hash"]).drop("hash").distinct()
+    pairs = fan_out_join(known_hashes, sought_hashes, [*scope, "hash"], "known_id", "inner").drop("hash").distinct()
     for side, names in (("sought", sought), ("known", known)):
         texts = names.select(*scope, F.xxhash64("name").alias(f"{side}_id"), F.col("name").alias(side)).distinct()
         pairs = join_matching_nulls(pairs, texts, [*scope, f"{side}_id"], "inner")

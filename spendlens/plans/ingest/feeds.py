@@ -10,7 +10,7 @@ from spendlens.functions.columns import evaluated_once
 from spendlens.functions.dates import parse_month_first
 from spendlens.functions.measures import or_zero
 from spendlens.functions.names import is_blank
-from spendlens.operators.frames import shared, stack
+from spendlens.operators.frames import repeated, shared, stack
 from spendlens.sinks.tables import write_with_quarantine
 from spendlens.sources.tables import read_table
 from spendlens.workspace import concurrently, job_folder
@@ -20,7 +20,6 @@ LATE_AFTER_DAYS = 7
 
 # The measures that a row must have, under the names that any feed gives them.
 _MEASURES = ("impressions", "impr", "clicks", "billable_impressions", "cost", "spend")
-_COPIES_PER_CHUNK = 10_000
 
 
 def _delivery_date(rows: DataFrame) -> Column:
@@ -47,19 +46,11 @@ def with_verdicts(rows: DataFrame) -> DataFrame:
     """Every row of a feed, unchanged, with its ``verdict``. Of identical sound rows, one stays ``ok``.
 
     Identical rows are counted, not ranked, so a row that was sent a billion times crosses the
-    shuffle once per task. Its surplus copies are then written out again in chunks, by many tasks.
+    shuffle once per task. Its surplus copies are then made afresh.
     """
     distinct = shared(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("surplus")))
     judged = distinct.withColumn("verdict", _verdict(rows))
-    last_in_chunk = F.least(F.col("first_copy") + _COPIES_PER_CHUNK - 1, "surplus")
-    surplus = (
-        judged.where("surplus > 0")
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), "surplus", F.lit(_COPIES_PER_CHUNK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy", *rows.columns)
-        .withColumn("copy", F.explode(F.sequence("first_copy", last_in_chunk)))
-        .replace("ok", "repeat", subset=["verdict"])
-    )
-    return stack(part.select(*rows.columns, "verdict") for part in (judged, surplus))
+    return stack([judged.drop("surplus"), repeated(judged, "surplus").replace("ok", "repeat", subset=["verdict"])])
 
 
 def validate_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators.joins import join_matching_nulls
-from spendlens.operators.search import CAMPAIGN, search_rows, weekly_performance
+from spendlens.operators.frames import repeated
+from spendlens.operators.search import CAMPAIGN, search_rows, weekly_performance, with_each_tactic
 from spendlens.sources.tables import SEARCH_FEEDS, read_table, read_tables
 
 
@@ -15,7 +15,7 @@ def campaign_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_tactic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's week once per row that maps it, or once with a null tactic."""
     campaign_map = read_table(spark, data_dir, "campaign_tactics")
-    return join_matching_nulls(campaign_weekly(spark, data_dir), campaign_map, CAMPAIGN, "left")
+    return repeated(with_each_tactic(campaign_weekly(spark, data_dir), campaign_map), "times")
 
 
 def cost_per_click(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,25 +19,32 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(
-    report: DataFrame, folder: str, order: Sequence[str], keep_other_advertisers: bool = False
+    report: DataFrame,
+    folder: str,
+    order: Sequence[str],
+    keep_other_advertisers: bool = False,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> str:
     """Write ``folder/csv/advertiser_id=<id>/`` for each advertiser and return ``folder/csv``.
 
-    Rows follow ``order``, nulls last, through an advertiser's files taken by name. The report is
-    cut into ranges, so a large advertiser is written by many tasks. Cutting samples the report
-    first, so it should be a stored table.
+    Rows follow ``order``, nulls last, through an advertiser's files taken by name. Each advertiser
+    gets a single file if all fit in one. Otherwise the report is cut into ranges, so that a large
+    advertiser is written by many tasks. The report is read more than once and should be stored.
     """
     path = f"{folder}/csv"
     ordering = ["advertiser_id", *map(F.asc_nulls_last, order)]
+    if report.groupBy("advertiser_id").count().where(F.col("count") > rows_per_file).isEmpty():
+        dealt = report.repartition(writer_count(report), "advertiser_id")
+    else:
+        dealt = report.repartitionByRange(writer_count(report), *ordering)
     (
-        report.repartitionByRange(writer_count(report), *ordering)
-        .sortWithinPartitions(*ordering)
+        dealt.sortWithinPartitions(*ordering)
         .write.partitionBy("advertiser_id")
-        .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+        .options(**_DIALECT, maxRecordsPerFile=rows_per_file)
         .option("partitionOverwriteMode", "dynamic" if keep_other_advertisers else "static")
         .csv(path, mode="overwrite")
     )

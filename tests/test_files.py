@@ -19,7 +19,7 @@ from spendlens.plans.spend.exports import export_report_workbooks
 from spendlens.plans.spend.landed import spend_from_landed_files
 from spendlens.plans.spend.reports import spend_budgeted, spend_combined
 from spendlens.plans.steps.outputs import sink_workbooks
-from spendlens.sinks.csv_reports import read_csv, with_row_numbers, write_csv
+from spendlens.sinks.csv_reports import ROWS_PER_FILE, read_csv, with_row_numbers, write_csv
 from spendlens.sinks.workbooks import MAX_SHEET_ROWS, Sheet, SheetTooLongError, write_workbooks
 from spendlens.sources.inbox import ALIASES_FILE
 from spendlens.sources.landed import read_landed
@@ -57,10 +57,12 @@ def assert_sheet_holds(sheet: dict, rows: list[dict]) -> None:
         assert written | {"advertiser_id": row["advertiser_id"]} == pytest.approx(row, abs=1e-7)
 
 
-def test_csv_keeps_every_value_and_the_row_order(spark, output_dir):
+@pytest.mark.parametrize("rows_per_file", [2, ROWS_PER_FILE])
+def test_csv_keeps_every_value_and_the_row_order_in_one_file_or_many(spark, output_dir, rows_per_file):
     rows = [(1, text, place / 3) for place, text in enumerate(sorted(ODD_TEXTS))] + [(1, None, None)]
     report = spark.createDataFrame(rows[::-1], "advertiser_id bigint, supplier string, spend double")
-    path = write_csv(report, output_dir, ["supplier"])
+    path = write_csv(report, output_dir, ["supplier"], rows_per_file=rows_per_file)
+    assert (len(list(output_dir.rglob("*.csv"))) == 1) == (len(rows) <= rows_per_file)
     read_back = with_row_numbers(read_csv(spark, path, report.schema)).select("row_no", *report.columns)
     assert sorted(map(tuple, read_back.collect())) == [(number, *row) for number, row in enumerate(rows, start=1)]
 
