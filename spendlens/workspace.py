@@ -37,9 +37,14 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor.
+
+    They are kept as a table, so that Spark knows their true size. ``DataFrame.checkpoint`` would
+    hand on the estimate instead, which multiplies with each join until a loop no longer gets planned.
+    """
+    path = job_folder(rows.sparkSession, None, "checkpoint")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -129,6 +129,12 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
     assert groups_of(labelled) == connected_groups(nodes, links)
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    nodes = spark.range(100_000).toDF("node")
+    links = nodes.where("node > 0").selectExpr("node AS one", "node - 1 AS other")
+    assert_rows(with_component(nodes, "node", links).groupBy("component").count().select("count"), [(100_000,)])
+
+
 def test_one_edit_links_connect_exactly_the_words_one_edit_apart(spark):
     random = Random(5)
     words = sorted({"".join(random.choices("ABC1", k=random.randint(1, 8))) for _ in range(220)})
