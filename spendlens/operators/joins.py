@@ -28,7 +28,7 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, how: str) -> DataFrame:
     """An inner or left :func:`join_matching_nulls` in which each of the ``rows`` meets much from ``partners``.
 
-    Adaptive execution judges a partition by its input, and so overlooks a key that only becomes
+    Adaptive execution weighs a partition by its input, and so overlooks a key that only becomes
     huge in the join. Here the most crowded keys are counted first. Each gets as many salts as its
     rows need, and only its partners are copied. Any other key is small, or has at most a 500th of
     the rows, and is joined whole under a single salt.

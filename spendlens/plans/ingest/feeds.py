@@ -27,7 +27,7 @@ def _delivery_date(rows: DataFrame) -> Column:
 
 
 def _verdict(rows: DataFrame) -> Column:
-    """The first fault of a row, judged by itself."""
+    """The first fault that a row has by itself."""
     columns = rows.columns
     measures = [F.col(name) for name in _MEASURES if name in columns]
     verdict = (
@@ -49,8 +49,8 @@ def with_verdicts(rows: DataFrame) -> DataFrame:
     shuffle once per task. Its surplus copies are then made afresh.
     """
     distinct = shared(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("surplus")))
-    judged = distinct.withColumn("verdict", _verdict(rows))
-    return stack([judged.drop("surplus"), repeated(judged, "surplus").replace("ok", "repeat", subset=["verdict"])])
+    checked = distinct.withColumn("verdict", _verdict(rows))
+    return stack([checked.drop("surplus"), repeated(checked, "surplus").replace("ok", "repeat", subset=["verdict"])])
 
 
 def validate_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,8 +61,8 @@ def validate_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = job_folder(spark, output_dir, "validate_feed_rows")
 
     def split(feed: str) -> DataFrame:
-        judged = with_verdicts(read_table(spark, data_dir, f"{feed}_daily"))
-        stored = write_with_quarantine(judged, F.col("verdict") == "ok", folder, feed)
+        checked = with_verdicts(read_table(spark, data_dir, f"{feed}_daily"))
+        stored = write_with_quarantine(checked, F.col("verdict") == "ok", folder, feed)
         return stored.select("advertiser_id", F.lit(feed).alias("feed"), "verdict")
 
     verdicts = stack(concurrently(spark, [partial(split, feed) for feed in FEEDS]))

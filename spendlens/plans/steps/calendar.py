@@ -25,7 +25,7 @@ def parse_mdy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_any_date(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The same spellings read in either order, as the package report does. ``strict`` fails on junk."""
+    """Each date spelling in the verification feed, read in either order. ``strict`` fails on junk."""
     return _date_spellings(read_table(spark, data_dir, "verification_daily"), parse_either_order("date_text", strict))
 
 

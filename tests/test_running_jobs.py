@@ -1,5 +1,7 @@
 """The command line, and where jobs put their files."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +18,11 @@ def test_help_lists_every_job():
     assert all(name in text for name in all_jobs())
 
 
+def test_the_catalog_lists_every_job_and_no_other():
+    catalog = Path(__file__).parents[1].joinpath("JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", catalog, re.MULTILINE)) == sorted(all_jobs())
+
+
 def test_a_job_with_its_own_output_writes_it(spark, awkward_dir, output_dir):
     cli.main(["validate_plan_lines", awkward_dir, str(output_dir)])
     findings = spark.read.parquet(str(output_dir / "validate_plan_lines/findings"))
