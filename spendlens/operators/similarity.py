@@ -45,7 +45,9 @@ def near_names(sought: DataFrame, known: DataFrame, scope: Sequence[str]) -> Dat
     """
     sought_hashes = _hashes_with_holes(sought, scope, stretches=(-1, 0, 1)).withColumnRenamed("id", "sought_id")
     known_hashes = _hashes_with_holes(known, scope, stretches=(0,)).withColumnRenamed("id", "known_id")
-    pairs = fan_out_join(known_hashes, sought_hashes, [*scope, "hash"], "known_id", "inner").drop("hash").distinct()
+    # Spark takes the hashes to be no larger than the names, and must not broadcast them on that guess.
+    hits = fan_out_join(known_hashes, sought_hashes.hint("merge"), [*scope, "hash"], "known_id", "inner")
+    pairs = hits.drop("hash").distinct()
     for side, names in (("sought", sought), ("known", known)):
         texts = names.select(*scope, F.xxhash64("name").alias(f"{side}_id"), F.col("name").alias(side)).distinct()
         pairs = join_matching_nulls(pairs, texts, [*scope, f"{side}_id"], "inner")

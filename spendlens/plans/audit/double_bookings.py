@@ -77,9 +77,10 @@ def double_booked_pairs(plan: DataFrame, lines_per_tile: int = LINES_PER_TILE) -
     one, other = F.col("one"), F.col("other")
     overlap = days_shared(one["start_date"], one["end_date"], other["start_date"], other["end_date"])
     # A tile's input is small beside its output, so the tasks must not be merged by input size.
+    # Nor may a side be broadcast, since Spark does not count the copies when it guesses its size.
     return (
         firsts.repartition(plan.sparkSession.sparkContext.defaultParallelism, *tile)
-        .join(seconds, tile)
+        .join(seconds.hint("merge"), tile)
         .where(one["line_id"] < other["line_id"])
         .select(
             one["line_id"].alias("line_id"),
