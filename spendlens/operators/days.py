@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.delivery import CODE, attributable
 
+BLOCK_DAYS = 7
 _DAYS_PER_MASK = 64
 
 
@@ -20,7 +21,7 @@ def by_day_block(rows: DataFrame, keys: Sequence[str], days: int) -> GroupedData
     return placed.groupBy(*keys, F.date_sub("report_date", "offset").alias("first_day"))
 
 
-def packed_days(rows: DataFrame, keys: Sequence[str], measure: str, days: int = 7) -> DataFrame:
+def packed_days(rows: DataFrame, keys: Sequence[str], measure: str, days: int = BLOCK_DAYS) -> DataFrame:
     """One row per ``keys`` and block, with each day's sum in ``by_day``; null only for a day without rows."""
     sums = ", ".join(f"sum(IF(offset = {day}, coalesce({measure}, 0), NULL))" for day in range(days))
     return by_day_block(rows, keys, days).agg(F.expr(f"array({sums}) AS by_day"))

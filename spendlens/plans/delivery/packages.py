@@ -1,34 +1,47 @@
 """Delivery by package. Only the ad server says which package a placement is in, and placements move."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import totals
 from spendlens.functions.names import code_of
 from spendlens.functions.weeks import WEEK, week_of
 from spendlens.operators.components import with_component
-from spendlens.operators.delivery import CODE, attributable, feed_rows, served_rows, total_if_reported
+from spendlens.operators.days import BLOCK_DAYS, packed_days, unpacked_days
+from spendlens.operators.delivery import CODE, VERIFICATION, attributable, feed_rows, served_rows
 from spendlens.operators.frames import stack
 from spendlens.operators.joins import with_group_summary
 from spendlens.sources.tables import DELIVERY_FEEDS, read_table, read_tables
 from spendlens.workspace import checkpointed
 
 
-def delivery_by_package(ad_server: DataFrame, verification: DataFrame) -> DataFrame:
-    """Weekly delivery per package, giving verified days the package last seen on or before them.
+def _verified_days(rows: DataFrame) -> DataFrame:
+    """Each code's billable impressions per day, under the ``package_code`` last seen on or before it.
 
-    The last package is carried forward over one row per code and day, so no code has more rows
-    to sort than the calendar has days.
+    The package is carried forward over one row per code and block of days, so no code has more
+    rows to sort than the calendar has weeks.
     """
-    ad_server = ad_server.withColumn("package_code", code_of("package"))
-    last_package = F.last("package_code", ignorenulls=True).over(Window.partitionBy(*CODE).orderBy("report_date"))
-    verified = (
-        attributable(feed_rows(ad_server, verification))
-        .groupBy(*CODE, "report_date")
-        .agg(F.min("package_code").alias("package_code"), total_if_reported("billable_impressions"))
-        .withColumn("package_code", last_package)
-        .where("billable_impressions IS NOT NULL")
+
+    def last_package(up_to: Column) -> Column:
+        return F.coalesce(*(F.when(up_to >= day, F.col("packages")[day]) for day in reversed(range(BLOCK_DAYS))))
+
+    packages = (F.min(F.when(F.col("by_day")[day].isNotNull(), F.col("package_code"))) for day in range(BLOCK_DAYS))
+    billable = F.max(F.when(F.col("feed") == VERIFICATION, F.col("by_day")))
+    earlier = Window.partitionBy(*CODE).orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        packed_days(rows, [*CODE, "feed", "package_code"], "billable_impressions")
+        .groupBy(*CODE, "first_day")
+        .agg(F.array(*packages).alias("packages"), billable.alias("by_day"))
+        .withColumn("earlier_package", F.last(last_package(F.lit(BLOCK_DAYS)), ignorenulls=True).over(earlier))
     )
+    package_code = F.coalesce(last_package(F.col("offset")), "earlier_package")
+    return unpacked_days(blocks, "billable_impressions").withColumn("package_code", package_code)
+
+
+def delivery_by_package(ad_server: DataFrame, verification: DataFrame) -> DataFrame:
+    """Weekly delivery per package, giving verified days the package last seen on or before them."""
+    ad_server = ad_server.withColumn("package_code", code_of("package"))
+    verified = _verified_days(attributable(feed_rows(ad_server, verification)))
     return (
         stack([attributable(served_rows(ad_server)), verified], pad=True)
         .withColumns(week_of("report_date"))

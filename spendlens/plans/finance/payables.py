@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import days_shared, days_spanned, month_start
 from spendlens.functions.measures import money_sum, totals
 from spendlens.functions.weeks import WEEK, week_of
-from spendlens.operators.days import days_by_code
+from spendlens.operators.days import BLOCK_DAYS, packed_days, unpacked_days
 from spendlens.operators.delivery import CODE, attributable, verified_rows
 from spendlens.operators.frames import shared
 from spendlens.operators.joins import join_matching_nulls
@@ -66,23 +66,24 @@ def billed_once(plan: DataFrame, verification: DataFrame) -> DataFrame:
     The line is settled per code and day first, so that a property's rows meet exactly one partner
     however many lines overlap.
     """
-    day = [*CODE, "report_date"]
-    daily = shared(
-        attributable(verified_rows(verification)).groupBy(*day, "media_property").agg(*totals("billable_impressions"))
-    )
+    block = [*CODE, "first_day"]
+    rows = attributable(verified_rows(verification))
+    blocks = shared(packed_days(rows, [*CODE, "media_property"], "billable_impressions"))
+
     candidates = flown_lines(plan).where("cost_method = 'CPMV' AND rate IS NOT NULL")
+    line, start, end = F.struct("start_date", "line_id", "supplier", "rate"), F.col("start_date"), F.col("end_date")
+    days = [F.date_add("first_day", offset) for offset in range(BLOCK_DAYS)]
     in_effect = (
-        join_by_code(candidates, days_by_code(daily))
-        .withColumn("report_date", F.explode("days"))
-        .where("report_date BETWEEN start_date AND end_date")
-        .groupBy(*day)
-        .agg(F.max(F.struct("start_date", "line_id", "supplier", "rate")).alias("line"))
-        .select(*day, "line.line_id", "line.supplier", "line.rate")
+        join_by_code(candidates, blocks.select(*block).distinct())
+        .where((start <= days[-1]) & (end >= days[0]))
+        .groupBy(*block)
+        .agg(F.array(*(F.max(F.when(day.between(start, end), line)) for day in days)).alias("line_by_day"))
     )
     return (
-        join_matching_nulls(daily, in_effect, day, "inner")
-        .withColumns(week_of("report_date"))
-        .groupBy("line_id", "media_property", *WEEK, *SUPPLIER, "rate")
+        unpacked_days(join_matching_nulls(blocks, in_effect, block, "inner"), "billable_impressions")
+        .withColumns({"line": F.get("line_by_day", "offset"), **week_of("report_date")})
+        .where("line IS NOT NULL")
+        .groupBy("line.line_id", "media_property", *WEEK, "advertiser_id", "line.supplier", "line.rate")
         .agg(*totals("billable_impressions"))
         .withColumn("spend", F.expr(STANDARD_RULES["CPMV"].formula))
     )
