@@ -1,20 +1,23 @@
 """Find benchmark items inside documents: SimHash windows, a multi-index Hamming search, then an exact check.
 
-Texts are compared as case-folded words, so spacing and punctuation do not matter. A window slides
-over each document's shingles for each size of item. Sizes are rounded down by at most an eighth,
-to keep them few, and every window of that size within an item is indexed. The search is that of
-Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing".
+Texts are compared as case-folded words, so spacing and punctuation do not matter. For each size of
+item, a window moves over every document. It is a little shorter than the items that it serves, and
+every position of it within an item is indexed. So items of like size share a window, which can move
+several words at a time and still come to lie inside any copy. A window's fingerprint is made of its
+pairs of words, of which an edit changes fewer than of the longer shingles that are verified. The
+search is that of Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing".
 """
 
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ _BLOCKS = 4
 # A window's votes for a bit are counted in one byte.
 _LONGEST_WINDOW = 240
 _TEXT_PER_STEP = 1 << 17
-_WINDOWS_PER_STEP = 1 << 13
+_WORDS_PER_STEP = 1 << 15
 _CANDIDATES_PER_STEP = 1 << 20
 
 
@@ -41,11 +44,11 @@ class Matching:
 
     It must have a window whose fingerprint is within ``radius`` bits of one of the item's, and a
     weighted Jaccard similarity of ``least_similarity`` to the whole item, each shingle weighing
-    as much as it is long. A verbatim copy always has both. Stretches at a similarity of 0.8 differ
-    in about ten bits; a smaller radius misses more of them but is much faster on a large benchmark.
+    as much as it is long. A verbatim copy always has both. Edits down to a similarity of 0.8
+    change about six bits; a smaller radius misses some of those but is much faster on a large benchmark.
 
-    One index holds about ``words_per_index`` words of items, which bounds each broadcast at about
-    5 kB a word. A larger benchmark gets several, with the same result.
+    One index holds about ``words_per_index`` words of items. That bounds a
+    broadcast by 500 bytes a word and 60 MB. A larger benchmark gets several, with the same result.
     """
 
     shingle_words: int = 5
@@ -53,6 +56,10 @@ class Matching:
     radius: int = 11
     words_per_index: int = 100_000
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 2 or not 0 <= self.radius <= 11:
+            raise ValueError("A shingle needs at least 2 words, and the radius must be between 0 and 11.")
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and its ``matches`` with the items of ``benchmark``.
@@ -85,35 +92,39 @@ def weighted_similarity(one: Sequence[bytes], other: Sequence[bytes], shingle_wo
     return both / (sum(each) - both)
 
 
-def hamming_tables(fingerprints: np.ndarray, radius: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each 16-bit block, and each value of it, the ``fingerprints`` that a query with that value has to meet.
+def hamming_index(fingerprints: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
+    """An index of ``fingerprints`` by the value of each of their 16-bit blocks, for :func:`within_radius`.
 
     Within ``radius`` bits, some block differs in at most a quarter of them, so a fingerprint is
     entered under all values that near to its own.
     """
-    flips = bit_flips(16, radius // _BLOCKS).astype(np.uint16)
-    tables = []
-    for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
-        values = (block[:, None] ^ flips).ravel()
-        entries = (np.argsort(values, kind="stable") // len(flips)).astype(np.int32)
-        tables.append((offsets_of(np.bincount(values, minlength=1 << 16)).astype(np.int32), entries))
-    return tables
-
-
-def within_radius(
-    queries: np.ndarray, fingerprints: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]], radius: int
-) -> Iterator[tuple[int, int]]:
-    """The places of every query and indexed fingerprint that differ in at most ``radius`` bits, some repeatedly."""
-    for block, (bounds, entries) in zip(queries.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp), tables):
-        starts = bounds.take(block)
-        counts = bounds[1:].take(block) - starts
-        asking = np.flatnonzero(counts > 0)
-        for first, stop in bounded_ranges(offsets_of(counts[asking]), _CANDIDATES_PER_STEP):
-            group, place = ragged_range(counts[asking[first:stop]])
-            query = asking[first:stop].take(group)
-            entry = entries.take(starts.take(query) + place)
-            near = np.bitwise_count(queries.take(query) ^ fingerprints.take(entry)) <= radius
-            yield from zip(query[near].tolist(), entry[near].tolist())
+    flips = bit_flips(16, radius // _BLOCKS).astype(np.int32)
+    slots = (_slots(fingerprints).astype(np.int32)[:, None] ^ flips).ravel()
+    entries = (np.argsort(slots) // len(flips) % len(fingerprints)).astype(np.int32)
+    counts = np.bincount(slots, minlength=_BLOCKS << 16)
+    return fingerprints, counts > 0, offsets_of(counts).astype(np.int32), entries
+
+
+def within_radius(queries: np.ndarray, index: tuple[np.ndarray, ...], radius: int) -> set[tuple[int, int]]:
+    """The places of every query and indexed fingerprint that differ in at most ``radius`` bits."""
+    fingerprints, is_filled, bounds, entries = index
+    slots = _slots(queries)
+    hits = np.flatnonzero(is_filled[slots])
+    slots = slots[hits]
+    starts, found = bounds[slots], set()
+    counts = bounds[1:][slots] - starts
+    for first, stop in bounded_ranges(offsets_of(counts), _CANDIDATES_PER_STEP):
+        hit, place = ragged_range(counts[first:stop])
+        query, entry = hits[first:stop][hit] % len(queries), entries[starts[first:stop][hit] + place]
+        near = np.flatnonzero(np.bitwise_count(queries[query] ^ fingerprints.take(entry)) <= radius)
+        found.update(zip(query[near].tolist(), entry[near].tolist()))
+    return found
+
+
+def _slots(fingerprints: np.ndarray) -> np.ndarray:
+    """Block by block, each fingerprint's value there, offset so that the blocks do not share any."""
+    values = fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp, order="C")
+    return (values + (np.arange(_BLOCKS) << 16)[:, None]).ravel()
 
 
 def _matches(benchmark: DataFrame, matching: Matching) -> Column:
@@ -155,20 +166,22 @@ def _index(items: list[tuple[int, list[bytes]]], matching: Matching) -> dict:
         if len(words) < matching.shingle_words:
             short[tuple(words)].append(item)
             continue
-        votes = _running_votes(_shingle_hashes([words], matching.shingle_words))
-        size = _window_size(len(votes) - 1)
-        windows[size] += [(item, *window) for window in enumerate(_window_fingerprints(votes, size).tolist())]
-    by_size = {}
-    for size, entries in windows.items():
-        fingerprints = np.array([fingerprint for _, _, fingerprint in entries], np.uint64)
-        by_size[size] = (entries, fingerprints, hamming_tables(fingerprints, matching.radius))
-    return {"items": items, "short": dict(short), "by_size": by_size}
-
-
-def _window_size(shingles: int) -> int:
-    """Round down to four significant bits."""
+        votes = _running_votes(_pair_hashes([words]))
+        size, stride = _window_for(len(votes) - 1)
+        fingerprints = _majorities(votes[size:] - votes[:-size], size).tolist()
+        windows[size, stride] += [(item, *placed) for placed in enumerate(fingerprints)]
+    by_window = {
+        window: (entries, hamming_index(np.array([entry[-1] for entry in entries], np.uint64), matching.radius))
+        for window, entries in sorted(windows.items())
+    }
+    return {"items": items, "short": dict(short), "by_window": by_window}
+
+
+def _window_for(shingles: int) -> tuple[int, int]:
+    """The size and stride of the window for an item, whose own size is first rounded down to four binary digits."""
     dropped = max(0, shingles.bit_length() - 4)
-    return min(shingles >> dropped << dropped, _LONGEST_WINDOW)
+    reach = min(shingles >> dropped << dropped, _LONGEST_WINDOW)
+    return reach - reach // 10, 1 + reach // 10
 
 
 def _search(texts: list[bytes], index: dict, matching: Matching) -> list[list[tuple[int, int, float]]]:
@@ -193,29 +206,32 @@ def _search(texts: list[bytes], index: dict, matching: Matching) -> list[list[tu
 
 def _candidates(docs: list[list[bytes]], index: dict, matching: Matching) -> set[tuple[int, int, int]]:
     """Each document and item with near fingerprints, and the word of the document at which the item would start."""
-    hashes, bounds = _shingle_hashes(docs, matching.shingle_words), offsets_of([len(words) for words in docs]).tolist()
-    doc_at, overlap = np.repeat(np.arange(len(docs)), np.diff(bounds)), max(index["by_size"], default=0)
+    hashes, lengths = _pair_hashes(docs), [len(words) for words in docs]
+    doc_at, word_at = ragged_range(lengths)
     candidates = set()
-    for origin in range(0, len(hashes), _WINDOWS_PER_STEP):
-        votes = _running_votes(hashes[origin : origin + _WINDOWS_PER_STEP + overlap])
-        for size, (entries, fingerprints, tables) in index["by_size"].items():
-            queries = _window_fingerprints(votes[: _WINDOWS_PER_STEP + size], size)
-            for window, entry in set(within_radius(queries, fingerprints, tables, matching.radius)):
-                start, doc = origin + window, doc_at.item(origin + window)
-                item, start_in_item, _ = entries[entry]
-                if start + size + matching.shingle_words - 1 <= bounds[doc + 1]:
-                    candidates.add((doc, item, start - bounds[doc] - start_in_item))
+    for origin in range(0, len(hashes), _WORDS_PER_STEP):
+        votes = _running_votes(hashes[origin : origin + _WORDS_PER_STEP + _LONGEST_WINDOW])
+        for stride, windows in groupby(index["by_window"], key=itemgetter(1)):
+            starts = np.flatnonzero(word_at[origin : origin + _WORDS_PER_STEP] % stride == 0)
+            before = votes.take(starts, axis=0, mode="clip")
+            for size, _ in windows:
+                entries, searchable = index["by_window"][size, stride]
+                queries = _majorities(votes.take(starts + size, axis=0, mode="clip") - before, size)
+                for query, entry in within_radius(queries, searchable, matching.radius):
+                    doc, start = doc_at.item(origin + starts[query]), word_at.item(origin + starts[query])
+                    item, start_in_item, _ = entries[entry]
+                    if start + size < lengths[doc]:
+                        candidates.add((doc, item, start - start_in_item))
     return candidates
 
 
-def _shingle_hashes(docs: list[list[bytes]], shingle_words: int) -> np.ndarray:
-    """A hash of the shingle at each word of the documents laid end to end."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(docs)), np.uint64)
-    hashes = np.zeros(max(0, len(words) - shingle_words + 1), np.uint64)
-    for skip in range(shingle_words):
-        hashes = (hashes ^ words[skip : skip + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> 32
-    return hashes
+def _pair_hashes(docs: list[list[bytes]]) -> np.ndarray:
+    """A hash of each word and the next, through the documents laid end to end."""
+    words = np.fromiter(map(zlib.crc32, chain.from_iterable(docs)), np.uint64)
+    hashes = words[:-1] << 32 | words[1:]
+    for _ in range(2):
+        hashes = (hashes ^ hashes >> 29) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ hashes >> 32
 
 
 def _running_votes(hashes: np.ndarray) -> np.ndarray:
@@ -228,6 +244,6 @@ def _running_votes(hashes: np.ndarray) -> np.ndarray:
     return votes
 
 
-def _window_fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
-    ones = (votes[size:] - votes[:-size]).ravel().view(np.uint8)
-    return np.packbits(ones > size // 2, bitorder="little").view(np.uint64)
+def _majorities(votes: np.ndarray, size: int) -> np.ndarray:
+    """The SimHash fingerprints of windows of ``size`` shingles, from their rows of ``votes``."""
+    return np.packbits(votes.ravel().view(np.uint8) > size // 2, bitorder="little").view(np.uint64)
