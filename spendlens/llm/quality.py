@@ -6,7 +6,7 @@ is kept if it is probably good, even where some rule voted against it.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +26,6 @@ STOP_WORDS = (
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = r"[#*$%&|<>]"
-# Letters, with at most one opening and two closing marks around them.
-_PLAIN_WORD = rf"""(?<![^{_SPACE}])[("'«“¿¡]?\p{{L}}[\p{{L}}\p{{M}}'’-]*+[)"'»”]?[.,;:!?]?(?![^{_SPACE}])"""
 
 # What is believed before any data, worth this many documents: a rule that votes is mostly right.
 _PRIOR_DOCUMENTS = 10
@@ -50,13 +48,12 @@ class Rule:
 
 RULES = {
     "symbols": Rule("n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
-    "plain_words": Rule("n_plain_words < 0.7 * n_words", "n_plain_words > 0.85 * n_words"),
+    "letters": Rule("n_non_letters > 0.5 * n_words", "n_non_letters < 0.35 * n_words"),
     "stop_words": Rule("n_words >= 30 AND n_stop_words < 3", "n_stop_words >= 6"),
     "word_length": Rule("word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
     "capitals": Rule("n_capitals > 0.3 * word_chars", "n_capitals < 0.1 * word_chars"),
     "repeated_lines": Rule("n_dup_lines > 0.3 * n_lines"),
     "repeated_words": Rule("n_repeat_words > 0.4 * n_words", "n_repeat_words < 0.25 * n_words"),
-    "vocabulary": Rule("n_words >= 30 AND n_distinct_words < 3 * sqrt(n_words)"),
 }
 
 
@@ -95,31 +92,25 @@ def text_measures(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Da
     ``n_repeat_words`` lie in a run of three that occurs more than once. ``n_stop_words`` counts
     different ones, as they are written inside a sentence.
     """
-    text = whole_text()
-
-    def of_words(words: Column) -> Column:
-        return F.struct(
-            F.size(words).alias("n_words"),
-            F.length(F.array_join(words, "")).alias("word_chars"),
-            _words_in_repeated_runs(words).alias("n_repeat_words"),
-            F.size(F.array_distinct(words)).alias("n_distinct_words"),
-            F.size(F.array_intersect(words, F.lit(list(stop_words)).cast("array<string>"))).alias("n_stop_words"),
-        )
-
-    def of_lines(lines: Column) -> Column:
-        repeated = F.size(lines) - F.size(F.array_distinct(lines))
-        return F.struct(F.size(lines).alias("n_lines"), repeated.alias("n_dup_lines"))
-
-    counted = docs.select(
+    text, words = whole_text(), F.col("words")
+    patterns = {"n_symbols": _SYMBOL, "n_capitals": r"\p{Lu}", "n_non_letters": rf"[^a-z{_SPACE}\p{{L}}\p{{M}}]"}
+    split = docs.select(
         "doc_id",
-        let(F.array_remove(F.split(text, f"[{_SPACE}]"), ""), of_words).alias("words"),
-        let(F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")), of_lines).alias("lines"),
-        F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
-        F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
-        F.regexp_count(text, F.lit(_PLAIN_WORD)).alias("n_plain_words"),
+        F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")).alias("lines"),
+        *(F.regexp_count(text, F.lit(pattern)).alias(name) for name, pattern in patterns.items()),
     )
-    flat = counted.select("*", "words.*", "lines.*").drop("words", "lines")
-    return flat.withColumns({name: F.col(name).cast("bigint") for name in flat.columns[1:]})
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_stop_words": F.size(F.array_intersect(words, F.lit(list(stop_words)).cast("array<string>"))),
+        "n_repeat_words": _words_in_repeated_runs(words, F.col("runs")),
+        "n_lines": F.size("lines"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        **{name: F.col(name) for name in patterns},
+    }
+    with_runs = split.withColumn("runs", _sorted_runs(words))
+    return with_runs.select("doc_id", *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
 def fit_label_model(votes: DataFrame, rules: int) -> LabelModel:
@@ -166,19 +157,29 @@ def score_quality(
     )
 
 
-def _words_in_repeated_runs(words: Column) -> Column:
-    """Runs of three words are sorted, so that equal ones become neighbours, and the places they cover are counted."""
+def _run_at(words: Column, place: Column) -> list[Column]:
+    return [F.get(words, place), F.get(words, place + 1), F.get(words, place + 2)]
+
+
+def _sorted_runs(words: Column) -> Column:
+    """For each run of three words one number, of its hash and then its place, so that equal runs sort together."""
+    in_high_half = F.lit(1 << 32)
+    return F.sort_array(F.transform(words, lambda _, place: F.hash(*_run_at(words, place)) * in_high_half + place))
+
+
+def _words_in_repeated_runs(words: Column, runs: Column) -> Column:
+    """Only the few runs that share their hash with another are spelt out and compared in full."""
 
-    def run_at(word: Column, at: Column) -> Column:
-        run = F.concat_ws(" ", word, F.get(words, at + 1), F.get(words, at + 2))
-        return F.struct(F.hash(run).alias("hash"), run.alias("run"), at.alias("at"))
+    def like_a_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
+        return F.filter(items, lambda item, i: key(item).isin(key(F.get(items, i - 1)), key(F.get(items, i + 1))))
 
-    def repeated(runs: Column) -> Column:
-        return F.filter(runs, lambda x, i: (F.get(runs, i - 1).run == x.run) | (F.get(runs, i + 1).run == x.run))
+    def spelt_out(run: Column) -> Column:
+        place = run.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *_run_at(words, place)).alias("text"), place.alias("place"))
 
-    runs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), run_at)
-    covered = F.transform(let(F.sort_array(runs), repeated), lambda run: F.sequence(run.at, run.at + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    suspects = F.sort_array(F.transform(like_a_neighbour(runs, lambda run: F.shiftright(run, 32)), spelt_out))
+    repeated = let(suspects, lambda spelt: like_a_neighbour(spelt, lambda run: run.text))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda run: F.sequence(run.place, run.place + 2)))))
 
 
 def _improved(model: LabelModel, patterns: Sequence[tuple[list[int], int]]) -> LabelModel:
