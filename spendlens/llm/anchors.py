@@ -18,8 +18,8 @@ SEGMENTS = "key binary, first int, size int, copies bigint, anchor bigint, ancho
 _TEXT_PER_STEP = 1 << 20
 _PLACE_BITS = 16
 _WINDOWS_PER_STEP = 1 << 15
-# Periodic text keeps one anchor for as long as it lasts, and is cut after about this many windows.
-_WINDOWS_PER_SEGMENT = 8192
+# Periodic text keeps one anchor for as long as it lasts. Cut after about this many windows, it gives equal segments.
+_WINDOWS_PER_SEGMENT = 128
 _BASE = 0x9E3779B97F4A7C15
 
 LONGEST_WINDOW = 16_384

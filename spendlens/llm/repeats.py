@@ -37,12 +37,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_bytes: int = 1 <<
         raise ValueError(f"length must be between 1 and {anchors.LONGEST_WINDOW}.")
     texts = docs.select("doc_id", document_key().alias("key"), text_bytes().alias("body"))
     once_each = texts.select("key", F.lit(1).cast("bigint").alias("copies"), "body")
-    found = stored(
-        _repeated_stretches(once_each, length, 2 * length // 3, bucket_bytes)
-        .distinct()
-        .groupBy("key")
-        .agg(let(F.sort_array(F.collect_list(F.struct("start", "end"))), _merged).alias("spans"))
-    )
+    found = stored(_repeated_spans(once_each, length, 2 * length // 3, bucket_bytes))
     spans = F.coalesce("spans", F.array())
     return texts.join(found, "key", "left").select(
         "doc_id",
@@ -52,8 +47,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_bytes: int = 1 <<
     )
 
 
-def _repeated_stretches(texts: DataFrame, length: int, slack: int, bucket_bytes: int) -> DataFrame:
-    """The ``key``, ``start`` and ``end`` of stretches all of whose windows are repeated. No window is in two.
+def _repeated_spans(texts: DataFrame, length: int, slack: int, bucket_bytes: int) -> DataFrame:
+    """For each ``key`` that has any, the maximal ``spans`` that its repeated windows cover.
 
     An anchor with more different segments than fit a bucket, as at the edge of a very common
     passage, has them cut again by longer anchors. Without slack an anchor is the whole window.
@@ -73,12 +68,15 @@ def _repeated_stretches(texts: DataFrame, length: int, slack: int, bucket_bytes:
     )
     if sizes.get(True):
         crowded = distinct.where("crowded").select(F.col("digest").alias("key"), "copies", "body")
-        found = found.union(_repeated_stretches(crowded, length, slack // 16, bucket_bytes))
+        finer = _repeated_spans(crowded, length, slack // 16, bucket_bytes)
+        found = found.union(finer.select("key", F.inline("spans")))
 
     found = found.join(distinct.select("digest", "salts"), "digest")
-    return salted_join(candidates, found, ["digest"], _OCCURRENCE).select(
+    stretches = salted_join(candidates, found, ["digest"], _OCCURRENCE).select(
         "key", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end")
     )
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return stretches.groupBy("key").agg(let(in_order, _merged).alias("spans"))
 
 
 def _distinct_segments(candidates: DataFrame, texts: DataFrame, crowded_bytes: float) -> DataFrame:
@@ -130,8 +128,12 @@ def _repeats_in_bucket(segments: pa.Table, length: int) -> pa.Table:
 
 def _merged(stretches: Column) -> Column:
     """Join sorted stretches that touch. None lies inside another, so only neighbours have to be compared."""
-    opening = F.filter(stretches, lambda this, i: (i == 0) | (this.start > F.get(stretches, i - 1).end))
-    closing = F.filter(stretches, lambda this, i: F.coalesce(F.get(stretches, i + 1).start > this.end, F.lit(True)))
+
+    def apart(one: Column, following: Column) -> Column:
+        return F.coalesce(one.end < following.start, F.lit(True))
+
+    opening = F.filter(stretches, lambda this, i: apart(F.get(stretches, i - 1), this))
+    closing = F.filter(stretches, lambda this, i: apart(this, F.get(stretches, i + 1)))
     return F.zip_with(opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")))
 
 
