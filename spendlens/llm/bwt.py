@@ -13,8 +13,8 @@ import numpy as np
 from spendlens.llm.batches import offsets_of
 
 END = 0
-# Three ranks and a position then fit into one 64-bit sort key.
-SHARD_SYMBOLS = 1 << 16
+# Three ranks and a position then fit into one 64-bit sort key, and the keys into a processor cache.
+SHARD_SYMBOLS = 1 << 15
 
 
 def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -23,20 +23,18 @@ def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     An earlier string's end sorts before a later one's, so no two suffixes are equal.
     """
     size, ends = len(symbols), symbols == END
-    ranks = np.where(ends, np.cumsum(ends) - 1, symbols + ends.sum()).astype(np.uint64)
-    positions, depth = np.arange(size, dtype=np.uint64), 1
-    while True:
-        keys = ranks << 48 | positions
-        keys[:-depth] |= ranks[depth:] << 32
-        keys[: -2 * depth] |= ranks[2 * depth :] << 16
+    # Room behind the shard lets a key look past its end, where it no longer matters what it finds.
+    ranks = np.zeros(3 * size, np.uint64)
+    ranks[:size] = np.where(ends, np.cumsum(ends) - 1, symbols + ends.sum())
+    suffixes, depth = np.empty(size, np.intp), 1
+    tied = places = np.arange(size)
+    while len(tied):
+        keys = ranks[tied] << 48 | ranks[depth:][tied] << 32 | ranks[2 * depth :][tied] << 16 | tied.view(np.uint64)
         keys.sort()
-        suffixes = (keys & 0xFFFF).view(np.int64)
-        keys >>= 16
-        differs = keys[1:] != keys[:-1]
-        if differs.all():
-            return symbols[suffixes - 1], suffixes
-        ranks[suffixes] = offsets_of(differs).view(np.uint64)
-        depth *= 3
+        suffixes[places] = tied = (keys & 0xFFFF).view(np.int64)
+        ranks.view(np.int64)[tied], unsettled = _blocks(keys >> 16, places)
+        tied, places, depth = tied[unsettled], places[unsettled], 3 * depth
+    return symbols[suffixes - 1], suffixes
 
 
 def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,22 +57,25 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     levels = []
     while True:
         order = np.argsort(keys, kind="stable")
-        keys, merged = keys.take(order), rows.take(order)
-        borders = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-        interleave[places] = merged
+        interleave[places] = merged = rows.take(order)
         blocks = blocks.copy()
-        blocks[merged] = np.maximum.accumulate(places * borders[:-1])
+        blocks[merged], unsettled = _blocks(keys.take(order), places)
         levels.append((reach, blocks, ahead))
-        unsettled = ~(borders[:-1] & borders[1:])
-        if reach >= depth or not unsettled.any():
+        if reach >= depth or not len(unsettled):
             return interleave, np.minimum(_common_prefixes(interleave, levels), depth)
-        in_shard_order = np.empty_like(unsettled)
-        in_shard_order[order] = unsettled
-        rows, places = rows.compress(in_shard_order), places.compress(unsettled)
+        in_shard_order = np.zeros(len(rows), bool)
+        in_shard_order[order.take(unsettled)] = True
+        rows, places = rows.compress(in_shard_order), places.take(unsettled)
         keys = blocks.take(rows).astype(np.int64) << 32 | blocks.take(ahead.take(rows))
         ahead, reach = ahead.take(ahead), 2 * reach
 
 
+def _blocks(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted ``keys`` at ``places``, the first place with the same key, and which of them are not alone there."""
+    borders = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+    return np.maximum.accumulate(places * borders[:-1]), np.flatnonzero(~(borders[:-1] & borders[1:]))
+
+
 def _common_prefixes(interleave: np.ndarray, levels: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
     """Walk each pair of neighbours forward by the longest reach at which they share a block, then by shorter ones."""
     one, other = interleave[:-1].copy(), interleave[1:].copy()

@@ -23,7 +23,7 @@ from spendlens.operators.joins import salted_join, salts_in_use
 _OCCURRENCE = ["key", "first"]
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, bucket_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, bucket_bytes: int = 1 << 17) -> DataFrame:
     """Remove each byte that a string of ``length`` bytes covers which also starts anywhere else.
 
     All occurrences go, also overlapping ones within one text, and no match crosses documents.
