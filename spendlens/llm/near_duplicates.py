@@ -71,7 +71,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, joined_bucket:
         raise ValueError("max_distance must be between 0 and 4.")
     keys = fingerprints.mapInArrow(partial(_keys, max_distance), "key bigint, fingerprint bigint")
     buckets = keys.groupBy("key").agg(F.count("*").alias("members"), salts_in_use(["fingerprint"]))
-    members = stored(salted_join(keys, buckets.where("members > 1"), ["key"], ["fingerprint"]))
+    # Spark takes the keys to be no larger than the fingerprints, and must not broadcast them on that guess.
+    members = stored(salted_join(keys.hint("merge"), buckets.where("members > 1"), ["key"], ["fingerprint"]))
 
     few = members.where(F.col("members") <= joined_bucket)
     one, other = (few.select("key", F.col("fingerprint").alias(side)) for side in ("one", "other"))
