@@ -125,7 +125,8 @@ def _with_scores(addresses: DataFrame, order: int) -> DataFrame:
     counts = stored(grams.groupBy("gram").agg(*in_training, salts_in_use(["hash"])))
     ratios = log_likelihood_ratios(counts, order).join(counts, "gram")
     ratios = stored(ratios.select("gram", "salts", F.round(F.col("ratio") / _UNIT).cast("bigint").alias("units")))
-    weighed = salted_join(grams.select("hash", "check", "gram"), ratios, ["gram"], ["hash"])
+    # Spark takes the grams to be no larger than the addresses, and must not broadcast them on that guess.
+    weighed = salted_join(grams.select("hash", "check", "gram").hint("merge"), ratios, ["gram"], ["hash"])
     scores = weighed.groupBy("hash", "check").agg((F.sum("units") * _UNIT / F.count("*")).alias("score"))
     return addresses.join(scores, ["hash", "check"]).drop("hash", "check")
 
