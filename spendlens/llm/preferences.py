@@ -82,7 +82,9 @@ def format_preferences(
 def _blocks(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
     role = F.coalesce("role", F.lit(template.missing_role))
     message = F.struct(
-        role.alias("role"), F.coalesce("text", F.lit("")).alias("text"), (role == template.trained_role).alias("trained")
+        role.alias("role"), F.coalesce("text", F.lit("")).alias("text"), (
+            role == template.trained_role
+        ).alias("trained")
     )
     part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row)
     numbered = F.struct("turn", message.alias("message"))

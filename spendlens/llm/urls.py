@@ -58,7 +58,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 4, block
     )
     ruled = stored(parts.select("*", _longest_fit(rules).alias("fit")).select(*parts.columns, "fit.*"))
 
-    has_verdict = [F.coalesce(F.bool_or(F.col("ruled") == verdict), F.lit(False)).alias(verdict) for verdict in VERDICTS]
+    has_verdict = [
+        F.coalesce(F.bool_or(F.col("ruled") == verdict), F.lit(False)).alias(verdict) for verdict in VERDICTS
+    ]
     addresses = ruled.where("address <> ''").groupBy("address").agg(*has_verdict, salts_in_use(["page_id"]))
     held_out = F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_FOLDS)) == 0
     addresses = stored(addresses.withColumn("held_out", held_out))
