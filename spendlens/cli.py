@@ -3,12 +3,14 @@
 import argparse
 import datetime
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs import all_jobs
+from spendlens.operators.selection import Selection
 from spendlens.session import session_builder
 from spendlens.sinks.tables import write_table
 from spendlens.workspace import job_folder
@@ -20,8 +22,23 @@ _OPTIONS = {
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     datetime.date: {"type": datetime.date.fromisoformat},
+    datetime.date | None: {"type": datetime.date.fromisoformat},
+    str: {},
+    str | None: {},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[int] | None: {"type": int, "nargs": "+"},
+    Sequence[str] | None: {"nargs": "+"},
+    Mapping[str, int] | None: {"type": json.loads, "metavar": "JSON"},
 }
+_SELECTION = inspect.signature(Selection).parameters
+
+
+def _settings_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A job's parameters after its folders, with a selection taken apart into its fields."""
+    settings = dict(inspect.signature(job).parameters)
+    if settings.pop("selection", None):
+        settings |= _SELECTION
+    return [setting for name, setting in settings.items() if name not in ("spark", "data_dir", "output_dir")]
 
 
 def _spark_setting(text: str) -> tuple[str, str]:
@@ -44,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--conf", action="append", default=[], type=_spark_setting, metavar="KEY=VALUE", help="a Spark setting"
         )
-        for setting in inspect.signature(job).parameters.values():
+        for setting in _settings_of(job):
             if setting.annotation in _OPTIONS:
                 flag = "--" + setting.name.replace("_", "-")
                 command.add_argument(
@@ -55,7 +72,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, output_dir: str, **settings) -> DataFrame:
     """Run a job. The result of one that writes nothing itself is stored as the table ``result``."""
-    if "output_dir" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if "selection" in parameters:
+        settings["selection"] = Selection(**{name: settings.pop(name, None) for name in _SELECTION})
+    if "output_dir" in parameters:
         return job(spark, data_dir, output_dir, **settings)
     return write_table(job(spark, data_dir, **settings), job_folder(spark, output_dir, job.__name__), "result")
 

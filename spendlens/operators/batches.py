@@ -1,26 +1,27 @@
 """Cut a feed into batches by the month in which its rows landed."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_number
+from spendlens.operators.frames import rows_digest
 
 LANDED_MONTH = "landed_month"
 
 
 class Batch(NamedTuple):
-    """One month's arrivals, and how many there are."""
+    """One month's arrivals, and a digest of their content."""
 
     month: int
-    row_count: int
+    digest: str
 
     @property
     def name(self) -> str:
-        """What the batch is recorded as. A month that has grown since then counts as a new batch."""
-        return f"{self.month}-{self.row_count}"
+        """What the batch is recorded as. A month that has since grown or been corrected counts as a new batch."""
+        return f"{self.month}-{self.digest}"
 
 
 def with_landed_month(rows: DataFrame) -> DataFrame:
@@ -29,15 +30,16 @@ def with_landed_month(rows: DataFrame) -> DataFrame:
 
 
 def monthly_batches(arrivals: DataFrame) -> list[Batch]:
-    """The batches in ``arrivals``, oldest first. This reads one column and returns a row per month."""
-    return sorted(Batch(*summary) for summary in arrivals.groupBy(LANDED_MONTH).count().collect())
+    """The batches in ``arrivals``, oldest first. Only a row per month and task leaves the scan."""
+    return sorted(Batch(*summary) for summary in arrivals.groupBy(LANDED_MONTH).agg(rows_digest(arrivals)).collect())
 
 
-def landed_in(batches: Iterable[Batch]) -> Column:
+def landed_in(batches: Sequence[Batch]) -> Column:
     """Whether a row belongs to one of ``batches``."""
     return F.col(LANDED_MONTH).isin([batch.month for batch in batches])
 
 
-def parts_by_month(arrivals: DataFrame, part: Column) -> dict[int, list[int]]:
-    """The partitions of a stored table that each month's arrivals touch."""
-    return dict(arrivals.groupBy(LANDED_MONTH).agg(F.collect_set(part)).collect())
+def rows_of(batches: Sequence[Batch], arrivals: DataFrame) -> DataFrame:
+    """The ``arrivals`` of one or more batches, with a bound on ``landed_at`` itself that a scan can use."""
+    year, month = divmod(min(batches).month, 100)
+    return arrivals.where(f"landed_at >= TIMESTAMP_NTZ '{year:04}-{month:02}-01'").where(landed_in(batches))

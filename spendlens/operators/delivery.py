@@ -73,9 +73,13 @@ def total_if_reported(measure: str) -> Column:
 
 
 def weekly_delivery(
-    rows: DataFrame, measures: Sequence[str], weeks: WeekScheme = BLOCK_WEEKS, strict: bool = False
+    rows: DataFrame,
+    measures: Sequence[str],
+    weeks: WeekScheme = BLOCK_WEEKS,
+    strict: bool = False,
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Sum the ``measures`` of :func:`feed_rows` per advertiser, code and week.
+    """Sum the ``measures`` of :func:`feed_rows` per advertiser, code, week and the columns ``also_by``.
 
     A sum is null if it has nothing to add, and with ``strict`` also if any addend is null.
     """
@@ -86,5 +90,5 @@ def weekly_delivery(
 
     dated = rows.withColumns(weeks.of("report_date"))
     if not measures:
-        return dated.select(*CODE, *WEEK).distinct()
-    return dated.groupBy(*CODE, *WEEK).agg(*map(weekly, measures))
+        return dated.select(*CODE, *WEEK, *also_by).distinct()
+    return dated.groupBy(*CODE, *WEEK, *also_by).agg(*map(weekly, measures))

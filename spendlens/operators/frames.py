@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 10_000
@@ -49,11 +49,16 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
+def rows_digest(rows: DataFrame) -> Column:
+    """Aggregate: a short text that changes with any change to a group's rows, but not with their order."""
+    # A hash passes over nulls, and would by itself miss a value that moved to the next column.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return F.hex(F.xxhash64(F.count("*"), F.sum(row_hash.cast("decimal(28)"))))
+
+
 def checksum(rows: DataFrame) -> str:
-    """A short text that changes with any change to the rows, but not with their order."""
-    # A hash of the columns themselves would pass over nulls, and so miss a value that moved along.
-    row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28)")
-    return str(rows.agg(F.sum(row_hash)).first()[0])
+    """The :func:`rows_digest` of a whole table."""
+    return rows.agg(rows_digest(rows)).first()[0]
 
 
 def shared(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, how: str) -> DataFrame:
+def fan_out_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str | Column, how: str
+) -> DataFrame:
     """An inner or left :func:`join_matching_nulls` in which each of the ``rows`` meets much from ``partners``.
 
     Adaptive execution weighs a partition by its input, and so overlooks a key that only becomes
@@ -51,7 +53,7 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_
 def salted_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach a per-key ``summary`` to the many ``rows`` of each key, as an inner or left join.
+    """Attach a per-key ``summary`` to the many ``rows`` of each key, as an inner, left or semi join.
 
     A key's rows are dealt over many tasks by the columns ``spread_by`` and its summary is copied to
     each, so that the largest advertiser or supplier does not end up in one task. Where most keys
@@ -83,5 +85,10 @@ def _salt(spread_by: Sequence[str]) -> Column:
 
 
 def _copy_per_salt(summary: DataFrame) -> DataFrame:
-    copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return copies.where("getbit(salts, salt) = 1").drop("salts") if "salts" in summary.columns else copies
+    every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    if "salts" not in summary.columns:
+        return summary.withColumn("salt", F.explode(every_salt))
+    # Most keys use a single salt, which is the number of zeros below its bit.
+    to_try = F.when(F.expr("salts > 0 AND bit_count(salts) = 1"), F.expr("array(bit_count(salts - 1))"))
+    copies = summary.withColumn("salt", F.explode(to_try.otherwise(every_salt)))
+    return copies.where("getbit(salts, salt) = 1").drop("salts")

@@ -64,10 +64,9 @@ class PriceList:
         read = {measure for rule in [*self.rules.values(), self.default] for measure in rule.reads}
         return [measure for measure in MEASURES if measure in read]
 
-    @property
-    def uses_budget(self) -> bool:
-        """Whether any of the rules reads a line's ``weekly_budget``."""
-        return any("weekly_budget" in rule.formula.lower() for rule in [*self.rules.values(), self.default])
+    def mentions(self, column: str) -> bool:
+        """Whether any of the rules may read a line's ``column``."""
+        return any(column.lower() in rule.formula.lower() for rule in [*self.rules.values(), self.default])
 
     def metered(self) -> "PriceList":
         """This list with every method left unpriced whose price does not depend on delivery."""

@@ -1,5 +1,6 @@
 """Combine the two paid-search engines and report them by tactic or account."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from spendlens.operators.frames import conform, stack
 from spendlens.operators.joins import join_matching_nulls
 
 CAMPAIGN = ("advertiser_id", "campaign")
+ACCOUNT = ("advertiser_id", "account")
 
 # What engine B calls the measures that engine A calls impressions and cost.
 ENGINE_B_NAMES = {"impr": "impressions", "spend": "cost"}
@@ -27,6 +29,11 @@ def cpc() -> Column:
     return F.try_divide("cost", "clicks")
 
 
+def with_infinite_cpc(report: DataFrame) -> DataFrame:
+    """A report in which cost without clicks shows as an infinite ``cpc`` of its sign, and neither as not a number."""
+    return report.withColumn("cpc", F.when(F.col("clicks") == 0, F.col("cost") * math.inf).otherwise(F.col("cpc")))
+
+
 def performance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Impressions, clicks, cost and their ratio ``cpc`` per group. A null addend makes its sum null."""
     return (
@@ -75,15 +82,18 @@ def account_report(engine_a: DataFrame, advertisers: DataFrame) -> DataFrame:
     The accounts are picked after summing, so daily rows are never shuffled by advertiser. Spark
     moves the pick in front of the sums by itself when the advertiser list is small enough to send.
     """
-    account = ["advertiser_id", "account"]
     return (
-        weekly_performance(engine_a, account)
-        .join(local_accounts(advertisers), account, "left_semi")
+        weekly_performance(engine_a, ACCOUNT)
+        .join(local_accounts(advertisers), list(ACCOUNT), "left_semi")
         .select("advertiser_id", *WEEK, "account", "impressions", "clicks", "cost", "cpc")
     )
 
 
+def single_tactics(campaign_map: DataFrame) -> DataFrame:
+    """One ``tactic`` for each named campaign, the least that it is mapped to, so that none counts twice."""
+    return campaign_map.where("campaign IS NOT NULL").groupBy(*CAMPAIGN).agg(F.min("tactic").alias("tactic"))
+
+
 def with_single_tactic(rows: DataFrame, campaign_map: DataFrame) -> DataFrame:
-    """Give each row one ``tactic``, the least that its campaign is mapped to, so none counts twice."""
-    tactics = campaign_map.where("campaign IS NOT NULL").groupBy(*CAMPAIGN).agg(F.min("tactic").alias("tactic"))
-    return join_matching_nulls(rows, tactics, CAMPAIGN, "left")
+    """Give campaigns' sums their :func:`single_tactics`."""
+    return join_matching_nulls(rows, single_tactics(campaign_map), CAMPAIGN, "left")

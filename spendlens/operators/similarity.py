@@ -11,10 +11,10 @@ from spendlens.operators.joins import fan_out_join, join_matching_nulls
 
 MAX_EDITS = 2
 
-# A name is cut into three pieces of its code and three of the rest. Names share most of their
-# fields, so even pieces would leave the code, the one telling part, in a single piece.
-_PIECES_PER_PART = 3
-_PIECES = 2 * _PIECES_PER_PART
+# A name is cut into the single characters of its code and three pieces of the rest. Names share most
+# of their fields, so a wider hole in the code, the one telling part, would let them all meet.
+_PIECES_OF_REST = 3
+_PIECES = CODE_LENGTH + _PIECES_OF_REST
 
 
 def one_edit_links(words: DataFrame, word: str) -> DataFrame:
@@ -35,19 +35,27 @@ def one_edit_links(words: DataFrame, word: str) -> DataFrame:
     )
 
 
-def near_names(sought: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """All pairs of a ``sought`` and a ``known`` name within two edits, with their ``distance``.
+def candidate_pairs(sought: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The hashes ``sought_id`` and ``known_id`` of names that may be within two edits, with all that are.
 
-    Both inputs have the ``scope`` columns and a ``name``, and are read more than once. Two edits
-    touch at most two pieces of the known name, so the names agree once those are cut out of both.
-    Each name is hashed with every choice of two pieces left out, the sought one also with each
-    hole a character shorter or longer. Only names with a common hash are compared, in full.
+    Two edits touch at most two pieces of the known name, so the names agree once those are cut out
+    of both. Each name is hashed with every choice of two pieces left out, the sought one also with
+    each hole a character shorter or longer.
     """
     sought_hashes = _hashes_with_holes(sought, scope, stretches=(-1, 0, 1)).withColumnRenamed("id", "sought_id")
     known_hashes = _hashes_with_holes(known, scope, stretches=(0,)).withColumnRenamed("id", "known_id")
     # Spark takes the hashes to be no larger than the names, and must not broadcast them on that guess.
     hits = fan_out_join(known_hashes, sought_hashes.hint("merge"), [*scope, "hash"], "known_id", "inner")
-    pairs = hits.drop("hash").distinct()
+    return hits.drop("hash").distinct()
+
+
+def near_names(sought: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """All pairs of a ``sought`` and a ``known`` name within two edits, with their ``distance``.
+
+    Both inputs have the ``scope`` columns and a ``name``, and are read more than once. Only the
+    :func:`candidate_pairs` are compared, in full.
+    """
+    pairs = candidate_pairs(sought, known, scope)
     for side, names in (("sought", sought), ("known", known)):
         texts = names.select(*scope, F.xxhash64("name").alias(f"{side}_id"), F.col("name").alias(side)).distinct()
         pairs = join_matching_nulls(pairs, texts, [*scope, f"{side}_id"], "inner")
@@ -58,9 +66,8 @@ def near_names(sought: DataFrame, known: DataFrame, scope: Sequence[str]) -> Dat
 def _piece_start(piece: Column, length: Column) -> Column:
     """The number of characters before a piece, in a name of the given length."""
     code = F.least(length, F.lit(CODE_LENGTH))
-    in_code = code * F.least(piece, F.lit(_PIECES_PER_PART))
-    in_rest = (length - code) * F.greatest(piece - _PIECES_PER_PART, F.lit(0))
-    return ((in_code + in_rest) / _PIECES_PER_PART).cast("int")
+    in_rest = (length - code) * F.greatest(piece - CODE_LENGTH, F.lit(0))
+    return F.least(piece, code) + (in_rest / _PIECES_OF_REST).cast("int")
 
 
 def _hashes_with_holes(names: DataFrame, scope: Sequence[str], stretches: Sequence[int]) -> DataFrame:

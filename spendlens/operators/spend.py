@@ -11,16 +11,25 @@ from spendlens.operators.delivery import CODE, MEASURES
 from spendlens.operators.frames import shared, stack
 from spendlens.operators.joins import salted_join
 from spendlens.operators.media_plan import join_by_code
+from spendlens.operators.selection import EVERYTHING, Selection
 from spendlens.operators.variants import COMBINED, SpendVariant
 
 SUPPLIER = ("advertiser_id", "supplier")
 
 
 def spend_report(
-    plan: DataFrame, ad_server: DataFrame, verification: DataFrame, variant: SpendVariant = COMBINED
+    plan: DataFrame,
+    ad_server: DataFrame,
+    verification: DataFrame,
+    variant: SpendVariant = COMBINED,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
-    """Weekly spend by advertiser and supplier, from a plan and the two daily feeds."""
-    return supplier_report(variant.lines(plan), variant.delivery(ad_server, verification), variant)
+    """Weekly spend by advertiser and supplier, from a plan and the two daily feeds.
+
+    A ``selection`` reaches the scans of the inputs, which a filter on the result does not.
+    """
+    delivery = variant.delivery(ad_server, verification, selection=selection)
+    return supplier_report(variant.lines(selection.of_advertisers(plan)), delivery, variant)
 
 
 def spend_ledger(plan: DataFrame, ad_server: DataFrame, verification: DataFrame) -> DataFrame:
@@ -28,6 +37,17 @@ def spend_ledger(plan: DataFrame, ad_server: DataFrame, verification: DataFrame)
     return line_ledger(COMBINED.lines(plan), COMBINED.delivery(ad_server, verification, also=list(MEASURES)))
 
 
+def ledger_charges(plan: DataFrame, ad_server: DataFrame, verification: DataFrame) -> DataFrame:
+    """The line-weeks of :func:`spend_ledger` that cost or credit anything. Of idle lines, only budgeted ones do."""
+    lines = _prepared_once(COMBINED.lines(plan), COMBINED, ["supplier"])
+    delivery = shared(COMBINED.delivery(ad_server, verification))
+    is_budgeted = F.col("cost_method") == "CPA"
+    metered = delivered_ledger(lines.where(~is_budgeted), delivery)
+    budgeted = in_observed_weeks(lines.where(is_budgeted), delivery, ["line_id"])
+    charges = stack([metered, budgeted.withColumn("spend", F.col("weekly_budget"))], pad=True)
+    return charges.where("spend <> 0").select(*lines.columns, *WEEK, "spend")
+
+
 def spend_side_by_side(plan: DataFrame, rows: DataFrame, **counts: Callable[[str], Column]) -> DataFrame:
     """The combined report's spend under several ways of counting the same feed ``rows``, in a column each.
 
@@ -77,7 +97,7 @@ def grouped_spend(
     group = ["advertiser_id", *by]
     measures = _measures_in(delivery)
     delivery = shared(delivery)
-    idle_lines = _as_idle(lines, measures, variant)
+    idle_lines = _as_idle(_prepared_once(lines, variant, by), measures, variant)
 
     idle_groups = (
         idle_lines.withColumn("spend", variant.prices.spend())
@@ -176,6 +196,13 @@ def spend_tally(report: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _prepared_once(lines: DataFrame, variant: SpendVariant, also: Sequence[str]) -> DataFrame:
+    """What pricing needs of the lines, behind one shuffle that all branches of the query read."""
+    always = {*CODE, "line_id", "cost_method", *also}
+    needed = [name for name in lines.columns if name in always or variant.prices.mentions(name)]
+    return shared(lines.select(*needed).repartition("line_id"))
+
+
 def _measures_in(delivery: DataFrame) -> list[str]:
     return [name for name in delivery.columns if name in MEASURES]
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import parse_either_order, parse_month_first
@@ -11,6 +11,7 @@ from spendlens.functions.weeks import BLOCK_WEEKS, ISO_WEEKS, WeekScheme
 from spendlens.operators.delivery import DateReader, attributable, feed_rows, weekly_delivery
 from spendlens.operators.media_plan import booked_lines, with_weekly_budget
 from spendlens.operators.pricing import STANDARD_RULES, PriceList, Rule
+from spendlens.operators.selection import EVERYTHING, Selection
 
 SEASON_SHEETS = "sheet IN ('2h', 'q4')"
 FIRST_SHEET = "sheet_no = 1"
@@ -23,7 +24,7 @@ class SpendVariant:
     Attributes:
         prices: The cost methods that the report can price.
         extra_columns: What the report shows after advertiser, supplier, week and spend.
-        sheets: A SQL condition that picks the plan's sheets.
+        sheets: A condition that picks the plan's sheets.
         plan_code: The column of a booked line that is matched with the feeds' codes.
         ad_server_code_from: The ad-server name that carries the code. None suits a strict report
             in which that feed only adds weeks; its widest column is then never read.
@@ -36,7 +37,7 @@ class SpendVariant:
 
     prices: PriceList
     extra_columns: tuple[str, ...] = ()
-    sheets: str = "true"
+    sheets: str | Column = "true"
     plan_code: str = "code"
     ad_server_code_from: str | None = "placement"
     read_date: DateReader = parse_month_first
@@ -46,12 +47,18 @@ class SpendVariant:
 
     def lines(self, plan: DataFrame) -> DataFrame:
         """The plan lines that this report prices, with everything their rules may use."""
-        lines = with_weekly_budget(plan) if self.prices.uses_budget else plan
+        lines = with_weekly_budget(plan) if self.prices.mentions("weekly_budget") else plan
         return booked_lines(lines.where(self.sheets)).withColumn("code", F.col(self.plan_code))
 
-    def delivery(self, ad_server: DataFrame, verification: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    def feed_rows(self, ad_server: DataFrame, verification: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+        """The selected rows of both feeds, with codes and dates as this report reads them."""
+        return selection.of_feed(feed_rows(ad_server, verification, self.ad_server_code_from, self.read_date))
+
+    def delivery(
+        self, ad_server: DataFrame, verification: DataFrame, also: Sequence[str] = (), selection: Selection = EVERYTHING
+    ) -> DataFrame:
         """Delivery per advertiser, code and week: the measures that the rules read, and those in ``also``."""
-        rows = feed_rows(ad_server, verification, self.ad_server_code_from, self.read_date)
+        rows = self.feed_rows(ad_server, verification, selection)
         measures = list(dict.fromkeys([*self.prices.measures, *also]))
         return weekly_delivery(rows if self.strict else attributable(rows), measures, self.weeks, self.strict)
 

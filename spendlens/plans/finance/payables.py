@@ -12,7 +12,7 @@ from spendlens.operators.frames import shared
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.media_plan import flown_lines, join_by_code
 from spendlens.operators.pricing import STANDARD_RULES
-from spendlens.operators.spend import SUPPLIER, spend_ledger, spend_report
+from spendlens.operators.spend import SUPPLIER, ledger_charges, spend_report
 from spendlens.sinks.tables import clustered, write_table
 from spendlens.sources.tables import SPEND_INPUTS, read_tables
 from spendlens.workspace import job_folder
@@ -34,7 +34,7 @@ def capped_at_plan(ledger: DataFrame) -> DataFrame:
 
 def spend_capped_at_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what is payable each week if no line may bill beyond its planned cost."""
-    return capped_at_plan(spend_ledger(*read_tables(spark, data_dir, *SPEND_INPUTS)))
+    return capped_at_plan(ledger_charges(*read_tables(spark, data_dir, *SPEND_INPUTS)))
 
 
 def accrued_by_month(report: DataFrame) -> DataFrame:
@@ -116,4 +116,4 @@ def invoice_audit_sample(
 
     Charges of ``certain_from`` or more are always drawn. Spend times ``weight`` estimates the total.
     """
-    return sampled_by_amount(spend_ledger(*read_tables(spark, data_dir, *SPEND_INPUTS)), certain_from, seed)
+    return sampled_by_amount(ledger_charges(*read_tables(spark, data_dir, *SPEND_INPUTS)), certain_from, seed)

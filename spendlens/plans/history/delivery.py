@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import month_number
 from spendlens.functions.names import code_of
 from spendlens.operators.batches import with_landed_month
 from spendlens.operators.days import packed_days, unpacked_days
@@ -32,13 +31,13 @@ def newest_delivery(rows: DataFrame) -> DataFrame:
 def upsert_restated_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each month's ad-server arrivals into a stored table in which the newest version of a row wins.
 
-    Writes ``table``, partitioned by month of delivery, and ``quarantine`` for rows without a date
-    or placement. Calling again with the same ``output_dir`` applies only what is new.
+    Writes the table's ``layers``, and ``quarantine`` for rows without a date or placement. Calling
+    again with the same ``output_dir`` applies only new and changed months.
     """
     folder = job_folder(spark, output_dir, "upsert_restated_delivery")
     feed = read_table(spark, data_dir, "ad_server_daily").withColumn("first_landed_at", F.col("landed_at"))
     fault = F.when(F.col("report_date").isNull(), "no_date").when(F.col("placement").isNull(), "no_placement")
-    table = MergedTable(spark, folder, _STORED, month_number("report_date"), newest_delivery)
+    table = MergedTable(spark, folder, _STORED, newest_delivery)
     table.merge_by_month(with_landed_month(feed), fault)
     return table.read()
 

@@ -10,7 +10,7 @@ from spendlens.operators.joins import salted_join, salts_in_use
 from spendlens.operators.running import running_max, with_running
 from spendlens.operators.versions import greatest_version
 from spendlens.plans.ingest.loads import load_plans
-from spendlens.sinks.incremental import MergedTable, hash_part, pin_settings
+from spendlens.sinks.incremental import MergedTable
 from spendlens.sinks.tables import write_table
 from spendlens.sources.inbox import Inbox
 from spendlens.sources.landed import FILE, FILE_NAME, arrival, typed_rows
@@ -43,17 +43,14 @@ def _merged_plan(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_plan_revisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 8
-) -> DataFrame:
+def merge_plan_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each month's plan workbooks into the current plan: insert, update and flag dropped lines.
 
-    Writes ``table``, where a row without a sheet stands for a plan's newest revision, so that even
+    Writes ``layers``, where a row without a sheet stands for a plan's newest revision, so that even
     an emptied workbook deletes lines. Unreadable workbooks and ``unnumbered_lines`` are set aside.
-    Calling again with the same ``output_dir`` and ``partitions`` applies only what is new.
+    Calling again with the same ``output_dir`` applies only what is new.
     """
     folder = job_folder(spark, output_dir, "merge_plan_revisions")
-    pin_settings(spark, folder, partitions=partitions)
     records = load_plans(Inbox(spark, data_dir), folder)
     unnumbered = typed_rows(records).where("placement_number IS NULL")
     write_table(unnumbered.withColumn("reason", F.lit("no_placement_number")), folder, "unnumbered_lines")
@@ -61,13 +58,13 @@ def merge_plan_revisions(
     arrivals = stack([_numbered_lines(records), readable_files(records)], pad=True).withColumns(
         {"first_landed_at": F.col("landed_at"), "is_deleted": F.lit(False)}
     )
-    table = MergedTable(spark, folder, _STORED, hash_part(FILE_NAME, partitions), _merged_plan)
+    table = MergedTable(spark, folder, _STORED, _merged_plan)
     table.merge_by_month(with_landed_month(arrivals))
     return table.read().where("sheet IS NOT NULL").drop("landed_at", "row_ord")
 
 
-def revision_changes(records: DataFrame) -> DataFrame:
-    """The lines that each revision adds, removes or changes, from the records of plan workbooks."""
+def compared_revisions(records: DataFrame) -> DataFrame:
+    """Two rows for each revision after a plan's first: as ``source_id`` itself (``is_new``) and the one before."""
     landing_hour = hour_number("landed_at")
     revisions = with_running(
         readable_files(records), FILE_NAME, arrival(), landing_hour, inclusive=False, previous=running_max(arrival())
@@ -76,11 +73,15 @@ def revision_changes(records: DataFrame) -> DataFrame:
         F.struct(F.col("file_id").alias("source_id"), F.lit(True).alias("is_new")),
         F.struct(F.col("previous_file_id").alias("source_id"), F.lit(False).alias("is_new")),
     )
-    compared_files = (
-        revisions.select("file_id", "advertiser_id", F.col("previous.file_id").alias("previous_file_id"))
+    return (
+        revisions.select("file_id", "advertiser_id", "landed_at", F.col("previous.file_id").alias("previous_file_id"))
         .where("previous_file_id IS NOT NULL")
         .select("*", F.inline(sides))
     )
+
+
+def revision_changes(records: DataFrame) -> DataFrame:
+    """The lines that each revision adds, removes or changes, from the records of plan workbooks."""
     lines = _numbered_lines(records).select(
         F.col("file_id").alias("source_id"), *LINE, F.struct("row_ord", *TERMS).alias("terms")
     )
@@ -88,7 +89,7 @@ def revision_changes(records: DataFrame) -> DataFrame:
     old, new, is_new, terms = map(F.col, ("old", "new", "is_new", "terms"))
     differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(TERMS)))
     return (
-        lines.join(compared_files, "source_id")
+        lines.join(compared_revisions(records), "source_id")
         .groupBy(*key)
         .agg(F.max(F.when(~is_new, terms)).alias("old"), F.max(F.when(is_new, terms)).alias("new"))
         .select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.measures import sums
 from spendlens.functions.weeks import WEEK, week_of
-from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches, with_landed_month
+from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches, rows_of, with_landed_month
 from spendlens.operators.delivery import CODE, attributable, feed_rows
 from spendlens.operators.frames import checksum, stack
 from spendlens.operators.joins import join_matching_nulls
@@ -65,17 +65,17 @@ def refresh_spend_incrementally(spark: SparkSession, data_dir: str, output_dir:
     """Apply each month's arrivals to the stored spend report, replacing only the weeks they touch.
 
     Writes ``report``, with a folder per week, and ``delivery``, the sums that it is priced from.
-    Calling again with the same ``output_dir`` applies only what is new. It fails if the plan has
-    changed, since the untouched weeks would keep their old prices.
+    Calling again with the same ``output_dir`` applies only new and changed months. It fails if the
+    plan has changed, since the untouched weeks would keep their old prices.
     """
     folder = job_folder(spark, output_dir, "refresh_spend_incrementally")
     plan, *feeds = read_tables(spark, data_dir, *SPEND_INPUTS)
     pin_settings(spark, folder, plan=checksum(plan))
     applied = BatchLog(spark, f"{folder}/applied_batches")
-    pending = applied.missing(monthly_batches(with_landed_month(stack(feed.select("landed_at") for feed in feeds))))
+    pending = applied.missing(monthly_batches(with_landed_month(stack(feeds, pad=True))))
 
     if pending:
-        new_sums = _batch_sums(feed_rows(*(with_landed_month(feed).where(landed_in(pending)) for feed in feeds)))
+        new_sums = _batch_sums(feed_rows(*(rows_of(pending, with_landed_month(feed)) for feed in feeds)))
         in_week_order = clustered(new_sums, [LANDED_MONTH], WEEK)
         all_sums = write_table(in_week_order, folder, "delivery", [LANDED_MONTH], keep_other_partitions=True)
         staged = write_table(_priced_weeks(plan, _known_at_each(pending, all_sums)), folder, "staging", [LANDED_MONTH])

@@ -8,7 +8,7 @@ from spendlens.operators.frames import shared
 from spendlens.operators.joins import with_group_summary
 from spendlens.sources.ad_server_reports import check_totals, report_lines, with_settings
 from spendlens.sources.inbox import Inbox
-from spendlens.sources.landed import FILE_NAME, newest_files, read_landed
+from spendlens.sources.landed import FILE_NAME, newest_files
 from spendlens.workspace import checkpointed
 
 SETTINGS = ("generated_at", "time_zone", "range_start", "range_end", "campaign")
@@ -35,7 +35,7 @@ def catalogued(files: DataFrame) -> DataFrame:
 
 def report_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ad-server downloads by their settings, marking resent copies and newest versions."""
-    return catalogued(read_landed(spark, data_dir, "report_files"))
+    return catalogued(Inbox(spark, data_dir).files("report_files").where("advertiser_id IS NOT NULL"))
 
 
 def uncovered_ranges(downloads: DataFrame) -> DataFrame:

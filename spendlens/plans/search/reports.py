@@ -1,35 +1,66 @@
-"""The weekly paid-search reports. Cost per click is always a ratio of sums, never a mean of ratios."""
+"""The weekly paid-search reports.
+
+Cost per click is always a ratio of sums, never a mean of ratios. Without clicks it is null, or with
+``infinite_cpc`` what floating-point division gives.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.functions.weeks import WEEK
-from spendlens.operators.search import account_report, search_rows, tactic_report
+from spendlens.operators.search import (
+    ACCOUNT,
+    account_report,
+    local_accounts,
+    search_rows,
+    tactic_report,
+    weekly_performance,
+    with_infinite_cpc,
+)
+from spendlens.operators.selection import EVERYTHING, Selection
 from spendlens.plans.ingest.loads import load_search_workbooks
-from spendlens.sinks.reports import ACCOUNT_LAYOUT, TACTIC_LAYOUT, WORKBOOKS, publish
+from spendlens.sinks.reports import ACCOUNT_LAYOUT, TACTIC_LAYOUT, WORKBOOKS, ReportLayout, publish
 from spendlens.sinks.tables import write_table
 from spendlens.sources.inbox import Inbox
-from spendlens.sources.tables import SEARCH_FEEDS, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, read_table, read_tables
 from spendlens.sources.workbooks import SEARCH_SHEETS, current_rows, layout_problems
 from spendlens.workspace import concurrently, job_folder
 
 
-def search_by_tactic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def search_by_tactic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = EVERYTHING,
+    infinite_cpc: bool = False,
+) -> DataFrame:
     """Weekly impressions, clicks, cost and cost per click by tactic, over both engines.
 
     Unmapped campaigns appear under a null tactic, and a campaign mapped twice counts twice. Writes
     one workbook per advertiser.
     """
     engine_a, engine_b, campaign_map = read_tables(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
-    report = tactic_report(search_rows(engine_a, engine_b), campaign_map)
+    report = tactic_report(selection.of_feed(search_rows(engine_a, engine_b)), selection.of_advertisers(campaign_map))
+    report = with_infinite_cpc(report) if infinite_cpc else report
     return publish(report, job_folder(spark, output_dir, "search_by_tactic"), TACTIC_LAYOUT, [WORKBOOKS])
 
 
-def search_by_account(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def search_by_account(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = EVERYTHING,
+    infinite_cpc: bool = False,
+) -> DataFrame:
     """Weekly performance of each advertiser's local account on engine A.
 
     Writes one workbook per advertiser.
     """
-    report = account_report(*read_tables(spark, data_dir, "search_a_daily", "advertisers"))
+    engine_a, advertisers = read_tables(spark, data_dir, "search_a_daily", "advertisers")
+    report = account_report(selection.of_feed(engine_a), advertisers)
+    report = with_infinite_cpc(report) if infinite_cpc else report
     return publish(report, job_folder(spark, output_dir, "search_by_account"), ACCOUNT_LAYOUT, [WORKBOOKS])
 
 
@@ -43,17 +74,54 @@ def workbook_reports(records: DataFrame) -> DataFrame:
     return report.select(*key, *report.drop(*key).columns)
 
 
-def search_from_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _publish_per_workbook(
+    report: DataFrame, records: DataFrame, folder: str, layout: ReportLayout, *needed_sheets: str
+) -> DataFrame:
+    problems = layout_problems(records, {name: SEARCH_SHEETS[name] for name in needed_sheets})
+    steps = [
+        lambda: publish(report, folder, layout, [WORKBOOKS], workbook_per="file_id"),
+        lambda: write_table(problems.where("problem = 'missing_sheet'").drop("header"), folder, "missing_sheets"),
+    ]
+    return concurrently(report.sparkSession, steps)[0]
+
+
+def search_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    advertiser_folders: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Turn each three-sheet search workbook into its weekly report by tactic.
 
     Writes one report workbook per input workbook, sets unreadable ones aside and lists
     ``missing_sheets``, which count as empty.
     """
     folder = job_folder(spark, output_dir, "search_from_workbooks")
-    records = load_search_workbooks(Inbox(spark, data_dir), folder)
-    missing = layout_problems(records, SEARCH_SHEETS).where("problem = 'missing_sheet'").drop("header")
-    steps = [
-        lambda: publish(workbook_reports(records), folder, TACTIC_LAYOUT, [WORKBOOKS], workbook_per="file_id"),
-        lambda: write_table(missing, folder, "missing_sheets"),
-    ]
-    return concurrently(spark, steps)[0]
+    records = load_search_workbooks(Inbox(spark, data_dir, advertiser_folders), folder)
+    return _publish_per_workbook(workbook_reports(records), records, folder, TACTIC_LAYOUT, *SEARCH_SHEETS)
+
+
+def search_account_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    account: str | None = None,
+    infinite_cpc: bool = False,
+    advertiser_folders: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Turn each search workbook into the weekly report of one account on engine A.
+
+    That is ``account``, or if none is given each advertiser's local account. Writes one report
+    workbook per input workbook that has rows of it, sets unusable ones aside and lists
+    ``missing_sheets``.
+    """
+    folder = job_folder(spark, output_dir, "search_account_from_workbooks")
+    records = load_search_workbooks(Inbox(spark, data_dir, advertiser_folders), folder)
+    weeks = weekly_performance(current_rows(records).where("engine = 'a'"), ["file_id", *ACCOUNT])
+    if account is None:
+        weeks = weeks.join(local_accounts(read_table(spark, data_dir, "advertisers")), list(ACCOUNT), "left_semi")
+    else:
+        weeks = weeks.where(F.col("account") == account)
+    report = weeks.select("file_id", *WEEK, *ACCOUNT, "impressions", "clicks", "cost", "cpc")
+    report = with_infinite_cpc(report) if infinite_cpc else report
+    return _publish_per_workbook(report, records, folder, ACCOUNT_LAYOUT, "Engine A")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.measures import or_zero
 from spendlens.operators.spend import spend_tally, supplier_report
+from spendlens.plans.spend.by_kind import ROLLUPS, asking_for
 from spendlens.plans.spend.reports import REPORT_KINDS
 from spendlens.sinks.incremental import read_if_present
 from spendlens.sinks.reports import SPEND_LAYOUT, write_files
@@ -17,9 +18,6 @@ from spendlens.workspace import concurrently, job_folder
 _REQUEST = ["advertiser_id", "report_kind"]
 _FINISHED = "advertiser_id bigint, total_spend double, report_rows bigint, null_spend_rows bigint, report_kind string"
 
-# The kinds whose weekly delivery is worked out, each with all the kinds that can be priced from it.
-_ROLLUPS = {"video": ("display", "budgeted", "video"), "package": ("package",)}
-
 
 def run_configured_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each advertiser's own kind of spend report and return the run's record.
@@ -38,12 +36,11 @@ def run_configured_reports(spark: SparkSession, data_dir: str, output_dir: str |
 
     def complete(rollup: str, kinds: list[str]) -> None:
         # Advertisers are picked after the rollup, so that daily rows are never shuffled by advertiser.
-        # Spark moves the pick down to the scans when the list is small enough to send to every task.
         weekly = REPORT_KINDS[rollup].variant.delivery(ad_server, verification)
-        delivery = write_table(_asking_for(kinds, weekly, pending), f"{folder}/staging", f"{rollup}_delivery")
+        delivery = write_table(asking_for(kinds, weekly, pending, "code"), f"{folder}/staging", f"{rollup}_delivery")
         concurrently(spark, [partial(_complete_kind, kind, pending, plan, delivery, folder) for kind in kinds])
 
-    due = {rollup: [kind for kind in kinds if kind in pending_kinds] for rollup, kinds in _ROLLUPS.items()}
+    due = {rollup: [kind for kind in kinds if kind in pending_kinds] for rollup, kinds in ROLLUPS.items()}
     concurrently(spark, [partial(complete, rollup, kinds) for rollup, kinds in due.items() if kinds])
 
     status = F.when(F.col("report_rows") > 0, "written").when(is_known, "empty").otherwise("skipped")
@@ -56,14 +53,10 @@ def _finished(spark: SparkSession, folder: str) -> DataFrame:
     return read_if_present(spark, f"{folder}/finished", _FINISHED)
 
 
-def _asking_for(kinds: list[str], rows: DataFrame, pending: DataFrame) -> DataFrame:
-    return rows.join(pending.where(F.col("report_kind").isin(kinds)), "advertiser_id", "left_semi")
-
-
 def _complete_kind(kind: str, pending: DataFrame, plan: DataFrame, delivery: DataFrame, folder: str) -> None:
     """Write and record the reports of all pending advertisers of one kind, as a single query."""
     variant, formats = REPORT_KINDS[kind]
-    lines = variant.lines(_asking_for([kind], plan, pending))
+    lines = variant.lines(asking_for([kind], plan, pending, "line_id"))
     report = write_table(supplier_report(lines, delivery, variant), f"{folder}/staging", kind)
     write_files(report, f"{folder}/{kind}", SPEND_LAYOUT, formats, keep_others=True)
 

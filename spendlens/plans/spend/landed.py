@@ -1,46 +1,128 @@
-"""Weekly supplier spend straight from the files that buyers and suppliers send."""
+"""Weekly supplier spend straight from the files that buyers and suppliers send.
+
+Only downloads that agree with their own total are billed from. Downloads overlap, so each placement
+and day counts from the newest file that holds it. A bad file never stops a job: it is set aside with
+a reason, as the ingest jobs do.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators.spend import spend_report
+from spendlens.functions.measures import or_zero
+from spendlens.functions.weeks import WEEK, week_end
+from spendlens.operators.delivery import verified_rows
+from spendlens.operators.spend import grouped_spend, supplier_report
+from spendlens.operators.variants import COMBINED, SpendVariant
+from spendlens.plans.history.plan_revisions import compared_revisions
 from spendlens.plans.ingest.loads import load_plans, load_report_checks, load_report_lines, load_verification_lines
+from spendlens.plans.spend.by_kind import publish_by_kind
 from spendlens.sinks.reports import CSV, SPEND_LAYOUT, WORKBOOKS, publish
 from spendlens.sources.ad_server_reports import sound_rows
 from spendlens.sources.inbox import Inbox
 from spendlens.sources.landed import from_newest_file, typed_rows
-from spendlens.sources.workbooks import current_rows
-from spendlens.workspace import concurrently, job_folder
+from spendlens.sources.tables import read_table
+from spendlens.sources.workbooks import BUDGET_MONTH, current_rows
+from spendlens.workspace import checkpointed, concurrently, job_folder
 
 PLACEMENT_DAY = ("advertiser_id", "report_date", "placement")
+_LEAST_CHANGE = 0.01
+
+
+class LandedSpend(NamedTuple):
+    """The records of all plan workbooks, and the rows of all sound delivery files."""
+
+    plan_records: DataFrame
+    served: DataFrame
+    verified: DataFrame
+
+    @classmethod
+    def load(cls, inbox: Inbox, folder: str) -> "LandedSpend":
+        """Decode the three kinds of file side by side, and store their content and quarantines below ``folder``."""
+
+        def served() -> DataFrame:
+            lines = load_report_lines(inbox, folder)
+            return sound_rows(lines, load_report_checks(lines, folder))
+
+        steps = [lambda: load_plans(inbox, folder), served, lambda: typed_rows(load_verification_lines(inbox, folder))]
+        return cls(*concurrently(inbox.spark, steps))
+
+    def current_plan(self) -> DataFrame:
+        """The lines of the newest readable revision of each plan, shaped like the plan table."""
+        return _as_plan(current_rows(self.plan_records))
 
+    def delivery(self, variant: SpendVariant) -> DataFrame:
+        """Weekly delivery from the newest file of each placement and day, with dates read as ``variant`` does."""
+        verified = verified_rows(self.verified.drop("report_date"), variant.read_date)
+        return variant.delivery(*(from_newest_file(rows, PLACEMENT_DAY) for rows in (self.served, verified)))
 
-def current_plan(records: DataFrame) -> DataFrame:
-    """The lines of the newest readable revision of each plan, shaped like the plan table."""
-    line_id = F.xxhash64("file_id", "sheet", "row_ord")
-    return current_rows(records).withColumns({"source_file": F.col("file_name"), "line_id": line_id})
 
+def _as_plan(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"source_file": F.col("file_id"), "line_id": F.xxhash64("file_id", "sheet", "row_ord")})
 
-def spend_from_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def spend_from_landed_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget_month: str = BUDGET_MONTH,
+    advertiser_folders: Mapping[str, int] | None = None,
+) -> DataFrame:
     """The combined spend report from plan workbooks, ad-server downloads and verification files.
 
-    Only downloads that agree with their own total are billed from. Downloads overlap, so each
-    placement and day counts from the newest file that holds it. A bad file never stops the job:
-    it is set aside with a reason, as the ingest jobs do. Writes CSV files and workbooks.
+    Writes CSV files and workbooks, and sets bad files and lines aside with a reason.
     """
     folder = job_folder(spark, output_dir, "spend_from_landed_files")
-    inbox = Inbox(spark, data_dir)
+    landed = LandedSpend.load(Inbox(spark, data_dir, advertiser_folders, budget_month), folder)
+    report = supplier_report(COMBINED.lines(landed.current_plan()), landed.delivery(COMBINED))
+    return publish(report, folder, SPEND_LAYOUT, (CSV, WORKBOOKS))
 
-    def plan() -> DataFrame:
-        return current_plan(load_plans(inbox, folder))
 
-    def ad_server() -> DataFrame:
-        lines = load_report_lines(inbox, folder)
-        return from_newest_file(sound_rows(lines, load_report_checks(lines, folder)), PLACEMENT_DAY)
+def run_reports_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheets: Sequence[str] | None = None,
+    budget_month: str = BUDGET_MONTH,
+    advertiser_folders: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Write each advertiser's own kind of spend report from its plan workbooks and delivery downloads.
 
-    def verification() -> DataFrame:
-        lines = load_verification_lines(inbox, folder)
-        return from_newest_file(typed_rows(lines), PLACEMENT_DAY)
+    ``sheets`` replaces each kind's own choice of plan sheets, CPA lines are charged from the planned
+    cost of ``budget_month``, and ``advertiser_folders`` gives the advertiser of each named folder of
+    files. Writes below ``<kind>``, with ``totals`` for package reports, and sets bad files and lines aside.
+    """
+    folder = job_folder(spark, output_dir, "run_reports_from_files")
+    requests = read_table(spark, data_dir, "advertisers")
+    landed = LandedSpend.load(Inbox(spark, data_dir, advertiser_folders, budget_month), folder)
+    return publish_by_kind(requests, landed.current_plan(), landed.delivery, folder, sheets)
 
-    report = spend_report(*concurrently(spark, [plan, ad_server, verification]))
-    return publish(report, folder, SPEND_LAYOUT, (CSV, WORKBOOKS))
+
+def revision_spend_changes(plan_records: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The supplier weeks that each revision prices differently from the one before. Each is priced only once."""
+    compared = checkpointed(compared_revisions(plan_records))
+    lines = typed_rows(plan_records).join(compared.select(F.col("source_id").alias("file_id")), "file_id", "left_semi")
+    reports = grouped_spend(COMBINED.lines(_as_plan(lines)), delivery, by=["file_id", "supplier"])
+    spend, is_new = F.col("spend"), F.col("is_new")
+    return (
+        reports.select(F.col("file_id").alias("source_id"), "supplier", *WEEK, spend)
+        .join(compared, "source_id")
+        .groupBy("file_id", "supplier", *WEEK, "advertiser_id", "previous_file_id", "landed_at")
+        .agg(F.max(F.when(~is_new, spend)).alias("old_spend"), F.max(F.when(is_new, spend)).alias("new_spend"))
+        .withColumn("spend_change", F.round(or_zero("new_spend") - or_zero("old_spend"), 6))
+        .where(F.abs("spend_change") >= _LEAST_CHANGE)
+        .withColumn("retroactive", week_end() < F.col("landed_at").cast("date"))
+        .drop("landed_at")
+    )
+
+
+def plan_revision_spend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each revision of a media plan changes weekly supplier spend.
+
+    Every run prices all delivery from the newest plan, so a revision also changes weeks that had
+    ended before it landed. Those are marked ``retroactive``.
+    """
+    landed = LandedSpend.load(Inbox(spark, data_dir), job_folder(spark, None, "plan_revision_spend_impact"))
+    return revision_spend_changes(landed.plan_records, landed.delivery(COMBINED))

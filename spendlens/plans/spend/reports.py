@@ -2,25 +2,29 @@
 
 Each prices every plan line in every week in which its advertiser had any delivery, and sums by
 supplier. They differ in the sheets they read, the methods they know and how they treat gaps; see
-:mod:`spendlens.operators.variants`.
+:mod:`spendlens.operators.variants`. A ``selection`` narrows any of them to some advertisers or days.
 """
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators.delivery import feed_rows
-from spendlens.operators.spend import spend_report, total_spend_by_level
+from spendlens.operators.delivery import VERIFICATION, feed_rows, weekly_delivery
+from spendlens.operators.joins import salted_join
+from spendlens.operators.selection import EVERYTHING, Selection
+from spendlens.operators.spend import spend_report, supplier_report, total_spend_by_level
 from spendlens.operators.variants import BUDGETED, COMBINED, DISPLAY, PACKAGE, VIDEO, SpendVariant
 from spendlens.sinks.reports import CSV, SPEND_LAYOUT, WORKBOOKS, publish
 from spendlens.sinks.tables import write_table, write_weekly_table
 from spendlens.sources.tables import SPEND_INPUTS, read_tables
-from spendlens.workspace import concurrently, job_folder
+from spendlens.workspace import checkpointed, concurrently, job_folder
 
 log = logging.getLogger(__name__)
 
+_LISTED_SPELLINGS = 1000
+
 
 class ReportKind(NamedTuple):
     """How a report's spend is worked out, and which files it is published as."""
@@ -42,72 +46,94 @@ def _published(report: DataFrame, folder: str, kind: str) -> DataFrame:
     return publish(report, folder, SPEND_LAYOUT, REPORT_KINDS[kind].formats)
 
 
-def _report(spark: SparkSession, data_dir: str, variant: SpendVariant) -> DataFrame:
-    return spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS), variant)
+def _report(spark: SparkSession, data_dir: str, variant: SpendVariant, selection: Selection) -> DataFrame:
+    return spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS), variant, selection)
 
 
-def spend_combined(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spend_combined(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Weekly supplier spend for all advertisers and sheets, under all six cost methods.
 
     Lines that cannot be priced are left out of ``spend`` and counted in ``unpriced_lines``.
     Writes ``report``, a table with a folder per week.
     """
     folder = job_folder(spark, output_dir, "spend_combined")
-    return write_weekly_table(_report(spark, data_dir, COMBINED), folder, "report")
+    return write_weekly_table(_report(spark, data_dir, COMBINED, selection), folder, "report")
 
 
-def spend_display(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spend_display(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Weekly supplier spend of sheets ``2h`` and ``q4``, priced as CPMV, Flat or Free.
 
     One line that cannot be priced makes its supplier's week null. Writes CSV files and workbooks.
     """
     folder = job_folder(spark, output_dir, "spend_display")
-    return _published(_report(spark, data_dir, DISPLAY), folder, "display")
+    return _published(_report(spark, data_dir, DISPLAY, selection), folder, "display")
 
 
-def spend_budgeted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spend_budgeted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Weekly supplier spend of each plan's first sheet, with CPA lines charged from their budget.
 
     One line that cannot be priced makes its supplier's week null. Writes CSV files and workbooks.
     """
     folder = job_folder(spark, output_dir, "spend_budgeted")
-    return _published(_report(spark, data_dir, BUDGETED), folder, "budgeted")
+    return _published(_report(spark, data_dir, BUDGETED, selection), folder, "budgeted")
 
 
-def spend_video(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spend_video(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Weekly supplier spend of each plan's first sheet, with served impressions and completed views priced.
 
     A CPCV line without reported completions makes its supplier's week null. Writes workbooks.
     """
     folder = job_folder(spark, output_dir, "spend_video")
-    return _published(_report(spark, data_dir, VIDEO), folder, "video")
+    return _published(_report(spark, data_dir, VIDEO, selection), folder, "video")
 
 
-def spend_package(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spend_package(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Supplier spend per ISO week, matching placement numbers with package codes.
 
     Writes CSV files, the ``totals`` of :func:`spend_totals`, and ``undated_rows``: the feed rows
     that were left out because their date cannot be read.
     """
     folder = job_folder(spark, output_dir, "spend_package")
-    plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
+    plan, ad_server, verification = map(selection.of_advertisers, read_tables(spark, data_dir, *SPEND_INPUTS))
+    rows = PACKAGE.feed_rows(ad_server, verification, selection)
+    rows = rows.withColumn("unread", F.when(F.col("report_date").isNull(), F.struct("feed", "date_text")))
+    rollup = checkpointed(weekly_delivery(rows, PACKAGE.prices.measures, PACKAGE.weeks, also_by=["unread"]))
 
     def write_report() -> DataFrame:
-        report = _published(spend_report(plan, ad_server, verification, PACKAGE), folder, "package")
+        delivery = rollup.where("unread IS NULL AND code IS NOT NULL").drop("unread")
+        report = _published(supplier_report(PACKAGE.lines(plan), delivery, PACKAGE), folder, "package")
         write_table(total_spend_by_level(report), folder, "totals")
         return report
 
     def set_undated_aside() -> None:
-        rows = feed_rows(ad_server, verification, PACKAGE.ad_server_code_from, PACKAGE.read_date)
-        seen = Observation()
-        undated = rows.where("report_date IS NULL").observe(seen, F.count("*").alias("rows"))
-        write_table(undated, folder, "undated_rows")
-        if count := seen.get["rows"]:
+        spellings = rollup.where(F.col("unread.feed") == VERIFICATION).select("unread.date_text").distinct()
+        unread = _spelt_as(verification, spellings).withColumn("report_date", F.lit(None).cast("date"))
+        undated = selection.of_feed(feed_rows(ad_server.where("report_date IS NULL"), unread, "package"))
+        if count := write_table(undated, folder, "undated_rows").count():
             log.warning("%d feed rows have no readable date; see %s/undated_rows", count, folder)
 
     return concurrently(spark, [write_report, set_undated_aside])[0]
 
 
-def spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _spelt_as(verification: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The rows whose ``date_text`` is null or among ``spellings``. A short list lets the scan skip all others."""
+    listed = [row.date_text for row in spellings.dropna().take(_LISTED_SPELLINGS + 1)]
+    if len(listed) <= _LISTED_SPELLINGS:
+        return verification.where(F.col("date_text").isNull() | F.col("date_text").isin(listed))
+    among = salted_join(verification, spellings, ["date_text"], ["placement", "media_property"], "left_semi")
+    return verification.where("date_text IS NULL").unionByName(among)
+
+
+def spend_totals(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The package report's spend over all weeks, per supplier, per advertiser and overall."""
-    return total_spend_by_level(_report(spark, data_dir, PACKAGE))
+    return total_spend_by_level(_report(spark, data_dir, PACKAGE, selection))

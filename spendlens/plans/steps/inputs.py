@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.functions.weeks import week_of
 from spendlens.operators.delivery import verified_rows
 from spendlens.operators.frames import conform, drop_leading, stack
-from spendlens.operators.search import ENGINE_B_NAMES, local_accounts, search_rows
+from spendlens.operators.joins import salted_join
+from spendlens.operators.search import ACCOUNT, ENGINE_B_NAMES, local_accounts, search_rows
 from spendlens.sources.inbox import Inbox
 from spendlens.sources.landed import typed_rows
 from spendlens.sources.tables import SEARCH_FEEDS, read_table, read_tables
@@ -42,7 +43,7 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows behind the account report. A null account equals nothing."""
     engine_a, advertisers = read_tables(spark, data_dir, "search_a_daily", "advertisers")
-    return engine_a.join(local_accounts(advertisers), ["advertiser_id", "account"], "left_semi")
+    return salted_join(engine_a, local_accounts(advertisers), ACCOUNT, ["campaign", "report_date"], "left_semi")
 
 
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

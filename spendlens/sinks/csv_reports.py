@@ -31,18 +31,19 @@ def write_csv(
 ) -> str:
     """Write ``folder/csv/advertiser_id=<id>/`` for each advertiser and return ``folder/csv``.
 
-    Rows follow ``order``, nulls last, through an advertiser's files taken by name. Each advertiser
-    gets a single file if all fit in one. Otherwise the report is cut into ranges, so that a large
-    advertiser is written by many tasks. The report is read more than once and should be stored.
+    Rows follow ``order``, nulls last, through an advertiser's files taken by name. An advertiser
+    with at most ``rows_per_file`` rows gets a single file, whatever the others have. A larger one is
+    cut into ranges that many tasks write. The report is read more than once and should be stored.
     """
     path = f"{folder}/csv"
-    ordering = ["advertiser_id", *map(F.asc_nulls_last, order)]
-    if report.groupBy("advertiser_id").count().where(F.col("count") > rows_per_file).isEmpty():
-        dealt = report.repartition(writer_count(report), "advertiser_id")
-    else:
-        dealt = report.repartitionByRange(writer_count(report), *ordering)
+    sizes = report.groupBy("advertiser_id").count()
+    large = sizes.where(F.col("count") > rows_per_file).agg(F.collect_list("advertiser_id")).scalar()
+    cut_by = (F.when(F.col("is_large"), F.col(name)).asc_nulls_last() for name in order)
     (
-        dealt.sortWithinPartitions(*ordering)
+        report.withColumn("is_large", F.array_contains(large, F.col("advertiser_id")))
+        .repartitionByRange(writer_count(report), "advertiser_id", *cut_by)
+        .drop("is_large")
+        .sortWithinPartitions("advertiser_id", *map(F.asc_nulls_last, order))
         .write.partitionBy("advertiser_id")
         .options(**_DIALECT, maxRecordsPerFile=rows_per_file)
         .option("partitionOverwriteMode", "dynamic" if keep_other_advertisers else "static")

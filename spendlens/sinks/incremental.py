@@ -4,17 +4,19 @@ One job at a time may write to a table. It may be stopped at any point and start
 """
 
 from collections.abc import Callable, Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens import storage
-from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches, parts_by_month
+from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches, rows_of
 from spendlens.sinks.tables import write_table
-from spendlens.workspace import cached
 
-PART = "part"
+# Layers of a merged table are folded when this many are of about one size.
+_LAYERS_PER_FOLD = 6
 
 
 class ChangedSettingError(ValueError):
@@ -33,16 +35,6 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
             )
 
 
-def hash_part(keys: Sequence[str], parts: int) -> Column:
-    """A fixed number of partitions, for rows whose key holds no date to partition by."""
-    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
-
-
-def parts_of(rows: DataFrame, part: Column) -> list[int]:
-    """The partitions that rows fall into. There are few: months, or a fixed number."""
-    return rows.agg(F.collect_set(part)).first()[0]
-
-
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table, which is empty if nothing has been written to it yet."""
     fields = StructType.fromDDL(schema)
@@ -83,90 +75,97 @@ class BatchLog:
         storage.touch(self._spark, f"{self.folder}/{name}")
 
 
+class _Version(NamedTuple):
+    """A state of a merged table: its place in the table's life, its layers from the oldest, and the batch it added."""
+
+    number: int
+    layers: tuple[int, ...]
+    batch: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Version":
+        batch, number, layers = name.rsplit("@", 2)
+        return cls(int(number), tuple(map(int, layers.split("+"))), batch)
+
+    @property
+    def name(self) -> str:
+        return f"{self.batch}@{self.number}@{'+'.join(map(str, self.layers))}"
+
+
 class MergedTable:
-    """The table ``folder/table``, in which each batch is merged with the partitions it touches.
+    """A table below ``folder`` to which a batch adds a layer of its own size. The layers are merged when read.
 
-    ``combine`` gets the stored and the new rows together and returns the rows to keep. ``part``
-    must depend on a row's key alone. Merged partitions are staged in full before any replaces a
-    stored one, so a stop midway is mended by publishing the staged rows again, never by merging
-    twice. That makes even additive merges safe to restart.
+    ``combine`` gets the rows of any consecutive batches, or what it has made of some before, and
+    returns the rows to keep. Once several of the newest layers are of about one size they are folded
+    into one. So there are few layers, and a row is rewritten only a logarithmic number of times.
+
+    A new layer is written to a folder that the table does not use, and comes into force with one
+    empty file that names the batch and all current layers. A stop at any point therefore leaves
+    the batch either wholly applied or not at all, which makes even additive merges safe to restart.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        part: Column,
-        combine: Callable[[DataFrame], DataFrame],
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
         self.folder = folder
         self._spark = spark
-        self._columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, {PART} int"
-        self._part = part
+        self._schema = StructType.fromDDL(schema)
         self._combine = combine
-        self._staged = BatchLog(spark, f"{folder}/staged_batches")
-        self._applied = BatchLog(spark, f"{folder}/applied_batches")
-
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        return self._read("table").drop(PART)
-
-    def merge(self, name: str, changes: DataFrame, parts: Sequence[int] | None = None) -> None:
-        """Apply the batch ``name`` unless that has been done. Pass its ``parts`` if they are known."""
-        applied = self._finish_interrupted()
-        if name in applied:
+        self._log = BatchLog(spark, f"{folder}/applied_batches")
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or only those with one of these ``keys``, which spares merging the others."""
+        layers = self._versions()[-1].layers
+        rows = self._rows_in(layers)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self._combine(rows) if len(layers) > 1 else rows).select(*self._schema.names)
+
+    def merge(self, name: str, changes: DataFrame) -> None:
+        """Apply the batch ``name`` unless that has been done."""
+        *earlier, current = self._versions()
+        if any(version.batch == name for version in (*earlier, current)):
             return
-        changes = changes.select(*self._columns)
-        if not applied:
-            # The first load, usually the largest, has nothing to protect and skips the staging.
-            write_table(self._combined(changes), self.folder, "table", [PART])
-            self._applied.record(name)
-        elif parts is None:
-            with cached(changes):
-                self._stage_and_publish(name, changes, parts_of(changes, self._part))
-        else:
-            self._stage_and_publish(name, changes, parts)
+        kept = self._kept_apart(current.layers)
+        rows = changes.select(*self._schema.names)
+        if folded := current.layers[len(kept) :]:
+            rows = self._rows_in(folded).unionByName(rows)
+        layer = next(number for number in count() if number not in current.layers)
+        write_table(self._combine(rows).to(self._schema), f"{self.folder}/layers", str(layer))
+        self._log.record(_Version(current.number + 1, (*kept, layer), name).name)
 
     def merge_by_month(self, arrivals: DataFrame, fault: Column | None = None) -> None:
-        """Apply each month of ``arrivals`` that is new or has grown, oldest first.
+        """Apply each month of ``arrivals`` that is new or has changed, oldest first.
 
-        A grown month is applied whole, so ``combine`` must ignore rows that it has seen before.
+        A changed month is applied whole, so ``combine`` must ignore rows that it has seen before.
         The months are first split into ``folder/incoming``, to spare each one a scan of them all.
         Rows with a ``fault`` go to ``folder/quarantine`` instead, with that as their ``reason``.
         """
-        pending = self._applied.missing(monthly_batches(arrivals))
+        applied = {version.batch for version in self._versions()}
+        pending = [batch for batch in monthly_batches(arrivals) if batch.name not in applied]
         if not pending:
             return
-        incoming = write_table(arrivals.where(landed_in(pending)), self.folder, "incoming", [LANDED_MONTH])
+        incoming = write_table(rows_of(pending, arrivals), self.folder, "incoming", [LANDED_MONTH])
         if fault is not None:
             faulty = incoming.where(fault.isNotNull()).withColumn("reason", fault)
             write_table(faulty, self.folder, "quarantine", [LANDED_MONTH], keep_other_partitions=True)
             incoming = incoming.where(fault.isNull())
-        parts = parts_by_month(incoming, self._part)
         for batch in pending:
-            self.merge(batch.name, incoming.where(landed_in([batch])), parts.get(batch.month, []))
-
-    def _read(self, dataset: str) -> DataFrame:
-        return read_if_present(self._spark, f"{self.folder}/{dataset}", self._stored_schema)
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows).select(*self._columns, self._part.alias(PART))
-
-    def _finish_interrupted(self) -> set[str]:
-        """Publish a batch that was staged but not applied, and return the names of all applied ones."""
-        staged, applied = self._staged.names(), self._applied.names()
-        for name in staged - applied:
-            self._publish(name, self._read("staging"))
-        return staged | applied
-
-    def _stage_and_publish(self, name: str, changes: DataFrame, parts: Sequence[int]) -> None:
-        touched = self._read("table").where(F.col(PART).isin(list(parts))).drop(PART)
-        staged = write_table(self._combined(touched.unionByName(changes)), self.folder, "staging")
-        self._staged.record(name)
-        self._publish(name, staged)
-
-    def _publish(self, name: str, staged: DataFrame) -> None:
-        write_table(staged, self.folder, "table", [PART], keep_other_partitions=True)
-        self._applied.record(name)
+            self.merge(batch.name, incoming.where(landed_in([batch])))
+
+    def _versions(self) -> list[_Version]:
+        return [_Version(0, (), ""), *sorted(map(_Version.named, self._log.names()))]
+
+    def _paths(self, layers: Sequence[int]) -> list[str]:
+        return [f"{self.folder}/layers/{layer}" for layer in layers]
+
+    def _rows_in(self, layers: Sequence[int]) -> DataFrame:
+        if not layers:
+            return self._spark.range(0).to(self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*self._paths(layers))
+
+    def _kept_apart(self, layers: tuple[int, ...]) -> tuple[int, ...]:
+        """The layers that the next batch leaves alone. It folds from the first one that later ones outweigh."""
+        sizes = [storage.size_of(self._spark, path) for path in self._paths(layers)]
+        for first, size in enumerate(sizes):
+            if sum(sizes[first + 1 :]) >= (_LAYERS_PER_FOLD - 1) * size and len(sizes) - first >= _LAYERS_PER_FOLD:
+                return layers[:first]
+        return layers

@@ -12,7 +12,6 @@ from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -127,7 +126,7 @@ def _write_one(path: str, rows: Iterable[tuple], headers: Sequence[tuple[str, li
 @contextmanager
 def _appearing_whole(path: str) -> Iterator[BinaryIO]:
     """Write to a hidden draft and rename it, so that a lost or repeated task shows no partial file."""
-    file_system, final = _open_file_system(path)
+    file_system, final = storage.arrow_location(path)
     folder = final.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
@@ -139,11 +138,3 @@ def _appearing_whole(path: str) -> Iterator[BinaryIO]:
         file_system.delete_file(draft)
         raise
     file_system.move(draft, final)
-
-
-def _open_file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop spells it."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)

@@ -9,7 +9,7 @@ from spendlens.functions.columns import evaluated_once
 from spendlens.functions.dates import parse_clock_time, parse_either_order, parse_month_first
 from spendlens.functions.measures import or_zero, parse_count
 from spendlens.sources import csv_text
-from spendlens.sources.landed import FILE, Aliases, typed_rows
+from spendlens.sources.landed import FILE, NO_ADVERTISER, Aliases, typed_rows
 
 # The headers under which a download lists each column.
 HEADERS = {
@@ -58,7 +58,7 @@ def report_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
 def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE) -> DataFrame:
     """Check each file of :func:`report_lines` against its own header and total.
 
-    ``carry`` names the per-file columns to keep, among them ``file_id``.
+    ``carry`` names the per-file columns to keep, among them ``file_id`` and ``advertiser_id``.
     """
 
     def sum_over(record: str, count: str) -> Column:
@@ -71,7 +71,8 @@ def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE) -> DataFrame:
         **{f"total_{count}": sum_over("total", count) for count in _TOTALLED},
     }
     status = (
-        F.when(~F.col("has_header"), "no_header")
+        F.when(F.col("advertiser_id").isNull(), NO_ADVERTISER)
+        .when(~F.col("has_header"), "no_header")
         .when(F.expr("total_impressions IS NULL OR total_clicks IS NULL"), "no_total")
         .when(F.col("damaged_rows") > 0, "damaged")
         .when(F.expr("impressions <> total_impressions OR clicks <> total_clicks"), "mismatch")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ColumnOrName, as_column, evaluated_once
-from spendlens.sources.landed import Aliases
+from spendlens.sources.landed import NO_ADVERTISER, Aliases
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -80,8 +80,9 @@ def bound_lines(
     if total_label:
         record = record.when(F.col("line").startswith(total_label), "total")
     record = record.when(F.size("fields") == F.col("layout.field_count"), "row").otherwise("rejected")
+    of_whole_file = F.when(F.col("advertiser_id").isNull(), NO_ADVERTISER).otherwise("no_header")
     rejection = {
-        "reason": F.when(F.col("pos").isNull(), "no_header").otherwise("wrong_field_count"),
+        "reason": F.when(F.col("pos").isNull(), of_whole_file).otherwise("wrong_field_count"),
         "damaged_line": F.col("line"),
     }
     kept = [name for name in files.columns if name != "text"]

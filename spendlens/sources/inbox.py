@@ -1,23 +1,26 @@
 """The raw files of one data folder, read under the names that their senders use.
 
-Senders name their columns and sheets as they like, and a plan's budget column changes with the
-month. An optional ``aliases.json`` in the data folder says, per kind of file, which standard name
-each of theirs stands for::
+Senders name their columns and sheets as they like, and folders are often named after clients. An
+optional ``aliases.json`` in the data folder says, per kind of file, which standard name each of
+theirs stands for, and which advertiser each folder belongs to::
 
-    {"plan_workbooks": {"2018-03 - Planned Cost": "2017-10 - Planned Cost"},
-     "search_workbooks": {"Main engine": "Engine A"}}
+    {"verification_files": {"Agreed Billable Impressions": "Billable Impressions"},
+     "search_workbooks": {"Main engine": "Engine A"},
+     "advertiser_folders": {"north stores": 17}}
 """
 
 import json
+import re
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import storage
 from spendlens.sources import ad_server_reports, verification_files, workbooks
-from spendlens.sources.landed import read_landed
+from spendlens.sources.landed import Folders, read_landed
 
 ALIASES_FILE = "aliases.json"
+_FOLDERS = "advertiser_folders"
 
 _STANDARD_NAMES = {
     "report_files": set(chain(*ad_server_reports.HEADERS.values())),
@@ -28,16 +31,25 @@ _STANDARD_NAMES = {
 
 
 class Inbox:
-    """Finds each kind of landed file below ``data_dir`` and decodes it into records."""
+    """Finds each kind of landed file below ``data_dir`` and decodes it into records.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
+    ``folders`` go before those in the aliases file. Plans take their budgets from ``budget_month``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folders: Folders = None, budget_month: str = workbooks.BUDGET_MONTH
+    ):
+        if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", budget_month):
+            raise ValueError(f"The budget month must be written like {workbooks.BUDGET_MONTH}, not '{budget_month}'.")
+        self.spark = spark
         self._data_dir = data_dir
+        self._budget_month = budget_month
         self.aliases = _read_aliases(spark, f"{data_dir}/{ALIASES_FILE}")
+        self.folders = self.aliases.pop(_FOLDERS) | dict(folders or {})
 
     def files(self, kind: str) -> DataFrame:
         """The files of one kind with their bodies; see :func:`spendlens.sources.landed.read_landed`."""
-        return read_landed(self._spark, self._data_dir, kind)
+        return read_landed(self.spark, self._data_dir, kind, self.folders)
 
     def report_lines(self) -> DataFrame:
         """The lines of the ad-server downloads."""
@@ -50,19 +62,20 @@ class Inbox:
 
     def plan_records(self) -> DataFrame:
         """The sheets and rows of the media plans."""
-        return workbooks.plan_records(self.files("plan_workbooks"), self.aliases["plan_workbooks"])
+        return workbooks.plan_records(self.files("plan_workbooks"), self.aliases["plan_workbooks"], self._budget_month)
 
     def search_records(self) -> DataFrame:
         """The sheets and rows of the search workbooks."""
         return workbooks.search_records(self.files("search_workbooks"), self.aliases["search_workbooks"])
 
 
-def _read_aliases(spark: SparkSession, path: str) -> dict[str, dict[str, str]]:
+def _read_aliases(spark: SparkSession, path: str) -> dict[str, dict]:
     """The aliases of every kind of file. A mistyped name fails here rather than leaving a column null."""
     given = json.loads(spark.read.text(path, wholetext=True).first()[0]) if storage.exists(spark, path) else {}
+    folders = {name: int(advertiser) for name, advertiser in given.pop(_FOLDERS, {}).items()}
     for kind, aliases in given.items():
         if kind not in _STANDARD_NAMES:
             raise ValueError(f"{path} names '{kind}'; the kinds of file are {', '.join(_STANDARD_NAMES)}.")
         if unknown := set(aliases.values()) - _STANDARD_NAMES[kind]:
             raise ValueError(f"{path} maps to {sorted(unknown)}; {kind} know {sorted(_STANDARD_NAMES[kind])}.")
-    return {kind: given.get(kind, {}) for kind in _STANDARD_NAMES}
+    return {kind: given.get(kind, {}) for kind in _STANDARD_NAMES} | {_FOLDERS: folders}

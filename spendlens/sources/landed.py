@@ -2,11 +2,14 @@
 
 The decoders of all formats label what they find in a column ``record``: ``row`` for a typed row,
 ``rejected`` for a line or file that is unusable for some ``reason``, and ``file`` or ``sheet`` for
-what is known apart from any row.
+what is known apart from any row. A file that belongs to no known advertiser has a null
+``advertiser_id`` and no body, and is rejected as ``no_advertiser``.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -16,48 +19,74 @@ from spendlens.sources.tables import SCHEMAS, read_table, stream_reader, stream_
 
 FILE = ("file_id", "advertiser_id", "file_name", "landed_at")
 FILE_NAME = ("advertiser_id", "file_name")
-UNASSIGNED_ADVERTISER = 0
+NO_ADVERTISER = "no_advertiser"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A sender's own names for columns and sheets, each with the standard name that it stands for.
 type Aliases = Mapping[str, str] | None
+# The names of advertisers' folders, each with its advertiser's id.
+type Folders = Mapping[str, int] | None
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_landed(spark: SparkSession, data_dir: str, name: str, folders: Folders = None) -> DataFrame:
     """The landed files of one kind: the table ``name``, or else the folder ``<data_dir>/<name>``.
 
-    In a folder, the first subfolder names the advertiser, as ``17`` or ``advertiser_id=17``; deeper
-    ones may hold resent files of the same name. A file landed when it was last modified, in UTC,
-    and its id is a hash of its place in the folder. Empty files are not seen.
+    In a folder, the first subfolder names the advertiser, as ``17``, as ``advertiser_id=17`` or by
+    one of the ``folders``; deeper ones may hold resent files of the same name. A file landed when it
+    was last modified, in UTC, and its id is a hash of its place in the folder.
     """
     if _is_table(spark, data_dir, name):
         return spread(read_table(spark, data_dir, name))
-    return spread(_files_in_folder(spark, spark.read, data_dir, name))
+    found = _scan(spark.read, data_dir, name)
+    return spread(_as_landed(found.unionByName(_passed_over(found)), data_dir, name, folders))
 
 
-def stream_landed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_landed` as a stream. In a folder, a file must appear whole and is read only once."""
+def stream_landed(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, folders: Folders = None
+) -> DataFrame:
+    """:func:`read_landed` as a stream, without the :func:`empty_files`. A file must appear whole and is read once."""
     if _is_table(spark, data_dir, name):
         return stream_table(spark, data_dir, name, files_per_batch)
-    return _files_in_folder(spark, stream_reader(spark, _BINARY_FILE, files_per_batch), data_dir, name)
+    found = _scan(stream_reader(spark, _BINARY_FILE, files_per_batch), data_dir, name)
+    return _as_landed(found, data_dir, name, folders)
+
+
+def empty_files(spark: SparkSession, data_dir: str, name: str, folders: Folders = None) -> DataFrame | None:
+    """The files of no bytes that :func:`read_landed` finds in a folder; None if the files lie in a table."""
+    if _is_table(spark, data_dir, name):
+        return None
+    return _as_landed(_passed_over(_scan(spark.read, data_dir, name)), data_dir, name, folders)
 
 
 def _is_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return storage.exists(spark, table_path(data_dir, name)) or not storage.is_folder(spark, f"{data_dir}/{name}")
 
 
-def _files_in_folder(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str
-) -> DataFrame:
-    folder, as_text = f"{data_dir}/{name}", SCHEMAS[name].endswith("body string")
-    depth = storage.qualified(spark, folder).count("/") + 1
+def _scan(reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
+    return reader.load(f"{data_dir}/{name}", format="binaryFile", recursiveFileLookup=True)
+
+
+def _passed_over(found: DataFrame) -> DataFrame:
+    """Rows for the empty files, which Spark lists but does not scan. It does not tell when they landed."""
+    listed = found.sparkSession.createDataFrame(pa.table({"path": pa.array(storage.files_of(found), pa.string())}))
+    unseen = listed.join(found.select("path"), "path", "left_anti")
+    return unseen.selectExpr("path", "timestamp(NULL) AS modificationTime", "0L AS length", "X'' AS content")
+
+
+def _as_landed(found: DataFrame, data_dir: str, name: str, folders: Folders) -> DataFrame:
+    depth = storage.qualified(found.sparkSession, f"{data_dir}/{name}").count("/") + 1
     place = F.split("path", "/", depth + 1)[depth]
-    advertiser = F.regexp_extract(place, r"^(?:advertiser_id=)?(-?\d+)/", 1).try_cast("bigint")
+    subfolder = F.regexp_extract(place, "^([^/]*)/", 1)
+    by_name = F.from_json(F.lit(json.dumps(dict(folders or {}))), "map<string, bigint>")
+    by_number = F.regexp_extract(subfolder, r"^(?:advertiser_id=)?(-?\d+)\z", 1).try_cast("bigint")
+    advertiser = F.coalesce(F.try_element_at(by_name, subfolder), by_number)
     since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
-    body = F.make_valid_utf8(F.col("content").cast("string")) if as_text else F.col("content")
-    return reader.load(folder, format="binaryFile", recursiveFileLookup=True).select(
+    body = F.when(advertiser.isNotNull(), F.col("content"))
+    if SCHEMAS[name].endswith("body string"):
+        body = F.make_valid_utf8(body.cast("string"))
+    return found.select(
         F.xxhash64(place).alias("file_id"),
-        F.coalesce(advertiser, F.lit(UNASSIGNED_ADVERTISER)).alias("advertiser_id"),
+        advertiser.alias("advertiser_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("landed_at"),
         body.alias("body"),

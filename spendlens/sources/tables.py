@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from spendlens import storage
-from spendlens.operators.frames import require_columns
+from spendlens.sources.footers import require_columns_in_every_file
 from spendlens.workspace import concurrently
 
 _LANDED_FILE = "file_id bigint, advertiser_id bigint, file_name string, landed_at timestamp_ntz"
@@ -32,6 +32,14 @@ SCHEMAS = {
         advertiser_id bigint, report_date date, campaign string, impr bigint, clicks bigint, spend double,
         landed_at timestamp_ntz""",
     "campaign_tactics": "advertiser_id bigint, campaign string, tactic string",
+    "market_media_weekly": "advertiser_id bigint, market string, week_start date, supplier string, spend double",
+    "market_search_weekly": """
+        advertiser_id bigint, market string, week_start date, brand_clicks bigint, generic_clicks bigint""",
+    "exchange_daily": """
+        advertiser_id bigint, report_date date, site string, placement string, impressions bigint, clicks bigint,
+        video_completions bigint, billable_impressions bigint""",
+    "traffic_audits": """
+        audit_id bigint, advertiser_id bigint, site string, code string, audited_on date, verdict string""",
     "report_files": f"{_LANDED_FILE}, body string",
     "verification_files": f"{_LANDED_FILE}, body string",
     "plan_workbooks": f"{_LANDED_FILE}, body binary",
@@ -49,15 +57,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table in its declared schema.
-
-    The stored columns are checked first, because Spark would fill a missing one with nulls and
-    the reports would then quietly show no spend.
-    """
+    """A table in its declared schema. It fails, naming file and column, if any of its files lacks part of that."""
     schema = StructType.fromDDL(SCHEMAS[name])
-    stored = spark.read.parquet(table_path(data_dir, name))
-    require_columns(stored, schema.names, f"Table {name}")
-    return stored.to(schema)
+    table = spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
+    require_columns_in_every_file(table, f"Table {name}")
+    return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -72,7 +76,7 @@ def stream_reader(spark: SparkSession, schema: StructType | str, files_per_batch
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of the Parquet files that arrive in it, in its declared schema."""
+    """A table as a stream of the Parquet files that arrive in it, in its declared schema. It may start empty."""
     schema = read_table(spark, data_dir, name).schema
     # A single file can be streamed only as a pattern, but a pattern would hide a folder's partitions.
     source = name if storage.is_folder(spark, table_path(data_dir, name)) else f"{{{name}}}"

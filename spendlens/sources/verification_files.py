@@ -22,9 +22,10 @@ ROW_COLUMNS = ("file_id", "line_no", "advertiser_id", *HEADERS)
 
 
 def verification_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
-    """The lines of each file, typed; see :func:`csv_text.bound_lines`."""
+    """The lines of each file, typed, with ``date_text`` as it was written; see :func:`csv_text.bound_lines`."""
     tables = files.withColumns({"text": csv_text.plain_text("body"), "line_no": F.lit(1)}).drop("body")
     typed = {
+        "date_text": F.col("report_date"),
         "report_date": parse_month_first("report_date"),
         "billable_impressions": parse_count("billable_impressions"),
     }

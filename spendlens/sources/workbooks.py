@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from spendlens.functions.dates import parse_year_first
 from spendlens.functions.measures import parse_decimal
 from spendlens.sources import xlsx
-from spendlens.sources.landed import FILE, FILE_NAME, Aliases, newest_files, typed_rows
+from spendlens.sources.landed import FILE, FILE_NAME, NO_ADVERTISER, Aliases, newest_files, typed_rows
 
 
 class SheetColumn(NamedTuple):
@@ -27,6 +27,9 @@ class SheetColumn(NamedTuple):
     kind: str
 
 
+BUDGET_MONTH = "2017-10"
+_BUDGET_HEADER = "{month} - Planned Cost"
+
 # The sheets and columns of the two kinds of workbook.
 PLAN_COLUMNS = {
     "line_name": SheetColumn("Name", "string"),
@@ -39,7 +42,7 @@ PLAN_COLUMNS = {
     "flight_end": SheetColumn("Flight end date", "date"),
     "campaign_start": SheetColumn("Campaign flight start date", "date"),
     "campaign_end": SheetColumn("Campaign flight end date", "date"),
-    "month_cost": SheetColumn("2017-10 - Planned Cost", "double"),
+    "month_cost": SheetColumn(_BUDGET_HEADER.format(month=BUDGET_MONTH), "double"),
 }
 PLAN_SHEETS = {"2h": PLAN_COLUMNS, "q4": PLAN_COLUMNS}
 SEARCH_SHEETS = {
@@ -68,7 +71,6 @@ _RECORD = """
     reason string, sheet string, sheet_no int, headers array<string>, row_ord bigint, from_1904 boolean,
     texts array<string>, numeric array<boolean>"""
 _RECORDS_PER_BATCH = 4096
-_LAST_DATE_SERIAL = 2_957_003
 
 type Layout = Mapping[str, SheetColumn]
 
@@ -115,17 +117,21 @@ def workbook_records(
     schema = StructType.fromDDL(_RECORD)
     arrow_schema = to_arrow_schema(schema)
 
-    def decode_file(file: dict) -> Iterator[dict]:
-        try:
-            records = list(_records(file.pop("body"), wanted, key_header, aliases or {}))
-        except xlsx.UNREADABLE as error:
-            records = [{"record": "rejected", "reason": f"unreadable: {error}"}]
-        return (file | record for record in records)
+    def decode_file(file: dict) -> list[pa.RecordBatch]:
+        """A workbook counts only if all of it can be read, so its records are held back, as compact batches."""
+        reason = NO_ADVERTISER
+        if file["advertiser_id"] is not None:
+            records = (file | record for record in _records(file.pop("body"), wanted, key_header, aliases or {}))
+            try:
+                return [pa.RecordBatch.from_pylist(some, arrow_schema) for some in batched(records, _RECORDS_PER_BATCH)]
+            except xlsx.UNREADABLE as error:
+                reason = f"unreadable: {error}"
+        return [pa.RecordBatch.from_pylist([file | {"record": "rejected", "reason": reason}], arrow_schema)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for file in batch.to_pylist() for record in decode_file(file))
-        for chunk in batched(records, _RECORDS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from decode_file(*batch.slice(row, 1).to_pylist())
 
     return files.select(*FILE, "body").mapInArrow(decode, schema)
 
@@ -142,7 +148,8 @@ def typed_cell(place: int, kind: str) -> Column:
         # Reading the text first keeps counts exact that a double cannot hold.
         return F.when(number == F.rint(number), F.coalesce(text.try_cast(kind), number.try_cast(kind)))
     day_zero = F.expr("IF(from_1904, DATE '1904-01-01', DATE '1899-12-30')")
-    serial = F.when(number.between(0, _LAST_DATE_SERIAL), number.cast("int"))
+    last_serial = F.datediff(F.expr("DATE '9999-12-31'"), day_zero)
+    serial = F.when((number >= 0) & (number < last_serial + 1), number.cast("int"))
     return F.when(is_numeric, F.date_add(day_zero, serial)).otherwise(parse_year_first(text))
 
 
@@ -155,12 +162,13 @@ def headers_of(*layouts: Layout) -> list[str]:
     return list(dict.fromkeys(header for layout in layouts for header, _ in layout.values()))
 
 
-def plan_records(files: DataFrame, aliases: Aliases = None) -> DataFrame:
+def plan_records(files: DataFrame, aliases: Aliases = None, budget_month: str = BUDGET_MONTH) -> DataFrame:
     """:func:`workbook_records` of media plans, with typed rows from each sheet that names its lines."""
-    wanted = headers_of(PLAN_COLUMNS)
+    layout = PLAN_COLUMNS | {"month_cost": SheetColumn(_BUDGET_HEADER.format(month=budget_month), "double")}
+    wanted = headers_of(layout)
     return (
-        workbook_records(files, wanted, PLAN_COLUMNS["line_name"].header, aliases)
-        .withColumns(_typed_columns(PLAN_COLUMNS, wanted))
+        workbook_records(files, wanted, layout["line_name"].header, aliases)
+        .withColumns(_typed_columns(layout, wanted))
         .drop("texts", "numeric", "from_1904")
     )
 
@@ -228,7 +236,8 @@ def layout_problems(records: DataFrame, sheets: Mapping[str, Layout]) -> DataFra
         .select(
             "*",
             F.inline(
-                F.when(~F.col("readable"), problems("unreadable", no_header))
+                F.when(F.col("advertiser_id").isNull(), problems(NO_ADVERTISER, no_header))
+                .when(~F.col("readable"), problems("unreadable", no_header))
                 .when(found.isNull(), problems("missing_sheet", no_header))
                 .otherwise(sheet_problems)
             ),

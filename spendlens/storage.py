@@ -1,6 +1,10 @@
 """The few folder operations that jobs need, on whatever file system the session is set up for."""
 
-from pyspark.sql import SparkSession
+import re
+from urllib.parse import quote, unquote
+
+from pyarrow import ArrowException, fs
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,3 +42,36 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be seen half-written."""
     file_system, location = _locate(spark, path)
     file_system.create(location, True).close()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def files_of(table: DataFrame) -> list[str]:
+    """The files that Spark has listed for a table, empty ones too, spelt as :func:`qualified` does."""
+    return [unquote(file).replace(":///", ":/", 1) for file in table.inputFiles()]
+
+
+def as_pattern(path: str) -> str:
+    """A pattern for Spark's readers that matches just ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a :func:`qualified` one. This is how Python reaches a file within a task."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@=')}")
+
+
+def arrow_can_open(path: str) -> bool:
+    """Whether Arrow is set up for the store that holds the file ``path``."""
+    try:
+        file_system, place = arrow_location(path)
+        return file_system.get_file_info(place).is_file
+    except (ArrowException, OSError):
+        return False

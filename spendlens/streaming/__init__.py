@@ -1,8 +1,8 @@
 """Jobs that follow the feeds as their files arrive, with Structured Streaming.
 
 Rows land weeks late and none may be dropped, so no watermark could ever clear a state store. The
-state is therefore the stored result itself, and a micro-batch reads and rewrites only the
-partitions that it touches.
+state is therefore the stored result itself, to which a micro-batch adds a layer of its own size; see
+:class:`spendlens.sinks.incremental.MergedTable`.
 
 A job handles all files that have arrived, at most ``files_per_batch`` of each feed at a time, and
 returns its table. Calling it again with the same ``output_dir`` carries on where it left off,

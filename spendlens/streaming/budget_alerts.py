@@ -7,7 +7,7 @@ back in time, the codes concerned are worked out again from the log of all arriv
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import hour_number
@@ -17,7 +17,7 @@ from spendlens.operators.frames import stack
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.media_plan import booked_lines
 from spendlens.operators.running import magnitude_block, running_min, running_sum, with_running
-from spendlens.sinks.incremental import MergedTable, append_batch, hash_part, pin_settings, read_appended
+from spendlens.sinks.incremental import MergedTable, append_batch, pin_settings, read_appended
 from spendlens.sources.tables import read_table, stream_table
 from spendlens.streaming.runner import catch_up
 from spendlens.workspace import job_folder
@@ -26,7 +26,7 @@ _UNITS = "advertiser_id bigint, code string, landed_at timestamp_ntz, units bigi
 _WATCH = ("line_id", "threshold_pct", "advertiser_id", "planned_cost")
 _ALERTS = """
     line_id bigint, threshold_pct int, advertiser_id bigint, alert_at timestamp_ntz, spend_at_alert double,
-    planned_cost double, reworked boolean"""
+    planned_cost double, reworked boolean, batch_id bigint"""
 
 
 def watched_thresholds(plan: DataFrame, percentages: Sequence[int]) -> DataFrame:
@@ -61,12 +61,15 @@ def first_crossings(watches: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _standing_alerts(rows: DataFrame) -> DataFrame:
-    """Per watch, the result of working it out again if there is one, else its earliest alert."""
-    best = F.min(F.struct(~F.col("reworked"), F.col("alert_at").isNull(), "alert_at", "spend_at_alert"))
+    """Per watch, its earliest alert since it was last worked out again. It has at most a row in each layer."""
+    last_rework = F.max(F.when(F.col("reworked"), F.col("batch_id"))).over(Window.partitionBy(*_WATCH))
+    earliest = F.min(F.when(F.col("alert_at").isNotNull(), F.struct("alert_at", "spend_at_alert")))
     return (
-        rows.groupBy(*_WATCH)
-        .agg(best.alias("best"))
-        .select(*_WATCH, "best.alert_at", "best.spend_at_alert", F.lit(False).alias("reworked"))
+        rows.withColumn("last_rework", last_rework)
+        .where("last_rework IS NULL OR batch_id >= last_rework")
+        .groupBy(*_WATCH)
+        .agg(earliest.alias("earliest"), F.bool_or("reworked").alias("reworked"), F.max("batch_id").alias("batch_id"))
+        .select(*_WATCH, "earliest.*", "reworked", "batch_id")
     )
 
 
@@ -96,24 +99,24 @@ def stream_budget_alerts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     percentages: Sequence[int] = (80, 100),
-    partitions: int = 8,
 ) -> DataFrame:
     """Raise one alert per line and percentage of its planned cost. Later credits withdraw none."""
     folder = job_folder(spark, output_dir, "stream_budget_alerts")
-    pin_settings(spark, folder, percentages="-".join(map(str, sorted(percentages))), partitions=partitions)
+    pin_settings(spark, folder, percentages="-".join(map(str, sorted(percentages))))
     watches = watched_thresholds(read_table(spark, data_dir, "plan_lines"), percentages)
-    alerts = MergedTable(spark, folder, _ALERTS, hash_part(["line_id"], partitions), _standing_alerts)
-    balances = MergedTable(spark, f"{folder}/balances", _UNITS, hash_part(CODE, partitions), _balances)
+    alerts = MergedTable(spark, folder, _ALERTS, _standing_alerts)
+    balances = MergedTable(spark, f"{folder}/balances", _UNITS, _balances)
     log = f"{folder}/arrivals"
 
     def watch(rows: DataFrame, batch_id: int) -> None:
         moments = rows.groupBy(*CODE, "landed_at").agg(*totals("units"))
         arrived = append_batch(moments.join(watches, list(CODE), "left_semi"), log, batch_id)
         earlier = read_appended(spark, log, _UNITS, batch_id)
+        outcomes = _new_alerts(watches, arrived, balances.read(arrived.select(*CODE).distinct()), earlier)
         # Alerts go first: a replay after a stop must still find the balances from before this batch.
-        alerts.merge(str(batch_id), _new_alerts(watches, arrived, balances.read(), earlier))
+        alerts.merge(str(batch_id), outcomes.withColumn("batch_id", F.lit(batch_id)))
         balances.merge(str(batch_id), arrived)
 
     feed = verified_rows(stream_table(spark, data_dir, "verification_daily", files_per_batch))
     catch_up(feed.select(*CODE, "landed_at", F.col("billable_impressions").alias("units")), folder, watch)
-    return alerts.read().where("alert_at IS NOT NULL").drop("reworked")
+    return alerts.read().where("alert_at IS NOT NULL").drop("reworked", "batch_id")

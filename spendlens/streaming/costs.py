@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import month_number
 from spendlens.functions.measures import money_total, totals
-from spendlens.functions.weeks import WEEK, week_of, week_start
+from spendlens.functions.weeks import WEEK, week_of
 from spendlens.operators.delivery import CODE, attributable, feed_rows, total_if_reported
 from spendlens.operators.media_plan import booked_lines, join_by_code
 from spendlens.operators.pricing import RATE_METHODS, PriceList
@@ -47,7 +46,7 @@ def stream_supplier_spend(
     rows = attributable(feed_rows(*(stream_table(spark, data_dir, feed, files_per_batch) for feed in DELIVERY_FEEDS)))
     stream = rows.select(*CODE, "feed", "report_date", *_BY_RATE.measures)
     folder = job_folder(spark, output_dir, "stream_supplier_spend")
-    table = MergedTable(spark, folder, _SPEND, month_number(week_start()), _spend_so_far)
+    table = MergedTable(spark, folder, _SPEND, _spend_so_far)
     return merge_stream(stream, table, lambda batch: _charges(batch, plan))
 
 
@@ -78,7 +77,5 @@ def stream_search_rolling_cpc(
     stream = rows.where("report_date IS NOT NULL").select(*CAMPAIGN, "report_date", "impressions", "clicks", "cost")
     folder = job_folder(spark, output_dir, "stream_search_rolling_cpc")
     pin_settings(spark, folder, window_days=window_days)
-    table = MergedTable(
-        spark, folder, _WINDOWS, month_number("window_end"), lambda parts: _search_totals(parts, *tactic, "window_end")
-    )
+    table = MergedTable(spark, folder, _WINDOWS, lambda parts: _search_totals(parts, *tactic, "window_end"))
     return merge_stream(stream, table, in_windows).withColumn("cpc", cpc())

@@ -5,11 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import month_number
 from spendlens.functions.measures import or_zero, sums
 from spendlens.operators.days import by_day_block
 from spendlens.operators.delivery import AD_SERVER, CODE, attributable, feed_rows, served_rows
-from spendlens.sinks.incremental import MergedTable, hash_part, pin_settings
+from spendlens.sinks.incremental import MergedTable, pin_settings
 from spendlens.sources.tables import DELIVERY_FEEDS, stream_table
 from spendlens.streaming.runner import merge_stream
 from spendlens.workspace import job_folder
@@ -43,7 +42,7 @@ def stream_reconcile_delivery(
         F.when(~served, F.col("landed_at")).alias("verified_at"),
     )
     folder = job_folder(spark, output_dir, "stream_reconcile_delivery")
-    table = MergedTable(spark, folder, _MATCHES, month_number("report_date"), _both_feeds_so_far)
+    table = MergedTable(spark, folder, _MATCHES, _both_feeds_so_far)
     matches = merge_stream(stream, table)
     status = (
         F.when(F.col("verified_at").isNull(), "awaiting_verification")
@@ -86,7 +85,6 @@ def stream_delivery_runs(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     max_step_days: int = 3,
-    partitions: int = 8,
 ) -> DataFrame:
     """Track the periods in which each placement really ran, joining two when late rows fill their gap.
 
@@ -95,8 +93,8 @@ def stream_delivery_runs(
     feed = stream_table(spark, data_dir, "ad_server_daily", files_per_batch)
     stream = attributable(served_rows(feed.where("impressions > 0"))).select(*CODE, "report_date", "impressions")
     folder = job_folder(spark, output_dir, "stream_delivery_runs")
-    pin_settings(spark, folder, max_step_days=max_step_days, partitions=partitions)
+    pin_settings(spark, folder, max_step_days=max_step_days)
     combine = partial(joined_runs, max_step_days=max_step_days)
-    table = MergedTable(spark, folder, _RUNS, hash_part(CODE, partitions), combine)
+    table = MergedTable(spark, folder, _RUNS, combine)
     runs = merge_stream(stream, table, partial(_short_runs, max_step_days=max_step_days))
     return runs.select(*CODE, "run_start", "run_end", F.size("days").alias("active_days"), "impressions")

@@ -8,10 +8,10 @@ from spendlens.functions.measures import sums
 from spendlens.operators.delivery import verified_rows
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.versions import greatest_version
-from spendlens.sinks.incremental import PART, MergedTable, append_batch, parts_of, read_appended
+from spendlens.sinks.incremental import MergedTable, append_batch, read_appended
 from spendlens.sources.ad_server_reports import COUNTS, check_totals, report_lines, sound_rows
 from spendlens.sources.inbox import Inbox
-from spendlens.sources.landed import spread, stream_landed
+from spendlens.sources.landed import empty_files, spread, stream_landed
 from spendlens.sources.tables import stream_table
 from spendlens.streaming.runner import catch_up
 from spendlens.workspace import cached, concurrently, job_folder
@@ -22,9 +22,10 @@ _DOWNLOADED = """
     video_completions bigint, file_id bigint, landed_at timestamp_ntz"""
 
 _CONTENT = ("advertiser_id", "report_date", "campaign", "media_property", "placement", "billable_impressions")
-_FIRST_COPIES = f"""
+_FIRST_COPIES = """
     advertiser_id bigint, report_date date, campaign string, media_property string, placement string,
-    billable_impressions bigint, {PART} int"""
+    billable_impressions bigint, month int"""
+_STORED_ORDER = ("month", "report_date", "advertiser_id")
 
 
 def _newest_download(rows: DataFrame) -> DataFrame:
@@ -36,11 +37,13 @@ def stream_report_ingest(
 ) -> DataFrame:
     """Keep each placement's daily delivery from the newest sound download that holds it.
 
-    Writes ``table``, and ``quarantine`` with the status of each download that fails its own total.
+    Writes the table's ``layers``, and ``quarantine`` with the status of each download that fails its
+    own total. Files of no bytes belong to no batch, and are listed there under batch -1.
     """
     folder = job_folder(spark, output_dir, "stream_report_ingest")
-    table = MergedTable(spark, folder, _DOWNLOADED, month_number("report_date"), _newest_download)
-    aliases = Inbox(spark, data_dir).aliases["report_files"]
+    table = MergedTable(spark, folder, _DOWNLOADED, _newest_download)
+    inbox = Inbox(spark, data_dir)
+    aliases = inbox.aliases["report_files"]
 
     def ingest(files: DataFrame, batch_id: int) -> None:
         with cached(report_lines(spread(files), aliases).drop("site", "package", "damaged_line")) as lines:
@@ -49,7 +52,9 @@ def stream_report_ingest(
             rows = sound_rows(lines, checks).dropna(subset=list(_PLACEMENT_DAY))
             table.merge(str(batch_id), rows.groupBy(*_PLACEMENT_DAY, "file_id", "landed_at").agg(*sums(*COUNTS)))
 
-    catch_up(stream_landed(spark, data_dir, "report_files", files_per_batch), folder, ingest)
+    catch_up(stream_landed(spark, data_dir, "report_files", files_per_batch, inbox.folders), folder, ingest)
+    if (empty := empty_files(spark, data_dir, "report_files", inbox.folders)) is not None:
+        append_batch(check_totals(report_lines(empty)), f"{folder}/quarantine", -1)
     return table.read()
 
 
@@ -58,27 +63,29 @@ def stream_verification_dedup(
 ) -> DataFrame:
     """Keep the first copy of each verification row, however long after it the others land.
 
-    Copies share their date, so a batch is compared only with the stored months that it touches.
-    Appends to ``table``, and undated rows to ``quarantine``.
+    Copies share their date, and each stored month is sorted by date and advertiser. So a batch
+    reads only the stored pages of its own days. Appends to ``table``, and undated rows to ``quarantine``.
     """
     folder = job_folder(spark, output_dir, "stream_verification_dedup")
     table = f"{folder}/table"
-    part = month_number("report_date")
 
     def keep_first_copies(batch: DataFrame, batch_id: int) -> None:
         rows = verified_rows(batch)
         undated = rows.where("report_date IS NULL").select(*batch.columns)
         arrived = rows.where("report_date IS NOT NULL").select(*_CONTENT).distinct()
-        months = parts_of(batch.select("date_text").distinct(), month_number(parse_month_first("date_text")))
-        stored = read_appended(spark, table, _FIRST_COPIES, batch_id).where(F.col(PART).isin(months))
+        # The calendar bounds this list.
+        (days,) = batch.select("date_text").distinct().agg(F.collect_set(parse_month_first("date_text"))).first()
+        in_months = F.col("month").isin(list({100 * day.year + day.month for day in days}))
+        stored = read_appended(spark, table, _FIRST_COPIES, batch_id).where(in_months & F.col("report_date").isin(days))
         # In this direction a small batch is sent to the stored rows, which then need no shuffle.
         resent = join_matching_nulls(stored, arrived, _CONTENT, "left_semi")
-        unseen = join_matching_nulls(arrived, resent, _CONTENT, "left_anti").withColumn(PART, part)
+        unseen = join_matching_nulls(arrived, resent, _CONTENT, "left_anti")
+        in_order = unseen.withColumn("month", month_number("report_date")).sortWithinPartitions(*_STORED_ORDER)
         steps = [
-            lambda: append_batch(unseen, table, batch_id, [PART]),
+            lambda: append_batch(in_order, table, batch_id, ["month"]),
             lambda: append_batch(undated, f"{folder}/quarantine", batch_id),
         ]
         concurrently(spark, steps)
 
     catch_up(stream_table(spark, data_dir, "verification_daily", files_per_batch), folder, keep_first_copies)
-    return read_appended(spark, table, _FIRST_COPIES).drop(PART)
+    return read_appended(spark, table, _FIRST_COPIES).drop("month")

@@ -14,7 +14,14 @@ _UNSCALABLE = {
 
 def plan_text(rows: DataFrame) -> str:
     """The physical plan: as it finally ran if ``rows`` have been collected, else as first planned."""
-    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+    lines, skip_from = [], None
+    # The query and each subquery show their first plan, indented, after their final one.
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :"))
+        if skip_from is None or indent <= skip_from:
+            skip_from = indent if line.endswith("+- == Initial Plan ==") else None
+            lines.append(line)
+    return "\n".join(lines)
 
 
 def scanned_columns(rows: DataFrame) -> list[set[str]]:

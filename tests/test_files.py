@@ -67,6 +67,13 @@ def test_csv_keeps_every_value_and_the_row_order_in_one_file_or_many(spark, outp
     assert sorted(map(tuple, read_back.collect())) == [(number, *row) for number, row in enumerate(rows, start=1)]
 
 
+def test_a_large_advertiser_does_not_split_the_files_of_small_ones(spark, output_dir):
+    report = spark.range(6000).selectExpr("IF(id < 2000, 0, id % 40 + 1) AS advertiser_id", "id")
+    write_csv(report, output_dir, ["id"], rows_per_file=1000)
+    large, *small = (len(list(output_dir.glob(f"csv/advertiser_id={number}/*.csv"))) for number in range(41))
+    assert large > 1 and set(small) == {1}
+
+
 def test_workbooks_keep_every_value_in_a_cell_of_its_type(spark, output_dir):
     rows = [(1, text, place / 3, day("2017-10-01")) for place, text in enumerate(sorted(ODD_TEXTS[1:]))]
     report = spark.createDataFrame(rows, "advertiser_id bigint, Name string, Rate double, `Flight end date` date")

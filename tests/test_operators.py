@@ -15,7 +15,7 @@ from spendlens.operators.frames import MissingColumnError, conform
 from spendlens.operators.joins import fan_out_join, join_matching_nulls, salted_join, with_group_summary
 from spendlens.operators.ranks import medians, ranked_values
 from spendlens.operators.running import magnitude_block, running_max, running_min, running_sum, with_running
-from spendlens.operators.similarity import near_names, one_edit_links
+from spendlens.operators.similarity import candidate_pairs, near_names, one_edit_links
 from tests.comparison import assert_rows
 from tests.edits import edit_distance, mistyped
 from tests.inputs import day
@@ -156,3 +156,15 @@ def test_near_names_misses_no_pair(spark, alphabet, longest):
 
     found = near_names(frame(sought, [1, 2]), frame(known, [1, 3]), ["scope"])
     assert_rows(found, [pair for pair in distances if pair[-1] <= 2])
+
+
+def test_names_from_one_template_are_not_all_compared(spark):
+    def names(seed: int):
+        random = Random(seed)
+        codes = {"".join(random.choices("0123456789abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(1000)}
+        return spark.createDataFrame(
+            [(1, f"p7{code}_brand_001_display_300x250") for code in codes], "scope int, name string"
+        )
+
+    sought, known = names(7), names(8)
+    assert candidate_pairs(sought, known, ["scope"]).count() <= 3 * near_names(sought, known, ["scope"]).count()

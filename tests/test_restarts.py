@@ -53,31 +53,57 @@ def files_below(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-@pytest.mark.parametrize(
-    ("stage", "batch"), [("applied_batches", "a"), ("staged_batches", "b"), ("applied_batches", "b")]
-)
-def test_an_additive_merge_neither_loses_nor_doubles_a_stopped_batch(spark, output_dir, stage, batch):
-    table = MergedTable(
-        spark,
-        str(output_dir),
-        "key int, n bigint",
-        part=F.col("key"),
-        combine=lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")),
+def running_sums(spark, folder: Path) -> MergedTable:
+    return MergedTable(
+        spark, str(folder), "key int, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
     )
+
+
+@pytest.mark.parametrize("batch", ["a", "b"])
+def test_an_additive_merge_neither_loses_nor_doubles_a_stopped_batch(spark, output_dir, batch):
+    table = running_sums(spark, output_dir)
     batches = {"a": [(1, 1), (2, 1)], "b": [(2, 10), (3, 10)], "c": [(2, 100)], "empty": []}
 
     def merge(*names: str) -> None:
         for name in names:
             table.merge(name, spark.createDataFrame(batches[name], "key int, n bigint"))
 
-    with stopped_before_recording(stage, batch):
+    with stopped_before_recording("applied_batches", batch):
         merge("a", "b")
     merge("c", "empty", "b", "a", "b")
     assert_rows(table.read(), [(1, 1), (2, 111), (3, 10)])
 
 
+def test_small_batches_leave_a_large_table_untouched_and_are_folded_even_if_each_is_stopped(spark, output_dir):
+    table = running_sums(spark, output_dir)
+    table.merge("history", spark.range(200_000).selectExpr("int(id) AS key", "id AS n"))
+    history = files_below(output_dir / "layers")
+    small = spark.range(0, 40, 1, 1).selectExpr("int(id) AS key", "1L AS n")
+    for name in "abcdefghijklmno":
+        with stopped_before_recording("applied_batches", name):
+            table.merge(name, small)
+        table.merge(name, small)
+
+    now = files_below(output_dir / "layers")
+    assert history.items() <= now.items() and len(list((output_dir / "layers").iterdir())) <= 9
+    assert sum(path.stat().st_size for path in now) < 1.05 * sum(path.stat().st_size for path in history)
+    assert_rows(table.read().where("n <> key"), [(key, key + 15) for key in range(40)])
+
+
+def test_a_corrected_month_of_equal_length_is_applied(spark, tmp_path, output_dir):
+    for impressions, landed in ((1, "2017-10-02"), (99, "2017-10-03")):
+        row = {
+            "report_date": day("2017-10-01"), "placement": "A", "impressions": impressions, "landed_at": moment(landed)
+        }
+        data_dir = write_tables(
+            tmp_path, ad_server_daily=[row], plan_lines=[{"line_name": "A", "cost_method": "CPM", "rate": 1000}]
+        )
+        assert upsert_restated_delivery(spark, data_dir, output_dir).first().impressions == impressions
+        assert refresh_spend_incrementally(spark, data_dir, output_dir).first().spend == impressions
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_fed_in_pieces_and_stopped_midway_ends_up_the_same(spark, awkward_dir, tmp_path, output_dir, name):
+def test_a_stream_started_empty_fed_in_pieces_and_stopped_ends_up_right(spark, awkward_dir, tmp_path, output_dir, name):
     def arrive(third: int) -> None:
         for table in STREAMED_TABLES:
             add_file(tmp_path, table, stored_rows(awkward_dir, table)[third::3])
@@ -87,6 +113,9 @@ def test_a_stream_fed_in_pieces_and_stopped_midway_ends_up_the_same(spark, awkwa
 
     for table in SCHEMAS.keys() - STREAMED_TABLES:
         add_file(tmp_path, table, stored_rows(awkward_dir, table))
+    for table in STREAMED_TABLES:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert run().isEmpty()
     arrive(0)
     arrive(1)
     # The second batch reaches the table, but the stream never learns of it.

@@ -3,12 +3,13 @@
 import datetime
 import re
 from collections import defaultdict
-from itertools import pairwise
+from collections.abc import Collection
+from itertools import cycle, pairwise
 
 from spendlens.plans.history.plan_revisions import TERMS, merge_plan_revisions, plan_revision_changes
 from spendlens.plans.ingest.loads import read_plan_workbooks, read_search_workbooks, workbook_schema_check
-from spendlens.plans.search.reports import search_from_workbooks
-from spendlens.plans.spend.landed import spend_from_landed_files
+from spendlens.plans.search.reports import search_account_from_workbooks, search_from_workbooks
+from spendlens.plans.spend.landed import plan_revision_spend_impact, run_reports_from_files, spend_from_landed_files
 from spendlens.plans.steps.inputs import cast_numeric
 from spendlens.sources.workbooks import PLAN_COLUMNS, PLAN_SHEETS, SEARCH_SHEETS
 from tests.comparison import assert_matches_definition, assert_records, assert_rows, defined_rows
@@ -185,6 +186,24 @@ def test_each_newest_search_workbook_gets_its_own_tactic_report(spark, data_dir,
     assert_rows(spark.read.parquet(str(folder / "missing_sheets")).select("file_id", "sheet"), missing)
 
 
+def test_each_newest_search_workbook_gets_its_own_account_report(spark, data_dir, tmp_path):
+    newest = {files[-1]["file_id"]: files[-1] for files in revisions(data_dir, "search_workbooks")}
+    accounts = {row["advertiser_id"]: row["local_account"] for row in stored_rows(data_dir, "advertisers")}
+    as_tables = write_tables(
+        tmp_path,
+        advertisers=[
+            {"advertiser_id": i, "local_account": accounts.get(file["advertiser_id"])} for i, file in newest.items()
+        ],
+        search_a_daily=[
+            only(row, *SEARCH_SHEETS["Engine A"]) | {"advertiser_id": file_id}
+            for file_id, file in newest.items()
+            for row in search_sheet(file, "Engine A")
+        ],
+    )
+    expected = [row | newest[row["advertiser_id"]] for row in defined_rows("search_by_account", as_tables)]
+    assert_records(search_account_from_workbooks(spark, data_dir), expected)
+
+
 def newest_copies(rows: list[dict], files: list[dict]) -> list[dict]:
     arrival = {file["file_id"]: (file["landed_at"], file["file_id"]) for file in files}
     by_day = defaultdict(lambda: defaultdict(list))
@@ -193,27 +212,75 @@ def newest_copies(rows: list[dict], files: list[dict]) -> list[dict]:
     return [row for by_file in by_day.values() for row in by_file[max(by_file)]]
 
 
-def test_spend_from_files_equals_the_combined_report_of_their_rows(spark, data_dir, tmp_path):
-    def as_plan_line(row: dict) -> dict:
-        dates = {name: row[name] and row[name].isoformat() for name in ("flight_start", "flight_end")}
-        terms = only(row, "line_name", "supplier", "cost_method", "rate", "planned_cost", "month_cost")
-        return only(row, "advertiser_id", "sheet", "row_ord") | {"source_file": row["file_name"]} | terms | dates
+def as_plan_line(row: dict) -> dict:
+    dates = {name: row[name] and row[name].isoformat() for name in ("flight_start", "flight_end")}
+    terms = only(row, "line_name", "placement_number", "supplier", "cost_method", "rate", "planned_cost", "month_cost")
+    place = only(row, "advertiser_id", "sheet", "sheet_no", "row_ord") | {"source_file": row["file_name"]}
+    return place | terms | dates
+
+
+def landed_feeds(data_dir: str, scratch, either_order: Collection[int] = ()) -> dict[str, list[dict]]:
+    """The rows that count, as feed tables. For the advertisers in ``either_order``, year-first dates are respelt."""
+
+    def respelt(file: dict) -> dict:
+        year_first = r"(?<![^,\n])(\d{4})(-?)(\d\d)\2(\d\d)(?![^,\r\n])"
+        body = re.sub(year_first, r"\3/\4/\1", file["body"] or "")
+        return file | {"body": body} if file["advertiser_id"] in either_order else file
 
     sound = {check["file_id"] for check in defined_rows("report_total_check", data_dir) if check["status"] == "ok"}
     served = [row for row in defined_rows("read_ad_server_reports", data_dir) if row["file_id"] in sound]
-    verified = [row for row in defined_rows("read_verification_files", data_dir) if row["report_date"]]
-    as_tables = write_tables(
-        tmp_path,
-        plan_lines=[
-            as_plan_line(row) for files in revisions(data_dir, "plan_workbooks") for row in plan_rows(files[-1])
-        ],
-        ad_server_daily=[
-            only(row, "advertiser_id", "report_date", "placement", "impressions", "video_completions")
+    files = [respelt(file) for file in stored_rows(data_dir, "verification_files")]
+    verified = defined_rows("read_verification_files", write_tables(scratch / "files", verification_files=files))
+    return {
+        "ad_server_daily": [
+            only(row, "advertiser_id", "report_date", "package", "placement", "impressions", "video_completions")
             for row in newest_copies(served, stored_rows(data_dir, "report_files"))
         ],
-        verification_daily=[
-            only(row, "advertiser_id", "placement", "billable_impressions") | {"date_text": f"{row['report_date']:%D}"}
-            for row in newest_copies(verified, stored_rows(data_dir, "verification_files"))
+        "verification_daily": [
+            only(row, "advertiser_id", "placement", "billable_impressions")
+            | {"date_text": row["report_date"] and f"{row['report_date']:%D}"}
+            for row in newest_copies(verified, files)
         ],
-    )
+    }
+
+
+def newest_plans(data_dir: str) -> list[dict]:
+    return [as_plan_line(row) for files in revisions(data_dir, "plan_workbooks") for row in plan_rows(files[-1])]
+
+
+def test_spend_from_files_equals_the_combined_report_of_their_rows(spark, data_dir, tmp_path):
+    as_tables = write_tables(tmp_path, plan_lines=newest_plans(data_dir), **landed_feeds(data_dir, tmp_path))
     assert_matches_definition(spend_from_landed_files(spark, data_dir), "spend_combined", as_tables)
+
+
+def test_each_kind_of_report_from_files_equals_that_of_their_rows(spark, data_dir, tmp_path, output_dir):
+    files = {name: stored_rows(data_dir, name) for name in ("plan_workbooks", "report_files", "verification_files")}
+    owners = sorted({file["advertiser_id"] for file in files["plan_workbooks"]})
+    kinds = dict(zip(owners, cycle(["video", "package", "budgeted", "display", "Display"])))
+    advertisers = [{"advertiser_id": owner, "report_kind": kind} for owner, kind in kinds.items()]
+    feeds = landed_feeds(data_dir, tmp_path, [owner for owner, kind in kinds.items() if kind == "package"])
+    as_tables = write_tables(tmp_path / "tables", advertisers=advertisers, plan_lines=newest_plans(data_dir), **feeds)
+
+    report = run_reports_from_files(spark, write_tables(tmp_path / "raw", advertisers=advertisers, **files), output_dir)
+    assert_matches_definition(report, "run_selected_reports", as_tables)
+    totals = spark.read.parquet(str(output_dir / "run_reports_from_files/package/totals")).where("level = 'all'")
+    assert_rows(totals.select("total_spend"), report.where("report_kind = 'package'").groupBy().sum("spend").collect())
+
+
+def test_the_impact_of_revisions_equals_pricing_each_one_alone(spark, data_dir, tmp_path):
+    feeds = landed_feeds(data_dir, tmp_path)
+
+    def spend_under(file: dict) -> dict[tuple, float | None]:
+        as_tables = write_tables(tmp_path, plan_lines=list(map(as_plan_line, plan_rows(file))), **feeds)
+        report = defined_rows("spend_combined", as_tables)
+        return {(row["supplier"], row["week_year"], row["week"], row["end_date"]): row["spend"] for row in report}
+
+    expected = []
+    for files in (files for files in revisions(data_dir, "plan_workbooks") if len(files) > 1):
+        for (before, old), (after, new) in pairwise((file, spend_under(file)) for file in files):
+            for key in old | new:
+                if abs(change := round((new.get(key) or 0) - (old.get(key) or 0), 6)) >= 0.01:
+                    figures = old.get(key), new.get(key), change, key[-1] < after["landed_at"].date()
+                    expected.append((after["file_id"], *key[:-1], after["advertiser_id"], before["file_id"], *figures))
+    assert expected
+    assert_rows(plan_revision_spend_impact(spark, data_dir), expected)
