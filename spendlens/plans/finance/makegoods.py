@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.measures import totals
+from spendlens.functions.measures import or_zero, totals
+from spendlens.functions.names import code_of
 from spendlens.operators.days import packed_days, unpacked_days
-from spendlens.operators.delivery import CODE, attributable, feed_rows
+from spendlens.operators.delivery import CODE, attributable, feed_rows, served_rows
+from spendlens.operators.frames import shared
 from spendlens.operators.joins import fan_out_join
 from spendlens.operators.media_plan import flown_lines
 from spendlens.operators.pricing import STANDARD_RULES, UNITS_PER_RATE
@@ -14,6 +16,13 @@ from spendlens.sources.tables import SPEND_INPUTS, read_tables
 _TERMS = ("line_id", "advertiser_id", "supplier", "cost_method", "planned_cost", "end_date", "booked_units")
 
 
+def _also_under_packages(per_code: DataFrame, ad_server: DataFrame) -> DataFrame:
+    """Each row under its own code, and under that of every package in which the ad server has reported it."""
+    memberships = served_rows(ad_server).select(*CODE, code_of("package").alias("package")).where("package <> code")
+    in_packages = fan_out_join(shared(memberships.distinct()), per_code, CODE, "package", "inner")
+    return per_code.unionByName(in_packages.drop("code").withColumnRenamed("package", "code"))
+
+
 def delivered_against_booked(plan: DataFrame, ad_server: DataFrame, verification: DataFrame) -> DataFrame:
     """The units that each finished rate-priced line's budget bought, and those that ran inside its flight."""
     billed_on = [*CODE, "cost_method"]
@@ -26,25 +35,31 @@ def delivered_against_booked(plan: DataFrame, ad_server: DataFrame, verification
     units_per_rate = F.map_from_arrays(F.lit(list(UNITS_PER_RATE)), F.lit(list(UNITS_PER_RATE.values())))
     finished = (
         flown_lines(plan)
+        .where(F.col("cost_method").isin(*UNITS_PER_RATE))
         .where("rate > 0 AND planned_cost > 0")
         .where(F.col("end_date") <= ad_server.agg(F.max("report_date")).scalar())
         .withColumn("booked_units", F.col("planned_cost") * units_per_rate[F.col("cost_method")] / F.col("rate"))
     )
-    blocks = fan_out_join(finished, packed_days(units, billed_on, "delivered_units"), billed_on, "line_id", "inner")
-    return (
-        unpacked_days(blocks, "delivered_units")
+    credited = _also_under_packages(shared(packed_days(units, billed_on, "delivered_units")), ad_server)
+    delivered = (
+        unpacked_days(fan_out_join(finished, credited, billed_on, "line_id", "inner"), "delivered_units")
         .where("report_date BETWEEN start_date AND end_date")
-        .groupBy(*_TERMS)
+        .groupBy("line_id")
         .agg(*totals("delivered_units"))
+    )
+    return (
+        finished.join(delivered, "line_id", "left")
+        .select(*_TERMS, or_zero("delivered_units").alias("delivered_units"))
         .withColumn("delivered_share", F.col("delivered_units") / F.col("booked_units"))
     )
 
 
-def makegood_shortfalls(spark: SparkSession, data_dir: str, least_share: float = 0.9) -> DataFrame:
-    """Find finished lines that ran, but short of their booking, with the value of what is missing.
+def makegood_shortfalls(spark: SparkSession, data_dir: str, least_share: float = 1.0) -> DataFrame:
+    """Find finished rate-priced lines that fell short of their booking, with the value of what is missing.
 
-    A flight has finished if the ad server has reported up to its last day. Lines that did not run
-    at all are listed by ``idle_plan_lines``.
+    A flight has finished if the ad server has reported up to its last day. A line without any
+    billable unit is owed its whole cost. A package's line is credited with every placement that was
+    ever in it, so no claim is overstated. To tolerate small shortfalls, lower ``least_share``.
     """
     return (
         delivered_against_booked(*read_tables(spark, data_dir, *SPEND_INPUTS))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.measures import money_sum, money_total, or_zero, sums, totals
+from spendlens.functions.measures import money_total, or_zero, totals
 from spendlens.functions.weeks import WEEK, week_at, week_index_of
+from spendlens.operators.frames import shared
+from spendlens.operators.joins import with_group_summary
 from spendlens.operators.search import CAMPAIGN, search_rows, with_single_tactic
 from spendlens.sources.tables import SEARCH_FEEDS, read_tables
 
@@ -29,19 +31,26 @@ def _beside_previous_week(rows: DataFrame) -> DataFrame:
 
 
 def cost_bridge(rows: DataFrame, campaign_map: DataFrame) -> DataFrame:
-    """The change in each tactic's cost between two consecutive weeks with rows, split into three effects."""
+    """The change in each tactic's cost from one week to the next, split into three effects.
+
+    A week without rows counts as 0, from the advertiser's first week with any rows to its last.
+    """
     previous_cpc = F.when(F.col("previous_clicks") > 0, F.try_divide("previous_cost", "previous_clicks"))
     price_effect = F.when(F.col("clicks") > 0, F.col("cost") - F.col("clicks") * previous_cpc)
-    return (
+    tactics = shared(
         with_single_tactic(_beside_previous_week(rows), campaign_map)
-        .withColumns({"price_effect": price_effect, **week_at("index")})
-        .groupBy("advertiser_id", "tactic", *WEEK)
+        .withColumn("price_effect", price_effect)
+        .groupBy("advertiser_id", "tactic", "index")
         .agg(
-            *sums("previous_clicks", "clicks"),
-            *(money_sum(name).alias(name) for name in ("previous_cost", "cost")),
-            money_total("price_effect").alias("price_effect"),
+            *totals("previous_clicks", "clicks"),
+            *(money_total(name).alias(name) for name in ("previous_cost", "cost", "price_effect")),
         )
-        .dropna(subset=list(_FIGURES))
+    )
+    return (
+        with_group_summary(tactics, ["advertiser_id"], ["tactic"], first=F.min("index"), after_last=F.max("index"))
+        .where("index > first AND index < after_last")
+        .withColumns(week_at("index"))
+        .select("advertiser_id", "tactic", *WEEK, *_FIGURES, "price_effect")
         .withColumn("volume_effect", or_zero((F.col("clicks") - F.col("previous_clicks")) * previous_cpc))
         .withColumn("mix_effect", F.expr("cost - previous_cost - price_effect - volume_effect"))
     )
@@ -52,7 +61,8 @@ def search_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Price is what running campaigns paid above their own cost per click of the week before. Volume
     is the tactic's extra clicks at its earlier cost per click. Mix is the rest: clicks that moved
-    between cheap and dear campaigns, and campaigns that started or stopped.
+    between cheap and dear campaigns, and campaigns that started or stopped. Tactics that start or
+    stop have their rows too, so an advertiser's rows add up to its whole change.
     """
     engine_a, engine_b, campaign_map = read_tables(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
     return cost_bridge(search_rows(engine_a, engine_b), campaign_map)

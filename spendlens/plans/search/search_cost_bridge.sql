@@ -9,16 +9,21 @@ WITH weeks AS (
 ), tactics AS (
     SELECT campaign['advertiser_id'] AS advertiser_id, campaign['tactic'] AS tactic,
         week_index // 53 AS week_year, week_index % 53 + 1 AS week,
-        sum(earlier.clicks)::BIGINT AS previous_clicks, sum(own.clicks)::BIGINT AS clicks,
-        sum(earlier.cost) AS previous_cost, sum(own.cost) AS cost,
+        coalesce(sum(earlier.clicks), 0)::BIGINT AS previous_clicks, coalesce(sum(own.clicks), 0)::BIGINT AS clicks,
+        coalesce(sum(earlier.cost), 0) AS previous_cost, coalesce(sum(own.cost), 0) AS cost,
         sum(if(own.clicks > 0 AND earlier.clicks > 0, own.cost - own.clicks * earlier.cost / earlier.clicks, 0))
             AS price_effect
     FROM weeks AS own
     FULL JOIN (SELECT * REPLACE (week_index + 1 AS week_index) FROM weeks) AS earlier USING (campaign, week_index)
     GROUP BY ALL
+), spans AS (
+    SELECT campaign['advertiser_id'] AS advertiser_id, min(week_index) AS first_week, max(week_index) AS last_week
+    FROM weeks
+    GROUP BY ALL
 )
-SELECT *,
+SELECT tactics.*,
     if(previous_clicks > 0, (clicks - previous_clicks) * previous_cost / previous_clicks, 0) AS volume_effect,
     cost - previous_cost - price_effect - volume_effect AS mix_effect
 FROM tactics
-WHERE cost IS NOT NULL AND previous_cost IS NOT NULL
+JOIN spans USING (advertiser_id)
+WHERE week_year * 53 + week - 1 BETWEEN first_week + 1 AND last_week

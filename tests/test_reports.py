@@ -131,12 +131,21 @@ def test_a_restated_row_overbills_by_its_earlier_versions(spark, tmp_path):
 
 def test_a_makegood_is_owed_only_for_what_a_finished_flight_lacks(spark, tmp_path):
     ended = {"flight_end": "2017-10-08"}
-    plan = [PLAN[4] | ended, PLAN[4] | ended | {"planned_cost": 32}, PLAN[5] | ended, PLAN[5]]
+    plan = [PLAN[4] | ended, PLAN[4] | ended | {"planned_cost": 30}, PLAN[5] | ended, PLAN[5]]
     result = makegood_shortfalls(spark, spend_inputs(tmp_path, plan))
     shortfalls = result.select("line_id", "booked_units", "delivered_units", "shortfall_value")
     assert_rows(shortfalls, [(1, 14_000, 600, 670), (3, 75_000, 5000, 280)])
 
 
+def test_a_line_without_billable_units_is_owed_in_full_and_a_package_gets_its_placements(spark, tmp_path):
+    line = PLAN[0] | {"flight_end": "2017-10-08", "planned_cost": 36}
+    plan = [line | {"line_name": name} for name in ("CCCCC1_only served", "PACK01", "NEVER1")]
+    data_dir = spend_inputs(tmp_path, plan, [SERVED[0] | {"package": "PACK01"}, *SERVED[1:]])
+    owed = [(1, 0, 36), (2, 3500, 1), (3, 0, 36)]
+    assert_rows(makegood_shortfalls(spark, data_dir).select("line_id", "delivered_units", "shortfall_value"), owed)
+    assert_rows(makegood_shortfalls(spark, data_dir, least_share=0.9).select("line_id"), [(1,), (3,)])
+
+
 def test_callers_supply_formulas_and_a_default(spark, tmp_path):
     result = price_custom_rules(
         spark,
@@ -217,4 +226,18 @@ def test_a_change_in_search_cost_is_split_into_price_volume_and_mix(spark, tmp_p
     )
     result = search_cost_bridge(spark, write_tables(tmp_path, search_a_daily=rows))
     effects = result.select("week", "previous_cost", "cost", "price_effect", "volume_effect", "mix_effect")
-    assert_rows(effects, [(1, 40, 75, 5, 20, 10)])
+    assert_rows(effects, [(1, 40, 75, 5, 20, 10), (2, 75, 0, 0, -75, 0), (3, 0, 1, 0, 0, 1)])
+
+
+def test_tactics_that_start_or_stop_are_part_of_the_advertisers_change(spark, tmp_path):
+    first, second = day("2017-10-01"), day("2017-10-08")
+    rows = [(first, "stays", 10, 100), (first, "stops", 9, 900), (second, "stays", 10, 100), (second, "starts", 1, 50)]
+    data_dir = write_tables(
+        tmp_path,
+        search_a_daily=records("report_date campaign clicks cost", *rows),
+        campaign_tactics=[{"campaign": name, "tactic": name} for name in ("stays", "stops", "starts")],
+    )
+    changes = search_cost_bridge(spark, data_dir).selectExpr(
+        "tactic", "week", "price_effect + volume_effect + mix_effect"
+    )
+    assert_rows(changes, [("stays", 41, 0), ("stops", 41, -900), ("starts", 41, 50)])
