@@ -6,13 +6,14 @@ turn drawn towards the overall share. A code that was never verified so gets its
 """
 
 import datetime
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import clamp, or_zero, sums
 from spendlens.operators.delivery import AD_SERVER, CODE, attributable, feed_rows, total_if_reported
-from spendlens.operators.joins import join_matching_nulls
+from spendlens.operators.joins import fan_out_join
 from spendlens.plans.models.evaluation import evaluated
 from spendlens.sinks.tables import write_table
 from spendlens.sources.tables import DELIVERY_FEEDS, read_tables
@@ -20,9 +21,6 @@ from spendlens.workspace import job_folder
 
 CUTOFF = datetime.date(2017, 11, 30)
 
-# A day counts in full from this many impressions, so that neither a trickle nor a spike sets a share.
-_FULL_DAY = 500
-_GREATEST_SHARE = 1.5
 # How many full days of evidence the next wider level counts for.
 _PRIOR_DAYS = {"site": 5.0, "code": 0.5}
 
@@ -41,19 +39,34 @@ def _training_days(days: DataFrame, cutoff: datetime.date) -> DataFrame:
     return days.where(F.col("report_date") <= F.lit(cutoff)).dropna(subset=["impressions", "billable_impressions"])
 
 
+def _tempered(served: DataFrame) -> tuple[Column, Column]:
+    """A day's weight and share, such that neither a trickle nor a spike sets an estimate.
+
+    A day counts half at the lower quartile of impressions, and its share is held within Tukey's
+    fences, and above 1 only as far as a quarter of all days are. The quartiles come from rounded
+    logarithms, which are few however many days there are.
+    """
+    impressions, share = F.col("impressions"), F.expr("greatest(billable_impressions / impressions, 0)")
+    quartiles = (F.percentile(F.round(F.log1p(value), 3), [0.25, 0.75]) for value in (impressions, share))
+    (small_day, _), (low, high) = (map(math.expm1, found or (0, 0)) for found in served.agg(*quartiles).first())
+    reach = 1.5 * (high - low)
+    highest = min(high + reach, max(1.0, high))
+    return impressions / (impressions + small_day), clamp(share, max(0.0, low - reach), highest)
+
+
 def with_estimated_billable(days: DataFrame, cutoff: datetime.date) -> DataFrame:
     """The served :func:`code_days` after ``cutoff``, with an estimate learnt from those up to it."""
-    weight = F.least(F.col("impressions") / _FULL_DAY, F.lit(1.0))
-    share = clamp(F.try_divide("billable_impressions", "impressions"), 0.0, _GREATEST_SHARE)
     served = _training_days(days, cutoff).where("impressions > 0")
+    weight, share = _tempered(served)
     evidence = served.withColumns({"weight": weight, "shares": weight * share})
     overall = evidence.agg(F.coalesce(F.try_divide(F.sum("shares"), F.sum("weight")), F.lit(1.0))).scalar()
 
     later = days.where((F.col("report_date") > F.lit(cutoff)) & (F.col("impressions") > 0)).withColumn("share", overall)
     for level, keys in (("site", ["site_key"]), ("code", CODE)):
         prior = _PRIOR_DAYS[level]
+        known = evidence.groupBy(*keys).agg(*sums("shares", "weight"))
         later = (
-            join_matching_nulls(later, evidence.groupBy(*keys).agg(*sums("shares", "weight")), keys, "left")
+            fan_out_join(later, known, keys, F.struct(*CODE, "report_date"), "left")
             .withColumn("share", (or_zero("shares") + prior * F.col("share")) / (or_zero("weight") + prior))
             .drop("shares", "weight")
         )

@@ -1,27 +1,15 @@
-"""How search clicks respond to money: to a campaign's own budget, and to media spend elsewhere.
+"""How a search campaign's clicks respond to its budget.
 
-Both are least-squares lines from Spark's regression aggregates, so millions of them are fitted by
-one grouping and no group is ever held in memory.
+The lines come from Spark's regression aggregates, so millions of them are fitted by one grouping and
+no group is ever held in memory.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.measures import money_total, sums, totals
-from spendlens.functions.names import fold_case
-from spendlens.functions.weeks import week_index, week_index_of
-from spendlens.operators.frames import stack
-from spendlens.operators.joins import join_matching_nulls
-from spendlens.operators.search import CAMPAIGN, search_rows
-from spendlens.operators.spend import spend_report
-from spendlens.operators.versions import greatest_version
-from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_tables
-
-# The candidates for the share of a week's media effect that lasts into the next week, and for the
-# pressure at which half the greatest lift is reached, as a multiple of the advertiser's mean.
-CARRY_OVERS = (0.0, 0.25, 0.5, 0.75)
-HALF_SATURATIONS = (0.5, 1.0, 2.0)
-_MEMORY_WEEKS = 12
+from spendlens.functions.measures import money_total, totals
+from spendlens.operators.search import search_rows
+from spendlens.sources.tables import SEARCH_FEEDS, read_tables
 
 
 def response_curves(rows: DataFrame, least_days: int) -> DataFrame:
@@ -50,73 +38,3 @@ def response_curves(rows: DataFrame, least_days: int) -> DataFrame:
 def search_response_curves(spark: SparkSession, data_dir: str, least_days: int = 14) -> DataFrame:
     """Fit how each campaign's clicks respond to daily cost. Elasticity below 1 means diminishing returns."""
     return response_curves(search_rows(*read_tables(spark, data_dir, *SEARCH_FEEDS)), least_days)
-
-
-def brand_weeks(report: DataFrame, search: DataFrame, campaign_map: DataFrame) -> DataFrame:
-    """Per advertiser and week ``index``: media ``spend``, brand ``clicks`` and the ``days`` that have any."""
-    brand_campaigns = campaign_map.where(fold_case("tactic") == "brand").select(*CAMPAIGN).distinct()
-    counted = search.dropna(subset=["campaign", "report_date", "clicks"])
-    brand_days = (
-        join_matching_nulls(counted, brand_campaigns, CAMPAIGN, "left_semi")
-        .groupBy("advertiser_id", "report_date")
-        .agg(*sums("clicks"))
-        .withColumns({"index": week_index_of("report_date"), "days": F.lit(1)})
-    )
-    return (
-        stack([report.select("advertiser_id", week_index().alias("index"), "spend"), brand_days], pad=True)
-        .groupBy("advertiser_id", "index")
-        .agg(F.greatest(money_total("spend"), F.lit(0.0)).alias("spend"), *totals("clicks", "days"))
-    )
-
-
-def _exposures(weeks: DataFrame) -> DataFrame:
-    """Each week with brand clicks under every candidate model, with its media ``exposure`` from 0 to 1."""
-    remembered = Window.partitionBy("advertiser_id").orderBy("index").rangeBetween(-_MEMORY_WEEKS, 0)
-    pressure = F.aggregate(
-        "past",
-        F.lit(0.0),
-        lambda total, week: total + week["spend"] * F.pow("carry_over", F.col("index") - week["index"]),
-    )
-    return (
-        weeks.withColumn("past", F.collect_list(F.struct("index", "spend")).over(remembered))
-        .where("days > 0")
-        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .withColumn("pressure", pressure)
-        .withColumn("mean_pressure", F.avg("pressure").over(Window.partitionBy("advertiser_id", "carry_over")))
-        .withColumn("multiple", F.explode(F.lit(list(HALF_SATURATIONS))))
-        .withColumn("half_saturation_spend", F.col("multiple") * F.col("mean_pressure"))
-        .withColumn("exposure", F.expr("try_divide(pressure, pressure + half_saturation_spend)"))
-    )
-
-
-def lift_models(weeks: DataFrame, least_weeks: int) -> DataFrame:
-    """Per advertiser, the candidate model that best explains daily brand clicks in :func:`brand_weeks`."""
-    y, x = F.try_divide("clicks", "days"), F.col("exposure")
-    fits = (
-        _exposures(weeks)
-        .groupBy("advertiser_id", "carry_over", "half_saturation_spend")
-        .agg(
-            F.count("*").alias("week_count"),
-            F.sum("clicks").alias("brand_clicks"),
-            F.regr_intercept(y, x).alias("base_daily_clicks"),
-            F.regr_slope(y, x).alias("saturated_daily_lift"),
-            (F.regr_slope(y, x) * F.sum(x * F.col("days"))).alias("lift_clicks"),
-            F.round(F.try_divide(F.pow(F.covar_pop(y, x), 2), F.var_pop(y) * F.var_pop(x)), 9).alias("r_squared"),
-        )
-        .where((F.col("week_count") >= least_weeks) & F.col("r_squared").isNotNull())
-    )
-    t_value = F.expr("sign(lift_clicks) * sqrt(try_divide(r_squared * (week_count - 2), 1 - r_squared))")
-    return greatest_version(fits, ["advertiser_id"], ["r_squared"]).withColumns(
-        {"lift_share": F.try_divide("lift_clicks", "brand_clicks"), "t_value": t_value}
-    )
-
-
-def media_search_lift(spark: SparkSession, data_dir: str, least_weeks: int = 8) -> DataFrame:
-    """Estimate how media spend, with carry-over and saturation, lifts each advertiser's brand clicks.
-
-    This is an association, not an experiment: a season that raises both looks like lift. Being
-    the best of several fits, ``t_value`` flatters, so trust only values well above 3.
-    """
-    engine_a, engine_b, campaign_map = read_tables(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
-    report = spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS))
-    return lift_models(brand_weeks(report, search_rows(engine_a, engine_b), campaign_map), least_weeks)

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import days_shared, days_spanned
-from spendlens.functions.measures import clamp, money_total, or_zero
+from spendlens.functions.measures import money_total, or_zero
 from spendlens.functions.weeks import WEEK, week_at, week_end, week_index, week_index_of, week_start
 from spendlens.operators.frames import stack
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.media_plan import has_valid_flight
 from spendlens.operators.pricing import RATE_METHODS
+from spendlens.operators.selection import Selection
 from spendlens.operators.spend import SUPPLIER, delivered_ledger, grouped_spend
 from spendlens.operators.variants import COMBINED
 from spendlens.plans.models.evaluation import evaluated
@@ -23,9 +24,10 @@ from spendlens.sources.tables import SPEND_INPUTS, read_tables
 from spendlens.workspace import checkpointed, job_folder
 
 CUTOFF = datetime.date(2017, 12, 2)
-_RECENT_WEEKS = 2
-_LEAST_DAYS_FLOWN = 2
-_PLAUSIBLE_PACE = (0.25, 4.0)
+# A week's delivery counts this much of what the week after it does.
+_WEEKLY_DECAY = 0.3
+# The plan counts for as much as this many of the latest days' delivery.
+_PRIOR_DAYS = 0.1
 
 
 def _flight_days_between(first: Column, last: Column) -> Column:
@@ -33,13 +35,20 @@ def _flight_days_between(first: Column, last: Column) -> Column:
 
 
 def _recent_form(lines: DataFrame, delivery: DataFrame, last_week: Column) -> DataFrame:
-    """Each line with its spend and flight days in the last weeks, and its planned cost per day."""
-    first_week = last_week - _RECENT_WEEKS + 1
+    """Each line with its spend and flight days so far, older weeks counting less, and its planned cost per day."""
+
+    def weight(index: Column) -> Column:
+        return F.pow(F.lit(_WEEKLY_DECAY), last_week - index)
+
+    def add_days_flown(days: Column, index: Column) -> Column:
+        return days + weight(index) * _flight_days_between(week_start(**week_at(index)), week_end(**week_at(index)))
+
+    weeks_flown = F.sequence(*(F.least(week_index_of(end), last_week) for end in ("start_date", "end_date")))
     spent = (
-        delivered_ledger(lines, delivery.where(week_index().between(first_week, last_week)))
+        delivered_ledger(lines, delivery.where(week_index() <= last_week))
         .groupBy("line_id")
         .agg(
-            money_total("spend").alias("recent_spend"),
+            money_total(weight(week_index()) * F.col("spend")).alias("recent_spend"),
             F.max(F.when(week_index() == last_week, or_zero("spend"))).alias("last_spend"),
         )
     )
@@ -51,40 +60,43 @@ def _recent_form(lines: DataFrame, delivery: DataFrame, last_week: Column) -> Da
         "weekly_budget",
         "last_spend",
         or_zero("recent_spend").alias("recent_spend"),
-        _flight_days_between(week_start(**week_at(first_week)), week_end(**week_at(last_week))).alias("recent_days"),
+        F.aggregate(weeks_flown, F.lit(0.0), add_days_flown).alias("recent_days"),
         F.try_divide("planned_cost", days_spanned("start_date", "end_date")).alias("planned_daily"),
         (F.col("planned_cost") / F.col("fee_divisor")).alias("weekly_fee"),
     )
 
 
 def _typical_pace(form: DataFrame) -> Column:
-    """How running lines spend against an even plan: the geometric mean of that ratio."""
-    pace = clamp(F.expr("try_divide(recent_spend, recent_days * planned_daily)"), *_PLAUSIBLE_PACE)
-    running = form.where(F.col("cost_method").isin(*RATE_METHODS)).where(
+    """How lines spend against an even plan: the median of that ratio, each line counting by its weighted days."""
+    flown = form.where(F.col("cost_method").isin(*RATE_METHODS)).where(
         "recent_spend > 0 AND recent_days > 0 AND planned_daily > 0"
     )
-    return running.agg(F.round(F.exp(or_zero(F.avg(F.log(pace)))), 4)).scalar()
+    # Rounded logarithms are few, however many lines there are.
+    pace = F.expr("round(ln(recent_spend) - ln(recent_days) - ln(planned_daily), 2)")
+    return flown.agg(F.exp(or_zero(F.percentile(pace, 0.5, F.ceil(1000 * F.col("recent_days")))))).scalar()
 
 
 def forecast(lines: DataFrame, delivery: DataFrame, last_week: Column, weeks: int) -> DataFrame:
     """Each supplier's ``forecast_spend`` in the ``weeks`` after the week index ``last_week``.
 
-    A running line keeps its recent spend per flight day, and one that has barely started spends as
-    planned at the typical pace. A flat fee recurs while its flight lasts, unless the line has gone
-    dark. A line with no readable flight repeats its last week. Budgets are charged in the weeks in
-    which anything of the advertiser is expected to run. Later delivery is not read.
+    A running line keeps its spend per flight day, in which the latest weeks count most. The less it
+    has flown, the more it is taken to spend as planned, at the typical pace. A flat fee recurs while
+    its flight lasts. A line that has gone dark spends nothing, and one with no readable flight
+    repeats its last week. Budgets are charged in the weeks in which anything of the advertiser is
+    expected to run. Later delivery is not read.
     """
     form = checkpointed(_recent_form(lines, delivery, last_week))
     method, days = F.col("cost_method"), F.col("days")
-    has_record = F.col("recent_days") >= _LEAST_DAYS_FLOWN
-    daily = F.when(has_record, F.try_divide("recent_spend", "recent_days")).otherwise(
-        F.col("planned_daily") * _typical_pace(form)
-    )
+    as_planned = F.col("planned_daily") * _typical_pace(form)
+    blended = (F.col("recent_spend") + _PRIOR_DAYS * as_planned) / (F.col("recent_days") + _PRIOR_DAYS)
+    is_dark = F.expr("recent_days >= 2 AND coalesce(last_spend, 0) = 0")
+    daily = F.when(is_dark, 0.0).otherwise(F.coalesce(blended, F.try_divide("recent_spend", "recent_days")))
+    is_unbilled = F.expr("recent_days >= 2 AND abs(recent_spend) < abs(weekly_fee) * recent_days / 7 / 5")
     metered = (
         F.when(method == "CPA", 0.0)
         .when(days.isNull(), F.col("last_spend"))
         .when(method.isin(*RATE_METHODS), daily * days)
-        .when((method == "Flat") & (days > 0) & (~has_record | (F.col("recent_spend") != 0)), F.col("weekly_fee"))
+        .when((method == "Flat") & (days > 0) & ~is_unbilled, F.col("weekly_fee"))
     )
     line_weeks = (
         form.withColumn("index", F.explode(F.sequence(last_week + 1, last_week + weeks)))
@@ -113,8 +125,9 @@ def backtest(
     """The forecast from the last week that has ended by ``cutoff``, beside that week's and the actual spend."""
     last_week = week_index_of(F.date_add(F.lit(cutoff), 1)) - 1
     lines = COMBINED.lines(plan)
-    in_view = week_index().between(last_week - _RECENT_WEEKS + 1, last_week + weeks)
-    delivery = checkpointed(COMBINED.delivery(ad_server, verification).where(in_view))
+    in_view = Selection(last_day=cutoff + datetime.timedelta(weeks=weeks))
+    delivery = COMBINED.delivery(ad_server, verification, selection=in_view)
+    delivery = checkpointed(delivery.where(week_index() <= last_week + weeks))
 
     key = [*SUPPLIER, *WEEK]
     is_last = week_index() == last_week

@@ -1,8 +1,8 @@
 """Score placements on sites for signs of invalid traffic.
 
 Bots click too often, finish too many videos, or fail verification. Each rate is compared with the
-other placements of its channel by a robust z-score. Chance variation is added to the peers'
-spread, so a few odd impressions cannot raise an alarm.
+other placements of its channel by a robust z-score, and in a small channel also with those of all
+channels. Chance variation is added to the peers' spread, so a few odd impressions raise no alarm.
 """
 
 from typing import NamedTuple
@@ -17,10 +17,13 @@ from spendlens.operators.delivery import CODE, MEASURES, attributable, feed_rows
 from spendlens.operators.frames import shared
 from spendlens.operators.joins import with_group_summary
 from spendlens.sources.tables import DELIVERY_FEEDS, read_tables
+from spendlens.workspace import checkpointed
 
-# Peers need this many impressions behind a rate, and a rate needs this many peers.
-_LEAST_PEER_VOLUME = 1000
-_LEAST_PEERS = 8
+# The quartiles of all channels count for as much as this many placements of a row's own.
+_PRIOR_PEERS = 8
+# A peer counts half if this many events are expected of it, and in full only with very many.
+_HALF_WEIGHT_EVENTS = 5
+_FULL_WEIGHT = 1000
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
 _LEAST_SPREAD = 0.05
@@ -36,16 +39,26 @@ class Signal(NamedTuple):
 
     def log_rate(self) -> Column:
         """The logarithm of the rate, with half an event added so that none is not minus infinity."""
-        return F.log(F.try_divide(F.greatest(self.events, F.lit(0)) + 0.5, self.base))
+        events = F.col(self.events)
+        return F.log(F.try_divide(F.when(events < 0, 0).otherwise(events) + 0.5, self.base))
 
-    def peer_quartiles(self) -> Column:
-        """Aggregate: the quartiles of the log rate among placements with enough volume."""
-        rate = F.when(F.col(self.base) >= _LEAST_PEER_VOLUME, self.log_rate())
-        return F.when(F.count(rate) >= _LEAST_PEERS, F.percentile_approx(rate, [0.25, 0.5, 0.75]))
+    def peers(self, pooled_rate: float) -> Column:
+        """Aggregate: the ``quartiles`` of the log rate, and how many peers of full ``weight`` they rest on.
 
-    def z_score(self) -> Column:
+        Rounding leaves a few thousand different logarithms at most, however many rows there are.
+        """
+        expected = F.when(self.log_rate().isNotNull(), F.col(self.base) * pooled_rate).otherwise(0)
+        weight = F.ceil(_FULL_WEIGHT * expected / (expected + _HALF_WEIGHT_EVENTS))
+        quartiles = F.percentile(F.round(self.log_rate(), 2), [0.25, 0.5, 0.75], weight)
+        return F.struct(quartiles.alias("quartiles"), (F.sum(weight) / _FULL_WEIGHT).alias("weight"))
+
+    def z_score(self, overall: list[float]) -> Column:
         """How many standard deviations a row lies from its peers' median, in the suspect direction."""
-        low, median, high = (F.col(self.name)[place] for place in range(3))
+        own = F.col(self.name)
+        low, median, high = (
+            (own.weight * own.quartiles[place] + _PRIOR_PEERS * quartile) / (own.weight + _PRIOR_PEERS)
+            for place, quartile in enumerate(overall)
+        )
         spread = F.greatest((high - low) / _QUARTILE_SPAN, F.lit(_LEAST_SPREAD))
         chance = F.try_divide(F.lit(1.0), F.exp(median) * F.col(self.base))
         return self.direction * F.try_divide(self.log_rate() - median, F.sqrt(spread * spread + chance))
@@ -64,7 +77,7 @@ def site_placements(rows: DataFrame) -> DataFrame:
     checked = served.isNotNull() & F.col("billable_impressions").isNotNull()
     return (
         attributable(rows)
-        .groupBy(*CODE, "site", "placement", week_index_of("report_date"))
+        .groupBy(*CODE, "site", "placement", week_index_of("report_date"), checked)
         .agg(*sums(*MEASURES))
         .groupBy(*CODE, "site")
         .agg(
@@ -78,24 +91,34 @@ def site_placements(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_suspicion(placements: DataFrame, withhold_from: float) -> DataFrame:
-    """Add a z-score per signal, the greatest as ``score``, its ``reason`` and whether to ``withhold`` payment."""
-    quartiles = {signal.name: signal.peer_quartiles() for signal in SIGNALS}
-    names = [signal.name for signal in SIGNALS]
-    strongest = F.greatest(*(F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in names))
+def with_suspicion(placements: DataFrame) -> DataFrame:
+    """Add a z-score per signal, the greatest as ``score``, and its ``reason``.
+
+    A row that cannot be scored has no score, for the reason ``no_rates`` or ``no_peers``.
+    """
+    placements = checkpointed(placements)
+    pooled = placements.agg(*(F.struct(F.count(s.log_rate()), F.exp(F.round(F.avg(s.log_rate()), 3))) for s in SIGNALS))
+    peers = {signal.name: signal.peers(rate) for signal, (rows, rate) in zip(SIGNALS, pooled.first()) if rows > 1}
+    overall = placements.agg(F.count("*"), *(found.quartiles.alias(name) for name, found in peers.items())).first()
+    z_scores = {
+        signal.name: signal.z_score(overall[signal.name]) if signal.name in peers else F.lit(None).cast("double")
+        for signal in SIGNALS
+    }
+    highest = F.greatest(*z_scores)
+    strongest = F.greatest(*(F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in z_scores))
+    unscored = F.when(F.col("has_rate"), "no_peers").otherwise("no_rates")
     return (
-        with_group_summary(shared(placements), ["channel"], [*CODE, "site"], **quartiles)
-        .withColumns({signal.name: signal.z_score() for signal in SIGNALS})
-        .select(*CODE, "site", "channel", *MEASURES, *names)
-        .withColumn("score", F.greatest(*names, F.lit(0.0)))
-        .withColumn("reason", F.when(F.col("score") > 0, strongest["name"]))
-        .withColumn("withhold", F.col("score") >= withhold_from)
+        with_group_summary(placements, ["channel"], [*CODE, "site"], **peers)
+        .withColumns({**z_scores, "has_rate": F.coalesce(*(signal.log_rate() for signal in SIGNALS)).isNotNull()})
+        .withColumn("score", F.when(highest < 0, 0.0).otherwise(highest))
+        .withColumn("reason", F.when(highest > 0, strongest["name"]).when(highest.isNull(), unscored))
+        .select(*CODE, "site", "channel", *MEASURES, *z_scores, "score", "reason")
     )
 
 
 def with_site_verdict(scored: DataFrame) -> DataFrame:
-    """Add each site's mean ``site_score`` and ``site_withheld_share``, by impressions over all advertisers."""
-    impressions = F.col("impressions")
+    """Add each site's mean ``site_score`` and ``site_withheld_share``, by scored impressions over all advertisers."""
+    impressions = F.when(F.col("score").isNotNull(), F.col("impressions"))
     return with_group_summary(
         shared(scored),
         ["site"],
@@ -108,4 +131,4 @@ def with_site_verdict(scored: DataFrame) -> DataFrame:
 def suspect_traffic_scores(spark: SparkSession, data_dir: str, withhold_from: float = 4.0) -> DataFrame:
     """Score each placement on each site, and each site as a whole, for likely invalid traffic."""
     placements = site_placements(feed_rows(*read_tables(spark, data_dir, *DELIVERY_FEEDS)))
-    return with_site_verdict(with_suspicion(placements, withhold_from))
+    return with_site_verdict(with_suspicion(placements).withColumn("withhold", F.col("score") >= withhold_from))

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from itertools import accumulate, product
 from random import Random
 
 import numpy as np
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.delivery import feed_rows, verified_rows
 from spendlens.plans.models import billable, click_rates, spend_forecast
-from spendlens.plans.models.search_response import media_search_lift
+from spendlens.plans.models.exchange_traffic import exchange_traffic_scores
+from spendlens.plans.models.search_lift import market_search_lift, media_search_lift
 from spendlens.plans.models.shapes import cluster_delivery_shapes
 from spendlens.plans.models.suspect_traffic import suspect_traffic_scores
 from spendlens.plans.models.tactics import classify_campaign_tactic, with_predicted_tactic
 from spendlens.sources.tables import DELIVERY_FEEDS, SPEND_INPUTS, read_tables
-from tests.comparison import assert_matches_definition, assert_rows
-from tests.inputs import day, stored_rows, write_tables
+from tests.comparison import assert_matches_definition, assert_rows, defined_rows
+from tests.inputs import day, records, stored_rows, write_tables
 
 
 def evaluation(spark, output_dir, job: str):
@@ -164,9 +166,55 @@ def test_lift_recovers_a_planted_carry_over_and_saturation(spark, tmp_path):
     assert found == pytest.approx((half, 2000, 3000, fit.brand_clicks - 30 * 2000, 1), rel=0.01)
 
 
-def test_lift_is_finite_on_dirty_data(spark, data_dir):
-    fits = media_search_lift(spark, data_dir).collect()
-    assert fits and all(0 <= fit.r_squared <= 1 and math.isfinite(fit.lift_clicks) for fit in fits)
+def test_every_advertiser_gets_a_possible_lift_or_a_reason_on_dirty_data(spark, data_dir):
+    fits = media_search_lift(spark, data_dir)
+    spenders = {row["advertiser_id"] for row in defined_rows("spend_combined", data_dir)}
+    assert spenders <= {row.advertiser_id for row in fits.collect()}
+    assert_all(
+        fits, "IF(status IN ('fitted', 'no_evidence', 'negative'), lift_share BETWEEN 0 AND 1, lift_clicks IS NULL)"
+    )
+
+
+def test_a_shared_season_is_no_lift_and_a_long_carry_over_is_found(spark, tmp_path):
+    random, media, search, lifts = Random(9), [], [], dict.fromkeys((1, 2), 0)
+    weeks = [day("2015-03-01") + datetime.timedelta(weeks=week) for week in range(156)]
+    for (advertiser, effect), market in product({1: 0, 2: 0.6}.items(), ("north", "south", "west")):
+        demand = [
+            1000 * (1 + 0.2 * math.sin(week / 8.3) + 0.4 * (start.month == 12)) for week, start in enumerate(weeks)
+        ]
+        spend = [
+            (level / 100) ** 3 * (week // 13 % 3 == len(market) % 3 or random.random() < 0.2)
+            for week, level in enumerate(demand)
+        ]
+        pressure = list(accumulate(spend, lambda before, now: 0.9 * before + now))
+        for start, level, spent, pressed in zip(weeks, demand, spend, pressure):
+            key = {"advertiser_id": advertiser, "market": market, "week_start": start}
+            lift = level * effect * pressed / (pressed + np.mean(pressure))
+            lifts[advertiser] += lift
+            media += [key | {"spend": spent, "market": f" {market.upper()}"}] * 2
+            brand, generic = (round(clicks * random.gauss(1, 0.02)) for clicks in (level + lift, 3 * level))
+            search.append(key | {"brand_clicks": brand, "generic_clicks": generic})
+    search += [row | {"advertiser_id": 3} for row in search[:5]] + [row | {"advertiser_id": 4} for row in search[:50]]
+
+    data_dir = write_tables(tmp_path, market_media_weekly=media, market_search_weekly=search)
+    without, lifted, short, unfunded = market_search_lift(spark, data_dir).orderBy("advertiser_id").collect()
+    assert without.lift_share == pytest.approx(0, abs=0.01)
+    assert (lifted.carry_over, lifted.lift_clicks) == (0.9, pytest.approx(lifts[2], rel=0.15))
+    assert (short.status, unfunded.status) == ("too_few_weeks", "no_variation")
+
+
+def test_a_forecast_feels_delivery_from_long_before(spark, tmp_path):
+    def forecast_after(early_impressions: int) -> float:
+        line = {"line_name": "A", "cost_method": "CPM", "rate": 1, "flight_start": "20171001", "flight_end": "20171231"}
+        served = records(
+            "placement report_date impressions",
+            ("A", day("2017-10-20"), early_impressions),
+            ("A", day("2017-12-01"), 9000),
+        )
+        data_dir = write_tables(tmp_path / str(early_impressions), plan_lines=[line], ad_server_daily=served)
+        return spend_forecast.forecast_supplier_spend(spark, data_dir, weeks=1).first().forecast_spend
+
+    assert 0 < forecast_after(0) < forecast_after(10**6)
 
 
 def test_planted_invalid_traffic_is_withheld_and_small_numbers_are_not(spark, tmp_path):
@@ -207,6 +255,26 @@ def test_planted_invalid_traffic_is_withheld_and_small_numbers_are_not(spark, tm
     )
 
 
-def test_traffic_scores_are_finite_on_dirty_data(spark, data_dir):
+def test_a_click_farm_among_seven_sites_is_withheld_and_a_lone_site_is_not_called_clean(spark, tmp_path):
+    def scores(name: str, *clicks: int | None):
+        served = {"placement": "AAAAA1", "report_date": day("2017-10-01"), "impressions": 900}
+        rows = [served | {"site": str(count), "clicks": count} for count in clicks]
+        return suspect_traffic_scores(spark, write_tables(tmp_path / name, ad_server_daily=rows))
+
+    assert_rows(scores("seven", 1, 2, 3, 4, 5, 6, 810).where("withhold").select("site"), [("810",)])
+    unscored = [(None, None, "no_peers"), (None, None, "no_rates")]
+    assert_rows(scores("lone", 810, None).select("score", "withhold", "reason"), unscored)
+
+
+def test_traffic_scores_are_finite_or_absent_for_a_reason_on_dirty_data(spark, data_dir):
     scores = suspect_traffic_scores(spark, data_dir)
-    assert_all(scores, "score BETWEEN 0 AND 1e6 AND site_withheld_share BETWEEN 0 AND 1")
+    assert_all(
+        scores,
+        "IF(score IS NULL, reason = 'no_rates', score BETWEEN 0 AND 1e6 AND site_withheld_share BETWEEN 0 AND 1)",
+    )
+
+
+def test_exchange_traffic_is_judged_as_the_held_out_audits_judge_it(spark, large_sample_dir, output_dir):
+    assert_all(exchange_traffic_scores(spark, large_sample_dir, output_dir), "p_invalid BETWEEN 0 AND 1")
+    held_out = evaluation(spark, output_dir, "exchange_traffic_scores")
+    assert held_out.precision >= 0.85 and held_out.recall >= 0.6
