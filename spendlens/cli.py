@@ -15,6 +15,8 @@ from spendlens.session import session_builder
 from spendlens.sinks.tables import write_table
 from spendlens.workspace import job_folder
 
+type Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # How an option is read, by the annotation of the job's parameter. Others can be set only from Python.
 _OPTIONS = {
     int: {"type": int},
@@ -48,11 +50,11 @@ def _spark_setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each job, with an option for each of its settings."""
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A subcommand for each of ``jobs``, by default all reporting jobs, with an option for each of its settings."""
     parser = argparse.ArgumentParser(prog="spendlens", description="Media spend reporting on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -80,9 +82,9 @@ def run(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, outpu
     return write_table(job(spark, data_dir, **settings), job_folder(spark, output_dir, job.__name__), "result")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the command line names and show the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("spendlens").setLevel(logging.INFO)
     spark = session_builder(f"spendlens {arguments['job'].__name__}", dict(arguments.pop("conf"))).getOrCreate()
