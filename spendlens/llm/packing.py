@@ -6,7 +6,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from spendlens.llm.tokens import SharedTokenizer
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
 _TEXT_PER_STEP = 2 << 20
-_SEQUENCES_PER_TASK = 1 << 36
+_SEQUENCES_PER_PARTITION = 1 << 36
 
 
 class OpenBins:
@@ -67,8 +66,8 @@ def pack_documents(
     Each piece is a row: ``doc_id``, ``piece`` from 0, ``start`` in its document, ``length``,
     ``ids`` as little-endian 32-bit numbers, ``sequence_id`` and ``offset`` in the sequence.
 
-    Every task packs what it reads, so nothing is shuffled. It looks ``open_bins`` pieces ahead and
-    places the longest of them first. Its rows are sorted, so a second attempt packs them alike.
+    Each partition is packed where it is read, without a shuffle. A task looks ``open_bins`` pieces
+    ahead and places the longest of them first. Its rows are sorted, so a retry packs them alike.
 
     A null or empty text is ``end_id`` alone. Rows with a null or repeated id are packed like any other.
     """
@@ -76,7 +75,7 @@ def pack_documents(
         raise ValueError("capacity and open_bins must be at least 1.")
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("body"))
-    in_order = texts.sortWithinPartitions("doc_id", "body")
+    in_order = texts.sortWithinPartitions("doc_id", "body").withColumn("partition", F.spark_partition_id())
     return in_order.mapInArrow(partial(_packed, tokenizer, capacity, end_id, open_bins), _PIECES)
 
 
@@ -97,12 +96,13 @@ def _packed(
 ) -> Iterator[pa.RecordBatch]:
     bins, waiting = OpenBins(capacity, open_bins), []
     for batch in bounded_batches(batches, "body", _TEXT_PER_STEP):
+        first_id = batch["partition"][0].as_py() * _SEQUENCES_PER_PARTITION
         waiting.append(_pieces(batch["doc_id"], *tokenizer.encode(batch["body"], end_id), capacity))
         if sum(map(len, waiting)) >= open_bins:
-            yield from _placed(pa.Table.from_batches(waiting), bins, open_bins)
+            yield from _placed(pa.Table.from_batches(waiting), bins, open_bins, first_id)
             waiting = []
     if waiting:
-        yield from _placed(pa.Table.from_batches(waiting), bins, open_bins)
+        yield from _placed(pa.Table.from_batches(waiting), bins, open_bins, first_id)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -121,10 +121,10 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: i
     )
 
 
-def _placed(pieces: pa.Table, bins: OpenBins, look_ahead: int) -> list[pa.RecordBatch]:
+def _placed(pieces: pa.Table, bins: OpenBins, look_ahead: int, first_id: int) -> list[pa.RecordBatch]:
     lengths = pieces["length"].to_numpy()
     order = np.lexsort([-lengths, np.arange(len(lengths)) // look_ahead])
     places = np.empty((len(lengths), 2), np.int64)
     places[order] = [bins.place(length) for length in lengths[order].tolist()]
-    sequence_ids = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK + places[:, 0]
+    sequence_ids = first_id + places[:, 0]
     return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [places[:, 1]]).to_batches()
