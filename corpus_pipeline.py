@@ -2,11 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and works
 on all that the stage before it kept. All but the last return the columns of ``documents``.
+
+From the command line: ``spark-submit corpus_pipeline.py run <data folder> <output folder>``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.cli import main
 from spendlens.llm.corpus import read_corpus, stored
 from spendlens.llm.decontamination import drop_contaminated
 from spendlens.llm.language import drop_unidentified, train_language_model
@@ -59,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
