@@ -82,10 +82,13 @@ def test_links_connect_the_same_groups_however_crowded_buckets_are_handled(spark
     assert connected(signed, links) == connected(signed, near_pairs(signed, distance))
 
 
-def test_a_dense_cluster_gives_links_in_proportion_to_its_size(spark):
-    cluster = [(value,) for value in bit_flips(64, 2).view(np.int64).tolist()]
-    links = fingerprint_links(spark.createDataFrame(cluster, "fingerprint bigint"), 2).distinct()
-    assert len(cluster) - 1 <= links.count() < 15 * len(cluster)
+@pytest.mark.parametrize(
+    ("cluster", "shared_midpoints"), [(range(1 << 12), 13), (bit_flips(64, 2).view(np.int64).tolist(), 65)]
+)
+def test_a_crowded_fingerprint_gets_one_link_for_each_midpoint_that_it_shares(spark, cluster, shared_midpoints):
+    fingerprints = spark.createDataFrame([(value,) for value in cluster], "fingerprint bigint")
+    links = fingerprint_links(fingerprints, 2, joined_bucket=1)
+    assert len(cluster) - 1 <= links.count() <= shared_midpoints * len(cluster)
 
 
 def test_groups_equal_brute_force(spark, rows):
