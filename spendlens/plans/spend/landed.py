@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import or_zero
+from spendlens.functions.names import code_of
 from spendlens.functions.weeks import WEEK, week_end
 from spendlens.operators.delivery import verified_rows
 from spendlens.operators.spend import grouped_spend, supplier_report
@@ -27,7 +28,6 @@ from spendlens.sources.tables import read_table
 from spendlens.sources.workbooks import BUDGET_MONTH, current_rows
 from spendlens.workspace import checkpointed, concurrently, job_folder
 
-PLACEMENT_DAY = ("advertiser_id", "report_date", "placement")
 _LEAST_CHANGE = 0.01
 
 
@@ -56,7 +56,13 @@ class LandedSpend(NamedTuple):
     def delivery(self, variant: SpendVariant) -> DataFrame:
         """Weekly delivery from the newest file of each placement and day, with dates read as ``variant`` does."""
         verified = verified_rows(self.verified.drop("report_date"), variant.read_date)
-        return variant.delivery(*(from_newest_file(rows, PLACEMENT_DAY) for rows in (self.served, verified)))
+        return variant.delivery(_newest(self.served.withColumn("package", code_of("package"))), _newest(verified))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """Pricing needs only the code of a long name, so a hash stands in for the rest of it in the shuffle."""
+    shortened = rows.withColumns({"placement": code_of("placement"), "whole_name": F.xxhash64("placement")})
+    return from_newest_file(shortened, ["advertiser_id", "report_date", "placement", "whole_name"])
 
 
 def _as_plan(rows: DataFrame) -> DataFrame:

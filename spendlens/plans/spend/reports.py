@@ -2,7 +2,8 @@
 
 Each prices every plan line in every week in which its advertiser had any delivery, and sums by
 supplier. They differ in the sheets they read, the methods they know and how they treat gaps; see
-:mod:`spendlens.operators.variants`. A ``selection`` narrows any of them to some advertisers or days.
+:mod:`spendlens.operators.variants`. A ``selection`` narrows any of them to some advertisers or days. Its
+output still replaces all of the job's earlier output; ``run_selected_reports`` keeps runs apart.
 """
 
 import logging
