@@ -37,12 +37,13 @@ def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols[suffixes - 1], suffixes
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def merge(transforms: Sequence[np.ndarray], depth: int, shortest: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of several transforms so that their suffixes are in order to ``depth`` symbols.
 
     Rows are numbered through the transforms. Returns them in merged order, and for each but the
-    last the length of the prefix that it shares with the next, up to ``depth``. Only the
-    transforms are read. A shard's own rows never change order, so each pass merges sorted runs.
+    last the length of the prefix that it shares with the next, up to ``depth``, or 0 if that is
+    below ``shortest``. Only the transforms are read. A shard's own rows never change order, so
+    each pass merges sorted runs.
     """
     starts = offsets_of([len(shard) for shard in transforms])
     # For each row, the row of the suffix that starts `reach` symbols later.
@@ -61,14 +62,21 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
         blocks = blocks.copy()
         blocks[merged], unsettled = _blocks(keys.take(order), places)
         levels.append((reach, blocks, ahead))
+        places = places.take(unsettled)
+        if reach <= shortest:
+            pairs = places[:-1]
         if reach >= depth or not len(unsettled):
-            return interleave, np.minimum(_common_prefixes(interleave, levels), depth)
+            break
         in_shard_order = np.zeros(len(rows), bool)
         in_shard_order[order.take(unsettled)] = True
-        rows, places = rows.compress(in_shard_order), places.take(unsettled)
+        rows = rows.compress(in_shard_order)
         keys = blocks.take(rows).astype(np.int64) << 32 | blocks.take(ahead.take(rows))
         ahead, reach = ahead.take(ahead), 2 * reach
 
+    lengths, found = np.zeros(size - 1, np.int32), _common_prefixes(interleave[pairs], interleave[pairs + 1], levels)
+    lengths[pairs] = np.where(found < shortest, 0, np.minimum(found, depth))
+    return interleave, lengths
+
 
 def _blocks(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For sorted ``keys`` at ``places``, the first place with the same key, and which of them are not alone there."""
@@ -76,9 +84,8 @@ def _blocks(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.maximum.accumulate(places * borders[:-1]), np.flatnonzero(~(borders[:-1] & borders[1:]))
 
 
-def _common_prefixes(interleave: np.ndarray, levels: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Walk each pair of neighbours forward by the longest reach at which they share a block, then by shorter ones."""
-    one, other = interleave[:-1].copy(), interleave[1:].copy()
+def _common_prefixes(one: np.ndarray, other: np.ndarray, levels: list[tuple]) -> np.ndarray:
+    """Walk each pair of rows forward by the longest reach at which they share a block, then by shorter ones."""
     lengths = np.zeros(len(one), np.int32)
     for reach, blocks, ahead in reversed(levels):
         agree = np.flatnonzero(blocks.take(one) == blocks.take(other))

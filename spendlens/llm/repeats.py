@@ -104,7 +104,7 @@ def _repeats_in_bucket(segments: pa.Table, length: int) -> pa.Table:
         transform, suffixes = bwt.transform(symbols[offsets[first] : offsets[stop]])
         transforms.append(transform)
         positions.append(suffixes + offsets[first])
-    interleave, common_prefixes = bwt.merge(transforms, length)
+    interleave, common_prefixes = bwt.merge(transforms, depth=length, shortest=length)
     positions = np.concatenate(positions).take(interleave)
 
     # Suffixes in one interval start with the same window, which occurs as often as their segments together.

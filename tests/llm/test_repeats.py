@@ -53,6 +53,8 @@ def test_merged_transforms_give_the_order_and_common_prefixes_of_all_suffixes(sh
     assert sorted(interleave) == list(range(len(suffixes)))
     assert [suffixes[row] for row in interleave] == sorted(suffixes)
     assert list(common_prefixes) == [len(commonprefix(pair)) for pair in pairwise(sorted(suffixes))]
+    shortest = depth // 3 + 1
+    assert list(bwt.merge(transforms, depth, shortest)[1]) == [n * (n >= shortest) for n in common_prefixes]
 
 
 def test_passages_are_removed_from_the_given_length_and_not_across_documents(spark):
