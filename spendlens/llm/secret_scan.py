@@ -5,6 +5,8 @@ Patterns find the secrets that announce themselves. Any other long token is put
 paths are not.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,9 +61,12 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 def redact_secrets(docs: DataFrame, mark: str = MARK, false_discovery_rate: float = 0.05) -> DataFrame:
     """All rows and columns, with ``mark`` in the text for each stretch that :func:`find_secrets` covers.
 
-    A text without secrets, also a null one, stays as it is.
+    A text without secrets, also a null one, stays as it is. Only texts in which some pattern
+    matches are joined with the findings, so the bulk of a corpus is never shuffled.
     """
-    found = keyed(docs).join(_spans(docs, false_discovery_rate), "key", "left")
+    is_suspect = reduce(or_, (whole_text().rlike(pattern.regex) for pattern in PATTERNS.values()))
+    suspects = stored(docs.where(is_suspect))
+    found = keyed(suspects).join(_spans(suspects, false_discovery_rate), "key", "left")
     apart = F.filter("spans", lambda span: span.first_byte > span.covered_before)
     last_end = F.array_max("spans.end_byte")
 
@@ -73,7 +78,8 @@ def redact_secrets(docs: DataFrame, mark: str = MARK, false_discovery_rate: floa
         return F.array_join(F.array_append(gaps, between(last_end, F.length(body))), mark)
 
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(let(F.col("row.text").cast("binary"), redacted))
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    cleaned = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return docs.where(~is_suspect).union(cleaned)
 
 
 def discoveries(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
