@@ -40,6 +40,8 @@ def bounded_batches(batches: Iterator[pa.RecordBatch], column: str, size: int) -
     for batch in batches:
         for first, stop in bounded_ranges(flat_bytes(batch[column])[1], size):
             yield batch.slice(first, stop - first)
+        # Arrow would keep what it has freed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def ragged_range(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
