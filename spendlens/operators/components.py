@@ -7,57 +7,59 @@ gathered in one place. See Bögeholz, Brand and Todor, "In-database connected co
 (ICDE 2020).
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import join_matching_nulls
+from spendlens.operators.joins import fan_out_join, join_matching_nulls, salted_join, salts_in_use
 from spendlens.workspace import checkpointed
 
+_ENDS = ("one", "other")
+
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``component``: one member's name, shared by all nodes that chains of links connect.
 
     ``links`` has the ``scope`` columns and two non-null node names, ``one`` and ``other``. Links
     hold in both directions, and only within their scope. The first pass merges each ``one`` into
-    an ``other``, so stars whose hub is named there are finished at once.
+    an ``other``, so stars whose hub is named there are finished at once. A hub's links, and the
+    nodes merged into it, are dealt over many tasks.
     """
     links = _distinct_links(links, scope, F.col("one"), F.col("other"))
-    merges = links.groupBy(*scope, F.col("one").alias("node")).agg(F.min("other").alias("target"))
-    labelled = _renamed(nodes.withColumn("component", F.col(node)), "component", merges, scope)
-    passes = []
-    while not (links := _contracted(links, merges, scope)).isEmpty():
-        merges = _merges(links, scope, seed=len(passes))
-        passes.append(merges)
-    if not passes:
-        return labelled
+    passes = [_merges(links, scope, F.expr("if(node = one, named_struct('name', other), NULL)"))]
+    while not (links := _contracted(links, passes[-1], scope)).isEmpty():
+        ranked = (F.struct(F.xxhash64(F.lit(len(passes)), end), F.col(end).alias("name")) for end in _ENDS)
+        passes.append(_merges(links, scope, F.least(*ranked)))
     # Each pass is smaller than the one before, so they are chained from the last and the nodes move once.
-    chained = reduce(lambda later, earlier: _renamed(earlier, "target", later, scope), reversed(passes))
-    return _renamed(labelled, "component", chained, scope)
+    by_node = partial(fan_out_join, row_id="node")
+    last_first = (merges.drop("salts") for merges in reversed(passes))
+    chained = reduce(lambda later, earlier: _renamed(earlier, "target", later, scope, by_node), last_first)
+    return _renamed(nodes.withColumn("component", F.col(node)), "component", chained, scope, join_matching_nulls)
 
 
 def _distinct_links(links: DataFrame, scope: Sequence[str], one: Column, other: Column) -> DataFrame:
-    return checkpointed(links.where("one <> other").select(*scope, one.alias("one"), other.alias("other")).distinct())
+    ends = links.where("one <> other").select(*scope, one.alias("one"), other.alias("other"))
+    return checkpointed(ends.distinct()).withColumn("link", F.xxhash64(*_ENDS))
 
 
 def _contracted(links: DataFrame, merges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    merged = _renamed(_renamed(links, "one", merges, scope), "other", merges, scope)
-    return _distinct_links(merged, scope, F.least("one", "other"), F.greatest("one", "other"))
+    for end in _ENDS:
+        links = _renamed(links, end, merges, scope, partial(salted_join, spread_by=["link"], match_nulls=True))
+    return _distinct_links(links, scope, F.least(*_ENDS), F.greatest(*_ENDS))
 
 
-def _merges(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """For each linked ``node``, its ``target``: whichever of it and its neighbours hashes lowest."""
-    lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("one", "other")))
+def _merges(links: DataFrame, scope: Sequence[str], offer: Column) -> DataFrame:
+    """For each linked ``node``, its ``target``: the ``name`` in the lowest ``offer`` among its links, or itself."""
     return (
-        links.select(*scope, F.explode(F.array("one", "other")).alias("node"), lowest.alias("lowest"))
+        links.select("*", F.explode(F.array(*_ENDS)).alias("node"))
         .groupBy(*scope, "node")
-        .agg(F.min("lowest")["name"].alias("target"))
+        .agg(F.coalesce(F.min(offer)["name"], "node").alias("target"), salts_in_use(["link"]))
     )
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    lookup = merges.select(*scope, F.col("node").alias(column), F.col("target").alias("new_name"))
-    merged = join_matching_nulls(rows, lookup, [*scope, column], "left")
+def _renamed(rows: DataFrame, column: str, merges: DataFrame, scope: Sequence[str], join: Callable) -> DataFrame:
+    lookup = merges.withColumnRenamed("target", "new_name").withColumnRenamed("node", column)
+    merged = join(rows, lookup, [*scope, column], how="left")
     return merged.withColumn(column, F.coalesce("new_name", column)).drop("new_name")

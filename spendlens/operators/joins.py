@@ -1,6 +1,7 @@
 """Joins for keys that may be null or may hold a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,12 @@ def fan_out_join(
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = False,
 ) -> DataFrame:
     """Attach a per-key ``summary`` to the many ``rows`` of each key, as an inner, left or semi join.
 
@@ -59,7 +65,9 @@ def salted_join(
     each, so that the largest advertiser or supplier does not end up in one task. Where most keys
     have few rows, give the summary :func:`salts_in_use` to spare them the copies they do not need.
     """
-    return rows.withColumn("salt", _salt(spread_by)).join(_copy_per_salt(summary), [*keys, "salt"], how).drop("salt")
+    dealt, copies = rows.withColumn("salt", _salt(spread_by)), _copy_per_salt(summary)
+    join = partial(join_matching_nulls, dealt) if match_nulls else dealt.join
+    return join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def with_group_summary(
@@ -71,8 +79,7 @@ def with_group_summary(
     handed back under salts. ``rows`` are read twice, so they should be stored or shared.
     """
     summary = rows.groupBy(*keys).agg(salts_in_use(spread_by), *(v.alias(name) for name, v in aggregates.items()))
-    dealt = rows.withColumn("salt", _salt(spread_by))
-    return join_matching_nulls(dealt, _copy_per_salt(summary), [*keys, "salt"], "inner").drop("salt")
+    return salted_join(rows, summary, keys, spread_by, match_nulls=True)
 
 
 def salts_in_use(spread_by: Sequence[str]) -> Column:

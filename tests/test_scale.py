@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendlens.jobs import all_jobs
+from spendlens.operators import components
 from spendlens.operators.joins import with_group_summary
 from spendlens.operators.media_plan import with_weekly_budget
 from spendlens.operators.spend import delivered_ledger, spend_ledger, spend_report
@@ -60,6 +61,23 @@ def test_a_hot_key_is_shared_among_tasks(spark, configure, crowded_dir, step):
     assert share_of_largest_task(rows) < 0.25
 
 
+def test_a_hub_with_every_link_is_shared_among_tasks(spark, configure, monkeypatch):
+    def noted(*arguments):
+        renamings.append(rename(*arguments))
+        return renamings[-1]
+
+    configure(AS_ON_A_CLUSTER | {"spark.sql.adaptive.skewJoin.enabled": False})
+    renamings, rename = [], components._renamed
+    monkeypatch.setattr(components, "_renamed", noted)
+    # Two stars with a bridge between them, so that a hub is itself merged in a later pass.
+    stars = spark.range(2, 20_000).selectExpr("id AS one", "id % 2 AS other")
+    links = stars.union(spark.range(1).selectExpr("2L", "1L"))
+    labelled = components.with_component(spark.range(20_000), "id", links)
+    assert labelled.select("component").distinct().count() == 1
+    crowded = [rows for rows in renamings if rows.count() > 10_000]
+    assert len(crowded) == 4 and max(map(share_of_largest_task, crowded)) < 0.25
+
+
 def test_a_plain_window_would_gather_the_hot_key_in_one_task(spark, configure, crowded_dir):
     configure(AS_ON_A_CLUSTER)
     plan = read_table(spark, crowded_dir, "plan_lines")
