@@ -8,12 +8,12 @@ gathered in one place. See Bögeholz, Brand and Todor, "In-database connected co
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import fan_out_join, join_matching_nulls, salted_join, salts_in_use
+from spendlens.operators.joins import crowded_keys, fan_out_join, join_matching_nulls, salted_join, salts_in_use
 from spendlens.workspace import checkpointed
 
 _ENDS = ("one", "other")
@@ -28,17 +28,25 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, scope: Sequenc
     nodes merged into it, are dealt over many tasks.
     """
     links = _distinct_links(links, scope, F.col("one"), F.col("other"))
-    passes = [_merges(links, scope, F.expr("if(node = one, named_struct('name', other), NULL)"))]
+    passes, ends = [_merges(links, scope, F.expr("if(node = one, named_struct('name', other), NULL)"))], _ends(links)
     while not (links := _contracted(links, passes[-1], scope)).isEmpty():
-        ranked = (F.struct(F.xxhash64(F.lit(len(passes)), end), F.col(end).alias("name")) for end in _ENDS)
+        ranked = (F.struct(F.xxhash64(F.lit(len(passes) - 1), end), F.col(end).alias("name")) for end in _ENDS)
         passes.append(_merges(links, scope, F.least(*ranked)))
-    # Each pass is smaller than the one before, so they are chained from the last and the nodes move once.
-    by_node = partial(fan_out_join, row_id="node")
-    last_first = (merges.drop("salts") for merges in reversed(passes))
-    chained = reduce(lambda later, earlier: _renamed(earlier, "target", later, scope, by_node), last_first)
+        ends = ends.union(_ends(links))
+    chained = passes.pop().drop("salts")
+    if passes:
+        # Only neighbours merge into a node, so one count of links finds the crowded targets of every pass.
+        by_node = partial(fan_out_join, row_id="node", crowded=checkpointed(crowded_keys(ends, [*scope, "node"])))
+        # Each pass is smaller than the one before, so they are chained from the last and the nodes move once.
+        for earlier in reversed(passes):
+            chained = _renamed(earlier.drop("salts"), "target", chained, scope, by_node)
     return _renamed(nodes.withColumn("component", F.col(node)), "component", chained, scope, join_matching_nulls)
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select("*", F.explode(F.array(*_ENDS)).alias("node"))
+
+
 def _distinct_links(links: DataFrame, scope: Sequence[str], one: Column, other: Column) -> DataFrame:
     ends = links.where("one <> other").select(*scope, one.alias("one"), other.alias("other"))
     return checkpointed(ends.distinct()).withColumn("link", F.xxhash64(*_ENDS))
@@ -53,7 +61,7 @@ def _contracted(links: DataFrame, merges: DataFrame, scope: Sequence[str]) -> Da
 def _merges(links: DataFrame, scope: Sequence[str], offer: Column) -> DataFrame:
     """For each linked ``node``, its ``target``: the ``name`` in the lowest ``offer`` among its links, or itself."""
     return (
-        links.select("*", F.explode(F.array(*_ENDS)).alias("node"))
+        _ends(links)
         .groupBy(*scope, "node")
         .agg(F.coalesce(F.min(offer)["name"], "node").alias("target"), salts_in_use(["link"]))
     )

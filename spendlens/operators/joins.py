@@ -26,26 +26,35 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def fan_out_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str | Column, how: str
-) -> DataFrame:
-    """An inner or left :func:`join_matching_nulls` in which each of the ``rows`` meets much from ``partners``.
-
-    Adaptive execution weighs a partition by its input, and so overlooks a key that only becomes
-    huge in the join. Here the most crowded keys are counted first. Each gets as many salts as its
-    rows need, and only its partners are copied. Any other key is small, or has at most a 500th of
-    the rows, and is joined whole under a single salt.
-    """
-    key = F.xxhash64(*keys)
-    crowded = (
-        rows.groupBy(key.alias("key"))
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A single row, which maps the hashes of the most crowded ``keys`` to the number of salts that they need."""
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("key"))
         .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), "key")
         .limit(_CROWDED_KEYS)
         .agg(F.expr("map_from_entries(collect_list(struct(key, salts)))"))
     )
-    salts = F.coalesce(F.try_element_at(crowded.scalar(), key), F.lit(1))
+
+
+def fan_out_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    row_id: str | Column,
+    how: str,
+    crowded: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left :func:`join_matching_nulls` in which each of the ``rows`` meets much from ``partners``.
+
+    Adaptive execution weighs a partition by its input, and so overlooks a key that only becomes
+    huge in the join. Here the :func:`crowded_keys` are counted first, unless they are given. Each gets
+    as many salts as its rows need, and only its partners are copied. Any other key is small, or has
+    at most a 500th of the rows, and is joined whole under a single salt.
+    """
+    crowded = crowded_keys(rows, keys) if crowded is None else crowded
+    salts = F.coalesce(F.try_element_at(crowded.scalar(), F.xxhash64(*keys)), F.lit(1))
     dealt = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), salts))
     copies = partners.withColumn("salt", salts).withColumn("salt", F.expr("explode(sequence(0L, salt - 1))"))
     return join_matching_nulls(dealt, copies, [*keys, "salt"], how).drop("salt")
