@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -66,25 +67,35 @@ class SharedTokenizer:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct ``chunks``. Those remembered lie in Arrow arrays, a fraction of a dictionary's size."""
         state = self._state.value
         if "tokenizer" not in state:
-            state.update(tokenizer=Tokenizer.from_str(state["definition"]), known={})
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
-        tokenizer, model, known = state["tokenizer"], state["tokenizer"].model, state["known"]
-        chunks = chunks.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(known.get, chunks))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            chunk = chunks[place]
-            if self._by_word and _LATIN_WORD.fullmatch(chunk):
-                # There is nothing to split, and the bare model answers several times faster.
-                ids = [token.id for token in model.tokenize(codecs.charmap_decode(chunk, None, _BYTE_SYMBOLS)[0])]
-            else:
-                ids = tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
-            found[place] = array("I", ids).tobytes()
-            if len(known) < _REMEMBERED_CHUNKS and len(chunk) <= _LONGEST_REMEMBERED:
-                known[chunk] = found[place]
-        return pa.array(found, pa.large_binary())
+            tokenizer = Tokenizer.from_str(state["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            state.update(tokenizer=tokenizer, known=(pa.array([], pa.binary()), pa.array([], pa.large_binary())))
+        known, known_ids = state["known"]
+        # The hash table is built on the smaller side, the chunks at hand.
+        wanted_at = pc.index_in(known, value_set=chunks).fill_null(-1).to_numpy()
+        wanted = np.flatnonzero(wanted_at >= 0)
+        is_new = np.ones(len(chunks), bool)
+        is_new[wanted_at[wanted]] = False
+        new = chunks.filter(is_new)
+        new_ids = pa.array((self._encoded(state["tokenizer"], chunk) for chunk in new.to_pylist()), pa.large_binary())
+
+        short = np.flatnonzero(pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED)
+        if len(added := short[: _REMEMBERED_CHUNKS - len(known)]):
+            state["known"] = tuple(map(pa.concat_arrays, ([known, new.take(added)], [known_ids, new_ids.take(added)])))
+        places = np.concatenate([wanted_at[wanted], np.flatnonzero(is_new)])
+        return pa.concat_arrays([known_ids.take(wanted), new_ids]).take(np.argsort(places))
+
+    def _encoded(self, tokenizer: Tokenizer, chunk: bytes) -> bytes:
+        if self._by_word and _LATIN_WORD.fullmatch(chunk):
+            # There is nothing to split, and the bare model answers several times faster.
+            ids = [token.id for token in tokenizer.model.tokenize(codecs.charmap_decode(chunk, None, _BYTE_SYMBOLS)[0])]
+        else:
+            ids = tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 def _encodes_word_by_word(definition: dict) -> bool:

@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from spendlens.llm import tokens
 from spendlens.llm.grammar import compress
 from spendlens.llm.packing import OpenBins, assemble_sequences, pack_documents
 from spendlens.llm.queries import best_fit_packing, token_id_output
@@ -159,3 +160,13 @@ def test_a_stored_corpus_survives_the_round_trip_in_under_two_bytes_a_token(spar
         start += len(ids)
     assert in_any_order(token_id_output(spark, sample_dir, output_dir).collect()) == in_any_order(expected)
     assert sum(path.stat().st_size for path in output_dir.rglob("*.parquet")) < 1.6 * start
+
+
+@pytest.mark.parametrize("room", [0, 7, 10_000])
+def test_ids_do_not_depend_on_how_many_words_are_remembered(spark, monkeypatch, room):
+    monkeypatch.setattr(tokens, "_REMEMBERED_CHUNKS", room)
+    tokenizer, random = SharedTokenizer(spark), Random(room)
+    for size in (0, 5, 40, 0, 40, 400):
+        texts = ["".join(random.choices([*TRICKY, " word", "x" * 60], k=size)) for _ in range(3)]
+        ids, offsets = tokenizer.encode(pa.array([text.encode() for text in texts], pa.binary()))
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
