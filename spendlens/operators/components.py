@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import crowded_keys, fan_out_join, join_matching_nulls, salted_join, salts_in_use
+from spendlens.operators.joins import join_matching_nulls, salt_counts, salted_join
 from spendlens.workspace import checkpointed
 
 _ENDS = ("one", "other")
@@ -33,13 +33,14 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, scope: Sequenc
         ranked = (F.struct(F.xxhash64(F.lit(len(passes) - 1), end), F.col(end).alias("name")) for end in _ENDS)
         passes.append(_merges(links, scope, F.least(*ranked)))
         ends = ends.union(_ends(links))
-    chained = passes.pop().drop("salts")
+    chained = passes.pop()
     if passes:
         # Only neighbours merge into a node, so one count of links finds the crowded targets of every pass.
-        by_node = partial(fan_out_join, row_id="node", crowded=checkpointed(crowded_keys(ends, [*scope, "node"])))
+        salts = checkpointed(salt_counts(ends, [*scope, "node"]))
+        by_node = partial(salted_join, spread_by=["node"], match_nulls=True, salts=salts)
         # Each pass is smaller than the one before, so they are chained from the last and the nodes move once.
         for earlier in reversed(passes):
-            chained = _renamed(earlier.drop("salts"), "target", chained, scope, by_node)
+            chained = _renamed(earlier, "target", chained, scope, by_node)
     return _renamed(nodes.withColumn("component", F.col(node)), "component", chained, scope, join_matching_nulls)
 
 
@@ -53,18 +54,16 @@ def _distinct_links(links: DataFrame, scope: Sequence[str], one: Column, other:
 
 
 def _contracted(links: DataFrame, merges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    salts = salt_counts(_ends(links), [*scope, "node"])
+    by_link = partial(salted_join, spread_by=["link"], match_nulls=True, salts=salts)
     for end in _ENDS:
-        links = _renamed(links, end, merges, scope, partial(salted_join, spread_by=["link"], match_nulls=True))
+        links = _renamed(links, end, merges, scope, by_link)
     return _distinct_links(links, scope, F.least(*_ENDS), F.greatest(*_ENDS))
 
 
 def _merges(links: DataFrame, scope: Sequence[str], offer: Column) -> DataFrame:
     """For each linked ``node``, its ``target``: the ``name`` in the lowest ``offer`` among its links, or itself."""
-    return (
-        _ends(links)
-        .groupBy(*scope, "node")
-        .agg(F.coalesce(F.min(offer)["name"], "node").alias("target"), salts_in_use(["link"]))
-    )
+    return _ends(links).groupBy(*scope, "node").agg(F.coalesce(F.min(offer)["name"], "node").alias("target"))
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame, scope: Sequence[str], join: Callable) -> DataFrame:

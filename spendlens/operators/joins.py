@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# As many as a long has bits, so that any set of salts is one number.
-SALTS = 64
+from spendlens.functions.columns import ColumnOrName
 
-# How many rows of a crowded key share a task, and for how many of the most crowded keys that is seen to.
-_ROWS_PER_SALT = 200
-_CROWDED_KEYS = 500
+# Salts fall into partitions by chance, so it takes several to a partition to fill them evenly.
+_SALTS_PER_PARTITION = 4
+# With sixteen slots to a salt, the keys that happen to share a crowded key's slot add a sixteenth to the copies.
+_SLOTS_PER_PARTITION = 64
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -26,55 +26,47 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A single row, which maps the hashes of the most crowded ``keys`` to the number of salts that they need."""
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("key"))
-        .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"), "key")
-        .limit(_CROWDED_KEYS)
-        .agg(F.expr("map_from_entries(collect_list(struct(key, salts)))"))
-    )
+def salt_counts(rows: DataFrame, keys: Sequence[str], weight: ColumnOrName | None = None) -> DataFrame:
+    """A single row that tells :func:`salted_join` over how many tasks to deal each key.
 
-
-def fan_out_join(
-    rows: DataFrame,
-    partners: DataFrame,
-    keys: Sequence[str],
-    row_id: str | Column,
-    how: str,
-    crowded: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left :func:`join_matching_nulls` in which each of the ``rows`` meets much from ``partners``.
-
-    Adaptive execution weighs a partition by its input, and so overlooks a key that only becomes
-    huge in the join. Here the :func:`crowded_keys` are counted first, unless they are given. Each gets
-    as many salts as its rows need, and only its partners are copied. Any other key is small, or has
-    at most a 500th of the rows, and is joined whole under a single salt.
+    A key gets salts in proportion to its share of the rows, or of their ``weight``: one if it is
+    small, and enough to reach every shuffle partition if it has them all. Keys are counted by the
+    slot that they hash to. So neither the count nor its result grows with the number of keys.
     """
-    crowded = crowded_keys(rows, keys) if crowded is None else crowded
-    salts = F.coalesce(F.try_element_at(crowded.scalar(), F.xxhash64(*keys)), F.lit(1))
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), salts))
-    copies = partners.withColumn("salt", salts).withColumn("salt", F.expr("explode(sequence(0L, salt - 1))"))
-    return join_matching_nulls(dealt, copies, [*keys, "salt"], how).drop("salt")
+    spark = rows.sparkSession
+    partitions = _shuffle_partitions(spark)
+    unused = spark.range(partitions * _SLOTS_PER_PARTITION, numPartitions=1).selectExpr("int(id) AS slot", "0 AS load")
+    loads = unused.union(rows.select(_slot(keys, partitions), F.lit(1) if weight is None else weight))
+    by_share = f"ceil(try_divide(slot.load, sum(load)) * {partitions * _SALTS_PER_PARTITION})"
+    salts = f"transform(sort_array(collect_list(struct(slot, load))), slot -> int(least(slot.load, {by_share})))"
+    return loads.groupBy("slot").agg(F.sum("load").alias("load")).agg(F.expr(salts).alias("salts"))
 
 
 def salted_join(
     rows: DataFrame,
-    summary: DataFrame,
+    partners: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
+    salts: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach a per-key ``summary`` to the many ``rows`` of each key, as an inner, left or semi join.
+    """An inner, left or semi join that deals the ``rows`` of a crowded key over many tasks.
+
+    Adaptive execution weighs a partition by its input, and so overlooks a key that only becomes
+    huge in the join or after it. Here a key's rows are dealt by the columns ``spread_by`` over as many
+    salts as they need, and only the ``partners`` of a key with several are copied.
 
-    A key's rows are dealt over many tasks by the columns ``spread_by`` and its summary is copied to
-    each, so that the largest advertiser or supplier does not end up in one task. Where most keys
-    have few rows, give the summary :func:`salts_in_use` to spare them the copies they do not need.
+    To size the salts, the keys of ``rows`` are read once more. Where that is dear, pass as ``salts``
+    the :func:`salt_counts` of a table that is crowded in the same way. They never change the result.
     """
-    dealt, copies = rows.withColumn("salt", _salt(spread_by)), _copy_per_salt(summary)
+    per_slot = (salt_counts(rows, keys) if salts is None else salts).scalar()
+    # Equal values have equal hashes only if they are of one type.
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    needed = F.greatest(F.get(per_slot, _slot(typed_keys, _shuffle_partitions(rows.sparkSession))), F.lit(1))
+    # Were the salt nullable, Spark would push a test of it into the scans, and so hold them up for the count.
+    dealt = rows.withColumn("salt", F.coalesce(F.pmod(F.hash(*spread_by), needed), F.lit(0)))
+    copies = partners.withColumn("salt", needed).withColumn("salt", F.expr("explode(sequence(0, salt - 1))"))
     join = partial(join_matching_nulls, dealt) if match_nulls else dealt.join
     return join(copies, [*keys, "salt"], how).drop("salt")
 
@@ -85,26 +77,16 @@ def with_group_summary(
     """Add ``aggregates`` over all rows with the same ``keys``, as a window over the whole group would.
 
     A window gathers each group in one task. Here groups are aggregated in parts and the result is
-    handed back under salts. ``rows`` are read twice, so they should be stored or shared.
+    handed back under salts. ``rows`` are read more than once, so they should be stored or shared.
     """
-    summary = rows.groupBy(*keys).agg(salts_in_use(spread_by), *(v.alias(name) for name, v in aggregates.items()))
+    summary = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return salted_join(rows, summary, keys, spread_by, match_nulls=True)
 
 
-def salts_in_use(spread_by: Sequence[str]) -> Column:
-    """Aggregate: ``salts``, with a bit set for each salt that one of the group's rows is dealt to."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _salt(spread_by))).alias("salts")
-
-
-def _salt(spread_by: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int")
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _copy_per_salt(summary: DataFrame) -> DataFrame:
-    every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
-    if "salts" not in summary.columns:
-        return summary.withColumn("salt", F.explode(every_salt))
-    # Most keys use a single salt, which is the number of zeros below its bit.
-    to_try = F.when(F.expr("salts > 0 AND bit_count(salts) = 1"), F.expr("array(bit_count(salts - 1))"))
-    copies = summary.withColumn("salt", F.explode(to_try.otherwise(every_salt)))
-    return copies.where("getbit(salts, salt) = 1").drop("salts")
+def _slot(keys: Sequence[ColumnOrName], partitions: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(partitions * _SLOTS_PER_PARTITION)).cast("int")

@@ -7,7 +7,7 @@ from spendlens.functions.dates import parse_year_first
 from spendlens.functions.names import code_of
 from spendlens.functions.weeks import week_index_of, week_number
 from spendlens.operators.delivery import CODE
-from spendlens.operators.joins import fan_out_join
+from spendlens.operators.joins import salted_join
 from spendlens.operators.running import running_max, with_running
 
 SHEET = ("advertiser_id", "source_file", "sheet")
@@ -46,7 +46,7 @@ def flown_lines(plan: DataFrame) -> DataFrame:
 
 def join_by_code(lines: DataFrame, per_code: DataFrame, how: str = "inner") -> DataFrame:
     """Give booked lines the weeks or days of their code, even if a large part of the plan shares one."""
-    return fan_out_join(lines, per_code, CODE, "line_id", how)
+    return salted_join(lines, per_code, CODE, ["line_id"], how, match_nulls=True)
 
 
 def with_weekly_budget(plan: DataFrame, weeks: int = WEEKS_PER_BUDGET) -> DataFrame:

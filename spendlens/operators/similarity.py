@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.names import CODE_LENGTH
-from spendlens.operators.joins import fan_out_join, join_matching_nulls
+from spendlens.operators.joins import join_matching_nulls, salted_join
 
 MAX_EDITS = 2
 
@@ -45,7 +45,7 @@ def candidate_pairs(sought: DataFrame, known: DataFrame, scope: Sequence[str]) -
     sought_hashes = _hashes_with_holes(sought, scope, stretches=(-1, 0, 1)).withColumnRenamed("id", "sought_id")
     known_hashes = _hashes_with_holes(known, scope, stretches=(0,)).withColumnRenamed("id", "known_id")
     # Spark takes the hashes to be no larger than the names, and must not broadcast them on that guess.
-    hits = fan_out_join(known_hashes, sought_hashes.hint("merge"), [*scope, "hash"], "known_id", "inner")
+    hits = salted_join(known_hashes, sought_hashes.hint("merge"), [*scope, "hash"], ["known_id"], match_nulls=True)
     return hits.drop("hash").distinct()
 
 

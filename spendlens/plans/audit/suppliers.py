@@ -7,7 +7,7 @@ from spendlens.functions.measures import money_sum, totals
 from spendlens.functions.names import plain_form
 from spendlens.functions.weeks import WEEK
 from spendlens.operators.components import with_component
-from spendlens.operators.joins import join_matching_nulls, salted_join, with_group_summary
+from spendlens.operators.joins import join_matching_nulls, salt_counts, salted_join, with_group_summary
 from spendlens.operators.pricing import RATE_METHODS
 from spendlens.operators.ranks import medians, ranked_values
 from spendlens.operators.similarity import one_edit_links
@@ -50,8 +50,9 @@ def supplier_name_groups(spark: SparkSession, data_dir: str, output_dir: str | N
 def under_canonical_names(report: DataFrame, spellings: DataFrame) -> DataFrame:
     """The combined report with the rows of each group of :func:`spelling_groups` added together."""
     names = spellings.select("supplier", "canonical_supplier")
+    salts = salt_counts(spellings, ["supplier"], weight="line_count")
     return (
-        salted_join(report, names, ["supplier"], spread_by=["advertiser_id", *WEEK], how="left")
+        salted_join(report, names, ["supplier"], spread_by=["advertiser_id", *WEEK], how="left", salts=salts)
         .groupBy("advertiser_id", "canonical_supplier", *WEEK)
         .agg(money_sum("spend").alias("spend"), *totals("unpriced_lines"), F.count("*").alias("spellings"))
     )
@@ -67,7 +68,7 @@ def rates_among_peers(plan: DataFrame) -> DataFrame:
     """Each rate beside the exact median of its supplier and method, and the share of cheaper peers."""
     lines = plan.where("supplier IS NOT NULL AND rate > 0").where(F.col("cost_method").isin(*RATE_METHODS))
     rates = ranked_values(lines, _PEERS, "rate")
-    benchmarks = salted_join(rates, medians(rates, _PEERS, "rate"), _PEERS, spread_by=["rate"])
+    benchmarks = salted_join(rates, medians(rates, _PEERS, "rate"), _PEERS, ["rate"], salts=salt_counts(lines, _PEERS))
     return join_matching_nulls(lines, benchmarks, [*_PEERS, "rate"], "inner").select(
         "line_id",
         "advertiser_id",

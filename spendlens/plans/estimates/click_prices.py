@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_start
-from spendlens.operators.joins import fan_out_join
+from spendlens.operators.joins import salted_join
 from spendlens.operators.search import CAMPAIGN, cpc, search_rows, single_tactics
 from spendlens.sources.tables import SEARCH_FEEDS, read_tables
 
@@ -19,7 +19,7 @@ def cpc_quantiles(rows: DataFrame, campaign_map: DataFrame) -> DataFrame:
     priced = rows.where("report_date IS NOT NULL AND clicks > 0 AND cost > 0")
     quantiles = F.percentile_approx(cpc(), [percent / 100 for percent in PERCENTILES], _ACCURACY)
     return (
-        fan_out_join(priced, single_tactics(campaign_map), CAMPAIGN, F.struct("report_date", "cost"), "left")
+        salted_join(priced, single_tactics(campaign_map), CAMPAIGN, ["report_date", "cost"], "left", match_nulls=True)
         .groupBy("engine", "tactic", month_start("report_date").alias("month_start"))
         .agg(
             F.count("*").alias("value_count"),

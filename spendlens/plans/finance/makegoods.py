@@ -8,7 +8,7 @@ from spendlens.functions.names import code_of
 from spendlens.operators.days import packed_days, unpacked_days
 from spendlens.operators.delivery import CODE, attributable, feed_rows, served_rows
 from spendlens.operators.frames import shared
-from spendlens.operators.joins import fan_out_join
+from spendlens.operators.joins import salted_join
 from spendlens.operators.media_plan import flown_lines
 from spendlens.operators.pricing import STANDARD_RULES, UNITS_PER_RATE
 from spendlens.sources.tables import SPEND_INPUTS, read_tables
@@ -19,7 +19,7 @@ _TERMS = ("line_id", "advertiser_id", "supplier", "cost_method", "planned_cost",
 def _also_under_packages(per_code: DataFrame, ad_server: DataFrame) -> DataFrame:
     """Each row under its own code, and under that of every package in which the ad server has reported it."""
     memberships = served_rows(ad_server).select(*CODE, code_of("package").alias("package")).where("package <> code")
-    in_packages = fan_out_join(shared(memberships.distinct()), per_code, CODE, "package", "inner")
+    in_packages = salted_join(shared(memberships.distinct()), per_code, CODE, ["package"], match_nulls=True)
     return per_code.unionByName(in_packages.drop("code").withColumnRenamed("package", "code"))
 
 
@@ -42,7 +42,7 @@ def delivered_against_booked(plan: DataFrame, ad_server: DataFrame, verification
     )
     credited = _also_under_packages(shared(packed_days(units, billed_on, "delivered_units")), ad_server)
     delivered = (
-        unpacked_days(fan_out_join(finished, credited, billed_on, "line_id", "inner"), "delivered_units")
+        unpacked_days(salted_join(finished, credited, billed_on, ["line_id"], match_nulls=True), "delivered_units")
         .where("report_date BETWEEN start_date AND end_date")
         .groupBy("line_id")
         .agg(*totals("delivered_units"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.measures import clamp, or_zero, sums
 from spendlens.operators.delivery import AD_SERVER, CODE, attributable, feed_rows, total_if_reported
-from spendlens.operators.joins import fan_out_join
+from spendlens.operators.joins import salt_counts, salted_join
 from spendlens.plans.models.evaluation import evaluated
 from spendlens.sinks.tables import write_table
 from spendlens.sources.tables import DELIVERY_FEEDS, read_tables
@@ -61,12 +61,14 @@ def with_estimated_billable(days: DataFrame, cutoff: datetime.date) -> DataFrame
     evidence = served.withColumns({"weight": weight, "shares": weight * share})
     overall = evidence.agg(F.coalesce(F.try_divide(F.sum("shares"), F.sum("weight")), F.lit(1.0))).scalar()
 
-    later = days.where((F.col("report_date") > F.lit(cutoff)) & (F.col("impressions") > 0)).withColumn("share", overall)
+    to_estimate = days.where((F.col("report_date") > F.lit(cutoff)) & (F.col("impressions") > 0))
+    later = to_estimate.withColumn("share", overall)
     for level, keys in (("site", ["site_key"]), ("code", CODE)):
         prior = _PRIOR_DAYS[level]
         known = evidence.groupBy(*keys).agg(*sums("shares", "weight"))
+        salts = salt_counts(to_estimate, keys)
         later = (
-            fan_out_join(later, known, keys, F.struct(*CODE, "report_date"), "left")
+            salted_join(later, known, keys, [*CODE, "report_date"], "left", match_nulls=True, salts=salts)
             .withColumn("share", (or_zero("shares") + prior * F.col("share")) / (or_zero("weight") + prior))
             .drop("shares", "weight")
         )

@@ -8,7 +8,7 @@ prediction is held out, without fitting a model per fold.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import salted_join, salts_in_use
+from spendlens.operators.joins import salted_join
 from spendlens.operators.search import CAMPAIGN, search_rows
 from spendlens.plans.models.evaluation import evaluated
 from spendlens.sinks.tables import write_table
@@ -37,8 +37,8 @@ def with_predicted_tactic(campaigns: DataFrame) -> DataFrame:
     same_word = Window.partitionBy("word")
     counts = (
         words.groupBy("word", F.col("mapped_tactic").alias("tactic"))
-        .agg(F.count("mapped_tactic").alias("with_tactic"), salts_in_use(CAMPAIGN))
-        .withColumns({"with_word": F.sum("with_tactic").over(same_word), "salts": F.bit_or("salts").over(same_word)})
+        .agg(F.count("mapped_tactic").alias("with_tactic"))
+        .withColumn("with_word", F.sum("with_tactic").over(same_word))
         .where("tactic IS NOT NULL")
     )
     others_with_tactic = F.expr("with_tactic - int(tactic <=> mapped_tactic)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.weeks import WEEK
-from spendlens.operators.frames import stack
+from spendlens.operators.frames import shared, stack
 from spendlens.operators.joins import salted_join
 from spendlens.operators.selection import Selection
 from spendlens.operators.spend import SUPPLIER, supplier_report, total_spend_by_level
@@ -59,7 +59,7 @@ def publish_by_kind(
         return report.withColumn("report_kind", F.lit(kind))
 
     def publish_rollup(rollup: str, kinds: Sequence[str]) -> DataFrame:
-        weekly = asking_for(kinds, delivery_for(REPORT_KINDS[rollup].variant), requests, "code")
+        weekly = asking_for(kinds, shared(delivery_for(REPORT_KINDS[rollup].variant)), requests, "code")
         delivery = write_table(weekly, f"{folder}/staging", f"{rollup}_delivery")
         steps = [partial(publish_kind, kind, delivery) for kind in kinds]
         return stack(concurrently(plan.sparkSession, steps), pad=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import or_zero
+from spendlens.operators.frames import shared
 from spendlens.operators.spend import spend_tally, supplier_report
 from spendlens.plans.spend.by_kind import ROLLUPS, asking_for
 from spendlens.plans.spend.reports import REPORT_KINDS
@@ -36,7 +37,7 @@ def run_configured_reports(spark: SparkSession, data_dir: str, output_dir: str |
 
     def complete(rollup: str, kinds: list[str]) -> None:
         # Advertisers are picked after the rollup, so that daily rows are never shuffled by advertiser.
-        weekly = REPORT_KINDS[rollup].variant.delivery(ad_server, verification)
+        weekly = shared(REPORT_KINDS[rollup].variant.delivery(ad_server, verification))
         delivery = write_table(asking_for(kinds, weekly, pending, "code"), f"{folder}/staging", f"{rollup}_delivery")
         concurrently(spark, [partial(_complete_kind, kind, pending, plan, delivery, folder) for kind in kinds])
 

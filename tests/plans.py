@@ -30,6 +30,19 @@ def scanned_columns(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in scans]
 
 
+def output_rows(rows: DataFrame, operator: str) -> list[int]:
+    """How many rows each step of this name gave when ``rows`` were collected."""
+    counts, steps = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == operator:
+            counts.append(step.longMetric("numOutputRows").value())
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+    return counts
+
+
 def checked_for_scale(rows: DataFrame) -> DataFrame:
     """``rows``, unless their plan has a step that cannot work on large tables."""
     plan = plan_text(rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.components import with_component
 from spendlens.operators.days import days_by_code, packed_days, unpacked_days
 from spendlens.operators.frames import MissingColumnError, conform
-from spendlens.operators.joins import fan_out_join, join_matching_nulls, salted_join, with_group_summary
+from spendlens.operators.joins import join_matching_nulls, salt_counts, salted_join, with_group_summary
 from spendlens.operators.ranks import medians, ranked_values
 from spendlens.operators.running import magnitude_block, running_max, running_min, running_sum, with_running
 from spendlens.operators.similarity import candidate_pairs, near_names, one_edit_links
@@ -47,13 +47,20 @@ def test_joins_treat_null_keys_as_they_say(spark):
     assert_rows(salted_join(rows, summary, ["key"], ["n"], "left"), [*shared, (None, 4, None)])
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_fan_out_join_equals_a_plain_one_whichever_keys_are_crowded(spark, how):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one_whichever_keys_are_crowded(spark, how):
     keys = ["crowded"] * 900 + [None] * 450 + ["crowded and alone"] * 300 + ["rare", "rare and alone"]
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     partners = spark.createDataFrame(list(product(["crowded", None, "rare", "unused"], [1, 2, 2])), "key string, n int")
     expected = join_matching_nulls(rows, partners, ["key"], how).collect()
-    assert_rows(fan_out_join(rows, partners, ["key"], "id", how), expected)
+    for counted in (rows, partners, rows.limit(0)):
+        salts = salt_counts(counted, ["key"])
+        assert_rows(salted_join(rows, partners, ["key"], ["id"], how, match_nulls=True, salts=salts), expected)
+
+
+def test_a_salted_join_matches_keys_of_different_widths(spark):
+    rows = spark.range(500).selectExpr("id", "int(id % 2) AS key")
+    assert salted_join(rows, spark.range(3).selectExpr("id AS key"), ["key"], ["id"]).count() == 500
 
 
 def test_a_group_summary_equals_a_window_over_the_whole_group(spark):
