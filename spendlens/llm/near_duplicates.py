@@ -14,8 +14,7 @@ from spendlens.llm import golay
 from spendlens.llm.batches import bit_flips
 from spendlens.llm.corpus import document_key, keyed, one_row_per, stored, text_bytes
 from spendlens.operators.components import with_component
-from spendlens.operators.frames import shared
-from spendlens.operators.joins import salted_join, salts_in_use, with_group_summary
+from spendlens.operators.joins import salt_counts, salted_join, with_group_summary
 
 _SEED = 42
 _SHINGLES_PER_STEP = 50_000
@@ -70,9 +69,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, joined_bucket:
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be between 0 and 4.")
     keys = fingerprints.mapInArrow(partial(_keys, max_distance), "key bigint, fingerprint bigint")
-    buckets = keys.groupBy("key").agg(F.count("*").alias("members"), salts_in_use(["fingerprint"]))
+    buckets = stored(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
+    salts = salt_counts(buckets, ["key"], weight="members")
     # Spark takes the keys to be no larger than the fingerprints, and must not broadcast them on that guess.
-    members = stored(salted_join(keys.hint("merge"), buckets.where("members > 1"), ["key"], ["fingerprint"]))
+    members = stored(salted_join(keys.hint("merge"), buckets, ["key"], ["fingerprint"], salts=salts))
 
     few = members.where(F.col("members") <= joined_bucket)
     one, other = (few.select("key", F.col("fingerprint").alias(side)) for side in ("one", "other"))
@@ -85,11 +85,11 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, joined_bucket:
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, joined_bucket: int) -> DataFrame:
     prints = stored(docs.select("doc_id", document_key().alias("key"), simhash(shingle_words).alias("fingerprint")))
     by_id = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "key")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(by_id).alias("own_first"), salts_in_use(["key"])))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(by_id).alias("own_first")))
     links = fingerprint_links(distinct.select("fingerprint"), max_distance, joined_bucket)
-    components = shared(with_component(distinct, "fingerprint", links))
+    components = stored(with_component(distinct, "fingerprint", links))
     named = with_group_summary(components, ["component"], ["fingerprint"], first=F.min("own_first"))
-    return salted_join(prints, named.select("fingerprint", "salts", "first"), ["fingerprint"], ["key"])
+    return salted_join(prints, named.select("fingerprint", "first"), ["fingerprint"], ["key"])
 
 
 def _links_through_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendlens.llm import anchors, bwt
 from spendlens.llm.batches import bounded_ranges, flat_bytes, offsets_of
 from spendlens.llm.corpus import document_key, let, one_row_per, stored, text_bytes
-from spendlens.operators.joins import salted_join, salts_in_use
+from spendlens.operators.joins import salted_join
 
 _OCCURRENCE = ["key", "first"]
 
@@ -54,7 +54,7 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, bucket_bytes: int
     passage, has them cut again by longer anchors. Without slack an anchor is the whole window.
     """
     segments = stored(texts.mapInArrow(partial(anchors.segments, length, slack), anchors.SEGMENTS))
-    uses = segments.groupBy("anchor").agg(F.sum("anchor_uses").alias("uses"), salts_in_use(_OCCURRENCE))
+    uses = segments.groupBy("anchor").agg(F.sum("anchor_uses").alias("uses"))
     candidates = stored(salted_join(segments, uses.where("uses > 1").drop("uses"), ["anchor"], _OCCURRENCE))
     distinct = _distinct_segments(candidates, texts, bucket_bytes if slack else math.inf)
 
@@ -71,7 +71,6 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, bucket_bytes: int
         finer = _repeated_spans(crowded, length, slack // 16, bucket_bytes)
         found = found.union(finer.select("key", F.inline("spans")))
 
-    found = found.join(distinct.select("digest", "salts"), "digest")
     stretches = salted_join(candidates, found, ["digest"], _OCCURRENCE).select(
         "key", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end")
     )
@@ -82,11 +81,11 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, bucket_bytes: int
 def _distinct_segments(candidates: DataFrame, texts: DataFrame, crowded_bytes: float) -> DataFrame:
     """Each different segment with its ``copies`` and ``body``, which is cut from a single one of its texts."""
     distinct = candidates.groupBy("anchor", "digest", "size").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct(*_OCCURRENCE)).alias("source"), salts_in_use(_OCCURRENCE)
+        F.sum("copies").alias("copies"), F.min(F.struct(*_OCCURRENCE)).alias("source")
     )
-    distinct = stored(distinct.select("*", "source.*").drop("source").withColumnRenamed("salts", "occurrence_salts"))
-    loads = distinct.groupBy("anchor").agg((F.sum("size") > crowded_bytes).alias("crowded"), salts_in_use(["digest"]))
-    wanted = salted_join(distinct, loads, ["anchor"], ["digest"]).withColumnRenamed("occurrence_salts", "salts")
+    distinct = stored(distinct.select("*", "source.*").drop("source"))
+    loads = distinct.groupBy("anchor").agg((F.sum("size") > crowded_bytes).alias("crowded"))
+    wanted = salted_join(distinct, loads, ["anchor"], ["digest"])
     wanted = wanted.groupBy("key").agg(F.collect_list(F.struct(*wanted.drop("key").columns)).alias("wanted"))
 
     def cut(body: Column) -> Column:

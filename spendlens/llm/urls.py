@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.corpus import let, stored
-from spendlens.operators.joins import salted_join, salts_in_use
+from spendlens.operators.joins import salt_counts, salted_join
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
@@ -61,12 +61,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 4, block
     has_verdict = [
         F.coalesce(F.bool_or(F.col("ruled") == verdict), F.lit(False)).alias(verdict) for verdict in VERDICTS
     ]
-    addresses = ruled.where("address <> ''").groupBy("address").agg(*has_verdict, salts_in_use(["page_id"]))
+    addresses = ruled.where("address <> ''").groupBy("address").agg(*has_verdict)
     held_out = F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_FOLDS)) == 0
     addresses = stored(addresses.withColumn("held_out", held_out))
     scored = stored(_with_scores(addresses, order))
 
-    scores = scored.select("address", "salts", "score", _calibrated(scored).alias("p_block"))
+    scores = scored.select("address", "score", _calibrated(scored).alias("p_block"))
     unwanted = (F.col("address") == "") | (F.col("p_block") >= block_from)
     verdict = F.coalesce("ruled", F.when(unwanted, BLOCK).otherwise(ALLOW))
     judged = salted_join(ruled, scores, ["address"], ["page_id"], "left")
@@ -124,11 +124,12 @@ def _with_scores(addresses: DataFrame, order: int) -> DataFrame:
     addresses = addresses.withColumns({"hash": F.xxhash64("address"), "check": F.hash("address")})
     grams = addresses.select("*", F.explode(let(padded, grams_of)).alias("gram"))
     in_training = [F.count_if(F.col(verdict) & ~F.col("held_out")).alias(verdict) for verdict in VERDICTS]
-    counts = stored(grams.groupBy("gram").agg(*in_training, salts_in_use(["hash"])))
-    ratios = log_likelihood_ratios(counts, order).join(counts, "gram")
-    ratios = stored(ratios.select("gram", "salts", F.round(F.col("ratio") / _UNIT).cast("bigint").alias("units")))
+    counts = stored(grams.groupBy("gram").agg(*in_training, F.count("*").alias("uses")))
+    ratios = log_likelihood_ratios(counts, order)
+    ratios = stored(ratios.select("gram", F.round(F.col("ratio") / _UNIT).cast("bigint").alias("units")))
+    salts = salt_counts(counts, ["gram"], weight="uses")
     # Spark takes the grams to be no larger than the addresses, and must not broadcast them on that guess.
-    weighed = salted_join(grams.select("hash", "check", "gram").hint("merge"), ratios, ["gram"], ["hash"])
+    weighed = salted_join(grams.select("hash", "check", "gram").hint("merge"), ratios, ["gram"], ["hash"], salts=salts)
     scores = weighed.groupBy("hash", "check").agg((F.sum("units") * _UNIT / F.count("*")).alias("score"))
     return addresses.join(scores, ["hash", "check"]).drop("hash", "check")
 
