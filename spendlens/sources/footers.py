@@ -1,50 +1,76 @@
 """Check that every file of a Parquet table has the declared columns.
 
 Spark fills a column that a file lacks with nulls, and the reports would then quietly show no spend.
+It can be told to fill in another value instead. So each column is given a marker that no real row
+holds, and one query over the whole table looks for the markers. In a sound file the statistics in
+the footer rule them out, and no row is read. Only columns of zoneless timestamps or of bytes,
+for which Spark cannot use the statistics, are searched value by value.
 """
 
-from collections.abc import Collection, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType, TimestampNTZType
 
 from spendlens import storage
-from spendlens.operators.frames import MissingColumnError
-from spendlens.workspace import concurrently
+from spendlens.operators.frames import MissingColumnError, stack
 
-_FILES_PER_TASK = 200
+# For each type, an arbitrary value below or above all that occur in practice, as SQL.
+_MARKERS = {
+    "bigint": "-9223372036854771063L",
+    "int": "-2147481063",
+    "double": "-1.7976931348621063E308",
+    "date": "DATE '-1063-10-06'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0106-03-01 01:06:03.001063'",
+    "string": "'\U0010ffff\U0010ffff absent'",
+}
+_IF_ABSENT = "EXISTS_DEFAULT"
+_LAST = "end_of_stored_columns"
 
 
-def require_columns_in_every_file(table: DataFrame, source: str) -> None:
-    """Fail, naming ``source``, a file and what it lacks, unless each file has all the columns of ``table``.
+def require_columns_in_every_file(
+    spark: SparkSession, path: str, schema: StructType, source: str, only_files: Column | str
+) -> None:
+    """Fail, naming ``source``, a file and what it lacks, unless each file at ``path`` has the columns of ``schema``.
 
-    Executors read the files' footers through Arrow. A single file, or a store that Arrow cannot
-    open, is asked through Spark's own reader instead, which takes a small job for each file.
+    Only Spark's own reader opens the files, so this works on any store, and takes one query however many there are.
     """
-    spark, needed, files = table.sparkSession, table.columns, storage.files_of(table)
-    if len(files) > 1 and storage.arrow_can_open(files[0]):
-        faults = _faults_by_executors(spark, files, needed)
+    if storage.is_folder(spark, path):
+        faults = _incomplete_files(spark, path, schema, only_files).orderBy("file").take(1)
     else:
-        footers = concurrently(spark, [partial(spark.read.parquet, storage.as_pattern(file)) for file in files])
-        faults = [fault for file, footer in zip(files, footers) if (fault := _fault(file, footer.columns, needed))]
-    if faults:
-        raise MissingColumnError(f"{source} {faults[0]}")
+        present = spark.read.parquet(path).columns
+        faults = [(path, [name for name in schema.names if name not in present])]
+    for file, missing in faults:
+        if missing:
+            raise MissingColumnError(f"{source} lacks {', '.join(missing)} in {file}.")
 
 
-def _faults_by_executors(spark: SparkSession, files: Sequence[str], needed: Sequence[str]) -> list[str]:
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch["file"].to_pylist()):
-            file_system, place = storage.arrow_location(file)
-            if fault := _fault(file, pq.read_schema(place, filesystem=file_system).names, needed):
-                yield pa.record_batch({"fault": [fault]})
+def _incomplete_files(spark: SparkSession, folder: str, schema: StructType, only_files: Column | str) -> DataFrame:
+    """For every row that ``folder`` holds in an incomplete file, that ``file`` and columns ``missing`` from it.
 
-    listed = spark.createDataFrame(pa.table({"file": files})).repartition(len(files) // _FILES_PER_TASK + 1)
-    return [row.fault for row in listed.mapInArrow(check, "fault string").orderBy("fault").take(1)]
+    A column that the table is partitioned by stands in a file's path and is not missed. Neither is
+    one of a file without rows, which can do no harm.
+    """
+    marked = StructType(list(map(_marked, schema))).add(_LAST, "boolean")
+    rows = spark.read.schema(marked).parquet(folder).where(only_files)
+    # Spark puts the columns that come from paths behind all others.
+    stored = rows.schema[: rows.columns.index(_LAST)]
+    by_value = [field for field in stored if schema[field.name].dataType in (TimestampNTZType(), BinaryType())]
+    by_statistics = [field for field in stored if field not in by_value]
+    return stack(_with_a_marker(rows, fields) for fields in (by_statistics, by_value) if fields)
+
+
+def _marked(field: StructField) -> StructField:
+    """A column that holds its marker wherever a file lacks it. Bytes can have none, and are read as text."""
+    kind = StringType() if field.dataType == BinaryType() else field.dataType
+    return StructField(field.name, kind, metadata={_IF_ABSENT: _MARKERS[kind.simpleString()]})
 
 
-def _fault(file: str, present: Collection[str], needed: Sequence[str]) -> str | None:
-    """What is wrong with a file, if anything. A column that its table is partitioned by stands in its path."""
-    missing = [name for name in needed if name not in present and f"/{name}=" not in file]
-    return f"lacks {', '.join(missing)} in {file}, which has {', '.join(present)}." if missing else None
+def _with_a_marker(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    lacks = {field.name: F.col(field.name) == F.expr(field.metadata[_IF_ABSENT]) for field in fields}
+    missing = F.array_compact(F.array(*(F.when(is_marked, name) for name, is_marked in lacks.items())))
+    file = storage.plain_path("_metadata.file_path")
+    return rows.where(reduce(or_, lacks.values())).select(file.alias("file"), missing.alias("missing"))

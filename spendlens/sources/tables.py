@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -49,6 +49,7 @@ SCHEMAS = {
 DELIVERY_FEEDS = ("ad_server_daily", "verification_daily")
 SEARCH_FEEDS = ("search_a_daily", "search_b_daily")
 SPEND_INPUTS = ("plan_lines", *DELIVERY_FEEDS)
+ALL_FILES = "true"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,11 +57,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table in its declared schema. It fails, naming file and column, if any of its files lacks part of that."""
-    schema = StructType.fromDDL(SCHEMAS[name])
-    table = spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
-    require_columns_in_every_file(table, f"Table {name}")
+def read_table(spark: SparkSession, data_dir: str, name: str, only_files: Column | str = ALL_FILES) -> DataFrame:
+    """A table in its declared schema. It fails, naming file and column, if any of its files lacks part of that.
+
+    ``only_files`` is a condition on ``_metadata``. Files that do not meet it are never opened.
+    """
+    schema, path = StructType.fromDDL(SCHEMAS[name]), table_path(data_dir, name)
+    table = spark.read.schema(schema).parquet(path).where(only_files).select(*schema.names)
+    require_columns_in_every_file(spark, path, schema, f"Table {name}", only_files)
     return table
 
 

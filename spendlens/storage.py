@@ -1,10 +1,11 @@
 """The few folder operations that jobs need, on whatever file system the session is set up for."""
 
-import re
-from urllib.parse import quote, unquote
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyarrow import ArrowException, fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,28 +51,42 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def files_of(table: DataFrame) -> list[str]:
-    """The files that Spark has listed for a table, empty ones too, spelt as :func:`qualified` does."""
-    return [unquote(file).replace(":///", ":/", 1) for file in table.inputFiles()]
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths below ``folder`` that match a glob ``pattern``."""
+    literally = "".join(f"\\{character}" if character in "[]{}*?\\" else character for character in folder)
+    file_system, location = _locate(spark, f"{literally}/{pattern}")
+    return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def as_pattern(path: str) -> str:
-    """A pattern for Spark's readers that matches just ``path``."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+def move(spark: SparkSession, file: str, target: str) -> None:
+    """Give a finished file its final name, in place of any earlier file of that name."""
+    file_system, location = _locate(spark, file)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, location, hadoop.Path(target), options)
 
 
-def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a :func:`qualified` one. This is how Python reaches a file within a task."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@=')}")
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A path that starts with ``prefix`` and that nobody else has. What is put there is removed afterwards."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        if file_system.exists(location):
+            file_system.delete(location, True)
 
 
-def arrow_can_open(path: str) -> bool:
-    """Whether Arrow is set up for the store that holds the file ``path``."""
-    try:
-        file_system, place = arrow_location(path)
-        return file_system.get_file_info(place).is_file
-    except (ArrowException, OSError):
-        return False
+def files_of(table: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a table, also of the empty ones that it never scans."""
+    spark = table.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(plain_path("value").alias("path"))
+
+
+def plain_path(address: str) -> Column:
+    """A column of files' addresses, which Spark escapes like those of web pages, spelt as :func:`qualified` does."""
+    return F.regexp_replace(F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))), "^([^/]*:)///", "$1/")

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.ui.retainedExecutions", 10)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.hadoop.fs.viewfs.mounttable.store.link./tests", tmp_path_factory.getbasetemp().as_uri())
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -68,6 +69,18 @@ def output_dir(tmp_path) -> Path:
     return tmp_path / "weekly output"
 
 
+@pytest.fixture(scope="session")
+def on_store(tmp_path_factory):
+    """The address of a temporary folder on a file system that only Spark can open."""
+    return lambda folder: f"viewfs://store/tests/{Path(folder).relative_to(tmp_path_factory.getbasetemp())}"
+
+
+@pytest.fixture(scope="session", params=["mounted", "store"])
+def address(request, on_store):
+    """A temporary folder's plain path and its address on the store in turn."""
+    return on_store if request.param == "store" else str
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
@@ -80,4 +93,7 @@ def configure(spark):
 
     yield change
     for name, value in previous.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

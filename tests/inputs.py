@@ -1,6 +1,7 @@
 """Build small input tables. A row names only the values that matter; the rest are null or defaults."""
 
 import datetime
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -60,3 +61,19 @@ def stored_rows(data_dir, name: str) -> list[dict]:
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Rows given as tuples under space-separated column names."""
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def land(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write raw files to their places below ``folder``."""
+    for place, body in files.items():
+        (folder / place).parent.mkdir(parents=True, exist_ok=True)
+        (folder / place).write_bytes(body.encode() if isinstance(body, str) else body)
+    return str(folder)
+
+
+def make_unreadable(*folders: Path) -> None:
+    """Deliberately blank every file, keeping its size and time, so that a job fails if it opens one again."""
+    for file in (path for folder in folders for path in folder.rglob("*") if path.is_file()):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))

@@ -5,49 +5,82 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from spendlens import storage
 from spendlens.operators.frames import MissingColumnError
 from spendlens.plans.ingest.loads import read_plan_workbooks
 from spendlens.plans.search.reports import search_account_from_workbooks
 from spendlens.plans.spend.landed import run_reports_from_files, spend_from_landed_files
 from spendlens.plans.spend.reports import spend_combined
 from spendlens.sources.inbox import ALIASES_FILE
+from spendlens.sources.tables import read_table
 from spendlens.streaming.delivery import stream_reconcile_delivery
 from spendlens.streaming.ingest import stream_report_ingest
 from tests.comparison import assert_rows
-from tests.inputs import add_file, as_table, day, write_tables
+from tests.inputs import add_file, as_table, day, land, write_tables
 from tests.test_reports import PLAN, VERIFIED
 from tests.workbook_files import make_workbook
 
 VERIFICATION_FILE = "Date,Placement Name,Billable Impressions\n10/1/17,AAAAA1,1000"
 
 
-def land(folder, files: dict[str, str | bytes]) -> str:
-    for place, body in files.items():
-        (folder / place).parent.mkdir(parents=True, exist_ok=True)
-        (folder / place).write_bytes(body.encode() if isinstance(body, str) else body)
-    return str(folder)
-
-
 def plan_at(rate: int) -> bytes:
     return make_workbook({"2h": [["Name", "Cost method", "Rate"], ["AAAAA1", "CPMV", rate]]})
 
 
-@pytest.mark.parametrize("through_arrow", [True, False])
-@pytest.mark.parametrize("faulty", ["a [first] 100%.parquet", "z last.parquet"])
-def test_a_column_missing_from_any_one_file_is_named(spark, tmp_path, monkeypatch, faulty, through_arrow):
-    if not through_arrow:
-        monkeypatch.setattr(storage, "arrow_can_open", lambda _: False)
+@pytest.mark.parametrize("faulty", ["a [first] 100%+.parquet", "z last.parquet"])
+def test_a_column_missing_from_any_one_file_is_named(spark, tmp_path, address, faulty):
     for name, rows in {"plan_lines": PLAN, "ad_server_daily": [], "verification_daily": VERIFIED}.items():
         add_file(tmp_path, name, rows)
     incomplete = as_table("verification_daily", VERIFIED).drop_columns("billable_impressions")
     pq.write_table(incomplete, tmp_path / "verification_daily.parquet" / faulty)
     for job in (spend_combined, stream_reconcile_delivery):
         with pytest.raises(MissingColumnError, match="verification_daily lacks billable_impressions in") as failure:
-            job(spark, str(tmp_path))
+            job(spark, address(tmp_path))
         assert faulty in str(failure.value)
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("plan_lines", "sheet_no"),
+        ("plan_lines", "rate"),
+        ("plan_lines", "supplier"),
+        ("ad_server_daily", "report_date"),
+        ("ad_server_daily", "landed_at"),
+        ("plan_workbooks", "body"),
+    ],
+)
+def test_a_missing_column_of_any_type_is_told_from_one_that_is_all_null(spark, tmp_path, name, column):
+    add_file(tmp_path, name, [{column: None}])
+    assert read_table(spark, str(tmp_path), name).count() == 1
+    pq.write_table(as_table(name, [{}]).drop_columns(column), tmp_path / f"{name}.parquet" / "short.parquet")
+    with pytest.raises(MissingColumnError, match=f"lacks {column} in .*short.parquet"):
+        read_table(spark, str(tmp_path), name)
+
+
+def test_two_hundred_files_on_a_store_take_as_many_jobs_to_check_as_two(spark, tmp_path, on_store):
+    def jobs_for(files: int) -> int:
+        for _ in range(files):
+            add_file(tmp_path / str(files), "verification_daily", VERIFIED)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"checking {files} files")
+        read_table(spark, on_store(tmp_path / str(files)), "verification_daily")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"checking {files} files"))
+
+    assert jobs_for(2) == jobs_for(200) == 1
+
+
+def test_the_check_reads_no_rows_of_sound_files(spark, tmp_path):
+    rows = {"plan_lines": PLAN, "exchange_daily": [{"report_date": day("2017-10-01"), "site": "é"}, {}]}
+    for name in rows:
+        add_file(tmp_path, name, rows[name])
+        (file,) = (tmp_path / f"{name}.parquet").iterdir()
+        body = file.read_bytes()
+        footer = body[-pq.read_metadata(file).serialized_size - 8 :]
+        # Everything but the footer is deliberately blanked.
+        file.write_bytes(bytes(len(body) - len(footer)) + footer)
+        read_table(spark, str(tmp_path), name)
+
+
 def test_the_last_possible_day_equals_its_text_in_both_date_systems(spark, tmp_path):
     def workbook(serial: int, properties: str = "") -> dict:
         rows = [["Name", "Flight end date"], ["cell", serial], ["text", "9999-12-31"], ["beyond", serial + 1]]
