@@ -2,14 +2,14 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import evaluated_once
 from spendlens.functions.dates import parse_clock_time, parse_either_order, parse_month_first
 from spendlens.functions.measures import or_zero, parse_count
-from spendlens.sources import csv_text
-from spendlens.sources.landed import FILE, NO_ADVERTISER, Aliases, typed_rows
+from spendlens.sources import csv_splits, csv_text
+from spendlens.sources.landed import FILE, NO_ADVERTISER, Aliases, Folders, typed_rows
 
 # The headers under which a download lists each column.
 HEADERS = {
@@ -25,14 +25,13 @@ REQUIRED = ("placement", "impressions", "clicks")
 COUNTS = ("impressions", "clicks", "video_completions")
 ROW_COLUMNS = ("file_id", "line_no", "advertiser_id", *HEADERS)
 
-_FIELDS_LINE = r'(?dm)^(?:Report Fields|"Report Fields")(?:,.*)?(?:\n|\z)'
-_TOTAL_LABEL = "Grand Total:"
+_FORM = csv_text.CsvForm(HEADERS, REQUIRED, opening="Report Fields", total_label="Grand Total:")
 _TOTALLED = ("impressions", "clicks")
 
 
 def _around_fields_line() -> Column:
     """A body as its preamble and the rest; a single element if there is no ``Report Fields`` line."""
-    return F.split(csv_text.plain_text("body"), _FIELDS_LINE, 2)
+    return F.split(csv_text.plain_text("body"), _FORM.opening_pattern, 2)
 
 
 def report_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
@@ -41,7 +40,7 @@ def report_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
     total_line = csv_text.first_line(F.substr(rest, F.length("text") + 2))
     tables = (
         files.withColumn("at_fields", evaluated_once(_around_fields_line()))
-        .withColumn("text", F.substring_index(rest, f"\n{_TOTAL_LABEL}", 1))
+        .withColumn("text", F.substring_index(rest, f"\n{_FORM.total_label}", 1))
         .withColumns(
             {
                 "text": F.concat_ws("\n", "text", total_line),
@@ -50,15 +49,24 @@ def report_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
         )
         .drop("body", "at_fields")
     )
-    return csv_text.bound_lines(tables, HEADERS, REQUIRED, aliases, _TOTAL_LABEL).withColumns(
-        {"report_date": parse_either_order("report_date"), **{name: parse_count(name) for name in COUNTS}}
-    )
+    return _typed(csv_text.bound_lines(tables, _FORM._replace(aliases=aliases)))
+
+
+def scan_reports(spark: SparkSession, folder: str, aliases: Aliases = None, folders: Folders = None) -> DataFrame:
+    """The :func:`report_lines` of the downloads in a folder, which may be of any size."""
+    return _typed(csv_splits.bound_lines(spark, folder, _FORM._replace(aliases=aliases), folders))
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    counts = {name: parse_count(name) for name in COUNTS}
+    return lines.withColumns({"report_date": parse_either_order("report_date"), **counts})
 
 
-def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE) -> DataFrame:
+def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE, forgive_damage: bool = False) -> DataFrame:
     """Check each file of :func:`report_lines` against its own header and total.
 
-    ``carry`` names the per-file columns to keep, among them ``file_id`` and ``advertiser_id``.
+    ``carry`` names the per-file columns to keep, among them ``file_id`` and ``advertiser_id``. With
+    ``forgive_damage``, a file with damaged lines passes if its other lines make up the total.
     """
 
     def sum_over(record: str, count: str) -> Column:
@@ -74,7 +82,7 @@ def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE) -> DataFrame:
         F.when(F.col("advertiser_id").isNull(), NO_ADVERTISER)
         .when(~F.col("has_header"), "no_header")
         .when(F.expr("total_impressions IS NULL OR total_clicks IS NULL"), "no_total")
-        .when(F.col("damaged_rows") > 0, "damaged")
+        .when((F.col("damaged_rows") > 0) & F.lit(not forgive_damage), "damaged")
         .when(F.expr("impressions <> total_impressions OR clicks <> total_clicks"), "mismatch")
         .otherwise("ok")
     )

@@ -5,7 +5,9 @@ expressions bind each file to its own header without leaving the JVM and without
 Records are single lines; a field may be double-quoted, with its quotes doubled.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,58 +47,97 @@ def field_value(raw: Column) -> Column:
     return F.when(F.lit('""').startswith(raw), None).when(raw.startswith('"'), unquoted).otherwise(raw)
 
 
-def _layout(header_line: Column, headers: Headers, aliases: Mapping[str, str]) -> Column:
-    """A header's ``field_count`` and the first place of each wanted column, from 0; null if it is absent."""
+class CsvForm(NamedTuple):
+    """How one kind of file is laid out.
 
-    def first_of(found: Column, spellings: Sequence[str]) -> Column:
-        places = F.array(*(F.array_position(found, spelling) for spelling in spellings))
-        return (F.array_min(F.array_remove(places, 0)) - 1).cast("int")
+    Attributes:
+        headers: For each wanted column, the standard headers that it may stand under.
+        required: The columns without which a file is unusable.
+        opening: The first field of the line that comes before the header. Without one, line 1 is the header.
+        total_label: What the line starts with that ends the table, if there is one.
+        aliases: A sender's own headers. A column under one of them goes before one under a standard header.
+    """
+
+    headers: Headers
+    required: Sequence[str]
+    opening: str = ""
+    total_label: str = ""
+    aliases: Aliases = None
+
+    @property
+    def opening_pattern(self) -> str:
+        """A regular expression for the whole opening line."""
+        opening = re.escape(self.opening)
+        return rf'(?dm)^(?:{opening}|"{opening}")(?:,.*)?(?:\n|\z)'
+
+    def spellings(self, column: str) -> list[Sequence[str]]:
+        """The sender's headers for a column, if it has any, and then the standard ones."""
+        own = [alias for alias, standard in (self.aliases or {}).items() if standard in self.headers[column]]
+        return [names for names in (own, self.headers[column]) if names]
+
+    def layout(self, header_line: Column) -> Column:
+        """A header's ``field_count`` and the first place of each wanted column, from 0; null if it is absent."""
+
+        def first_of(found: Column, spellings: Sequence[str]) -> Column:
+            places = F.array(*(F.array_position(found, spelling) for spelling in spellings))
+            return (F.array_min(F.array_remove(places, 0)) - 1).cast("int")
 
-    def place(found: Column, spellings: Sequence[str]) -> Column:
-        own = [alias for alias, standard in aliases.items() if standard in spellings]
-        return F.coalesce(*(first_of(found, names) for names in (own, spellings) if names))
+        def place(found: Column, column: str) -> Column:
+            return F.coalesce(*(first_of(found, names) for names in self.spellings(column))).alias(column)
 
-    def layout(found: Column) -> Column:
-        places = (place(found, spellings).alias(name) for name, spellings in headers.items())
-        return F.struct(F.size(found).alias("field_count"), *places)
+        def layout(found: Column) -> Column:
+            return F.struct(F.size(found).alias("field_count"), *(place(found, column) for column in self.headers))
 
-    # Spark generates no code for a lambda. That keeps the work per file out of the loop over
-    # lines, which would otherwise be too long for the JVM to compile.
-    return F.transform(F.array(F.transform(raw_fields(header_line), field_value)), layout)[0]
+        # Spark generates no code for a lambda. That keeps the work per file out of the loop over
+        # lines, which would otherwise be too long for the JVM to compile.
+        return F.transform(F.array(F.transform(raw_fields(header_line), field_value)), layout)[0]
 
+    def is_usable(self) -> Column:
+        """Whether a file belongs to an advertiser, and its ``layout`` has all the required columns."""
+        needed = ["advertiser_id", *(f"layout.{column}" for column in self.required)]
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needed))
 
-def bound_lines(
-    files: DataFrame, headers: Headers, required: Sequence[str], aliases: Aliases = None, total_label: str = ""
-) -> DataFrame:
-    """One record per non-empty line of each file, with a text column for each of ``headers``.
+    def is_total(self, line: Column) -> Column:
+        """Whether a line is one that ends the table."""
+        return line.startswith(self.total_label) if self.total_label else F.lit(False)
 
-    Files need a ``text`` that begins with the header, and that header's ``line_no``. The header is
-    a ``file`` record, a line that starts with ``total_label`` a ``total``, and any other a ``row``.
-    ``rejected``, with a ``reason``, is each ``damaged_line`` and, as a whole, each file that lacks
-    one of the ``required`` columns. A column under one of the ``aliases`` goes before a standard one.
+
+def bound_lines(files: DataFrame, form: CsvForm) -> DataFrame:
+    """The :func:`line_records` of files with a ``text`` that begins with the header, and that header's ``line_no``."""
+    lines = F.posexplode_outer(F.when(form.is_usable(), F.split("text", "\n"))).alias("pos", "line")
+    with_layouts = files.withColumn("layout", form.layout(first_line("text")))
+    return line_records(with_layouts.select("*", lines).drop("text"), form)
+
+
+def line_records(lines: DataFrame, form: CsvForm) -> DataFrame:
+    """One record per non-empty ``line``, with a text column for each of the form's headers.
+
+    Lines need their header's ``layout`` and ``line_no``, and their ``pos`` below it. The header is a
+    ``file`` record, a line that starts with the total's label a ``total``, and any other a ``row``.
+    ``rejected``, with a ``reason``, is each ``damaged_line`` and, as a whole, each unusable file,
+    which comes as a single row without line and position.
     """
-    has_header = F.expr(" AND ".join(f"layout.{name} IS NOT NULL" for name in required))
-    record = F.when(F.col("pos").isNull(), "rejected").when(F.col("pos") == 0, "file")
-    if total_label:
-        record = record.when(F.col("line").startswith(total_label), "total")
-    record = record.when(F.size("fields") == F.col("layout.field_count"), "row").otherwise("rejected")
+    record = (
+        F.when(F.col("pos").isNull(), "rejected")
+        .when(F.col("pos") == 0, "file")
+        .when(form.is_total(F.col("line")), "total")
+        .when(F.size("fields") == F.col("layout.field_count"), "row")
+        .otherwise("rejected")
+    )
     of_whole_file = F.when(F.col("advertiser_id").isNull(), NO_ADVERTISER).otherwise("no_header")
     rejection = {
         "reason": F.when(F.col("pos").isNull(), of_whole_file).otherwise("wrong_field_count"),
         "damaged_line": F.col("line"),
     }
-    kept = [name for name in files.columns if name != "text"]
     return (
-        files.withColumn("layout", _layout(first_line("text"), headers, aliases or {}))
-        .select(*kept, "layout", F.posexplode_outer(F.when(has_header, F.split("text", "\n"))).alias("pos", "line"))
-        .where("line IS DISTINCT FROM ''")
+        lines.where("line IS DISTINCT FROM ''")
         .withColumn("fields", evaluated_once(raw_fields("line")))
         .withColumns({"line_no": F.col("line_no") + F.col("pos"), "record": record})
         .withColumn("fields", F.when(F.col("record").isin("row", "total"), F.col("fields")))
         .select(
-            *kept,
+            *lines.drop("layout", "pos", "line").columns,
             "record",
             *(F.when(F.col("record") == "rejected", value).alias(name) for name, value in rejection.items()),
-            *(field_value(F.get("fields", F.col(f"layout.{name}"))).alias(name) for name in headers),
+            *(field_value(F.get("fields", F.col(f"layout.{name}"))).alias(name) for name in form.headers),
         )
     )

@@ -11,13 +11,15 @@ theirs stands for, and which advertiser each folder belongs to::
 
 import json
 import re
+from collections.abc import Callable
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spendlens import storage
 from spendlens.sources import ad_server_reports, verification_files, workbooks
-from spendlens.sources.landed import Folders, read_landed
+from spendlens.sources.landed import Folders, is_table, read_landed
+from spendlens.sources.tables import ALL_FILES
 
 ALIASES_FILE = "aliases.json"
 _FOLDERS = "advertiser_folders"
@@ -34,6 +36,7 @@ class Inbox:
     """Finds each kind of landed file below ``data_dir`` and decodes it into records.
 
     ``folders`` go before those in the aliases file. Plans take their budgets from ``budget_month``.
+    CSV files in a folder are read in splits, and so may be of any size.
     """
 
     def __init__(
@@ -47,27 +50,33 @@ class Inbox:
         self.aliases = _read_aliases(spark, f"{data_dir}/{ALIASES_FILE}")
         self.folders = self.aliases.pop(_FOLDERS) | dict(folders or {})
 
-    def files(self, kind: str) -> DataFrame:
-        """The files of one kind with their bodies; see :func:`spendlens.sources.landed.read_landed`."""
-        return read_landed(self.spark, self._data_dir, kind, self.folders)
+    def files(self, kind: str, only_files: Column | str = ALL_FILES) -> DataFrame:
+        """The files of one kind with their whole bodies; see :func:`spendlens.sources.landed.read_landed`."""
+        return read_landed(self.spark, self._data_dir, kind, self.folders, only_files)
 
     def report_lines(self) -> DataFrame:
         """The lines of the ad-server downloads."""
-        return ad_server_reports.report_lines(self.files("report_files"), self.aliases["report_files"])
+        return self._lines("report_files", ad_server_reports.report_lines, ad_server_reports.scan_reports)
 
     def verification_lines(self) -> DataFrame:
         """The lines of the verification files."""
-        kind = "verification_files"
-        return verification_files.verification_lines(self.files(kind), self.aliases[kind])
+        readers = verification_files.verification_lines, verification_files.scan_verification
+        return self._lines("verification_files", *readers)
 
-    def plan_records(self) -> DataFrame:
+    def plan_records(self, only_files: Column | str = ALL_FILES) -> DataFrame:
         """The sheets and rows of the media plans."""
-        return workbooks.plan_records(self.files("plan_workbooks"), self.aliases["plan_workbooks"], self._budget_month)
+        kind = "plan_workbooks"
+        return workbooks.plan_records(self.files(kind, only_files), self.aliases[kind], self._budget_month)
 
     def search_records(self) -> DataFrame:
         """The sheets and rows of the search workbooks."""
         return workbooks.search_records(self.files("search_workbooks"), self.aliases["search_workbooks"])
 
+    def _lines(self, kind: str, of_bodies: Callable[..., DataFrame], of_folder: Callable[..., DataFrame]) -> DataFrame:
+        if is_table(self.spark, self._data_dir, kind):
+            return of_bodies(self.files(kind), self.aliases[kind])
+        return of_folder(self.spark, f"{self._data_dir}/{kind}", self.aliases[kind], self.folders)
+
 
 def _read_aliases(spark: SparkSession, path: str) -> dict[str, dict]:
     """The aliases of every kind of file. A mistyped name fails here rather than leaving a column null."""

@@ -9,13 +9,12 @@ what is known apart from any row. A file that belongs to no known advertiser has
 import json
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spendlens import storage
-from spendlens.sources.tables import SCHEMAS, read_table, stream_reader, stream_table, table_path
+from spendlens.sources.tables import ALL_FILES, SCHEMAS, read_table, stream_reader, stream_table, table_path
 
 FILE = ("file_id", "advertiser_id", "file_name", "landed_at")
 FILE_NAME = ("advertiser_id", "file_name")
@@ -28,24 +27,27 @@ type Aliases = Mapping[str, str] | None
 type Folders = Mapping[str, int] | None
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str, folders: Folders = None) -> DataFrame:
+def read_landed(
+    spark: SparkSession, data_dir: str, name: str, folders: Folders = None, only_files: Column | str = ALL_FILES
+) -> DataFrame:
     """The landed files of one kind: the table ``name``, or else the folder ``<data_dir>/<name>``.
 
     In a folder, the first subfolder names the advertiser, as ``17``, as ``advertiser_id=17`` or by
     one of the ``folders``; deeper ones may hold resent files of the same name. A file landed when it
-    was last modified, in UTC, and its id is a hash of its place in the folder.
+    was last modified, in UTC, and its id is a hash of its place in the folder. ``only_files`` is as for
+    :func:`~spendlens.sources.tables.read_table`.
     """
-    if _is_table(spark, data_dir, name):
-        return spread(read_table(spark, data_dir, name))
+    if is_table(spark, data_dir, name):
+        return spread(read_table(spark, data_dir, name, only_files))
     found = _scan(spark.read, data_dir, name)
-    return spread(_as_landed(found.unionByName(_passed_over(found)), data_dir, name, folders))
+    return spread(_as_landed(found.where(only_files).unionByName(_passed_over(found)), data_dir, name, folders))
 
 
 def stream_landed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, folders: Folders = None
 ) -> DataFrame:
     """:func:`read_landed` as a stream, without the :func:`empty_files`. A file must appear whole and is read once."""
-    if _is_table(spark, data_dir, name):
+    if is_table(spark, data_dir, name):
         return stream_table(spark, data_dir, name, files_per_batch)
     found = _scan(stream_reader(spark, _BINARY_FILE, files_per_batch), data_dir, name)
     return _as_landed(found, data_dir, name, folders)
@@ -53,44 +55,53 @@ def stream_landed(
 
 def empty_files(spark: SparkSession, data_dir: str, name: str, folders: Folders = None) -> DataFrame | None:
     """The files of no bytes that :func:`read_landed` finds in a folder; None if the files lie in a table."""
-    if _is_table(spark, data_dir, name):
+    if is_table(spark, data_dir, name):
         return None
     return _as_landed(_passed_over(_scan(spark.read, data_dir, name)), data_dir, name, folders)
 
 
-def _is_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+def is_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the files of one kind are rows of a table, as opposed to lying in a folder."""
     return storage.exists(spark, table_path(data_dir, name)) or not storage.is_folder(spark, f"{data_dir}/{name}")
 
 
+def landed_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the files of one kind lie, as a table or as a folder."""
+    return table_path(data_dir, name) if is_table(spark, data_dir, name) else f"{data_dir}/{name}"
+
+
 def _scan(reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
     return reader.load(f"{data_dir}/{name}", format="binaryFile", recursiveFileLookup=True)
 
 
 def _passed_over(found: DataFrame) -> DataFrame:
     """Rows for the empty files, which Spark lists but does not scan. It does not tell when they landed."""
-    listed = found.sparkSession.createDataFrame(pa.table({"path": pa.array(storage.files_of(found), pa.string())}))
-    unseen = listed.join(found.select("path"), "path", "left_anti")
+    unseen = storage.files_of(found).join(found.select("path"), "path", "left_anti")
     return unseen.selectExpr("path", "timestamp(NULL) AS modificationTime", "0L AS length", "X'' AS content")
 
 
 def _as_landed(found: DataFrame, data_dir: str, name: str, folders: Folders) -> DataFrame:
-    depth = storage.qualified(found.sparkSession, f"{data_dir}/{name}").count("/") + 1
+    body = F.when(F.col("advertiser_id").isNotNull(), F.col("content"))
+    if SCHEMAS[name].endswith("body string"):
+        body = F.make_valid_utf8(body.cast("string"))
+    described = found.select(*file_columns(found.sparkSession, f"{data_dir}/{name}", folders), "content")
+    return described.select(*FILE, body.alias("body"))
+
+
+def file_columns(spark: SparkSession, folder: str, folders: Folders) -> list[Column]:
+    """The :data:`FILE` columns of a file below ``folder``, from its ``path`` and ``modificationTime``."""
+    depth = storage.qualified(spark, folder).count("/") + 1
     place = F.split("path", "/", depth + 1)[depth]
     subfolder = F.regexp_extract(place, "^([^/]*)/", 1)
     by_name = F.from_json(F.lit(json.dumps(dict(folders or {}))), "map<string, bigint>")
     by_number = F.regexp_extract(subfolder, r"^(?:advertiser_id=)?(-?\d+)\z", 1).try_cast("bigint")
-    advertiser = F.coalesce(F.try_element_at(by_name, subfolder), by_number)
     since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
-    body = F.when(advertiser.isNotNull(), F.col("content"))
-    if SCHEMAS[name].endswith("body string"):
-        body = F.make_valid_utf8(body.cast("string"))
-    return found.select(
+    return [
         F.xxhash64(place).alias("file_id"),
-        advertiser.alias("advertiser_id"),
+        F.coalesce(F.try_element_at(by_name, subfolder), by_number).alias("advertiser_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("landed_at"),
-        body.alias("body"),
-    )
+    ]
 
 
 def spread(files: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """CSV files of billable impressions from the measuring firm, with the header on line 1."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import parse_month_first
 from spendlens.functions.measures import parse_count
-from spendlens.sources import csv_text
-from spendlens.sources.landed import Aliases
+from spendlens.sources import csv_splits, csv_text
+from spendlens.sources.landed import Aliases, Folders
 
 # The headers under which a file lists each column, and what it writes for a missing value.
 HEADERS = {
@@ -22,13 +22,25 @@ ROW_COLUMNS = ("file_id", "line_no", "advertiser_id", *HEADERS)
 
 
 def verification_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
-    """The lines of each file, typed, with ``date_text`` as it was written; see :func:`csv_text.bound_lines`."""
+    """The lines of each file, typed, with ``date_text`` as it was written; see :func:`csv_text.line_records`."""
     tables = files.withColumns({"text": csv_text.plain_text("body"), "line_no": F.lit(1)}).drop("body")
+    return _typed(csv_text.bound_lines(tables, _form(aliases)))
+
+
+def scan_verification(spark: SparkSession, folder: str, aliases: Aliases = None, folders: Folders = None) -> DataFrame:
+    """The :func:`verification_lines` of the files in a folder, which may be of any size."""
+    return _typed(csv_splits.bound_lines(spark, folder, _form(aliases), folders))
+
+
+def _form(aliases: Aliases) -> csv_text.CsvForm:
+    return csv_text.CsvForm(HEADERS, REQUIRED, aliases=aliases)
+
+
+def _typed(lines: DataFrame) -> DataFrame:
     typed = {
         "date_text": F.col("report_date"),
         "report_date": parse_month_first("report_date"),
         "billable_impressions": parse_count("billable_impressions"),
     }
     texts = [name for name in HEADERS if name not in typed]
-    lines = csv_text.bound_lines(tables, HEADERS, REQUIRED, aliases)
     return lines.replace(MISSING, None, subset=texts).withColumns(typed)
