@@ -1,15 +1,14 @@
 """Publish reports as one workbook per advertiser, or per any other key.
 
-Spark groups, sorts and spells out the rows, and executors stream them into the files. A workbook has
+Spark groups, sorts and spells out the rows, and executors pack them into the files. A workbook has
 to come from one task, so the format's row limit is checked first: that bounds what any task receives.
 """
 
-import uuid
+import io
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendlens import storage
 from spendlens.operators.frames import stack
 from spendlens.sinks import xlsx
+from spendlens.sinks.archives import write_archives
 from spendlens.sinks.tables import writer_count
 
 MAX_SHEET_ROWS = 1_048_576
-_MANIFEST = "{key} bigint, sheet string, data_rows bigint, blank_amounts bigint, total_amount double, path string"
-_ENTRIES_PER_BATCH = 256
+_ENTRY = """
+    {key} bigint, sheet string, data_rows bigint, blank_amounts bigint, total_amount double, name string,
+    archive binary"""
 
 
 class SheetTooLongError(ValueError):
@@ -43,31 +43,24 @@ class Sheet(NamedTuple):
 def write_workbooks(
     sheets: Sequence[Sheet], folder: str, key: str = "advertiser_id", keep_others: bool = False
 ) -> DataFrame:
-    """Write ``folder/workbooks/<key>=<value>.xlsx`` for each value of ``key`` that has rows.
+    """Write ``folder/workbooks/<key>=<value>.xlsx`` for each value of ``key`` that has rows, on any store.
 
     Returns the manifest, which is stored beside the workbooks: per written sheet, its
     ``data_rows``, ``blank_amounts``, ``total_amount`` and ``path``. With ``keep_others``, earlier
     workbooks of other keys stay and the manifest is added to.
     """
-    spark = sheets[0].rows.sparkSession
-    path = storage.qualified(spark, f"{folder}/workbooks")
-    manifest = StructType.fromDDL(_MANIFEST.format(key=key))
-    arrow_manifest = to_arrow_schema(manifest)
+    schema = StructType.fromDDL(_ENTRY.format(key=key))
+    arrow_schema = to_arrow_schema(schema)
     headers = [(sheet.name, sheet.rows.drop(key).columns) for sheet in sheets]
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        entries = (
-            {key: value} | entry
-            for value, own_rows in groupby(rows, itemgetter(0))
-            for entry in _write_one(f"{path}/{key}={value}.xlsx", own_rows, headers)
-        )
-        for chunk in batched(entries, _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_manifest)
+        for value, own_rows in groupby(rows, itemgetter(0)):
+            file = {key: value, "name": f"{key}={value}.xlsx"}
+            yield pa.RecordBatch.from_pylist([file | entry for entry in _packed(own_rows, headers)], arrow_schema)
 
     _check_lengths(sheets, key)
-    _spelt_rows(sheets, key).mapInArrow(write, manifest).write.parquet(path, "append" if keep_others else "overwrite")
-    return spark.read.schema(manifest).parquet(path, pathGlobFilter="*.parquet")
+    return write_archives(_spelt_rows(sheets, key).mapInArrow(pack, schema), f"{folder}/workbooks", keep_others)
 
 
 def _check_lengths(sheets: Sequence[Sheet], key: str) -> None:
@@ -102,12 +95,12 @@ def _spelt_rows(sheets: Sequence[Sheet], key: str) -> DataFrame:
     return together.sortWithinPartitions(key, "tab", "sheet_row").drop("sheet_row")
 
 
-def _write_one(path: str, rows: Iterable[tuple], headers: Sequence[tuple[str, list[str]]]) -> list[dict]:
-    """Write one workbook from its :func:`_spelt_rows` and describe the sheets that it got."""
+def _packed(rows: Iterable[tuple], headers: Sequence[tuple[str, list[str]]]) -> list[dict]:
+    """An entry for each sheet that one workbook's :func:`_spelt_rows` fill. The first has the ``archive`` itself."""
     entries = []
 
     def tallied(name: str, sheet_rows: Iterable[tuple]) -> Iterator[str]:
-        entry = {"sheet": name, "data_rows": 0, "blank_amounts": 0, "total_amount": None, "path": path}
+        entry = {"sheet": name, "data_rows": 0, "blank_amounts": 0, "total_amount": None}
         entries.append(entry)
         for _, _, element, amount in sheet_rows:
             entry["data_rows"] += 1
@@ -118,23 +111,7 @@ def _write_one(path: str, rows: Iterable[tuple], headers: Sequence[tuple[str, li
             yield element
 
     by_tab = ((*headers[tab], sheet_rows) for tab, sheet_rows in groupby(rows, itemgetter(1)))
-    with _appearing_whole(path) as target:
-        xlsx.write_workbook(target, ((name, header, tallied(name, own)) for name, header, own in by_tab))
+    archive = io.BytesIO()
+    xlsx.write_workbook(archive, ((name, header, tallied(name, own)) for name, header, own in by_tab))
+    entries[0]["archive"] = archive.getvalue()
     return entries
-
-
-@contextmanager
-def _appearing_whole(path: str) -> Iterator[BinaryIO]:
-    """Write to a hidden draft and rename it, so that a lost or repeated task shows no partial file."""
-    file_system, final = storage.arrow_location(path)
-    folder = final.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    file_system.create_dir(folder)
-    target = file_system.open_output_stream(draft, buffer_size=1 << 16)
-    try:
-        with target:
-            yield target
-    except BaseException:
-        file_system.delete_file(draft)
-        raise
-    file_system.move(draft, final)

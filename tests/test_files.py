@@ -92,10 +92,25 @@ def test_an_overlong_sheet_fails_before_anything_is_written(spark, output_dir):
     assert not output_dir.exists()
 
 
-def test_a_rerun_leaves_exactly_the_new_reports_in_order(spark, sample_dir, awkward_dir, output_dir):
-    spend_budgeted(spark, sample_dir, output_dir)
+def test_workbooks_on_a_store_have_the_same_bytes_and_replace_only_their_own(spark, output_dir, on_store):
+    def written(folder: Path, address) -> dict[str, bytes]:
+        for first, rows_each in ((0, 3), (2, 20_000)):
+            report = spark.range(3 * rows_each).selectExpr(f"id % 3 + {first} AS advertiser_id", "id", "sha(string(id))")
+            manifest = write_workbooks([Sheet("spend", report, ["id"], "id")], address(folder), keep_others=True)
+        assert spark.read.load([entry.path for entry in manifest.collect()], format="binaryFile").count() >= 5
+        assert not [path for path in (folder / "workbooks").iterdir() if path.is_dir()]
+        return {path.name: path.read_bytes() for path in folder.glob("workbooks/*.xlsx")}
+
+    stored = written(output_dir / "store", on_store)
+    assert stored == written(output_dir / "mounted", str)
+    sheets = [open_workbook(stored[f"advertiser_id={number}.xlsx"])["spend"] for number in (1, 2)]
+    assert len(stored) == 5 and list(map(len, sheets)) == [4, 20_001]
+
+
+def test_a_rerun_leaves_exactly_the_new_reports_in_order(spark, sample_dir, awkward_dir, output_dir, address):
+    spend_budgeted(spark, sample_dir, address(output_dir))
     (output_dir / "notes.txt").write_text("not ours")
-    spend_budgeted(spark, awkward_dir, output_dir)
+    spend_budgeted(spark, awkward_dir, address(output_dir))
 
     expected = in_report_order(defined_rows("spend_budgeted", awkward_dir), "supplier")
     owners = {f"advertiser_id={row['advertiser_id']}": row["advertiser_id"] for row in expected}
@@ -113,6 +128,19 @@ def test_a_rerun_leaves_exactly_the_new_reports_in_order(spark, sample_dir, awkw
         ]
 
 
+def test_a_null_supplier_ends_its_week_and_the_null_week_ends_the_report(spark, tmp_path, output_dir):
+    plan = [{"supplier": name, "cost_method": "Free"} for name in (None, "alpha", "Zeta")]
+    verified = [{"date_text": text} for text in ("no week", "1/1/18", "10/1/17")]
+    spend_budgeted(spark, write_tables(tmp_path, plan_lines=plan, verification_daily=verified), output_dir)
+
+    expected = [(week, supplier) for week in (40, 1, None) for supplier in ("Zeta", "alpha", None)]
+    (workbook,), (text,) = output_dir.rglob("*.xlsx"), output_dir.rglob("*.csv")
+    rows = sheet_records(open_workbook(workbook.read_bytes())["spend"])
+    assert [(row["week"], row["supplier"]) for row in rows] == expected
+    lines = csv.DictReader(text.read_text().splitlines())
+    assert [(int(line["week"]) if line["week"] else None, line["supplier"] or None) for line in lines] == expected
+
+
 def test_the_manifest_describes_the_exported_workbooks(spark, data_dir, output_dir):
     reports = {
         "spend": (in_report_order(defined_rows("spend_combined", data_dir), "supplier"), "spend"),

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from spendlens.jobs import all_jobs
 from spendlens.operators import components
-from spendlens.operators.joins import with_group_summary
+from spendlens.operators.joins import salted_join, with_group_summary
 from spendlens.operators.media_plan import with_weekly_budget
 from spendlens.operators.spend import delivered_ledger, spend_ledger, spend_report
 from spendlens.operators.variants import COMBINED, DISPLAY, VIDEO
 from spendlens.plans.audit.double_bookings import double_booked_pairs
 from spendlens.plans.spend.reports import spend_video
+from spendlens.plans.steps.matching import expand_plan_weeks
 from spendlens.sinks import xlsx
 from spendlens.sources.tables import SPEND_INPUTS, read_table, read_tables
 from tests.awkward import NAMES, awkward_tables
 from tests.comparison import assert_matches_definition
-from tests.inputs import write_tables
-from tests.plans import checked_for_scale, scanned_columns
+from tests.inputs import day, write_tables
+from tests.plans import checked_for_scale, output_rows, scanned_columns
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -61,6 +62,25 @@ def test_a_hot_key_is_shared_among_tasks(spark, configure, crowded_dir, step):
     assert share_of_largest_task(rows) < 0.25
 
 
+def test_the_largest_advertiser_gets_as_many_tasks_as_the_cluster_has(spark, configure, tmp_path):
+    configure(AS_ON_A_CLUSTER | {"spark.sql.shuffle.partitions": 128})
+    plan = [{"advertiser_id": max(1, number - 2950), "line_name": f"{number:06}"} for number in range(3000)]
+    served = [{"advertiser_id": number, "report_date": day("2017-10-01"), "placement": "A"} for number in range(50)]
+    expanded = expand_plan_weeks(spark, write_tables(tmp_path, plan_lines=plan, ad_server_daily=served))
+    rows = expanded.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.line_id for row in rows) == list(range(1, 3001))
+    assert len({row.task for row in rows if row.advertiser_id == 1}) > 120
+
+
+def test_only_the_partners_of_crowded_keys_are_copied(spark, configure):
+    configure(AS_ON_A_CLUSTER)
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 5000) AS key")
+    joined = salted_join(rows, spark.range(5000).selectExpr("id AS key"), ["key"], ["id"])
+    assert len(joined.collect()) == 30_000
+    (copies,) = output_rows(joined, "Generate")
+    assert 5000 + 16 < copies < 5000 * 1.1
+
+
 def test_a_hub_with_every_link_is_shared_among_tasks(spark, configure, monkeypatch):
     def noted(*arguments):
         renamings.append(rename(*arguments))
@@ -112,11 +132,11 @@ def test_a_spend_report_reads_each_feed_once_and_only_what_it_prices(spark, samp
     ]
 
 
-def test_tasks_that_die_while_writing_leave_the_same_workbooks(spark, awkward_dir, tmp_path, monkeypatch):
+def test_tasks_that_die_while_writing_leave_the_same_workbooks(spark, awkward_dir, tmp_path, monkeypatch, address):
     def written_to(name: str) -> dict[str, bytes]:
-        spend_video(spark, awkward_dir, tmp_path / name)
+        spend_video(spark, awkward_dir, address(tmp_path / name))
         files = (tmp_path / name).rglob("*")
-        return {path.name: path.read_bytes() for path in files if path.suffix in (".xlsx", ".draft")}
+        return {path.name: path.read_bytes() for path in files if path.suffix in (".xlsx", ".draft", ".txt")}
 
     def dying_once(target, sheets):
         if TaskContext.get().attemptNumber() == 0:
