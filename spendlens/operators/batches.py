@@ -37,9 +37,3 @@ def monthly_batches(arrivals: DataFrame) -> list[Batch]:
 def landed_in(batches: Sequence[Batch]) -> Column:
     """Whether a row belongs to one of ``batches``."""
     return F.col(LANDED_MONTH).isin([batch.month for batch in batches])
-
-
-def rows_of(batches: Sequence[Batch], arrivals: DataFrame) -> DataFrame:
-    """The ``arrivals`` of one or more batches, with a bound on ``landed_at`` itself that a scan can use."""
-    year, month = divmod(min(batches).month, 100)
-    return arrivals.where(f"landed_at >= TIMESTAMP_NTZ '{year:04}-{month:02}-01'").where(landed_in(batches))

@@ -10,9 +10,10 @@ from spendlens.operators.batches import with_landed_month
 from spendlens.operators.days import packed_days, unpacked_days
 from spendlens.operators.delivery import CODE, attributable, served_rows
 from spendlens.operators.versions import greatest_version
+from spendlens.sinks.file_ledger import SOURCE_ID, FileLedger, source_id
 from spendlens.sinks.incremental import MergedTable
 from spendlens.sinks.tables import write_table
-from spendlens.sources.tables import read_table
+from spendlens.sources.tables import read_table, table_path
 from spendlens.workspace import job_folder
 
 _ROW_KEY = ("advertiser_id", "report_date", "site", "placement")
@@ -31,14 +32,21 @@ def newest_delivery(rows: DataFrame) -> DataFrame:
 def upsert_restated_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each month's ad-server arrivals into a stored table in which the newest version of a row wins.
 
-    Writes the table's ``layers``, and ``quarantine`` for rows without a date or placement. Calling
-    again with the same ``output_dir`` applies only new and changed months.
+    Writes the table's ``layers``, and ``quarantine`` for each file's rows without a date or placement.
+    Calling again with the same ``output_dir`` reads only the feed's new and changed files.
     """
     folder = job_folder(spark, output_dir, "upsert_restated_delivery")
-    feed = read_table(spark, data_dir, "ad_server_daily").withColumn("first_landed_at", F.col("landed_at"))
-    fault = F.when(F.col("report_date").isNull(), "no_date").when(F.col("placement").isNull(), "no_placement")
     table = MergedTable(spark, folder, _STORED, newest_delivery)
-    table.merge_by_month(with_landed_month(feed), fault)
+    files = FileLedger(spark, folder, table_path(data_dir, "ad_server_daily"))
+    if files.has_new:
+        feed = read_table(spark, data_dir, "ad_server_daily", files.may_be_new)
+        is_faulty = F.expr("report_date IS NULL OR placement IS NULL")
+        reason = F.expr("IF(report_date IS NULL, 'no_date', 'no_placement') AS reason")
+        faulty = feed.where(is_faulty).select("*", reason, source_id())
+        write_table(faulty, folder, "quarantine", [SOURCE_ID], keep_other_partitions=True)
+        sound = feed.where(~is_faulty).withColumn("first_landed_at", F.col("landed_at"))
+        table.merge_by_month(with_landed_month(sound))
+        files.record()
     return table.read()
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import hour_number
 from spendlens.operators.batches import with_landed_month
 from spendlens.operators.frames import stack
-from spendlens.operators.joins import salted_join, salts_in_use
+from spendlens.operators.joins import salt_counts, salted_join
 from spendlens.operators.running import running_max, with_running
 from spendlens.operators.versions import greatest_version
-from spendlens.plans.ingest.loads import load_plans
+from spendlens.sinks.file_ledger import FileLedger
 from spendlens.sinks.incremental import MergedTable
 from spendlens.sinks.tables import write_table
 from spendlens.sources.inbox import Inbox
-from spendlens.sources.landed import FILE, FILE_NAME, arrival, typed_rows
+from spendlens.sources.landed import FILE, FILE_NAME, arrival, landed_path, typed_rows
 from spendlens.sources.workbooks import readable_files
 from spendlens.workspace import checkpointed, job_folder
 
@@ -35,9 +35,9 @@ def _merged_plan(rows: DataFrame) -> DataFrame:
     lines = greatest_version(
         rows, [*FILE_NAME, *LINE], ["landed_at", "file_id", "row_ord"], first_landed_at=F.min("first_landed_at")
     )
-    newest = rows.groupBy(*FILE_NAME).agg(F.max(arrival()).alias("newest"), salts_in_use(LINE))
+    newest = rows.groupBy(*FILE_NAME).agg(F.max(arrival()).alias("newest"))
     return (
-        salted_join(lines, newest, FILE_NAME, spread_by=LINE)
+        salted_join(lines, newest, FILE_NAME, spread_by=LINE, salts=salt_counts(rows, FILE_NAME))
         .withColumn("is_deleted", F.col("file_id") != F.col("newest.file_id"))
         .drop("newest")
     )
@@ -47,19 +47,24 @@ def merge_plan_revisions(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge each month's plan workbooks into the current plan: insert, update and flag dropped lines.
 
     Writes ``layers``, where a row without a sheet stands for a plan's newest revision, so that even
-    an emptied workbook deletes lines. Unreadable workbooks and ``unnumbered_lines`` are set aside.
-    Calling again with the same ``output_dir`` applies only what is new.
+    an emptied workbook deletes lines. Each load sets its unreadable workbooks aside in ``plan_records``,
+    and its ``unnumbered_lines``. Calling again with the same ``output_dir`` opens only new and changed files.
     """
     folder = job_folder(spark, output_dir, "merge_plan_revisions")
-    records = load_plans(Inbox(spark, data_dir), folder)
-    unnumbered = typed_rows(records).where("placement_number IS NULL")
-    write_table(unnumbered.withColumn("reason", F.lit("no_placement_number")), folder, "unnumbered_lines")
-
-    arrivals = stack([_numbered_lines(records), readable_files(records)], pad=True).withColumns(
-        {"first_landed_at": F.col("landed_at"), "is_deleted": F.lit(False)}
-    )
     table = MergedTable(spark, folder, _STORED, _merged_plan)
-    table.merge_by_month(with_landed_month(arrivals))
+    files = FileLedger(spark, folder, landed_path(spark, data_dir, "plan_workbooks"))
+    if files.has_new:
+        decoded = Inbox(spark, data_dir).plan_records(files.may_be_new)
+        records = write_table(decoded, folder, f"plan_records/load={files.name}", ["record"])
+        unnumbered = typed_rows(records).where("placement_number IS NULL")
+        set_aside = unnumbered.withColumn("reason", F.lit("no_placement_number"))
+        write_table(set_aside, folder, f"unnumbered_lines/load={files.name}")
+
+        arrivals = stack([_numbered_lines(records), readable_files(records)], pad=True).withColumns(
+            {"first_landed_at": F.col("landed_at"), "is_deleted": F.lit(False)}
+        )
+        table.merge_by_month(with_landed_month(arrivals))
+        files.record()
     return table.read().where("sheet IS NOT NULL").drop("landed_at", "row_ord")
 
 

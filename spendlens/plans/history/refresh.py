@@ -11,34 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.dates import month_number, month_start
 from spendlens.functions.measures import sums
-from spendlens.functions.weeks import WEEK, week_of
-from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches, rows_of, with_landed_month
-from spendlens.operators.delivery import CODE, attributable, feed_rows
-from spendlens.operators.frames import checksum, stack
+from spendlens.functions.weeks import WEEK
+from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches
+from spendlens.operators.delivery import CODE
+from spendlens.operators.frames import checksum
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.spend import SUPPLIER, grouped_spend
 from spendlens.operators.variants import COMBINED
+from spendlens.plans.history.arrivals import LandedDelivery
 from spendlens.sinks.incremental import BatchLog, pin_settings, read_if_present
-from spendlens.sinks.tables import clustered, write_table, write_weekly_table
-from spendlens.sources.tables import SPEND_INPUTS, read_tables
-from spendlens.workspace import job_folder
+from spendlens.sinks.tables import write_table, write_weekly_table
+from spendlens.sources.tables import read_table
+from spendlens.workspace import checkpointed, job_folder
 
 _REPORT = """
     advertiser_id bigint, supplier string, week_year int, week int, spend double, unpriced_lines bigint,
     last_landed_at timestamp_ntz"""
 
 
-def _batch_sums(arrivals: DataFrame) -> DataFrame:
-    """Weekly delivery per code and month of landing."""
-    return (
-        attributable(arrivals)
-        .withColumns(week_of("report_date"))
-        .groupBy(LANDED_MONTH, *CODE, *WEEK)
-        .agg(*sums(*COMBINED.prices.measures), F.max("landed_at").alias("last_landed_at"))
-    )
-
-
 def _known_at_each(pending: Sequence[Batch], batch_sums: DataFrame) -> DataFrame:
     """Under the month of each pending batch: all the sums so far of the weeks that it touches."""
     touched = batch_sums.where(landed_in(pending)).select(F.col(LANDED_MONTH).alias("batch"), *WEEK).distinct()
@@ -61,26 +53,31 @@ def _priced_weeks(plan: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _apply_changed_months(plan: DataFrame, batch_sums: DataFrame, folder: str) -> None:
+    applied = BatchLog(plan.sparkSession, f"{folder}/applied_batches")
+    if pending := applied.missing(monthly_batches(batch_sums)):
+        priced = _priced_weeks(plan, _known_at_each(pending, batch_sums))
+        staged = write_table(priced, folder, "staging", [LANDED_MONTH])
+        for batch in pending:
+            weeks = staged.where(landed_in([batch])).drop(LANDED_MONTH)
+            write_weekly_table(weeks, folder, "report", keep_other_weeks=True)
+            applied.record(batch.name)
+
+
 def refresh_spend_incrementally(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply each month's arrivals to the stored spend report, replacing only the weeks they touch.
 
     Writes ``report``, with a folder per week, and ``delivery``, the sums that it is priced from.
-    Calling again with the same ``output_dir`` applies only new and changed months. It fails if the
-    plan has changed, since the untouched weeks would keep their old prices.
+    Calling again with the same ``output_dir`` reads only new and changed feed files, and applies the
+    months that they change. It fails if the plan has changed, since the untouched weeks would keep
+    their old prices.
     """
     folder = job_folder(spark, output_dir, "refresh_spend_incrementally")
-    plan, *feeds = read_tables(spark, data_dir, *SPEND_INPUTS)
+    plan = read_table(spark, data_dir, "plan_lines")
     pin_settings(spark, folder, plan=checksum(plan))
-    applied = BatchLog(spark, f"{folder}/applied_batches")
-    pending = applied.missing(monthly_batches(with_landed_month(stack(feeds, pad=True))))
-
-    if pending:
-        new_sums = _batch_sums(feed_rows(*(rows_of(pending, with_landed_month(feed)) for feed in feeds)))
-        in_week_order = clustered(new_sums, [LANDED_MONTH], WEEK)
-        all_sums = write_table(in_week_order, folder, "delivery", [LANDED_MONTH], keep_other_partitions=True)
-        staged = write_table(_priced_weeks(plan, _known_at_each(pending, all_sums)), folder, "staging", [LANDED_MONTH])
-        for batch in pending:
-            weeks = staged.where(landed_in([batch])).drop(LANDED_MONTH)
-            write_weekly_table(weeks, folder, "report", keep_other_weeks=True)
-            applied.record(batch.name)
+    delivery = LandedDelivery(spark, data_dir, folder, month_start("landed_at"))
+    if delivery.files.has_new:
+        batch_sums = delivery.weekly_sums().withColumn(LANDED_MONTH, month_number("period"))
+        _apply_changed_months(plan, checkpointed(batch_sums), folder)
+        delivery.files.record()
     return read_if_present(spark, f"{folder}/report", _REPORT)

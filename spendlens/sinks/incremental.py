@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens import storage
-from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches, rows_of
+from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches
 from spendlens.sinks.tables import write_table
 
 # Layers of a merged table are folded when this many are of about one size.
@@ -132,22 +132,17 @@ class MergedTable:
         write_table(self._combine(rows).to(self._schema), f"{self.folder}/layers", str(layer))
         self._log.record(_Version(current.number + 1, (*kept, layer), name).name)
 
-    def merge_by_month(self, arrivals: DataFrame, fault: Column | None = None) -> None:
+    def merge_by_month(self, arrivals: DataFrame) -> None:
         """Apply each month of ``arrivals`` that is new or has changed, oldest first.
 
         A changed month is applied whole, so ``combine`` must ignore rows that it has seen before.
         The months are first split into ``folder/incoming``, to spare each one a scan of them all.
-        Rows with a ``fault`` go to ``folder/quarantine`` instead, with that as their ``reason``.
         """
         applied = {version.batch for version in self._versions()}
         pending = [batch for batch in monthly_batches(arrivals) if batch.name not in applied]
         if not pending:
             return
-        incoming = write_table(rows_of(pending, arrivals), self.folder, "incoming", [LANDED_MONTH])
-        if fault is not None:
-            faulty = incoming.where(fault.isNotNull()).withColumn("reason", fault)
-            write_table(faulty, self.folder, "quarantine", [LANDED_MONTH], keep_other_partitions=True)
-            incoming = incoming.where(fault.isNull())
+        incoming = write_table(arrivals.where(landed_in(pending)), self.folder, "incoming", [LANDED_MONTH])
         for batch in pending:
             self.merge(batch.name, incoming.where(landed_in([batch])))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.jobs import all_jobs
 from spendlens.plans.history.delivery import upsert_restated_delivery
+from spendlens.plans.history.plan_revisions import merge_plan_revisions
 from spendlens.plans.history.refresh import refresh_spend_incrementally
 from spendlens.plans.spend import configured
 from spendlens.sinks.incremental import BatchLog, ChangedSettingError, MergedTable
@@ -17,7 +18,8 @@ from spendlens.streaming import ingest
 from spendlens.streaming.budget_alerts import stream_budget_alerts
 from spendlens.streaming.delivery import stream_delivery_runs
 from tests.comparison import assert_matches_definition, assert_records, assert_rows, defined_rows
-from tests.inputs import add_file, day, moment, stored_rows, write_tables
+from tests.inputs import add_file, day, land, make_unreadable, moment, stored_rows, write_tables
+from tests.workbook_files import make_workbook
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 STREAMED_TABLES = [name for name in SCHEMAS if name.endswith("_daily") or name == "report_files"]
@@ -102,6 +104,36 @@ def test_a_corrected_month_of_equal_length_is_applied(spark, tmp_path, output_di
         assert refresh_spend_incrementally(spark, data_dir, output_dir).first().spend == impressions
 
 
+@pytest.mark.parametrize(
+    ("job", "figure"), [(upsert_restated_delivery, "impressions"), (refresh_spend_incrementally, "spend")]
+)
+def test_a_later_call_opens_only_the_new_feed_files(spark, tmp_path, output_dir, job, figure):
+    def total_after(*days: int):
+        for number in days:
+            row = {"report_date": day(f"2017-10-{number:02}"), "placement": "A", "impressions": number}
+            add_file(tmp_path, "ad_server_daily", [row])
+        (total,) = job(spark, str(tmp_path), output_dir).agg(F.sum(figure)).first()
+        make_unreadable(*tmp_path.glob("*_daily.parquet"))
+        return total
+
+    add_file(tmp_path, "plan_lines", [{"line_name": "A", "cost_method": "CPM", "rate": 1000}])
+    add_file(tmp_path, "verification_daily", [])
+    assert [total_after(1, 20), total_after(), total_after(2)] == [21, 21, 23]
+
+
+def test_a_later_merge_opens_only_the_new_workbooks_of_a_folder(spark, tmp_path, output_dir):
+    def merged(place: str, *lines: list):
+        workbook = make_workbook({"2h": [["Name", "Placement number", "Rate"], *(["line", *line] for line in lines)]})
+        data_dir = land(tmp_path, {f"plan_workbooks/7/{place}": workbook})
+        plan = merge_plan_revisions(spark, data_dir, output_dir).select("placement_number", "rate", "is_deleted")
+        make_unreadable(tmp_path / "plan_workbooks")
+        return plan
+
+    assert_rows(merged("plan.xlsx", ["A", 1], ["B", 2]), [("A", 1, False), ("B", 2, False)])
+    assert_rows(merged("revised/plan.xlsx", ["A", 3]), [("A", 3, False), ("B", 2, True)])
+    assert not list(output_dir.rglob("record=rejected"))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_started_empty_fed_in_pieces_and_stopped_ends_up_right(spark, awkward_dir, tmp_path, output_dir, name):
     def arrive(third: int) -> None:
