@@ -20,9 +20,18 @@ def money_sum(amount: ColumnOrName) -> Column:
     quite cancel its charges. Whole numbers add exactly, so whole units and billionths are summed
     apart. Unlike a wide decimal, this stays in primitive arithmetic and rejects no amount.
     """
+    return money_of(*map(F.sum, money_parts(amount)))
+
+
+def money_parts(amount: ColumnOrName) -> tuple[Column, Column]:
+    """An amount as whole units and whole billionths."""
     amount = as_column(amount)
-    whole = F.rint(amount)
-    units, billionths = F.sum(whole), F.sum(F.rint((amount - whole) * _BILLION))
+    units = F.rint(amount)
+    return units, F.rint((amount - units) * _BILLION)
+
+
+def money_of(units: Column, billionths: Column) -> Column:
+    """The amount that sums of :func:`money_parts` stand for."""
     # A single division gives the double nearest to the decimal total, as long as its numerator is exact.
     in_one_step = F.when(F.abs(units) < _EXACT_UNITS, (units * _BILLION + billionths) / _BILLION)
     return in_one_step.otherwise(units + billionths / _BILLION)

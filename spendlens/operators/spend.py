@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.measures import money_sum, money_total, or_zero, totals
+from spendlens.functions.measures import money_sum, money_total, or_zero, sums, totals
 from spendlens.functions.weeks import WEEK, WEEKS_PER_YEAR, week_index, week_of
 from spendlens.operators.delivery import CODE, MEASURES
 from spendlens.operators.frames import shared, stack
@@ -67,12 +67,40 @@ def spend_side_by_side(plan: DataFrame, rows: DataFrame, **counts: Callable[[str
     )
 
 
+def spend_movements(plan: DataFrame, arrivals: DataFrame, step: str) -> DataFrame:
+    """Amounts of ``spend`` by supplier, week and ``step``. Up to any step, they add up to its combined report.
+
+    ``arrivals`` is weekly delivery with the step at which it became known. Pricing each step's
+    report would take lines × weeks × steps. Here a line is priced only at the steps that add to its
+    week: each price is booked then and taken back at the next. What lines cost while idle is booked
+    at the step that first shows their advertiser's week.
+    """
+    measures = COMBINED.prices.measures
+    arrivals = shared(arrivals.groupBy(*CODE, *WEEK, step).agg(*sums(*measures)))
+    idle_lines = _as_idle(_prepared_once(COMBINED.lines(plan), COMBINED, ["supplier"]), measures, COMBINED)
+
+    idle_groups = idle_lines.groupBy(*SUPPLIER).agg(money_sum(COMBINED.prices.spend()).alias("spend"))
+    first_steps = arrivals.groupBy("advertiser_id", *WEEK).agg(F.min(step).alias(step))
+    fixed = salted_join(idle_groups.where("spend <> 0"), first_steps, ["advertiser_id"], ["supplier"])
+
+    in_order = Window.partitionBy(*CODE, *WEEK).orderBy(step)
+    so_far = {measure: F.sum(measure).over(in_order) for measure in measures}
+    known = arrivals.withColumns(so_far | {"next_step": F.lead(step).over(in_order)})
+    booked_and_reversed = F.stack(F.lit(2), step, "spend", "next_step", -F.col("spend")).alias(step, "spend")
+    metered = _changes_by_delivery(idle_lines, known, COMBINED).select(*SUPPLIER, *WEEK, booked_and_reversed)
+    return stack([metered.where(f"spend <> 0 AND {step} IS NOT NULL"), fixed])
+
+
+def matched_week() -> Column:
+    """The week of a row of :func:`grouped_spend` if any of its lines met delivery, and null if all were idle."""
+    return F.when(F.col("delivered_lines") > 0, F.col("week")).alias("matched_week")
+
+
 def supplier_report(lines: DataFrame, delivery: DataFrame, variant: SpendVariant = COMBINED) -> DataFrame:
     """The report of a variant, in its own columns, from its prepared lines and weekly delivery."""
-    matched_week = F.when(F.col("delivered_lines") > 0, F.col("week"))
     return (
         grouped_spend(lines, delivery, variant)
-        .withColumns({"matched_week": matched_week, **variant.weeks.dates()})
+        .withColumns({"matched_week": matched_week(), **variant.weeks.dates()})
         .select(*SUPPLIER, *WEEK, "spend", *variant.extra_columns)
     )
 
@@ -161,8 +189,8 @@ def in_observed_weeks(
 ) -> DataFrame:
     """Repeat each row for every week in which its advertiser has any ``delivery``, planned or not.
 
-    A year's weeks travel as the bits of one number, with bit 0 for the null week. So a calendar is
-    small enough to copy to all the tasks that share a large advertiser's rows.
+    A year's weeks travel as the bits of one number, with bit 0 for the null week. A small advertiser's
+    calendar is sent once, and a large one's to as many tasks as its share of the rows calls for.
     """
     weeks = F.expr("bit_or(shiftleft(1L, coalesce(week, 0))) AS weeks")
     calendars = delivery.groupBy("advertiser_id", *versions, "week_year").agg(weeks)
