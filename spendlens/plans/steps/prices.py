@@ -1,12 +1,20 @@
 """How lines are priced and summed. Each ``price_`` job shows one method's lines with what its rule reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.weeks import WEEK
 from spendlens.operators.media_plan import SHEET, with_weekly_budget
 from spendlens.operators.pricing import PriceList
-from spendlens.operators.spend import SUPPLIER, grouped_spend, line_ledger, spend_ledger, spend_report, spend_tally
+from spendlens.operators.spend import (
+    SUPPLIER,
+    grouped_spend,
+    line_ledger,
+    matched_week,
+    spend_ledger,
+    spend_report,
+    spend_tally,
+)
 from spendlens.operators.variants import DISPLAY, PACKAGE, SpendVariant
 from spendlens.sources.tables import SPEND_INPUTS, read_table, read_tables
 
@@ -19,10 +27,10 @@ def _method_ledger(spark: SparkSession, data_dir: str, method: str, *terms: str)
     return ledger.select("line_id", *WEEK, *variant.prices.measures, *terms, "spend")
 
 
-def _supplier_sums(spark: SparkSession, data_dir: str, variant: SpendVariant) -> DataFrame:
+def _supplier_sums(spark: SparkSession, data_dir: str, variant: SpendVariant, *more: Column) -> DataFrame:
     plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
     summed = grouped_spend(variant.lines(plan), variant.delivery(ad_server, verification), variant)
-    return summed.select(*SUPPLIER, *WEEK, "line_count", "spend")
+    return summed.select(*SUPPLIER, *WEEK, "line_count", "spend", *more)
 
 
 def price_cpmv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +97,11 @@ def supplier_spend_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_spend_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The package report's sums and the lines behind each. Unpriced lines are skipped."""
-    return _supplier_sums(spark, data_dir, PACKAGE)
+    """The package report's sums and the lines behind each. Unpriced lines are skipped.
+
+    ``matched_week`` is the least week that any of the lines met in the feeds, so it is null for an idle supplier.
+    """
+    return _supplier_sums(spark, data_dir, PACKAGE, matched_week())
 
 
 def total_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
