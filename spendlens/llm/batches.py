@@ -54,3 +54,32 @@ def bit_flips(width: int, most: int) -> np.ndarray:
     """Every number of ``width`` bits in which at most ``most`` are set."""
     chosen = (bits for count in range(most + 1) for bits in combinations(range(width), count))
     return np.array([sum(1 << bit for bit in bits) for bits in chosen], np.uint64)
+
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits scrambled, one to one."""
+    numbers = (numbers ^ numbers >> 32) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
+    return numbers ^ numbers >> 29
+
+
+def true_stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each maximal stretch of true ``flags`` starts, and where it stops."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` places lies in any of the stretches, which may overlap."""
+    if not len(starts):
+        return np.zeros(size, bool)
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:-1] > 0
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What ASCII white space separates in binary ``texts``, end to end, and the offsets of each text's words."""
+    data, offsets = flat_bytes(texts)
+    in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    goes_on = np.concatenate([[False], in_word[1:] & in_word[:-1], [False]])[: len(data) + 1]
+    goes_on[offsets] = False
+    starts, lasts = np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:])
+    return binary_array(data[in_word], offsets_of(lasts + 1 - starts)), np.searchsorted(starts, offsets)
