@@ -1,5 +1,7 @@
 """The corpus tables, and the plumbing that the operators on them share."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,9 +16,14 @@ COLUMNS = {
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url"),
     "conversations": ("conv_id", "turn", "role", "text"),
+    "preferences": ("pair_id", "side", "turn", "role", "text"),
+    "embeddings": ("vec_id", "embedding"),
 }
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session, how many writes are under way for which that setting was switched on.
+_cleaning_writes = Counter()
+_cleaning_lock = threading.Lock()
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -61,12 +68,18 @@ def stored(rows: DataFrame) -> DataFrame:
     """Keep ``rows`` in the shared folder, and have Spark free the shuffles that made them at once.
 
     Left to itself it frees them at some later garbage collection, so a job with several passes
-    over the texts would hold them on disk several times.
+    over the texts would hold them on disk several times. The session's setting for this is on
+    from when the first of any concurrent calls starts until the last one ends.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    with _cleaning_lock:
+        if switched := _cleaning_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP) != "true":
+            _cleaning_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         return checkpointed(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        with _cleaning_lock:
+            _cleaning_writes[spark] -= switched
+            if switched and not _cleaning_writes[spark]:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
