@@ -1,9 +1,9 @@
 """Build the Burrows-Wheeler transforms of small shards of strings, and merge them.
 
-The merge refines an interleave as in Holt and McMillan, "Merging of multi-string BWTs with
-applications", and skips settled blocks and yields common prefixes as in Egidi and Manzini,
-"Lightweight BWT and LCP merging via the Gap algorithm". Here each pass doubles the depth to which
-suffixes are in order instead of adding one symbol, so 400 symbols take nine passes.
+The merge refines an interleave of the shards' rows, one symbol deeper with each pass, as in Holt and
+McMillan, "Merging of multi-string BWTs with applications". Where a pass first tells two neighbours
+apart, their common prefix is known, as in Egidi and Manzini, "Lightweight BWT and LCP merging via the
+Gap algorithm". No two suffixes are ever compared.
 """
 
 from collections.abc import Sequence
@@ -37,58 +37,54 @@ def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols[suffixes - 1], suffixes
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int, shortest: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of several transforms so that their suffixes are in order to ``depth`` symbols.
 
-    Rows are numbered through the transforms. Returns them in merged order, and for each but the
-    last the length of the prefix that it shares with the next, up to ``depth``, or 0 if that is
-    below ``shortest``. Only the transforms are read. A shard's own rows never change order, so
-    each pass merges sorted runs.
+    Rows are numbered through the transforms, and a shard's own never change order. Returns them as
+    merged, and for each but the last the length of the prefix that it shares with the next, up to ``depth``.
+
+    A block is the rows that agree so far, named by its first place. A pass deals rows by the symbol that
+    their transform holds, which lines up the suffixes that are longer by that symbol. Those can only
+    come apart if the shorter ones just did, so a pass takes just the blocks that the last one split.
     """
-    starts = offsets_of([len(shard) for shard in transforms])
-    # For each row, the row of the suffix that starts `reach` symbols later.
-    ahead = np.concatenate([np.argsort(shard, kind="stable") + start for shard, start in zip(transforms, starts)])
-    ahead, reach = ahead.astype(np.int32), 1
-    first_symbols = np.concatenate(transforms).take(ahead)
-    size = len(ahead)
-    # A block is the rows that agree in `reach` symbols, named by its first place. Each string's end is alone in one.
-    interleave, blocks = np.empty(size, np.intp), np.empty(size, np.int32)
-    rows = places = np.arange(size)
-    keys = np.where(first_symbols == END, rows - size, first_symbols)
-    levels = []
-    while True:
-        order = np.argsort(keys, kind="stable")
-        interleave[places] = merged = rows.take(order)
-        blocks = blocks.copy()
-        blocks[merged], unsettled = _blocks(keys.take(order), places)
-        levels.append((reach, blocks, ahead))
-        places = places.take(unsettled)
-        if reach <= shortest:
-            pairs = places[:-1]
-        if reach >= depth or not len(unsettled):
+    symbols = np.concatenate(transforms)
+    symbols = symbols.astype(np.min_scalar_type(symbols.max()))
+    places = np.arange(len(symbols))
+    longer = np.empty_like(places)
+    for shard, start in zip(transforms, offsets_of([len(shard) for shard in transforms])):
+        longer[start + _dealt(shard)] = places[start : start + len(shard)]
+
+    order = _dealt(symbols)
+    rows, first_symbols = longer.take(order), symbols.take(order)
+    # Each string's end is a block of its own.
+    names, _ = _blocks(np.where(first_symbols == END, -places, first_symbols), places)
+    interleave, block_of, split_at = rows.copy(), np.empty_like(places), np.zeros(len(symbols), np.int32)
+    block_of[rows] = names
+    common_prefixes = np.where(names == places, 0, depth)
+
+    for length in range(1, depth):
+        order = _dealt(symbols.take(rows))
+        rows, came_from = longer.take(rows.take(order)), names.take(order)
+        blocks = block_of.take(rows)
+        parts = np.concatenate([[False], (came_from[1:] != came_from[:-1]) & (blocks[1:] == blocks[:-1])])
+        split_at[blocks.compress(parts)] = length
+        moving = np.flatnonzero(split_at.take(blocks) == length)
+        if not len(moving):
             break
-        in_shard_order = np.zeros(len(rows), bool)
-        in_shard_order[order.take(unsettled)] = True
-        rows = rows.compress(in_shard_order)
-        keys = blocks.take(rows).astype(np.int64) << 32 | blocks.take(ahead.take(rows))
-        ahead, reach = ahead.take(ahead), 2 * reach
+        rows, blocks, parts, turn = rows.take(moving), blocks.take(moving), parts.take(moving), places[: len(moving)]
+        new_places = turn + np.maximum.accumulate(blocks - turn)
+        interleave[new_places] = rows
+        block_of[rows] = names = np.maximum(blocks, np.maximum.accumulate(new_places * parts))
+        common_prefixes[new_places.compress(parts)] = length
+    return interleave, common_prefixes[1:]
+
 
-    lengths, found = np.zeros(size - 1, np.int32), _common_prefixes(interleave[pairs], interleave[pairs + 1], levels)
-    lengths[pairs] = np.where(found < shortest, 0, np.minimum(found, depth))
-    return interleave, lengths
+def _dealt(symbols: np.ndarray) -> np.ndarray:
+    """The places of all lowest ``symbols``, then of the next and so on. NumPy finds them by counting bytes."""
+    return np.argsort(symbols, kind="stable")
 
 
 def _blocks(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For sorted ``keys`` at ``places``, the first place with the same key, and which of them are not alone there."""
     borders = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
     return np.maximum.accumulate(places * borders[:-1]), np.flatnonzero(~(borders[:-1] & borders[1:]))
-
-
-def _common_prefixes(one: np.ndarray, other: np.ndarray, levels: list[tuple]) -> np.ndarray:
-    """Walk each pair of rows forward by the longest reach at which they share a block, then by shorter ones."""
-    lengths = np.zeros(len(one), np.int32)
-    for reach, blocks, ahead in reversed(levels):
-        agree = np.flatnonzero(blocks.take(one) == blocks.take(other))
-        lengths[agree] += reach
-        one[agree], other[agree] = ahead.take(one.take(agree)), ahead.take(other.take(agree))
-    return lengths

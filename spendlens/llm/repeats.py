@@ -8,6 +8,7 @@ and the intervals of suffixes with a long enough common prefix are the repeats.
 """
 
 import math
+import zlib
 from functools import partial
 
 import numpy as np
@@ -21,32 +22,69 @@ from spendlens.llm.corpus import document_key, let, one_row_per, stored, text_by
 from spendlens.operators.joins import salted_join
 
 _OCCURRENCE = ["key", "first"]
+_WORD_BYTES = 3
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, bucket_bytes: int = 1 << 17) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, passage_words: int | None = None, bucket_bytes: int = 1 << 17
+) -> DataFrame:
     """Remove each byte that a string of ``length`` bytes covers which also starts anywhere else.
 
     All occurrences go, also overlapping ones within one text, and no match crosses documents.
     Returns for each row its ``doc_id``, ``n_bytes``, the maximal removed ``spans`` with ``start`` and
     exclusive ``end``, and the ``kept`` bytes. These are binary, since a span may end inside a character.
 
-    A null text is empty. Repeated rows are copies of each other like any others, whatever their ids.
+    A passage of many short words may stay below ``length`` bytes. Given ``passage_words``, there is also
+    a column ``passages``: the spans, counted in words, that repeated strings of that many words cover.
+    They are only reported. Words are told apart by a 24-bit hash, so one span in millions is a word too long.
+
+    A null text is empty, and a long one is cut into segments that many tasks share. Repeated rows are
+    copies of each other like any others, whatever their ids.
     ``bucket_bytes`` is how much text is merged at a time, and has no bearing on the result.
     """
-    if not 1 <= length <= anchors.LONGEST_WINDOW:
-        raise ValueError(f"length must be between 1 and {anchors.LONGEST_WINDOW}.")
     texts = docs.select("doc_id", document_key().alias("key"), text_bytes().alias("body"))
-    once_each = texts.select("key", F.lit(1).cast("bigint").alias("copies"), "body")
-    found = stored(_repeated_spans(once_each, length, 2 * length // 3, bucket_bytes))
+    found = _repeats_in(texts, F.col("body"), length, bucket_bytes)
+    if passage_words:
+        in_codes = _repeats_in(texts, _word_codes(F.col("body")), _WORD_BYTES * passage_words, bucket_bytes)
+        passages = in_codes.select("key", F.transform("spans", _whole_words).alias("passages"))
+        found = stored(found.join(passages, "key", "full"))
     spans = F.coalesce("spans", F.array())
     return texts.join(found, "key", "left").select(
         "doc_id",
         F.length("body").cast("bigint").alias("n_bytes"),
         spans.alias("spans"),
         let(F.col("body"), lambda body: _without(body, spans)).alias("kept"),
+        *([F.coalesce("passages", F.array()).alias("passages")] if passage_words else []),
     )
 
 
+def _repeats_in(texts: DataFrame, body: Column, length: int, bucket_bytes: int) -> DataFrame:
+    if not 1 <= length <= anchors.LONGEST_WINDOW:
+        raise ValueError(f"A repeat must take between 1 and {anchors.LONGEST_WINDOW} bytes, at {_WORD_BYTES} a word.")
+    once_each = texts.select("key", F.lit(1).cast("bigint").alias("copies"), body.alias("body"))
+    return stored(_repeated_spans(once_each, length, 2 * length // 3, bucket_bytes))
+
+
+def _word_codes(body: Column) -> Column:
+    """A text with a code of fixed width for each word, so that a number of words is a number of bytes."""
+
+    def coded(text: bytes) -> bytes:
+        hashes = np.fromiter(map(zlib.crc32, text.split()), "<u4")
+        # Like UTF-8, the codes leave out the highest byte, so that a byte can also tell a string's end.
+        return np.minimum(hashes.view(np.uint8).reshape(-1, 4)[:, :_WORD_BYTES], 254).tobytes()
+
+    @F.arrow_udf("binary")
+    def codes(texts: pa.Array) -> pa.Array:
+        return pa.array((coded(text.as_py()) for text in texts), pa.binary())
+
+    return codes(body)
+
+
+def _whole_words(span: Column) -> Column:
+    start, end = F.ceil(span.start / _WORD_BYTES), F.floor(span.end / _WORD_BYTES)
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+
 def _repeated_spans(texts: DataFrame, length: int, slack: int, bucket_bytes: int) -> DataFrame:
     """For each ``key`` that has any, the maximal ``spans`` that its repeated windows cover.
 
@@ -103,7 +141,7 @@ def _repeats_in_bucket(segments: pa.Table, length: int) -> pa.Table:
         transform, suffixes = bwt.transform(symbols[offsets[first] : offsets[stop]])
         transforms.append(transform)
         positions.append(suffixes + offsets[first])
-    interleave, common_prefixes = bwt.merge(transforms, depth=length, shortest=length)
+    interleave, common_prefixes = bwt.merge(transforms, depth=length)
     positions = np.concatenate(positions).take(interleave)
 
     # Suffixes in one interval start with the same window, which occurs as often as their segments together.

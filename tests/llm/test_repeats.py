@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import chain, pairwise
 from os.path import commonprefix
 from random import Random
 
@@ -32,6 +32,18 @@ def by_brute_force(rows, length: int) -> list[tuple]:
     return results
 
 
+def repeated_passages(rows, size: int) -> list[list[tuple[int, int]]]:
+    texts = [(text or "").encode().split() for _, text in rows]
+    windows = [[hash(tuple(words[at : at + size])) for at in range(len(words) - size + 1)] for words in texts]
+    counts, passages = Counter(chain.from_iterable(windows)), []
+    for own in windows:
+        repeated = bytearray(len(own) + size)
+        for at in (at for at, window in enumerate(own) if counts[window] > 1):
+            repeated[at : at + size] = b"x" * size
+        passages.append([run.span() for run in re.finditer(b"x+", repeated)])
+    return passages
+
+
 def assert_equals_brute_force(spark, rows, length: int, **settings) -> None:
     result = remove_repeats(documents(spark, rows), length, **settings).collect()
     found = [(doc_id, size, list(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in result]
@@ -53,8 +65,8 @@ def test_merged_transforms_give_the_order_and_common_prefixes_of_all_suffixes(sh
     assert sorted(interleave) == list(range(len(suffixes)))
     assert [suffixes[row] for row in interleave] == sorted(suffixes)
     assert list(common_prefixes) == [len(commonprefix(pair)) for pair in pairwise(sorted(suffixes))]
-    shortest = depth // 3 + 1
-    assert list(bwt.merge(transforms, depth, shortest)[1]) == [n * (n >= shortest) for n in common_prefixes]
+    shard = np.repeat(np.arange(len(shards)), list(map(len, transforms)))[interleave]
+    assert list(interleave[np.argsort(shard, kind="stable")]) == list(range(len(suffixes)))
 
 
 def test_passages_are_removed_from_the_given_length_and_not_across_documents(spark):
@@ -81,9 +93,23 @@ def test_a_passage_too_common_for_one_bucket_is_cut_finer_with_the_same_result(s
     assert_equals_brute_force(spark, list(enumerate(texts)), 400, bucket_bytes=3000)
 
 
+def test_passages_of_many_short_words_are_reported_though_they_stay(spark):
+    random = Random(6)
+    fifty, fewer = (" ".join(random.choices(["a", "é", "of", "it"], k=words)) for words in (50, 49))
+    respaced = fifty.replace(" ", "\n ")
+    rows = with_odd_rows([f"one {fifty} two", f"{respaced} three", f"four {fewer} five", f"six {fewer}", "ab " * 51])
+    found = remove_repeats(documents(spark, rows), passage_words=50).collect()
+    assert not any(row.spans for row in found)
+    passages = {row.doc_id: list(map(tuple, row.passages)) for row in found if row.passages}
+    assert passages == {100: [(1, 51)], 101: [(0, 50)], 104: [(0, 51)]} and len(found) == len(rows)
+
+
 def test_the_report_on_a_stored_corpus_equals_brute_force(spark, sample_dir):
-    expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_brute_force(stored_table(sample_dir, "documents", "doc_id", "text"), 400)
-    ]
-    assert in_any_order(suffix_array_dedup(spark, sample_dir).collect()) == in_any_order(expected)
+    rows, expected = stored_table(sample_dir, "documents", "doc_id", "text"), []
+    for (doc_id, size, spans, kept), passages in zip(by_brute_force(rows, 400), repeated_passages(rows, 50)):
+        removal = doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        words = sum(end - start for start, end in passages)
+        expected.append((*removal, bool(spans or passages), words, spans, kept.decode(errors="replace")))
+    report = suffix_array_dedup(spark, sample_dir).collect()
+    found = ((*row[:7], list(map(tuple, row.spans)), row.kept_text) for row in report)
+    assert in_any_order(found) == in_any_order(expected)
