@@ -1,88 +1,82 @@
 """Find benchmark items inside documents: SimHash windows, a multi-index Hamming search, then an exact check.
 
-Texts are compared as case-folded words, so spacing and punctuation do not matter. For each size of
-item, a window moves over every document. It is a little shorter than the items that it serves, and
-every position of it within an item is indexed. So items of like size share a window, which can move
-several words at a time and still come to lie inside any copy. A window's fingerprint is made of its
-pairs of words, of which an edit changes fewer than of the longer shingles that are verified. The
-search is that of Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing".
+Texts are compared as case-folded words, so spacing and punctuation do not matter. One pass over the
+corpus keeps the excerpts in which any :mod:`item-sized window <spendlens.llm.windows>` could match.
+Those windows' fingerprints are joined with the items' on blocks of their bits (Norouzi, Punjani and
+Fleet, "Fast search in Hamming space with multi-index hashing"), and each candidate is then compared
+shingle by shingle. The benchmark stays a table throughout, so it may be of any size.
 """
 
-import re
-import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.batches import bit_flips, bounded_ranges, flat_bytes, offsets_of, ragged_range
-from spendlens.llm.corpus import text_bytes
-
-_MATCHES = "array<struct<item_id: bigint, first_word: int, similarity: double>>"
-_ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "first_word": pa.int32(), "similarity": pa.float64()}))
-
-_OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
-_ASCII_SEPARATORS = bytes(value if value > 127 or chr(value).isalnum() else ord(" ") for value in range(256))
+from spendlens.llm.batches import bit_flips, bounded_batches, covered, ragged_range, true_stretches
+from spendlens.llm.corpus import document_key, keyed, stored, text_bytes
+from spendlens.llm.windows import Screen, Words, fingerprints, words_of
+from spendlens.operators.joins import salted_join
 
 _BLOCKS = 4
-# A window's votes for a bit are counted in one byte.
-_LONGEST_WINDOW = 240
-_TEXT_PER_STEP = 1 << 17
-_WORDS_PER_STEP = 1 << 15
-_CANDIDATES_PER_STEP = 1 << 20
+_BLOCK_BITS = 16
+_SCREEN_BYTES_PER_WORD = 16
+_TEXT_PER_STEP = 1 << 18
 
 
 @dataclass(frozen=True)
 class Matching:
-    """When a stretch of a document counts as a benchmark item.
+    """When a window of a document, which has as many words as a benchmark item, counts as that item.
 
-    It must have a window whose fingerprint is within ``radius`` bits of one of the item's, and a
-    weighted Jaccard similarity of ``least_similarity`` to the whole item, each shingle weighing
-    as much as it is long. A verbatim copy always has both. Edits down to a similarity of 0.8
-    change about six bits; a smaller radius misses some of those but is much faster on a large benchmark.
+    Attributes:
+        radius: The most bits in which their fingerprints may differ. A verbatim copy differs in none.
+        least_similarity: The weighted Jaccard similarity that they must have, each shingle weighing as
+            much as it is long. The default allows for about one changed word in thirteen.
+        shingle_words: The words in a shingle. A shorter item is one shingle.
+        screen_bytes: The most that is broadcast to dismiss hopeless windows. With 0, none is dismissed.
+        broadcast_keys: The most rows of the Hamming index that are broadcast. A larger one is shuffled.
 
-    One index holds about ``words_per_index`` words of items. That bounds a
-    broadcast by 500 bytes a word and 60 MB. A larger benchmark gets several, with the same result.
+    The last two have no bearing on the result.
     """
 
-    shingle_words: int = 5
-    least_similarity: float = 0.8
     radius: int = 11
-    words_per_index: int = 100_000
+    least_similarity: float = 0.6
+    shingle_words: int = 3
+    screen_bytes: int = 16 << 20
+    broadcast_keys: int = 500_000
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 2 or not 0 <= self.radius <= 11:
-            raise ValueError("A shingle needs at least 2 words, and the radius must be between 0 and 11.")
+        if self.shingle_words < 1 or not 0 <= self.radius <= 15 or not 0 < self.least_similarity <= 1:
+            raise ValueError("A shingle needs a word, the radius is at most 15, and the similarity lies in (0, 1].")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and its ``matches`` with the items of ``benchmark``.
 
-    A match has the ``item_id``, and the ``first_word`` and ``similarity`` of the best stretch, the
-    earliest among equals. A text of fewer words than a shingle is one shingle, so such an item
-    matches only a document of just those words. Null and wordless texts match nothing. Repeated
-    documents each get their row, and repeated items count once.
+    A match has the ``item_id``, and the ``first_word`` and ``similarity`` of the best window, the
+    earliest among equals. A verbatim item is always found, be it one word or thousands, anywhere in a
+    text of any length. A text with fewer words than an item is compared whole. Null and wordless
+    texts and items match nothing. Repeated documents each get their row, and repeated items count once.
     """
-    found = docs.select("doc_id", _matches(benchmark, matching).alias("matches"))
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    best = F.max(F.struct("similarity", -F.col("first_word"), "first_word"))
+    match = F.struct("item_id", "best.first_word", "best.similarity")
+    per_item = _verified(docs, benchmark, matching).groupBy("key", "item", "item_id").agg(best.alias("best"))
+    found = per_item.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    return (
+        docs.select("doc_id", document_key().alias("key"))
+        .join(found, "key", "left")
+        .selectExpr("doc_id", "matches IS NOT NULL AS contaminated", "coalesce(matches, array()) AS matches")
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds nothing, with all their columns. Nothing is shuffled."""
-    return docs.where(F.size(_matches(benchmark, matching)) == 0)
-
-
-def words_of(text: bytes) -> list[bytes]:
-    """The case-folded runs of letters and digits in a UTF-8 text."""
-    if not text.isascii():
-        text = _OTHER_SEPARATORS.sub(" ", text.decode(errors="replace").casefold()).encode()
-    return text.lower().translate(_ASCII_SEPARATORS).split()
+    """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
+    contaminated = stored(_verified(docs, benchmark, matching).select("key").distinct())
+    return keyed(docs).join(contaminated, "key", "anti").select("row.*")
 
 
 def weighted_similarity(one: Sequence[bytes], other: Sequence[bytes], shingle_words: int) -> float:
@@ -92,158 +86,139 @@ def weighted_similarity(one: Sequence[bytes], other: Sequence[bytes], shingle_wo
     return both / (sum(each) - both)
 
 
-def hamming_index(fingerprints: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
-    """An index of ``fingerprints`` by the value of each of their 16-bit blocks, for :func:`within_radius`.
+def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Every row of ``windows`` beside each stored ``item`` of its ``size`` with a ``fingerprint`` within the radius.
 
-    Within ``radius`` bits, some block differs in at most a quarter of them, so a fingerprint is
-    entered under all values that near to its own.
+    Some block of such a pair differs in at most a quarter of that many bits, so an item is indexed
+    under all values that near to those of its own blocks. A pair comes once for each block that it meets in.
     """
-    flips = bit_flips(16, radius // _BLOCKS).astype(np.int32)
-    slots = (_slots(fingerprints).astype(np.int32)[:, None] ^ flips).ravel()
-    entries = (np.argsort(slots) // len(flips) % len(fingerprints)).astype(np.int32)
-    counts = np.bincount(slots, minlength=_BLOCKS << 16)
-    return fingerprints, counts > 0, offsets_of(counts).astype(np.int32), entries
-
-
-def within_radius(queries: np.ndarray, index: tuple[np.ndarray, ...], radius: int) -> set[tuple[int, int]]:
-    """The places of every query and indexed fingerprint that differ in at most ``radius`` bits."""
-    fingerprints, is_filled, bounds, entries = index
-    slots = _slots(queries)
-    hits = np.flatnonzero(is_filled[slots])
-    slots = slots[hits]
-    starts, found = bounds[slots], set()
-    counts = bounds[1:][slots] - starts
-    for first, stop in bounded_ranges(offsets_of(counts), _CANDIDATES_PER_STEP):
-        hit, place = ragged_range(counts[first:stop])
-        query, entry = hits[first:stop][hit] % len(queries), entries[starts[first:stop][hit] + place]
-        near = np.flatnonzero(np.bitwise_count(queries[query] ^ fingerprints.take(entry)) <= radius)
-        found.update(zip(query[near].tolist(), entry[near].tolist()))
-    return found
-
-
-def _slots(fingerprints: np.ndarray) -> np.ndarray:
-    """Block by block, each fingerprint's value there, offset so that the blocks do not share any."""
-    values = fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp, order="C")
-    return (values + (np.arange(_BLOCKS) << 16)[:, None]).ravel()
-
-
-def _matches(benchmark: DataFrame, matching: Matching) -> Column:
-    context = benchmark.sparkSession.sparkContext
-
-    def matches_in(block: list[tuple[int, list[bytes]]]) -> Column:
-        index = context.broadcast(_index(block, matching))
-
-        @F.arrow_udf(_MATCHES)
-        def matches(texts: pa.Array) -> pa.Array:
-            steps = bounded_ranges(flat_bytes(texts)[1], _TEXT_PER_STEP)
-            found = (_search(texts[first:stop].to_pylist(), index.value, matching) for first, stop in steps)
-            return pa.array(chain.from_iterable(found), _ARROW_MATCHES)
-
-        return matches(text_bytes())
-
-    items = benchmark.select("item_id", text_bytes()).distinct().toLocalIterator()
-    blocks = _blocks(((item_id, words_of(bytes(text))) for item_id, text in items), matching.words_per_index)
-    return F.sort_array(F.concat(F.array().cast(_MATCHES), *map(matches_in, blocks)))
-
-
-def _blocks(items: Iterable[tuple[int, list[bytes]]], size: int) -> Iterator[list[tuple[int, list[bytes]]]]:
-    block, filled = [], 0
-    for item_id, words in items:
-        if words:
-            block.append((item_id, words))
-            filled += len(words)
-        if filled >= size:
-            yield block
-            block, filled = [], 0
-    if block:
-        yield block
-
-
-def _index(items: list[tuple[int, list[bytes]]], matching: Matching) -> dict:
-    """Plain containers only, so that workers can load it without this package."""
-    short, windows = defaultdict(list), defaultdict(list)
-    for item, (_, words) in enumerate(items):
-        if len(words) < matching.shingle_words:
-            short[tuple(words)].append(item)
-            continue
-        votes = _running_votes(_pair_hashes([words]))
-        size, stride = _window_for(len(votes) - 1)
-        fingerprints = _majorities(votes[size:] - votes[:-size], size).tolist()
-        windows[size, stride] += [(item, *placed) for placed in enumerate(fingerprints)]
-    by_window = {
-        window: (entries, hamming_index(np.array([entry[-1] for entry in entries], np.uint64), matching.radius))
-        for window, entries in sorted(windows.items())
-    }
-    return {"items": items, "short": dict(short), "by_window": by_window}
-
-
-def _window_for(shingles: int) -> tuple[int, int]:
-    """The size and stride of the window for an item, whose own size is first rounded down to four binary digits."""
-    dropped = max(0, shingles.bit_length() - 4)
-    reach = min(shingles >> dropped << dropped, _LONGEST_WINDOW)
-    return reach - reach // 10, 1 + reach // 10
-
-
-def _search(texts: list[bytes], index: dict, matching: Matching) -> list[list[tuple[int, int, float]]]:
-    docs = [words_of(text) for text in texts]
-    best = {}
-    for doc, item, start in sorted(_candidates(docs, index, matching)):
-        item_id, item_words = index["items"][item]
-        so_far = best[doc, item][2] if (doc, item) in best else 0.0
-        if so_far < 1:
-            stretch = docs[doc][max(start, 0) : start + len(item_words)]
-            similarity = weighted_similarity(item_words, stretch, matching.shingle_words)
-            if similarity >= matching.least_similarity and similarity > so_far:
-                best[doc, item] = (item_id, max(start, 0), similarity)
-    found = [[] for _ in docs]
-    for (doc, _), match in best.items():
-        found[doc].append(match)
-    for doc, words in enumerate(docs):
-        if len(words) < matching.shingle_words:
-            found[doc] = [(index["items"][item][0], 0, 1.0) for item in index["short"].get(tuple(words), ())]
-    return found
-
-
-def _candidates(docs: list[list[bytes]], index: dict, matching: Matching) -> set[tuple[int, int, int]]:
-    """Each document and item with near fingerprints, and the word of the document at which the item would start."""
-    hashes, lengths = _pair_hashes(docs), [len(words) for words in docs]
-    doc_at, word_at = ragged_range(lengths)
-    candidates = set()
-    for origin in range(0, len(hashes), _WORDS_PER_STEP):
-        votes = _running_votes(hashes[origin : origin + _WORDS_PER_STEP + _LONGEST_WINDOW])
-        for stride, windows in groupby(index["by_window"], key=itemgetter(1)):
-            starts = np.flatnonzero(word_at[origin : origin + _WORDS_PER_STEP] % stride == 0)
-            before = votes.take(starts, axis=0, mode="clip")
-            for size, _ in windows:
-                entries, searchable = index["by_window"][size, stride]
-                queries = _majorities(votes.take(starts + size, axis=0, mode="clip") - before, size)
-                for query, entry in within_radius(queries, searchable, matching.radius):
-                    doc, start = doc_at.item(origin + starts[query]), word_at.item(origin + starts[query])
-                    item, start_in_item, _ = entries[entry]
-                    if start + size < lengths[doc]:
-                        candidates.add((doc, item, start - start_in_item))
-    return candidates
-
-
-def _pair_hashes(docs: list[list[bytes]]) -> np.ndarray:
-    """A hash of each word and the next, through the documents laid end to end."""
-    words = np.fromiter(map(zlib.crc32, chain.from_iterable(docs)), np.uint64)
-    hashes = words[:-1] << 32 | words[1:]
-    for _ in range(2):
-        hashes = (hashes ^ hashes >> 29) * np.uint64(0x9E3779B97F4A7C15)
-    return hashes ^ hashes >> 32
-
-
-def _running_votes(hashes: np.ndarray) -> np.ndarray:
-    """For each bit, how many of the first 0, 1, 2, ... hashes have it, in byte-wide lanes of eight numbers.
-
-    A lane that overflows carries into the next, and that cancels when two rows are subtracted.
-    """
-    votes = np.zeros((len(hashes) + 1, 8), np.uint64)
-    np.cumsum(np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8), axis=0, out=votes[1:])
-    return votes
-
-
-def _majorities(votes: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash fingerprints of windows of ``size`` shingles, from their rows of ``votes``."""
-    return np.packbits(votes.ravel().view(np.uint8) > size // 2, bitorder="little").view(np.uint64)
+    flips = bit_flips(_BLOCK_BITS, matching.radius // _BLOCKS)
+    flip = F.explode(F.expr(f"array({', '.join(map(str, flips))})"))
+    index = items.select("item", F.col("fingerprint").alias("indexed"), _block_keys()).withColumn("flip", flip)
+    index = index.select("item", "indexed", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
+    probes = windows.select("*", _block_keys())
+    if items.count() * _BLOCKS * len(flips) <= matching.broadcast_keys:
+        met = probes.join(F.broadcast(index), "block")
+    else:
+        met = salted_join(probes.hint("merge"), index, ["block"], windows.columns)
+    return met.where(F.expr("bit_count(fingerprint ^ indexed)") <= matching.radius).select(*windows.columns, "item")
+
+
+def _block_keys() -> Column:
+    def key(block: int) -> Column:
+        value = F.shiftrightunsigned("fingerprint", block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
+        return F.shiftleft(F.col("size").cast("bigint") * _BLOCKS + block, _BLOCK_BITS) + value
+
+    return F.explode(F.array(*map(key, range(_BLOCKS)))).alias("block")
+
+
+def _verified(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The best match of each item in each excerpt, under its document's ``key``."""
+    texts = benchmark.select(F.col("item_id").cast("bigint"), text_bytes().alias("body")).distinct()
+    described = texts.mapInArrow(_items, "item_id bigint, item_words binary, size int, fingerprint bigint")
+    items = _numbered(described, "item")
+    screen = _shared_screen(items, matching)
+
+    texts = docs.select(document_key().alias("key"), text_bytes().alias("body"))
+    cut = texts.mapInArrow(partial(_excerpts, screen), "key binary, first_word int, is_whole boolean, words binary")
+    excerpts = _numbered(cut, "excerpt")
+    windows = excerpts.mapInArrow(partial(_windows, screen), "excerpt bigint, start int, size int, fingerprint bigint")
+    near = within_radius(windows, items, matching)
+    candidates = stored(near.groupBy("excerpt", "item").agg(F.sort_array(F.collect_set("start")).alias("starts")))
+    both = salted_join(candidates, items, ["item"], ["excerpt"]).join(excerpts, "excerpt")
+    best = "key binary, item bigint, item_id bigint, first_word int, similarity double"
+    return both.mapInArrow(partial(_best_windows, matching.shingle_words), best).where(
+        F.col("similarity") >= matching.least_similarity
+    )
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return stored(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _shared_screen(items: DataFrame, matching: Matching) -> Callable[[], Screen]:
+    """The screen for use in tasks. There are fewer sizes than the root of twice the benchmark's words."""
+    sizes, words = items.agg(F.sort_array(F.collect_set("size")), F.sum("size")).first()
+    size = 1 << (max(8, min(matching.screen_bytes, _SCREEN_BYTES_PER_WORD * (words or 0))).bit_length() - 1)
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "item_words", _TEXT_PER_STEP):
+            texts = (text.split() for text in batch["item_words"].to_pylist())
+            hashes = np.concatenate([Words([text]).shingles(min(len(text), matching.shingle_words)) for text in texts])
+            yield pa.record_batch({"slot": (hashes & np.uint64(8 * size - 1)).view(np.int64)})
+
+    marks = items.mapInArrow(slots, "slot bigint").groupBy(F.expr("slot DIV 64"))
+    places, masks = marks.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow().columns
+    bits = np.full(size // 8, 0 if matching.screen_bytes else -1, "<i8")
+    bits[places.to_numpy()] |= masks.to_numpy()
+    shared = items.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
+    return lambda: Screen(sizes, shared.value, matching.shingle_words, matching.least_similarity)
+
+
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, "body", _TEXT_PER_STEP):
+        texts = list(map(words_of, batch["body"].to_pylist()))
+        words = Words(texts)
+        sizes = np.diff(words.offsets).astype(np.int32)
+        described = {
+            "item_id": batch["item_id"],
+            "item_words": pa.array(map(b" ".join, texts), pa.binary()),
+            "size": sizes,
+            "fingerprint": fingerprints(words.running_votes(sizes.max()), words.offsets[:-1], words.offsets[1:]),
+        }
+        yield pa.record_batch(described).filter(sizes > 0)
+
+
+def _excerpts(screen: Callable[[], Screen], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, "body", _TEXT_PER_STEP):
+        texts = list(map(words_of, batch["body"].to_pylist()))
+        words = Words(texts)
+        furthest = np.zeros(words.offsets[-1], np.intp)
+        for _, start, stop in words.windows(screen(), is_whole=True):
+            furthest[start] = stop
+        if len(start := np.flatnonzero(furthest)):
+            # One place is left free after each text, so that no excerpt runs on into the next.
+            text_at, word_at = ragged_range(np.diff(words.offsets) + 1)
+            text = np.searchsorted(words.offsets, start, side="right") - 1
+            first, stop = true_stretches(covered(start + text, furthest[start] + text, len(text_at)))
+            text, first, stop = text_at[first], word_at[first], word_at[stop]
+            yield pa.record_batch(
+                {
+                    "key": batch["key"].take(text),
+                    "first_word": first.astype(np.int32),
+                    "is_whole": stop - first == np.diff(words.offsets)[text],
+                    "words": pa.array((b" ".join(texts[n][a:b]) for n, a, b in zip(text, first, stop)), pa.binary()),
+                }
+            )
+
+
+def _windows(screen: Callable[[], Screen], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, "words", _TEXT_PER_STEP):
+        words = Words([text.split() for text in batch["words"].to_pylist()])
+        votes, (text_at, word_at) = words.running_votes(screen().sizes[-1]), ragged_range(np.diff(words.offsets))
+        for size, start, stop in words.windows(screen(), batch["is_whole"].to_numpy(zero_copy_only=False)):
+            yield pa.record_batch(
+                {
+                    "excerpt": batch["excerpt"].take(text_at[start]),
+                    "start": word_at[start].astype(np.int32),
+                    "size": np.full(len(start), size, np.int32),
+                    "fingerprint": fingerprints(votes, start, stop),
+                }
+            )
+
+
+def _best_windows(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def best(row: dict) -> tuple[int, float]:
+        item, words, found = row["item_words"].split(), row["words"].split(), (0, 0.0)
+        for start in row["starts"]:
+            similarity = weighted_similarity(item, words[start : start + len(item)], min(len(item), shingle_words))
+            if similarity > found[1]:
+                found = (row["first_word"] + start, similarity)
+            if similarity == 1:
+                break
+        return found
+
+    for batch in bounded_batches(batches, "words", _TEXT_PER_STEP):
+        first_words, similarities = zip(*map(best, batch.to_pylist()))
+        found = batch.select(["key", "item", "item_id"]).append_column("first_word", pa.array(first_words, pa.int32()))
+        yield found.append_column("similarity", pa.array(similarities))

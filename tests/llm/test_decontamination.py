@@ -1,20 +1,22 @@
-"""Benchmark items planted in made-up documents, and the Hamming index against a full scan."""
+"""Benchmark items planted in made-up documents, against a version that scores every window."""
 
+import zlib
+from functools import cache
 from random import Random
 
 import numpy as np
 import pytest
 
+from spendlens.llm.batches import mixed
 from spendlens.llm.decontamination import (
     Matching,
     drop_contaminated,
     find_contamination,
-    hamming_index,
     weighted_similarity,
     within_radius,
-    words_of,
 )
 from spendlens.llm.queries import benchmark_decontamination
+from spendlens.llm.windows import words_of
 from tests.llm.corpora import documents, in_any_order, prose, stored_table, table, with_odd_rows
 
 
@@ -22,17 +24,56 @@ def benchmark(spark, items):
     return table(spark, "item_id bigint, text string", list(items))
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
+def matches_by_document(spark, rows, items, matching: Matching = Matching()) -> dict:
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), matching)
+    return {row.doc_id: list(map(tuple, row.matches)) for row in found.where("contaminated").collect()}
+
+
+def edited(random: Random, text: str, edits: int) -> str:
+    words = text.split()
+    for _ in range(edits):
+        place = random.randrange(len(words))
+        words[place : place + random.randint(0, 1)] = ["edit"] * random.randint(len(words) == 1, 1)
+    return " ".join(words)
+
+
+@cache
+def bits_of(word: bytes) -> np.ndarray:
+    return np.unpackbits(mixed(mixed(np.array([zlib.crc32(word)], np.uint64))).view(np.uint8)).astype(int)
+
+
+def by_every_window(rows, items, matching: Matching, radius: int) -> dict:
+    def fingerprint(words: list[bytes]) -> np.ndarray:
+        return 2 * sum(map(bits_of, words)) > len(words)
+
+    found = {}
+    for doc_id, words in ((doc_id, text.encode().split()) for doc_id, text in rows):
+        for item_id, item in ((item_id, text.encode().split()) for item_id, text in items):
+            hits = []
+            for start in range(max(1, len(words) - len(item) + 1)) if set(item) & set(words) else ():
+                window = words[start : start + len(item)]
+                similarity = weighted_similarity(item, window, min(len(item), matching.shingle_words))
+                is_similar = similarity >= matching.least_similarity
+                if is_similar and (fingerprint(window) != fingerprint(item)).sum() <= radius:
+                    hits.append((item_id, start, similarity))
+            if hits:
+                found.setdefault(doc_id, []).append(max(hits, key=lambda hit: hit[2]))
+    return found
+
+
+@pytest.mark.parametrize(("radius", "broadcast_keys"), [(0, 10**6), (3, 0), (6, 10**6), (11, 0)])
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius, broadcast_keys):
+    def signed(values: list[int], name: str):
+        rows = [(number, 9, int(np.uint64(value).view(np.int64))) for number, value in enumerate(values)]
+        return spark.createDataFrame(rows, f"{name} bigint, size int, fingerprint bigint")
+
     random = Random(10)
     indexed = [random.getrandbits(64) for _ in range(40)]
     queries = [value ^ sum(1 << bit for bit in random.sample(range(64), n)) for value in indexed * 5 for n in range(14)]
-    found = within_radius(np.array(queries, np.uint64), hamming_index(np.array(indexed, np.uint64), radius), radius)
-    assert found == {
-        (q, i) for q, query in enumerate(queries) for i, value in enumerate(indexed) if (
-            query ^ value
-        ).bit_count() <= radius
-    }
+    matching = Matching(radius=radius, broadcast_keys=broadcast_keys)
+    found = within_radius(signed(queries, "query"), signed(indexed, "item"), matching).collect()
+    distances = {(q, i): (a ^ b).bit_count() for q, a in enumerate(queries) for i, b in enumerate(indexed)}
+    assert {(row.query, row.item) for row in found} == {pair for pair, bits in distances.items() if bits <= radius}
 
 
 def test_similarity_weighs_shingles_by_their_length():
@@ -40,52 +81,59 @@ def test_similarity_weighs_shingles_by_their_length():
     assert weighted_similarity(b"aa b cccc".split(), b"aa b d".split(), 2) == 4 / (4 + 6 + 3)
 
 
-@pytest.mark.parametrize("words_per_index", [1500, 10**6])
-def test_verbatim_items_of_every_size_are_found_wherever_they_stand(spark, words_per_index):
+def test_verbatim_items_of_every_size_are_found_wherever_they_stand(spark):
     random = Random(11)
-    items = {size: prose(random, size) for size in [*range(5, 70), 130, 244, 245, 900]}
+    items = {1: "unmistakable"} | {size: prose(random, size) for size in [*range(2, 70), 130, 255, 256, 900]}
     before = {size: random.choice([0, 1, 2, 3, 5, 7, 300]) for size in items} | {40: 32_750, 900: 70_000}
     rows = [(size, f"{prose(random, before[size])} {text} {prose(random, size % 3)}") for size, text in items.items()]
-    found = find_contamination(
-        documents(spark, rows), benchmark(spark, items.items()), Matching(words_per_index=words_per_index)
-    )
-    assert {row.doc_id: list(map(tuple, row.matches)) for row in found.collect()} == {
-        size: [(size, before[size], 1)] for size in items
-    }
+    assert matches_by_document(spark, rows, items.items()) == {size: [(size, before[size], 1)] for size in items}
 
 
-def test_edited_items_are_found_if_they_stay_similar_enough(spark):
-    def edited(text: str, edits: int) -> str:
-        words = text.split()
-        for place in random.sample(range(len(words)), edits):
-            words[place] = "edit"
-        return " ".join(words)
-
+@pytest.mark.parametrize(
+    "matching",
+    [
+        Matching(),
+        Matching(screen_bytes=0, broadcast_keys=0),
+        Matching(screen_bytes=256, shingle_words=5, least_similarity=0.8),
+    ],
+    ids=["default", "unscreened and shuffled", "crowded screen"],
+)
+def test_edited_items_are_found_as_by_scoring_every_window(spark, matching):
     random = Random(12)
-    items = [prose(random, random.randint(55, 120)) for _ in range(200)]
-    copies = [edited(text, 1 + number % 4) for number, text in enumerate(items)]
-    similar = {
-        number
-        for number, texts in enumerate(zip(items, copies))
-        if weighted_similarity(*(text.encode().split() for text in texts), 5) >= 0.8
-    }
-    docs = documents(spark, enumerate(f"{prose(random, 30)} {copy} {prose(random, 30)}" for copy in copies))
-    flagged = find_contamination(docs, benchmark(spark, enumerate(items))).where("contaminated").collect()
-    assert {row.doc_id for row in flagged} <= similar and len(flagged) >= 0.95 * len(similar) > 40
+    items = list(enumerate(prose(random, random.choice([2, 4, 9, 20, 35, 60, 110])) for _ in range(40)))
+    rows = [
+        (number, " ".join([prose(random, number % 5), edited(random, text, number % 3), prose(random, number % 4)]))
+        for number, (_, text) in enumerate(items * 5)
+    ]
+    expected = by_every_window(rows, items, matching, matching.radius)
+    assert matches_by_document(spark, rows, items, matching) == expected
+    similar = by_every_window(rows, items, matching, radius=64)
+    assert len(rows) > len(expected) >= 0.95 * len(similar) > 80
+
+
+def test_stored_items_are_found_with_one_word_changed(spark, large_sample_dir):
+    random, items, rows = Random(14), stored_table(large_sample_dir, "benchmark", "item_id", "text"), []
+    for item_id, text in items:
+        words = text.split()
+        words[len(words) // 2] = "changed"
+        rows.append((item_id, " ".join([prose(random, 50), *words, prose(random, 50)])))
+    found = matches_by_document(spark, rows, items)
+    assert len(found) >= 0.95 * len(items) and all(match[0] == doc_id for doc_id in found for match in found[doc_id])
 
 
 def test_odd_rows_and_items_have_their_stated_result(spark):
     random = Random(13)
     item = prose(random, 30)
     halves = " ".join(item.split()[:15]), " ".join(item.split()[15:])
-    rows = with_odd_rows([item.upper().replace(" ", ",\n"), f"{item} {item}", *halves, "two words and more besides"])
+    rows = with_odd_rows([item.upper().replace(" ", ",\n"), f"{item} {item}", *halves, "just two words and more"])
+    rows.append(rows[0])
     items = benchmark(spark, [(1, item), (1, item), (None, "two, words!"), (3, None), (4, ""), (5, "...")])
     docs = documents(spark, rows)
 
     found = find_contamination(docs, items).collect()
     assert len(found) == len(rows)
     flagged = {row.doc_id: list(map(tuple, row.matches)) for row in found if row.contaminated}
-    assert flagged == {100: [(1, 0, 1)], 101: [(1, 0, 1)], 4: [(None, 0, 1)]}
+    assert flagged == {100: [(1, 0, 1)], 101: [(1, 0, 1)], 4: [(None, 0, 1)], 104: [(None, 1, 1)]}
     kept = [row for row in docs.collect() if row.doc_id not in flagged]
     assert in_any_order(drop_contaminated(docs, items).collect()) == in_any_order(kept)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(rows)
