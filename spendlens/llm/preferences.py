@@ -4,25 +4,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import bounded_ranges, flat_bytes, offsets_of
-from spendlens.llm.corpus import let
+from spendlens.llm.corpus import let, stored
 from spendlens.llm.tokens import SharedTokenizer
 from spendlens.operators.frames import shared
-from spendlens.operators.joins import with_group_summary
+from spendlens.operators.joins import join_matching_nulls, with_group_summary
 
 SIDES = ("chosen", "rejected")
 
 _TEXT_PER_STEP = 2 << 20
+_CONVERSATION = ["pair_id", "side"]
+_SORTED_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
     """A turn is written as ``opening``, its role, ``after_role``, its text and ``closing``.
 
-    The loss is taken on the text and closing of the ``trained_role``'s turns only.
+    The loss is taken on the text and closing of the ``trained_role``'s turns only. Whatever in a role
+    or text matches ``reserved`` is rewritten as ``defused``, so that no turn can pose as several.
     """
 
     opening: str = "<|im_start|>"
@@ -30,6 +33,8 @@ class ChatTemplate:
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
     missing_role: str = "unknown"
+    reserved: str = r"<\|(\w+)\|>"
+    defused: str = "<¦$1¦>"
 
 
 def format_preferences(
@@ -46,11 +51,12 @@ def format_preferences(
     and texts are tokenized apart, so no token straddles the mask or the end of the prompt.
     ``usable`` says that both completions have something to train on, which equal sides do not.
 
-    No conversation has to fit in one task: one with turn numbers from ``turns_per_row`` on is compared
-    block by block of them and continues in rows with a higher ``part``, to be concatenated.
+    No conversation has to fit in one task: one with more than ``turns_per_row`` turns is compared block
+    by block and continues in rows with a higher ``part``, to be concatenated. Turn numbers only
+    order a side's turns, so the sides may be numbered differently. A text of any length stays whole.
 
-    Repeated rows count once. Turns with the same number are ordered by role and text, and those
-    without one come first. A null text is empty, a null role is ``template.missing_role``, a
+    Repeated rows count once. Turns with the same number are ordered by how their role and text begin, and
+    those without one come first. A null text is empty, a null role is ``template.missing_role``, a
     missing side is an empty conversation, and rows with a null ``pair_id`` are one pair.
     """
     tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path)
@@ -80,16 +86,36 @@ def format_preferences(
 
 
 def _blocks(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
-    role = F.coalesce("role", F.lit(template.missing_role))
-    message = F.struct(
-        role.alias("role"), F.coalesce("text", F.lit("")).alias("text"), (
-            role == template.trained_role
-        ).alias("trained")
-    )
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row)
-    numbered = F.struct("turn", message.alias("message"))
-    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, numbered))).message.alias(side) for side in SIDES]
-    return turns.where(F.col("side").isin(*SIDES)).groupBy("pair_id", part.alias("part")).agg(*sides)
+    """Each pair's messages, side by side, ``turns_per_row`` to a ``part``."""
+    role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
+    message = F.struct(role.alias("role"), text.alias("text"), (role == template.trained_role).alias("trained"))
+    # A short key that orders a side's turns and tells them apart, so that they are counted without their texts.
+    beginnings = (F.left(value, F.lit(_SORTED_CHARACTERS)) for value in (role, text))
+    order = F.struct("turn", *beginnings, F.xxhash64(role, text), F.hash(role, text))
+    rows = turns.where(F.col("side").isin(*SIDES))
+    rows = rows.select(*_CONVERSATION, order.alias("order"), message.alias("message"))
+
+    later = stored(_later_parts(rows.drop("message").distinct(), turns_per_row))
+    in_parts = join_matching_nulls(rows, later, [*_CONVERSATION, "order"], "left")
+    ordered = F.struct("order", "message")
+    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, ordered))).message.alias(side) for side in SIDES]
+    return in_parts.groupBy("pair_id", F.coalesce("part", F.lit(0)).alias("part")).agg(*sides)
+
+
+def _later_parts(keys: DataFrame, turns_per_row: int) -> DataFrame:
+    """The ``part`` of each turn that is not among the first ``turns_per_row`` of its conversation.
+
+    All turns are sorted by ranges, which may cut a conversation anywhere. A turn's position is its
+    place in its range and the number of its conversation's turns in earlier ones.
+    """
+    in_order = keys.repartitionByRange(*keys.columns).sortWithinPartitions(*keys.columns)
+    placed = stored(in_order.withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    ranges = placed.groupBy(*_CONVERSATION, "range").agg(F.count("*").alias("turns"), F.max("place").alias("last"))
+    through_range = F.sum("turns").over(Window.partitionBy(*_CONVERSATION).orderBy("range"))
+    reaching_far = ranges.withColumn("through_range", through_range).where(F.col("through_range") > turns_per_row)
+    part = F.expr(f"(through_range - 1 - (last - place)) DIV {turns_per_row}")
+    located = join_matching_nulls(placed, reaching_far, [*_CONVERSATION, "range"], "inner")
+    return located.select(*keys.columns, part.alias("part")).where("part > 0")
 
 
 def _with_prompt_turns(blocks: DataFrame) -> DataFrame:
@@ -119,9 +145,13 @@ def _with_prompt_turns(blocks: DataFrame) -> DataFrame:
 
 
 def _segments(messages: Column, template: ChatTemplate) -> Column:
+    def defused(text: Column) -> Column:
+        return F.regexp_replace(text, template.reserved, template.defused)
+
     def of_message(message: Column) -> Column:
-        header = F.concat(F.lit(template.opening), message.role, F.lit(template.after_role))
-        body = F.concat(message.text, F.lit(template.closing))
+        role = defused(F.replace(message.role, F.lit(template.after_role), F.lit(" ")))
+        header = F.concat(F.lit(template.opening), role, F.lit(template.after_role))
+        body = F.concat(defused(message.text), F.lit(template.closing))
         return F.array(
             F.struct(header.alias("text"), F.lit(False).alias("trained")),
             F.struct(body.alias("text"), message.trained.alias("trained")),
