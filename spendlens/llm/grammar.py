@@ -8,10 +8,7 @@ from spendlens.llm.batches import offsets_of
 
 # A rule takes as much room as four symbols, so it pays from its fifth use.
 _LEAST_USES = 5
-# Compression ends after a pass that shortens the shard by less than this share.
-_LEAST_GAIN = 0.03
-_RULES_PER_PASS = 1 << 14
-_SLOT_BITS = 18
+_SLOTS_PER_PAIR = 16
 
 
 class Grammar(NamedTuple):
@@ -45,59 +42,81 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace the most frequent pairs of neighbours by new symbols, pass after pass, while that pays.
+    """Replace the frequent pairs of neighbours by new symbols, pass after pass, until no pair would pay for its rule.
 
-    One pass replaces many pairs. Where two of them overlap, the more frequent one is replaced.
+    One pass replaces many pairs. Where two of them overlap, the more frequent one is replaced. Once a
+    pair is too rare, so is every later pair across the same joint. So each pass looks only at the joints
+    that are still open, and these soon become few. Symbols get four bytes when two no longer do.
     """
     alphabet = np.flatnonzero(np.bincount(ids)).astype(np.uint32)
-    symbol_type = np.uint16 if len(alphabet) + _RULES_PER_PASS // 2 < 1 << 16 else np.uint32
-    codes = np.zeros(int(alphabet.max(initial=0)) + 1, symbol_type)
+    codes = np.zeros(int(alphabet.max(initial=0)) + 1, _symbol_type(len(alphabet)))
     codes[alphabet] = np.arange(len(alphabet))
-    symbols, rules, lengths = codes.take(ids), np.empty((0, 2), symbol_type), np.ones(len(alphabet), np.uint32)
-    while len(symbols) > _LEAST_USES and (room := np.iinfo(symbol_type).max - len(lengths)):
-        before = len(symbols)
-        symbols, added = _replace_frequent_pairs(symbols, len(lengths), min(room, _RULES_PER_PASS))
-        rules = np.concatenate([rules, added])
-        lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=np.uint32)])
-        if len(symbols) > (1 - _LEAST_GAIN) * before:
-            break
-    return Grammar(alphabet, rules, lengths[len(alphabet) :], symbols)
-
-
-def _replace_frequent_pairs(symbols: np.ndarray, next_symbol: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    # Each symbol and the next, read as one number of twice the width.
-    pairs = np.ndarray(len(symbols) - 1, f"u{2 * symbols.itemsize}", symbols, strides=symbols.strides).copy()
-    distinct, counts = np.unique(pairs, return_counts=True)
-    frequent = np.flatnonzero(counts >= _LEAST_USES)
-    frequent = distinct[frequent[np.argsort(counts[frequent], kind="stable")][-most:]]
-    ranks = _ranks(pairs, frequent)
-    places = _without_overlaps(ranks)
-    ranks = ranks.take(places).astype(np.intp) - 1
-    pays = np.bincount(ranks, minlength=len(frequent)) >= _LEAST_USES
-    replaced = pays.take(ranks)
-    places, ranks = places[replaced], ranks[replaced]
-    symbols[places] = (next_symbol - 1 + np.cumsum(pays)).astype(symbols.dtype).take(ranks)
+    symbols, rules, lengths = codes.take(ids), [np.empty((0, 2), codes.dtype)], np.ones(len(alphabet), np.uint32)
     remains = np.ones(len(symbols), bool)
-    remains[1:][places] = False
-    return symbols.compress(remains), frequent[pays].view(symbols.dtype).reshape(-1, 2)
+    # The places of the two symbols at each open joint.
+    left, right = np.arange(len(symbols) - 1), np.arange(1, len(symbols))
+    while len(left):
+        # Each symbol and the next, read as one number of twice the width.
+        pairs = np.stack([symbols.take(left), symbols.take(right)], axis=1).view(f"u{2 * symbols.itemsize}").ravel()
+        overlaps = right[:-1] == left[1:]
+        doubled = _every_other_in_runs(pairs, overlaps)
+        frequent = _frequent(np.delete(pairs, doubled))
+        ranks, is_open = _ranks(pairs, frequent)
+        ranks[doubled] = 0
+        joints, used = _worth_replacing(ranks, overlaps, len(frequent))
+
+        added = frequent[used].view(symbols.dtype).reshape(-1, 2)
+        symbols = symbols.astype(_symbol_type(len(lengths) + len(added)), copy=False)
+        symbols[left.take(joints)] = (len(lengths) - 1 + np.cumsum(used)).take(ranks.take(joints) - 1)
+        remains[right.take(joints)] = is_open[joints] = False
+        rules.append(added)
+        lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=np.uint32)])
+        followed = joints.compress(np.append(overlaps, False).take(joints))
+        left[followed + 1] = left.take(followed)
+        still_open = np.flatnonzero(is_open)
+        left, right = left.take(still_open), right.take(still_open)
+    all_rules = np.concatenate(rules, dtype=symbols.dtype)
+    return Grammar(alphabet, all_rules, lengths[len(alphabet) :], symbols.compress(remains))
 
 
-def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Each pair's place in ``frequent``, from 1, or 0. One that loses its hash slot to a later one also gets 0."""
-    bits = 8 * pairs.itemsize
-    golden_ratio = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))
-    slots = np.zeros(1 << _SLOT_BITS, np.uint16)
-    slots[frequent * golden_ratio >> (bits - _SLOT_BITS)] = np.arange(1, len(frequent) + 1)
-    ranks = slots.take((pairs * golden_ratio >> (bits - _SLOT_BITS)).astype(np.intp))
-    return ranks * (np.insert(frequent, 0, 0).take(ranks) == pairs)
-
-
-def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
-    """The places whose pair outranks both its neighbours, and every other place in a run of one symbol."""
-    padded = np.pad(ranks, 1)
-    left, right = padded[:-2], padded[2:]
-    beats_left = ranks > left
-    in_run = np.flatnonzero((ranks == left) & (ranks > 0))
+def _symbol_type(count: int) -> type:
+    return np.uint16 if count <= 1 << 16 else np.uint32
+
+
+def _every_other_in_runs(pairs: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """In each run of one symbol the second, fourth, ... joint, where it cannot be replaced beside the others."""
+    in_run = np.flatnonzero(overlaps & (pairs[1:] == pairs[:-1])) + 1
     second_of_run = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run, 0))
-    beats_left[in_run[(in_run - second_of_run) % 2 == 1]] = True
-    return np.flatnonzero(beats_left & (ranks >= right))
+    return in_run[(in_run - second_of_run) % 2 == 0]
+
+
+def _frequent(pairs: np.ndarray) -> np.ndarray:
+    """The pairs that would pay for a rule, the most frequent last."""
+    pairs.sort()
+    surplus = pairs[_LEAST_USES - 1 :]
+    distinct, counts = np.unique(surplus.compress(surplus == pairs[: len(surplus)]), return_counts=True)
+    return distinct[np.argsort(counts, kind="stable")]
+
+
+def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's place in ``frequent``, from 1, or 0, and whether it may be in there at all.
+
+    A pair that loses its hash slot to a more frequent one gets 0 too, and so waits for the next pass.
+    """
+    bits, slot_bits = 8 * pairs.itemsize, (_SLOTS_PER_PAIR * len(frequent) + 1).bit_length()
+    golden_ratio = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))
+    slots = np.zeros(1 << slot_bits, _symbol_type(len(frequent) + 1))
+    slots[frequent * golden_ratio >> (bits - slot_bits)] = np.arange(1, len(frequent) + 1)
+    ranks = slots.take((pairs * golden_ratio >> (bits - slot_bits)).astype(np.intp))
+    return ranks * (np.insert(frequent, 0, 0).take(ranks) == pairs), ranks > 0
+
+
+def _worth_replacing(ranks: np.ndarray, overlaps: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The joints that outrank those they overlap, if their pair wins often enough, and which pairs do."""
+    wins = ranks > 0
+    wins[1:] &= ~overlaps | (ranks[1:] > ranks[:-1])
+    wins[:-1] &= ~overlaps | (ranks[:-1] > ranks[1:])
+    joints = np.flatnonzero(wins)
+    pair = ranks.take(joints).astype(np.intp) - 1
+    used = np.bincount(pair, minlength=count) >= _LEAST_USES
+    return joints.compress(used.take(pair)), used

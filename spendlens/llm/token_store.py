@@ -7,8 +7,9 @@ A store is a folder of two Parquet tables, so Spark commits its files and any fi
     has its file's number ``part``, its ``start`` among that file's ids, its documents' ids and
     lengths, and a :class:`~spendlens.llm.grammar.Grammar` as little-endian unsigned numbers:
     ``alphabet`` and ``lengths`` of four bytes, ``rules`` and ``symbols`` of ``symbol_bytes``.
-``parts``
-    For each file, ``part_start``: the number of ids in all files before it.
+``shards/parts``
+    For each file, ``part_start``: the number of ids in all files before it. It goes when the shards
+    are replaced and is written last, so a store that was left unfinished cannot be read by mistake.
 """
 
 from collections.abc import Iterator
@@ -39,12 +40,13 @@ _SHARD = pa.schema(
 )
 # Rows are about a megabyte each, so Parquet has to weigh its row group after every one.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_TEXT_PER_PART = 256 << 20
 
 
 def write_token_store(
     docs: DataFrame, path: str, end_id: int, tokenizer_path: str | None = None, shard_bytes: int = 2 << 20
 ) -> None:
-    """Encode every text, append ``end_id`` to it, and write the ids to the new folder ``path``.
+    """Encode every text, append ``end_id`` to it, and write the ids to ``path``, in place of an earlier store.
 
     Each shard holds whole documents, of about ``shard_bytes`` of text in all, under a grammar of its own.
     A null or empty text is ``end_id`` alone. Null ids come first, rows with the same id are
@@ -54,13 +56,16 @@ def write_token_store(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("body"))
     # A hash stands in for the text, so that one crowded id is split without sampling whole texts.
     order = ["doc_id", F.xxhash64("body")]
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = (texts.agg(F.sum(F.length("body"))).first()[0] or 0) // _TEXT_PER_PART + 1
+    # Up to the session's own number of partitions, Spark is left free to merge small ones.
+    more_parts = [parts] if parts > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    in_order = texts.repartitionByRange(*more_parts, *order).sortWithinPartitions(*order)
     shards = in_order.mapInArrow(partial(_compressed, tokenizer, end_id, shard_bytes), from_arrow_schema(_SHARD))
-    shards.write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/shards")
+    shards.write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/shards", "overwrite")
 
     sizes = _shards(docs.sparkSession, path).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     part_start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    sizes.select("part", part_start.alias("part_start")).write.parquet(f"{path}/parts")
+    sizes.select("part", part_start.alias("part_start")).write.parquet(f"{path}/shards/parts")
 
 
 def read_token_store(spark: SparkSession, path: str, start: int = 0, stop: int = 2**62) -> DataFrame:
@@ -69,7 +74,7 @@ def read_token_store(spark: SparkSession, path: str, start: int = 0, stop: int =
     Given ``start`` and ``stop``, only the ids in that range are decoded, and the documents at
     its ends are cut to it.
     """
-    shards = _shards(spark, path).join(spark.read.parquet(f"{path}/parts"), "part")
+    shards = _shards(spark, path).join(spark.read.parquet(f"{path}/shards/parts"), "part")
     shards = shards.withColumn("start", F.col("part_start") + F.col("start"))
     touched = shards.where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start) & F.lit(start < stop))
     return touched.mapInArrow(partial(_expanded, start, stop), "doc_id bigint, start bigint, ids binary")

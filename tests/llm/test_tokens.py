@@ -2,9 +2,9 @@
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 from random import Random
 
@@ -13,15 +13,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from spendlens.llm import tokens
+from spendlens.llm import token_store, tokens
 from spendlens.llm.grammar import compress
 from spendlens.llm.packing import OpenBins, assemble_sequences, pack_documents
 from spendlens.llm.queries import best_fit_packing, token_id_output
 from spendlens.llm.token_store import read_token_store, write_token_store
 from spendlens.llm.tokens import DEFAULT_TOKENIZER, SharedTokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, stored_table, with_odd_rows
+from tests.test_restarts import stopped_at
 
 TRICKY = [*" \n\t\r\x1c\x85\xa0\u2003\u3000aZé×ŉ冬😀'sl1.,\"(#<|", "<|endoftext|>", "'ll", "the"]
 
@@ -124,6 +126,22 @@ def test_any_range_of_a_grammar_expands_to_the_ids_there(runs, data):
     stop = data.draw(st.integers(start, len(ids)))
     assert grammar.expand(0, len(ids)).tolist() == ids.tolist()
     assert grammar.expand(start, stop).tolist() == ids[start:stop].tolist()
+    assert most_uses_of_a_pair(grammar.symbols) < 5
+
+
+def most_uses_of_a_pair(symbols: np.ndarray) -> int:
+    uses, last_at = Counter(), {}
+    for at, pair in enumerate(pairwise(symbols.tolist())):
+        if last_at.get(pair) != at - 1:
+            uses[pair], last_at[pair] = uses[pair] + 1, at
+    return max(uses.values(), default=0)
+
+
+def test_symbols_widen_when_two_bytes_run_out_and_no_paying_pair_is_left():
+    ids = np.tile(np.random.default_rng(8).permutation(50_000), 5).astype(np.uint32)
+    grammar = compress(ids)
+    assert grammar.symbols.itemsize == 4 and len(grammar.symbols) == 5 and grammar.lengths.max() == 50_000
+    assert (grammar.expand(0, len(ids)) == ids).all()
 
 
 @pytest.mark.parametrize("vocabulary", [500, 70_000])
@@ -152,6 +170,17 @@ def test_a_store_gives_back_all_documents_in_order_or_any_range(spark, configure
         assert b"".join(doc.ids for doc in read(start, stop)) == everything[4 * start : 4 * stop]
 
 
+def test_a_store_that_was_left_unfinished_cannot_be_read_and_a_rerun_replaces_it(spark, tmp_path):
+    path = str(tmp_path / "store")
+    write_token_store(documents(spark, [(1, "old"), (2, "older")]), path, end_id=2)
+    with stopped_at(token_store, "_shards", lambda *_: True):
+        write_token_store(documents(spark, [(3, "stopped")]), path, end_id=2)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_token_store(spark, path)
+    write_token_store(documents(spark, [(4, "new")]), path, end_id=2)
+    assert [(doc.doc_id, doc.start) for doc in read_token_store(spark, path).collect()] == [(4, 0)]
+
+
 def test_a_stored_corpus_survives_the_round_trip_in_under_two_bytes_a_token(spark, sample_dir, output_dir):
     expected, start = [], 0
     for doc_id, text in sorted(stored_table(sample_dir, "documents", "doc_id", "text")):
