@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.corpus import document_key, keyed, let, stored, whole_text
 from spendlens.llm.randomness import with_randomness
+from spendlens.operators.joins import salted_join
 
 RANDOM = "random"
 MARK = "[REDACTED]"
@@ -27,46 +28,63 @@ class Pattern(NamedTuple):
     least_length: int = 0
 
 
-# The forms of an assigned credential, a cloud access key id and a hexadecimal key, then the tokens to be tested.
+# The forms of an assigned credential, a cloud access key id and a hexadecimal key.
 PATTERNS = {
     "assign": Pattern(
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12
     ),
     "access": Pattern(r"AKIA[A-Z0-9]{14,}"),
     "hex": Pattern(r"[0-9a-f]{16,}"),
-    RANDOM: Pattern(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"),
 }
 
+_IN_TOKEN = "[A-Za-z0-9+/_-]"
 # A number, or letters that change case at most after the first, is no encoding of bytes.
-_NOT_ENCODED = r"^(?:[0-9+/_-]+|[A-Z+/_-]+|[A-Z]?[a-z+/_-]+)$"
+_NOT_ENCODED = "[A-Z]?[a-z+/_-]++|[A-Z+/_-]++|[0-9+/_-]++"
 
 # The p-values at which a length's threshold may lie. The first is the share of random tokens that is given up.
 _LEVELS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5)
+# Nearly all other tokens fall below the first of these p-values. The others show when that does not hold.
+_CUTS = (0.05, 0.5, 0.8)
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+class Battery(NamedTuple):
+    """Which tokens are tested for randomness, and the share of false alarms that is allowed at each length."""
+
+    shortest_token: int = 12
+    false_discovery_rate: float = 0.05
+
+    def patterns(self) -> dict[str, Pattern]:
+        """The :data:`PATTERNS`, and after them that of the tokens to be tested."""
+        is_long = f"(?<!{_IN_TOKEN})(?={_IN_TOKEN}{{{max(2, self.shortest_token)}}})"
+        return PATTERNS | {RANDOM: Pattern(f"{is_long}(?!(?:{_NOT_ENCODED})(?!{_IN_TOKEN})){_IN_TOKEN}++")}
+
+
+def find_secrets(docs: DataFrame, battery: Battery = Battery()) -> DataFrame:
     """Each row's ``doc_id`` with its ``spans``, ordered by ``start`` and then by ``kind`` as in :data:`PATTERNS`.
 
     A span is a whole match, in code points up to an exclusive ``end``. Kinds may overlap, but a
-    ``random`` token inside another span is not listed again. Among the random tokens of each length,
-    the estimated share of false alarms is held to ``false_discovery_rate``.
+    ``random`` token inside another span is not listed again. Each distinct token is tested once, so a
+    key that has leaked into many documents is found in all or none, and sways no other's verdict.
 
-    A null or empty text has no spans. Repeated rows each get their row.
+    A null or empty text has no spans, and one of any length is searched whole. Repeated rows each get their row.
     """
-    found = docs.select("doc_id", document_key().alias("key")).join(_spans(docs, false_discovery_rate), "key", "left")
+    found = docs.select("doc_id", document_key().alias("key")).join(_spans(docs, battery), "key", "left")
     spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return found.select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, mark: str = MARK, false_discovery_rate: float = 0.05) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, mark: str = MARK, battery: Battery = Battery(), length_column: str | None = None
+) -> DataFrame:
     """All rows and columns, with ``mark`` in the text for each stretch that :func:`find_secrets` covers.
 
-    A text without secrets, also a null one, stays as it is. Only texts in which some pattern
-    matches are joined with the findings, so the bulk of a corpus is never shuffled.
+    A text without secrets, also a null one, stays as it is. In the other rows, ``length_column``
+    is set to the text's new length. Only texts in which some pattern matches are joined with the
+    findings, so the bulk of a corpus is never shuffled.
     """
-    is_suspect = reduce(or_, (whole_text().rlike(pattern.regex) for pattern in PATTERNS.values()))
+    is_suspect = reduce(or_, (whole_text().rlike(pattern.regex) for pattern in battery.patterns().values()))
     suspects = stored(docs.where(is_suspect))
-    found = keyed(suspects).join(_spans(suspects, false_discovery_rate), "key", "left")
+    found = keyed(suspects).join(_spans(suspects, battery), "key", "left")
     apart = F.filter("spans", lambda span: span.first_byte > span.covered_before)
     last_end = F.array_max("spans.end_byte")
 
@@ -77,36 +95,46 @@ def redact_secrets(docs: DataFrame, mark: str = MARK, false_discovery_rate: floa
         gaps = F.transform(apart, lambda span: between(F.greatest(span.covered_before, F.lit(0)), span.first_byte))
         return F.array_join(F.array_append(gaps, between(last_end, F.length(body))), mark)
 
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(let(F.col("row.text").cast("binary"), redacted))
-    cleaned = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-    return docs.where(~is_suspect).union(cleaned)
+    text = let(F.col("row.text").cast("binary"), redacted)
+    changed = F.col("row").withField("text", text)
+    if length_column:
+        changed = changed.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+    cleaned = found.select(F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed).alias("row"))
+    return docs.where(~is_suspect).union(cleaned.select("row.*"))
 
 
 def discoveries(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     """Those ``tested`` tokens that are called random, given the ``p_value`` of all tokens of like length.
 
-    Random tokens have uniform p-values and other tokens small ones, so those above one half tell
-    how many random ones there are (Storey, 2002), to which sampling error is added. Whatever a
-    threshold lets through beyond their share is false. Each band of lengths gets the lowest
-    threshold at which that is at most ``false_discovery_rate`` of the calls. Short tokens, which
-    the tests tell apart less well, thus get stricter thresholds wherever the corpus calls for it.
+    Random tokens have uniform p-values and other tokens small ones, so those above a cut tell how
+    many random ones there are (Storey, 2002). The estimate from the first cut is taken as it is, and
+    lowered if a higher cut shows, beyond sampling error, that it is too large. Whatever a threshold
+    lets through beyond the random tokens' share is false. Each band of lengths gets the lowest
+    threshold at which that is at most ``false_discovery_rate`` of the calls. Short tokens, which the
+    tests tell apart less well, thus get stricter thresholds, or no calls, wherever the corpus asks for it.
     """
-    band = F.floor(2 * F.log2(F.length("token")))
+    band, level = F.floor(2 * F.log2(F.length("token"))), F.col("level")
+
+    def random_tokens(cut: float) -> Column:
+        above = F.count_if(F.col("p_value") >= cut)
+        return F.when(level <= cut, (above if cut == _CUTS[0] else above + 2 * F.sqrt(above) + 3) / (1 - cut))
+
     reached = tested.select(band.alias("band"), F.explode(F.lit(list(_LEVELS))).alias("level"), "p_value")
     calls = reached.groupBy("band", "level").agg(
-        F.count_if(F.col("p_value") >= F.col("level")).alias("calls"), F.count_if(F.col("p_value") >= 0.5).alias("high")
+        F.count_if(F.col("p_value") >= level).alias("calls"),
+        (F.least(*map(random_tokens, _CUTS)) * (1 - level)).alias("truly_random"),
     )
-    truly_random = 2 * (F.col("high") + 2 * F.sqrt("high") + 3) * (1 - F.col("level"))
-    allowed = calls.where(truly_random >= (1 - false_discovery_rate) * F.col("calls"))
+    allowed = calls.where(F.col("truly_random") >= (1 - false_discovery_rate) * F.col("calls"))
     thresholds = allowed.groupBy("band").agg(F.min("level").alias("level"))
     by_band = thresholds.agg(F.map_from_entries(F.collect_list(F.struct("band", "level"))))
     return tested.where(F.col("p_value") >= F.try_element_at(by_band.scalar(), band))
 
 
-def _spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
-    matches = stored(_matches(docs))
-    candidates = matches.where((F.col("kind") == RANDOM) & ~F.col("token").rlike(_NOT_ENCODED))
-    random = discoveries(stored(with_randomness(candidates)), false_discovery_rate)
+def _spans(docs: DataFrame, battery: Battery) -> DataFrame:
+    matches = stored(_matches(docs, battery.patterns()))
+    tokens = matches.where(F.col("kind") == RANDOM)
+    called = discoveries(stored(with_randomness(tokens.select("token").distinct())), battery.false_discovery_rate)
+    random = salted_join(tokens, called.select("token"), ["token"], ["key", "start"], "left_semi")
     spans = matches.where(F.col("kind") != RANDOM).union(random.select(*matches.columns)).drop("token")
 
     earlier = Window.partitionBy("key").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,7 +144,7 @@ def _spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     return stored(spans.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans")))
 
 
-def _matches(docs: DataFrame) -> DataFrame:
+def _matches(docs: DataFrame, patterns: dict[str, Pattern]) -> DataFrame:
     """Every match with its place. Spark's regex functions give no places, so the lengths before it are added up."""
     text = whole_text()
 
@@ -138,7 +166,7 @@ def _matches(docs: DataFrame) -> DataFrame:
 
         return let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), with_gaps)
 
-    found = F.concat(*(of_kind(rank, *named) for rank, named in enumerate(PATTERNS.items())))
+    found = F.concat(*(of_kind(rank, *named) for rank, named in enumerate(patterns.items())))
     matches = docs.select(document_key().alias("key"), "text").select("key", F.posexplode(found).alias("at", "match"))
     matches = matches.select("key", "at", "match.*").distinct()
     so_far = Window.partitionBy("key", "rank").orderBy("at")
