@@ -11,65 +11,87 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import offsets_of
-from spendlens.llm.corpus import text_bytes, whole_text
+from spendlens.llm.corpus import let, text_bytes, whole_text
+from spendlens.operators.frames import require_columns
 
 UNDETERMINED = "und"
 
 _CHARACTERS_PER_STEP = 1 << 15
+_SCORES_PER_STEP = 1 << 21
+_LEAST_HASH_BITS = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class LanguageModel(NamedTuple):
-    """``log_likelihoods`` has a row for each hash bucket and a column for each of the sorted ``languages``."""
+    """``log_likelihoods`` has a row for each hash bucket and a column for each of the sorted ``languages``.
+
+    ``typical`` is each language's mean log-likelihood of an n-gram that it was trained on, had that one been left out.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
+    typical: np.ndarray
     longest_gram: int
 
 
 def train_language_model(
-    docs: DataFrame, longest_gram: int = 4, hash_bits: int = 17, smoothing: float = 0.1, max_languages: int = 256
+    docs: DataFrame, longest_gram: int = 4, hash_bits: int = 17, smoothing: float = 0.1, model_bytes: int = 64 << 20
 ) -> LanguageModel:
     """Count the n-grams in the whole ``text`` of every row that has both a text and a ``lang``.
 
-    Tasks count their own rows, so a dominant language costs nothing extra. The model takes
-    ``4 * 2**hash_bits`` bytes for each language, and more than ``max_languages`` are refused.
-    Without any such row, it knows no language.
+    Tasks count their own rows, so a dominant language costs nothing extra, and a repeated row counts
+    again. Each language takes ``4 * 2**hash_bits`` bytes, with fewer bits where the model would
+    otherwise outgrow ``model_bytes``. Without any such row, it knows no language.
     """
+    require_columns(docs, ("text", "lang"), "The table to learn languages from")
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", text_bytes().alias("body"))
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"lang has more than max_languages = {max_languages} different values.")
+    room = model_bytes // 4
+    rows = dict(labelled.groupBy("lang").count().take((room >> _LEAST_HASH_BITS) + 1))
+    if len(rows) > room >> _LEAST_HASH_BITS:
+        raise ValueError(f"lang has too many different values for model_bytes = {model_bytes}.")
+    languages = sorted(rows)
+    hash_bits = min(hash_bits, (room // max(1, len(languages))).bit_length() - 1)
     partial_counts = labelled.mapInArrow(
         partial(_counts, languages, longest_gram, hash_bits), "language int, bucket int, n bigint"
     )
     summed = partial_counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((1 << hash_bits, len(languages)), smoothing)
-    counts[summed["bucket"].to_numpy(), summed["language"].to_numpy()] += summed["n"].to_numpy()
-    rows = dict(labelled.groupBy("lang").count().collect())
-    log_priors = np.log([rows[language] / sum(rows.values()) for language in languages])
-    return LanguageModel(languages, log_priors, np.log(counts / counts.sum(axis=0)).astype(np.float32), longest_gram)
+    language, bucket, seen = (column.to_numpy() for column in summed.columns)
+    grams = np.bincount(language, seen, len(languages))
+    totals = grams + smoothing * (1 << hash_bits)
+    log_likelihoods = np.tile(np.log(smoothing / totals).astype(np.float32), (1 << hash_bits, 1))
+    log_likelihoods[bucket, language] = np.log((seen + smoothing) / totals[language])
+    typical = np.bincount(language, seen * np.log((seen - 1 + smoothing) / totals[language]), len(languages)) / grams
+    log_priors = np.log([rows[name] for name in languages]) - np.log(sum(rows.values()) or 1)
+    return LanguageModel(languages, log_priors, log_likelihoods, typical, longest_gram)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, its likeliest language ``lang_pred`` and that language's posterior ``score``.
+    """Each row's ``doc_id``, its likeliest language ``lang_pred``, that one's posterior ``score``, and its ``fit``.
+
+    The posterior only compares the known languages, and is near 1 for almost any long text. ``fit``
+    tells whether the text is like that language at all: its log-likelihood per character on a scale
+    from 0, for random n-grams, to 1 for the language's training texts.
 
-    Only the text is read. One that is null or has no letter is ``und`` with a score of 0, and so is
-    every text if the model knows no language. Of equally likely languages the first by name wins.
+    Only the text is read, whole at any length. One that is null or has no letter is ``und`` with a score
+    and fit of 0, and so is every text if the model knows no language. Of equally likely languages the
+    first by name wins. Repeated rows each get their row.
     """
     guessed = docs.select("doc_id", _guess(docs.sparkSession, model).alias("guess"))
     return guessed.select("doc_id", "guess.*")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """The rows whose text has a letter and whose language scores at least ``least_score``.
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, least_score: float = 0.5, least_fit: float = 0.5
+) -> DataFrame:
+    """The rows whose text has a letter, and a language with at least this score and fit.
 
     A model that knows no language has nothing to reject a text on, so only the letter is asked for.
     """
     if not model.languages:
         return docs.where(_has_letter())
-    return docs.where(_has_letter() & (_guess(docs.sparkSession, model)["score"] >= least_score))
+    guess = _guess(docs.sparkSession, model)
+    return docs.where(_has_letter() & let(guess, lambda found: (found.score >= least_score) & (found.fit >= least_fit)))
 
 
 def _has_letter() -> Column:
@@ -78,24 +100,39 @@ def _has_letter() -> Column:
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"))
     shared_model = spark.sparkContext.broadcast(tuple(model))
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, fit double")
     def guesses(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
-        languages, log_priors, log_likelihoods, longest_gram = shared_model.value
-        scores = np.tile(log_priors, (len(texts), 1))
-        for rows, starts, buckets in _sparse_batches(texts, longest_gram, len(log_likelihoods).bit_length() - 1):
-            by_position = sum(log_likelihoods.take(of_length, axis=0) for of_length in buckets)
-            np.add.at(scores, rows, np.add.reduceat(by_position.T.astype(np.float64, order="C"), starts, axis=1).T)
-        posteriors = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(languages).take(scores.argmax(axis=1))
-        fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posteriors, 0.0)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+        known = LanguageModel(*shared_model.value)
+        step = 1 + _SCORES_PER_STEP // len(known.languages)
+        parts = (_scored(known, texts[first : first + step], step) for first in range(0, len(texts), step))
+        best, *figures = map(np.concatenate, zip(*parts))
+        names = pc.if_else(has_letter, pa.array(known.languages).take(best), UNDETERMINED)
+        fields = [names, *(pc.if_else(has_letter, figure, 0.0) for figure in figures)]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "fit"])
 
     return guesses(text_bytes(), _has_letter())
 
 
+def _scored(model: LanguageModel, texts: pa.Array, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's likeliest language by number, its posterior and its fit."""
+    hash_bits = len(model.log_likelihoods).bit_length() - 1
+    sums, grams = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    for rows, starts, buckets in _sparse_batches(texts, model.longest_gram, hash_bits, min(step, _CHARACTERS_PER_STEP)):
+        by_position = sum(model.log_likelihoods.take(of_length, axis=0) for of_length in buckets)
+        np.add.at(sums, rows, np.add.reduceat(by_position.T.astype(np.float64, order="C"), starts, axis=1).T)
+        np.add.at(grams, rows, model.longest_gram * np.diff(starts, append=len(by_position)))
+    scores = sums + model.log_priors
+    best, by_chance = scores.argmax(axis=1), model.log_likelihoods.mean(axis=0, dtype=np.float64)
+    above_chance = sums[np.arange(len(texts)), best] / grams - by_chance[best]
+    # A language with too little text to be told from chance fits anything.
+    scale = (model.typical - by_chance)[best]
+    fits = np.divide(above_chance, scale, out=np.ones(len(texts)), where=scale > 0)
+    return best, 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1), fits
+
+
 def _counts(
     languages: list[str], longest_gram: int, hash_bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -111,9 +148,9 @@ def _counts(
 
 
 def _sparse_batches(
-    texts: Iterable[pa.Scalar], longest_gram: int, hash_bits: int
+    texts: Iterable[pa.Scalar], longest_gram: int, hash_bits: int, step: int = _CHARACTERS_PER_STEP
 ) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-    """The texts' n-grams as sparse rows, a bounded number of characters at a time.
+    """The texts' n-grams as sparse rows, about ``step`` characters at a time.
 
     Yields each row's text, its first position, and for each length of n-gram the bucket of the one
     at each position. A long text makes several rows.
@@ -122,11 +159,11 @@ def _sparse_batches(
     for row, text in enumerate(texts):
         lowered = text.as_py().decode(errors="replace").lower()
         padded = " " + lowered + " " * (longest_gram - 1)
-        for start in range(0, len(lowered) + 1, _CHARACTERS_PER_STEP):
+        for start in range(0, len(lowered) + 1, step):
             rows.append(row)
-            parts.append(padded[start : start + _CHARACTERS_PER_STEP + longest_gram - 1])
+            parts.append(padded[start : start + step + longest_gram - 1])
             size += len(parts[-1])
-            if size >= _CHARACTERS_PER_STEP:
+            if size >= step:
                 yield rows, *_buckets(parts, longest_gram, hash_bits)
                 rows, parts, size = [], [], 0
     if rows:

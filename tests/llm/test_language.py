@@ -1,5 +1,6 @@
 """Language identification on held-out documents, and against a plain naive Bayes."""
 
+import base64
 import math
 import zlib
 from collections import Counter
@@ -7,8 +8,9 @@ from random import Random
 
 import pytest
 
+from spendlens.llm.corpus import read_corpus
 from spendlens.llm.language import drop_unidentified, identify_languages, train_language_model
-from spendlens.llm.queries import language_id
+from spendlens.llm.queries import is_held_out, language_id
 from tests.llm.corpora import documents, in_any_order, prose, stored_table, table, with_odd_rows
 
 # Made-up languages that differ only in their letters.
@@ -40,7 +42,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = identify_languages(documents(spark, rows), model).collect()
     assert in_any_order((row.doc_id, row.lang_pred in LETTERS) for row in found) == in_any_order(has_letter)
     assert all(row.score == 0 if row.lang_pred == "und" else 1 / 3 <= row.score <= 1 for row in found)
-    kept = drop_unidentified(documents(spark, rows), model, least_score=0)
+    kept = drop_unidentified(documents(spark, rows), model, least_score=0, least_fit=-math.inf)
     assert kept.columns == documents(spark, rows).columns and kept.count() == sum(has for _, has in has_letter)
 
 
@@ -65,19 +67,41 @@ def test_scores_are_those_of_a_plain_naive_bayes(spark):
 def test_a_tie_goes_to_the_first_name_and_can_be_rejected(spark):
     trained = train_language_model(labelled(spark, [("z", "same"), ("y", "same"), ("x", "same")]))
     docs = documents(spark, [(1, "same")])
-    assert tuple(identify_languages(docs, trained).first()) == (1, "x", pytest.approx(1 / 3))
+    assert identify_languages(docs, trained).first()[:3] == (1, "x", pytest.approx(1 / 3))
     assert drop_unidentified(docs, trained).isEmpty()
 
 
 def test_without_labels_nothing_is_identified_and_no_text_with_a_letter_is_dropped(spark):
     untrained, docs = train_language_model(labelled(spark, [])), documents(spark, [(1, "words"), (2, "42")])
-    assert in_any_order(identify_languages(docs, untrained).collect()) == [(1, "und", 0), (2, "und", 0)]
+    assert in_any_order(identify_languages(docs, untrained).collect()) == [(1, "und", 0, 0), (2, "und", 0, 0)]
     assert [row.doc_id for row in drop_unidentified(docs, untrained).collect()] == [1]
 
 
-def test_too_many_languages_for_a_bounded_model_are_refused(spark):
-    with pytest.raises(ValueError, match="max_languages"):
-        train_language_model(labelled(spark, [(name, "text") for name in "abc"]), max_languages=2)
+def test_many_languages_share_a_model_of_bounded_size(spark):
+    random = Random(7)
+    letters = {f"l{number}": [chr(0x4E00 + 5 * number + place) for place in range(5)] for number in range(300)}
+    texts = labelled(spark, [(name, prose(random, 200, own)) for name, own in letters.items()])
+    trained = train_language_model(texts, model_bytes=8 << 20)
+    assert 4 << 20 < trained.log_likelihoods.nbytes <= 8 << 20
+    docs = documents(spark, enumerate(prose(random, 20, own) for own in letters.values()))
+    assert [row.lang_pred for row in identify_languages(docs, trained).orderBy("doc_id").collect()] == list(letters)
+    with pytest.raises(ValueError, match="model_bytes"):
+        train_language_model(texts, model_bytes=1 << 16)
+
+
+def test_a_table_without_languages_is_refused_by_name(spark):
+    with pytest.raises(ValueError, match="lacks lang"):
+        train_language_model(documents(spark, []))
+
+
+def test_unknown_scripts_and_encoded_bytes_are_dropped_and_unseen_documents_stay(spark, sample_dir):
+    random, corpus = Random(6), read_corpus(spark, sample_dir)
+    trained, unseen = train_language_model(corpus.where(~is_held_out())), corpus.where(is_held_out())
+    # The foreign texts are made up of random letters.
+    foreign = [prose(random, 80, letters) for letters in ("абвгдежзиклмн", "冬空山川日月")]
+    docs = documents(spark, enumerate([*foreign, base64.b64encode(random.randbytes(600)).decode()]))
+    assert drop_unidentified(docs, trained).isEmpty()
+    assert drop_unidentified(unseen, trained).count() == unseen.count()
 
 
 def test_held_out_documents_of_a_stored_corpus_are_identified(spark, large_sample_dir):
