@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and works
-on all that the stage before it kept. All but the last return the columns of ``documents``.
+on all that the stage before it kept. All but the last return the columns of ``documents``, and
+leave any others as they are. Every stage reads texts of any length whole, counts a null text as
+empty, and makes an empty table of an empty one.
 
 From the command line: ``spark-submit corpus_pipeline.py run <data folder> <output folder>``.
 """
@@ -16,32 +18,42 @@ from spendlens.llm.language import drop_unidentified, train_language_model
 from spendlens.llm.near_duplicates import drop_near_duplicates
 from spendlens.llm.packing import pack_documents
 from spendlens.llm.queries import is_held_out
-from spendlens.llm.secret_scan import MARK, redact_secrets
+from spendlens.llm.secret_scan import redact_secrets
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or of which no language is more likely than not."""
+    """Drop the documents that are not clearly in one of the corpus's languages.
+
+    Those are the null texts and others without a letter, those of which no language is more likely
+    than not, and those nearer to random characters than to their likeliest language, such as an
+    unknown script or encoded bytes. Repeated rows stay or go together, and a null ``lang`` is only not learnt from.
+    """
     return drop_unidentified(docs, train_language_model(docs.where(~is_held_out())))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Of repeated rows one stays, all texts without words are one group, and a null id comes last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table. Null texts stay, as do repeated rows."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in place of each secret, and bring ``n_chars`` up to date where there is one."""
-    length = F.when(F.col("text").contains(MARK), F.length("text")).otherwise(F.col("n_chars"))
-    return redact_secrets(docs).withColumn("n_chars", length)
+    """Put a mark in place of each secret, and bring ``n_chars`` up to date there. Every row stays, null texts null."""
+    return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ids, their checksum and its place in a sequence of 2048."""
+    """Each piece of each document with its token ids, their checksum and its place in a sequence of 2048.
+
+    Only a longer document is cut, a null text is the end id alone, and a repeated row is packed again.
+    """
     return pack_documents(docs, capacity=2048, end_id=0).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
     )

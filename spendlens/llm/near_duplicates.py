@@ -42,8 +42,8 @@ def near_duplicate_groups(
     """Each row's ``doc_id`` and ``fingerprint``, with ``component_id``: the smallest id that links lead to.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Texts without words link
-    like any others. Repeated rows each get their row, and a null id never names a group that has
-    another. ``joined_bucket`` is explained at :func:`fingerprint_links`.
+    like any others, and every shingle of a long one counts. Repeated rows each get their row, and a
+    null id never names a group that has another. ``joined_bucket`` is explained at :func:`fingerprint_links`.
     """
     groups = _groups(docs, shingle_words, max_distance, joined_bucket)
     return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -139,7 +139,8 @@ def score_quality(
     """The :func:`text_measures` of each row, with its ``votes`` by rule, its ``quality`` and whether it is ``kept``.
 
     ``quality`` is the probability that the document is good. One that is too short or too repetitive
-    is ``base_failed`` and never kept; so are null and empty texts. Repeated rows count as often as they occur.
+    is ``base_failed`` and never kept; so are null and empty texts. A text of any length is measured
+    whole, and repeated rows count as often as they occur.
     """
     if not 1 <= len(rules) <= 12:
         raise ValueError("Give between 1 and 12 rules, so that their patterns of votes stay few.")

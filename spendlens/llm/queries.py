@@ -8,11 +8,17 @@ from spendlens.llm.decontamination import find_contamination
 from spendlens.llm.language import identify_languages, train_language_model
 from spendlens.llm.near_duplicates import near_duplicate_groups
 from spendlens.llm.packing import pack_documents
+from spendlens.llm.periodic import find_periodic_runs, strongest_run
+from spendlens.llm.personal_data import find_personal_data, train_tagger
+from spendlens.llm.personal_examples import starter_examples
+from spendlens.llm.personal_patterns import PATTERN_KINDS
+from spendlens.llm.preferences import format_preferences
 from spendlens.llm.quality import score_quality
 from spendlens.llm.repeats import remove_repeats
 from spendlens.llm.secret_scan import RANDOM, find_secrets
 from spendlens.llm.token_store import read_token_store, write_token_store
 from spendlens.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from spendlens.llm.whitening import Whitening, fit_whitening, whiten
 from spendlens.workspace import job_folder
 
 URL_RULES = (
@@ -22,6 +28,7 @@ URL_RULES = (
     UrlRule(ALLOW, "com", "/fr/"),
     UrlRule(BLOCK, "com", "/de/"),
 )
+COMPONENTS = 16
 
 
 def is_held_out() -> Column:
@@ -43,14 +50,24 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
-    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    return remove_repeats(read_corpus(spark, data_dir), length=400).select(
+    """Each document without its passages of 400 bytes that occur twice, with the spans and digest of that.
+
+    ``has_repeats`` is also true where 50 words recur that are too short to be removed.
+    """
+
+    def total_length(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+
+    return remove_repeats(read_corpus(spark, data_dir), length=400, passage_words=50).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        total_length("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") + F.size("passages") > 0).alias("has_repeats"),
+        total_length("passages").alias("n_repeated_words"),
+        "spans",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 
@@ -58,7 +75,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learnt from the three quarters that are not held out."""
     docs = read_corpus(spark, data_dir)
     identified = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
-    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "fit")
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,22 +108,96 @@ def token_id_output(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts by kind, a digest of those that the patterns found, and all their spans."""
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
+    spans = F.col("spans")
     return find_secrets(read_corpus(spark, data_dir)).select(
         "doc_id",
-        *map(count, ("assign", "access", "hex")),
-        F.sha2(listed(F.filter("spans", lambda span: span.kind != RANDOM)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-        count(RANDOM),
+        *(_count(spans, kind) for kind in ("assign", "access", "hex")),
+        F.sha2(_listed(F.filter(spans, lambda span: span.kind != RANDOM)), 256).alias("base_sha256"),
+        _listed(spans).alias("spans"),
+        _count(spans, RANDOM),
     )
 
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict, by the longest rule that fits its URL or else by what the rules have taught."""
     return judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
+
+
+def preference_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair in the table ``preferences`` as one prompt and two masked completions."""
+    return preference_report(read_corpus(spark, data_dir, "preferences"))
+
+
+def preference_report(turns: DataFrame) -> DataFrame:
+    """The rows of :func:`preference_formatting` for any table of pairs."""
+    return format_preferences(turns, turns_per_row=4096)
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate along each of the 16 leading principal components."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return whitening_report(vectors, fit_whitening(vectors, COMPONENTS))
+
+
+def whitening_report(vectors: DataFrame, model: Whitening, **per_vector: Column) -> DataFrame:
+    """One row per vector and ``component``, with the share of variance ``explained`` and how exact the model is.
+
+    ``n`` counts the distinct vectors that it was fitted to. ``per_vector`` adds columns made of the ``embedding``.
+    """
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    rows = whiten(vectors, model).withColumn("n", F.lit(model.count).cast("bigint")).withColumns(per_vector)
+    return rows.select("vec_id", "n", *per_vector, F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        *per_vector,
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+        F.lit(model.residual).alias("residual"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns found, and all spans with the tagger's.
+
+    The tagger learns from the Parquet table ``labelled``, or else from made-up starter examples.
+    """
+    tagger = train_tagger(spark.read.parquet(labelled) if labelled else starter_examples(spark))
+    by_pattern = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(read_corpus(spark, data_dir), tagger).select(
+        "doc_id",
+        *(_count(by_pattern, kind) for kind in PATTERN_KINDS),
+        F.sha2(_listed(by_pattern), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        (F.size("spans") > 0).alias("has_pii"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of at least four periods and six words: the strongest, and digests of all and the rest."""
+    return periodic_run_report(read_corpus(spark, data_dir))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`periodic_runs` for any documents."""
+    lines = F.expr(r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')")
+    found = find_periodic_runs(docs, least_words=6, least_repeats=4).withColumn("best", strongest_run(F.col("runs")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

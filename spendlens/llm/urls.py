@@ -45,7 +45,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 4, block
     A URL that is null or lacks ``://`` has an empty host and path and no score, and is blocked. Unless
     the rules both allow and block some page there is nothing to learn; ``p_block`` is then null and
     the rest is allowed. Of rules of equal length the first wins. Each address counts once, however
-    many rows repeat it, and each row gets its verdict.
+    many rows repeat it, and is scored whole at any length. Each row gets its verdict.
     """
     if any(rule.verdict not in VERDICTS for rule in rules):
         raise ValueError(f"A rule's verdict must be {ALLOW} or {BLOCK}.")

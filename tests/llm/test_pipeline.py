@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from functools import partial
 from random import Random
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ import corpus_pipeline
 from spendlens.llm import queries
 from spendlens.llm.corpus import COLUMNS, read_corpus, stored
 from spendlens.llm.secret_scan import MARK
-from tests.llm.corpora import in_any_order, prose, table
+from spendlens.workspace import concurrently
+from tests.llm.corpora import in_any_order, prose, table, with_odd_rows
 from tests.llm.test_tokens import expected_pieces
 from tests.plans import plan_text
 
@@ -25,6 +27,10 @@ OTHERS = [
     queries.best_fit_packing,
     queries.benchmark_decontamination,
     queries.token_id_output,
+    queries.preference_formatting,
+    queries.embedding_whitening,
+    queries.personal_data,
+    queries.periodic_runs,
     corpus_pipeline.run,
 ]
 
@@ -32,8 +38,10 @@ OTHERS = [
 @pytest.fixture(scope="module")
 def empty_corpus(sample_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty corpus")
-    for name in COLUMNS:
+    for name in COLUMNS.keys() - {"preferences"}:
         pq.write_table(pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    turn = pa.table({"pair_id": [1], "side": [""], "turn": [1], "role": [""], "text": [""]})
+    pq.write_table(turn.slice(0, 0), folder / "preferences.parquet")
     return str(folder)
 
 
@@ -76,6 +84,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
+def test_each_stage_takes_odd_and_very_long_rows_as_its_own_input(spark, tmp_path):
+    random = Random(26)
+    long, marked = prose(random, 150_000), f"{prose(random, 30)} {MARK}"
+    rows = [(doc_id, text, "xx", None, -1) for doc_id, text in with_odd_rows([long, marked])]
+    docs = table(spark, "doc_id bigint, text string, lang string, source string, n_chars bigint", rows)
+    pq.write_table(pa.table({"item_id": [1], "text": ["another under"]}), tmp_path / "benchmark.parquet")
+    identified, distinct, clean, masked, pieces = (
+        stage(spark, docs, str(tmp_path)).collect() for _, stage in corpus_pipeline.STAGES
+    )
+
+    def copies(kept, text: str | None) -> int:
+        return sum(row.text == text for row in kept)
+
+    twice = "this row is in the table twice"
+    counts = [[copies(kept, text) for text in (long, twice, None)] for kept in (identified, distinct, clean)]
+    assert counts == [[1, 2, 0], [1, 1, 1], [1, 2, 2]] and len(clean) == len(rows) - 1
+    assert in_any_order(masked) == in_any_order(docs.collect())
+    expected = expected_pieces([row[:2] for row in rows], 2048)
+    assert in_any_order((*piece[:4], bytes(piece.ids)) for piece in pieces) == in_any_order(expected)
+
+
+def test_concurrent_writes_leave_the_session_as_they_found_it(spark):
+    before = spark.conf.getAll
+    concurrently(spark, [partial(stored, spark.range(10**size).repartition(2)) for size in range(6)])
+    assert "true" not in [value for name, value in spark.conf.getAll.items() if "fileCleanup" in name]
+    assert before.items() <= spark.conf.getAll.items()
+
+
 def test_a_table_without_a_needed_column_is_named(spark, tmp_path):
     pq.write_table(pa.table({"doc_id": [1]}), tmp_path / "documents.parquet")
     with pytest.raises(ValueError, match="documents lacks text"):

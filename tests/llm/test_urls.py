@@ -3,8 +3,10 @@
 import math
 from collections import Counter
 from random import Random
+from statistics import NormalDist, fmean, pvariance
 
 import pytest
+import xxhash
 
 from spendlens.llm.queries import URL_RULES, url_filters
 from spendlens.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, log_likelihood_ratios
@@ -15,6 +17,13 @@ def pages(spark, rows):
     return table(spark, "page_id bigint, url string, host string, rule string", [(*row, "a", "b") for row in rows])
 
 
+def chance(counts: Counter, gram: str) -> float:
+    shorter = chance(counts, gram[1:]) if len(gram) > 1 else 1 / 70
+    following = Counter(other[-1] for other in counts.elements() if other[:-1].endswith(gram[:-1]))
+    kinds = len(following)
+    return (following[gram[-1]] + kinds * shorter) / (following.total() + kinds) if kinds else shorter
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "https://Example.ORG/en/15?x=/es/": ("example.org", "/en/15", "example.org/en/1", BLOCK),
@@ -40,12 +49,6 @@ def test_ratios_equal_plain_witten_bell_smoothing(spark):
     random = Random(21)
     sides = [Counter("".join(random.choices(letters, k=3)) for _ in range(60)) for letters in ("abcd", "cdef")]
 
-    def chance(counts: Counter, gram: str) -> float:
-        shorter = chance(counts, gram[1:]) if len(gram) > 1 else 1 / 70
-        following = Counter(other[-1] for other in counts.elements() if other[:-1].endswith(gram[:-1]))
-        kinds = len(following)
-        return (following[gram[-1]] + kinds * shorter) / (following.total() + kinds) if kinds else shorter
-
     grams = sides[0] | sides[1]
     counts = spark.createDataFrame(
         [(g, sides[0][g], sides[1][g]) for g in grams], "gram string, allow long, block long"
@@ -54,6 +57,31 @@ def test_ratios_equal_plain_witten_bell_smoothing(spark):
     assert dict(log_likelihood_ratios(counts, order=2).collect()) == pytest.approx(expected)
 
 
+def test_scores_calibration_and_verdicts_equal_a_plain_version_and_a_tie_blocks(spark):
+    def grams(address: str) -> list[str]:
+        return [f"\x02\x02{address}\x03"[at : at + 3] for at in range(len(address) + 1)]
+
+    random, letters = Random(23), {"a.example": "abcde", "b.example": "bcdef", "c.example": "abcdef"}
+    addresses = sorted({f"{host}/{''.join(random.choices(letters[host], k=9))}" for host in [*letters] * 30})
+    held_out = {a for a in addresses if int.from_bytes(xxhash.xxh64_digest(a.encode(), 42), signed=True) % 5 == 0}
+    sides = [{address for address in addresses if address.startswith(host)} for host in "ab"]
+    allowed, blocked = (Counter(gram for address in side - held_out for gram in grams(address)) for side in sides)
+    scores = {a: fmean(math.log(chance(allowed, gram) / chance(blocked, gram)) for gram in grams(a)) for a in addresses}
+    samples = [[scores[address] for address in side & held_out] for side in sides]
+    width = math.sqrt(fmean(map(pvariance, samples), list(map(len, sides))))
+
+    rules = [UrlRule(ALLOW, "a.example"), UrlRule(BLOCK, "b.example")]
+    rows = pages(spark, enumerate(f"https://{address}" for address in addresses))
+    judged = judge_urls(rows, rules, order=2).where("rule IS NULL").collect()
+    for row in judged:
+        score = scores[addresses[row.page_id]]
+        odds = [len(side) * NormalDist(fmean(sample), width).pdf(score) for side, sample in zip(sides, samples)]
+        assert (row.score, row.p_block) == pytest.approx((score, odds[1] / sum(odds)), abs=1e-4)
+        assert row.verdict == (BLOCK if odds[1] >= odds[0] else ALLOW)
+    lowest = min(row.p_block for row in judged)
+    assert judge_urls(rows, rules, order=2, block_from=lowest).where("rule IS NULL AND verdict = 'allow'").isEmpty()
+
+
 def test_unruled_urls_follow_the_ruled_ones_that_they_resemble(spark):
     random = Random(22)
     topics = {ALLOW: ["history", "physics", "recipes", "poetry"], BLOCK: ["jackpot", "xxbonus", "winbig", "freespin"]}
