@@ -95,7 +95,7 @@ def test_an_overlong_sheet_fails_before_anything_is_written(spark, output_dir):
 def test_workbooks_on_a_store_have_the_same_bytes_and_replace_only_their_own(spark, output_dir, on_store):
     def written(folder: Path, address) -> dict[str, bytes]:
         for first, rows_each in ((0, 3), (2, 20_000)):
-            report = spark.range(3 * rows_each).selectExpr(f"id % 3 + {first} AS advertiser_id", "id", "sha(string(id))")
+            report = spark.range(3 * rows_each).selectExpr(f"id % 3 + {first} AS advertiser_id", "id", "hash(id)")
             manifest = write_workbooks([Sheet("spend", report, ["id"], "id")], address(folder), keep_others=True)
         assert spark.read.load([entry.path for entry in manifest.collect()], format="binaryFile").count() >= 5
         assert not [path for path in (folder / "workbooks").iterdir() if path.is_dir()]

@@ -23,10 +23,11 @@ ALIASES = {"report_files": {'The "slot"': "Placement"}, "verification_files": {"
 
 DOWNLOAD = (
     f'{MARK}Grand Total: a title\r\nPlacement,Impressions,Clicks\r\n"Report Fields",,\r\n"The ""slot""",Clicks,'
-    '"Impre"ssions\r\n"é, 冬",1,2\r\n\r\nReport Fields\r\nb\rc,3,4\r\nGrand Total:,4,6\r\nafter,9,9\r\nGrand Total:,0,0\r\n'
+    '"Impre"ssions\r\n"é, 冬",1,2\r\n\r\nReport Fields\r\nb\rc,3,4\r\nGrand Total:,4,6\r\n'
+    "after,9,9\r\nGrand Total:,0,0\r\n"
 )
-VERIFICATION_FILE = f"{MARK}{MARK}Agreed,Placement Name,Date\r\n5,😀,10/1/17\r\n\nGrand Total:,NA,1/1/18\r\n{MARK}7,,x\r\n"
-TRICKY = {"report_files": DOWNLOAD.encode(), "verification_files": VERIFICATION_FILE.encode()}
+VERIFIED = f"{MARK}{MARK}Agreed,Placement Name,Date\r\n5,😀,10/1/17\r\n\nGrand Total:,NA,1/1/18\r\n{MARK}7,,x\r\n"
+TRICKY = {"report_files": DOWNLOAD.encode(), "verification_files": VERIFIED.encode()}
 
 
 def in_splits_of(size: int) -> dict:
@@ -67,7 +68,7 @@ def test_files_read_in_splits_give_the_records_of_their_whole_bodies(spark, conf
 
 
 @pytest.mark.parametrize("settings", [{}, AS_ON_A_CLUSTER], ids=["outline broadcast", "lines shuffled"])
-def test_many_tasks_share_one_file_even_if_the_cluster_changes_midway(spark, configure, tmp_path, monkeypatch, settings):
+def test_many_tasks_share_one_file_even_if_the_cluster_changes(spark, configure, tmp_path, monkeypatch, settings):
     def stored_and_resized(rows):
         stored.append(checkpointed(rows))
         configure(in_splits_of(9000))
@@ -131,7 +132,8 @@ def test_exports_are_checked_loaded_and_totalled_across_splits(spark, configure,
 
 def test_a_rerun_replaces_the_loaded_tables(spark, tmp_path, output_dir):
     for impressions, extra in ((5, 1), (8, 0)):
-        files = {"report_files/1/a.csv": export([("10/1/17", "A", impressions, 1)], extra), "verification_files/1/b": ""}
+        served = export([("10/1/17", "A", impressions, 1)], extra)
+        files = {"report_files/1/a.csv": served, "verification_files/1/b.csv": ""}
         load_bulk_exports(spark, land(tmp_path / "exports", files), output_dir)
     stored = spark.read.parquet(str(output_dir / "load_bulk_exports/ad_server"))
     assert_rows(stored.select("outcome", "file_name", "line_no", "impressions"), [("clean", "a.csv", 12, 8)])
