@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import days_spanned
 from spendlens.operators.frames import shared
 from spendlens.operators.joins import with_group_summary
-from spendlens.sources.ad_server_reports import check_totals, report_lines, with_settings
+from spendlens.sources.ad_server_reports import check_totals
 from spendlens.sources.inbox import Inbox
 from spendlens.sources.landed import FILE_NAME, newest_files
 from spendlens.workspace import checkpointed
@@ -15,12 +15,12 @@ SETTINGS = ("generated_at", "time_zone", "range_start", "range_end", "campaign")
 _CAMPAIGN = ("advertiser_id", "campaign")
 
 
-def catalogued(files: DataFrame) -> DataFrame:
-    """Each download's settings, whether it is the newest of its name, and which file it repeats.
+def catalogued(settings: DataFrame) -> DataFrame:
+    """Each download's ``settings``, whether it is the newest of its name, and which file it repeats.
 
-    Bodies are read once and compared by their SHA-256 digest, so none is shuffled.
+    Downloads are compared by their digests, so none is shuffled.
     """
-    entries = checkpointed(with_settings(files).withColumn("digest", F.sha2("body", 256)).drop("body"))
+    entries = checkpointed(settings)
     newest = newest_files(entries, FILE_NAME).select("file_id", F.lit(True).alias("is_newest"))
     original = F.min(F.when(F.col("digest").isNotNull(), F.col("file_id")))
     compared = with_group_summary(entries, ["advertiser_id", "digest"], ["file_id"], original=original)
@@ -35,7 +35,7 @@ def catalogued(files: DataFrame) -> DataFrame:
 
 def report_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ad-server downloads by their settings, marking resent copies and newest versions."""
-    return catalogued(Inbox(spark, data_dir).files("report_files").where("advertiser_id IS NOT NULL"))
+    return catalogued(Inbox(spark, data_dir).downloads().settings().where("advertiser_id IS NOT NULL"))
 
 
 def uncovered_ranges(downloads: DataFrame) -> DataFrame:
@@ -76,8 +76,7 @@ def uncovered_ranges(downloads: DataFrame) -> DataFrame:
 
 def report_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the date ranges of each campaign that have to be downloaded again."""
-    inbox = Inbox(spark, data_dir)
-    described = shared(with_settings(inbox.files("report_files")).drop("generated_at", "time_zone"))
-    dated = described.where("campaign IS NOT NULL AND range_start <= range_end")
-    lines = report_lines(dated, inbox.aliases["report_files"])
-    return uncovered_ranges(check_totals(lines, ("file_id", *_CAMPAIGN, "range_start", "range_end")))
+    downloads = Inbox(spark, data_dir).downloads()
+    ranges = shared(downloads.settings().select("file_id", *_CAMPAIGN, "range_start", "range_end"))
+    dated = ranges.dropna().where("range_start <= range_end")
+    return uncovered_ranges(dated.join(check_totals(downloads.lines()).select("file_id", "status"), "file_id"))

@@ -2,13 +2,14 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import evaluated_once
 from spendlens.functions.dates import parse_clock_time, parse_either_order, parse_month_first
 from spendlens.functions.measures import or_zero, parse_count
-from spendlens.sources import csv_splits, csv_text
+from spendlens.sources import csv_text
+from spendlens.sources.csv_splits import SplitFiles
 from spendlens.sources.landed import FILE, NO_ADVERTISER, Aliases, Folders, typed_rows
 
 # The headers under which a download lists each column.
@@ -27,6 +28,51 @@ ROW_COLUMNS = ("file_id", "line_no", "advertiser_id", *HEADERS)
 
 _FORM = csv_text.CsvForm(HEADERS, REQUIRED, opening="Report Fields", total_label="Grand Total:")
 _TOTALLED = ("impressions", "clicks")
+# The first fields of the preamble lines that are read.
+_GENERATED, _TIME_ZONE, _DATE_RANGE, _CAMPAIGN = _KEYS = (
+    "Date/Time Generated",
+    "Report Time Zone",
+    "Date Range",
+    "Campaign",
+)
+
+
+class WholeDownloads:
+    """Downloads that are rows of a table, each with its ``body``."""
+
+    def __init__(self, files: DataFrame, aliases: Aliases = None):
+        self._files, self._aliases = files, aliases
+
+    def lines(self) -> DataFrame:
+        """Their :func:`report_lines`."""
+        return report_lines(self._files, self._aliases)
+
+    def settings(self) -> DataFrame:
+        """Each download with a ``digest``, and what its preamble says about when it was run and what it covers."""
+        parted = self._files.withColumn("at_fields", evaluated_once(_around_fields_line()))
+        preamble = F.when(F.size("at_fields") == 2, F.get("at_fields", 0))
+        return _with_settings(parted.select(*FILE, F.sha2("body", 256).alias("digest"), preamble.alias("preamble")))
+
+
+class SplitDownloads:
+    """Downloads of any size in a folder, with the methods of :class:`WholeDownloads`; see :class:`SplitFiles`."""
+
+    def __init__(self, scan: DataFrame, folder: str, aliases: Aliases = None, folders: Folders = None):
+        self._files = SplitFiles(scan, folder, _FORM._replace(aliases=aliases), folders)
+
+    def lines(self) -> DataFrame:
+        """Their :func:`report_lines`."""
+        return _typed(self._files.records())
+
+    def settings(self) -> DataFrame:
+        """Each download with a ``digest`` and its settings. Only the first line of each setting is gathered."""
+        line = F.col("line")
+        firsts = (F.min_by(line, F.when(line.rlike(_setting_line(key)), F.col("line_no"))) for key in _KEYS)
+        preambles = self._files.preambles().groupBy("file_id").agg(F.concat_ws("\n", *firsts).alias("preamble"))
+        return _with_settings(self._files.digests().join(preambles, "file_id", "left"))
+
+
+type Downloads = WholeDownloads | SplitDownloads
 
 
 def _around_fields_line() -> Column:
@@ -35,7 +81,7 @@ def _around_fields_line() -> Column:
 
 
 def report_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
-    """The lines of each download from its header to its total, typed; see :func:`csv_text.bound_lines`."""
+    """The lines of each download from its header to its total, typed; see :func:`csv_text.line_records`."""
     rest = F.get("at_fields", 1)
     total_line = csv_text.first_line(F.substr(rest, F.length("text") + 2))
     tables = (
@@ -52,21 +98,15 @@ def report_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
     return _typed(csv_text.bound_lines(tables, _FORM._replace(aliases=aliases)))
 
 
-def scan_reports(spark: SparkSession, folder: str, aliases: Aliases = None, folders: Folders = None) -> DataFrame:
-    """The :func:`report_lines` of the downloads in a folder, which may be of any size."""
-    return _typed(csv_splits.bound_lines(spark, folder, _FORM._replace(aliases=aliases), folders))
-
-
 def _typed(lines: DataFrame) -> DataFrame:
     counts = {name: parse_count(name) for name in COUNTS}
     return lines.withColumns({"report_date": parse_either_order("report_date"), **counts})
 
 
-def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE, forgive_damage: bool = False) -> DataFrame:
+def check_totals(lines: DataFrame, forgive_damage: bool = False) -> DataFrame:
     """Check each file of :func:`report_lines` against its own header and total.
 
-    ``carry`` names the per-file columns to keep, among them ``file_id`` and ``advertiser_id``. With
-    ``forgive_damage``, a file with damaged lines passes if its other lines make up the total.
+    With ``forgive_damage``, a file with damaged lines passes if its other lines make up the total.
     """
 
     def sum_over(record: str, count: str) -> Column:
@@ -88,9 +128,9 @@ def check_totals(lines: DataFrame, carry: tuple[str, ...] = FILE, forgive_damage
     )
     has_header = F.bool_or(F.col("record") == "file").alias("has_header")
     return (
-        lines.groupBy(*carry)
+        lines.groupBy(*FILE)
         .agg(has_header, *(tally.alias(name) for name, tally in tallies.items()))
-        .select(*carry, status.alias("status"), *tallies)
+        .select(*FILE, status.alias("status"), *tallies)
     )
 
 
@@ -99,29 +139,29 @@ def sound_rows(lines: DataFrame, checks: DataFrame) -> DataFrame:
     return typed_rows(lines).join(checks.where("status <> 'ok'"), "file_id", "left_anti")
 
 
+def _setting_line(key: str) -> str:
+    key = re.escape(key)
+    return rf'(?dm)^(?:{key}|"{key}")(?:,(.*))?$'
+
+
 def _setting(key: str) -> Column:
     """The second field of the first preamble line whose first field is ``key``."""
-    key = re.escape(key)
-    after_key = F.regexp_extract("preamble", rf'(?dm)^(?:{key}|"{key}")(?:,(.*))?$', 1)
-    return csv_text.field_value(F.get(csv_text.raw_fields(after_key), 0))
+    return csv_text.field_value(F.get(csv_text.raw_fields(F.regexp_extract("preamble", _setting_line(key), 1)), 0))
 
 
-def with_settings(files: DataFrame) -> DataFrame:
-    """Add what each download's preamble says about when it was run and what it covers."""
+def _with_settings(files: DataFrame) -> DataFrame:
     ends = F.split("date_range", " - ")
     return (
-        files.withColumn("at_fields", evaluated_once(_around_fields_line()))
-        .withColumn("preamble", F.when(F.size("at_fields") == 2, F.get("at_fields", 0)))
-        .withColumn("date_range", evaluated_once(_setting("Date Range")))
-        .withColumn("generated_at", _setting("Date/Time Generated"))
+        files.withColumn("date_range", evaluated_once(_setting(_DATE_RANGE)))
+        .withColumn("generated_at", _setting(_GENERATED))
         .withColumns(
             {
                 "generated_at": parse_clock_time("generated_at"),
-                "time_zone": _setting("Report Time Zone"),
+                "time_zone": _setting(_TIME_ZONE),
                 "range_start": F.when(F.size(ends) == 2, parse_month_first(F.get(ends, 0))),
                 "range_end": F.when(F.size(ends) == 2, parse_month_first(F.get(ends, 1))),
-                "campaign": F.nullif(F.regexp_replace(_setting("Campaign"), "^Equals:", ""), F.lit("")),
+                "campaign": F.nullif(F.regexp_replace(_setting(_CAMPAIGN), "^Equals:", ""), F.lit("")),
             }
         )
-        .drop("at_fields", "preamble", "date_range")
+        .drop("preamble", "date_range")
     )

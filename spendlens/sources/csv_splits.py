@@ -12,52 +12,84 @@ is why the lines are stored instead of being read again.
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spendlens import storage
 from spendlens.functions.columns import evaluated_once
-from spendlens.operators.frames import shared, stack
+from spendlens.operators.frames import rows_digest, shared, stack
 from spendlens.sources import csv_text
 from spendlens.sources.csv_text import CsvForm
 from spendlens.sources.landed import FILE, Folders, file_columns
 from spendlens.workspace import checkpointed
 
+_LINE = ("split", "order", "line")
 
-def bound_lines(spark: SparkSession, folder: str, form: CsvForm, folders: Folders = None) -> DataFrame:
-    """The :func:`csv_text.line_records` of the files below ``folder``, with a 64-bit ``line_no``.
+
+def split_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Each ``line`` of the files below ``folder``, with its file and the ``start`` of its split."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS address",
+        "_metadata.file_modification_time AS modificationTime",
+        "_metadata.file_size AS size",
+        "_metadata.file_block_start AS start",
+        "value AS line",
+    )
+
+
+class SplitFiles:
+    """The CSV files in a ``scan`` of ``folder``: its :func:`split_lines`, or one batch of their stream.
 
     No task holds more than a line at a time. The outline is broadcast if Spark finds it small
     enough, and otherwise the lines are shuffled by their split, so no file is ever a hot key.
     """
-    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = checkpointed(_with_splits(scan, form))
-    splits = shared(_numbered_splits(lines))
-    files = storage.files_of(scan).join(_tables(lines, splits, form), "path", "left").join(splits, "path", "left")
-    described = files.select("*", *file_columns(spark, folder, folders), form.layout(F.col("header")).alias("layout"))
-    outline = checkpointed(described.drop("path", "modificationTime", "header"))
-
-    in_tables = (
-        _numbered(lines.select("split", "order", "line"), outline.where(form.is_usable()))
-        .where("line_no >= header_no AND line_no <= coalesce(total_no, line_no)")
-        .selectExpr(*FILE, "header_no AS line_no", "layout", "line_no - header_no AS pos", "line")
-    )
-    unusable = outline.where(~form.is_usable() & F.expr("coalesce(start, 0) = 0")).select(*FILE)
-    return csv_text.line_records(stack([in_tables, unusable], pad=True), form)
-
 
-def _with_splits(scan: DataFrame, form: CsvForm) -> DataFrame:
-    """Each line with its split and an ``order`` that counts up through it, and a copy if it may be a ``landmark``."""
+    def __init__(self, scan: DataFrame, folder: str, form: CsvForm, folders: Folders = None):
+        self._form = form
+        self._lines = checkpointed(_with_places(scan, form))
+        splits = shared(_numbered_splits(self._lines))
+        tables = splits.join(_tables(self._lines, splits, form), "path", "left")
+        described = tables.join(storage.files_of(scan), "path", "full").select(
+            "*", *file_columns(scan.sparkSession, folder, folders), form.layout(F.col("header")).alias("layout")
+        )
+        self._outline = checkpointed(described.drop("path", "modificationTime", "header"))
+        self._per_file = self._outline.where("coalesce(start, 0) = 0")
+
+    def records(self) -> DataFrame:
+        """The files' :func:`csv_text.line_records`, with a 64-bit ``line_no``."""
+        is_usable = self._form.is_usable()
+        in_tables = (
+            _numbered(self._lines.select(*_LINE), self._outline.where(is_usable))
+            .where("line_no >= header_no AND line_no <= coalesce(total_no, line_no)")
+            .selectExpr(*FILE, "header_no AS line_no", "layout", "line_no - header_no AS pos", "line")
+        )
+        unusable = self._per_file.where(~is_usable).select(*FILE)
+        return csv_text.line_records(stack([in_tables, unusable], pad=True), self._form)
+
+    def preambles(self) -> DataFrame:
+        """Each ``line`` that comes before its file's opening line, with ``file_id`` and ``line_no``."""
+        lines = _numbered(self._lines.select(*_LINE), self._outline)
+        return lines.where("line_no < header_no - 1").select("file_id", "line_no", "line")
+
+    def digests(self) -> DataFrame:
+        """Each file with a ``digest`` of its content, which does not depend on how it was split."""
+        lines = self._lines.select(*_LINE).join(self._outline, "split")
+        content = lines.selectExpr("file_id", "order + shift AS line_no", "line")
+        digests = content.groupBy("file_id").agg(rows_digest(content.drop("file_id")).alias("digest"))
+        files = self._per_file.join(digests, "file_id", "left")
+        return files.select(*FILE, F.concat_ws(":", "size", "digest").alias("digest"))
+
+
+def _with_places(scan: DataFrame, form: CsvForm) -> DataFrame:
+    """Add each line's ``split``, an ``order`` that counts up through it, and a copy if it may be a ``landmark``."""
+    line = F.col("line")
     return scan.select(
-        F.col("_metadata.file_path").alias("address"),
-        F.col("_metadata.file_modification_time").alias("modificationTime"),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        "*",
+        F.xxhash64("address", "start").alias("split"),
         F.monotonically_increasing_id().alias("order"),
-        (F.octet_length("value") + 1).alias("bytes"),
-        F.col("value").alias("line"),
-        F.when(_may_be_landmark(F.col("value"), form), F.col("value")).alias("landmark"),
+        (F.octet_length(line) + 1).alias("bytes"),
+        F.when(_may_be_landmark(line, form), line).alias("landmark"),
     )
 
 
@@ -83,6 +115,7 @@ def _numbered_splits(lines: DataFrame) -> DataFrame:
     return splits.withColumn("path", storage.plain_path("address")).select(
         "path",
         "modificationTime",
+        "size",
         "start",
         "split",
         (F.sum("lines").over(file.orderBy("start")) - F.col("last_order")).alias("shift"),

@@ -11,18 +11,20 @@ theirs stands for, and which advertiser each folder belongs to::
 
 import json
 import re
-from collections.abc import Callable
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from spendlens import storage
 from spendlens.sources import ad_server_reports, verification_files, workbooks
-from spendlens.sources.landed import Folders, is_table, read_landed
-from spendlens.sources.tables import ALL_FILES
+from spendlens.sources.ad_server_reports import Downloads, SplitDownloads, WholeDownloads
+from spendlens.sources.csv_splits import split_lines
+from spendlens.sources.landed import Folders, is_table, read_landed, spread
+from spendlens.sources.tables import ALL_FILES, stream_reader, stream_table
 
 ALIASES_FILE = "aliases.json"
 _FOLDERS = "advertiser_folders"
+_REPORTS = "report_files"
 
 _STANDARD_NAMES = {
     "report_files": set(chain(*ad_server_reports.HEADERS.values())),
@@ -54,14 +56,31 @@ class Inbox:
         """The files of one kind with their whole bodies; see :func:`spendlens.sources.landed.read_landed`."""
         return read_landed(self.spark, self._data_dir, kind, self.folders, only_files)
 
+    def downloads(self, batch: DataFrame | None = None) -> Downloads:
+        """The ad-server downloads: all of them, or those in one ``batch`` of the :meth:`download_stream`."""
+        aliases, folder = self.aliases[_REPORTS], f"{self._data_dir}/{_REPORTS}"
+        if is_table(self.spark, self._data_dir, _REPORTS):
+            return WholeDownloads(self.files(_REPORTS) if batch is None else spread(batch), aliases)
+        scan = split_lines(self.spark.read, folder) if batch is None else batch
+        return SplitDownloads(scan, folder, aliases, self.folders)
+
+    def download_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The ad-server downloads as they land. A file must appear whole, and is read once."""
+        if is_table(self.spark, self._data_dir, _REPORTS):
+            return stream_table(self.spark, self._data_dir, _REPORTS, files_per_batch)
+        return split_lines(stream_reader(self.spark, "value string", files_per_batch), f"{self._data_dir}/{_REPORTS}")
+
     def report_lines(self) -> DataFrame:
         """The lines of the ad-server downloads."""
-        return self._lines("report_files", ad_server_reports.report_lines, ad_server_reports.scan_reports)
+        return self.downloads().lines()
 
     def verification_lines(self) -> DataFrame:
         """The lines of the verification files."""
-        readers = verification_files.verification_lines, verification_files.scan_verification
-        return self._lines("verification_files", *readers)
+        kind = "verification_files"
+        aliases, folder = self.aliases[kind], f"{self._data_dir}/{kind}"
+        if is_table(self.spark, self._data_dir, kind):
+            return verification_files.verification_lines(self.files(kind), aliases)
+        return verification_files.scan_verification(self.spark, folder, aliases, self.folders)
 
     def plan_records(self, only_files: Column | str = ALL_FILES) -> DataFrame:
         """The sheets and rows of the media plans."""
@@ -72,11 +91,6 @@ class Inbox:
         """The sheets and rows of the search workbooks."""
         return workbooks.search_records(self.files("search_workbooks"), self.aliases["search_workbooks"])
 
-    def _lines(self, kind: str, of_bodies: Callable[..., DataFrame], of_folder: Callable[..., DataFrame]) -> DataFrame:
-        if is_table(self.spark, self._data_dir, kind):
-            return of_bodies(self.files(kind), self.aliases[kind])
-        return of_folder(self.spark, f"{self._data_dir}/{kind}", self.aliases[kind], self.folders)
-
 
 def _read_aliases(spark: SparkSession, path: str) -> dict[str, dict]:
     """The aliases of every kind of file. A mistyped name fails here rather than leaving a column null."""

@@ -9,17 +9,15 @@ what is known apart from any row. A file that belongs to no known advertiser has
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from spendlens import storage
-from spendlens.sources.tables import ALL_FILES, SCHEMAS, read_table, stream_reader, stream_table, table_path
+from spendlens.sources.tables import ALL_FILES, SCHEMAS, read_table, table_path
 
 FILE = ("file_id", "advertiser_id", "file_name", "landed_at")
 FILE_NAME = ("advertiser_id", "file_name")
 NO_ADVERTISER = "no_advertiser"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A sender's own names for columns and sheets, each with the standard name that it stands for.
 type Aliases = Mapping[str, str] | None
@@ -39,25 +37,17 @@ def read_landed(
     """
     if is_table(spark, data_dir, name):
         return spread(read_table(spark, data_dir, name, only_files))
-    found = _scan(spark.read, data_dir, name)
+    found = _scan(spark, data_dir, name)
     return spread(_as_landed(found.where(only_files).unionByName(_passed_over(found)), data_dir, name, folders))
 
 
-def stream_landed(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, folders: Folders = None
-) -> DataFrame:
-    """:func:`read_landed` as a stream, without the :func:`empty_files`. A file must appear whole and is read once."""
-    if is_table(spark, data_dir, name):
-        return stream_table(spark, data_dir, name, files_per_batch)
-    found = _scan(stream_reader(spark, _BINARY_FILE, files_per_batch), data_dir, name)
-    return _as_landed(found, data_dir, name, folders)
-
-
 def empty_files(spark: SparkSession, data_dir: str, name: str, folders: Folders = None) -> DataFrame | None:
-    """The files of no bytes that :func:`read_landed` finds in a folder; None if the files lie in a table."""
+    """The files of a folder that have no lines, and so never show in a stream; None if the files lie in a table."""
     if is_table(spark, data_dir, name):
         return None
-    return _as_landed(_passed_over(_scan(spark.read, data_dir, name)), data_dir, name, folders)
+    found = _scan(spark, data_dir, name)
+    only_a_byte_order_mark = found.where("length = 3 AND content = X'EFBBBF'")
+    return _as_landed(_passed_over(found).unionByName(only_a_byte_order_mark), data_dir, name, folders)
 
 
 def is_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -70,8 +60,8 @@ def landed_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return table_path(data_dir, name) if is_table(spark, data_dir, name) else f"{data_dir}/{name}"
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
-    return reader.load(f"{data_dir}/{name}", format="binaryFile", recursiveFileLookup=True)
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.load(f"{data_dir}/{name}", format="binaryFile", recursiveFileLookup=True)
 
 
 def _passed_over(found: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import parse_month_first
 from spendlens.functions.measures import parse_count
-from spendlens.sources import csv_splits, csv_text
+from spendlens.sources import csv_text
+from spendlens.sources.csv_splits import SplitFiles, split_lines
 from spendlens.sources.landed import Aliases, Folders
 
 # The headers under which a file lists each column, and what it writes for a missing value.
@@ -29,7 +30,7 @@ def verification_lines(files: DataFrame, aliases: Aliases = None) -> DataFrame:
 
 def scan_verification(spark: SparkSession, folder: str, aliases: Aliases = None, folders: Folders = None) -> DataFrame:
     """The :func:`verification_lines` of the files in a folder, which may be of any size."""
-    return _typed(csv_splits.bound_lines(spark, folder, _form(aliases), folders))
+    return _typed(SplitFiles(split_lines(spark.read, folder), folder, _form(aliases), folders).records())
 
 
 def _form(aliases: Aliases) -> csv_text.CsvForm:

@@ -11,7 +11,7 @@ from spendlens.operators.versions import greatest_version
 from spendlens.sinks.incremental import MergedTable, append_batch, read_appended
 from spendlens.sources.ad_server_reports import COUNTS, check_totals, report_lines, sound_rows
 from spendlens.sources.inbox import Inbox
-from spendlens.sources.landed import empty_files, spread, stream_landed
+from spendlens.sources.landed import empty_files
 from spendlens.sources.tables import stream_table
 from spendlens.streaming.runner import catch_up
 from spendlens.workspace import cached, concurrently, job_folder
@@ -38,21 +38,20 @@ def stream_report_ingest(
     """Keep each placement's daily delivery from the newest sound download that holds it.
 
     Writes the table's ``layers``, and ``quarantine`` with the status of each download that fails its
-    own total. Files of no bytes belong to no batch, and are listed there under batch -1.
+    own total. Files without lines belong to no batch, and are listed there under batch -1.
     """
     folder = job_folder(spark, output_dir, "stream_report_ingest")
     table = MergedTable(spark, folder, _DOWNLOADED, _newest_download)
     inbox = Inbox(spark, data_dir)
-    aliases = inbox.aliases["report_files"]
 
-    def ingest(files: DataFrame, batch_id: int) -> None:
-        with cached(report_lines(spread(files), aliases).drop("site", "package", "damaged_line")) as lines:
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        with cached(inbox.downloads(batch).lines().drop("site", "package", "damaged_line")) as lines:
             checks = check_totals(lines)
             append_batch(checks.where("status <> 'ok'"), f"{folder}/quarantine", batch_id)
             rows = sound_rows(lines, checks).dropna(subset=list(_PLACEMENT_DAY))
             table.merge(str(batch_id), rows.groupBy(*_PLACEMENT_DAY, "file_id", "landed_at").agg(*sums(*COUNTS)))
 
-    catch_up(stream_landed(spark, data_dir, "report_files", files_per_batch, inbox.folders), folder, ingest)
+    catch_up(inbox.download_stream(files_per_batch), folder, ingest)
     if (empty := empty_files(spark, data_dir, "report_files", inbox.folders)) is not None:
         append_batch(check_totals(report_lines(empty)), f"{folder}/quarantine", -1)
     return table.read()

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from collections import defaultdict
 from random import Random
 
@@ -9,16 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.plans.ingest.bulk_exports import load_bulk_exports
+from spendlens.plans.ingest.catalog import catalogued, report_coverage_gaps, report_file_catalog
 from spendlens.sources import csv_splits
-from spendlens.sources.ad_server_reports import report_lines, scan_reports
+from spendlens.sources.ad_server_reports import WholeDownloads, report_lines
+from spendlens.sources.inbox import ALIASES_FILE, Inbox
 from spendlens.sources.landed import read_landed
-from spendlens.sources.verification_files import scan_verification, verification_lines
+from spendlens.sources.verification_files import verification_lines
+from spendlens.streaming.ingest import stream_report_ingest
 from tests.comparison import assert_rows
 from tests.inputs import day, land, stored_rows
 from tests.test_scale import AS_ON_A_CLUSTER, share_of_largest_task
 
 MARK = "\N{BYTE ORDER MARK}"
-READERS = {"report_files": (scan_reports, report_lines), "verification_files": (scan_verification, verification_lines)}
+READERS = {
+    "report_files": (Inbox.report_lines, report_lines),
+    "verification_files": (Inbox.verification_lines, verification_lines),
+}
 ALIASES = {"report_files": {'The "slot"': "Placement"}, "verification_files": {"Agreed": "Billable Impressions"}}
 
 DOWNLOAD = (
@@ -58,13 +65,14 @@ def test_files_read_in_splits_give_the_records_of_their_whole_bodies(spark, conf
     cut_anywhere = [TRICKY[kind][:size] for size in range(4, len(TRICKY[kind]) + 1)]
     bodies = [*(row["body"] or "" for row in stored_rows(awkward_dir, kind)), *cut_anywhere, "", "\n", b"\xff\x00"]
     files = {f"{kind}/1/{number} 5%+.csv": body for number, body in enumerate(bodies)}
-    data_dir = land(tmp_path / "in box", files | {f"{kind}/nobody/sound.csv": TRICKY[kind]})
+    files |= {f"{kind}/nobody/sound.csv": TRICKY[kind], ALIASES_FILE: json.dumps(ALIASES)}
+    data_dir = land(tmp_path / "in box", files)
     in_splits, whole = READERS[kind]
     expected = whole(read_landed(spark, data_dir, kind), ALIASES[kind])
     rows = expected.collect()
 
     configure(in_splits_of(37) | {"spark.sql.files.maxPartitionNum": 8})
-    assert_rows(in_splits(spark, f"{data_dir}/{kind}", ALIASES[kind]).select(*expected.columns), rows)
+    assert_rows(in_splits(Inbox(spark, data_dir)).select(*expected.columns), rows)
 
 
 @pytest.mark.parametrize("settings", [{}, AS_ON_A_CLUSTER], ids=["outline broadcast", "lines shuffled"])
@@ -75,10 +83,10 @@ def test_many_tasks_share_one_file_even_if_the_cluster_changes(spark, configure,
         return stored[-1]
 
     rows, stored, checkpointed = history(20_000), [], csv_splits.checkpointed
-    land(tmp_path, {"7/all.csv": export(rows)})
+    inbox = Inbox(spark, land(tmp_path, {"report_files/7/all.csv": export(rows)}))
     configure(in_splits_of(16_000) | settings)
     monkeypatch.setattr(csv_splits, "checkpointed", stored_and_resized)
-    lines = scan_reports(spark, str(tmp_path)).where("record = 'row'")
+    lines = inbox.report_lines().where("record = 'row'")
 
     assert len(stored[0].inputFiles()) > 30 and share_of_largest_task(lines) < 0.25
     expected = [(number, name or None, impressions) for number, (_, name, impressions, _) in enumerate(rows, start=12)]
@@ -130,6 +138,34 @@ def test_exports_are_checked_loaded_and_totalled_across_splits(spark, configure,
     )
 
 
+def test_the_catalog_and_the_gaps_of_downloads_are_found_across_splits(spark, configure, tmp_path):
+    def download(dates: str, extra: int = 0) -> str:
+        settings = [["Date Range", dates], ["Campaign", "Equals:Fall, é"], ["Campaign", "not the first"]]
+        body = export(history(300), extra).replace("Report Fields", f"{as_csv(settings)}Report Fields")
+        return f"{MARK}Report Time Zone,UTC\n{body}Date/Time Generated,1/1/18 1:00 AM"
+
+    first = download("10/1/17 - 10/7/17")
+    bodies = [first, first, first.replace("\r", ""), download("10/8/17 - 10/9/17", 1), download("10/15/17 - 10/21/17")]
+    data_dir = land(tmp_path, {f"report_files/1/{number}.csv": body for number, body in enumerate([*bodies, "", ""])})
+    expected = catalogued(WholeDownloads(read_landed(spark, data_dir, "report_files")).settings()).collect()
+    assert sum(row.copy_of is not None for row in expected) == 2
+
+    configure(in_splits_of(5000))
+    assert_rows(report_file_catalog(spark, data_dir), expected)
+    assert_rows(report_coverage_gaps(spark, data_dir), [(1, "Fall, é", day("2017-10-08"), day("2017-10-14"), 7, 1)])
+
+
+def test_a_stream_checks_each_download_across_splits(spark, configure, tmp_path, output_dir):
+    rows = history(3000)
+    files = {"sound": export(rows), "one short": export(rows, extra=1), "no lines": MARK}
+    configure(in_splits_of(9000))
+    data_dir = land(tmp_path / "in", {f"report_files/1/{name}": body for name, body in files.items()})
+    delivery = stream_report_ingest(spark, data_dir, output_dir)
+    assert_rows(delivery.agg(F.sum("impressions")), [(sum(count for date, name, count, _ in rows if date and name),)])
+    failed = spark.read.parquet(str(output_dir / "stream_report_ingest/quarantine"))
+    assert_rows(failed.select("file_name", "status"), [("one short", "mismatch"), ("no lines", "no_header")])
+
+
 def test_a_rerun_replaces_the_loaded_tables(spark, tmp_path, output_dir):
     for impressions, extra in ((5, 1), (8, 0)):
         served = export([("10/1/17", "A", impressions, 1)], extra)
