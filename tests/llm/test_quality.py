@@ -1,5 +1,6 @@
 """Text measures against plain Python, and the label model against votes of known accuracy."""
 
+import math
 import re
 from collections import Counter
 from random import Random
@@ -50,6 +51,21 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert [model.accuracy(rule) for rule in range(5)] == pytest.approx(accuracies, abs=0.02)
 
 
+def test_posteriors_are_those_of_bayes_rule_and_a_tie_at_the_threshold_is_kept(spark, sample_dir):
+    docs = documents(spark, stored_table(sample_dir, "documents", "doc_id", "text")[:200])
+    scored = score_quality(docs).collect()
+    votes = spark.createDataFrame([(list(row.votes),) for row in scored], "votes array<int>")
+    model = fit_label_model(votes, len(scored[0].votes))
+    for row in scored:
+        good, bad = (
+            share * math.prod(chances[vote + 1] for chances, vote in zip(model.chances[is_good], row.votes))
+            for is_good, share in ((True, model.good_share), (False, 1 - model.good_share))
+        )
+        assert row.quality == pytest.approx(good / (good + bad))
+    lowest = min(row.quality for row in scored if not row.base_failed)
+    assert score_quality(docs, least_probability=lowest).where("kept = base_failed").isEmpty()
+
+
 def test_verdicts_on_a_stored_corpus_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     report = {row.doc_id: row for row in quality_rules(spark, sample_dir).collect()}
     expected = [plain_measures(*row) for row in stored_table(sample_dir, "documents", "doc_id", "text")]
