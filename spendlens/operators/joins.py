@@ -26,20 +26,26 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salt_counts(rows: DataFrame, keys: Sequence[str], weight: ColumnOrName | None = None) -> DataFrame:
+def salt_counts(rows: DataFrame, *keys: Sequence[str], weight: ColumnOrName | None = None) -> DataFrame:
     """A single row that tells :func:`salted_join` over how many tasks to deal each key.
 
     A key gets salts in proportion to its share of the rows, or of their ``weight``: one if it is
     small, and enough to reach every shuffle partition if it has them all. Keys are counted by the
     slot that they hash to. So neither the count nor its result grows with the number of keys.
+
+    Given the ``keys`` of several joins on the same rows, one count serves them all.
     """
     spark = rows.sparkSession
     partitions = _shuffle_partitions(spark)
-    unused = spark.range(partitions * _SLOTS_PER_PARTITION, numPartitions=1).selectExpr("int(id) AS slot", "0 AS load")
-    loads = unused.union(rows.select(_slot(keys, partitions), F.lit(1) if weight is None else weight))
-    by_share = f"ceil(try_divide(slot.load, sum(load)) * {partitions * _SALTS_PER_PARTITION})"
+    slot_count = partitions * _SLOTS_PER_PARTITION
+    unused = spark.range(slot_count, numPartitions=1).selectExpr("int(id) AS slot", "0 AS load")
+    slots = F.explode(F.array(*(_slot(columns, partitions) for columns in keys)))
+    loads = unused.union(rows.select(slots, F.lit(1) if weight is None else weight))
+    by_share = f"ceil(try_divide(slot.load, sum(load)) * {len(keys) * partitions * _SALTS_PER_PARTITION})"
     salts = f"transform(sort_array(collect_list(struct(slot, load))), slot -> int(least(slot.load, {by_share})))"
-    return loads.groupBy("slot").agg(F.sum("load").alias("load")).agg(F.expr(salts).alias("salts"))
+    # The limit drops nothing. It lets Spark gather the slots without a query stage of their own.
+    gathered = loads.groupBy("slot").agg(F.sum("load").alias("load")).orderBy("slot").limit(slot_count)
+    return gathered.agg(F.expr(salts).alias("salts"))
 
 
 def salted_join(
@@ -72,15 +78,15 @@ def salted_join(
 
 
 def with_group_summary(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: DataFrame | None = None, **aggregates: Column
 ) -> DataFrame:
     """Add ``aggregates`` over all rows with the same ``keys``, as a window over the whole group would.
 
     A window gathers each group in one task. Here groups are aggregated in parts and the result is
-    handed back under salts. ``rows`` are read more than once, so they should be stored or shared.
+    handed back under ``salts``. ``rows`` are read more than once, so they should be stored or shared.
     """
     summary = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return salted_join(rows, summary, keys, spread_by, match_nulls=True)
+    return salted_join(rows, summary, keys, spread_by, match_nulls=True, salts=salts)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -44,9 +44,11 @@ def flown_lines(plan: DataFrame) -> DataFrame:
     return booked_lines(plan).where(has_valid_flight())
 
 
-def join_by_code(lines: DataFrame, per_code: DataFrame, how: str = "inner") -> DataFrame:
+def join_by_code(
+    lines: DataFrame, per_code: DataFrame, how: str = "inner", salts: DataFrame | None = None
+) -> DataFrame:
     """Give booked lines the weeks or days of their code, even if a large part of the plan shares one."""
-    return salted_join(lines, per_code, CODE, ["line_id"], how, match_nulls=True)
+    return salted_join(lines, per_code, CODE, ["line_id"], how, match_nulls=True, salts=salts)
 
 
 def with_weekly_budget(plan: DataFrame, weeks: int = WEEKS_PER_BUDGET) -> DataFrame:

@@ -9,7 +9,7 @@ from spendlens.functions.measures import money_sum, money_total, or_zero, sums,
 from spendlens.functions.weeks import WEEK, WEEKS_PER_YEAR, week_index, week_of
 from spendlens.operators.delivery import CODE, MEASURES
 from spendlens.operators.frames import shared, stack
-from spendlens.operators.joins import salted_join
+from spendlens.operators.joins import salt_counts, salted_join
 from spendlens.operators.media_plan import join_by_code
 from spendlens.operators.selection import EVERYTHING, Selection
 from spendlens.operators.variants import COMBINED, SpendVariant
@@ -78,16 +78,17 @@ def spend_movements(plan: DataFrame, arrivals: DataFrame, step: str) -> DataFram
     measures = COMBINED.prices.measures
     arrivals = shared(arrivals.groupBy(*CODE, *WEEK, step).agg(*sums(*measures)))
     idle_lines = _as_idle(_prepared_once(COMBINED.lines(plan), COMBINED, ["supplier"]), measures, COMBINED)
+    salts = _salts_of(idle_lines)
 
     idle_groups = idle_lines.groupBy(*SUPPLIER).agg(money_sum(COMBINED.prices.spend()).alias("spend"))
     first_steps = arrivals.groupBy("advertiser_id", *WEEK).agg(F.min(step).alias(step))
-    fixed = salted_join(idle_groups.where("spend <> 0"), first_steps, ["advertiser_id"], ["supplier"])
+    fixed = salted_join(idle_groups.where("spend <> 0"), first_steps, ["advertiser_id"], ["supplier"], salts=salts)
 
     in_order = Window.partitionBy(*CODE, *WEEK).orderBy(step)
     so_far = {measure: F.sum(measure).over(in_order) for measure in measures}
     known = arrivals.withColumns(so_far | {"next_step": F.lead(step).over(in_order)})
     booked_and_reversed = F.stack(F.lit(2), step, "spend", "next_step", -F.col("spend")).alias(step, "spend")
-    metered = _changes_by_delivery(idle_lines, known, COMBINED).select(*SUPPLIER, *WEEK, booked_and_reversed)
+    metered = _changes_by_delivery(idle_lines, known, COMBINED, salts).select(*SUPPLIER, *WEEK, booked_and_reversed)
     return stack([metered.where(f"spend <> 0 AND {step} IS NOT NULL"), fixed])
 
 
@@ -126,6 +127,7 @@ def grouped_spend(
     measures = _measures_in(delivery)
     delivery = shared(delivery)
     idle_lines = _as_idle(_prepared_once(lines, variant, by), measures, variant)
+    salts = _salts_of(idle_lines)
 
     idle_groups = (
         idle_lines.withColumn("spend", variant.prices.spend())
@@ -138,8 +140,8 @@ def grouped_spend(
         )
     )
     charges = [
-        in_observed_weeks(idle_groups, delivery, group, versions),
-        _changes_by_delivery(idle_lines, delivery, variant).select(
+        in_observed_weeks(idle_groups, delivery, group, versions, salts),
+        _changes_by_delivery(idle_lines, delivery, variant, salts).select(
             *group, *versions, *WEEK, "spend", "priced_lines", "delivered_lines", *measures
         ),
     ]
@@ -170,8 +172,9 @@ def line_ledger(lines: DataFrame, delivery: DataFrame, variant: SpendVariant = C
         .groupBy(*CODE)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("by_week"))
     )
+    salts = _salts_of(lines)
     line_weeks = (
-        in_observed_weeks(join_by_code(lines, by_code, "left"), delivery, spread_by=["line_id"])
+        in_observed_weeks(join_by_code(lines, by_code, "left", salts), delivery, ["line_id"], salts=salts)
         .withColumn("this_week", F.try_element_at("by_week", week_index()))
         .select(*lines.columns, *WEEK, "this_week.*")
         .fillna({"delivered": False})
@@ -181,11 +184,15 @@ def line_ledger(lines: DataFrame, delivery: DataFrame, variant: SpendVariant = C
 
 def delivered_ledger(lines: DataFrame, delivery: DataFrame, variant: SpendVariant = COMBINED) -> DataFrame:
     """The rows of :func:`line_ledger` for which a feed has a row."""
-    return _priced(_with_delivery(lines, delivery, variant), variant)
+    return _priced(_with_delivery(lines, delivery, variant, _salts_of(lines)), variant)
 
 
 def in_observed_weeks(
-    rows: DataFrame, delivery: DataFrame, spread_by: Sequence[str], versions: Sequence[str] = ()
+    rows: DataFrame,
+    delivery: DataFrame,
+    spread_by: Sequence[str],
+    versions: Sequence[str] = (),
+    salts: DataFrame | None = None,
 ) -> DataFrame:
     """Repeat each row for every week in which its advertiser has any ``delivery``, planned or not.
 
@@ -195,7 +202,7 @@ def in_observed_weeks(
     weeks = F.expr("bit_or(shiftleft(1L, coalesce(week, 0))) AS weeks")
     calendars = delivery.groupBy("advertiser_id", *versions, "week_year").agg(weeks)
     return (
-        salted_join(rows, calendars, ["advertiser_id"], spread_by)
+        salted_join(rows, calendars, ["advertiser_id"], spread_by, salts=salts)
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_PER_YEAR))))
         .where("getbit(weeks, week) = 1")
         .select(*rows.columns, *versions, "week_year", F.expr("nullif(week, 0) AS week"))
@@ -231,6 +238,11 @@ def _prepared_once(lines: DataFrame, variant: SpendVariant, also: Sequence[str])
     return shared(lines.select(*needed).repartition("line_id"))
 
 
+def _salts_of(lines: DataFrame) -> DataFrame:
+    """The salts for meeting both a code's delivery and an advertiser's calendar."""
+    return salt_counts(lines, CODE, ["advertiser_id"])
+
+
 def _measures_in(delivery: DataFrame) -> list[str]:
     return [name for name in delivery.columns if name in MEASURES]
 
@@ -251,17 +263,19 @@ def _as_idle(lines: DataFrame, measures: Sequence[str], variant: SpendVariant) -
     return _zero_filled(lines.withColumns({**absent, "delivered": F.lit(False)}), measures, variant)
 
 
-def _with_delivery(lines: DataFrame, delivery: DataFrame, variant: SpendVariant) -> DataFrame:
-    matched = join_by_code(lines, delivery.where("week IS NOT NULL"))
+def _with_delivery(lines: DataFrame, delivery: DataFrame, variant: SpendVariant, salts: DataFrame) -> DataFrame:
+    matched = join_by_code(lines, delivery.where("week IS NOT NULL"), salts=salts)
     return _zero_filled(matched.withColumn("delivered", F.lit(True)), _measures_in(delivery), variant)
 
 
-def _changes_by_delivery(idle_lines: DataFrame, delivery: DataFrame, variant: SpendVariant) -> DataFrame:
+def _changes_by_delivery(
+    idle_lines: DataFrame, delivery: DataFrame, variant: SpendVariant, salts: DataFrame
+) -> DataFrame:
     """For each delivered line-week, how far spend and the line counts differ from an idle week."""
     price = variant.prices.metered().spend()
     lines = idle_lines.withColumn("idle_price", price).drop(*_measures_in(delivery))
     return (
-        _with_delivery(lines, delivery, variant)
+        _with_delivery(lines, delivery, variant, salts)
         .withColumn("price", price)
         .withColumns(
             {
