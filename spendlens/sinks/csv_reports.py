@@ -36,13 +36,8 @@ def write_csv(
     cut into ranges that many tasks write. The report is read more than once and should be stored.
     """
     path = f"{folder}/csv"
-    sizes = report.groupBy("advertiser_id").count()
-    large = sizes.where(F.col("count") > rows_per_file).agg(F.collect_list("advertiser_id")).scalar()
-    cut_by = (F.when(F.col("is_large"), F.col(name)).asc_nulls_last() for name in order)
     (
-        report.withColumn("is_large", F.array_contains(large, F.col("advertiser_id")))
-        .repartitionByRange(writer_count(report), "advertiser_id", *cut_by)
-        .drop("is_large")
+        _dealt_to_writers(report, order, rows_per_file)
         .sortWithinPartitions("advertiser_id", *map(F.asc_nulls_last, order))
         .write.partitionBy("advertiser_id")
         .options(**_DIALECT, maxRecordsPerFile=rows_per_file)
@@ -52,6 +47,17 @@ def write_csv(
     return path
 
 
+def _dealt_to_writers(report: DataFrame, order: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Ranges have to be sampled first, so they are used only if some advertiser needs several files."""
+    large = report.groupBy("advertiser_id").count().where(F.col("count") > rows_per_file)
+    if large.isEmpty():
+        return report.repartition(writer_count(report), "advertiser_id")
+    is_large = F.array_contains(large.agg(F.collect_list("advertiser_id")).scalar(), F.col("advertiser_id"))
+    cut_by = (F.when(F.col("is_large"), F.col(name)).asc_nulls_last() for name in order)
+    marked = report.withColumn("is_large", is_large)
+    return marked.repartitionByRange(writer_count(report), "advertiser_id", *cut_by).drop("is_large")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files in the dialect of :func:`write_csv`, failing on a wrong header or a bad line."""
     # Empty fields are null in any case. A null marker that never occurs keeps "" as empty text.
