@@ -43,45 +43,89 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     Rows are numbered through the transforms, and a shard's own never change order. Returns them as
     merged, and for each but the last the length of the prefix that it shares with the next, up to ``depth``.
 
-    A block is the rows that agree so far, named by its first place. A pass deals rows by the symbol that
-    their transform holds, which lines up the suffixes that are longer by that symbol. Those can only
-    come apart if the shorter ones just did, so a pass takes just the blocks that the last one split.
+    A block is the rows that agree so far. A pass deals rows by the symbol that their transform holds,
+    which lines up the suffixes that are longer by that symbol. Those can only come apart where the
+    shorter ones just did, so a pass takes just the rows that the last one moved.
     """
     symbols = np.concatenate(transforms)
     symbols = symbols.astype(np.min_scalar_type(symbols.max()))
-    places = np.arange(len(symbols))
-    longer = np.empty_like(places)
+    longer = np.empty(len(symbols), np.intp)
     for shard, start in zip(transforms, offsets_of([len(shard) for shard in transforms])):
-        longer[start + _dealt(shard)] = places[start : start + len(shard)]
+        longer[start + _dealt(shard)] = np.arange(start, start + len(shard))
 
     order = _dealt(symbols)
-    rows, first_symbols = longer.take(order), symbols.take(order)
+    moved, first_symbols = longer.take(order), symbols.take(order)
     # Each string's end is a block of its own.
-    names, _ = _blocks(np.where(first_symbols == END, -places, first_symbols), places)
-    interleave, block_of, split_at = rows.copy(), np.empty_like(places), np.zeros(len(symbols), np.int32)
-    block_of[rows] = names
-    common_prefixes = np.where(names == places, 0, depth)
-
+    interleave = _Interleave(moved, np.where(first_symbols == END, -1 - order, first_symbols))
+    common_prefixes = np.full(len(symbols), depth)
+    common_prefixes[interleave.start[: interleave.count]] = 0
     for length in range(1, depth):
-        order = _dealt(symbols.take(rows))
-        rows, came_from = longer.take(rows.take(order)), names.take(order)
-        blocks = block_of.take(rows)
-        parts = np.concatenate([[False], (came_from[1:] != came_from[:-1]) & (blocks[1:] == blocks[:-1])])
-        split_at[blocks.compress(parts)] = length
-        moving = np.flatnonzero(split_at.take(blocks) == length)
-        if not len(moving):
+        moved = moved.take(_dealt(symbols.take(moved)))
+        moved, borders = interleave.refine(longer.take(moved), interleave.block_of.take(moved))
+        common_prefixes[borders] = length
+        if not len(moved):
             break
-        rows, blocks, parts, turn = rows.take(moving), blocks.take(moving), parts.take(moving), places[: len(moving)]
-        new_places = turn + np.maximum.accumulate(blocks - turn)
-        interleave[new_places] = rows
-        block_of[rows] = names = np.maximum(blocks, np.maximum.accumulate(new_places * parts))
-        common_prefixes[new_places.compress(parts)] = length
-    return interleave, common_prefixes[1:]
+    return interleave.rows(), common_prefixes[1:]
+
+
+class _Interleave:
+    """Rows in ``count`` numbered blocks, each with its ``start`` in the merged order and its ``size``.
+
+    When a block splits, one part stays under its number, and each of the others ``is_ahead`` of that or
+    behind it. So a row that leaves a crowd of near copies costs one step, not one for each of the crowd.
+    """
+
+    def __init__(self, rows: np.ndarray, keys: np.ndarray):
+        starts, sizes = _equal_stretches(keys)
+        self.count, self._numbers = len(starts), np.arange(len(rows))
+        self.start, self.size = (np.pad(column, (0, len(rows) - self.count)) for column in (starts, sizes))
+        self.is_ahead, self.block_of = np.zeros(len(rows), bool), np.empty_like(rows)
+        self.block_of[rows] = self._numbers[: self.count].repeat(sizes)
+
+    def refine(self, rows: np.ndarray, came_from: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Part the dealt ``rows`` by the blocks that they ``came_from``. Returns those moved, and the borders."""
+        blocks = self.block_of.take(rows)
+        heads, sizes = _equal_stretches(blocks << 32 | came_from)
+        block, part = blocks.take(heads), self._numbers[: len(heads)]
+        firsts, parts = _equal_stretches(block)
+        group = part[: len(firsts)].repeat(parts)
+        # The rows that were not dealt stay. Where there are none, the largest part does.
+        undealt = self.size.take(block) - np.add.reduceat(sizes, firsts).take(group)
+        largest = np.maximum.reduceat(sizes << 32 | part, firsts).take(group) & 0xFFFFFFFF
+        has_rest = undealt > 0
+        ahead = has_rest & self.is_ahead.take(came_from.take(heads)) | ~has_rest & (part < largest)
+        starts = self.start.take(block) + heads - heads.take(firsts).take(group) + undealt * ~ahead
+
+        moves = has_rest | (part != largest)
+        rows, (moving,) = rows.compress(moves.repeat(sizes)), moves.nonzero()
+        block, starts, sizes, ahead = block.take(moving), starts.take(moving), sizes.take(moving), ahead.take(moving)
+        new, self.count = slice(self.count, self.count + len(block)), self.count + len(block)
+        self.start[new], self.size[new], self.is_ahead[new] = starts, sizes, ahead
+        self.block_of[rows] = self._numbers[new].repeat(sizes)
+        np.subtract.at(self.size, block, sizes)
+        np.add.at(self.start, block, sizes * ahead)
+        return rows, starts + sizes * ahead
+
+    def rows(self) -> np.ndarray:
+        """All rows, block after block."""
+        starts, rows = self.start.take(self.block_of), np.full(len(self.block_of), -1)
+        alone = self.size.take(self.block_of) == 1
+        rows[starts[alone]] = self._numbers[alone]
+        rows[rows < 0] = self._numbers[~alone][np.argsort(starts[~alone], kind="stable")]
+        return rows
+
+
+def _equal_stretches(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each stretch of equal ``keys``."""
+    is_border = np.ones(len(keys) + 1, bool)
+    np.not_equal(keys[1:], keys[:-1], out=is_border[1:-1])
+    (borders,) = is_border.nonzero()
+    return borders[:-1], borders[1:] - borders[:-1]
 
 
 def _dealt(symbols: np.ndarray) -> np.ndarray:
     """The places of all lowest ``symbols``, then of the next and so on. NumPy finds them by counting bytes."""
-    return np.argsort(symbols, kind="stable")
+    return symbols.argsort(kind="stable")
 
 
 def _blocks(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -43,9 +43,10 @@ def remove_repeats(
     ``bucket_bytes`` is how much text is merged at a time, and has no bearing on the result.
     """
     texts = docs.select("doc_id", document_key().alias("key"), text_bytes().alias("body"))
-    found = _repeats_in(texts, F.col("body"), length, bucket_bytes)
+    found = _repeats_in(texts, length, bucket_bytes)
     if passage_words:
-        in_codes = _repeats_in(texts, _word_codes(F.col("body")), _WORD_BYTES * passage_words, bucket_bytes)
+        coded = stored(texts.select("key", _word_codes(F.col("body")).alias("body")))
+        in_codes = _repeats_in(coded, _WORD_BYTES * passage_words, bucket_bytes)
         passages = in_codes.select("key", F.transform("spans", _whole_words).alias("passages"))
         found = stored(found.join(passages, "key", "full"))
     spans = F.coalesce("spans", F.array())
@@ -58,10 +59,10 @@ def remove_repeats(
     )
 
 
-def _repeats_in(texts: DataFrame, body: Column, length: int, bucket_bytes: int) -> DataFrame:
+def _repeats_in(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     if not 1 <= length <= anchors.LONGEST_WINDOW:
         raise ValueError(f"A repeat must take between 1 and {anchors.LONGEST_WINDOW} bytes, at {_WORD_BYTES} a word.")
-    once_each = texts.select("key", F.lit(1).cast("bigint").alias("copies"), body.alias("body"))
+    once_each = texts.select("key", F.lit(1).cast("bigint").alias("copies"), "body")
     return stored(_repeated_spans(once_each, length, 2 * length // 3, bucket_bytes))
 
 
