@@ -85,6 +85,8 @@ def with_group_summary(
     A window gathers each group in one task. Here groups are aggregated in parts and the result is
     handed back under ``salts``. ``rows`` are read more than once, so they should be stored or shared.
     """
+    if not aggregates:
+        return rows
     summary = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return salted_join(rows, summary, keys, spread_by, match_nulls=True, salts=salts)
 
