@@ -11,7 +11,7 @@ from spendlens.llm.batches import bounded_ranges, flat_bytes, offsets_of
 from spendlens.llm.corpus import let, stored
 from spendlens.llm.tokens import SharedTokenizer
 from spendlens.operators.frames import shared
-from spendlens.operators.joins import join_matching_nulls, with_group_summary
+from spendlens.operators.joins import join_matching_nulls, salt_counts, with_group_summary
 
 SIDES = ("chosen", "rejected")
 
@@ -60,7 +60,9 @@ def format_preferences(
     missing side is an empty conversation, and rows with a null ``pair_id`` are one pair.
     """
     tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path)
-    blocks = _with_prompt_turns(_blocks(turns, template, turns_per_row))
+    messages = _messages(turns, template)
+    later = stored(_later_parts(messages.drop("message").distinct(), turns_per_row))
+    blocks = _with_prompt_turns(_blocks(messages, later), salts=salt_counts(later, ["pair_id"]))
     shared_turns = F.col("prompt_turns")
     completions = {side: F.slice(side, shared_turns + 1, F.size(side)) for side in SIDES}
     rendered = blocks.select(
@@ -68,7 +70,7 @@ def format_preferences(
         "part",
         "prompt_turns",
         _segments(F.slice("chosen", 1, shared_turns), template).alias("prompt"),
-        *(_segments(messages, template).alias(side) for side, messages in completions.items()),
+        *(_segments(rest, template).alias(side) for side, rest in completions.items()),
         "usable",
     )
 
@@ -85,18 +87,19 @@ def format_preferences(
     return rendered.select("pair_id", "part", "usable", "prompt_turns", *columns)
 
 
-def _blocks(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
-    """Each pair's messages, side by side, ``turns_per_row`` to a ``part``."""
+def _messages(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
     message = F.struct(role.alias("role"), text.alias("text"), (role == template.trained_role).alias("trained"))
     # A short key that orders a side's turns and tells them apart, so that they are counted without their texts.
     beginnings = (F.left(value, F.lit(_SORTED_CHARACTERS)) for value in (role, text))
     order = F.struct("turn", *beginnings, F.xxhash64(role, text), F.hash(role, text))
     rows = turns.where(F.col("side").isin(*SIDES))
-    rows = rows.select(*_CONVERSATION, order.alias("order"), message.alias("message"))
+    return rows.select(*_CONVERSATION, order.alias("order"), message.alias("message"))
 
-    later = stored(_later_parts(rows.drop("message").distinct(), turns_per_row))
-    in_parts = join_matching_nulls(rows, later, [*_CONVERSATION, "order"], "left")
+
+def _blocks(messages: DataFrame, later: DataFrame) -> DataFrame:
+    """Each pair's messages, side by side, in a row for each ``part``."""
+    in_parts = join_matching_nulls(messages, later, [*_CONVERSATION, "order"], "left")
     ordered = F.struct("order", "message")
     sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, ordered))).message.alias(side) for side in SIDES]
     return in_parts.groupBy("pair_id", F.coalesce("part", F.lit(0)).alias("part")).agg(*sides)
@@ -118,7 +121,7 @@ def _later_parts(keys: DataFrame, turns_per_row: int) -> DataFrame:
     return located.select(*keys.columns, part.alias("part")).where("part > 0")
 
 
-def _with_prompt_turns(blocks: DataFrame) -> DataFrame:
+def _with_prompt_turns(blocks: DataFrame, salts: DataFrame) -> DataFrame:
     """Add how many of each block's turns come before the pair's first difference, and whether the pair is usable."""
 
     def place(index: Column) -> Column:
@@ -132,6 +135,7 @@ def _with_prompt_turns(blocks: DataFrame) -> DataFrame:
         shared(blocks),
         ["pair_id"],
         ["part"],
+        salts,
         parting=F.min(let(difference, place)),
         **{f"last_{side}": F.max(let(last_trained(side), place)) for side in SIDES},
     )
