@@ -6,16 +6,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import binary_array, bounded_batches, offsets_of, ragged_range
-from spendlens.llm.corpus import text_bytes
+from spendlens.llm.corpus import stored, text_bytes
 from spendlens.llm.tokens import SharedTokenizer
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
 _TEXT_PER_STEP = 2 << 20
 _SEQUENCES_PER_PARTITION = 1 << 36
+_WELL_FILLED = 0.998
 
 
 class OpenBins:
@@ -79,6 +80,24 @@ def pack_documents(
     return in_order.mapInArrow(partial(_packed, tokenizer, capacity, end_id, open_bins), _PIECES)
 
 
+def repack_loose_sequences(pieces: DataFrame, capacity: int, open_bins: int = 4096) -> DataFrame:
+    """Win back the room that each partition of :func:`pack_documents` leaves in its last sequences.
+
+    Sequences that are under 99.8% full are dealt into pools of about ``open_bins``, and each pool's
+    pieces are packed anew by best-fit. A pool that would not shrink stays as it is, so there are
+    never more sequences than before. Only ``sequence_id`` and ``offset`` change; other columns,
+    nulls and repeated documents pass through, and an empty table stays empty.
+
+    All pieces are shuffled and stored once. That pays where partitions are small or ``ids`` are left out.
+    """
+    filled = F.sum("length").over(Window.partitionBy("sequence_id"))
+    marked = stored(pieces.select(F.struct("*").alias("row"), (filled < _WELL_FILLED * capacity).alias("loose")))
+    settled, loose = (marked.where(which).select("row.*") for which in ("NOT loose", "loose"))
+    pools = loose.where(F.col("offset") == 0).count() // open_bins + 1
+    pooled = loose.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))
+    return settled.union(pooled.applyInArrow(lambda pool: _repacked(pool, capacity, open_bins), loose.schema))
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
@@ -128,3 +147,14 @@ def _placed(pieces: pa.Table, bins: OpenBins, look_ahead: int, first_id: int) ->
     places[order] = [bins.place(length) for length in lengths[order].tolist()]
     sequence_ids = first_id + places[:, 0]
     return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [places[:, 1]]).to_batches()
+
+
+def _repacked(pool: pa.Table, capacity: int, open_bins: int) -> pa.Table:
+    """The pool in fewer sequences, which take the first of its own ids. The order of its rows plays no part."""
+    pool = pool.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
+    bins, own_ids = OpenBins(capacity, open_bins), np.unique(pool["sequence_id"].to_numpy())
+    numbers, offsets = np.array([bins.place(length) for length in pool["length"].to_pylist()]).T
+    if bins.opened >= len(own_ids):
+        return pool
+    places = {"sequence_id": own_ids[numbers], "offset": offsets}
+    return pa.table({name: places.get(name, pool[name]) for name in pool.column_names})

@@ -7,7 +7,7 @@ from spendlens.llm.corpus import read_corpus
 from spendlens.llm.decontamination import find_contamination
 from spendlens.llm.language import identify_languages, train_language_model
 from spendlens.llm.near_duplicates import near_duplicate_groups
-from spendlens.llm.packing import pack_documents
+from spendlens.llm.packing import pack_documents, repack_loose_sequences
 from spendlens.llm.periodic import find_periodic_runs, strongest_run
 from spendlens.llm.personal_data import find_personal_data, train_tagger
 from spendlens.llm.personal_examples import starter_examples
@@ -81,7 +81,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_corpus(spark, data_dir), capacity=2048, end_id=0)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksums = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return repack_loose_sequences(checksums, capacity=2048)
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from spendlens.llm import token_store, tokens
 from spendlens.llm.grammar import compress
-from spendlens.llm.packing import OpenBins, assemble_sequences, pack_documents
+from spendlens.llm.packing import OpenBins, assemble_sequences, pack_documents, repack_loose_sequences
 from spendlens.llm.queries import best_fit_packing, token_id_output
 from spendlens.llm.token_store import read_token_store, write_token_store
 from spendlens.llm.tokens import DEFAULT_TOKENIZER, SharedTokenizer
@@ -109,6 +109,43 @@ def test_packed_sequences_hold_every_token_once(spark, rows, open_bins):
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces)
 
 
+def test_repacking_wins_back_what_small_partitions_waste(spark, rows):
+    packed = pack_documents(documents(spark, rows).repartition(24), capacity=64, end_id=0)
+    pieces = repack_loose_sequences(packed, capacity=64).collect()
+    assert in_any_order((*piece[:4], bytes(piece.ids)) for piece in pieces) == in_any_order(expected_pieces(rows, 64))
+    lengths = sequence_lengths(pieces)
+    fewest = -(-sum(lengths) // 64)
+    assert max(lengths) == 64
+    assert 4 * (len(lengths) - fewest) < len(sequence_lengths(packed.collect())) - fewest
+
+
+def placed(spark, sequences: list[list[int]]):
+    """Pieces of the given lengths, with columns named like those that repacking uses itself."""
+    pieces = [
+        (number, offset, length, None, number)
+        for number, lengths in enumerate(sequences)
+        for offset, length in zip(accumulate(lengths, initial=0), lengths)
+    ]
+    return spark.createDataFrame(pieces, "sequence_id bigint, offset bigint, length bigint, loose string, row int")
+
+
+@pytest.mark.parametrize("sequences", [[], [[100]], [[45, 27, 27], [45, 27, 27]]])
+def test_sequences_that_best_fit_cannot_improve_stay_as_they_are(spark, sequences):
+    pieces = placed(spark, sequences)
+    assert in_any_order(repack_loose_sequences(pieces, 100).collect()) == in_any_order(pieces.collect())
+
+
+def test_many_pools_share_no_sequence_and_do_not_depend_on_row_order(spark):
+    pieces = placed(spark, [[1 + number % 60] for number in range(600)])
+    first, second = (
+        repack_loose_sequences(rows, 100, open_bins=50).collect() for rows in (pieces, pieces.orderBy("length"))
+    )
+    assert in_any_order(first) == in_any_order(second)
+    assert sorted(piece.row for piece in first) == list(range(600))
+    lengths = sequence_lengths(first)
+    assert max(lengths) <= 100 and sum(lengths) >= 0.9 * 100 * len(lengths)
+
+
 def test_packing_a_stored_corpus_wastes_next_to_nothing(spark, sample_dir):
     pieces = best_fit_packing(spark, sample_dir).collect()
     expected = expected_pieces(stored_table(sample_dir, "documents", "doc_id", "text"), 2048)
