@@ -14,7 +14,7 @@ from spendlens.operators.media_plan import flown_lines, join_by_code
 from spendlens.operators.pricing import STANDARD_RULES
 from spendlens.operators.spend import SUPPLIER, ledger_charges, spend_report
 from spendlens.sinks.tables import clustered, write_table
-from spendlens.sources.tables import SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures, read_tables
 from spendlens.workspace import job_folder
 
 
@@ -34,7 +34,7 @@ def capped_at_plan(ledger: DataFrame) -> DataFrame:
 
 def spend_capped_at_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what is payable each week if no line may bill beyond its planned cost."""
-    return capped_at_plan(ledger_charges(*read_tables(spark, data_dir, *SPEND_INPUTS)))
+    return capped_at_plan(ledger_charges(*read_figures(spark, data_dir, *SPEND_INPUTS)))
 
 
 def accrued_by_month(report: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def accrued_by_month(report: DataFrame) -> DataFrame:
 
 def monthly_accruals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn weekly supplier spend into monthly accruals. Writes ``accruals``, with a folder per month."""
-    accruals = accrued_by_month(spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS)))
+    accruals = accrued_by_month(spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS)))
     folder = job_folder(spark, output_dir, "monthly_accruals")
     return write_table(clustered(accruals, ["month_start"], SUPPLIER), folder, "accruals", ["month_start"])
 
@@ -116,4 +116,4 @@ def invoice_audit_sample(
 
     Charges of ``certain_from`` or more are always drawn. Spend times ``weight`` estimates the total.
     """
-    return sampled_by_amount(ledger_charges(*read_tables(spark, data_dir, *SPEND_INPUTS)), certain_from, seed)
+    return sampled_by_amount(ledger_charges(*read_figures(spark, data_dir, *SPEND_INPUTS)), certain_from, seed)

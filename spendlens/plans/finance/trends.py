@@ -9,7 +9,7 @@ from spendlens.operators.frames import shared, stack
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.search import search_rows
 from spendlens.operators.spend import SUPPLIER, spend_report
-from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_figures, read_tables
 
 _ADVERTISER_WEEK = ("advertiser_id", *WEEK)
 
@@ -35,7 +35,7 @@ def with_trend(report: DataFrame) -> DataFrame:
 
 def spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-over-week change and four-week mean of each supplier's spend, and its share of the week."""
-    return with_trend(spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS)))
+    return with_trend(spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS)))
 
 
 def all_channels(report: DataFrame, search: DataFrame) -> DataFrame:
@@ -62,5 +62,5 @@ def all_channels(report: DataFrame, search: DataFrame) -> DataFrame:
 
 def cross_channel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weekly view of each advertiser's cost across planned media and both search engines."""
-    report = spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS))
+    report = spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS))
     return all_channels(report, search_rows(*read_tables(spark, data_dir, *SEARCH_FEEDS)))

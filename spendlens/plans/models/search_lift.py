@@ -25,7 +25,7 @@ from spendlens.operators.joins import join_matching_nulls, with_group_summary
 from spendlens.operators.search import CAMPAIGN, search_rows
 from spendlens.operators.spend import spend_report
 from spendlens.operators.versions import greatest_version
-from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_figures, read_tables
 from spendlens.workspace import checkpointed
 
 MARKET = ("advertiser_id", "market")
@@ -140,7 +140,7 @@ def media_search_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     whether a lift could be measured. A few months of one market seldom suffice; see ``market_search_lift``.
     """
     engine_a, engine_b, campaign_map = read_tables(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
-    report = spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS))
+    report = spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS))
     return lift_models(feed_weeks(report, search_rows(engine_a, engine_b), campaign_map))
 
 

@@ -24,7 +24,7 @@ from spendlens.plans.ingest.loads import load_search_workbooks
 from spendlens.sinks.reports import ACCOUNT_LAYOUT, TACTIC_LAYOUT, WORKBOOKS, ReportLayout, publish
 from spendlens.sinks.tables import write_table
 from spendlens.sources.inbox import Inbox
-from spendlens.sources.tables import SEARCH_FEEDS, read_table, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, read_figures, read_table
 from spendlens.sources.workbooks import SEARCH_SHEETS, current_rows, layout_problems
 from spendlens.workspace import concurrently, job_folder
 
@@ -41,7 +41,7 @@ def search_by_tactic(
     Unmapped campaigns appear under a null tactic, and a campaign mapped twice counts twice. Writes
     one workbook per advertiser.
     """
-    engine_a, engine_b, campaign_map = read_tables(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
+    engine_a, engine_b, campaign_map = read_figures(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
     report = tactic_report(selection.of_feed(search_rows(engine_a, engine_b)), selection.of_advertisers(campaign_map))
     report = with_infinite_cpc(report) if infinite_cpc else report
     return publish(report, job_folder(spark, output_dir, "search_by_tactic"), TACTIC_LAYOUT, [WORKBOOKS])
@@ -58,7 +58,7 @@ def search_by_account(
 
     Writes one workbook per advertiser.
     """
-    engine_a, advertisers = read_tables(spark, data_dir, "search_a_daily", "advertisers")
+    engine_a, advertisers = read_figures(spark, data_dir, "search_a_daily", "advertisers")
     report = account_report(selection.of_feed(engine_a), advertisers)
     report = with_infinite_cpc(report) if infinite_cpc else report
     return publish(report, job_folder(spark, output_dir, "search_by_account"), ACCOUNT_LAYOUT, [WORKBOOKS])

@@ -10,7 +10,7 @@ from spendlens.sinks.csv_reports import read_csv, with_row_numbers, write_csv
 from spendlens.sinks.reports import SPEND_LAYOUT, TACTIC_LAYOUT
 from spendlens.sinks.tables import write_table
 from spendlens.sinks.workbooks import write_workbooks
-from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_figures, read_tables
 from spendlens.workspace import concurrently, job_folder
 
 
@@ -20,7 +20,7 @@ def export_spend_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     ``row_no`` is each row's place in its advertiser's files, so the result also proves the order.
     """
     folder = job_folder(spark, output_dir, "export_spend_csv")
-    report = spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS)).drop("unpriced_lines")
+    report = spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS)).drop("unpriced_lines")
     stored = write_table(report, folder, "report")
     read_back = with_row_numbers(read_csv(spark, write_csv(stored, folder, SPEND_LAYOUT.order), stored.schema))
     return read_back.select("advertiser_id", "row_no", *stored.drop("advertiser_id").columns)
@@ -31,7 +31,7 @@ def export_report_workbooks(spark: SparkSession, data_dir: str, output_dir: str
     folder = job_folder(spark, output_dir, "export_report_workbooks")
     engine_a, engine_b, campaign_map = read_tables(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
     reports = {
-        SPEND_LAYOUT: spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS)),
+        SPEND_LAYOUT: spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS)),
         TACTIC_LAYOUT: tactic_report(search_rows(engine_a, engine_b), campaign_map),
     }
     stored = concurrently(spark, [partial(write_table, rows, folder, kind.sheet) for kind, rows in reports.items()])

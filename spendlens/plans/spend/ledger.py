@@ -11,7 +11,7 @@ from spendlens.operators.pricing import STANDARD_RULES, PriceList, Rule
 from spendlens.operators.spend import delivered_ledger, spend_ledger
 from spendlens.operators.variants import SpendVariant
 from spendlens.sinks.tables import write_weekly_table
-from spendlens.sources.tables import SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures, read_tables
 from spendlens.workspace import job_folder
 
 # A trial price list: verified impressions and clicks at the booked rate, a token fee, all else free.
@@ -24,7 +24,7 @@ def line_spend_weekly(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``ledger``, a table with a folder per week.
     """
-    ledger = spend_ledger(*read_tables(spark, data_dir, *SPEND_INPUTS)).select(
+    ledger = spend_ledger(*read_figures(spark, data_dir, *SPEND_INPUTS)).select(
         "line_id", *WEEK, "advertiser_id", "supplier", "cost_method", *MEASURES, "spend", "price_status"
     )
     return write_weekly_table(ledger, job_folder(spark, output_dir, "line_spend_weekly"), "ledger")

@@ -19,7 +19,7 @@ from spendlens.operators.spend import spend_report, supplier_report, total_spend
 from spendlens.operators.variants import BUDGETED, COMBINED, DISPLAY, PACKAGE, VIDEO, SpendVariant
 from spendlens.sinks.reports import CSV, SPEND_LAYOUT, WORKBOOKS, publish
 from spendlens.sinks.tables import write_table, write_weekly_table
-from spendlens.sources.tables import SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures
 from spendlens.workspace import checkpointed, concurrently, job_folder
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def _published(report: DataFrame, folder: str, kind: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str, variant: SpendVariant, selection: Selection) -> DataFrame:
-    return spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS), variant, selection)
+    return spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS), variant, selection)
 
 
 def spend_combined(
@@ -105,7 +105,7 @@ def spend_package(
     that were left out because their date cannot be read.
     """
     folder = job_folder(spark, output_dir, "spend_package")
-    plan, ad_server, verification = map(selection.of_advertisers, read_tables(spark, data_dir, *SPEND_INPUTS))
+    plan, ad_server, verification = map(selection.of_advertisers, read_figures(spark, data_dir, *SPEND_INPUTS))
     rows = PACKAGE.feed_rows(ad_server, verification, selection)
     rows = rows.withColumn("unread", F.when(F.col("report_date").isNull(), F.struct("feed", "date_text")))
     rollup = checkpointed(weekly_delivery(rows, PACKAGE.prices.measures, PACKAGE.weeks, also_by=["unread"]))

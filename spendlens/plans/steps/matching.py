@@ -7,7 +7,7 @@ from spendlens.functions.weeks import WEEK
 from spendlens.operators.delivery import CODE, MEASURES, feed_rows, served_rows, verified_rows, weekly_delivery
 from spendlens.operators.media_plan import booked_lines, join_by_code
 from spendlens.operators.spend import spend_ledger
-from spendlens.sources.tables import DELIVERY_FEEDS, SPEND_INPUTS, read_table, read_tables
+from spendlens.sources.tables import DELIVERY_FEEDS, SPEND_INPUTS, read_figures, read_table, read_tables
 
 
 def placement_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def attach_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_plan_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line in every observed week of its advertiser, and whether it ``delivered`` then."""
-    return spend_ledger(*read_tables(spark, data_dir, *SPEND_INPUTS)).select("line_id", *CODE, *WEEK, "delivered")
+    return spend_ledger(*read_figures(spark, data_dir, *SPEND_INPUTS)).select("line_id", *CODE, *WEEK, "delivered")

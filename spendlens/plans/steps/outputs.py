@@ -12,13 +12,13 @@ from spendlens.plans.steps.search import campaign_weekly
 from spendlens.sinks.csv_reports import read_csv, write_csv
 from spendlens.sinks.tables import write_table
 from spendlens.sinks.workbooks import Sheet, write_workbooks
-from spendlens.sources.tables import SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures
 from spendlens.workspace import job_folder
 
 
 def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined report in the order of its files, with each row's place among its advertiser's."""
-    report = shared(spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS)).select(*SUPPLIER, *WEEK, "spend"))
+    report = shared(spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS)).select(*SUPPLIER, *WEEK, "spend"))
     order = F.struct(*WEEK, F.col("supplier").isNull(), "supplier")
     numbered = with_running(report, ["advertiser_id"], order, week_index(), row_no=running_sum(F.lit(1)))
     return numbered.orderBy("advertiser_id", "row_no")

@@ -16,7 +16,7 @@ from spendlens.operators.spend import (
     spend_tally,
 )
 from spendlens.operators.variants import DISPLAY, PACKAGE, SpendVariant
-from spendlens.sources.tables import SPEND_INPUTS, read_table, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures, read_table, read_tables
 
 
 def _method_ledger(spark: SparkSession, data_dir: str, method: str, *terms: str) -> DataFrame:
@@ -65,7 +65,7 @@ def price_free(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-weeks that get no price, and whether the method or one of its inputs is at fault."""
-    ledger = spend_ledger(*read_tables(spark, data_dir, *SPEND_INPUTS))
+    ledger = spend_ledger(*read_figures(spark, data_dir, *SPEND_INPUTS))
     return ledger.where("spend IS NULL").select("line_id", *WEEK, "cost_method", "price_status")
 
 
@@ -106,9 +106,9 @@ def supplier_spend_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The package report's total per supplier, over all weeks and advertisers."""
-    return spend_tally(spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS), PACKAGE), ["supplier"])
+    return spend_tally(spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS), PACKAGE), ["supplier"])
 
 
 def total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The package report's grand total."""
-    return spend_tally(spend_report(*read_tables(spark, data_dir, *SPEND_INPUTS), PACKAGE), [])
+    return spend_tally(spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS), PACKAGE), [])

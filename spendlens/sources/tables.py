@@ -62,10 +62,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, only_files: Column
 
     ``only_files`` is a condition on ``_metadata``. Files that do not meet it are never opened.
     """
-    schema, path = StructType.fromDDL(SCHEMAS[name]), table_path(data_dir, name)
-    table = spark.read.schema(schema).parquet(path).where(only_files).select(*schema.names)
-    require_columns_in_every_file(spark, path, schema, f"Table {name}", only_files)
-    return table
+    return _checked_table(spark, data_dir, name, only_files)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -73,6 +70,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
 
 
+def read_figures(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """:func:`read_tables` without ``landed_at``, for jobs that count a row whenever it arrived.
+
+    That is the one column of the feeds which has to be searched row by row, so this check reads only footers.
+    """
+    return concurrently(spark, [partial(_checked_table, spark, data_dir, name, without="landed_at") for name in names])
+
+
+def _checked_table(
+    spark: SparkSession, data_dir: str, name: str, only_files: Column | str = ALL_FILES, without: str | None = None
+) -> DataFrame:
+    schema = StructType([field for field in StructType.fromDDL(SCHEMAS[name]) if field.name != without])
+    path = table_path(data_dir, name)
+    table = spark.read.schema(schema).parquet(path).where(only_files).select(*schema.names)
+    require_columns_in_every_file(spark, path, schema, f"Table {name}", only_files)
+    return table
+
+
 def stream_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     """A reader of arriving files that takes all there are at once, or at most ``files_per_batch``."""
     reader = spark.readStream.schema(schema)

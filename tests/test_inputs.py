@@ -11,7 +11,7 @@ from spendlens.plans.search.reports import search_account_from_workbooks
 from spendlens.plans.spend.landed import run_reports_from_files, spend_from_landed_files
 from spendlens.plans.spend.reports import spend_combined
 from spendlens.sources.inbox import ALIASES_FILE
-from spendlens.sources.tables import read_table
+from spendlens.sources.tables import DELIVERY_FEEDS, SEARCH_FEEDS, read_figures, read_table
 from spendlens.streaming.delivery import stream_reconcile_delivery
 from spendlens.streaming.ingest import stream_report_ingest
 from tests.comparison import assert_rows
@@ -69,18 +69,30 @@ def test_two_hundred_files_on_a_store_take_as_many_jobs_to_check_as_two(spark, t
     assert jobs_for(2) == jobs_for(200) == 1
 
 
+def leave_only_the_footer(data_dir, name: str) -> None:
+    (file,) = (data_dir / f"{name}.parquet").iterdir()
+    body = file.read_bytes()
+    footer = body[-pq.read_metadata(file).serialized_size - 8 :]
+    # Everything but the footer is deliberately blanked for the test.
+    file.write_bytes(bytes(len(body) - len(footer)) + footer)
+
+
 def test_the_check_reads_no_rows_of_sound_files(spark, tmp_path):
     rows = {"plan_lines": PLAN, "exchange_daily": [{"report_date": day("2017-10-01"), "site": "é"}, {}]}
     for name in rows:
         add_file(tmp_path, name, rows[name])
-        (file,) = (tmp_path / f"{name}.parquet").iterdir()
-        body = file.read_bytes()
-        footer = body[-pq.read_metadata(file).serialized_size - 8 :]
-        # Everything but the footer is deliberately blanked.
-        file.write_bytes(bytes(len(body) - len(footer)) + footer)
+        leave_only_the_footer(tmp_path, name)
         read_table(spark, str(tmp_path), name)
 
 
+def test_the_feeds_of_a_report_are_checked_from_their_footers_alone(spark, tmp_path, address):
+    feeds = (*DELIVERY_FEEDS, *SEARCH_FEEDS)
+    for name in feeds:
+        add_file(tmp_path, name, [{"advertiser_id": 1}, {"advertiser_id": 2}])
+        leave_only_the_footer(tmp_path, name)
+    assert not any("landed_at" in feed.columns for feed in read_figures(spark, address(tmp_path), *feeds))
+
+
 def test_the_last_possible_day_equals_its_text_in_both_date_systems(spark, tmp_path):
     def workbook(serial: int, properties: str = "") -> dict:
         rows = [["Name", "Flight end date"], ["cell", serial], ["text", "9999-12-31"], ["beyond", serial + 1]]
