@@ -17,7 +17,7 @@ from spendlens.operators.delivery import (
 )
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.media_plan import booked_lines, flown_lines
-from spendlens.sources.tables import SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures
 
 
 def discrepancies(plan: DataFrame, ad_server: DataFrame, verification: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def discrepancies(plan: DataFrame, ad_server: DataFrame, verification: DataFrame
 
 def delivery_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag placement weeks billed on verified impressions where the two feeds disagree."""
-    return discrepancies(*read_tables(spark, data_dir, *SPEND_INPUTS))
+    return discrepancies(*read_figures(spark, data_dir, *SPEND_INPUTS))
 
 
 def outside_flights(plan: DataFrame, ad_server: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def outside_flights(plan: DataFrame, ad_server: DataFrame) -> DataFrame:
 
 def out_of_flight_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find planned placements that ran outside all their flights, which the reports bill regardless."""
-    return outside_flights(*read_tables(spark, data_dir, "plan_lines", "ad_server_daily"))
+    return outside_flights(*read_figures(spark, data_dir, "plan_lines", "ad_server_daily"))
 
 
 def flat_fees_billed(plan: DataFrame, verification: DataFrame) -> DataFrame:
@@ -111,4 +111,4 @@ def flat_fees_billed(plan: DataFrame, verification: DataFrame) -> DataFrame:
 
 def flat_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where weekly flat-fee billing adds up to more or less than the agreed fee."""
-    return flat_fees_billed(*read_tables(spark, data_dir, "plan_lines", "verification_daily"))
+    return flat_fees_billed(*read_figures(spark, data_dir, "plan_lines", "verification_daily"))

@@ -11,7 +11,7 @@ from spendlens.operators.joins import with_group_summary
 from spendlens.operators.media_plan import booked_lines, has_valid_flight
 from spendlens.operators.spend import delivered_ledger
 from spendlens.operators.variants import COMBINED, SpendVariant
-from spendlens.sources.tables import SPEND_INPUTS, read_table, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures, read_table
 
 LINES_PER_TILE = 500
 
@@ -45,7 +45,7 @@ def double_billing_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This has one row per code, so it stays small however many lines share one.
     """
-    return overbilling_by_code(*read_tables(spark, data_dir, *SPEND_INPUTS))
+    return overbilling_by_code(*read_figures(spark, data_dir, *SPEND_INPUTS))
 
 
 def double_booked_pairs(plan: DataFrame, lines_per_tile: int = LINES_PER_TILE) -> DataFrame:

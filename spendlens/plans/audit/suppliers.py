@@ -13,7 +13,7 @@ from spendlens.operators.ranks import medians, ranked_values
 from spendlens.operators.similarity import one_edit_links
 from spendlens.operators.spend import spend_report
 from spendlens.sinks.tables import write_table
-from spendlens.sources.tables import SPEND_INPUTS, read_table, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures, read_table
 from spendlens.workspace import checkpointed, job_folder
 
 _PEERS = ("supplier", "cost_method")
@@ -60,7 +60,7 @@ def under_canonical_names(report: DataFrame, spellings: DataFrame) -> DataFrame:
 
 def spend_by_supplier_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly spend with every spelling of a supplier under its most used name, as it will invoice."""
-    plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
+    plan, ad_server, verification = read_figures(spark, data_dir, *SPEND_INPUTS)
     return under_canonical_names(spend_report(plan, ad_server, verification), spelling_groups(plan))
 
 

@@ -11,7 +11,7 @@ from spendlens.operators.frames import shared, stack
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.media_plan import booked_lines, flown_lines, join_by_code
 from spendlens.operators.similarity import near_names
-from spendlens.sources.tables import SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures
 from spendlens.workspace import checkpointed
 
 _COUNTS = ("impressions", "clicks", "billable_impressions")
@@ -41,7 +41,7 @@ def unplanned_codes(plan: DataFrame, ad_server: DataFrame, verification: DataFra
 
 def unplanned_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find delivery that matches no plan line and so drops out of every spend report."""
-    return unplanned_codes(*read_tables(spark, data_dir, *SPEND_INPUTS))
+    return unplanned_codes(*read_figures(spark, data_dir, *SPEND_INPUTS))
 
 
 def nearest_lines(plan: DataFrame, ad_server: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def nearest_lines(plan: DataFrame, ad_server: DataFrame) -> DataFrame:
 
 def suggest_plan_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the plan line with the nearest name for placements whose code was mistyped."""
-    return nearest_lines(*read_tables(spark, data_dir, "plan_lines", "ad_server_daily"))
+    return nearest_lines(*read_figures(spark, data_dir, "plan_lines", "ad_server_daily"))
 
 
 def idle_lines(plan: DataFrame, ad_server: DataFrame, verification: DataFrame) -> DataFrame:
@@ -88,4 +88,4 @@ def idle_lines(plan: DataFrame, ad_server: DataFrame, verification: DataFrame) -
 
 def idle_plan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find booked lines that delivered nothing during their flight."""
-    return idle_lines(*read_tables(spark, data_dir, *SPEND_INPUTS))
+    return idle_lines(*read_figures(spark, data_dir, *SPEND_INPUTS))

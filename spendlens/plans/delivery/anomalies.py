@@ -8,7 +8,7 @@ from spendlens.functions.dates import days_spanned
 from spendlens.operators.days import days_by_code, packed_days, unpacked_days
 from spendlens.operators.delivery import CODE, attributable, served_rows
 from spendlens.operators.media_plan import flown_lines, join_by_code
-from spendlens.sources.tables import read_table, read_tables
+from spendlens.sources.tables import read_figures, read_table
 
 
 def outages(plan: DataFrame, ad_server: DataFrame, least_days: int) -> DataFrame:
@@ -40,7 +40,7 @@ def outages(plan: DataFrame, ad_server: DataFrame, least_days: int) -> DataFrame
 
 def delivery_outages(spark: SparkSession, data_dir: str, least_days: int = 3) -> DataFrame:
     """Find stretches of days on which a running placement went dark inside its flight."""
-    return outages(*read_tables(spark, data_dir, "plan_lines", "ad_server_daily"), least_days)
+    return outages(*read_figures(spark, data_dir, "plan_lines", "ad_server_daily"), least_days)
 
 
 def spikes(ad_server: DataFrame, factor: float, lookback_days: int, least_history: int) -> DataFrame:

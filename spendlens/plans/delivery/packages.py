@@ -11,7 +11,7 @@ from spendlens.operators.days import BLOCK_DAYS, packed_days, unpacked_days
 from spendlens.operators.delivery import CODE, VERIFICATION, attributable, feed_rows, served_rows
 from spendlens.operators.frames import stack
 from spendlens.operators.joins import with_group_summary
-from spendlens.sources.tables import DELIVERY_FEEDS, read_table, read_tables
+from spendlens.sources.tables import DELIVERY_FEEDS, read_figures, read_table
 from spendlens.workspace import checkpointed
 
 
@@ -52,7 +52,7 @@ def delivery_by_package(ad_server: DataFrame, verification: DataFrame) -> DataFr
 
 def package_delivery_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile both feeds per package, by the package that each placement was in at the time."""
-    return delivery_by_package(*read_tables(spark, data_dir, *DELIVERY_FEEDS))
+    return delivery_by_package(*read_figures(spark, data_dir, *DELIVERY_FEEDS))
 
 
 def families(ad_server: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.measures import ratio_or_zero, sums, totals
 from spendlens.functions.weeks import WEEK, week_at, week_dates, week_index_of, week_of
 from spendlens.operators.delivery import AD_SERVER, CODE, MEASURES, VERIFICATION, feed_rows, rows_from
-from spendlens.sources.tables import DELIVERY_FEEDS, read_tables
+from spendlens.sources.tables import DELIVERY_FEEDS, read_figures
 
 _FEEDS = (AD_SERVER, VERIFICATION)
 _RATES = {"click_rate": "clicks", "completion_rate": "video_completions", "billable_share": "billable_impressions"}
@@ -29,7 +29,7 @@ def reconciled(rows: DataFrame) -> DataFrame:
 
 def reconcile_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll both feeds up to placement code and week, keeping what only one of them saw."""
-    return reconciled(feed_rows(*read_tables(spark, data_dir, *DELIVERY_FEEDS)))
+    return reconciled(feed_rows(*read_figures(spark, data_dir, *DELIVERY_FEEDS)))
 
 
 def rates_by_code(rows: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def rates_by_code(rows: DataFrame) -> DataFrame:
 
 def delivery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click rate, completion rate and billable share of every placement; 0 without impressions."""
-    return rates_by_code(feed_rows(*read_tables(spark, data_dir, *DELIVERY_FEEDS)))
+    return rates_by_code(feed_rows(*read_figures(spark, data_dir, *DELIVERY_FEEDS)))
 
 
 def week_calendar(rows: DataFrame) -> DataFrame:
@@ -75,4 +75,4 @@ def week_calendar(rows: DataFrame) -> DataFrame:
 
 def delivery_week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's weeks, showing those that one feed lacks or that the spend reports omit."""
-    return week_calendar(feed_rows(*read_tables(spark, data_dir, *DELIVERY_FEEDS)))
+    return week_calendar(feed_rows(*read_figures(spark, data_dir, *DELIVERY_FEEDS)))

@@ -11,7 +11,7 @@ from spendlens.operators.frames import shared
 from spendlens.operators.joins import salted_join
 from spendlens.operators.media_plan import flown_lines
 from spendlens.operators.pricing import STANDARD_RULES, UNITS_PER_RATE
-from spendlens.sources.tables import SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures
 
 _TERMS = ("line_id", "advertiser_id", "supplier", "cost_method", "planned_cost", "end_date", "booked_units")
 
@@ -62,7 +62,7 @@ def makegood_shortfalls(spark: SparkSession, data_dir: str, least_share: float =
     ever in it, so no claim is overstated. To tolerate small shortfalls, lower ``least_share``.
     """
     return (
-        delivered_against_booked(*read_tables(spark, data_dir, *SPEND_INPUTS))
+        delivered_against_booked(*read_figures(spark, data_dir, *SPEND_INPUTS))
         .where(F.col("delivered_share") < least_share)
         .withColumn("shortfall_value", F.col("planned_cost") * (1 - F.col("delivered_share")))
     )

@@ -14,7 +14,7 @@ from spendlens.operators.media_plan import flown_lines, join_by_code
 from spendlens.operators.pricing import STANDARD_RULES
 from spendlens.operators.spend import SUPPLIER, ledger_charges, spend_report
 from spendlens.sinks.tables import clustered, write_table
-from spendlens.sources.tables import SPEND_INPUTS, read_figures, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures
 from spendlens.workspace import job_folder
 
 
@@ -91,7 +91,7 @@ def billed_once(plan: DataFrame, verification: DataFrame) -> DataFrame:
 
 def spend_at_rate_in_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill each verified impression once, at the rate booked for its day, by the property it ran on."""
-    return billed_once(*read_tables(spark, data_dir, "plan_lines", "verification_daily"))
+    return billed_once(*read_figures(spark, data_dir, "plan_lines", "verification_daily"))
 
 
 def sampled_by_amount(ledger: DataFrame, certain_from: float, seed: int) -> DataFrame:

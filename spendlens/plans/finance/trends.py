@@ -9,7 +9,7 @@ from spendlens.operators.frames import shared, stack
 from spendlens.operators.joins import join_matching_nulls
 from spendlens.operators.search import search_rows
 from spendlens.operators.spend import SUPPLIER, spend_report
-from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_figures, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_figures
 
 _ADVERTISER_WEEK = ("advertiser_id", *WEEK)
 
@@ -63,4 +63,4 @@ def all_channels(report: DataFrame, search: DataFrame) -> DataFrame:
 def cross_channel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weekly view of each advertiser's cost across planned media and both search engines."""
     report = spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS))
-    return all_channels(report, search_rows(*read_tables(spark, data_dir, *SEARCH_FEEDS)))
+    return all_channels(report, search_rows(*read_figures(spark, data_dir, *SEARCH_FEEDS)))

@@ -8,7 +8,7 @@ from spendlens.operators.frames import shared
 from spendlens.operators.joins import salted_join
 from spendlens.operators.running import magnitude_block, running_sum, with_running
 from spendlens.operators.search import CAMPAIGN, search_rows
-from spendlens.sources.tables import SEARCH_FEEDS, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, read_figures
 
 LEAST_SHARE = 0.5
 GREATEST_SHARE = 1.5
@@ -70,4 +70,4 @@ def rebalance_search_budget(
     spark: SparkSession, data_dir: str, least: float = LEAST_SHARE, greatest: float = GREATEST_SHARE
 ) -> DataFrame:
     """Redistribute each advertiser's search budget by clicks, within limits, keeping its total."""
-    return rebalanced(search_rows(*read_tables(spark, data_dir, *SEARCH_FEEDS)), least, greatest)
+    return rebalanced(search_rows(*read_figures(spark, data_dir, *SEARCH_FEEDS)), least, greatest)

@@ -7,7 +7,7 @@ from spendlens.functions.measures import money_sum, money_total, totals
 from spendlens.functions.weeks import WEEK, week_of
 from spendlens.operators.frames import stack
 from spendlens.operators.search import CAMPAIGN, search_rows
-from spendlens.sources.tables import SEARCH_FEEDS, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, read_figures
 
 
 def _engine_figures(engine: str) -> list[Column]:
@@ -34,7 +34,7 @@ def engines_side_by_side(rows: DataFrame) -> DataFrame:
 
 def search_campaign_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly results of every search campaign, with the two engines side by side."""
-    return engines_side_by_side(search_rows(*read_tables(spark, data_dir, *SEARCH_FEEDS)))
+    return engines_side_by_side(search_rows(*read_figures(spark, data_dir, *SEARCH_FEEDS)))
 
 
 def audit_map(rows: DataFrame, campaign_map: DataFrame) -> DataFrame:
@@ -64,5 +64,5 @@ def audit_map(rows: DataFrame, campaign_map: DataFrame) -> DataFrame:
 
 def campaign_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find missing, repeated, conflicting and unused map entries, and the cost they misplace."""
-    engine_a, engine_b, campaign_map = read_tables(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
+    engine_a, engine_b, campaign_map = read_figures(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
     return audit_map(search_rows(engine_a, engine_b), campaign_map)

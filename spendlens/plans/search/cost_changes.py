@@ -8,7 +8,7 @@ from spendlens.functions.weeks import WEEK, week_at, week_index_of
 from spendlens.operators.frames import shared
 from spendlens.operators.joins import with_group_summary
 from spendlens.operators.search import CAMPAIGN, search_rows, with_single_tactic
-from spendlens.sources.tables import SEARCH_FEEDS, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, read_figures
 
 _FIGURES = ("previous_clicks", "clicks", "previous_cost", "cost")
 
@@ -64,5 +64,5 @@ def search_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     between cheap and dear campaigns, and campaigns that started or stopped. Tactics that start or
     stop have their rows too, so an advertiser's rows add up to its whole change.
     """
-    engine_a, engine_b, campaign_map = read_tables(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
+    engine_a, engine_b, campaign_map = read_figures(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
     return cost_bridge(search_rows(engine_a, engine_b), campaign_map)

@@ -17,7 +17,7 @@ from spendlens.operators.variants import SpendVariant
 from spendlens.plans.spend.reports import REPORT_KINDS
 from spendlens.sinks.reports import SPEND_LAYOUT, publish
 from spendlens.sinks.tables import write_table
-from spendlens.sources.tables import SPEND_INPUTS, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures
 from spendlens.workspace import concurrently, job_folder
 
 # The kinds whose weekly delivery is worked out, each with all the kinds that can be priced from it.
@@ -84,7 +84,7 @@ def run_selected_reports(
     """
     selection = Selection(advertisers, first_day, last_day)
     folder = f"{job_folder(spark, output_dir, 'run_selected_reports')}/{selection.subfolder}"
-    requests, plan, *feeds = read_tables(spark, data_dir, "advertisers", *SPEND_INPUTS)
+    requests, plan, *feeds = read_figures(spark, data_dir, "advertisers", *SPEND_INPUTS)
     return publish_by_kind(
         selection.of_advertisers(requests),
         selection.of_advertisers(plan),

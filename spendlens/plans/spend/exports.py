@@ -10,7 +10,7 @@ from spendlens.sinks.csv_reports import read_csv, with_row_numbers, write_csv
 from spendlens.sinks.reports import SPEND_LAYOUT, TACTIC_LAYOUT
 from spendlens.sinks.tables import write_table
 from spendlens.sinks.workbooks import write_workbooks
-from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_figures, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, SPEND_INPUTS, read_figures
 from spendlens.workspace import concurrently, job_folder
 
 
@@ -29,7 +29,7 @@ def export_spend_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 def export_report_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a workbook per advertiser with its ``spend`` and ``search`` sheets; return the manifest."""
     folder = job_folder(spark, output_dir, "export_report_workbooks")
-    engine_a, engine_b, campaign_map = read_tables(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
+    engine_a, engine_b, campaign_map = read_figures(spark, data_dir, *SEARCH_FEEDS, "campaign_tactics")
     reports = {
         SPEND_LAYOUT: spend_report(*read_figures(spark, data_dir, *SPEND_INPUTS)),
         TACTIC_LAYOUT: tactic_report(search_rows(engine_a, engine_b), campaign_map),

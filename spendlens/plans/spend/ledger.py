@@ -11,7 +11,7 @@ from spendlens.operators.pricing import STANDARD_RULES, PriceList, Rule
 from spendlens.operators.spend import delivered_ledger, spend_ledger
 from spendlens.operators.variants import SpendVariant
 from spendlens.sinks.tables import write_weekly_table
-from spendlens.sources.tables import SPEND_INPUTS, read_figures, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures
 from spendlens.workspace import job_folder
 
 # A trial price list: verified impressions and clicks at the booked rate, a token fee, all else free.
@@ -42,4 +42,4 @@ def price_custom_rules(
     spark: SparkSession, data_dir: str, rules: Mapping[str, Rule] = TRIAL_RULES, default: Rule = TRIAL_DEFAULT
 ) -> DataFrame:
     """Price delivery with the caller's own formula per cost method, and a default for the rest."""
-    return price_delivery(*read_tables(spark, data_dir, *SPEND_INPUTS), PriceList(rules, default))
+    return price_delivery(*read_figures(spark, data_dir, *SPEND_INPUTS), PriceList(rules, default))

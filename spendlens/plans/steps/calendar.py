@@ -8,7 +8,7 @@ from spendlens.functions.weeks import WEEK, iso_week_of, week_dates, week_of
 from spendlens.operators.delivery import feed_rows
 from spendlens.operators.media_plan import booked_lines
 from spendlens.plans.audit.plan_checks import plan_flights
-from spendlens.sources.tables import DELIVERY_FEEDS, read_table, read_tables
+from spendlens.sources.tables import DELIVERY_FEEDS, read_figures, read_table
 
 
 def _date_spellings(verification: DataFrame, reading: Column) -> DataFrame:
@@ -47,7 +47,7 @@ def iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which either feed has a row of an advertiser; undated rows give a null week."""
-    rows = feed_rows(*read_tables(spark, data_dir, *DELIVERY_FEEDS)).withColumns(week_of("report_date"))
+    rows = feed_rows(*read_figures(spark, data_dir, *DELIVERY_FEEDS)).withColumns(week_of("report_date"))
     return rows.select("advertiser_id", *WEEK).distinct()
 
 

@@ -7,7 +7,7 @@ from spendlens.functions.weeks import WEEK
 from spendlens.operators.delivery import CODE, MEASURES, feed_rows, served_rows, verified_rows, weekly_delivery
 from spendlens.operators.media_plan import booked_lines, join_by_code
 from spendlens.operators.spend import spend_ledger
-from spendlens.sources.tables import DELIVERY_FEEDS, SPEND_INPUTS, read_figures, read_table, read_tables
+from spendlens.sources.tables import DELIVERY_FEEDS, SPEND_INPUTS, read_figures, read_table
 
 
 def placement_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def verification_weekly(spark: SparkSession, data_dir: str, strict: bool = True)
 
 def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds per code and week, with 0 for whatever a feed did not report."""
-    rows = feed_rows(*read_tables(spark, data_dir, *DELIVERY_FEEDS))
+    rows = feed_rows(*read_figures(spark, data_dir, *DELIVERY_FEEDS))
     return weekly_delivery(rows, list(MEASURES)).fillna(0, list(MEASURES))
 
 
@@ -41,7 +41,7 @@ def safe_divide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with its code's weeks. Lines that never ran stay, and unplanned delivery goes."""
-    plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
+    plan, ad_server, verification = read_figures(spark, data_dir, *SPEND_INPUTS)
     delivery = weekly_delivery(feed_rows(ad_server, verification), list(MEASURES))
     return join_by_code(booked_lines(plan).select("line_id", *CODE), delivery, "left")
 

@@ -16,11 +16,11 @@ from spendlens.operators.spend import (
     spend_tally,
 )
 from spendlens.operators.variants import DISPLAY, PACKAGE, SpendVariant
-from spendlens.sources.tables import SPEND_INPUTS, read_figures, read_table, read_tables
+from spendlens.sources.tables import SPEND_INPUTS, read_figures, read_table
 
 
 def _method_ledger(spark: SparkSession, data_dir: str, method: str, *terms: str) -> DataFrame:
-    plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
+    plan, ad_server, verification = read_figures(spark, data_dir, *SPEND_INPUTS)
     variant = SpendVariant(PriceList.standard(method))
     lines = variant.lines(plan).where(F.col("cost_method") == method)
     ledger = line_ledger(lines, variant.delivery(ad_server, verification), variant)
@@ -28,7 +28,7 @@ def _method_ledger(spark: SparkSession, data_dir: str, method: str, *terms: str)
 
 
 def _supplier_sums(spark: SparkSession, data_dir: str, variant: SpendVariant, *more: Column) -> DataFrame:
-    plan, ad_server, verification = read_tables(spark, data_dir, *SPEND_INPUTS)
+    plan, ad_server, verification = read_figures(spark, data_dir, *SPEND_INPUTS)
     summed = grouped_spend(variant.lines(plan), variant.delivery(ad_server, verification), variant)
     return summed.select(*SUPPLIER, *WEEK, "line_count", "spend", *more)
 

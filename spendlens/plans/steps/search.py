@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators.frames import repeated
 from spendlens.operators.search import CAMPAIGN, search_rows, weekly_performance, with_each_tactic
-from spendlens.sources.tables import SEARCH_FEEDS, read_table, read_tables
+from spendlens.sources.tables import SEARCH_FEEDS, read_figures, read_table
 
 
 def campaign_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's weekly sums on each engine."""
-    return weekly_performance(search_rows(*read_tables(spark, data_dir, *SEARCH_FEEDS)), [*CAMPAIGN, "engine"])
+    return weekly_performance(search_rows(*read_figures(spark, data_dir, *SEARCH_FEEDS)), [*CAMPAIGN, "engine"])
 
 
 def lookup_tactic(spark: SparkSession, data_dir: str) -> DataFrame:
