@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ _SALTS_PER_PARTITION = 4
 # With sixteen slots to a salt, the keys that happen to share a crowded key's slot add a sixteenth to the copies.
 _SLOTS_PER_PARTITION = 64
 
+type Salts = DataFrame | Literal[False]
+
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys equal each other.
@@ -26,6 +29,16 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def is_from_small_tables(rows: DataFrame) -> bool:
+    """Whether each table that ``rows`` are read from is within the size up to which Spark broadcasts.
+
+    That is known from the listing of their files, so no job runs. A table of unknown size counts as large.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(int(str(tables.apply(place).stats().sizeInBytes())) <= limit for place in range(tables.size()))
+
+
 def salt_counts(rows: DataFrame, *keys: Sequence[str], weight: ColumnOrName | None = None) -> DataFrame:
     """A single row that tells :func:`salted_join` over how many tasks to deal each key.
 
@@ -55,7 +68,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
-    salts: DataFrame | None = None,
+    salts: Salts | None = None,
 ) -> DataFrame:
     """An inner, left or semi join that deals the ``rows`` of a crowded key over many tasks.
 
@@ -64,8 +77,11 @@ def salted_join(
     salts as they need, and only the ``partners`` of a key with several are copied.
 
     To size the salts, the keys of ``rows`` are read once more. Where that is dear, pass as ``salts``
-    the :func:`salt_counts` of a table that is crowded in the same way. They never change the result.
+    the :func:`salt_counts` of a table that is crowded in the same way, or False if the rows are too few
+    to crowd a task. Salts never change the result.
     """
+    if salts is False:
+        return join_matching_nulls(rows, partners, keys, how) if match_nulls else rows.join(partners, list(keys), how)
     per_slot = (salt_counts(rows, keys) if salts is None else salts).scalar()
     # Equal values have equal hashes only if they are of one type.
     typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]

@@ -7,7 +7,7 @@ from spendlens.functions.dates import parse_year_first
 from spendlens.functions.names import code_of
 from spendlens.functions.weeks import week_index_of, week_number
 from spendlens.operators.delivery import CODE
-from spendlens.operators.joins import salted_join
+from spendlens.operators.joins import Salts, salted_join
 from spendlens.operators.running import running_max, with_running
 
 SHEET = ("advertiser_id", "source_file", "sheet")
@@ -44,9 +44,7 @@ def flown_lines(plan: DataFrame) -> DataFrame:
     return booked_lines(plan).where(has_valid_flight())
 
 
-def join_by_code(
-    lines: DataFrame, per_code: DataFrame, how: str = "inner", salts: DataFrame | None = None
-) -> DataFrame:
+def join_by_code(lines: DataFrame, per_code: DataFrame, how: str = "inner", salts: Salts | None = None) -> DataFrame:
     """Give booked lines the weeks or days of their code, even if a large part of the plan shares one."""
     return salted_join(lines, per_code, CODE, ["line_id"], how, match_nulls=True, salts=salts)
 

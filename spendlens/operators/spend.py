@@ -9,7 +9,7 @@ from spendlens.functions.measures import money_sum, money_total, or_zero, sums,
 from spendlens.functions.weeks import WEEK, WEEKS_PER_YEAR, week_index, week_of
 from spendlens.operators.delivery import CODE, MEASURES
 from spendlens.operators.frames import shared, stack
-from spendlens.operators.joins import salt_counts, salted_join
+from spendlens.operators.joins import Salts, is_from_small_tables, salt_counts, salted_join
 from spendlens.operators.media_plan import join_by_code
 from spendlens.operators.selection import EVERYTHING, Selection
 from spendlens.operators.variants import COMBINED, SpendVariant
@@ -192,7 +192,7 @@ def in_observed_weeks(
     delivery: DataFrame,
     spread_by: Sequence[str],
     versions: Sequence[str] = (),
-    salts: DataFrame | None = None,
+    salts: Salts | None = None,
 ) -> DataFrame:
     """Repeat each row for every week in which its advertiser has any ``delivery``, planned or not.
 
@@ -232,15 +232,18 @@ def spend_tally(report: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _prepared_once(lines: DataFrame, variant: SpendVariant, also: Sequence[str]) -> DataFrame:
-    """What pricing needs of the lines, behind one shuffle that all branches of the query read."""
+    """What pricing needs of the lines. A large plan is put behind one shuffle that all branches of the query read."""
     always = {*CODE, "line_id", "cost_method", *also}
-    needed = [name for name in lines.columns if name in always or variant.prices.mentions(name)]
-    return shared(lines.select(*needed).repartition("line_id"))
+    needed = lines.select(*(name for name in lines.columns if name in always or variant.prices.mentions(name)))
+    return shared(needed if is_from_small_tables(lines) else needed.repartition("line_id"))
 
 
-def _salts_of(lines: DataFrame) -> DataFrame:
-    """The salts for meeting both a code's delivery and an advertiser's calendar."""
-    return salt_counts(lines, CODE, ["advertiser_id"])
+def _salts_of(lines: DataFrame) -> Salts:
+    """The salts for meeting both a code's delivery and an advertiser's calendar.
+
+    A plan that fits one task as a whole cannot crowd one, so it is not counted.
+    """
+    return False if is_from_small_tables(lines) else salt_counts(lines, CODE, ["advertiser_id"])
 
 
 def _measures_in(delivery: DataFrame) -> list[str]:
@@ -263,14 +266,12 @@ def _as_idle(lines: DataFrame, measures: Sequence[str], variant: SpendVariant) -
     return _zero_filled(lines.withColumns({**absent, "delivered": F.lit(False)}), measures, variant)
 
 
-def _with_delivery(lines: DataFrame, delivery: DataFrame, variant: SpendVariant, salts: DataFrame) -> DataFrame:
+def _with_delivery(lines: DataFrame, delivery: DataFrame, variant: SpendVariant, salts: Salts) -> DataFrame:
     matched = join_by_code(lines, delivery.where("week IS NOT NULL"), salts=salts)
     return _zero_filled(matched.withColumn("delivered", F.lit(True)), _measures_in(delivery), variant)
 
 
-def _changes_by_delivery(
-    idle_lines: DataFrame, delivery: DataFrame, variant: SpendVariant, salts: DataFrame
-) -> DataFrame:
+def _changes_by_delivery(idle_lines: DataFrame, delivery: DataFrame, variant: SpendVariant, salts: Salts) -> DataFrame:
     """For each delivered line-week, how far spend and the line counts differ from an idle week."""
     price = variant.prices.metered().spend()
     lines = idle_lines.withColumn("idle_price", price).drop(*_measures_in(delivery))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.jobs import all_jobs
 from spendlens.operators import components
-from spendlens.operators.joins import salted_join, with_group_summary
+from spendlens.operators.joins import is_from_small_tables, salted_join, with_group_summary
 from spendlens.operators.media_plan import with_weekly_budget
 from spendlens.operators.spend import delivered_ledger, spend_ledger, spend_report
 from spendlens.operators.variants import COMBINED, DISPLAY, VIDEO
@@ -19,7 +19,7 @@ from spendlens.sources.tables import SPEND_INPUTS, read_table, read_tables
 from tests.awkward import NAMES, awkward_tables
 from tests.comparison import assert_matches_definition
 from tests.inputs import day, write_tables
-from tests.plans import checked_for_scale, output_rows, scanned_columns
+from tests.plans import checked_for_scale, output_rows, plan_text, scanned_columns
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -105,13 +105,36 @@ def test_a_plain_window_would_gather_the_hot_key_in_one_task(spark, configure, c
 
 
 @pytest.mark.parametrize(
-    "name", ["spend_budgeted", "budget_pacing", "idle_plan_lines", "spend_at_rate_in_effect", "makegood_shortfalls"]
+    "name",
+    [
+        "spend_budgeted",
+        "spend_combined",
+        "line_spend_weekly",
+        "post_spend_journal",
+        "budget_pacing",
+        "idle_plan_lines",
+        "spend_at_rate_in_effect",
+        "makegood_shortfalls",
+    ],
 )
 def test_salting_changes_no_result(spark, configure, crowded_dir, name):
     configure(AS_ON_A_CLUSTER)
     assert_matches_definition(all_jobs()[name](spark, crowded_dir), name, crowded_dir)
 
 
+def test_only_a_plan_beyond_the_broadcast_size_is_counted_and_salted(spark, configure, crowded_dir):
+    inputs = read_tables(spark, crowded_dir, *SPEND_INPUTS)
+    assert "salt#" not in plan_text(spend_report(*inputs))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert "salt#" in plan_text(spend_report(*inputs))
+
+
+def test_one_large_table_among_small_ones_makes_rows_count_as_many(spark):
+    few, many = spark.range(10), spark.range(10**10)
+    assert is_from_small_tables(few.join(few, "id"))
+    assert not is_from_small_tables(few.union(many.where("id < 0")))
+
+
 def test_the_plan_check_notices_steps_that_cannot_scale(spark):
     numbers = spark.range(0, 10, 1, numPartitions=2)
     for rows in (numbers.crossJoin(numbers), numbers.select(F.sum("id").over(Window.orderBy("id")))):
