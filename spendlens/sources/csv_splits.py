@@ -7,6 +7,9 @@ with one row per split. Joined with that, every line has its number and its file
 
 Spark may cut a file differently each time that it plans a scan, as when executors come or go. That
 is why the lines are stored instead of being read again.
+
+A file may be compressed, as its name then tells. Only bzip2 can be cut into splits; any other kind
+is streamed by one task.
 """
 
 from functools import reduce
@@ -25,6 +28,8 @@ from spendlens.sources.landed import FILE, Folders, file_columns
 from spendlens.workspace import checkpointed
 
 _LINE = ("split", "order", "line")
+# The endings of the files that Spark unpacks as it reads.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def split_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -111,7 +116,8 @@ def _numbered_splits(lines: DataFrame) -> DataFrame:
     )
     file = Window.partitionBy("path")
     # Each line was counted with a line feed, and the reader passes over the three bytes of a byte-order mark.
-    ends_abruptly = (F.col("size") - F.sum("bytes").over(file)).isin(-1, 2)
+    # The size of a compressed file says nothing of its lines.
+    ends_abruptly = (F.col("size") - F.sum("bytes").over(file)).isin(-1, 2) & ~F.col("path").rlike(_COMPRESSED)
     return splits.withColumn("path", storage.plain_path("address")).select(
         "path",
         "modificationTime",

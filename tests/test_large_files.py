@@ -1,6 +1,8 @@
 """CSV files that many tasks share. All exports here are made up, and some are deliberately damaged."""
 
+import bz2
 import csv
+import gzip
 import io
 import json
 from collections import defaultdict
@@ -93,6 +95,28 @@ def test_many_tasks_share_one_file_even_if_the_cluster_changes(spark, configure,
     assert_rows(lines.select("line_no", "placement", "impressions"), expected)
 
 
+def gzipped_to(size: int, body: bytes) -> bytes:
+    """``body`` in a gzip file that the name in its header pads to ``size`` bytes."""
+    file = io.BytesIO()
+    with gzip.GzipFile("n" * (size - len(gzip.compress(body)) - 1), "wb", fileobj=file) as archive:
+        archive.write(body)
+    assert file.tell() == size
+    return file.getvalue()
+
+
+def test_compressed_exports_give_the_lines_of_plain_ones_whatever_their_size(spark, configure, tmp_path):
+    rows = history(12_000)
+    body = export(rows).encode()
+    packed = {"csv": body, "csv.bz2": bz2.compress(body, 1), "csv.gz": gzipped_to(len(body) - 1, body)}
+    inbox = Inbox(spark, land(tmp_path, {f"report_files/7/all.{ending}": file for ending, file in packed.items()}))
+    configure(in_splits_of(len(packed["csv.bz2"]) // 4))
+    lines = inbox.report_lines().where("record IN ('row', 'total')")
+
+    clicks = [*enumerate([1] * len(rows) + [len(rows)], start=12)]
+    expected = [(f"all.{ending}", *line) for ending in packed for line in clicks]
+    assert_rows(lines.select("file_name", "line_no", "clicks"), expected)
+
+
 def test_exports_are_checked_loaded_and_totalled_across_splits(spark, configure, tmp_path, output_dir, on_store):
     rows = history(5000)
     verified = [("Placement Name", "Date", "Billable Impressions"), ("A", "10/1/17", 5), ("cut",), ("NA", "soon", "NA")]
