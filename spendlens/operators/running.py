@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ColumnOrName, as_column
 from spendlens.functions.measures import or_zero
+from spendlens.operators.joins import join_matching_nulls
+from spendlens.workspace import checkpointed
 
 _BLOCKS_PER_DOUBLING = 256
 
@@ -74,3 +76,27 @@ def with_running(
         for name, column in columns.items()
     }
     return rows.join(carried, [*keys, "block"], "left").withColumns(completed).drop("block")
+
+
+def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: each row's place, from 1, among those with the same ``keys``, by ``order`` with nulls last.
+
+    This needs no blocks from the caller, and so serves any order. Spark samples ranges instead, and
+    would sample others on a second reading, which is why the rows are stored. Null keys are a group
+    like any other. Ties are settled by a hash of the row, alike in every run.
+    """
+    in_order = list(map(F.asc_nulls_last, [*keys, *order, name]))
+    ranges = rows.withColumn(name, F.xxhash64(F.struct("*"))).repartitionByRange(*in_order)
+    located = checkpointed(
+        ranges.sortWithinPartitions(*in_order).select(
+            *keys,
+            F.spark_partition_id().alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.struct("*").alias("row"),
+        )
+    )
+    blocks = located.groupBy(*keys, "block").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    through_block = F.sum("size").over(Window.partitionBy(*keys).orderBy("block"))
+    shifts = blocks.select(*keys, "block", (through_block - F.col("last_serial")).alias("shift"))
+    placed = join_matching_nulls(located, shifts, [*keys, "block"], "inner")
+    return placed.select(F.col("row").withField(name, F.expr("serial + shift")).alias("row")).select("row.*")

@@ -18,11 +18,12 @@ from spendlens.plans.history.arrivals import LandedDelivery
 from spendlens.sinks.incremental import BatchLog, read_if_present
 from spendlens.sinks.reports import CSV, WORKBOOKS, ReportLayout, write_files
 from spendlens.sinks.tables import clustered, write_table
+from spendlens.sinks.workbooks import ROWS_PER_VOLUME
 from spendlens.sources.tables import read_table
 from spendlens.workspace import checkpointed, job_folder
 
 ACCOUNT = (*SUPPLIER, *WEEK)
-JOURNAL_LAYOUT = ReportLayout("journal", ("run_date", *WEEK, "supplier"), "amount")
+JOURNAL_LAYOUT = ReportLayout("journal", ("run_date", *WEEK, "supplier"), "amount", ROWS_PER_VOLUME)
 
 _STORED = """
     advertiser_id bigint, supplier string, week_year int, week int, run_date date, kind string, amount double,
@@ -108,7 +109,8 @@ def post_spend_journal(
     Runs go up to ``last_run``, or until every row has been seen. Catching up on many gives the same
     entries as posting them one by one, and feed files that an earlier call has read are not read
     again. Whatever a posted run did not know, such as a backdated row or a corrected rate, is booked
-    by the next. Writes the table ``journal``, and each advertiser's part as CSV and as a workbook.
+    by the next. Writes the table ``journal``, and each advertiser's part as CSV and as a workbook,
+    which goes on in further volumes after a million entries.
     """
     folder = job_folder(spark, output_dir, "post_spend_journal")
     journal = Journal(spark, folder)

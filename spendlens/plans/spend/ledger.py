@@ -10,7 +10,8 @@ from spendlens.operators.delivery import MEASURES
 from spendlens.operators.pricing import STANDARD_RULES, PriceList, Rule
 from spendlens.operators.spend import delivered_ledger, spend_ledger
 from spendlens.operators.variants import SpendVariant
-from spendlens.sinks.tables import write_weekly_table
+from spendlens.sinks.tables import write_table, write_weekly_table
+from spendlens.sinks.workbooks import Sheet, write_workbooks
 from spendlens.sources.tables import SPEND_INPUTS, read_figures
 from spendlens.workspace import job_folder
 
@@ -24,10 +25,33 @@ def line_spend_weekly(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``ledger``, a table with a folder per week.
     """
-    ledger = spend_ledger(*read_figures(spark, data_dir, *SPEND_INPUTS)).select(
+    return write_weekly_table(_ledger(spark, data_dir), job_folder(spark, output_dir, "line_spend_weekly"), "ledger")
+
+
+def export_ledger_volumes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows_per_volume: int = 100_000
+) -> DataFrame:
+    """Write each advertiser's whole ledger as workbooks of a handy size, and return what each volume holds.
+
+    Rows run by week and line through an advertiser's volumes, all but the last of which have
+    ``rows_per_volume``. The volumes' ``spend`` adds up to that of the combined report.
+    """
+    folder = job_folder(spark, output_dir, "export_ledger_volumes")
+    sheet = Sheet("ledger", write_table(_ledger(spark, data_dir), folder, "ledger"), [*WEEK, "line_id"], "spend")
+    return write_workbooks([sheet], folder, rows_per_volume=rows_per_volume).select(
+        "advertiser_id",
+        "volume",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("data_rows").alias("line_weeks"),
+        F.col("blank_amounts").alias("unpriced_line_weeks"),
+        F.col("total_amount").alias("spend"),
+    )
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend_ledger(*read_figures(spark, data_dir, *SPEND_INPUTS)).select(
         "line_id", *WEEK, "advertiser_id", "supplier", "cost_method", *MEASURES, "spend", "price_status"
     )
-    return write_weekly_table(ledger, job_folder(spark, output_dir, "line_spend_weekly"), "ledger")
 
 
 def price_delivery(plan: DataFrame, ad_server: DataFrame, verification: DataFrame, prices: PriceList) -> DataFrame:

@@ -11,7 +11,7 @@ from spendlens.plans.delivery.reconciliation import reconcile_delivery
 from spendlens.plans.steps.search import campaign_weekly
 from spendlens.sinks.csv_reports import read_csv, write_csv
 from spendlens.sinks.tables import write_table
-from spendlens.sinks.workbooks import Sheet, write_workbooks
+from spendlens.sinks.workbooks import ROWS_PER_VOLUME, Sheet, write_workbooks
 from spendlens.sources.tables import SPEND_INPUTS, read_figures
 from spendlens.workspace import job_folder
 
@@ -31,8 +31,14 @@ def sink_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return read_csv(spark, write_csv(stored, folder, [*WEEK, "code"]), stored.schema).select(*stored.columns)
 
 
-def sink_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the campaign weeks behind the search reports as a workbook per advertiser; return the manifest."""
+def sink_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows_per_volume: int = ROWS_PER_VOLUME
+) -> DataFrame:
+    """Write the campaign weeks behind the search reports as a workbook per advertiser; return the manifest.
+
+    An advertiser with more than ``rows_per_volume`` of them gets several workbooks, numbered by ``volume``.
+    """
     folder = job_folder(spark, output_dir, "sink_workbooks")
     stored = write_table(campaign_weekly(spark, data_dir), folder, "campaigns")
-    return write_workbooks([Sheet("campaigns", stored, [*WEEK, "campaign", "engine"], "cost")], folder)
+    sheet = Sheet("campaigns", stored, [*WEEK, "campaign", "engine"], "cost")
+    return write_workbooks([sheet], folder, rows_per_volume=rows_per_volume)

@@ -16,11 +16,15 @@ WORKBOOKS = "workbooks"
 
 
 class ReportLayout(NamedTuple):
-    """What a kind of report calls its sheet, how its rows run and which column holds the money."""
+    """What a kind of report calls its sheet, how its rows run and which column holds the money.
+
+    One that may outgrow a workbook also says how many rows go into each of its volumes.
+    """
 
     sheet: str
     order: tuple[str, ...]
     amount: str
+    rows_per_volume: int | None = None
 
     def as_sheet(self, rows: DataFrame) -> Sheet:
         """The stored ``rows`` of such a report as a workbook sheet."""
@@ -54,8 +58,9 @@ def write_files(
     keep_others: bool = False,
 ) -> None:
     """Write a stored report in each format. ``keep_others`` spares advertisers that it lacks."""
+    sheets = [layout.as_sheet(stored)]
     writers = {
         CSV: lambda: write_csv(stored, folder, layout.order, keep_others),
-        WORKBOOKS: lambda: write_workbooks([layout.as_sheet(stored)], folder, workbook_per, keep_others),
+        WORKBOOKS: lambda: write_workbooks(sheets, folder, workbook_per, keep_others, layout.rows_per_volume),
     }
     concurrently(stored.sparkSession, [writers[name] for name in formats])

@@ -1,7 +1,8 @@
 """Publish reports as one workbook per advertiser, or per any other key.
 
 Spark groups, sorts and spells out the rows, and executors pack them into the files. A workbook has
-to come from one task, so the format's row limit is checked first: that bounds what any task receives.
+to come from one task, so a report that is too long for one is either refused or cut into volumes, which
+many tasks write. Both bound what any task receives.
 """
 
 import io
@@ -11,20 +12,21 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendlens.operators.frames import stack
+from spendlens.operators.running import with_places
 from spendlens.sinks import xlsx
 from spendlens.sinks.archives import write_archives
 from spendlens.sinks.tables import writer_count
 
 MAX_SHEET_ROWS = 1_048_576
-_ENTRY = """
-    {key} bigint, sheet string, data_rows bigint, blank_amounts bigint, total_amount double, name string,
-    archive binary"""
+ROWS_PER_VOLUME = 1_000_000
+_VOLUME = "sheet_volume"
+_ENTRY = "sheet string, data_rows bigint, blank_amounts bigint, total_amount double, name string, archive binary"
 
 
 class SheetTooLongError(ValueError):
@@ -41,58 +43,89 @@ class Sheet(NamedTuple):
 
 
 def write_workbooks(
-    sheets: Sequence[Sheet], folder: str, key: str = "advertiser_id", keep_others: bool = False
+    sheets: Sequence[Sheet],
+    folder: str,
+    key: str = "advertiser_id",
+    keep_others: bool = False,
+    rows_per_volume: int | None = None,
 ) -> DataFrame:
     """Write ``folder/workbooks/<key>=<value>.xlsx`` for each value of ``key`` that has rows, on any store.
 
     Returns the manifest, which is stored beside the workbooks: per written sheet, its
     ``data_rows``, ``blank_amounts``, ``total_amount`` and ``path``. With ``keep_others``, earlier
     workbooks of other keys stay and the manifest is added to.
+
+    A sheet beyond the format's limit fails before anything is written. Given ``rows_per_volume``, a
+    longer one goes on in ``<key>=<value>.volume-2.xlsx`` and so forth, and the manifest has the ``volume``.
     """
-    schema = StructType.fromDDL(_ENTRY.format(key=key))
+    schema = StructType.fromDDL(f"{key} bigint, {'volume int, ' if rows_per_volume else ''}{_ENTRY}")
     arrow_schema = to_arrow_schema(schema)
     headers = [(sheet.name, sheet.rows.drop(key).columns) for sheet in sheets]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for value, own_rows in groupby(rows, itemgetter(0)):
-            file = {key: value, "name": f"{key}={value}.xlsx"}
+        for book, own_rows in groupby(rows, itemgetter(slice(-3))):
+            file = dict(zip((key, "volume"), book), name=_file_name(key, *book))
             yield pa.RecordBatch.from_pylist([file | entry for entry in _packed(own_rows, headers)], arrow_schema)
 
-    _check_lengths(sheets, key)
-    return write_archives(_spelt_rows(sheets, key).mapInArrow(pack, schema), f"{folder}/workbooks", keep_others)
+    if rows_per_volume is None:
+        _check_lengths(sheets, key)
+        spelt = _spelt_rows(sheets, [key])
+    elif keep_others:
+        raise ValueError("Volumes cannot go beside earlier workbooks: a report that shrank would keep its last ones.")
+    else:
+        spelt = _spelt_rows([_in_volumes(sheet, key, rows_per_volume) for sheet in sheets], [key, _VOLUME])
+    return write_archives(spelt.mapInArrow(pack, schema), f"{folder}/workbooks", keep_others)
 
 
-def _check_lengths(sheets: Sequence[Sheet], key: str) -> None:
+def _file_name(key: str, value: int | None, volume: int = 1) -> str:
+    return f"{key}={value}.xlsx" if volume == 1 else f"{key}={value}.volume-{volume}.xlsx"
+
+
+def _any_longer_than(most_rows: int, sheets: Sequence[Sheet], key: str) -> Row | None:
     rows = stack(sheet.rows.select(key, F.lit(sheet.name).alias("sheet")) for sheet in sheets)
-    if too_long := rows.groupBy(key, "sheet").count().where(F.col("count") >= MAX_SHEET_ROWS).first():
+    return rows.groupBy(key, "sheet").count().where(F.col("count") > most_rows).first()
+
+
+def _in_volumes(sheet: Sheet, key: str, size: int) -> Sheet:
+    """The sheet with each row's volume. Numbering rows costs a shuffle, which is spared if all fit their first."""
+    if not 0 < size < MAX_SHEET_ROWS:
+        raise ValueError(f"rows_per_volume must be between 1 and {MAX_SHEET_ROWS - 1:,}.")
+    if not _any_longer_than(size, [sheet], key):
+        return sheet._replace(rows=sheet.rows.withColumn(_VOLUME, F.lit(1)))
+    placed = with_places(sheet.rows, [key], sheet.order, _VOLUME)
+    return sheet._replace(rows=placed.withColumn(_VOLUME, F.expr(f"int(({_VOLUME} - 1) DIV {size} + 1)")))
+
+
+def _check_lengths(sheets: Sequence[Sheet], key: str) -> None:
+    if too_long := _any_longer_than(MAX_SHEET_ROWS - 1, sheets, key):
         raise SheetTooLongError(
             f"Sheet '{too_long['sheet']}' of {key} {too_long[key]} needs {too_long['count'] + 1:,} "
             f"rows with its header, but a sheet holds {MAX_SHEET_ROWS:,}."
         )
 
 
-def _spelt_rows(sheets: Sequence[Sheet], key: str) -> DataFrame:
-    """Each row's key, tab, XML and amount, with every workbook's rows together and in order."""
+def _spelt_rows(sheets: Sequence[Sheet], book: Sequence[str]) -> DataFrame:
+    """Each row's ``book``, tab, XML and amount, with every workbook's rows together and in order."""
     tasks = max(writer_count(sheet.rows) for sheet in sheets)
 
     def spelt(tab: int, sheet: Sheet) -> DataFrame:
-        in_order = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, sheet.order))
+        in_order = Window.partitionBy(*book).orderBy(*map(F.asc_nulls_last, sheet.order))
         return (
-            sheet.rows.repartition(tasks, key)
+            sheet.rows.repartition(tasks, *book)
             .withColumn("sheet_row", F.row_number().over(in_order) + 1)
             .select(
-                key,
+                *book,
                 F.lit(tab).alias("tab"),
                 "sheet_row",
-                xlsx.row_element(sheet.rows.drop(key).schema, F.col("sheet_row")).alias("element"),
+                xlsx.row_element(sheet.rows.drop(*book).schema, F.col("sheet_row")).alias("element"),
                 F.col(sheet.amount).cast("double").alias("amount"),
             )
         )
 
     rows = stack(spelt(*numbered) for numbered in enumerate(sheets))
-    together = rows.repartition(tasks, key) if len(sheets) > 1 else rows
-    return together.sortWithinPartitions(key, "tab", "sheet_row").drop("sheet_row")
+    together = rows.repartition(tasks, *book) if len(sheets) > 1 else rows
+    return together.sortWithinPartitions(*book, "tab", "sheet_row").drop("sheet_row")
 
 
 def _packed(rows: Iterable[tuple], headers: Sequence[tuple[str, list[str]]]) -> list[dict]:
@@ -102,7 +135,7 @@ def _packed(rows: Iterable[tuple], headers: Sequence[tuple[str, list[str]]]) ->
     def tallied(name: str, sheet_rows: Iterable[tuple]) -> Iterator[str]:
         entry = {"sheet": name, "data_rows": 0, "blank_amounts": 0, "total_amount": None}
         entries.append(entry)
-        for _, _, element, amount in sheet_rows:
+        for *_, element, amount in sheet_rows:
             entry["data_rows"] += 1
             if amount is None:
                 entry["blank_amounts"] += 1
@@ -110,7 +143,7 @@ def _packed(rows: Iterable[tuple], headers: Sequence[tuple[str, list[str]]]) ->
                 entry["total_amount"] = (entry["total_amount"] or 0.0) + amount
             yield element
 
-    by_tab = ((*headers[tab], sheet_rows) for tab, sheet_rows in groupby(rows, itemgetter(1)))
+    by_tab = ((*headers[tab], sheet_rows) for tab, sheet_rows in groupby(rows, itemgetter(-3)))
     archive = io.BytesIO()
     xlsx.write_workbook(archive, ((name, header, tallied(name, own)) for name, header, own in by_tab))
     entries[0]["archive"] = archive.getvalue()
