@@ -48,6 +48,26 @@ def require_columns_in_every_file(
             raise MissingColumnError(f"{source} lacks {', '.join(missing)} in {file}.")
 
 
+def column_counts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """For each ``file`` with rows at ``path`` and each ``column_name`` of ``schema``, what the one holds of the other.
+
+    That is the file's ``row_count``, the ``null_rows`` that a reader would see, and whether the column
+    ``is_absent``. Unlike the check, this reads every value. Only one row of counts per split is shuffled.
+    """
+
+    def counted(field: StructField) -> Column:
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count_if(F.isnull(field.name) | _is_marked(field)).alias("null_rows"),
+            (F.count_if(_is_marked(field)) > 0).alias("is_absent"),
+        )
+
+    marked = StructType(list(map(_marked, schema)))
+    by_file = spark.read.schema(marked).parquet(path).groupBy(F.col("_metadata.file_path").alias("address"))
+    counts = by_file.agg(F.count("*").alias("row_count"), F.array(*map(counted, marked)).alias("columns"))
+    return counts.select(storage.plain_path("address").alias("file"), "row_count", F.inline("columns"))
+
+
 def _incomplete_files(spark: SparkSession, folder: str, schema: StructType, only_files: Column | str) -> DataFrame:
     """For every row that ``folder`` holds in an incomplete file, that ``file`` and columns ``missing`` from it.
 
@@ -69,8 +89,12 @@ def _marked(field: StructField) -> StructField:
     return StructField(field.name, kind, metadata={_IF_ABSENT: _MARKERS[kind.simpleString()]})
 
 
+def _is_marked(field: StructField) -> Column:
+    return F.col(field.name) == F.expr(field.metadata[_IF_ABSENT])
+
+
 def _with_a_marker(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    lacks = {field.name: F.col(field.name) == F.expr(field.metadata[_IF_ABSENT]) for field in fields}
+    lacks = {field.name: _is_marked(field) for field in fields}
     missing = F.array_compact(F.array(*(F.when(is_marked, name) for name, is_marked in lacks.items())))
     file = storage.plain_path("_metadata.file_path")
     return rows.where(reduce(or_, lacks.values())).select(file.alias("file"), missing.alias("missing"))

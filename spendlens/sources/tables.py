@@ -57,6 +57,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def declared_schema(name: str) -> StructType:
+    """The columns that every file of a table must have."""
+    if name not in SCHEMAS:
+        raise ValueError(f"There is no input table {name}; they are {', '.join(SCHEMAS)}.")
+    return StructType.fromDDL(SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, only_files: Column | str = ALL_FILES) -> DataFrame:
     """A table in its declared schema. It fails, naming file and column, if any of its files lacks part of that.
 
@@ -81,7 +88,7 @@ def read_figures(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
 def _checked_table(
     spark: SparkSession, data_dir: str, name: str, only_files: Column | str = ALL_FILES, without: str | None = None
 ) -> DataFrame:
-    schema = StructType([field for field in StructType.fromDDL(SCHEMAS[name]) if field.name != without])
+    schema = StructType([field for field in declared_schema(name) if field.name != without])
     path = table_path(data_dir, name)
     table = spark.read.schema(schema).parquet(path).where(only_files).select(*schema.names)
     require_columns_in_every_file(spark, path, schema, f"Table {name}", only_files)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendlens.operators.frames import MissingColumnError
+from spendlens.plans.ingest.columns import audit_input_columns
 from spendlens.plans.ingest.loads import read_plan_workbooks
 from spendlens.plans.search.reports import search_account_from_workbooks
 from spendlens.plans.spend.landed import run_reports_from_files, spend_from_landed_files
@@ -69,6 +70,32 @@ def test_two_hundred_files_on_a_store_take_as_many_jobs_to_check_as_two(spark, t
     assert jobs_for(2) == jobs_for(200) == 1
 
 
+def test_the_audit_names_every_file_that_lacks_a_column_or_leaves_it_blank(spark, tmp_path, output_dir, address):
+    counts = {"sound": [5, None, 7], "padded 5%": [None, None], "short": [1], "also short": [1, 2], "no rows": []}
+    for advertiser_id, (name, values) in enumerate(counts.items()):
+        table = as_table("verification_daily", [{"billable_impressions": value} for value in values])
+        folder = tmp_path / "verification_daily.parquet" / f"advertiser_id={advertiser_id}"
+        folder.mkdir(parents=True)
+        lacking = ["advertiser_id", *["billable_impressions"] * name.endswith("short")]
+        pq.write_table(table.drop_columns(lacking), folder / name)
+
+    audit = audit_input_columns(spark, address(tmp_path), output_dir, tables=["verification_daily"] * 2)
+    assert_rows(
+        audit.where("column_name IN ('advertiser_id', 'billable_impressions', 'placement')").drop("table_name"),
+        [("advertiser_id", 8, 0, 4, 0, 0), ("billable_impressions", 8, 6, 1, 1, 2), ("placement", 8, 8, 0, 4, 0)],
+    )
+    files = spark.read.parquet(str(output_dir / "audit_input_columns/file_columns"))
+    assert_rows(
+        files.where("column_name = 'billable_impressions'").selectExpr("substring_index(file, '/', -1)", "status"),
+        [("sound", "filled"), ("padded 5%", "blank"), ("short", "absent"), ("also short", "absent")],
+    )
+
+
+def test_the_audit_refuses_an_unknown_table(spark, empty_dir):
+    with pytest.raises(ValueError, match="no input table mistyped"):
+        audit_input_columns(spark, empty_dir, tables=["mistyped"])
+
+
 def leave_only_the_footer(data_dir, name: str) -> None:
     (file,) = (data_dir / f"{name}.parquet").iterdir()
     body = file.read_bytes()
