@@ -1,7 +1,9 @@
 """Find and collapse the stretches in which a text repeats itself over and over, as stuck generators and spam do."""
 
+import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ _FOUND = """
     doc_id bigint, n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>,
     collapsed binary"""
 _TEXT_PER_STEP = 1 << 19
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = re.compile(rb"\s*+\S+|\s+")
 
 
 def find_periodic_runs(docs: DataFrame, least_words: int = 6, least_repeats: int = REPEATS) -> DataFrame:
@@ -31,13 +35,33 @@ def find_periodic_runs(docs: DataFrame, least_words: int = 6, least_repeats: int
     length is searched whole, in time proportional to its words times their logarithm. Rows with a null
     or repeated id each get their row.
     """
-    if least_repeats < REPEATS:
-        raise ValueError(f"least_repeats must be at least {REPEATS}.")
+    _check_repeats(least_repeats)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("body"))
     found = texts.mapInArrow(partial(_searched, least_words, least_repeats), _FOUND)
     return found.withColumn("collapsed", F.col("collapsed").cast("string"))
 
 
+def collapse_periodic_runs(docs: DataFrame, least_words: int = 6, least_repeats: int = REPEATS) -> DataFrame:
+    """All rows and columns, with each run of :func:`find_periodic_runs` cut down to its first period.
+
+    A word goes together with the white space before it, and all other white space stays. So lines and
+    indents survive, and a text without a run, also a null or empty one, stays as it is. Texts of
+    any length are searched whole, repeated rows each stay, and nothing is shuffled.
+    """
+    _check_repeats(least_repeats)
+
+    @F.arrow_udf("binary")
+    def shortened(bodies: pa.Array) -> pa.Array:
+        rows = pa.record_batch({"doc_id": np.arange(len(bodies)), "body": bodies})
+        found = (runs for batch in _searched(least_words, least_repeats, iter([rows])) for runs in batch["runs"])
+        return pa.array(
+            [_without_repeats(body.as_py(), runs.values) if len(runs) else None for body, runs in zip(bodies, found)],
+            pa.binary(),
+        )
+
+    return docs.withColumn("text", F.coalesce(shortened(text_bytes()).cast("string"), "text"))
+
+
 def strongest_run(runs: Column) -> Column:
     """Of ``runs``, the first with the exactly greatest length over period; null if there is none."""
 
@@ -47,6 +71,17 @@ def strongest_run(runs: Column) -> Column:
     return F.aggregate(runs, F.get(runs, 0), stronger)
 
 
+def _check_repeats(least_repeats: int) -> None:
+    if least_repeats < REPEATS:
+        raise ValueError(f"least_repeats must be at least {REPEATS}.")
+
+
+def _without_repeats(body: bytes, runs: pa.StructArray) -> bytes:
+    pieces = _SPACED_WORD.findall(body)
+    start, length, period = (field.to_numpy() for field in runs.flatten())
+    return b"".join(compress(pieces, ~covered(start + period, start + length, len(pieces))))
+
+
 def _searched(least_words: int, least_repeats: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, "body", _TEXT_PER_STEP):
         words, offsets = split_words(batch["body"])

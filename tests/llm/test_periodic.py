@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendlens.llm.batches import mixed
-from spendlens.llm.periodic import find_periodic_runs
+from spendlens.llm.periodic import collapse_periodic_runs, find_periodic_runs
 from spendlens.llm.queries import periodic_run_report, periodic_runs
 from spendlens.llm.synchronising import find_runs, synchronising_set
 from tests.llm.corpora import documents, in_any_order, prose, stored_table, with_odd_rows
@@ -98,6 +98,26 @@ def test_runs_and_collapsed_texts_equal_brute_force(spark, rows, limits):
     assert in_any_order(as_tuples) == in_any_order(expected)
 
 
+def test_collapsing_keeps_the_words_of_brute_force_and_leaves_other_texts_and_columns_alone(spark, rows):
+    docs = documents(spark, rows)
+    for before, after in zip(docs.collect(), collapse_periodic_runs(docs).collect(), strict=True):
+        words = plain_words(before.text)
+        runs = plain_runs(words)
+        assert " ".join(plain_words(after.text)) == plain_collapse(words, runs)
+        assert (after.doc_id, after[2:]) == (before.doc_id, before[2:]) and (runs or after.text == before.text)
+    assert collapse_periodic_runs(documents(spark, [])).collect() == []
+
+
+def test_collapsing_keeps_lines_and_indents(spark):
+    cases = {
+        "Title\n\n" + "  buy now\n" * 5 + "\tThe end \n": "Title\n\n  buy now\n\tThe end \n",
+        " " + "é " * 9 + "\r\n": " é \r\n",
+        "one two\n" * 4 + "one\nthree": "one two\nthree",
+    }
+    collapsed = collapse_periodic_runs(documents(spark, enumerate(cases))).collect()
+    assert [row.text for row in collapsed] == list(cases.values())
+
+
 def test_a_period_of_a_hundred_thousand_words_is_found(spark):
     unit = prose(Random(32), 100_000)
     (row,) = find_periodic_runs(documents(spark, [(1, " ".join(["first", *[unit] * 4, "last"]))])).collect()
@@ -112,6 +132,7 @@ def test_the_report_equals_brute_force_on_odd_rows_and_on_a_stored_corpus(spark,
         assert in_any_order(report.collect()) == in_any_order(expected)
 
 
-def test_fewer_than_four_repeats_are_refused(spark):
+@pytest.mark.parametrize("operator", [find_periodic_runs, collapse_periodic_runs])
+def test_fewer_than_four_repeats_are_refused(spark, operator):
     with pytest.raises(ValueError, match="least_repeats"):
-        find_periodic_runs(documents(spark, []), least_repeats=3)
+        operator(documents(spark, []), least_repeats=3)
