@@ -11,12 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import bounded_ranges, flat_bytes, offsets_of, ragged_range
 from spendlens.llm.corpus import text_bytes
 from spendlens.llm.crf import Crf, train_crf
+from spendlens.llm.model_files import load_arrays, save_arrays
 from spendlens.llm.personal_patterns import PATTERN_KINDS, Span, pattern_spans
 from spendlens.llm.word_shapes import Tokens, attribute_count, character_classes, tokenise
 
@@ -59,6 +60,16 @@ class Tagger(NamedTuple):
                     found[row].append(Span(self.kinds[kind], origin + start, origin + end))
         return found
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tagger to a new ``path``, so that jobs can use it without access to the labelled texts."""
+        save_arrays(spark, path, "tagger", dict(zip(self._fields[:-1], self)) | self.crf._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Tagger":
+        """The tagger that was saved at ``path``."""
+        arrays = load_arrays(spark, path, "tagger")
+        return cls(arrays["kinds"].tolist(), arrays["classes"], arrays["cues"], Crf(*map(arrays.get, Crf._fields)))
+
     def _decoded(self, tokens: Tokens) -> Iterator[tuple[int, int, int, int]]:
         labels = self.crf.decode(tokens.sequences(self.cues))
         inside = np.flatnonzero(labels)
@@ -75,8 +86,7 @@ def train_tagger(labelled: DataFrame, most_examples: int = 5000, longest_example
     from those of at most ``longest_example`` characters. Repeated rows count once. Null texts and
     spans with a null field are ignored, and without any span the tagger finds nothing.
     """
-    spans = F.filter("spans", lambda span: span.kind.isNotNull() & (span.start < span.end))
-    usable = labelled.where(F.length("text") <= longest_example).select("text", spans.alias("spans")).distinct()
+    usable = labelled.where(F.length("text") <= longest_example).select("text", _usable_spans()).distinct()
     examples = usable.orderBy(F.xxhash64("text", "spans")).take(most_examples)
     kinds = sorted({span.kind for example in examples for span in example.spans or ()})
     classes = character_classes()
@@ -113,6 +123,39 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("text", F.coalesce(_per_text(docs, tagger, _redacted, "string", pa.string()), "text"))
 
 
+def score_personal_data(labelled: DataFrame, tagger: Tagger) -> DataFrame:
+    """How well :func:`find_personal_data` does on ``labelled`` texts, which should be others than it learnt from.
+
+    For each ``kind``: how many spans are ``labelled``, are ``found``, and are both to the character
+    (``right``), with ``precision`` and ``recall``, which are null without a span to divide by. The table
+    and its texts may be of any size, and only spans are shuffled. Null texts and spans with a null
+    field are ignored, and a repeated text counts once, with all its labels.
+    """
+
+    def listed(spans: str) -> Column:
+        side = F.lit(spans).alias("side")
+        return F.transform(spans, lambda span: F.struct(*(span[part].alias(part) for part in Span._fields), side))
+
+    texts = labelled.where(F.col("text").isNotNull())
+    found = _per_text(texts, tagger, lambda _, spans: spans, _SPANS, _ARROW_SPANS)
+    both = texts.select(F.unhex(F.md5("text")).alias("text_key"), _usable_spans(), found.alias("found"))
+    spans = both.select("text_key", F.inline(F.concat(F.coalesce(listed("spans"), F.array()), listed("found"))))
+    judged = spans.groupBy("text_key", *Span._fields).agg(
+        F.expr("bool_or(side = 'spans') AS is_labelled"), F.expr("bool_or(side = 'found') AS is_found")
+    )
+    counts = judged.groupBy("kind").agg(
+        F.count_if("is_labelled").alias("labelled"),
+        F.count_if("is_found").alias("found"),
+        F.count_if(F.expr("is_labelled AND is_found")).alias("right"),
+    )
+    shares = {"precision": F.try_divide("right", "found"), "recall": F.try_divide("right", "labelled")}
+    return counts.withColumns(shares)
+
+
+def _usable_spans() -> Column:
+    return F.filter("spans", lambda span: span.kind.isNotNull() & (span.start < span.end)).alias("spans")
+
+
 def _labels(tokens: Tokens, spans_by_text: Sequence[Sequence[Span]], kinds: list[str]) -> np.ndarray:
     labels, (text, _) = np.zeros(len(tokens.start), np.intp), ragged_range(tokens.counts)
     for number, spans in enumerate(spans_by_text):

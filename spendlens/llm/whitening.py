@@ -14,11 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.corpus import stored
 from spendlens.llm.davidson import leading_eigenpairs, precision
+from spendlens.llm.model_files import load_arrays, save_arrays
 
 _NUMBERS_PER_STEP = 1 << 20
 
@@ -47,6 +48,16 @@ class Whitening(NamedTuple):
         """Each row's coordinates along the components, in standard deviations."""
         return _centred(vectors, self.mean) @ (self.components / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new ``path``, so that later vectors can be whitened into the same space."""
+        save_arrays(spark, path, "whitening", self._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that was saved at ``path``."""
+        arrays = load_arrays(spark, path, "whitening")
+        return cls(**{name: array if array.ndim else array.item() for name, array in arrays.items()})
+
 
 def fit_whitening(vectors: DataFrame, components: int = 16) -> Whitening:
     """Fit up to ``components`` principal components to all usable vectors, each distinct one counting once.

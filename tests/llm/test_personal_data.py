@@ -9,11 +9,17 @@ import numpy as np
 import pytest
 
 from spendlens.llm.crf import Crf, Sequences
-from spendlens.llm.personal_data import find_personal_data, redact_personal_data, train_tagger
+from spendlens.llm.personal_data import (
+    Tagger,
+    find_personal_data,
+    redact_personal_data,
+    score_personal_data,
+    train_tagger,
+)
 from spendlens.llm.personal_examples import LABELLED, made_up_example, starter_examples
 from spendlens.llm.personal_patterns import pattern_spans
 from spendlens.llm.queries import personal_data
-from tests.llm.corpora import documents, in_any_order, prose, stored_table, with_odd_rows
+from tests.llm.corpora import documents, in_any_order, prose, stored_table, table, with_odd_rows
 
 
 def digits_of(text: str) -> list[int]:
@@ -155,6 +161,32 @@ def test_a_tagger_learns_the_kinds_of_any_labelled_table_and_none_from_an_empty_
     assert train_tagger(spark.createDataFrame([], LABELLED)).tag(["Dr. Vantreight", " "]) == [[], []]
 
 
+def test_scores_equal_a_comparison_of_sets_on_held_out_and_odd_rows(spark, tagger):
+    random = Random(45)
+    examples = [made_up_example(random) for _ in range(300)] + [("a badge", [("badge", 2, 7)]), ("at 10.0.0.1", [])]
+    odd = [(None, [("name", 0, 1)]), ("", None), ("at 10.0.0.1", None), ("nil", [None, (None, 0, 2), ("ip", None, 2)])]
+    labelled = {(text, *span) for text, spans in examples for span in spans}
+    located = find_personal_data(documents(spark, enumerate(text for text, _ in examples)), tagger).collect()
+    found = {(examples[row.doc_id][0], *span[:3]) for row in located for span in row.spans}
+
+    def plain_score(kind: str) -> tuple:
+        wanted, got, right = (sum(span[1] == kind for span in spans) for spans in (labelled, found, labelled & found))
+        return kind, wanted, got, right, right / got if got else None, right / wanted if wanted else None
+
+    scores = score_personal_data(table(spark, LABELLED, [*examples, *examples[:20], *odd]), tagger)
+    assert in_any_order(scores.collect()) == in_any_order(map(plain_score, {span[1] for span in labelled | found}))
+    assert score_personal_data(table(spark, LABELLED, []), tagger).collect() == []
+
+
+def test_a_saved_tagger_finds_the_same_spans_and_no_other_table_passes_for_one(spark, tagger, tmp_path, on_store):
+    tagger.save(spark, on_store(tmp_path / "tagger"))
+    docs, loaded = documents(spark, enumerate(SENTENCES)), Tagger.load(spark, on_store(tmp_path / "tagger"))
+    assert find_personal_data(docs, loaded).collect() == find_personal_data(docs, tagger).collect()
+    spark.range(1).write.parquet(str(tmp_path / "other"))
+    with pytest.raises(ValueError, match="holds no tagger"):
+        Tagger.load(spark, tmp_path / "other")
+
+
 def test_the_report_on_a_stored_corpus_equals_plain_matching_and_leaves_clean_texts_alone(spark, sample_dir):
     report = {row.doc_id: row for row in personal_data(spark, sample_dir).collect()}
     false_alarms = 0

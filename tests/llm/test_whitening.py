@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from spendlens.llm.davidson import NotConvergedError, leading_eigenpairs, minres
 from spendlens.llm.queries import embedding_whitening, whitening_report
-from spendlens.llm.whitening import fit_whitening, whiten
+from spendlens.llm.whitening import Whitening, fit_whitening, whiten
 from tests.llm.corpora import stored_table, table
 
 SPECTRA = {
@@ -87,6 +88,19 @@ def test_directions_without_variance_are_left_out(spark, points, coordinates):
     assert sorted((row.vec_id, row.component, round(row.whitened, 12)) for row in report) == coordinates
 
 
+def test_a_saved_model_puts_later_vectors_into_the_same_space_and_is_never_overwritten(spark, tmp_path, on_store):
+    fitted, later = np.split(1e9 + np.random.default_rng(4).integers(-40, 40, (60, 4)) * [1, 2, 3, 4], [50])
+    model, path = fit_whitening(vectors(spark, enumerate(fitted.tolist())), 3), on_store(tmp_path / "model")
+    model.save(spark, path)
+    loaded = Whitening.load(spark, path)
+    assert all(map(np.array_equal, loaded, model)) and isinstance(loaded.count, int)
+
+    found = [row.whitened for row in whiten(vectors(spark, enumerate(later.tolist())), loaded).collect()]
+    assert np.abs(found - dense_whitening(fitted, later, 3)[0]).max() < 1e-10
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        model.save(spark, path)
+
+
 def test_the_report_on_stored_embeddings_equals_a_dense_decomposition(spark, sample_dir):
     matrix = np.array([vector for _, vector in sorted(stored_table(sample_dir, "embeddings", "vec_id", "embedding"))])
     expected, explained = dense_whitening(np.unique(matrix, axis=0), matrix, 16)
