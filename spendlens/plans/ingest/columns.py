@@ -19,7 +19,7 @@ REPORT_INPUTS = ("advertisers", *SPEND_INPUTS, *SEARCH_FEEDS, "campaign_tactics"
 ABSENT, BLANK, FILLED = "absent", "blank", "filled"
 
 
-def file_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _file_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Each declared column in each file of a table, with its counts and the ``status`` absent, blank or filled."""
     status = F.when(F.col("is_absent"), ABSENT).when(F.expr("null_rows = row_count"), BLANK).otherwise(FILLED)
     return column_counts(spark, table_path(data_dir, name), declared_schema(name)).select(
@@ -35,7 +35,7 @@ def audit_input_columns(
     ``tables`` are by default all that the spend and search reports read. Files without rows are not
     counted. Writes ``file_columns``, in which ``status=absent`` and ``status=blank`` name the files to fetch again.
     """
-    counts = stack(file_columns(spark, data_dir, name) for name in dict.fromkeys(tables or REPORT_INPUTS))
+    counts = stack(_file_columns(spark, data_dir, name) for name in dict.fromkeys(tables or REPORT_INPUTS))
     stored = write_table(counts, job_folder(spark, output_dir, "audit_input_columns"), "file_columns", ["status"])
     return stored.groupBy("table_name", "column_name").agg(
         F.sum("row_count").alias("row_count"),
