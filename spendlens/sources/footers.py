@@ -41,7 +41,7 @@ def require_columns_in_every_file(
     if storage.is_folder(spark, path):
         faults = _incomplete_files(spark, path, schema, only_files).orderBy("file").take(1)
     else:
-        present = spark.read.parquet(path).columns
+        present = storage.parquet_columns(spark, path)
         faults = [(path, [name for name in schema.names if name not in present])]
     for file, missing in faults:
         if missing:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,15 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """The columns of a single Parquet file, from its footer. Inferring its schema would take a Spark job."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths below ``folder`` that match a glob ``pattern``."""
     literally = "".join(f"\\{character}" if character in "[]{}*?\\" else character for character in folder)

@@ -70,6 +70,17 @@ def test_two_hundred_files_on_a_store_take_as_many_jobs_to_check_as_two(spark, t
     assert jobs_for(2) == jobs_for(200) == 1
 
 
+def test_a_table_of_one_file_is_checked_without_a_job_even_if_it_has_no_rows(spark, tmp_path, address):
+    data_dir = address(write_tables(tmp_path / "all 100%"))
+    pq.write_table(as_table("plan_lines", []).drop_columns("rate"), next(tmp_path.glob("*/plan_lines.parquet")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", data_dir)
+    read_table(spark, data_dir, "verification_daily")
+    with pytest.raises(MissingColumnError, match="plan_lines lacks rate in .*plan_lines.parquet"):
+        read_table(spark, data_dir, "plan_lines")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(data_dir)
+
+
 def test_the_audit_names_every_file_that_lacks_a_column_or_leaves_it_blank(spark, tmp_path, output_dir, address):
     counts = {"sound": [5, None, 7], "padded 5%": [None, None], "short": [1], "also short": [1, 2], "no rows": []}
     for advertiser_id, (name, values) in enumerate(counts.items()):
