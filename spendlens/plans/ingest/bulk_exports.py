@@ -9,25 +9,48 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.measures import sums
+from spendlens.functions.measures import sums, totals
 from spendlens.operators.delivery import AD_SERVER, MEASURES, VERIFICATION
 from spendlens.operators.frames import stack
-from spendlens.operators.joins import salt_counts, salted_join
+from spendlens.operators.joins import can_broadcast, salt_counts, salted_join
 from spendlens.sinks.tables import CLEAN, write_table, write_with_quarantine
 from spendlens.sources import ad_server_reports, verification_files
 from spendlens.sources.inbox import Inbox
 from spendlens.workspace import concurrently, job_folder
 
+_EXPORT = ("feed", "advertiser_id")
+
 
 def control_totals(rows: DataFrame) -> DataFrame:
     """Per ``feed``, advertiser and day: how many lines there are, where they stand, and what they add up to."""
-    placement = F.nullif("placement", F.lit(verification_files.MISSING))
-    return rows.groupBy("feed", "advertiser_id", "report_date").agg(
-        F.count("*").alias("row_count"),
-        F.min("line_no").cast("bigint").alias("first_line"),
-        F.max("line_no").cast("bigint").alias("last_line"),
-        F.count_distinct(placement).alias("placements"),
-        *sums(*MEASURES),
+    lines = rows.select(*_EXPORT, "report_date", "line_no", *MEASURES, F.lit(1).alias("row_count"))
+    placements = _placement_days(rows).withColumn("placements", F.lit(1))
+    return (
+        stack([lines, placements], pad=True)
+        .groupBy(*_EXPORT, "report_date")
+        .agg(
+            *totals("row_count"),
+            F.min("line_no").cast("bigint").alias("first_line"),
+            F.max("line_no").cast("bigint").alias("last_line"),
+            *totals("placements"),
+            *sums(*MEASURES),
+        )
+    )
+
+
+def _placement_days(rows: DataFrame) -> DataFrame:
+    """A row for each distinct named placement of each export and ``report_date``, the null date included.
+
+    Days travel as the bits of one number, so a long name crosses the shuffle once for 64 days instead of daily.
+    """
+    named = rows.where(F.col("placement") != verification_files.MISSING)
+    blocks = named.groupBy(*_EXPORT, "placement", F.expr("shiftright(unix_date(report_date), 6)").alias("block")).agg(
+        F.expr("bit_or(shiftleft(1L, coalesce(unix_date(report_date) & 63, 0))) AS days")
+    )
+    return (
+        blocks.withColumn("day", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(days, day) = 1")
+        .selectExpr(*_EXPORT, "date_from_unix_date(block * 64 + day) AS report_date")
     )
 
 
@@ -66,6 +89,9 @@ def load_bulk_exports(
 def _with_file_faults(lines: DataFrame, checks: DataFrame) -> DataFrame:
     """Give each sound line of a file that failed its check the file's status as its ``reason``."""
     failed = checks.where("status <> 'ok'").select("file_id", "status")
-    salts = salt_counts(checks, ["file_id"], weight=F.col("good_rows") + F.col("damaged_rows"))
-    judged = salted_join(lines, failed, ["file_id"], ["line_no"], "left", salts=salts)
+    if can_broadcast(failed):
+        judged = lines.join(F.broadcast(failed), "file_id", "left")
+    else:
+        salts = salt_counts(checks, ["file_id"], weight=F.col("good_rows") + F.col("damaged_rows"))
+        judged = salted_join(lines, failed, ["file_id"], ["line_no"], "left", salts=salts)
     return judged.withColumn("reason", F.coalesce("reason", "status"))

@@ -6,21 +6,26 @@ import gzip
 import io
 import json
 from collections import defaultdict
+from datetime import timedelta
+from functools import partial
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.plans.ingest.bulk_exports import load_bulk_exports
+from spendlens.plans.ingest.bulk_exports import control_totals, load_bulk_exports
 from spendlens.plans.ingest.catalog import catalogued, report_coverage_gaps, report_file_catalog
+from spendlens.sinks import tables
 from spendlens.sources import csv_splits
 from spendlens.sources.ad_server_reports import WholeDownloads, report_lines
 from spendlens.sources.inbox import ALIASES_FILE, Inbox
 from spendlens.sources.landed import read_landed
 from spendlens.sources.verification_files import verification_lines
 from spendlens.streaming.ingest import stream_report_ingest
+from spendlens.workspace import concurrently
 from tests.comparison import assert_rows
 from tests.inputs import day, land, stored_rows
+from tests.plans import output_rows, plan_text
 from tests.test_scale import AS_ON_A_CLUSTER, share_of_largest_task
 
 MARK = "\N{BYTE ORDER MARK}"
@@ -197,3 +202,39 @@ def test_a_rerun_replaces_the_loaded_tables(spark, tmp_path, output_dir):
         load_bulk_exports(spark, land(tmp_path / "exports", files), output_dir)
     stored = spark.read.parquet(str(output_dir / "load_bulk_exports/ad_server"))
     assert_rows(stored.select("outcome", "file_name", "line_no", "impressions"), [("clean", "a.csv", 12, 8)])
+
+
+def test_lines_are_not_shuffled_to_meet_a_short_outline(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    lines = Inbox(spark, land(tmp_path, {"report_files/7/all.csv": export(history(50))})).report_lines()
+    assert "Exchange hashpartitioning" not in plan_text(lines)
+
+
+def test_placements_are_counted_without_shuffling_each_name_for_each_day(spark):
+    rows = spark.range(0, 131 * 50, 1, 1).selectExpr(
+        "'ad_server' AS feed",
+        "1L AS advertiser_id",
+        "IF(id < 50, NULL, date_from_unix_date(int(id DIV 50) - 66)) AS report_date",
+        "id AS line_no",
+        "CASE id % 50 WHEN 0 THEN 'NA' WHEN 1 THEN NULL ELSE string(id % 50 DIV 2) END AS placement",
+        *(f"1L AS {name}" for name in ("impressions", "clicks", "video_completions", "billable_impressions")),
+    )
+    totals = control_totals(rows)
+    dates = [None, *(day("1970-01-01") + timedelta(number) for number in range(-65, 65))]
+    expected = {("ad_server", 1, date, 50, 50 * n, 50 * n + 49, 24, 50, 50, 50, 50) for n, date in enumerate(dates)}
+    assert sorted(map(tuple, totals.collect()), key=repr) == sorted(expected, key=repr)
+    assert max(output_rows(totals, "HashAggregate")) < 1000
+
+
+def test_overlapping_writes_keep_both_outcomes_open_and_leave_the_session_as_it_was(spark, output_dir, monkeypatch):
+    def watched(*arguments):
+        stored = write_table(*arguments)
+        open_files.append(int(spark.conf.get(setting)))
+        return stored
+
+    setting, open_files, write_table = "spark.sql.maxConcurrentOutputFileWriters", [], tables.write_table
+    monkeypatch.setattr(tables, "write_table", watched)
+    split = partial(tables.write_with_quarantine, spark.range(0, 4, 1, 1), F.expr("id % 2 = 0"), str(output_dir))
+    for stored in concurrently(spark, [partial(split, name) for name in "abc"]):
+        assert_rows(stored, [(0, "clean"), (1, "quarantined"), (2, "clean"), (3, "quarantined")])
+    assert min(open_files) > 2 and spark.conf.get(setting) == "0"
