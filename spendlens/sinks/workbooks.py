@@ -2,7 +2,7 @@
 
 Spark groups, sorts and spells out the rows, and executors pack them into the files. A workbook has
 to come from one task, so a report that is too long for one is either refused or cut into volumes, which
-many tasks write. Both bound what any task receives.
+many tasks write. There are more tasks the more rows there are, which bounds what any of them receives.
 """
 
 import io
@@ -12,7 +12,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,8 @@ from spendlens.sinks.tables import writer_count
 
 MAX_SHEET_ROWS = 1_048_576
 ROWS_PER_VOLUME = 1_000_000
+# A task sorts its rows spelt out as XML, at up to a kilobyte each.
+_ROWS_PER_TASK = 150_000
 _VOLUME = "sheet_volume"
 _ENTRY = "sheet string, data_rows bigint, blank_amounts bigint, total_amount double, name string, archive binary"
 
@@ -42,6 +44,14 @@ class Sheet(NamedTuple):
     amount: str
 
 
+class _Extent(NamedTuple):
+    """A sheet's rows over all workbooks, the most that any one key has, and that key."""
+
+    rows: int = 0
+    longest: int = 0
+    longest_key: int | None = None
+
+
 def write_workbooks(
     sheets: Sequence[Sheet],
     folder: str,
@@ -68,13 +78,17 @@ def write_workbooks(
             file = dict(zip((key, "volume"), book), name=_file_name(key, *book))
             yield pa.RecordBatch.from_pylist([file | entry for entry in _packed(own_rows, headers)], arrow_schema)
 
+    if rows_per_volume is not None:
+        _check_volumes(rows_per_volume, keep_others)
+    extents = _extents(sheets, key)
+    by_rows = sum(extent.rows for extent in extents) // _ROWS_PER_TASK + 1
+    tasks = max(by_rows, *(writer_count(sheet.rows) for sheet in sheets))
     if rows_per_volume is None:
-        _check_lengths(sheets, key)
-        spelt = _spelt_rows(sheets, [key])
-    elif keep_others:
-        raise ValueError("Volumes cannot go beside earlier workbooks: a report that shrank would keep its last ones.")
+        _check_lengths(sheets, extents, key)
+        spelt = _spelt_rows(sheets, [key], tasks)
     else:
-        spelt = _spelt_rows([_in_volumes(sheet, key, rows_per_volume) for sheet in sheets], [key, _VOLUME])
+        volumes = [_in_volumes(sheet, extent, key, rows_per_volume, tasks) for sheet, extent in zip(sheets, extents)]
+        spelt = _spelt_rows(volumes, [key, _VOLUME], tasks)
     return write_archives(spelt.mapInArrow(pack, schema), f"{folder}/workbooks", keep_others)
 
 
@@ -82,37 +96,46 @@ def _file_name(key: str, value: int | None, volume: int = 1) -> str:
     return f"{key}={value}.xlsx" if volume == 1 else f"{key}={value}.volume-{volume}.xlsx"
 
 
-def _any_longer_than(most_rows: int, sheets: Sequence[Sheet], key: str) -> Row | None:
-    rows = stack(sheet.rows.select(key, F.lit(sheet.name).alias("sheet")) for sheet in sheets)
-    return rows.groupBy(key, "sheet").count().where(F.col("count") > most_rows).first()
+def _extents(sheets: Sequence[Sheet], key: str) -> list[_Extent]:
+    rows = stack(sheet.rows.select(key, F.lit(tab).alias("tab")) for tab, sheet in enumerate(sheets))
+    by_tab = rows.groupBy(key, "tab").count().groupBy("tab").agg(F.sum("count"), F.max("count"), F.max_by(key, "count"))
+    found = {tab: _Extent(*figures) for tab, *figures in by_tab.collect()}
+    return [found.get(tab, _Extent()) for tab in range(len(sheets))]
 
 
-def _in_volumes(sheet: Sheet, key: str, size: int) -> Sheet:
+def _in_volumes(sheet: Sheet, extent: _Extent, key: str, size: int, tasks: int) -> Sheet:
     """The sheet with each row's volume. Numbering rows costs a shuffle, which is spared if all fit their first."""
-    if not 0 < size < MAX_SHEET_ROWS:
-        raise ValueError(f"rows_per_volume must be between 1 and {MAX_SHEET_ROWS - 1:,}.")
-    if not _any_longer_than(size, [sheet], key):
+    if extent.longest <= size:
         return sheet._replace(rows=sheet.rows.withColumn(_VOLUME, F.lit(1)))
-    placed = with_places(sheet.rows, [key], sheet.order, _VOLUME)
+    placed = with_places(sheet.rows, [key], sheet.order, _VOLUME, tasks)
     return sheet._replace(rows=placed.withColumn(_VOLUME, F.expr(f"int(({_VOLUME} - 1) DIV {size} + 1)")))
 
 
-def _check_lengths(sheets: Sequence[Sheet], key: str) -> None:
-    if too_long := _any_longer_than(MAX_SHEET_ROWS - 1, sheets, key):
-        raise SheetTooLongError(
-            f"Sheet '{too_long['sheet']}' of {key} {too_long[key]} needs {too_long['count'] + 1:,} "
-            f"rows with its header, but a sheet holds {MAX_SHEET_ROWS:,}."
-        )
+def _check_volumes(size: int, keep_others: bool) -> None:
+    if keep_others:
+        raise ValueError("Volumes cannot go beside earlier workbooks: a report that shrank would keep its last ones.")
+    if not 0 < size < MAX_SHEET_ROWS:
+        raise ValueError(f"rows_per_volume must be between 1 and {MAX_SHEET_ROWS - 1:,}.")
+
+
+def _check_lengths(sheets: Sequence[Sheet], extents: Sequence[_Extent], key: str) -> None:
+    for sheet, extent in zip(sheets, extents):
+        if extent.longest >= MAX_SHEET_ROWS:
+            raise SheetTooLongError(
+                f"Sheet '{sheet.name}' of {key} {extent.longest_key} needs {extent.longest + 1:,} "
+                f"rows with its header, but a sheet holds {MAX_SHEET_ROWS:,}."
+            )
 
 
-def _spelt_rows(sheets: Sequence[Sheet], book: Sequence[str]) -> DataFrame:
+def _spelt_rows(sheets: Sequence[Sheet], book: Sequence[str], tasks: int) -> DataFrame:
     """Each row's ``book``, tab, XML and amount, with every workbook's rows together and in order."""
-    tasks = max(writer_count(sheet.rows) for sheet in sheets)
 
     def spelt(tab: int, sheet: Sheet) -> DataFrame:
-        in_order = Window.partitionBy(*book).orderBy(*map(F.asc_nulls_last, sheet.order))
+        # Dealt by ``book`` itself, rows whose volume is a constant would be shuffled again, into fewer tasks.
+        in_order = Window.partitionBy("book_hash", *book).orderBy(*map(F.asc_nulls_last, sheet.order))
         return (
-            sheet.rows.repartition(tasks, *book)
+            sheet.rows.withColumn("book_hash", F.xxhash64(*book))
+            .repartition(tasks, "book_hash")
             .withColumn("sheet_row", F.row_number().over(in_order) + 1)
             .select(
                 *book,

@@ -6,11 +6,13 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.definitions import statement
 from spendlens.operators import running
 from spendlens.operators.running import with_places
 from spendlens.plans.spend.ledger import export_ledger_volumes
+from spendlens.sinks import workbooks
 from spendlens.sinks.workbooks import MAX_SHEET_ROWS, Sheet, write_workbooks
 from tests.comparison import assert_matches_sql, assert_rows, defined_rows
 from tests.test_files import assert_sheet_holds, in_report_order, sheet_records
@@ -101,3 +103,14 @@ def test_the_volumes_of_a_ledger_hold_all_of_it_in_order(spark, awkward_dir, out
     assert len(volumes) == largest.volume > 1
     for number, volume in enumerate(volumes):
         assert_sheet_holds(volume["ledger"], in_report_order(rows, "line_id")[150 * number :][:150])
+
+
+@pytest.mark.parametrize("rows_per_volume", [None, 3])
+def test_more_rows_are_packed_by_more_tasks(spark, output_dir, monkeypatch, rows_per_volume):
+    monkeypatch.setattr(workbooks, "_ROWS_PER_TASK", 100)
+    size = 400 * spark.sparkContext.defaultParallelism
+    sheet = Sheet("spend", spark.range(size).selectExpr("id DIV 4 AS advertiser_id", "id"), ["id"], "id")
+    manifest = write_workbooks([sheet], output_dir, rows_per_volume=rows_per_volume)
+    # Each task writes one file of the manifest.
+    by_task = [rows for _, rows in manifest.groupBy(F.input_file_name()).sum("data_rows").collect()]
+    assert sum(by_task) == size and max(by_task) < 200
