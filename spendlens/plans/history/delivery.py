@@ -9,6 +9,7 @@ from spendlens.functions.names import code_of
 from spendlens.operators.batches import with_landed_month
 from spendlens.operators.days import packed_days, unpacked_days
 from spendlens.operators.delivery import CODE, attributable, served_rows
+from spendlens.operators.sieve import split_lone
 from spendlens.operators.versions import greatest_version
 from spendlens.sinks.file_ledger import SOURCE_ID, FileLedger, source_id
 from spendlens.sinks.incremental import MergedTable
@@ -26,7 +27,9 @@ _STORED = """
 
 def newest_delivery(rows: DataFrame) -> DataFrame:
     """The last version to land of each site's placement day, and when its first version landed."""
-    return greatest_version(rows, _ROW_KEY, _PRECEDENCE, first_landed_at=F.min("first_landed_at"))
+    lone, restated = split_lone(rows, _ROW_KEY)
+    newest = greatest_version(restated, _ROW_KEY, _PRECEDENCE, first_landed_at=F.min("first_landed_at"))
+    return lone.unionByName(newest)
 
 
 def upsert_restated_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

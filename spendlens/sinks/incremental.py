@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from spendlens import storage
 from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches
-from spendlens.sinks.tables import write_table
+from spendlens.sinks.tables import write_few_partitions, write_table
 
 # Layers of a merged table are folded when this many are of about one size.
 _LAYERS_PER_FOLD = 6
@@ -142,7 +142,7 @@ class MergedTable:
         pending = [batch for batch in monthly_batches(arrivals) if batch.name not in applied]
         if not pending:
             return
-        incoming = write_table(arrivals.where(landed_in(pending)), self.folder, "incoming", [LANDED_MONTH])
+        incoming = write_few_partitions(arrivals.where(landed_in(pending)), self.folder, "incoming", [LANDED_MONTH])
         for batch in pending:
             self.merge(batch.name, incoming.where(landed_in([batch])))
 
