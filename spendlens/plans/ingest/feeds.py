@@ -11,6 +11,7 @@ from spendlens.functions.dates import parse_month_first
 from spendlens.functions.measures import or_zero
 from spendlens.functions.names import is_blank
 from spendlens.operators.frames import repeated, shared, stack
+from spendlens.operators.sieve import split_lone
 from spendlens.sinks.tables import write_with_quarantine
 from spendlens.sources.tables import read_table
 from spendlens.workspace import concurrently, job_folder
@@ -45,12 +46,14 @@ def _verdict(rows: DataFrame) -> Column:
 def with_verdicts(rows: DataFrame) -> DataFrame:
     """Every row of a feed, unchanged, with its ``verdict``. Of identical sound rows, one stays ``ok``.
 
-    Identical rows are counted, not ranked, so a row that was sent a billion times crosses the
-    shuffle once per task. Its surplus copies are then made afresh.
+    Only rows that may have a copy are shuffled. They are counted, not ranked, so a row that was sent
+    a billion times crosses the shuffle once per task. Its surplus copies are then made afresh.
     """
-    distinct = shared(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("surplus")))
+    lone, others = split_lone(rows, rows.columns)
+    distinct = shared(others.groupBy(*rows.columns).agg((F.count("*") - 1).alias("surplus")))
     checked = distinct.withColumn("verdict", _verdict(rows))
-    return stack([checked.drop("surplus"), repeated(checked, "surplus").replace("ok", "repeat", subset=["verdict"])])
+    copies = repeated(checked, "surplus").replace("ok", "repeat", subset=["verdict"])
+    return stack([lone.withColumn("verdict", _verdict(rows)), checked.drop("surplus"), copies])
 
 
 def validate_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
