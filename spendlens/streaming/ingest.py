@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_number, parse_month_first
-from spendlens.functions.measures import sums
+from spendlens.functions.measures import sums, totals
 from spendlens.operators.delivery import verified_rows
 from spendlens.operators.joins import join_matching_nulls
+from spendlens.operators.sieve import split_lone
 from spendlens.operators.versions import greatest_version
 from spendlens.sinks.incremental import MergedTable, append_batch, read_appended
 from spendlens.sources.ad_server_reports import COUNTS, check_totals, report_lines, sound_rows
@@ -26,6 +27,7 @@ _FIRST_COPIES = """
     advertiser_id bigint, report_date date, campaign string, media_property string, placement string,
     billable_impressions bigint, month int"""
 _STORED_ORDER = ("month", "report_date", "advertiser_id")
+_ROWS_PER_TASK = 300_000
 
 
 def _newest_download(rows: DataFrame) -> DataFrame:
@@ -57,6 +59,12 @@ def stream_report_ingest(
     return table.read()
 
 
+def _in_stored_order(rows: DataFrame, tasks: int) -> DataFrame:
+    """Distinct ``rows`` with their ``month``, sorted in equal ranges that may cut through one advertiser's day."""
+    ranges = rows.repartitionByRange(tasks, "report_date", "advertiser_id", F.xxhash64(*_CONTENT))
+    return ranges.withColumn("month", month_number("report_date")).sortWithinPartitions(*_STORED_ORDER)
+
+
 def stream_verification_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -71,15 +79,17 @@ def stream_verification_dedup(
     def keep_first_copies(batch: DataFrame, batch_id: int) -> None:
         rows = verified_rows(batch)
         undated = rows.where("report_date IS NULL").select(*batch.columns)
-        arrived = rows.where("report_date IS NOT NULL").select(*_CONTENT).distinct()
+        lone, others = split_lone(rows.where("report_date IS NOT NULL").select(*_CONTENT), _CONTENT)
+        arrived = lone.unionByName(others.distinct())
         # The calendar bounds this list.
-        (days,) = batch.select("date_text").distinct().agg(F.collect_set(parse_month_first("date_text"))).first()
+        by_text = batch.groupBy("date_text").count()
+        days, size = by_text.agg(F.collect_set(parse_month_first("date_text")), *totals("count")).first()
         in_months = F.col("month").isin(list({100 * day.year + day.month for day in days}))
         stored = read_appended(spark, table, _FIRST_COPIES, batch_id).where(in_months & F.col("report_date").isin(days))
         # In this direction a small batch is sent to the stored rows, which then need no shuffle.
         resent = join_matching_nulls(stored, arrived, _CONTENT, "left_semi")
         unseen = join_matching_nulls(arrived, resent, _CONTENT, "left_anti")
-        in_order = unseen.withColumn("month", month_number("report_date")).sortWithinPartitions(*_STORED_ORDER)
+        in_order = _in_stored_order(unseen, size // _ROWS_PER_TASK + 1)
         steps = [
             lambda: append_batch(in_order, table, batch_id, ["month"]),
             lambda: append_batch(undated, f"{folder}/quarantine", batch_id),
