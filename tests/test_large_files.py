@@ -100,6 +100,26 @@ def test_many_tasks_share_one_file_even_if_the_cluster_changes(spark, configure,
     assert_rows(lines.select("line_no", "placement", "impressions"), expected)
 
 
+def test_short_files_share_few_tasks_while_long_and_compressed_ones_keep_theirs(spark, configure, tmp_path, address):
+    cores = spark.sparkContext.defaultParallelism
+    histories = {f"{number}.csv": history(number % 7) for number in range(6 * cores)} | {"all.csv": history(20_000)}
+    bodies = {name: export(rows).encode() for name, rows in histories.items()}
+    for number in range(2 * cores):
+        histories[f"{number}.gz"], bodies[f"{number}.gz"] = history(1), gzip.compress(bodies["1.csv"])
+    data_dir = address(land(tmp_path, {f"report_files/7/{name}": body for name, body in bodies.items()}))
+    configure({"spark.sql.files.maxPartitionBytes": 64_000})
+
+    scan = csv_splits.split_lines(spark.read, f"{data_dir}/report_files")
+    kind = "CASE WHEN address LIKE '%.gz' THEN 'compressed' WHEN address LIKE '%all.csv' THEN 'long' ELSE 'short' END"
+    dealt = scan.selectExpr(f"{kind} AS kind", "spark_partition_id() AS task").distinct()
+    tasks = dict(dealt.groupBy("kind").count().collect())
+    assert tasks == {"short": cores, "compressed": 2 * cores, "long": len(bodies["all.csv"]) // 64_000 + 1}
+
+    lines = Inbox(spark, data_dir).report_lines().where("record = 'row'")
+    expected = [(name, number, row[2]) for name, rows in histories.items() for number, row in enumerate(rows, start=12)]
+    assert_rows(lines.select("file_name", "line_no", "impressions"), expected)
+
+
 def gzipped_to(size: int, body: bytes) -> bytes:
     """``body`` in a gzip file that the name in its header pads to ``size`` bytes."""
     file = io.BytesIO()
