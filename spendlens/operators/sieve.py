Merge a backlog once in upsert_restated_delivery

Symptom: Loading nine months read every row twelve times, as each month was sieved and written alone, again in a fold, and sieved again on reading.
Evidence: At ten times sf0.1 the profiler showed 41,979,118 rows read, 43 scans, 64 stages, 118 MB shuffled, 61 CPU seconds and 67 MB in the largest task.
Fix: Each month is still committed on its own, but where it was staged, and the last of up to twelve folds them into one layer; the sieve merges its bits after the shuffle, so that this fold needs no more task memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 742 s, shuffle 1.22 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 6.06 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5124 -> 3370 s, shuffle 7.74 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 70.77 -> 37.43 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 571 -> 537 MB; with hot keys, at 1 GB of input CPU 1108 -> 630 s, shuffle 1.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 5.83 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -28,7 +28,9 @@ def split_lone(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFram
         return rows.limit(0), rows
     key_hash, counted = F.xxhash64(*key), F.col("key_hash")
     recurring = rows.groupBy(key_hash.alias("key_hash")).count().where("count > 1")
-    words = recurring.groupBy(_word(counted).alias("sieve_word")).agg(F.bit_or(_bit(counted)).alias("sieve_bits"))
+    # Few hashes of one task share a word, so merging them before the shuffle would only add to its memory.
+    by_word = recurring.select(_word(counted).alias("sieve_word"), _bit(counted).alias("bit")).repartition("sieve_word")
+    words = by_word.groupBy("sieve_word").agg(F.bit_or("bit").alias("sieve_bits"))
     marked = rows.join(F.broadcast(words), _word(key_hash) == F.col("sieve_word"), "left")
     is_lone = or_zero("sieve_bits").bitwiseAND(_bit(key_hash)) == 0
     return marked.where(is_lone).drop(*words.columns), marked.where(~is_lone).drop(*words.columns)

@@ -23,6 +23,8 @@ _STORED = """
     advertiser_id bigint, report_date date, site string, placement string, package string,
     impressions bigint, clicks bigint, video_completions bigint, landed_at timestamp_ntz,
     first_landed_at timestamp_ntz"""
+# A backlog is sieved and written a year at a time, instead of each month alone and then again in every fold.
+_MONTHS_PER_LAYER = 12
 
 
 def newest_delivery(rows: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def upsert_restated_delivery(spark: SparkSession, data_dir: str, output_dir: str
         faulty = feed.where(is_faulty).select("*", reason, source_id())
         write_table(faulty, folder, "quarantine", [SOURCE_ID], keep_other_partitions=True)
         sound = feed.where(~is_faulty).withColumn("first_landed_at", F.col("landed_at"))
-        table.merge_by_month(with_landed_month(sound))
+        table.merge_by_month(with_landed_month(sound), _MONTHS_PER_LAYER)
         files.record()
     return table.read()
 

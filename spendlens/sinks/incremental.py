@@ -4,7 +4,7 @@ One job at a time may write to a table. It may be stopped at any point and start
 """
 
 from collections.abc import Callable, Sequence
-from itertools import count
+from itertools import batched, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from spendlens.sinks.tables import write_few_partitions, write_table
 
 # Layers of a merged table are folded when this many are of about one size.
 _LAYERS_PER_FOLD = 6
+# A written layer is called by a number. A month that still lies in ``incoming`` is called like m201710.
+_STAGED = "m"
 
 
 class ChangedSettingError(ValueError):
@@ -79,17 +81,25 @@ class _Version(NamedTuple):
     """A state of a merged table: its place in the table's life, its layers from the oldest, and the batch it added."""
 
     number: int
-    layers: tuple[int, ...]
+    layers: tuple[str, ...]
     batch: str
 
     @classmethod
     def named(cls, name: str) -> "_Version":
         batch, number, layers = name.rsplit("@", 2)
-        return cls(int(number), tuple(map(int, layers.split("+"))), batch)
+        return cls(int(number), tuple(layers.split("+")), batch)
 
     @property
     def name(self) -> str:
-        return f"{self.batch}@{self.number}@{'+'.join(map(str, self.layers))}"
+        return f"{self.batch}@{self.number}@{'+'.join(self.layers)}"
+
+    @property
+    def written_layers(self) -> tuple[str, ...]:
+        return tuple(layer for layer in self.layers if not layer.startswith(_STAGED))
+
+    @property
+    def has_staged_months(self) -> bool:
+        return self.written_layers != self.layers
 
 
 class MergedTable:
@@ -113,51 +123,73 @@ class MergedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or only those with one of these ``keys``, which spares merging the others."""
-        layers = self._versions()[-1].layers
-        rows = self._rows_in(layers)
+        current = self._versions()[-1]
+        rows = self._rows_in(current.layers)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        return (self._combine(rows) if len(layers) > 1 else rows).select(*self._schema.names)
+        if len(current.layers) > 1 or current.has_staged_months:
+            rows = self._combine(rows)
+        return rows.select(*self._schema.names)
 
     def merge(self, name: str, changes: DataFrame) -> None:
         """Apply the batch ``name`` unless that has been done."""
         *earlier, current = self._versions()
         if any(version.batch == name for version in (*earlier, current)):
             return
-        kept = self._kept_apart(current.layers)
+        kept = self._kept_apart(current.written_layers)
         rows = changes.select(*self._schema.names)
         if folded := current.layers[len(kept) :]:
             rows = self._rows_in(folded).unionByName(rows)
-        layer = next(number for number in count() if number not in current.layers)
-        write_table(self._combine(rows).to(self._schema), f"{self.folder}/layers", str(layer))
+        layer = next(number for number in map(str, count()) if number not in current.layers)
+        write_table(self._combine(rows).to(self._schema), f"{self.folder}/layers", layer)
         self._log.record(_Version(current.number + 1, (*kept, layer), name).name)
 
-    def merge_by_month(self, arrivals: DataFrame) -> None:
+    def merge_by_month(self, arrivals: DataFrame, months_per_layer: int = 1) -> None:
         """Apply each month of ``arrivals`` that is new or has changed, oldest first.
 
         A changed month is applied whole, so ``combine`` must ignore rows that it has seen before.
         The months are first split into ``folder/incoming``, to spare each one a scan of them all.
+
+        Where ``combine`` hardly thins a month out, allow several ``months_per_layer``. Each still comes into
+        force on its own, but where it lies, and the last one folds them all. A version's file name lists
+        them, and has room for about a dozen.
         """
-        applied = {version.batch for version in self._versions()}
+        versions = self._versions()
+        applied = {version.batch for version in versions}
         pending = [batch for batch in monthly_batches(arrivals) if batch.name not in applied]
         if not pending:
             return
-        incoming = write_few_partitions(arrivals.where(landed_in(pending)), self.folder, "incoming", [LANDED_MONTH])
-        for batch in pending:
-            self.merge(batch.name, incoming.where(landed_in([batch])))
+        if versions[-1].has_staged_months:
+            # A stopped call has left part of the table in the folder that is about to be replaced.
+            self.merge(f"resumed-{versions[-1].number}", self._rows_in(()))
+        rows = arrivals.where(landed_in(pending)).to(StructType([*self._schema, arrivals.schema[LANDED_MONTH]]))
+        incoming = write_few_partitions(rows, self.folder, "incoming", [LANDED_MONTH])
+        for *earlier, last in batched(pending, months_per_layer):
+            for batch in earlier:
+                self._apply_in_place(batch)
+            self.merge(last.name, incoming.where(landed_in([last])))
+
+    def _apply_in_place(self, batch: Batch) -> None:
+        current = self._versions()[-1]
+        self._log.record(_Version(current.number + 1, (*current.layers, f"{_STAGED}{batch.month}"), batch.name).name)
 
     def _versions(self) -> list[_Version]:
         return [_Version(0, (), ""), *sorted(map(_Version.named, self._log.names()))]
 
-    def _paths(self, layers: Sequence[int]) -> list[str]:
-        return [f"{self.folder}/layers/{layer}" for layer in layers]
+    def _paths(self, layers: Sequence[str]) -> list[str]:
+        return [
+            f"{self.folder}/incoming/{LANDED_MONTH}={layer.removeprefix(_STAGED)}"
+            if layer.startswith(_STAGED)
+            else f"{self.folder}/layers/{layer}"
+            for layer in layers
+        ]
 
-    def _rows_in(self, layers: Sequence[int]) -> DataFrame:
+    def _rows_in(self, layers: Sequence[str]) -> DataFrame:
         if not layers:
             return self._spark.range(0).to(self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*self._paths(layers))
 
-    def _kept_apart(self, layers: tuple[int, ...]) -> tuple[int, ...]:
+    def _kept_apart(self, layers: tuple[str, ...]) -> tuple[str, ...]:
         """The layers that the next batch leaves alone. It folds from the first one that later ones outweigh."""
         sizes = [storage.size_of(self._spark, path) for path in self._paths(layers)]
         for first, size in enumerate(sizes):
