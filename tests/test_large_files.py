@@ -230,6 +230,27 @@ def test_lines_are_not_shuffled_to_meet_a_short_outline(spark, configure, tmp_pa
     assert "Exchange hashpartitioning" not in plan_text(lines)
 
 
+@pytest.mark.parametrize("kind", READERS)
+def test_odd_files_are_outlined_in_one_scan_of_their_stored_lines(spark, configure, tmp_path, monkeypatch, kind):
+    def watched(rows):
+        written.append(rows)
+        return checkpointed(rows)
+
+    bodies = {"1/once": TRICKY[kind], "1/thrice": TRICKY[kind] * 3, "1/empty": "", "1/blank": "\n\n", "nobody/a": "a"}
+    data_dir = land(tmp_path, {f"{kind}/{name}.csv": body for name, body in bodies.items()})
+    land(tmp_path, {ALIASES_FILE: json.dumps(ALIASES)})
+    in_splits, whole = READERS[kind]
+    expected = whole(read_landed(spark, data_dir, kind), ALIASES[kind])
+    rows, written, checkpointed = expected.collect(), [], csv_splits.checkpointed
+
+    configure(in_splits_of(300))
+    monkeypatch.setattr(csv_splits, "checkpointed", watched)
+    assert_rows(in_splits(Inbox(spark, data_dir)).select(*expected.columns), rows)
+    _, outline = written
+    outline.collect()
+    assert len(output_rows(outline, "Scan parquet ")) == 1
+
+
 def test_placements_are_counted_without_shuffling_each_name_for_each_day(spark):
     rows = spark.range(0, 131 * 50, 1, 1).selectExpr(
         "'ad_server' AS feed",
