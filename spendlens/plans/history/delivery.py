Split off faulty rows with the months in upsert_restated_delivery

Symptom: Every column of the new feed files was scanned once more only to find the rows without a date or placement.
Evidence: At ten times sf0.1 that scan read 3,461,349 rows to find 2,422, of 27,613,194 rows read by the job.
Fix: The write that splits the feed into months now gives those rows a partition of their own, and the quarantine is filled from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 742 s, shuffle 1.22 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 6.06 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5124 -> 3370 s, shuffle 7.74 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 70.77 -> 37.43 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 571 -> 537 MB; with hot keys, at 1 GB of input CPU 1108 -> 630 s, shuffle 1.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 5.83 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -12,7 +12,7 @@ from spendlens.operators.delivery import CODE, attributable, served_rows
 from spendlens.operators.sieve import split_lone
 from spendlens.operators.versions import greatest_version
 from spendlens.sinks.file_ledger import SOURCE_ID, FileLedger, source_id
-from spendlens.sinks.incremental import MergedTable
+from spendlens.sinks.incremental import ASIDE, MergedTable
 from spendlens.sinks.tables import write_table
 from spendlens.sources.tables import read_table, table_path
 from spendlens.workspace import job_folder
@@ -47,10 +47,10 @@ def upsert_restated_delivery(spark: SparkSession, data_dir: str, output_dir: str
         feed = read_table(spark, data_dir, "ad_server_daily", files.may_be_new)
         is_faulty = F.expr("report_date IS NULL OR placement IS NULL")
         reason = F.expr("IF(report_date IS NULL, 'no_date', 'no_placement') AS reason")
-        faulty = feed.where(is_faulty).select("*", reason, source_id())
+        arrivals = with_landed_month(feed.withColumn("first_landed_at", F.col("landed_at")))
+        set_aside = table.merge_by_month(arrivals, _MONTHS_PER_LAYER, aside=F.when(is_faulty, source_id()))
+        faulty = set_aside.select(*feed.columns, reason, F.col(ASIDE).alias(SOURCE_ID))
         write_table(faulty, folder, "quarantine", [SOURCE_ID], keep_other_partitions=True)
-        sound = feed.where(~is_faulty).withColumn("first_landed_at", F.col("landed_at"))
-        table.merge_by_month(with_landed_month(sound), _MONTHS_PER_LAYER)
         files.record()
     return table.read()
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from itertools import batched, count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,10 +15,14 @@ from spendlens import storage
 from spendlens.operators.batches import LANDED_MONTH, Batch, landed_in, monthly_batches
 from spendlens.sinks.tables import write_few_partitions, write_table
 
+ASIDE = "aside"
+
 # Layers of a merged table are folded when this many are of about one size.
 _LAYERS_PER_FOLD = 6
 # A written layer is called by a number. A month that still lies in ``incoming`` is called like m201710.
 _STAGED = "m"
+# The month under which ``incoming`` holds the rows that are set aside.
+_NO_MONTH = 0
 
 
 class ChangedSettingError(ValueError):
@@ -144,7 +148,7 @@ class MergedTable:
         write_table(self._combine(rows).to(self._schema), f"{self.folder}/layers", layer)
         self._log.record(_Version(current.number + 1, (*kept, layer), name).name)
 
-    def merge_by_month(self, arrivals: DataFrame, months_per_layer: int = 1) -> None:
+    def merge_by_month(self, arrivals: DataFrame, months_per_layer: int = 1, aside: Column | None = None) -> DataFrame:
         """Apply each month of ``arrivals`` that is new or has changed, oldest first.
 
         A changed month is applied whole, so ``combine`` must ignore rows that it has seen before.
@@ -153,21 +157,30 @@ class MergedTable:
         Where ``combine`` hardly thins a month out, allow several ``months_per_layer``. Each still comes into
         force on its own, but where it lies, and the last one folds them all. A version's file name lists
         them, and has room for about a dozen.
+
+        Rows for which ``aside`` is not null are not applied but returned, with that value, and can be read
+        until the next call. They are split off together with the months, which spares them a scan too.
         """
+        marked = arrivals.withColumn(ASIDE, F.lit(None).cast("string") if aside is None else aside)
+        marked = marked.to(StructType([*self._schema, marked.schema[LANDED_MONTH], marked.schema[ASIDE]]))
+        is_aside = F.col(ASIDE).isNotNull()
+        sound = arrivals if aside is None else arrivals.where(aside.isNull())
         versions = self._versions()
         applied = {version.batch for version in versions}
-        pending = [batch for batch in monthly_batches(arrivals) if batch.name not in applied]
+        pending = [batch for batch in monthly_batches(sound) if batch.name not in applied]
         if not pending:
-            return
+            return marked.where(is_aside).drop(LANDED_MONTH)
         if versions[-1].has_staged_months:
             # A stopped call has left part of the table in the folder that is about to be replaced.
             self.merge(f"resumed-{versions[-1].number}", self._rows_in(()))
-        rows = arrivals.where(landed_in(pending)).to(StructType([*self._schema, arrivals.schema[LANDED_MONTH]]))
+        month = F.when(is_aside, _NO_MONTH).otherwise(F.col(LANDED_MONTH))
+        rows = marked.where(is_aside | landed_in(pending)).withColumn(LANDED_MONTH, month)
         incoming = write_few_partitions(rows, self.folder, "incoming", [LANDED_MONTH])
         for *earlier, last in batched(pending, months_per_layer):
             for batch in earlier:
                 self._apply_in_place(batch)
             self.merge(last.name, incoming.where(landed_in([last])))
+        return incoming.where(F.col(LANDED_MONTH) == _NO_MONTH).drop(LANDED_MONTH)
 
     def _apply_in_place(self, batch: Batch) -> None:
         current = self._versions()[-1]

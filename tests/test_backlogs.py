@@ -1,12 +1,16 @@
 """Many months of delivery that arrive at once are applied one by one, but merged only once."""
 
+import re
+from unittest.mock import Mock
+
 import pytest
 
 from spendlens.plans.history import delivery
 from spendlens.plans.history.delivery import upsert_restated_delivery
+from spendlens.sources.tables import declared_schema
 from tests.comparison import assert_matches_definition, assert_rows
 from tests.inputs import add_file, day, moment
-from tests.plans import scanned_columns
+from tests.plans import plan_text, scanned_columns
 from tests.test_restarts import stopped_before_recording
 from tests.test_sieve import NO_TABLE_IS_SMALL
 
@@ -21,6 +25,23 @@ def applied_months(output_dir) -> list[str]:
     return sorted(marker.name.partition("-")[0] for marker in markers)
 
 
+def quarantined(spark, output_dir):
+    return spark.read.parquet(str(output_dir / "upsert_restated_delivery/quarantine"))
+
+
+@pytest.fixture
+def quarantine_plans(monkeypatch) -> list:
+    """The plan of each write to the quarantine, and the files that it may read."""
+
+    def watched(rows, *place, **options):
+        given.append((plan_text(rows), rows.inputFiles()))
+        return write_table(rows, *place, **options)
+
+    given, write_table = [], delivery.write_table
+    monkeypatch.setattr(delivery, "write_table", watched)
+    return given
+
+
 @pytest.fixture
 def merges(monkeypatch) -> list:
     """The rows that each merge of the delivery table was given."""
@@ -66,3 +87,32 @@ def test_a_stopped_backlog_shows_its_applied_months_and_keeps_them(spark, tmp_pa
     expected = [("A", None, moment("2017-01-02")), ("B", 7, moment("2017-03-01"))]
     assert_rows(table.select("placement", "impressions", "first_landed_at"), expected)
     assert applied_months(output_dir) == ["201701", "201702", "201703"]
+
+
+def test_faulty_rows_are_set_aside_without_a_scan_of_their_own(spark, tmp_path, output_dir, quarantine_plans):
+    (sound,) = versions(("2017-01-02", 1))
+    unnamed = versions(("2017-01-03", 2), ("2017-01-03", 2), ("2017-02-01", None), placement=None)
+    add_file(tmp_path, "ad_server_daily", [sound, *unnamed])
+    add_file(tmp_path, "ad_server_daily", [sound | {"report_date": None, "placement": None}])
+    assert_rows(upsert_restated_delivery(spark, str(tmp_path), output_dir).select("impressions"), [(1,)])
+    assert applied_months(output_dir) == ["201701"]
+
+    stored = quarantined(spark, output_dir)
+    expected = [("no_placement", 2), ("no_placement", 2), ("no_placement", None), ("no_date", 1)]
+    assert_rows(stored.select("reason", "impressions"), expected)
+    assert stored.columns == [*declared_schema("ad_server_daily").names, "reason", "source_id"]
+    assert stored.select("source_id").distinct().count() == 2
+    ((plan, files),) = quarantine_plans
+    assert all("/incoming/" in file for file in files) and re.search(r"PartitionFilters: \[.*= 0\)\]", plan)
+
+
+def test_faulty_rows_are_quarantined_once_when_no_month_is_pending(spark, tmp_path, output_dir, monkeypatch):
+    add_file(tmp_path, "ad_server_daily", versions(("2017-01-02", 1)) + versions(("2017-01-03", 2), placement=None))
+    with monkeypatch.context() as stop, pytest.raises(InterruptedError):
+        stop.setattr(delivery, "write_table", Mock(side_effect=InterruptedError))
+        upsert_restated_delivery(spark, str(tmp_path), output_dir)
+    upsert_restated_delivery(spark, str(tmp_path), output_dir)
+    add_file(tmp_path, "ad_server_daily", versions(("2017-02-01", 3), placement=None))
+    assert_rows(upsert_restated_delivery(spark, str(tmp_path), output_dir).select("impressions"), [(1,)])
+    assert_rows(quarantined(spark, output_dir).select("impressions"), [(2,), (3,)])
+    assert applied_months(output_dir) == ["201701"]
